@@ -56,7 +56,7 @@ def _cluster(questions: DataFrame, topics: int) -> DataFrame:
     stages = [
         IDF(inputCol="counts", outputCol="weights"),
         Normalizer(inputCol="weights", outputCol="features"),
-        KMeans(k=topics, seed=1, predictionCol="topic_id"),
+        KMeans(k=topics, seed=1, solver="row", predictionCol="topic_id"),
     ]
     model = Pipeline(stages=stages).fit(counted.transform(questions))
     labels = [
