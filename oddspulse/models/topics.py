@@ -20,7 +20,7 @@ MONTHS = "january february march april may june july august september october no
 
 
 def assign_topics(markets: DataFrame, topics: int = 24) -> DataFrame:
-    """Each market's `topic_id` and that topic's leading `terms`. Questions without terms get `NO_TOPIC`.
+    """Each market's `topic_id` and that topic's leading `terms`. Questions without a common term get `NO_TOPIC`.
 
     Every distinct set of terms counts once, so a question with many copies cannot pull a topic to itself.
     """
@@ -58,10 +58,10 @@ def _cluster(questions: DataFrame, topics: int) -> DataFrame:
         Normalizer(inputCol="weights", outputCol="features"),
         KMeans(k=topics, seed=1, solver="row", predictionCol="topic_id"),
     ]
-    model = Pipeline(stages=stages).fit(counted.transform(questions))
+    vectors = counted.transform(questions.where(F.exists("words", lambda word: word.isin(vocabulary))))
+    model = Pipeline(stages=stages).fit(vectors)
     labels = [
         " ".join(vocabulary[term] for term in (-centre).argsort()[:LABEL_TERMS] if centre[term] > 0)
         for centre in model.stages[-1].clusterCenters()
     ]
-    assigned = model.transform(counted.transform(questions))
-    return assigned.select("words", "topic_id", F.lit(labels)[F.col("topic_id")].alias("terms"))
+    return model.transform(vectors).select("words", "topic_id", F.lit(labels)[F.col("topic_id")].alias("terms"))

@@ -18,10 +18,15 @@ CANDLE_REQUEST = TableSpec(
 )
 
 
+def as_records(rows: DataFrame) -> DataFrame:
+    """Each row as a JSON object keyed by column name, in a column named `record`."""
+    return rows.select(F.to_json(F.struct("*"), JSON_OPTIONS).alias("record"))
+
+
 def export_records(store: Store, name: str, rows: DataFrame) -> Table:
-    """Publish any result as JSON objects, one per line, keyed by column name."""
+    """Publish any result as JSON objects, one per line."""
     table = store.table(TableSpec(f"{name}_records", {"record": "string"}, file_format="text"))
-    table.overwrite(rows.select(F.to_json(F.struct("*"), JSON_OPTIONS).alias("record")))
+    table.overwrite(as_records(rows))
     table.reclaim()
     return table
 

@@ -63,7 +63,7 @@ def read_run(table: Table, run_at: datetime) -> DataFrame:
 
 def newest_run_time(table: Table) -> datetime | None:
     """The time of the newest stored run, found in the newest date only."""
-    return newest_time(table.read(table.dates()[-1:]), "run_at")
+    return newest_time(table.read_newest_date(), "run_at")
 
 
 def backfill(store: Store, markets: DataFrame, ticks: DataFrame, now: datetime) -> list[date]:

@@ -1,7 +1,10 @@
 """Every query that SQL can state returns what DuckDB computes from the same tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
+from oddspulse.operators.ordered import SLICE_ROWS_SETTING
 from oddspulse.queries import (
     ingestion,
     ingestion_sql,
@@ -105,11 +108,33 @@ QUERIES_WITH_SQL = [
     (streams.stream_fetch_coverage, streams_sql.FETCH_COVERAGE),
 ]
 
-every_query = pytest.mark.parametrize(
-    ("query", "sql"), QUERIES_WITH_SQL, ids=[query.__name__ for query, _ in QUERIES_WITH_SQL]
-)
+# These force the plans that large data would get, in a time zone that is far from UTC.
+LARGE_DATA_PLANS = {
+    SLICE_ROWS_SETTING: "5",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.session.timeZone": "America/St_Johns",
+}
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, sample_tables, awkward_tables):
+    """The selected comparisons, all under way at once, because each alone leaves most cores idle."""
+    strained = spark.newSession()
+    for name, value in LARGE_DATA_PLANS.items():
+        strained.conf.set(name, value)
+    inputs = {"sample": (spark, sample_tables), "awkward": (strained, awkward_tables)}
+
+    def compare(query, sql, tables):
+        session, folder = inputs[tables]
+        assert_matches_sql(query(session, folder), sql, folder)
+
+    selected = [item for item in request.session.items if "comparisons" in item.fixturenames]
+    pool = ThreadPoolExecutor(max_workers=6)
+    yield {item.nodeid: pool.submit(compare, **item.callspec.params) for item in selected}
+    pool.shutdown(cancel_futures=True)
 
 
-@every_query
-def test_on_the_sample_tables(spark, sample_tables, query, sql):
-    assert_matches_sql(query(spark, sample_tables), sql, sample_tables)
+@pytest.mark.parametrize("tables", ["sample", "awkward"])
+@pytest.mark.parametrize(("query", "sql"), QUERIES_WITH_SQL, ids=[query.__name__ for query, _ in QUERIES_WITH_SQL])
+def test_query_matches_its_sql(request, comparisons, query, sql, tables):
+    comparisons[request.node.nodeid].result()
