@@ -40,6 +40,6 @@ def epoch_millis(text: Column) -> Column:
     A double cannot hold the microseconds of late years, so it only screens out the extreme exponents
     and the value itself is read as a decimal.
     """
-    millis = F.when(F.abs(number(text)).between(1e-4, 1e15), text.try_cast("decimal(18,3)"))
-    exact = F.coalesce((millis * 1000).cast("long"), F.when(F.abs(number(text)) < 1e-4, 0))
+    size = F.abs(number(text))
+    exact = F.when(size < 1e-4, 0).when(size < 1e15, (text.try_cast("decimal(18,3)") * 1000).cast("long"))
     return F.when(exact.between(FIRST_MILLIS * 1000, END_MILLIS * 1000 - 1), F.timestamp_micros(exact))

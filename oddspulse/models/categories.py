@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from oddspulse.functions.text import word_set
 from oddspulse.functions.time import instant
+from oddspulse.operators.joins import lookup
 from oddspulse.sources.scratch import materialize
 
 SMOOTHING = 1.0
@@ -25,7 +26,7 @@ def predict_categories(markets: DataFrame, trained_before: datetime) -> DataFram
     evidence = _word_evidence(questions.where(labelled))
     unknown = questions.where(~labelled).withColumn("question_key", F.md5(F.array_join("words", " ")))
     predictions = _classify(unknown.select("question_key", "words").distinct(), evidence)
-    return unknown.join(predictions, "question_key", "left").select(
+    return lookup(unknown, predictions, "question_key", "left").select(
         "market_uid", "category", "predicted_category", "confidence"
     )
 
@@ -53,7 +54,7 @@ def _word_evidence(training: DataFrame) -> DataFrame:
 def _classify(questions: DataFrame, evidence: DataFrame) -> DataFrame:
     """The likeliest category of each question, and its share of the probability."""
     tokens = questions.select("question_key", F.explode("words").alias("word"))
-    known_words = tokens.join(evidence.select("word").distinct(), "word").groupBy("question_key").count()
+    known_words = lookup(tokens, evidence.select("word").distinct(), "word").groupBy("question_key").count()
     likelihoods = materialize(
         tokens.join(evidence, "word")
         .groupBy("question_key", "category")

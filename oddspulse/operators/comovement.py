@@ -20,8 +20,9 @@ from oddspulse.sources.scratch import materialize
 
 WEEK_HOURS = 168
 MIN_MOVES = 24
-TYPICAL_BUCKET = 256
-MAX_BLOCK = 1_024
+MIN_BITS = 3
+TYPICAL_BUCKET = 1_024
+MAX_BLOCK = 2_048
 
 
 def hourly_moves(ticks: DataFrame, start: datetime, hours: int) -> DataFrame:
@@ -55,17 +56,16 @@ def comoving_markets(
     if not (0 < threshold < 1 and 0 < recall < 1):
         raise ValueError("threshold and recall must lie between 0 and 1")
     moves = materialize(hourly_moves(ticks, as_utc(end) - hours * HOUR, hours))
-    bits = max(1, (moves.count() // TYPICAL_BUCKET).bit_length())
+    bits = max(MIN_BITS, (moves.count() // TYPICAL_BUCKET).bit_length())
     same_bucket = (1 - math.acos(threshold) / math.pi) ** bits
     bands = math.ceil(math.log1p(-recall) / math.log1p(-same_bucket))
     hashed = materialize(_hashed_directions(moves, hours, bands, bits))
     members = hashed.select("market_uid", "direction", F.posexplode("buckets").alias("band", "bucket"))
-    found = _compare_blocks(_block_pairs(members, max_block), threshold)
-    return found.groupBy("market_a", "market_b").agg(F.max("similarity").alias("similarity"))
+    return _compare_blocks(_block_pairs(members, max_block), threshold)
 
 
 def _hashed_directions(moves: DataFrame, hours: int, bands: int, bits: int) -> DataFrame:
-    """Each market's unit vector of changes, and its bucket in every band."""
+    """Each market's unit vector of changes as packed doubles, and its bucket in every band."""
 
     def hash_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         planes = np.random.default_rng(seed=0).standard_normal((bands, hours, bits))
@@ -75,14 +75,14 @@ def _hashed_directions(moves: DataFrame, hours: int, bands: int, bits: int) -> D
             vectors[owners, np.concatenate(batch["hours"].tolist())] = np.concatenate(batch["changes"].tolist())
             vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
             buckets = np.column_stack([(vectors @ band > 0) @ (1 << np.arange(bits)) for band in planes])
-            yield batch[["market_uid"]].assign(direction=list(vectors), buckets=list(buckets))
+            yield batch[["market_uid"]].assign(direction=[v.tobytes() for v in vectors], buckets=list(buckets))
 
-    return moves.mapInPandas(hash_batches, "market_uid string, direction array<double>, buckets array<bigint>")
+    return moves.mapInPandas(hash_batches, "market_uid string, direction binary, buckets array<bigint>")
 
 
 def _block_pairs(members: DataFrame, max_block: int) -> DataFrame:
     """Split oversized buckets into blocks, and send each market to every pair of blocks that it is in."""
-    sizes = members.groupBy("band", "bucket").count().where(F.col("count") > max_block)
+    sizes = materialize(members.groupBy("band", "bucket").count().where(F.col("count") > max_block))
     blocks = F.coalesce(F.ceil(F.col("count") / max_block), F.lit(1))
     return (
         members.join(sizes, ["band", "bucket"], "left")
@@ -94,19 +94,21 @@ def _block_pairs(members: DataFrame, max_block: int) -> DataFrame:
 
 
 def _compare_blocks(members: DataFrame, threshold: float) -> DataFrame:
-    """One matrix product per pair of blocks. Only the pairs that reach the threshold become rows."""
+    """One matrix product per pair of blocks. Only pairs that reach the threshold become rows, once each."""
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
-        left, right = (group[group["block"] == group[side]] for side in ("low_block", "high_block"))
-        width = len(group["direction"].iloc[0])
-        left_matrix, right_matrix = (np.array(side["direction"].tolist()).reshape(-1, width) for side in (left, right))
-        cosines = left_matrix @ right_matrix.T
-        same_block = group["low_block"].iloc[0] == group["high_block"].iloc[0]
-        rows, columns = np.nonzero(np.triu(cosines, 1) >= threshold if same_block else cosines >= threshold)
-        one, other = left["market_uid"].to_numpy()[rows], right["market_uid"].to_numpy()[columns]
-        return pd.DataFrame({"one": one, "other": other, "similarity": np.minimum(cosines[rows, columns], 1.0)})
-
-    pairs = members.groupBy("band", "bucket", "low_block", "high_block").applyInPandas(
-        compare, "one string, other string, similarity double"
+        vectors = np.frombuffer(b"".join(group["direction"])).reshape(len(group), -1)
+        left, right = (np.flatnonzero(group["block"] == group[side]) for side in ("low_block", "high_block"))
+        cosines = vectors[left] @ vectors[right].T
+        rows, columns = np.nonzero(cosines >= threshold)
+        uids = group["market_uid"].to_numpy()
+        pairs = {"one": uids[left[rows]], "other": uids[right[columns]], "similarity": cosines[rows, columns]}
+        # Within a single block, each pair is in the product twice and each market meets itself.
+        return pd.DataFrame(pairs)[(rows < columns) | (not np.array_equal(left, right))]
+
+    return (
+        members.groupBy("band", "bucket", "low_block", "high_block")
+        .applyInPandas(compare, "one string, other string, similarity double")
+        .groupBy(F.least("one", "other").alias("market_a"), F.greatest("one", "other").alias("market_b"))
+        .agg(F.least(F.max("similarity"), F.lit(1.0)).alias("similarity"))
     )
-    return pairs.select(F.least("one", "other").alias("market_a"), F.greatest("one", "other").alias("market_b"), "similarity")

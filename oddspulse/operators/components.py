@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from oddspulse.operators.joins import lookup
 from oddspulse.sources.scratch import materialize
 
 
@@ -26,14 +27,15 @@ def _least_neighbours(edges: DataFrame, node: str) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Point each node's greater neighbours at its least one."""
-    joined = edges.join(_least_neighbours(edges, "low"), "low", "left")
+    joined = lookup(edges, _least_neighbours(edges, "low"), "low", "left")
     return joined.select("high", F.coalesce("least", "low").alias("low")).distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Point each node and its lesser neighbours at the least of them."""
     moved = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
-    return edges.join(_least_neighbours(edges, "high"), "high").select(moved, "least").toDF("high", "low").distinct()
+    joined = lookup(edges, _least_neighbours(edges, "high"), "high")
+    return joined.select(moved.alias("high"), F.col("least").alias("low")).distinct()
 
 
 def _only_stars(edges: DataFrame) -> bool:

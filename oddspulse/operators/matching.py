@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from oddspulse.functions.text import word_set
 from oddspulse.operators.components import connected_components
+from oddspulse.operators.joins import lookup
 from oddspulse.sources.scratch import materialize
 
 NEARLY_EQUAL = Fraction(4, 5)
@@ -76,7 +77,7 @@ def related_groups(markets: DataFrame, threshold: Fraction = NEARLY_EQUAL) -> Da
     components = connected_components(links.union(remaining)).toDF("id", "component")
     placed = sets.join(components, "id", "left").withColumn("component", F.coalesce("component", "id"))
     groups = placed.groupBy("component").agg(F.min("first_uid").alias("group_uid"), F.sum("copies").alias("group_size"))
-    return questions.join(placed.join(groups, "component"), "words", "left").select(
+    return questions.join(lookup(placed, groups, "component"), "words", "left").select(
         "market_uid",
         F.coalesce("group_uid", "market_uid").alias("group_uid"),
         F.coalesce("group_size", F.lit(1)).alias("group_size"),
@@ -117,7 +118,7 @@ def _signatures(sets: DataFrame, threshold: Fraction) -> DataFrame:
     # Words whose hashes collide only add candidates, which the comparison of the real words removes.
     tokens = sets.select("id", F.explode("words").alias("word")).withColumn("word", F.xxhash64("word"))
     rare_first = (
-        tokens.join(tokens.groupBy("word").count(), "word")
+        lookup(tokens, tokens.groupBy("word").count(), "word")
         .groupBy("id")
         .agg(F.sort_array(F.collect_list(F.struct("count", "word")))["word"].alias("words"))
         .withColumn("size", F.size("words"))

@@ -1,4 +1,4 @@
-"""Upserts as aggregates.
+"""Upserts as plain transformations.
 
 Rows carry their `arrival`, and a merge keeps the least or the greatest one per key. So the outcome does
 not depend on row order, batch borders or repeats, and any number of versions of one key collapses
@@ -43,15 +43,15 @@ def merge_markets(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     )
 
 
-def last_versions(ticks: DataFrame) -> DataFrame:
-    """One row per market and time, with all measures from the last arrival, even null."""
-    last = F.max(F.struct("arrival", *MEASURES)).alias("last")
-    return ticks.groupBy(*PRICE_TICK.key).agg(last).select(*PRICE_TICK.key, "last.*")
-
-
 def merge_ticks(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """The stored ticks, corrected and extended by the incoming ones."""
-    return last_versions(stored.unionByName(incoming, allowMissingColumns=True))
+    """One row per market and time, with all measures from the last arrival, even null.
+
+    Only the incoming side can repeat a key, so the far larger stored side skips the aggregate.
+    """
+    key, version = list(PRICE_TICK.key), F.struct("arrival", *MEASURES)
+    newest = incoming.groupBy(*key).agg(F.max(version).alias("incoming"))
+    both = stored.select(*key, version.alias("stored")).join(newest, key, "full")
+    return both.select(*key, F.greatest("stored", "incoming").alias("last")).select(*key, "last.*")
 
 
 def merge_scores(stored: DataFrame, incoming: DataFrame) -> DataFrame:

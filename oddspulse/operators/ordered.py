@@ -108,9 +108,11 @@ def over_groups(
         for step in steps:
             rows = rows.withColumns({name: running.over(keys, order) for name, running in step.items()})
         return rows
+    # Ids share long prefixes, so sorting by a hash first settles most comparisons at once.
+    sliced = sliced.withColumn("_hash", F.xxhash64(*keys, "_slice"))
     for step in steps:
         sliced = _add_across_slices(sliced, keys, order, position, step)
-    return sliced.drop("_split", "_slice")
+    return sliced.drop("_split", "_slice", "_hash")
 
 
 def as_of(
@@ -199,7 +201,7 @@ def _add_across_slices(
         for name, running in step.items()
     ]
     carried = summaries.select(slice_id, F.struct(*taken_over).alias("_carried"))
-    local = [running.over(slice_keys, order).alias(name) for name, running in step.items()]
+    local = [running.over(["_hash", *slice_keys], order).alias(name) for name, running in step.items()]
     combined = {name: running.combine(F.col(name), F.col("_carried")[name]) for name, running in step.items()}
     return (
         sliced.select("*", slice_id, *local)

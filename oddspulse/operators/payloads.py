@@ -70,7 +70,7 @@ def checked_listings(responses: DataFrame, vendor: Vendor = DEFAULT_VENDOR) -> D
         }
     )
     bad_time = F.col("created_at").isNull() | (closes & F.col("close_time").isNull())
-    return markets.select(*ORIGIN, "kind", "vendor_id", _reason(F.when(bad_time, "bad_time")), *MARKET.columns)
+    return _with_reason(markets, F.when(bad_time, "bad_time"), MARKET.columns)
 
 
 def checked_candles(responses: DataFrame, vendor: Vendor = DEFAULT_VENDOR) -> DataFrame:
@@ -86,7 +86,7 @@ def checked_candles(responses: DataFrame, vendor: Vendor = DEFAULT_VENDOR) -> Da
     fault = F.when(F.col("ts").isNull(), "bad_time")
     for measure, field in CANDLE_FIELDS.items():
         fault = fault.when(F.col(measure).isNull() & entry[field].isNotNull(), "bad_number")
-    return ticks.select(*ORIGIN, "kind", "vendor_id", _reason(fault), *PRICE_TICK.columns)
+    return _with_reason(ticks, fault, PRICE_TICK.columns)
 
 
 def accepted(checked: DataFrame) -> DataFrame:
@@ -138,15 +138,16 @@ def _unpack(responses: DataFrame, value_type: str = "string") -> DataFrame:
     envelope = ["response_id", "kind", "vendor_id", "fetched_at"]
     return (
         responses.dropDuplicates(["response_id"])
-        # A generator keeps later filters from being pushed below the parse, which would repeat it.
-        .withColumn("document", F.explode(F.array(json_document(F.when(usable, F.col("body"))))))
+        .withColumn("document", json_document(F.when(usable, F.col("body"))))
         .select(*envelope, failure.alias("failure"), elements.alias("elements"))
         .select(*envelope, "failure", F.posexplode_outer("elements").alias("pos", "entry"))
         .where(F.col("pos").isNotNull() | F.col("failure").isNotNull())
     )
 
 
-def _reason(fault: Column) -> Column:
-    """The first reason to refuse a row: its response's failure, its shape, its id, then its values."""
+def _with_reason(rows: DataFrame, fault: Column, columns: list[str]) -> DataFrame:
+    """Add the first reason to refuse a row: its response's failure, its shape, its id, then `fault`."""
     shape = F.when(F.col("entry").isNull(), "not_object").when(F.col("vendor_id").isNull(), "missing_id")
-    return F.coalesce("failure", shape, fault).alias("reason")
+    # A filter on a plain column would be pushed down and repeat all the parsing. A generator stops that.
+    reason = F.explode(F.array(F.coalesce("failure", shape, fault))).alias("reason")
+    return rows.select(*ORIGIN, "kind", "vendor_id", reason, *columns)

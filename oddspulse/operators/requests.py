@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from oddspulse.functions.text import character_grams, longest_literal, pattern_regex, search_pattern
 from oddspulse.functions.time import utc_date
+from oddspulse.operators.joins import lookup
 from oddspulse.operators.ordered import as_of
 from oddspulse.operators.ranking import with_rank
 from oddspulse.operators.serving import DEFAULT_DAYS, DEFAULT_TOP, MAX_DAYS, MAX_TOP, SEARCH_LIMIT
@@ -42,17 +43,19 @@ def answer_top(requests: DataFrame, scores: DataFrame, markets: DataFrame) -> Da
     Each run that was asked about is ranked once and cut to one list per category and one overall. The
     cut happens inside each task as well, before the shuffle. Requests then look up their places.
     """
-    wanted = _valid(requests, "top").select("request_id", "requested_at", "effective_limit", "category")
-    runs = scores.select("run_at").distinct()
+    # A scope is a category or, for the overall list, null. Wrapped in an array, null joins like any value.
+    scope, overall = F.array("category"), F.array(F.lit(None).cast("string"))
+    wanted = _valid(requests, "top").select("request_id", "requested_at", "effective_limit", scope.alias("scope"))
+    runs = materialize(scores.select("run_at").distinct())
     dated = as_of(wanted, runs, [], probe_time=F.col("requested_at"), fact_time="run_at", tiebreak=["request_id"])
-    asked = materialize(dated.select("request_id", "effective_limit", "match.run_at", F.array("category").alias("scope")))
+    asked = materialize(dated.select("request_id", "effective_limit", "scope", "match.run_at"))
 
-    relevant = scores.select("run_at", "market_uid", "trend_score").join(asked.select("run_at").distinct(), "run_at")
-    scopes = F.array_distinct(F.array(F.array("category"), F.array(F.lit(None).cast("string"))))
+    asked_runs = materialize(asked.select("run_at").distinct())
+    relevant = scores.select("run_at", "market_uid", "trend_score").join(asked_runs, "run_at")
     lists = (
         with_rank(relevant)
         .join(markets.select("market_uid", "category"), "market_uid")
-        .withColumn("scope", F.explode(scopes))
+        .withColumn("scope", F.explode(F.array_distinct(F.array(scope, overall))))
         .withColumn("pos", F.row_number().over(Window.partitionBy("run_at", "scope").orderBy("rank")))
         .where(F.col("pos") <= MAX_TOP)
     )
@@ -95,7 +98,7 @@ def answer_search(
         .withColumn("pos", F.row_number().over(newest_first))
         .where(F.col("pos") <= SEARCH_LIMIT)
     )
-    return asked.join(results, "pattern").select("request_id", "pos", "market_uid", "created_at")
+    return lookup(asked, results, "pattern").select("request_id", "pos", "market_uid", "created_at")
 
 
 def _valid(requests: DataFrame, route: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from oddspulse.functions.numeric import is_finite
@@ -115,22 +115,25 @@ def smoothed_scores(scores: DataFrame, decay_hours: float = 24.0) -> DataFrame:
     loop over a market's history. Each period takes over the total of the one before it.
     """
     period_length = DECAY_HORIZON * decay_hours * HOUR
+
+    def growth(time: str) -> Column:
+        return F.exp(hours_between("period", time) / decay_hours)
+
     rows = scores.where(is_finite("trend_score")).select(*SCORE_COLUMNS)
     paired = over_groups(rows, ["market_uid"], ["run_at"], {"before": previous(F.struct("run_at", "trend_score"))})
-    fall = F.col("before.trend_score") - F.col("trend_score")
     steps = materialize(
         paired.withColumn("period", floor_time("run_at", period_length))
-        .withColumn("step", F.coalesce(fall * F.exp(hours_between("period", "before.run_at") / decay_hours), F.lit(0.0)))
+        .withColumn("step", (F.col("before.trend_score") - F.col("trend_score")) * growth("before.run_at"))
         .drop("before")
     )
-    handed_on = steps.groupBy("market_uid", shifted("period", period_length).alias("period")).agg(
-        (F.sum("step") * math.exp(-DECAY_HORIZON)).alias("earlier")
-    )
-    summed = over_groups(steps, ["market_uid", "period"], ["run_at"], {"so_far": running_sum(F.col("step"))})
-    lag = (F.col("so_far") + F.coalesce("earlier", F.lit(0.0))) * F.exp(-hours_between("period", "run_at") / decay_hours)
-    return summed.join(handed_on, ["market_uid", "period"], "left").select(
-        *SCORE_COLUMNS, (F.col("trend_score") + lag).alias("smoothed_score")
+    # These rows have no run_at, so each comes first in its period.
+    openings = steps.groupBy("market_uid", shifted("period", period_length).alias("period")).agg(
+        (F.sum("step") * math.exp(-DECAY_HORIZON)).alias("step")
     )
+    sequence = steps.unionByName(openings, allowMissingColumns=True)
+    summed = over_groups(sequence, ["market_uid", "period"], ["run_at"], {"so_far": running_sum(F.col("step"))})
+    smoothed = F.col("trend_score") + F.coalesce("so_far", F.lit(0.0)) / growth("run_at")
+    return summed.where(F.col("run_at").isNotNull()).select(*SCORE_COLUMNS, smoothed.alias("smoothed_score"))
 
 
 def alert_trail(states: DataFrame, scores: DataFrame) -> DataFrame:

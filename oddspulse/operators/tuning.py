@@ -19,7 +19,7 @@ from oddspulse.operators.merge import arrived_as_update, merge_ticks
 from oddspulse.operators.ordered import as_of
 from oddspulse.operators.ranking import with_rank
 from oddspulse.operators.scoring import deciding_ticks, score_run
-from oddspulse.schemas import DELTAS, PRICE_TICK
+from oddspulse.schemas import ARRIVAL, DELTAS, PRICE_TICK
 from oddspulse.sources.scratch import materialize
 
 PERCENTILES = (1, 5, 25, 50, 75, 95, 99)
@@ -74,7 +74,7 @@ def correction_effects(markets: DataFrame, ticks: DataFrame, updates: DataFrame,
     Updates never delete, so a stored tick that is neither current nor baseline before cannot be so
     afterwards. The tick table is scanned once for those two, and only they enter the merge.
     """
-    stored = materialize(deciding_ticks(ticks, now))
+    stored = materialize(deciding_ticks(ticks, now)).withColumn("arrival", F.lit(None).cast(ARRIVAL))
     keyed = updates.dropna(subset=list(PRICE_TICK.key))
 
     def ranking(source: DataFrame, side: str) -> DataFrame:

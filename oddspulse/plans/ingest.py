@@ -7,6 +7,7 @@ from oddspulse.operators.merge import arrived_in_response
 from oddspulse.operators.payloads import DEFAULT_VENDOR, Vendor, accepted, checked_candles, checked_listings, refused
 from oddspulse.plans.writes import insert_absent, upsert_markets, upsert_ticks
 from oddspulse.schemas import TableSpec
+from oddspulse.session import run_together
 from oddspulse.sources.scratch import staged
 from oddspulse.sources.store import Store
 
@@ -28,15 +29,20 @@ def quarantine(store: Store, checked: DataFrame) -> None:
 def ingest_listings(store: Store, responses: DataFrame, vendor: Vendor = DEFAULT_VENDOR) -> None:
     """Upsert the markets in the listing responses."""
     with staged(checked_listings(responses, vendor)) as checked:
-        quarantine(store, checked)
-        upsert_markets(store.markets, arrived_in_response(accepted(checked)))
+        markets = arrived_in_response(accepted(checked))
+        run_together(store.spark, lambda: quarantine(store, checked), lambda: upsert_markets(store.markets, markets))
 
 
 def ingest_candles(store: Store, responses: DataFrame, vendor: Vendor = DEFAULT_VENDOR) -> None:
     """Upsert the ticks in the candle responses. Candles of a market that is not stored are refused."""
     with staged(flag_unknown_markets(checked_candles(responses, vendor), store.markets.read())) as checked:
-        quarantine(store, checked)
-        upsert_ticks(store.ticks, arrived_in_response(accepted(checked)))
+        store_candles(store, checked)
+
+
+def store_candles(store: Store, checked: DataFrame) -> None:
+    """Upsert the accepted candles and quarantine the others."""
+    ticks = arrived_in_response(accepted(checked))
+    run_together(store.spark, lambda: quarantine(store, checked), lambda: upsert_ticks(store.ticks, ticks))
 
 
 def ingest(store: Store, responses: DataFrame, vendor: Vendor = DEFAULT_VENDOR) -> None:
@@ -47,8 +53,10 @@ def ingest(store: Store, responses: DataFrame, vendor: Vendor = DEFAULT_VENDOR)
 
 def screen(store: Store, responses: DataFrame, markets: DataFrame, vendor: Vendor = DEFAULT_VENDOR) -> None:
     """Quarantine all that `ingest` would refuse given these markets, and change nothing else."""
-    with staged(checked_listings(responses, vendor).select(*RESPONSE_REJECT.columns, "market_uid")) as listings:
-        known = markets.select("market_uid").union(accepted(listings).select("market_uid")).distinct()
-        candles = flag_unknown_markets(checked_candles(responses, vendor), known).select(*listings.columns)
-        with staged(refused(listings.union(candles))) as rejects:
-            quarantine(store, rejects)
+    columns = [*RESPONSE_REJECT.columns, "market_uid"]
+    with (
+        staged(checked_listings(responses, vendor).select(columns)) as listings,
+        staged(markets.select("market_uid").union(accepted(listings).select("market_uid")).distinct()) as known,
+        staged(refused(flag_unknown_markets(checked_candles(responses, vendor), known)).select(columns)) as candles,
+    ):
+        quarantine(store, listings.union(candles))

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 from dataclasses import replace
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 
@@ -11,6 +11,7 @@ from oddspulse.operators.merge import arrived_as_update
 from oddspulse.operators.payloads import accepted, refused
 from oddspulse.plans.writes import insert_absent, upsert_markets, upsert_ticks
 from oddspulse.schemas import CORE_TABLES, MARKET_UPDATE, TICK_UPDATE, TableSpec
+from oddspulse.session import run_together
 from oddspulse.sources.scratch import staged
 from oddspulse.sources.store import Store
 
@@ -47,20 +48,25 @@ def create_store(store: Store, sources: Mapping[str, DataFrame] | None = None) -
             raise ConstraintError(f"{broken.table_name} breaks {broken.rule} for market {broken.market_uid!r}")
     for spec in CORE_TABLES:
         store.table(spec).create()
-    for spec, rows in loads:
-        insert_absent(store.table(spec), rows)
+    run_together(store.spark, *(partial(insert_absent, store.table(spec), rows) for spec, rows in loads))
 
 
 def apply_market_updates(store: Store, updates: DataFrame) -> None:
     """Merge delivered market rows. Those that lack a required column go to quarantine."""
     checked = updates.withColumn("reason", missing_required(MARKET_UPDATE))
-    insert_absent(store.table(MARKET_UPDATE_REJECT), refused(checked).distinct())
-    upsert_markets(store.markets, arrived_as_update(accepted(checked)))
+    run_together(
+        store.spark,
+        lambda: insert_absent(store.table(MARKET_UPDATE_REJECT), refused(checked).distinct()),
+        lambda: upsert_markets(store.markets, arrived_as_update(accepted(checked))),
+    )
 
 
 def apply_tick_updates(store: Store, updates: DataFrame) -> None:
     """Merge late and corrected ticks. Those with a null key or an unknown market go to quarantine."""
     keyed = updates.withColumn("reason", missing_required(TICK_UPDATE))
     with staged(flag_unknown_markets(keyed, store.markets.read())) as checked:
-        insert_absent(store.table(TICK_UPDATE_REJECT), refused(checked).distinct())
-        upsert_ticks(store.ticks, arrived_as_update(accepted(checked)))
+        run_together(
+            store.spark,
+            lambda: insert_absent(store.table(TICK_UPDATE_REJECT), refused(checked).distinct()),
+            lambda: upsert_ticks(store.ticks, arrived_as_update(accepted(checked))),
+        )

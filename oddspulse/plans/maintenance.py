@@ -7,11 +7,13 @@ the same `Store` object wrote them. Files of earlier jobs are never removed by t
 
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from oddspulse.functions.time import DAY, as_utc
 from oddspulse.plans.rollups import refresh_rollups
+from oddspulse.session import run_together
 from oddspulse.sources.scratch import staged
 from oddspulse.sources.store import Store
 from oddspulse.sources.table import Table, distinct_dates
@@ -39,10 +41,14 @@ def apply_retention(
 
 
 def compact_aged(store: Store, now: datetime, ticks: AgePolicy = TICK_POLICY, scores: AgePolicy = SCORE_POLICY) -> None:
-    """Rewrite aged dates compactly, by market and time. A date is redone only if it changed since."""
-    for table, policy in ((store.ticks, ticks), (store.scores, scores)):
-        table.compact(_older_than(table, now, policy.compact_after))
-        table.reclaim()
+    """Rewrite aged dates compactly, by market and time. A date is redone only if it changed since.
+
+    Signals never expire, but they age like their scores, or each run's small folder would stay for ever.
+    """
+    policies = {store.ticks: ticks, store.scores: scores, store.signals: scores}
+    jobs = (partial(table.compact, _older_than(table, now, policy.compact_after)) for table, policy in policies.items())
+    run_together(store.spark, *jobs)
+    store.reclaim()
 
 
 def run_maintenance(
@@ -59,10 +65,14 @@ def delete_markets(store: Store, removals: DataFrame) -> None:
 
     Only dates that hold such rows are rewritten. The markets go last, so a stop leaves no orphans.
     """
+
+    def delete_from(table: Table, doomed: DataFrame) -> None:
+        dates = distinct_dates(table.read().join(doomed, "market_uid", "semi"), table.spec.time)
+        table.replace_dates(dates, table.read(dates).join(doomed, "market_uid", "anti"))
+
     with staged(removals.select("market_uid").distinct()) as doomed:
-        for table in (store.scores, store.signals, store.ticks):
-            dates = distinct_dates(table.read().join(doomed, "market_uid", "semi"), table.spec.time)
-            table.replace_dates(dates, table.read(dates).join(doomed, "market_uid", "anti"))
+        children = (store.scores, store.signals, store.ticks)
+        run_together(store.spark, *(partial(delete_from, table, doomed) for table in children))
         store.markets.overwrite(store.markets.read().join(doomed, "market_uid", "anti"))
     store.reclaim()
 

@@ -12,6 +12,7 @@ from oddspulse.operators.ranking import in_run, newest_time, with_rank
 from oddspulse.operators.scoring import score_run
 from oddspulse.plans.maintenance import TICK_POLICY
 from oddspulse.plans.writes import insert_absent
+from oddspulse.session import run_together
 from oddspulse.sources.scratch import staged
 from oddspulse.sources.store import Store
 from oddspulse.sources.table import Table
@@ -25,8 +26,7 @@ def score_store(store: Store, now: datetime, profile: ScoreProfile = STANDARD) -
 
 def record_run(store: Store, run: DataFrame, now: datetime) -> None:
     """Add a computed run to both tables. Repeating it completes a run that was interrupted."""
-    append_signals(store, run, now)
-    upsert_scores(store, run, now)
+    run_together(store.spark, lambda: append_signals(store, run, now), lambda: upsert_scores(store, run, now))
 
 
 def append_signals(store: Store, run: DataFrame, now: datetime) -> None:
@@ -49,12 +49,15 @@ def upsert_scores(store: Store, run: DataFrame, now: datetime) -> None:
 
 def replace_run(store: Store, run: DataFrame, now: datetime) -> None:
     """Make `run` the whole run at `now` in both tables, dropping whatever was stored for that time."""
-    for table, rows in ((store.signals, run), (store.scores, with_rank(run))):
+
+    def replace(table: Table, rows: DataFrame) -> None:
         if read_run(table, now).isEmpty():
             table.append(rows)
         else:
             _rewrite_run(table, rows, now)
 
+    run_together(store.spark, lambda: replace(store.signals, run), lambda: replace(store.scores, with_rank(run)))
+
 
 def read_run(table: Table, run_at: datetime) -> DataFrame:
     """One stored run, read from its own date only."""

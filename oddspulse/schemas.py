@@ -94,6 +94,12 @@ TREND_SCORE = TableSpec(
 
 CORE_TABLES = (MARKET, PRICE_TICK, TREND_SIGNAL, TREND_SCORE)
 
+# In a store, markets and ticks remember which delivery wrote them, so that a late one cannot undo a newer
+# one. Bulk-loaded rows have no arrival and count as older than every delivery.
+ARRIVAL = "struct<time: timestamp, id: bigint, pos: int>"
+STORED_MARKET = MARKET.plus(first_arrival=ARRIVAL, arrival=ARRIVAL)
+STORED_TICK = PRICE_TICK.plus(arrival=ARRIVAL)
+
 API_RESPONSE = TableSpec(
     "api_response",
     {

@@ -1,5 +1,9 @@
-"""The Spark settings that the library depends on."""
+"""The Spark session: the settings that the library depends on, and running jobs side by side."""
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 REQUIRED_SETTINGS = {
@@ -44,3 +48,13 @@ def build_session(settings: dict[str, str] | None = None) -> SparkSession:
         .config(map=settings or {})
     )
     return configure(builder.getOrCreate())
+
+
+def run_together(spark: SparkSession, *jobs: Callable[[], object]) -> None:
+    """Run independent Spark jobs at once, so that the last tasks of one do not leave the cluster idle.
+
+    If any fails, the others still end before the error is raised.
+    """
+    with ThreadPoolExecutor(max_workers=len(jobs) or 1) as pool:
+        for started in [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]:
+            started.result()

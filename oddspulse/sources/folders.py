@@ -77,6 +77,13 @@ class Bookmark:
         if not self._file_system.rename(draft, self._folder.suffix(f"/{number:012d}.json")):
             raise OSError(f"another writer has changed {self._folder.toString()}")
 
+    def outdated_names(self) -> list[str]:
+        """The files that hold earlier values."""
+        return [status.getPath().getName() for status in self._files_in_order()][:-1]
+
+    def _files_in_order(self):
+        return self._file_system.globStatus(self._folder.suffix("/*.json")) or []
+
     def _newest_file(self):
-        in_name_order = self._file_system.globStatus(self._folder.suffix("/*.json"))
-        return in_name_order[-1].getPath() if in_name_order else None
+        files = self._files_in_order()
+        return files[-1].getPath() if files else None

@@ -1,20 +1,16 @@
 """The store: one folder that holds all written tables and the progress of the jobs that fill them."""
 
+from functools import partial
+
 from pyspark.sql import SparkSession
 
-from oddspulse.schemas import MARKET, PRICE_TICK, TREND_SCORE, TREND_SIGNAL, TableSpec
-from oddspulse.session import configure
+from oddspulse.schemas import STORED_MARKET, STORED_TICK, TREND_SCORE, TREND_SIGNAL, TableSpec
+from oddspulse.session import configure, run_together
 from oddspulse.sources.files import read_table
 from oddspulse.sources.folders import Bookmark, list_names
 from oddspulse.sources.scratch import scratch_path
 from oddspulse.sources.table import Table
 
-# Markets and ticks remember which delivery wrote them, so that a late one cannot undo a newer one.
-# Bulk-loaded rows have no arrival and count as older than every delivery.
-ARRIVAL = "struct<time: timestamp, id: bigint, pos: int>"
-STORED_MARKET = MARKET.plus(first_arrival=ARRIVAL, arrival=ARRIVAL)
-STORED_TICK = PRICE_TICK.plus(arrival=ARRIVAL)
-
 
 class Store:
     """The tables under one folder. A table that was never written reads as empty."""
@@ -62,6 +58,5 @@ def scratch_store(spark: SparkSession) -> Store:
 def scratch_copy(spark: SparkSession, folder: str, *specs: TableSpec) -> Store:
     """A scratch store with copies of some input tables, for running a job without changing them."""
     store = scratch_store(spark)
-    for spec in specs:
-        store.table(spec).overwrite(read_table(spark, folder, spec))
+    run_together(spark, *(partial(store.table(spec).overwrite, read_table(spark, folder, spec)) for spec in specs))
     return store

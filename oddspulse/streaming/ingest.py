@@ -13,18 +13,19 @@ from pyspark.sql.streaming import DataStreamWriter
 from oddspulse.functions.score import STANDARD, ScoreProfile
 from oddspulse.functions.time import from_micros
 from oddspulse.operators.integrity import flag_unknown_markets
-from oddspulse.operators.merge import arrived_in_response, last_versions
-from oddspulse.operators.payloads import DEFAULT_VENDOR, Vendor, accepted, checked_candles
+from oddspulse.operators.payloads import DEFAULT_VENDOR, Vendor, checked_candles
 from oddspulse.operators.scoring import score_run
-from oddspulse.plans.ingest import ingest_listings, quarantine
+from oddspulse.plans.ingest import ingest_listings, store_candles
 from oddspulse.plans.scoring import replace_run
-from oddspulse.plans.writes import upsert_ticks
+from oddspulse.schemas import PRICE_TICK
 from oddspulse.sources.scratch import staged
-from oddspulse.sources.store import STORED_TICK, Store
+from oddspulse.sources.store import Store
 from oddspulse.streaming.runner import into_store
 
 # Candles wait here until their market is listed, because the listing may be delivered after them.
-WAITING_TICK = replace(STORED_TICK, name="waiting_tick", partitioned=False)
+WAITING_TICK = replace(PRICE_TICK, name="waiting_tick", key=("response_id", "pos"), partitioned=False).plus(
+    response_id="bigint", pos="int", fetched_at="timestamp"
+)
 
 
 def stream_markets(responses: DataFrame, store: Store, vendor: Vendor = DEFAULT_VENDOR) -> DataStreamWriter:
@@ -63,10 +64,9 @@ def stream_scores(
 def _ingest_batch(store: Store, responses: DataFrame, vendor: Vendor) -> None:
     ingest_listings(store, responses, vendor)
     waiting = store.table(WAITING_TICK)
-    candles = arrived_in_response(checked_candles(responses, vendor)).unionByName(waiting.read(), allowMissingColumns=True)
-    unlisted = F.col("reason") == "unknown_market"
+    candles = checked_candles(responses, vendor).unionByName(waiting.read(), allowMissingColumns=True)
+    unlisted = F.col("reason").eqNullSafe("unknown_market")
     with staged(flag_unknown_markets(candles, store.markets.read())) as checked:
-        quarantine(store, checked.where(~unlisted))
         # Candles stop waiting only once they are stored, so a failure in between loses none.
-        upsert_ticks(store.ticks, accepted(checked))
-        waiting.overwrite(last_versions(checked.where(unlisted)))
+        store_candles(store, checked.where(~unlisted))
+        waiting.overwrite(checked.where(unlisted).select(*WAITING_TICK.columns).distinct())

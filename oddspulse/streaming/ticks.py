@@ -10,8 +10,8 @@ from oddspulse.functions.time import nearby_dates, on_dates
 from oddspulse.operators.catalog import sliding_category_volume
 from oddspulse.operators.merge import arrived_as_update
 from oddspulse.plans.writes import upsert_ticks
-from oddspulse.schemas import MEASURES, PRICE_TICK, TICK_UPDATE, TableSpec
-from oddspulse.sources.store import STORED_TICK, Store
+from oddspulse.schemas import MEASURES, PRICE_TICK, STORED_TICK, TICK_UPDATE, TableSpec
+from oddspulse.sources.store import Store
 from oddspulse.streaming.runner import into_store
 
 CURRENT_QUOTE = replace(TICK_UPDATE, name="current_quote", key=("market_uid",))

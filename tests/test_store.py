@@ -69,7 +69,8 @@ def test_only_the_files_of_the_same_job_are_removed(spark, store):
     later_job.reclaim()
     assert data_files(store.path) == earlier_files
     assert rows(later_job.ticks.read(), "ts") == [(NOW,)]
-    assert [location.rpartition("/")[2] for location in later_job.obsolete_locations()] == ["event_date=2024-01-29"]
+    obsolete = [location.rpartition("/")[2] for location in later_job.obsolete_locations()]
+    assert obsolete == ["000000000000.json", "000000000001.json", "event_date=2024-01-29"]
 
 
 def test_intermediate_results_go_to_the_shared_folder(spark):
