@@ -37,7 +37,8 @@ def _word_evidence(training: DataFrame) -> DataFrame:
     `unseen`, on the rows of `ANY_QUESTION`, is the log probability of a word that the category never had.
     A word's `gain` is what it adds to that. This way the unseen combinations need no rows.
     """
-    counts = materialize(training.select("category", F.explode("words").alias("word")).groupBy("word", "category").count())
+    tokens = training.select("category", F.explode("words").alias("word"))
+    counts = materialize(tokens.groupBy("word", "category").count())
     is_prior = F.col("word") == ANY_QUESTION
     vocabulary = counts.groupBy("word").agg(F.sum("count").alias("questions"))
     vocabulary = vocabulary.where(is_prior | (F.col("questions") >= MIN_QUESTIONS_PER_WORD))

@@ -36,7 +36,9 @@ def cluster_trading_patterns(ticks: DataFrame, clusters: int = 4) -> DataFrame:
     if profiles.isEmpty():
         assigned = profiles.withColumn("cluster_id", F.lit(0))
     else:
-        assigned = KMeans(k=clusters, seed=1, solver="row", predictionCol="cluster_id").fit(profiles).transform(profiles)
+        # The default solver fails when there are fewer distinct profiles than clusters.
+        k_means = KMeans(k=clusters, seed=1, solver="row", predictionCol="cluster_id")
+        assigned = k_means.fit(profiles).transform(profiles)
     # The model's own centres are one step behind the assignment when it stops before converging.
     centres = assigned.groupBy("cluster_id").agg(vector_to_array(Summarizer.mean(F.col("features"))).alias("centre"))
     squares = F.zip_with("profile", "centre", lambda share, mean: (share - mean) * (share - mean))

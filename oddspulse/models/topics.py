@@ -48,7 +48,9 @@ def topic_momentum(markets: DataFrame, scores: DataFrame, topics: int = 24) -> D
 
 
 def _cluster(questions: DataFrame, topics: int) -> DataFrame:
-    counter = CountVectorizer(inputCol="words", outputCol="counts", vocabSize=VOCABULARY_SIZE, minDF=MIN_QUESTIONS_PER_TERM)
+    counter = CountVectorizer(
+        inputCol="words", outputCol="counts", vocabSize=VOCABULARY_SIZE, minDF=MIN_QUESTIONS_PER_TERM
+    )
     counted = None if questions.count() < MIN_QUESTIONS_PER_TERM else counter.fit(questions)
     vocabulary = counted.vocabulary if counted else []
     if not vocabulary:

@@ -11,7 +11,7 @@ from oddspulse.functions.numeric import clamp, finite, is_finite
 from oddspulse.functions.score import POINTS_PER_UNIT, is_trending
 from oddspulse.functions.time import instant
 from oddspulse.models.regression import LinearModel
-from oddspulse.operators.ordered import following, over_groups
+from oddspulse.operators.trends import numbered_runs
 from oddspulse.sources.scratch import materialize
 
 FEATURES = ("level", "trending", "compared")
@@ -28,7 +28,6 @@ def predict_trending(scores: DataFrame, trained_before: datetime) -> DataFrame:
 
 def _labelled(scores: DataFrame) -> DataFrame:
     """Each row's features, all from its own run, and whether its market trends in the very next run."""
-    runs = over_groups(scores.select("run_at").distinct(), [], ["run_at"], {"next_run": following(F.col("run_at"))})
     outcomes = scores.where(is_finite("trend_score")).select(
         "market_uid", F.col("run_at").alias("next_run"), is_trending(F.col("trend_score")).alias("trending_next")
     )
@@ -39,7 +38,7 @@ def _labelled(scores: DataFrame) -> DataFrame:
     }
     return (
         scores.withColumns(features)
-        .join(materialize(runs), "run_at")
+        .join(numbered_runs(scores), "run_at")
         .join(outcomes, ["market_uid", "next_run"], "left")
         .select("market_uid", "run_at", "next_run", "trending_next", *FEATURES)
     )

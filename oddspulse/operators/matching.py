@@ -33,25 +33,9 @@ def similar_questions(markets: DataFrame, threshold: Fraction = NEARLY_EQUAL) ->
     but `related_groups` is the job for such data.
     """
     questions, sets = _word_sets(markets)
-    signatures = _signatures(sets, threshold).withColumn("component", F.lit(None).cast("long"))
-    different = _verified(_candidates(signatures, threshold), sets, threshold)
-    equal = sets.where("copies > 1").select(F.col("id").alias("a"), F.col("id").alias("b"), F.lit(1.0))
-
-    parts = F.ceil(F.col("copies") / COPIES_PER_TASK)
-    members = materialize(questions.join(sets, "words").select("id", "market_uid", parts.alias("parts")))
-    left = members.select(F.col("id").alias("a"), F.col("market_uid").alias("left"))
-    right = members.select(
-        F.col("id").alias("b"), F.pmod(F.xxhash64("market_uid"), "parts").alias("part"), F.col("market_uid").alias("right")
-    )
-    return (
-        different.union(equal)
-        .join(right.select("b", "part").distinct(), "b")
-        .join(left, "a")
-        .hint("rebalance")
-        .join(right, ["b", "part"])
-        .where("a != b OR left < right")
-        .select(F.least("left", "right").alias("market_a"), F.greatest("left", "right").alias("market_b"), "similarity")
-    )
+    different = _verified(_candidates(_signatures(sets, threshold), threshold), sets, threshold)
+    equal = sets.where("copies > 1").select("id", "id", F.lit(1.0))
+    return _market_pairs(different.union(equal), questions.join(sets, "words"))
 
 
 def related_groups(markets: DataFrame, threshold: Fraction = NEARLY_EQUAL) -> DataFrame:
@@ -62,19 +46,21 @@ def related_groups(markets: DataFrame, threshold: Fraction = NEARLY_EQUAL) -> Da
     then skips all pairs within one family.
     """
     questions, sets = _word_sets(markets)
-    plain = _signatures(sets, threshold)
-    signatures = plain.withColumn("component", F.lit(None).cast("long"))
-    links = sets.select(F.col("id").alias("a"), F.col("id").alias("b")).limit(0)
+    signatures = _signatures(sets, threshold)
+    components = sets.select("id", F.col("id").alias("component")).limit(0)
+
+    def extended_by(candidates: DataFrame) -> DataFrame:
+        links = _verified(candidates, sets, threshold).select("a", "b").union(components)
+        return connected_components(links).toDF("id", "component")
+
     for attempt in range(PIVOT_PASSES):
-        crowded = _buckets(signatures, attempt).where(F.col("bucket.component").isNull() & (F.col("members") > CROWDED_BUCKET))
+        crowded = _buckets(signatures.where("component IS NULL"), attempt).where(F.col("members") > CROWDED_BUCKET)
         if crowded.isEmpty():
             break
-        with_pivot = _probe(signatures, crowded, threshold).select(F.col("pivot").alias("a"), F.col("id").alias("b"))
-        links = connected_components(links.union(_verified(with_pivot, sets, threshold).select("a", "b"))).toDF("a", "b")
-        signatures = plain.join(links.toDF("id", "component"), "id", "left")
+        components = extended_by(_probe(signatures, crowded, threshold).select("pivot", "id").toDF("a", "b"))
+        signatures = signatures.drop("component").join(components, "id", "left")
 
-    remaining = _verified(_candidates(signatures, threshold), sets, threshold).select("a", "b")
-    components = connected_components(links.union(remaining)).toDF("id", "component")
+    components = extended_by(_candidates(signatures, threshold))
     placed = sets.join(components, "id", "left").withColumn("component", F.coalesce("component", "id"))
     groups = placed.groupBy("component").agg(F.min("first_uid").alias("group_uid"), F.sum("copies").alias("group_size"))
     return questions.join(lookup(placed, groups, "component"), "words", "left").select(
@@ -91,6 +77,21 @@ def _word_sets(markets: DataFrame) -> tuple[DataFrame, DataFrame]:
     return questions, materialize(sets.withColumn("id", F.monotonically_increasing_id()).where(F.size("words") > 0))
 
 
+def _market_pairs(set_pairs: DataFrame, members: DataFrame) -> DataFrame:
+    """Expand pairs of word sets to pairs of markets. One side is joined in parts, with a reshuffle between."""
+    part = F.pmod(F.xxhash64("market_uid"), F.ceil(F.col("copies") / COPIES_PER_TASK))
+    members = materialize(members.select("id", part.alias("part"), "market_uid"))
+    ones, others = members.drop("part").toDF("a", "one"), members.toDF("b", "part", "other")
+    return (
+        set_pairs.join(others.select("b", "part").distinct(), "b")
+        .join(ones, "a")
+        .hint("rebalance")
+        .join(others, ["b", "part"])
+        .where("a != b OR one < other")
+        .select(F.least("one", "other").alias("market_a"), F.greatest("one", "other").alias("market_b"), "similarity")
+    )
+
+
 def _at_least(share: Fraction, size: Column) -> Column:
     """The least whole number that is at least `share` of `size`, in exact arithmetic."""
     scaled = size.cast("long") * share.numerator + share.denominator - 1
@@ -105,7 +106,8 @@ def _signatures(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """One row per set and signature, with how many rarer words were `skipped` to pick it.
 
     A pair is found from its larger set, under the signature length of the smaller one. Every row is a
-    probe for smaller sets; the `indexed` rows suffice for being found by larger ones.
+    probe for smaller sets; the `indexed` rows suffice for being found by larger ones. `component` is null
+    until the set is known to belong to one.
     """
     if not Fraction(1, 2) <= threshold <= 1:
         raise ValueError("the similarity threshold must be between 1/2 and 1")
@@ -125,7 +127,7 @@ def _signatures(sets: DataFrame, threshold: Fraction) -> DataFrame:
     )
     smallest_partner = _at_least(threshold, size)
     lengths = F.array_distinct(F.transform(F.sequence(smallest_partner, size), length_for))
-    picks = rare_first.select("*", F.explode(lengths).alias("length"), F.lit(0).alias("skipped"), F.lit(0).alias("signature"))
+    picks = rare_first.withColumns({"length": F.explode(lengths), "skipped": F.lit(0), "signature": F.lit(0)})
     for picked in range(max(SIGNATURE_WORDS.values())):
         within_reach = F.slice("words", skipped + picked + 1, size - smallest_partner - skipped + 1)
         choices = F.when(length > picked, within_reach).otherwise(F.lit([0]))
@@ -135,7 +137,8 @@ def _signatures(sets: DataFrame, threshold: Fraction) -> DataFrame:
             .drop("passed", "word")
         )
     indexed = (length == length_for(size)) & (size - skipped >= _needed_overlap(size, size, threshold))
-    return materialize(picks.select("signature", "id", "size", "skipped", indexed.alias("indexed")))
+    signatures = materialize(picks.select("signature", "id", "size", "skipped", indexed.alias("indexed")))
+    return signatures.withColumn("component", F.lit(None).cast("long"))
 
 
 def _index(signatures: DataFrame) -> DataFrame:

@@ -5,7 +5,8 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from oddspulse.functions.time import DAY, as_utc, floor_time, hours_between, instant, shifted
+from oddspulse.functions.numeric import is_finite, is_probability
+from oddspulse.functions.time import DAY, as_utc, floor_time, hours_between, instant, shifted, utc_date
 from oddspulse.operators.ordered import following, over_groups, previous, running_sum
 from oddspulse.operators.payloads import CANDLES, DEFAULT_VENDOR, Vendor, candle_ticks, entries, listed_markets
 from oddspulse.schemas import MEASURES, PRICE_TICK
@@ -56,6 +57,25 @@ def field_profile(responses: DataFrame) -> DataFrame:
     )
 
 
+def tick_quality(ticks: DataFrame, markets: DataFrame) -> DataFrame:
+    """Per vendor and UTC date, how many stored measures are missing and how many are impossible.
+
+    Ingestion does not check ranges, so this is where a feed that turns to percentages shows up. Ticks of
+    unknown markets count under a null vendor.
+    """
+    counts = {"tick_count": F.count("*")}
+    for name in MEASURES:
+        possible = is_probability(name) if name == "price" else is_finite(name) & (F.col(name) >= 0)
+        counts |= {f"missing_{name}": F.count_if(F.col(name).isNull()), f"invalid_{name}": F.count_if(~possible)}
+    return (
+        ticks.groupBy("market_uid", utc_date("ts").alias("date"))
+        .agg(*(count.alias(name) for name, count in counts.items()))
+        .join(markets.select("market_uid", "vendor"), "market_uid", "left")
+        .groupBy("vendor", "date")
+        .agg(*(F.sum(name).alias(name) for name in counts))
+    )
+
+
 def stale_open_markets(
     markets: DataFrame, ticks: DataFrame, responses: DataFrame, now: datetime, vendor: Vendor = DEFAULT_VENDOR
 ) -> DataFrame:

@@ -86,10 +86,14 @@ def with_scores(snapshots: DataFrame, profile: Column) -> DataFrame:
     )
 
 
+def scored_snapshot(markets: DataFrame, ticks: DataFrame, now: datetime, profile: ScoreProfile = STANDARD) -> DataFrame:
+    """The snapshot at `now` with its signals and scores, keeping the two ticks that they came from."""
+    return with_scores(snapshot(markets, ticks, now).withColumn("run_at", instant(now)), profile.column())
+
+
 def score_run(markets: DataFrame, ticks: DataFrame, now: datetime, profile: ScoreProfile = STANDARD) -> DataFrame:
     """The signals and the score of every open market that has a tick, not ranked yet."""
-    quotes = snapshot(markets, ticks, now).withColumn("run_at", instant(now))
-    return with_scores(quotes, profile.column()).select(*RUN_COLUMNS)
+    return scored_snapshot(markets, ticks, now, profile).select(*RUN_COLUMNS)
 
 
 def ranked_scores(runs: DataFrame) -> DataFrame:
@@ -117,8 +121,7 @@ def rolling_volume_scores(markets: DataFrame, ticks: DataFrame, now: datetime) -
     Only two trailing sums per market are needed, so the ticks are filtered and added up instead of
     being sorted for a window.
     """
-    profile = STANDARD.column()
-    plain = materialize(with_scores(snapshot(markets, ticks, now).withColumn("run_at", instant(now)), profile))
+    plain = materialize(scored_snapshot(markets, ticks, now))
 
     def trailing_volume(end: str) -> Column:
         inside = (F.col("ts") > shifted(end, -DAY)) & (F.col("ts") <= F.col(end))
@@ -132,7 +135,7 @@ def rolling_volume_scores(markets: DataFrame, ticks: DataFrame, now: datetime) -
     return (
         plain.join(volumes, "market_uid")
         .withColumn("dvol_24h", relative_change(F.col("rolling_now"), F.col("rolling_prev")))
-        .withColumns({"plain_score": F.col("trend_score"), "trend_score": trend_score(profile)})
+        .withColumns({"plain_score": F.col("trend_score"), "trend_score": trend_score(STANDARD.column())})
         .select("market_uid", "rolling_now", "rolling_prev", "dvol_24h", "trend_score", "plain_score")
     )
 

@@ -9,7 +9,7 @@ from oddspulse.functions.numeric import is_finite
 from oddspulse.functions.score import is_trending
 from oddspulse.functions.text import word_set
 from oddspulse.functions.time import HOUR, floor_time, from_micros, hours_between, shifted
-from oddspulse.operators.ordered import group_sum, over_groups, previous, row_number, running_sum, with_count_up_to
+from oddspulse.operators.ordered import following, over_groups, previous, row_number, running_sum, with_count_up_to
 from oddspulse.operators.ranking import in_run, newest_run, with_rank
 from oddspulse.sources.scratch import materialize
 
@@ -53,25 +53,67 @@ def rank_movers(scores: DataFrame) -> DataFrame:
     return ranked.groupBy("market_uid").agg(*sides).withColumns({"rank_gain": gain, "movement": movement})
 
 
+def numbered_runs(scores: DataFrame) -> DataFrame:
+    """Each run with its `run_number` in time order and the time of the `next_run`."""
+    runs = materialize(scores.select("run_at").distinct())
+    return over_groups(runs, [], ["run_at"], {"run_number": row_number(), "next_run": following(F.col("run_at"))})
+
+
+def run_stability(scores: DataFrame, top: int = 10) -> DataFrame:
+    """Each run against the one before it: the pause between them, lost markets, and how far ranks held.
+
+    A long pause shows an outage and many lost markets an interrupted run. The correlation is that of the
+    two ranks over the markets in both runs, and null where it is undefined.
+    """
+    runs = numbered_runs(scores).where(F.col("next_run").isNotNull())
+    ranks = materialize(with_rank(scores.select(*SCORE_COLUMNS)).drop("trend_score"))
+    later = ranks.withColumnsRenamed({"run_at": "next_run", "rank": "next_rank"})
+    spread = F.sqrt(F.regr_sxx("next_rank", "rank") * F.regr_syy("next_rank", "rank"))
+    return (
+        ranks.join(runs, "run_at")
+        .join(later, ["market_uid", "next_run"], "left")
+        .withColumns({"previous_run": F.col("run_at"), "run_at": F.col("next_run")})
+        .groupBy("run_at", "previous_run", hours_between("previous_run", "run_at").alias("pause_hours"))
+        .agg(
+            F.count("next_rank").alias("markets_kept"),
+            F.count_if(F.col("next_rank").isNull()).alias("markets_lost"),
+            F.count_if((F.col("rank") <= top) & (F.col("next_rank") <= top)).alias("top_kept"),
+            F.try_divide(F.regr_sxy("next_rank", "rank"), spread).alias("rank_correlation"),
+        )
+    )
+
+
+def top_events(scores: DataFrame, markets: DataFrame, groups: DataFrame, n: int = 10) -> DataFrame:
+    """The best `n` groups of related markets in the newest run, each shown once by its best market."""
+    ranked = with_rank(newest_run(scores).select(*SCORE_COLUMNS)).join(groups, "market_uid")
+    leaders = (
+        ranked.groupBy("group_uid", "group_size")
+        .agg(F.min(F.struct("rank", "market_uid", "trend_score")).alias("best"))
+        .select("best.*", "group_uid", "group_size")
+        .orderBy("rank")
+        .limit(n)
+    )
+    questions = markets.select("market_uid", "question")
+    return leaders.join(questions, "market_uid").select(*leaders.columns, "question").orderBy("rank")
+
+
 def trending_streaks(scores: DataFrame) -> DataFrame:
     """The maximal sequences of consecutive runs in which a market was trending.
 
     Within a streak, the run's number and the row's number among its market's trending rows rise
     together, so their difference names the streak.
     """
-    numbering = {"run_number": row_number(), "run_total": group_sum(F.lit(1))}
-    runs = materialize(over_groups(scores.select("run_at").distinct(), [], ["run_at"], numbering))
     trending = scores.where(is_trending(F.col("trend_score"))).select(*SCORE_COLUMNS)
     return (
         over_groups(trending, ["market_uid"], ["run_at"], {"place": row_number()})
-        .join(runs, "run_at")
+        .join(numbered_runs(scores), "run_at")
         .groupBy("market_uid", (F.col("run_number") - F.col("place")).alias("streak"))
         .agg(
             F.min("run_at").alias("first_run"),
             F.max("run_at").alias("last_run"),
             F.count("*").alias("run_count"),
             F.max("trend_score").alias("peak_score"),
-            F.bool_or(F.col("run_number") == F.col("run_total")).alias("ongoing"),
+            F.bool_or(F.col("next_run").isNull()).alias("ongoing"),
         )
         .drop("streak")
     )

@@ -13,12 +13,13 @@ from oddspulse.functions.score import (
     capped_deltas,
     delta_caps,
     delta_weights,
+    is_trending,
 )
-from oddspulse.functions.time import DAY, shifted, utc_date
+from oddspulse.functions.time import DAY, hours_between, shifted, utc_date
 from oddspulse.operators.merge import arrived_as_update, merge_ticks
 from oddspulse.operators.ordered import as_of
 from oddspulse.operators.ranking import with_rank
-from oddspulse.operators.scoring import deciding_ticks, score_run
+from oddspulse.operators.scoring import deciding_ticks, score_run, scored_snapshot
 from oddspulse.schemas import ARRIVAL, DELTAS, PRICE_TICK
 from oddspulse.sources.scratch import materialize
 
@@ -26,6 +27,9 @@ PERCENTILES = (1, 5, 25, 50, 75, 95, 99)
 QUANTILE_ACCURACY = 5_000
 BAND_WIDTH = 10
 
+# The longest distance, in hours, between a current tick and its baseline that each name covers.
+SPAN_NAMES = {"same_tick": 0, "under_a_day": 22, "about_a_day": 26, "up_to_a_week": 168}
+
 
 def score_attribution(signals: DataFrame, profile: ScoreProfile = STANDARD) -> DataFrame:
     """Per UTC date and change, the score points it contributes and how often it is zeroed or capped."""
@@ -68,6 +72,22 @@ def score_backtest(scores: DataFrame, ticks: DataFrame) -> DataFrame:
     )
 
 
+def baseline_spans(markets: DataFrame, ticks: DataFrame, now: datetime) -> DataFrame:
+    """The scored markets by how far apart the two ticks behind their "24-hour" changes really are.
+
+    A baseline may be of any age, so a market that wakes up after weeks can trend on a very old comparison.
+    """
+    hours = hours_between("ts_prev", "ts_now")
+    span = F.when(hours.isNull(), "no_baseline")
+    for name, longest in SPAN_NAMES.items():
+        span = span.when(hours <= longest, name)
+    return scored_snapshot(markets, ticks, now).groupBy("vendor", span.otherwise("over_a_week").alias("span")).agg(
+        F.count("*").alias("market_count"),
+        F.avg("trend_score").alias("mean_score"),
+        F.count_if(is_trending(F.col("trend_score"))).alias("trending_count"),
+    )
+
+
 def correction_effects(markets: DataFrame, ticks: DataFrame, updates: DataFrame, now: datetime) -> DataFrame:
     """Each market's score and rank at `now`, before and after late and corrected ticks are applied.
 

@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from oddspulse.functions.score import ScoreProfile
 from oddspulse.functions.time import from_micros, instant, midnight, utc_date
 from oddspulse.operators.payloads import DEFAULT_VENDOR, Vendor
-from oddspulse.operators.scoring import score_run
 from oddspulse.plans.ingest import ingest
-from oddspulse.plans.scoring import record_run, score_store
+from oddspulse.plans.scoring import compute_run, record_run, score_store
 from oddspulse.schemas import API_RESPONSE
 from oddspulse.sources.files import read_files
 from oddspulse.sources.scratch import materialize
@@ -26,7 +25,7 @@ def run_cycle(
     scores that this pass computed.
     """
     ingest(store, read_files(store.spark, landing, API_RESPONSE), vendor)
-    run = materialize(score_run(store.markets.read(), store.ticks.read(), now, ScoreProfile(min_liq=min_liq)))
+    run = materialize(compute_run(store, now, ScoreProfile(min_liq=min_liq)))
     record_run(store, run, now)
     return run
 

@@ -26,7 +26,11 @@ CATEGORY_DAILY = TableSpec(
 
 CATEGORY_INDEX = TableSpec(
     "category_index",
-    {"category": "string", "date": "date", **dict.fromkeys(("momentum_7d", "avg_dvol_24h", "avg_dprice_24h"), "double")},
+    {
+        "category": "string",
+        "date": "date",
+        **dict.fromkeys(("momentum_7d", "avg_dvol_24h", "avg_dprice_24h"), "double"),
+    },
     key=("category", "date"),
 )
 

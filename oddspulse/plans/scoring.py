@@ -10,6 +10,7 @@ from oddspulse.operators.history import score_days
 from oddspulse.operators.merge import absent_from, merge_scores
 from oddspulse.operators.ranking import in_run, newest_time, with_rank
 from oddspulse.operators.scoring import score_run
+from oddspulse.plans.lookback import ticks_for_run
 from oddspulse.plans.maintenance import TICK_POLICY
 from oddspulse.plans.writes import insert_absent
 from oddspulse.session import run_together
@@ -18,9 +19,14 @@ from oddspulse.sources.store import Store
 from oddspulse.sources.table import Table
 
 
+def compute_run(store: Store, now: datetime, profile: ScoreProfile = STANDARD) -> DataFrame:
+    """The signals and scores of the stored markets at `now`."""
+    return score_run(store.markets.read(), ticks_for_run(store, now), now, profile)
+
+
 def score_store(store: Store, now: datetime, profile: ScoreProfile = STANDARD) -> None:
     """Score the stored markets at `now` and record the run. `profile.min_liq` sets the liquidity gate."""
-    with staged(score_run(store.markets.read(), store.ticks.read(), now, profile)) as run:
+    with staged(compute_run(store, now, profile)) as run:
         record_run(store, run, now)
 
 

@@ -14,7 +14,9 @@ _QUOTES = """c.ts AS ts_now, c.price AS price_now, c.volume_24h AS vol_now, c.li
     b.ts AS ts_prev, b.price AS price_prev, b.volume_24h AS vol_prev, b.liquidity AS liq_prev"""
 
 
-def snapshots(runs: str = AT_NOW, markets: str = "FROM market", ticks: str = "FROM price_tick", sees_future: bool = True) -> str:
+def snapshots(
+    runs: str = AT_NOW, markets: str = "FROM market", ticks: str = "FROM price_tick", sees_future: bool = True
+) -> str:
     """Every open market at every run time, with its current and its baseline tick."""
     horizon = "TIMESTAMPTZ '20000-01-01 00:00:00+00'" if sees_future else "run_at"
     return f"""

@@ -17,7 +17,9 @@ from oddspulse.sources.store import scratch_store
 TODAY = AS_OF.date()
 
 
-def top_trends(spark: SparkSession, sf_dir: str, n: int = serving.DEFAULT_TOP, category: str | None = None) -> DataFrame:
+def top_trends(
+    spark: SparkSession, sf_dir: str, n: int = serving.DEFAULT_TOP, category: str | None = None
+) -> DataFrame:
     """The markets that trend most in the newest stored run."""
     return serving.top_trends(*read_tables(spark, sf_dir, TREND_SCORE, MARKET), n, category)
 
@@ -49,7 +51,8 @@ def category_momentum(
     """Each category's momentum over the last days, newest first, from only the scores that feed it."""
     scores, markets = read_tables(spark, sf_dir, TREND_SCORE, MARKET)
     first_needed = midnight(today) - (days + rollups.MOMENTUM_DAYS - 1) * DAY
-    return serving.category_momentum(_index(scores.where(F.col("run_at") >= instant(first_needed)), markets), today, days)
+    index = _index(scores.where(F.col("run_at") >= instant(first_needed)), markets)
+    return serving.category_momentum(index, today, days)
 
 
 def market_timeline(spark: SparkSession, sf_dir: str, market_uid: str = "poly_100000") -> DataFrame:

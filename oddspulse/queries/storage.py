@@ -118,7 +118,8 @@ def signal_score_mismatches(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _balance(store: Store, sf_dir: str, specs: Iterable[TableSpec]) -> DataFrame:
     return _stack(
-        integrity.market_balance(read_table(store.spark, sf_dir, spec), store.table(spec).read(), spec) for spec in specs
+        integrity.market_balance(read_table(store.spark, sf_dir, spec), store.table(spec).read(), spec)
+        for spec in specs
     )
 
 

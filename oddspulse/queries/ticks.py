@@ -4,11 +4,11 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from oddspulse.operators import comovement, series
+from oddspulse.operators import comovement, monitoring, series
 from oddspulse.plans.maintenance import TICK_POLICY
 from oddspulse.queries import AS_OF
-from oddspulse.schemas import PRICE_TICK
-from oddspulse.sources.files import read_table
+from oddspulse.schemas import MARKET, PRICE_TICK
+from oddspulse.sources.files import read_table, read_tables
 
 
 def rolling_volume_24h(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -41,6 +41,11 @@ def volume_spikes(spark: SparkSession, sf_dir: str) -> DataFrame:
     return series.volume_spikes(read_table(spark, sf_dir, PRICE_TICK))
 
 
+def tick_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Missing and impossible prices, volumes and liquidities per vendor and day."""
+    return monitoring.tick_quality(*read_tables(spark, sf_dir, PRICE_TICK, MARKET))
+
+
 def comoving_markets(spark: SparkSession, sf_dir: str, now: datetime = AS_OF) -> DataFrame:
     """Pairs of markets whose prices moved together over the last week."""
     return comovement.comoving_markets(read_table(spark, sf_dir, PRICE_TICK), now)

@@ -47,3 +47,13 @@ SELECT market_uid, ts, volume_24h, median_volume, volume_24h / median_volume AS
 FROM trades JOIN (SELECT market_uid, date, list(volume_24h ORDER BY volume_24h)[(count(*) + 1) // 2] AS median_volume
                   FROM trades GROUP BY 1, 2 HAVING count(*) >= 6) USING (market_uid, date)
 WHERE volume_24h >= 6 * median_volume"""
+
+TICK_QUALITY = f"""
+SELECT vendor, {utc_date("ts")} AS date, count(*) AS tick_count,
+       count(*) - count(price) AS missing_price,
+       count(*) FILTER (price NOT BETWEEN 0 AND 1) AS invalid_price,
+       count(*) - count(volume_24h) AS missing_volume_24h,
+       count(*) FILTER (volume_24h < 0 OR NOT isfinite(volume_24h)) AS invalid_volume_24h,
+       count(*) - count(liquidity) AS missing_liquidity,
+       count(*) FILTER (liquidity < 0 OR NOT isfinite(liquidity)) AS invalid_liquidity
+FROM price_tick LEFT JOIN market USING (market_uid) GROUP BY 1, 2"""

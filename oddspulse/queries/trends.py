@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from oddspulse.operators import trends
+from oddspulse.operators import matching, trends
 from oddspulse.schemas import MARKET, TREND_SCORE
 from oddspulse.sources.files import read_table, read_tables
 
@@ -17,6 +17,17 @@ def rank_movers(spark: SparkSession, sf_dir: str) -> DataFrame:
     return trends.rank_movers(read_table(spark, sf_dir, TREND_SCORE))
 
 
+def run_stability(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every run against its predecessor, to spot outages, interrupted runs and reshuffled rankings."""
+    return trends.run_stability(read_table(spark, sf_dir, TREND_SCORE))
+
+
+def top_trending_events(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten top trends, with markets that ask nearly the same question counted as one event."""
+    scores, markets = read_tables(spark, sf_dir, TREND_SCORE, MARKET)
+    return trends.top_events(scores, markets, matching.related_groups(markets))
+
+
 def trending_streaks(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The episodes in which a market kept trending from run to run."""
     return trends.trending_streaks(read_table(spark, sf_dir, TREND_SCORE))

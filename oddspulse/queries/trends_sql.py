@@ -1,7 +1,8 @@
 """The results of the trend queries in DuckDB SQL."""
 
 from oddspulse.queries.common_sql import QUESTION_WORDS
-from oddspulse.queries.scoring_sql import STORED_RANKS
+from oddspulse.queries.markets_sql import RELATED_GROUPS
+from oddspulse.queries.scoring_sql import NEWEST_RUN_RANKED, STORED_RANKS
 
 CATEGORY_LEADERS = f"""
 SELECT run_at, category, row_number() OVER (PARTITION BY run_at, category ORDER BY rank)::INT AS category_rank,
@@ -16,6 +17,22 @@ SELECT market_uid, n.rank AS rank_now, p.rank AS rank_prev, n.trend_score AS sco
             WHEN n.rank < p.rank THEN 'up' WHEN n.rank > p.rank THEN 'down' ELSE 'same' END AS movement
 FROM (FROM aged WHERE age = 1) n FULL JOIN (FROM aged WHERE age = 2) p USING (market_uid)"""
 
+RUN_STABILITY = f"""
+WITH ranks AS MATERIALIZED ({STORED_RANKS}),
+     pairs AS (SELECT run_at, lag(run_at) OVER (ORDER BY run_at) AS previous_run FROM trend_score GROUP BY run_at)
+SELECT pairs.run_at, previous_run, (epoch_us(pairs.run_at) - epoch_us(previous_run)) / 3.6e9 AS pause_hours,
+       count(n.rank) AS markets_kept, count(*) - count(n.rank) AS markets_lost,
+       count(*) FILTER (p.rank <= 10 AND n.rank <= 10) AS top_kept,
+       CASE WHEN count(n.rank) > 1 THEN corr(p.rank, n.rank) END AS rank_correlation
+FROM pairs JOIN ranks p ON p.run_at = previous_run
+LEFT JOIN ranks n ON n.run_at = pairs.run_at AND n.market_uid = p.market_uid
+GROUP BY pairs.run_at, previous_run"""
+
+TOP_EVENTS = f"""
+SELECT DISTINCT ON (group_uid) rank, market_uid, trend_score, group_uid, group_size, question
+FROM ({NEWEST_RUN_RANKED}) JOIN ({RELATED_GROUPS}) USING (market_uid) JOIN market USING (market_uid)
+ORDER BY rank LIMIT 10"""
+
 TRENDING_STREAKS = """
 WITH numbered AS (SELECT *, dense_rank() OVER (ORDER BY run_at) AS run FROM trend_score),
      marked AS (SELECT *, lag(run) OVER (PARTITION BY market_uid ORDER BY run) IS DISTINCT FROM run - 1 AS starts

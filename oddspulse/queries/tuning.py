@@ -25,6 +25,11 @@ def rescore_after_corrections(spark: SparkSession, sf_dir: str, now: datetime =
     return tuning.correction_effects(*read_tables(spark, sf_dir, MARKET, PRICE_TICK, TICK_UPDATE), now)
 
 
+def baseline_spans(spark: SparkSession, sf_dir: str, now: datetime = AS_OF) -> DataFrame:
+    """How many scores per vendor rest on a true 24-hour comparison, and how the others score."""
+    return tuning.baseline_spans(*read_tables(spark, sf_dir, MARKET, PRICE_TICK), now)
+
+
 def score_attribution(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per day, how many score points each change contributes and how often its caps bite."""
     return tuning.score_attribution(read_table(spark, sf_dir, TREND_SIGNAL))

@@ -32,19 +32,32 @@ SELECT market_uid, (SELECT count(DISTINCT ts) FROM tick_update u WHERE u.market_
        b.trend_score AS score_before, a.trend_score AS score_after, b.rank AS rank_before, a.rank AS rank_after
 FROM ({ranked(scored(snapshots(ticks=UPDATED_TICKS)))}) a LEFT JOIN ({RANKED_RUN}) b USING (market_uid)"""
 
+BASELINE_SPANS = f"""
+SELECT vendor,
+       CASE WHEN ts_now > ts_prev + INTERVAL 168 HOUR THEN 'over_a_week'
+            WHEN ts_now > ts_prev + INTERVAL 26 HOUR THEN 'up_to_a_week'
+            WHEN ts_now > ts_prev + INTERVAL 22 HOUR THEN 'about_a_day'
+            WHEN ts_now > ts_prev THEN 'under_a_day'
+            WHEN ts_now = ts_prev THEN 'same_tick' ELSE 'no_baseline' END AS span,
+       count(*) AS market_count, avg(trend_score) AS mean_score, count(*) FILTER (trend_score >= 70) AS trending_count
+FROM ({scored(snapshots())}) GROUP BY 1, 2"""
+
 SCORE_ATTRIBUTION = f"""
 SELECT {utc_date("run_at")} AS date, signal, count(*) AS signal_count, count(*) - count({finite("value")}) AS zeroed,
-       count(*) FILTER ({finite("value")} < low) AS capped_low, count(*) FILTER ({finite("value")} > high) AS capped_high,
+       count(*) FILTER ({finite("value")} < low) AS capped_low,
+       count(*) FILTER ({finite("value")} > high) AS capped_high,
        avg(points * {capped("value", "low", "high")}) AS mean_points,
        avg(abs(points * {capped("value", "low", "high")})) AS mean_abs_points
-FROM (SELECT run_at, 'dvol_24h' AS signal, dvol_24h AS value, -0.95e0 AS low, 5e0 AS high, 20 AS points FROM trend_signal
+FROM (SELECT run_at, 'dvol_24h' AS signal, dvol_24h AS value, -0.95e0 AS low, 5e0 AS high, 20 AS points
+      FROM trend_signal
       UNION ALL SELECT run_at, 'dprice_24h', dprice_24h, -0.25e0, 0.25e0, 15 FROM trend_signal
       UNION ALL SELECT run_at, 'dliq_24h', dliq_24h, -0.95e0, 5e0, 10 FROM trend_signal)
 GROUP BY 1, 2"""
 
 SCORE_BACKTEST = """
 SELECT band, count(*) AS score_count, count(move) AS evaluated, avg(move) AS mean_move, avg(abs(move)) AS mean_abs_move,
-       count(*) FILTER (isfinite(dprice_24h) AND (move > 0 AND dprice_24h > 0 OR move < 0 AND dprice_24h < 0)) AS continued
+       count(*) FILTER (isfinite(dprice_24h) AND (move > 0 AND dprice_24h > 0 OR move < 0 AND dprice_24h < 0))
+           AS continued
 FROM (SELECT (floor(trend_score)::INT // 10 * 10) AS band, dprice_24h,
              CASE WHEN ts > run_at AND price_now BETWEEN 0 AND 1 THEN price - price_now END AS move
       FROM (FROM trend_score WHERE trend_score BETWEEN 0 AND 100) s

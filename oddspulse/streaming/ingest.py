@@ -14,9 +14,8 @@ from oddspulse.functions.score import STANDARD, ScoreProfile
 from oddspulse.functions.time import from_micros
 from oddspulse.operators.integrity import flag_unknown_markets
 from oddspulse.operators.payloads import DEFAULT_VENDOR, Vendor, checked_candles
-from oddspulse.operators.scoring import score_run
 from oddspulse.plans.ingest import ingest_listings, store_candles
-from oddspulse.plans.scoring import replace_run
+from oddspulse.plans.scoring import compute_run, replace_run
 from oddspulse.schemas import PRICE_TICK
 from oddspulse.sources.scratch import staged
 from oddspulse.sources.store import Store
@@ -55,7 +54,7 @@ def stream_scores(
         clock.set(newest)
         _ingest_batch(store, batch, vendor)
         now = from_micros(newest)
-        with staged(score_run(store.markets.read(), store.ticks.read(), now, profile)) as run:
+        with staged(compute_run(store, now, profile)) as run:
             replace_run(store, run, now)
 
     return into_store(responses, store, "scores", apply)

@@ -39,7 +39,7 @@ def stream_category_daily(scores: DataFrame, store: Store) -> DataStreamWriter:
     rollup = store.table(LIVE_CATEGORY_DAILY)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        if rollup.batch_id() != batch_id:
+        if rollup.note() != batch_id:
             added = daily_totals(batch, store.markets.read())
             totals = add_up(rollup.read().select(*added.columns).union(added))
             rollup.overwrite(totals.select("*", *means()), batch_id)
@@ -55,7 +55,7 @@ def stream_alerts(scores: DataFrame, store: Store) -> DataStreamWriter:
     states, alerts = store.table(ALERT_STATE), store.table(SCORE_ALERT)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        if states.batch_id() != batch_id:
+        if states.note() != batch_id:
             with staged(alert_trail(states.read(), batch)) as trail:
                 insert_absent(alerts, trail.where("raised"))
                 states.overwrite(alert_states(trail), batch_id)

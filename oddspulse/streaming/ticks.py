@@ -30,7 +30,8 @@ def stream_quotes(updates: DataFrame, store: Store) -> DataStreamWriter:
 
     def apply(batch: DataFrame, _: int) -> None:
         newest = F.max(F.struct("ts", "received_at", "update_id", *MEASURES)).alias("newest")
-        quotes.overwrite(quotes.read().unionByName(batch).groupBy("market_uid").agg(newest).select("market_uid", "newest.*"))
+        merged = quotes.read().unionByName(batch).groupBy("market_uid").agg(newest)
+        quotes.overwrite(merged.select("market_uid", "newest.*"))
 
     return into_store(updates.dropna(subset=list(PRICE_TICK.key)), store, "quotes", apply)
 

@@ -16,6 +16,7 @@ from tests.support import INF, INPUT_TABLES, NAN, arrow_table, at, candles, list
 IDS = ["100000", "7", "A", "a", "é", "￮", "📈", *map(str, range(20, 38))]
 UIDS = [f"poly_{vendor_id}" for vendor_id in IDS]
 UNKNOWN = ["poly_gone", "POLY_7"]
+REMOVED = [None, *UIDS[:2], *UIDS[:2], "poly_gone"]
 CATEGORIES = ["politics", "politics", "politics", "sports", "Politics", "politics ", "", None]
 QUESTIONS = [
     "Will Ana win the cup in May?",
@@ -58,7 +59,7 @@ class _Generator(random.Random):
             "api_response": self.with_copies([self.response(number) for number in range(120)]),
             "market_update": self.updates([self.market(self.uid()) for _ in range(80)]),
             "tick_update": self.updates([self.tick() for _ in range(200)]),
-            "market_removal": [{"market_uid": uid, "requested_at": at(0)} for uid in (None, *UIDS[:2] * 2, "poly_gone")],
+            "market_removal": [{"market_uid": uid, "requested_at": at(0)} for uid in REMOVED],
             "read_request": self.with_copies([self.request(number) for number in range(250)]),
             "score_profile": [
                 dict(zip(SCORE_PROFILE.columns, values))
@@ -93,8 +94,13 @@ class _Generator(random.Random):
         )
 
     def tick(self) -> dict:
-        measures = {"price": self.choice(PRICES), "volume_24h": self.choice(MEASURES), "liquidity": self.choice(MEASURES)}
-        return {"market_uid": self.uid(), "ts": self.time(), **measures}
+        return {
+            "price": self.choice(PRICES),
+            "volume_24h": self.choice(MEASURES),
+            "liquidity": self.choice(MEASURES),
+            "market_uid": self.uid(),
+            "ts": self.time(),
+        }
 
     def run_rows(self, runs: list) -> list[dict]:
         return [

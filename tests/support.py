@@ -16,7 +16,15 @@ from oddspulse.schemas import TableSpec
 NOW = datetime(2024, 1, 31, tzinfo=UTC)
 NAN, INF = math.nan, math.inf
 
-INPUT_TABLES = [spec for spec in vars(schemas).values() if isinstance(spec, TableSpec)]
+INPUT_TABLES = [
+    *schemas.CORE_TABLES,
+    schemas.API_RESPONSE,
+    schemas.MARKET_UPDATE,
+    schemas.TICK_UPDATE,
+    schemas.MARKET_REMOVAL,
+    schemas.READ_REQUEST,
+    schemas.SCORE_PROFILE,
+]
 ARROW_TYPES = {
     "string": pa.string(),
     "timestamp": pa.timestamp("us", tz="UTC"),

@@ -45,7 +45,7 @@ RESPONSES = [
     candles(2, -30, "a", [{"t": millis(-31), "close": 0.2, "volume": 10}, {"t": millis(-32), "close": "n/a"}]),
     candles(3, -30, "b", [{"t": millis(-31), "close": 0.9}]),
     listing(4, -2, [{"id": "a", "createdAt": millis(-2)}, {"id": "b", "createdAt": millis(-2)}]),
-    candles(5, -1, "a", [{"t": millis(-31), "close": 0.3, "volume": 10}, {"t": millis(-1), "close": 0.5, "volume": 20}]),
+    candles(5, -1, "a", [{"t": millis(-31), "close": 0.3, "volume": 4}, {"t": millis(-1), "close": 0.5, "volume": 8}]),
     candles(6, -1, "b", [{"t": millis(-1), "close": 0.1}]),
     listing(7, -1, '[{"id": "c"'),
 ]
@@ -96,7 +96,8 @@ def test_market_updates_keep_the_first_creation_time_and_quarantine_once(spark,
     updates = frame(spark, MARKET_UPDATE, [update(1, 0, changed), *[update(2, 1, market("a", url=None))] * 2])
     for _ in range(2):
         loading.apply_market_updates(store, updates)
-        assert rows(store.markets.read(), "vendor", "created_at", "category", "question") == [("poly", at(-72), None, "New?")]
+        stored = rows(store.markets.read(), "vendor", "created_at", "category", "question")
+        assert stored == [("poly", at(-72), None, "New?")]
         assert rows(store.table(loading.MARKET_UPDATE_REJECT).read(), "update_id", "reason") == [(2, "null_url")]
 
 
@@ -182,7 +183,8 @@ def test_a_refresh_regroups_recent_days_and_leaves_older_ones_frozen(spark, stor
 
 def test_maintenance_keeps_the_rollup_of_scores_that_it_removes_from_disk(store, fail_once):
     ticks = [tick("a", -90 * 24 - 1), tick("a", -90 * 24), tick("a", -7 * 24)]
-    load(store, market=[market("a")], price_tick=ticks, trend_score=[score("a", -181 * 24, 10.0), score("a", -180 * 24, 20.0)])
+    scores = [score("a", -181 * 24, 10.0), score("a", -180 * 24, 20.0)]
+    load(store, market=[market("a")], price_tick=ticks, trend_score=scores)
     young = store.ticks.read([at(-7 * 24).date()]).inputFiles()
     fail_once("trend_score")
     with pytest.raises(InterruptedError):
@@ -216,7 +218,8 @@ def test_an_export_keeps_awkward_values_and_replaces_the_one_before(spark, store
     for value in (1.0, NAN):
         scores = frame(spark, TREND_SCORE, [score("a", 0, value, dvol_24h=INF, dliq_24h=-INF)])
         table = exports.export_ranking(store, scores, markets)
-    read_back = rows(exports.read_records(table, exports.RANKING), "market", "created_at", "trend_score", "dvol_24h", "dliq_24h")
+    records = exports.read_records(table, exports.RANKING)
+    read_back = rows(records, "market", "created_at", "trend_score", "dvol_24h", "dliq_24h")
     assert_same(read_back, [(question, at(1e-9), NAN, INF, -INF)])
     (line,) = (line for file in data_files(table.path) for line in Path(file).read_bytes().splitlines())
     assert list(json.loads(line)) == exports.RANKING.columns

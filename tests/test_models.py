@@ -46,7 +46,8 @@ def test_score_weights_equal_a_direct_solution(request, spark, tables):
 
 
 def test_least_squares_with_constant_and_dependent_features(spark):
-    examples = spark.range(50).selectExpr("id * 0.1d AS x", "id * 0.3d AS triple", "0.7d AS constant", "1 + id * 0.2d AS y")
+    columns = "id * 0.1d AS x", "id * 0.3d AS triple", "0.7d AS constant", "1 + id * 0.2d AS y"
+    examples = spark.range(50).selectExpr(*columns)
     model = least_squares(examples, ["x", "triple", "constant"], "y")
     assert examples.agg(F.max(F.abs(model.predict() - F.col("y")))).first()[0] < 1e-9
 
@@ -105,7 +106,8 @@ def test_clusters_explain_much_of_the_variation(spark, large_tables):
 
 
 def test_equal_profiles_share_a_cluster(spark):
-    ticks = [tick(uid, hour, volume=scale) for uid, scale in (("a", 1.0), ("b", 4.0), ("idle", 0.0)) for hour in range(24)]
+    levels = {"a": 1.0, "b": 4.0, "idle": 0.0}
+    ticks = [tick(uid, hour, volume=level) for uid, level in levels.items() for hour in range(24)]
     clusters = patterns.cluster_trading_patterns(frame(spark, PRICE_TICK, [*ticks, tick("a", 24, volume=NAN)]))
     assert_same(rows(clusters), [("a", 24, 0, 0.0), ("b", 24, 0, 0.0)])
 

@@ -18,7 +18,8 @@ def check_entries(spark, check, response, cases: list[tuple]) -> None:
 
 
 def test_only_a_whole_valid_body_has_entries(spark):
-    with_entry = ['[{"id":1}]', ' [ {"id" : 1} ]\n', '{"markets":[{"id":1}]}', '{"markets":[],"m\\u0061rkets":[{"id":1}]}']
+    with_entry = ['[{"id":1}]', ' [ {"id" : 1} ]\n', '{"markets":[{"id":1}]}']
+    with_entry += ['{"markets":[],"m\\u0061rkets":[{"id":1}]}']
     without = ["null", "3", "[]", "{}", '{"data":[{"id":1}]}', '{"markets":"[{}]"}', '{"Markets":[{}]}', '"[{}]"']
     broken = [None, "", " ", '[{"id":1}', '[{"id":1}] x', '[{"id":1}]]', '[{"id":1}],0', "[{'id':1}]", '[{"id":NaN}]']
     broken += ['[{"id":1},]', "[] []", "<html>"]
@@ -33,16 +34,17 @@ def test_statuses_and_copies(spark):
     responses += [candles(number, 0, "1", [{}], status) for number, status in enumerate([200, 203, 404, None], 4)]
     responses += [candles(8, 0, "1", {"markets": [{}]}), candles(9, 0, None, [{}])]
     twice = frame(spark, API_RESPONSE, responses * 2)
-    found = [rows(check(twice), "response_id", "reason") for check in (payloads.checked_listings, payloads.checked_candles)]
-    assert_same(found[0], [(0, None), (1, None), (2, "http_error"), (3, "http_error")])
-    assert_same(found[1], [(4, None), (9, "missing_id")])
+    listed = rows(payloads.checked_listings(twice), "response_id", "reason")
+    assert_same(listed, [(0, None), (1, None), (2, "http_error"), (3, "http_error")])
+    assert_same(rows(payloads.checked_candles(twice), "response_id", "reason"), [(4, None), (9, "missing_id")])
 
 
 def test_listing_entries(spark):
     bare = {"question": "", "category": None, "created_at": EPOCH, "close_time": None, "status": "open", "reason": None}
     cases = [
         ({"id": "b"}, {**bare, "url": "https://poly.example/market/b", "vendor": "poly"}),
-        ({"id": 7, "question": "", "title": "T", "category": ""}, {"market_uid": "poly_7", "question": "T", "category": None}),
+        ({"id": 7, "question": "", "title": "T"}, {"market_uid": "poly_7", "question": "T"}),
+        ({"id": 1, "category": ""}, {"category": None}),
         ({"id": "", "question": 12, "url": " "}, {"market_uid": "poly_", "question": "12", "url": " ", "reason": None}),
         ({"id": 1, "category": "SOCIÉTÉ ", "status": "OPEN "}, {"category": "société ", "status": "open "}),
         ({"id": 1, "createdAt": str(millis(0)), "created_at": "junk"}, {"created_at": NOW, "reason": None}),
@@ -61,9 +63,12 @@ def test_listing_entries(spark):
 
 
 def test_candles(spark):
+    bad_times = [None, "", "NaN", True, -62135596800001, 253402300800000, "1e999999"]
+    bad_numbers = ["", "n/a", "1,204.5", "1d", "inf", "1\n", "0x1p3", True, [1]]
     last_moment = datetime.max.replace(tzinfo=UTC)
     cases = [
-        ({"t": millis(0), "close": "0.5", "volume": 0}, {"ts": NOW, "price": 0.5, "volume_24h": 0.0, "liquidity": None}),
+        ({"t": millis(0), "close": "0.5"}, {"ts": NOW, "price": 0.5}),
+        ({"volume": 0}, {"volume_24h": 0.0, "liquidity": None}),
         ({"close": None}, {"ts": EPOCH, "price": None, "reason": None}),
         ({"t": millis(0) + 0.25}, {"ts": NOW + timedelta(microseconds=250)}),
         ({"t": "1.7066592e12"}, {"ts": NOW}),
@@ -71,9 +76,10 @@ def test_candles(spark):
         ({"t": "1e-999999999"}, {"ts": EPOCH}),
         ({"t": -62135596800000}, {"ts": datetime.min.replace(tzinfo=UTC)}),
         ({"t": "253402300799999.999"}, {"ts": last_moment}),
-        *(({"t": t}, {"reason": "bad_time"}) for t in (None, "", "NaN", True, -62135596800001, 253402300800000, "1e999999")),
-        ({"close": "NaN", "volume": "Infinity", "liquidity": "-Infinity"}, {"price": NAN, "volume_24h": INF, "liquidity": -INF}),
-        *(({"volume": v}, {"reason": "bad_number"}) for v in ("", "n/a", "1,204.5", "1d", "inf", "1\n", "0x1p3", True, [1])),
+        *(({"t": t}, {"reason": "bad_time"}) for t in bad_times),
+        ({"close": "NaN"}, {"price": NAN}),
+        ({"volume": "Infinity", "liquidity": "-Infinity"}, {"volume_24h": INF, "liquidity": -INF}),
+        *(({"volume": v}, {"reason": "bad_number"}) for v in bad_numbers),
         ({"t": None, "close": "n/a"}, {"reason": "bad_time"}),
     ]
     check_entries(spark, payloads.checked_candles, lambda body: candles(1, 0, "7", body), cases)

@@ -81,8 +81,11 @@ QUERIES_WITH_SQL = [
     (ticks.hourly_price_grid, ticks_sql.HOURLY_PRICES),
     (ticks.tick_gaps, ticks_sql.TICK_GAPS),
     (ticks.volume_spikes, ticks_sql.VOLUME_SPIKES),
+    (ticks.tick_quality, ticks_sql.TICK_QUALITY),
     (trends.category_leaders, trends_sql.CATEGORY_LEADERS),
     (trends.rank_movers, trends_sql.RANK_MOVERS),
+    (trends.run_stability, trends_sql.RUN_STABILITY),
+    (trends.top_trending_events, trends_sql.TOP_EVENTS),
     (trends.trending_streaks, trends_sql.TRENDING_STREAKS),
     (trends.trending_terms, trends_sql.TRENDING_TERMS),
     (trends.smoothed_scores, trends_sql.SMOOTHED_SCORES),
@@ -91,6 +94,7 @@ QUERIES_WITH_SQL = [
     (tuning.rescore_after_corrections, tuning_sql.CORRECTION_EFFECTS),
     (tuning.score_attribution, tuning_sql.SCORE_ATTRIBUTION),
     (tuning.score_backtest, tuning_sql.SCORE_BACKTEST),
+    (tuning.baseline_spans, tuning_sql.BASELINE_SPANS),
     (markets.stale_open_markets, markets_sql.STALE_OPEN_MARKETS),
     (markets.market_change_history, markets_sql.MARKET_VERSIONS),
     (markets.cross_vendor_spreads, markets_sql.VENDOR_SPREADS),

@@ -82,14 +82,16 @@ def test_top_trends_keep_their_overall_ranks(markets, ticks, category, expected)
 
 
 def test_momentum_skips_missing_days_and_lists_the_newest_first(spark):
-    scores = frame(spark, TREND_SCORE, [score("a", -30 * 24, 40.0), score("a", -24 * 24, 60.0), score("a", -23 * 24, 80.0)])
+    by_days_ago = {30: 40.0, 24: 60.0, 23: 80.0}
+    scores = frame(spark, TREND_SCORE, [score("a", -24 * days, value) for days, value in by_days_ago.items()])
     index = rollups.category_index(rollups.category_daily(scores, frame(spark, MARKET, [market("a")])))
     assert rows(serving.category_momentum(index, date(2024, 1, 8), 7), "momentum_7d") == [(70.0,), (50.0,), (40.0,)]
     assert rows(serving.category_momentum(index, date(2024, 1, 8), 6), "momentum_7d") == [(70.0,), (50.0,)]
 
 
 def test_a_timeline_starts_with_the_oldest_run(spark):
-    scores = frame(spark, TREND_SCORE, [score("a", 0, 3.0), score("a", -2, 1.0), score("A", -1, 9.0), score("a", -1, 2.0)])
+    records = [score("a", 0, 3.0), score("a", -2, 1.0), score("A", -1, 9.0), score("a", -1, 2.0)]
+    scores = frame(spark, TREND_SCORE, records)
     assert rows(serving.timeline(scores, "a"), "trend_score") == [(1.0,), (2.0,), (3.0,)]
 
 

@@ -5,7 +5,6 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from oddspulse.functions.time import instant
-from oddspulse.operators.ranking import newest_run
 from oddspulse.queries import ingestion_sql, streams_sql
 from oddspulse.schemas import API_RESPONSE, MARKET, PRICE_TICK, TICK_UPDATE, TREND_SCORE
 from oddspulse.sources.files import read_stream, read_table
@@ -81,5 +80,5 @@ def test_candles_wait_for_their_listing_and_a_late_listing_replaces_the_run(spar
         [listing(4, -2, [{"id": "a", "status": "closed"}, {"id": "b"}])],
     ]
     replay(ingest.stream_scores, store, API_RESPONSE, [frame(spark, API_RESPONSE, records) for records in deliveries])
-    assert rows(store.signals.read(), "market_uid") == rows(newest_run(store.scores.read()), "market_uid") == [("poly_b",)]
+    assert rows(store.signals.read(), "market_uid") == rows(store.scores.read(), "market_uid") == [("poly_b",)]
     assert store.table(ingest.WAITING_TICK).read().isEmpty()
