@@ -1,11 +1,11 @@
 """Clusters of markets that trade at the same hours of the day."""
 
-from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from oddspulse.models.clustering import cluster
 from oddspulse.operators.series import traded
 from oddspulse.sources.scratch import materialize
 
@@ -36,9 +36,7 @@ def cluster_trading_patterns(ticks: DataFrame, clusters: int = 4) -> DataFrame:
     if profiles.isEmpty():
         assigned = profiles.withColumn("cluster_id", F.lit(0))
     else:
-        # The default solver fails when there are fewer distinct profiles than clusters.
-        k_means = KMeans(k=clusters, seed=1, solver="row", predictionCol="cluster_id")
-        assigned = k_means.fit(profiles).transform(profiles)
+        assigned, _ = cluster(profiles, clusters, small_clusters=16 * clusters)
     # The model's own centres are one step behind the assignment when it stops before converging.
     centres = assigned.groupBy("cluster_id").agg(vector_to_array(Summarizer.mean(F.col("features"))).alias("centre"))
     squares = F.zip_with("profile", "centre", lambda share, mean: (share - mean) * (share - mean))

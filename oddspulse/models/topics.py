@@ -1,16 +1,15 @@
-"""Themes in market questions, found by k-means on their weighted words, and each theme's momentum."""
+"""Themes in market questions, found by k-means on their words, and each theme's momentum."""
 
-from pyspark.ml import Pipeline
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, CountVectorizer, Normalizer, StopWordsRemover
+from pyspark.ml.feature import CountVectorizer, Normalizer, StopWordsRemover
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from oddspulse.functions.text import word_set
+from oddspulse.models.clustering import cluster
 from oddspulse.operators.rollups import daily_totals, means, with_momentum
 from oddspulse.sources.scratch import materialize
 
-VOCABULARY_SIZE = 4_096
+VOCABULARY_SIZE = 2_048
 MIN_QUESTIONS_PER_TERM = 3
 LABEL_TERMS = 4
 NO_TOPIC = -1
@@ -55,15 +54,12 @@ def _cluster(questions: DataFrame, topics: int) -> DataFrame:
     vocabulary = counted.vocabulary if counted else []
     if not vocabulary:
         return questions.withColumns({"topic_id": F.lit(NO_TOPIC), "terms": F.lit("")})
-    stages = [
-        IDF(inputCol="counts", outputCol="weights"),
-        Normalizer(inputCol="weights", outputCol="features"),
-        KMeans(k=topics, seed=1, solver="row", predictionCol="topic_id"),
-    ]
-    vectors = counted.transform(questions.where(F.exists("words", lambda word: word.isin(vocabulary))))
-    model = Pipeline(stages=stages).fit(vectors)
+    # Rare words are mostly names, so unlike in TF-IDF they get no more weight than the others.
+    counts = counted.transform(questions.where(F.exists("words", lambda word: word.isin(vocabulary))))
+    vectors = Normalizer(inputCol="counts", outputCol="features").transform(counts).drop("counts")
+    assigned, centres = cluster(materialize(vectors), topics, small_clusters=4 * topics)
     labels = [
-        " ".join(vocabulary[term] for term in (-centre).argsort()[:LABEL_TERMS] if centre[term] > 0)
-        for centre in model.stages[-1].clusterCenters()
+        " ".join(vocabulary[term] for term in (-centre).argsort()[:LABEL_TERMS] if centre[term] > centre.max() / 3)
+        for centre in centres
     ]
-    return model.transform(vectors).select("words", "topic_id", F.lit(labels)[F.col("topic_id")].alias("terms"))
+    return assigned.select("words", "cluster_id", F.lit(labels)[F.col("cluster_id")]).toDF("words", "topic_id", "terms")

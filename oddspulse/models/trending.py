@@ -9,19 +9,23 @@ from pyspark.sql import functions as F
 
 from oddspulse.functions.numeric import clamp, finite, is_finite
 from oddspulse.functions.score import POINTS_PER_UNIT, is_trending
-from oddspulse.functions.time import instant
+from oddspulse.functions.time import hours_between, instant
 from oddspulse.models.regression import LinearModel
 from oddspulse.operators.trends import numbered_runs
 from oddspulse.sources.scratch import materialize
 
 FEATURES = ("level", "trending", "compared")
+# Older outcomes count less, because they follow a different run interval whenever the schedule has changed.
+MEMORY_HOURS = 168.0
 
 
 def predict_trending(scores: DataFrame, trained_before: datetime) -> DataFrame:
     """Learn from outcomes before a time, and give every later score row a `probability` and its outcome."""
     cutoff = instant(trained_before)
     rows = materialize(_labelled(scores))
-    probability = _fit(rows.where(F.col("trending_next").isNotNull() & (F.col("next_run") < cutoff)))
+    weight = F.greatest(F.exp(-hours_between("run_at", cutoff) / MEMORY_HOURS), F.lit(1e-6))
+    examples = rows.where(F.col("trending_next").isNotNull() & (F.col("next_run") < cutoff))
+    probability = _fit(examples.withColumn("weight", weight))
     later = rows.where(F.col("run_at") >= cutoff)
     return later.select("market_uid", "run_at", "trending_next", probability.alias("probability"))
 
@@ -50,7 +54,7 @@ def _fit(examples: DataFrame) -> Column:
     if positives in (0, total):
         return F.lit((positives + 1) / (total + 2))
     label = F.col("trending_next").cast("double").alias("label")
-    training = examples.select(label, array_to_vector(F.array(*FEATURES)).alias("features"))
-    fitted = LogisticRegression(regParam=1e-3, maxIter=25, tol=1e-4).fit(training)
+    training = examples.select(label, "weight", array_to_vector(F.array(*FEATURES)).alias("features"))
+    fitted = LogisticRegression(weightCol="weight", regParam=1e-3, maxIter=25, tol=1e-4).fit(training)
     log_odds = LinearModel(fitted.intercept, dict(zip(FEATURES, fitted.coefficients.toArray().tolist()))).predict()
     return 1 / (1 + F.exp(-log_odds))

@@ -6,33 +6,36 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from oddspulse.functions.numeric import finite, is_finite
-from oddspulse.functions.time import DAY, utc_date
+from oddspulse.functions.time import DAY, floor_time, hours_between, utc_date
 from oddspulse.models.regression import least_squares
+from oddspulse.operators.series import traded
 from oddspulse.sources.scratch import materialize
 
 # Each feature is the distance from the day's level to another view of the market's volume.
-FEATURES = ("to_last_tick", "to_day", "to_week", "to_month")
+FEATURES = ("to_evening", "to_day", "to_week", "to_month")
+EVENING_DECAY_HOURS = 6.0
 
 
 def daily_levels(ticks: DataFrame) -> DataFrame:
     """Per market and UTC date, the `level` ln(1 + mean volume), the next day's level, and the features.
 
-    The features average logarithms, so a single spike moves them far less than it moves the level. The
-    windows hold one row per day.
+    The features average the logarithms of candles with trades, so a spike or an idle hour moves them far
+    less than it moves the level. The windows hold one row per day.
     """
-    log_volume = F.log1p("volume_24h")
+    log_volume = F.when(traded(), F.log1p("volume_24h"))
+    lateness = F.when(traded(), F.exp(hours_between(floor_time("ts", DAY), "ts") / EVENING_DECAY_HOURS))
     days = (
         ticks.where(is_finite("volume_24h") & (F.col("volume_24h") >= 0))
         .groupBy("market_uid", utc_date("ts").alias("date"))
         .agg(
             F.log1p(F.avg("volume_24h")).alias("level"),
             F.avg(log_volume).alias("typical"),
-            F.max_by(log_volume, "ts").alias("last_tick"),
+            (F.sum(lateness * log_volume) / F.sum(lateness)).alias("evening"),
         )
     )
     by_date = Window.partitionBy("market_uid").orderBy(F.unix_date("date"))
     views = (
-        F.col("last_tick"),
+        F.col("evening"),
         F.col("typical"),
         F.avg("typical").over(by_date.rangeBetween(-6, 0)),
         F.avg("typical").over(by_date.rangeBetween(-27, 0)),
@@ -42,7 +45,7 @@ def daily_levels(ticks: DataFrame) -> DataFrame:
         "date",
         "level",
         F.first("level").over(by_date.rangeBetween(1, 1)).alias("next_level"),
-        *((view - F.col("level")).alias(name) for name, view in zip(FEATURES, views)),
+        *(F.coalesce(view - F.col("level"), F.lit(0.0)).alias(name) for name, view in zip(FEATURES, views)),
     )
 
 

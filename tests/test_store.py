@@ -9,6 +9,7 @@ import pytest
 from oddspulse.schemas import PRICE_TICK
 from oddspulse.sources.scratch import materialize, shared_folder, staged
 from oddspulse.sources.store import Store
+from oddspulse.sources.table import ConcurrentWriteError
 from tests.support import NOW, at, data_files, frame, rows, tick
 
 
@@ -45,6 +46,19 @@ def test_a_write_that_stops_changes_nothing(spark, store, fail_once):
     assert len(store.obsolete_locations()) == 1
 
 
+def test_a_write_does_not_undo_one_that_overtook_it(spark, store, monkeypatch):
+    write = store.ticks._write
+
+    def overtaken(*args):
+        Store(spark, store.path).ticks.append(ticks_at(spark, 0))
+        return write(*args)
+
+    monkeypatch.setattr(store.ticks, "_write", overtaken)
+    with pytest.raises(ConcurrentWriteError):
+        store.ticks.append(ticks_at(spark, 1))
+    assert rows(store.ticks.read(), "ts") == [(NOW,)]
+
+
 def test_compaction_sorts_and_compresses_a_date_once(spark, store):
     for uid, hours in (("b", [-2, -3]), ("a", [-1, -4, 1])):
         store.ticks.append(ticks_at(spark, *hours, uid=uid))
