@@ -29,6 +29,11 @@ def arrived_as_update(rows: DataFrame) -> DataFrame:
     return rows.withColumn("arrival", arrival)
 
 
+def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str], values: Sequence[str]) -> DataFrame:
+    """Each key's last row in `order`, taken whole, with the key, order and value columns."""
+    return rows.groupBy(*key).agg(F.max(F.struct(*order, *values)).alias("last")).select(*key, "last.*")
+
+
 def merge_markets(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """One row per market: the first vendor and creation time, and the last of all else, even null."""
     incoming = incoming.select(*MARKET.columns, F.col("arrival").alias("first_arrival"), "arrival")

@@ -8,7 +8,15 @@ from pyspark.sql import functions as F
 from oddspulse.functions.numeric import is_finite, is_probability
 from oddspulse.functions.time import DAY, as_utc, floor_time, hours_between, instant, shifted, utc_date
 from oddspulse.operators.ordered import following, over_groups, previous, running_sum
-from oddspulse.operators.payloads import CANDLES, DEFAULT_VENDOR, Vendor, candle_ticks, entries, listed_markets
+from oddspulse.operators.payloads import (
+    CANDLES,
+    DEFAULT_VENDOR,
+    FETCH_ORDER,
+    Vendor,
+    candle_ticks,
+    entries,
+    listed_markets,
+)
 from oddspulse.schemas import MEASURES, PRICE_TICK
 from oddspulse.sources.scratch import materialize
 
@@ -22,7 +30,7 @@ def candle_revisions(responses: DataFrame, vendor: Vendor = DEFAULT_VENDOR) -> D
     """Per market, how often and how late a poll changed a candle that had been sent before."""
     values = F.struct(*MEASURES)
     candles = materialize(candle_ticks(responses, vendor))
-    versions = over_groups(candles, PRICE_TICK.key, ["fetched_at", "response_id", "pos"], {"before": previous(values)})
+    versions = over_groups(candles, PRICE_TICK.key, FETCH_ORDER, {"before": previous(values)})
     revised = F.col("before").isNotNull() & ~values.eqNullSafe(F.col("before"))
     per_tick = versions.groupBy(*PRICE_TICK.key).agg(
         F.count("*").alias("sent"),

@@ -15,6 +15,7 @@ from oddspulse.session import configure
 LISTING = "markets"
 CANDLES = "candles"
 ORIGIN = ("response_id", "pos", "fetched_at")
+FETCH_ORDER = ("fetched_at", "response_id", "pos")
 
 # The candle field behind each measure of a tick.
 CANDLE_FIELDS = {"price": "close", "volume_24h": "volume", "liquidity": "liquidity"}

@@ -7,6 +7,9 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 REQUIRED_SETTINGS = {
+    # Adaptive execution is what spreads a hot join key, or a large date being written, over many tasks.
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
     # A JSON key that is sent twice has its last value instead of spoiling the whole body.
     "spark.sql.variant.allowDuplicateKeys": "true",
     # Unlike the default INT96, this type has Parquet statistics, so time filters skip row groups.
@@ -18,6 +21,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Shuffled rows often grow a hundredfold afterwards, as JSON is unpacked or a grid is filled.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    # The JVM never compiles longer methods, and normalising a listing would generate one.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Streaming state never expires, so it has to live on disk instead of the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -4,8 +4,6 @@ The tables are the state. Their rows remember when they were fetched, so respons
 order, any number of times and however late.
 """
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -13,17 +11,20 @@ from pyspark.sql.streaming import DataStreamWriter
 from oddspulse.functions.score import STANDARD, ScoreProfile
 from oddspulse.functions.time import from_micros
 from oddspulse.operators.integrity import flag_unknown_markets
-from oddspulse.operators.payloads import DEFAULT_VENDOR, Vendor, checked_candles
+from oddspulse.operators.merge import last_per_key
+from oddspulse.operators.payloads import DEFAULT_VENDOR, FETCH_ORDER, Vendor, checked_candles
 from oddspulse.plans.ingest import ingest_listings, store_candles
 from oddspulse.plans.scoring import compute_run, replace_run
-from oddspulse.schemas import PRICE_TICK
+from oddspulse.schemas import MEASURES, PRICE_TICK, TableSpec
 from oddspulse.sources.scratch import staged
 from oddspulse.sources.store import Store
 from oddspulse.streaming.runner import into_store
 
 # Candles wait here until their market is listed, because the listing may be delivered after them.
-WAITING_TICK = replace(PRICE_TICK, name="waiting_tick", key=("response_id", "pos"), partitioned=False).plus(
-    response_id="bigint", pos="int", fetched_at="timestamp"
+WAITING_TICK = TableSpec(
+    "waiting_tick",
+    {**PRICE_TICK.types, "fetched_at": "timestamp", "response_id": "bigint", "pos": "int"},
+    key=PRICE_TICK.key,
 )
 
 
@@ -68,4 +69,4 @@ def _ingest_batch(store: Store, responses: DataFrame, vendor: Vendor) -> None:
     with staged(flag_unknown_markets(candles, store.markets.read())) as checked:
         # Candles stop waiting only once they are stored, so a failure in between loses none.
         store_candles(store, checked.where(~unlisted))
-        waiting.overwrite(checked.where(unlisted).select(*WAITING_TICK.columns).distinct())
+        waiting.overwrite(last_per_key(checked.where(unlisted), PRICE_TICK.key, FETCH_ORDER, MEASURES))

@@ -3,12 +3,11 @@
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from oddspulse.functions.time import nearby_dates, on_dates
 from oddspulse.operators.catalog import sliding_category_volume
-from oddspulse.operators.merge import arrived_as_update
+from oddspulse.operators.merge import arrived_as_update, last_per_key
 from oddspulse.plans.writes import upsert_ticks
 from oddspulse.schemas import MEASURES, PRICE_TICK, STORED_TICK, TICK_UPDATE, TableSpec
 from oddspulse.sources.store import Store
@@ -29,9 +28,8 @@ def stream_quotes(updates: DataFrame, store: Store) -> DataStreamWriter:
     quotes = store.table(CURRENT_QUOTE)
 
     def apply(batch: DataFrame, _: int) -> None:
-        newest = F.max(F.struct("ts", "received_at", "update_id", *MEASURES)).alias("newest")
-        merged = quotes.read().unionByName(batch).groupBy("market_uid").agg(newest)
-        quotes.overwrite(merged.select("market_uid", "newest.*"))
+        candidates = quotes.read().unionByName(batch)
+        quotes.overwrite(last_per_key(candidates, CURRENT_QUOTE.key, ("ts", "received_at", "update_id"), MEASURES))
 
     return into_store(updates.dropna(subset=list(PRICE_TICK.key)), store, "quotes", apply)
 

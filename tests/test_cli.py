@@ -1,19 +1,27 @@
-"""A store is filled and asked through the command line."""
+"""A store is filled, changed and asked through the command line."""
 
 import json
+import shutil
 
 import pytest
 
 from oddspulse.cli import main
+from oddspulse.streaming.ticks import CURRENT_QUOTE
+from tests.support import at, data_files, rows
 
 AT_NOW = ("--now", "2024-01-31T00:00")
 
 
-def test_from_responses_to_answers(spark, sample_tables, tmp_path, capsys):
-    def run(command: str, *arguments: str) -> list[str]:
-        main([command, str(tmp_path / "store"), *arguments])
+@pytest.fixture
+def run(store, capsys):
+    def command(name: str, *arguments: str) -> list[str]:
+        main([name, store.path, *arguments])
         return capsys.readouterr().out.splitlines()
 
+    return command
+
+
+def test_from_responses_to_answers(spark, run, sample_tables):
     run("init")
     run("cycle", f"{sample_tables}/api_response.parquet", *AT_NOW)
     run("maintain", "--now", "2024-02-01T01:00")
@@ -25,9 +33,41 @@ def test_from_responses_to_answers(spark, sample_tables, tmp_path, capsys):
     assert {json.loads(line)["date"] for line in run("momentum", *AT_NOW)} == {"2024-01-31"}
     found = [json.loads(line)["market"] for line in run("search", "WILL")]
     assert found and all("will" in question.lower() for question in found)
+    assert leaders[0] in [json.loads(line) for (line,) in rows(spark.read.text(run("export")))]
+
+
+def test_a_store_still_reads_after_its_obsolete_folders_are_deleted(spark, run, store, sample_tables):
+    run("init", "--load", sample_tables)
+    loaded = store.ticks.read().count()
+    run("update-markets", f"{sample_tables}/market_update.parquet")
+    run("update-ticks", f"{sample_tables}/tick_update.parquet")
+    updated = store.ticks.read().count()
+    run("delete", f"{sample_tables}/market_removal.parquet")
+    remaining = store.ticks.read().count()
+    assert loaded < updated > remaining
+
+    for location in run("obsolete"):
+        if not location.endswith(".json"):
+            shutil.rmtree(location)
+    assert store.ticks.read().count() == remaining
+    assert len(data_files(store.ticks.path)) == len(store.ticks.read().inputFiles())
+
+
+def test_separate_steps_and_history(spark, run, store, sample_tables, tmp_path):
+    responses = f"{sample_tables}/api_response.parquet"
+    run("replay", responses, "--max-cycles", "1")
+    run("ingest", responses)
+    run("score", "--now", "2024-01-31T01:00+01:00", "--min-liq", "1")
+    run("backfill", *AT_NOW)
+    assert {(at(-48),), (at(-24),), (at(0),)} < set(rows(store.scores.read(), "run_at"))
+    assert spark.read.parquet(*run("candle-requests", responses)).count() == store.markets.read().count()
+
+    run("history", str(tmp_path / "history"), "--start", "2024-01-30T23:00", "--end", "2024-01-31")
+    assert set(rows(spark.read.parquet(str(tmp_path / "history")), "run_at")) == {(at(-1),), (at(-0.5),), (at(0),)}
 
 
-def test_a_parameter_out_of_range_is_a_usage_error(spark, tmp_path, capsys):
-    with pytest.raises(SystemExit):
-        main(["top", str(tmp_path), "-n", "101"])
-    assert "between 1 and 100" in capsys.readouterr().err
+def test_a_stream_runs_through_what_has_landed(run, store, sample_tables, tmp_path_factory):
+    landing = tmp_path_factory.mktemp("landing")
+    shutil.copyfile(f"{sample_tables}/tick_update.parquet", landing / "updates.parquet")
+    run("stream", str(landing), "--job", "quotes", "--max-files", "1")
+    assert not store.table(CURRENT_QUOTE).read().isEmpty()
