@@ -23,7 +23,7 @@ NEARLY_EQUAL = Fraction(4, 5)
 SIGNATURE_WORDS = {30: 3, 120: 2}
 CROWDED_BUCKET = 64
 PIVOT_PASSES = 3
-COPIES_PER_TASK = 1_000
+COPIES_PER_PART = 200
 
 
 def similar_questions(markets: DataFrame, threshold: Fraction = NEARLY_EQUAL) -> DataFrame:
@@ -79,7 +79,7 @@ def _word_sets(markets: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def _market_pairs(set_pairs: DataFrame, members: DataFrame) -> DataFrame:
     """Expand pairs of word sets to pairs of markets. One side is joined in parts, with a reshuffle between."""
-    part = F.pmod(F.xxhash64("market_uid"), F.ceil(F.col("copies") / COPIES_PER_TASK))
+    part = F.pmod(F.xxhash64("market_uid"), F.ceil(F.col("copies") / COPIES_PER_PART))
     members = materialize(members.select("id", part.alias("part"), "market_uid"))
     ones, others = members.drop("part").toDF("a", "one"), members.toDF("b", "part", "other")
     return (

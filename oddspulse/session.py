@@ -29,13 +29,22 @@ DEFAULT_SETTINGS = {
     ),
 }
 
+# Spark's defaults for these suit a cluster. On one machine they follow the number of cores instead.
+TASK_COUNT_SETTINGS = ("spark.sql.shuffle.partitions", "spark.sql.sources.parallelPartitionDiscovery.parallelism")
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run inside this one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
 
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the required settings, and the default ones where the session has no value of its own."""
     for name, value in REQUIRED_SETTINGS.items():
         spark.conf.set(name, value)
-    listing_tasks = str(spark.sparkContext.defaultParallelism)
-    defaults = {**DEFAULT_SETTINGS, "spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks}
+    defaults = dict(DEFAULT_SETTINGS)
+    if is_local(spark):
+        defaults |= dict.fromkeys(TASK_COUNT_SETTINGS, str(2 * spark.sparkContext.defaultParallelism))
     for name, value in defaults.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)

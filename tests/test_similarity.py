@@ -56,7 +56,7 @@ def groups_by_flooding(nodes, links) -> list[tuple]:
 
 @pytest.mark.parametrize("threshold", [Fraction(4, 5), Fraction(2, 3)])
 def test_every_similar_pair_is_found(spark, monkeypatch, threshold):
-    monkeypatch.setattr(matching, "COPIES_PER_TASK", 2)
+    monkeypatch.setattr(matching, "COPIES_PER_PART", 2)
     questions = variants(1)
     found = matching.similar_questions(markets_asking(spark, questions), threshold)
     assert_same(rows(found), all_pairs(questions, threshold))

@@ -23,6 +23,11 @@ def test_a_table_that_was_never_written_is_empty(store):
     assert store.ticks.read().isEmpty()
 
 
+def test_rows_without_a_required_column_are_refused(spark, store):
+    with pytest.raises(ValueError, match="ts"):
+        store.ticks.append(ticks_at(spark, 0).drop("ts"))
+
+
 def test_a_range_is_half_open_and_touches_only_its_dates(spark, store):
     store.ticks.append(ticks_at(spark, -49, -48, -30, -24, -1, 0))
     in_range = store.ticks.read_range(at(-30), NOW)
