@@ -2,13 +2,16 @@
 
 import argparse
 from collections.abc import Callable, Sequence
+from dataclasses import asdict
 from datetime import UTC, datetime, timedelta
+from inspect import signature
 
 from pyspark.sql import DataFrame
 
 from oddspulse.functions.score import ScoreProfile
 from oddspulse.functions.time import as_utc
 from oddspulse.operators import history, serving
+from oddspulse.operators.payloads import DEFAULT_VENDOR, Vendor
 from oddspulse.operators.scoring import ranked_scores
 from oddspulse.plans import cycle, exports, ingest, loading, maintenance, rollups, scoring
 from oddspulse.schemas import API_RESPONSE, CORE_TABLES, MARKET_REMOVAL, MARKET_UPDATE, TICK_UPDATE, TREND_SCORE
@@ -42,7 +45,7 @@ def init(store: Store, args: argparse.Namespace) -> None:
 
 def run_ingest(store: Store, args: argparse.Namespace) -> None:
     """Ingest landed vendor responses."""
-    ingest.ingest(store, read_files(store.spark, args.landing, API_RESPONSE))
+    ingest.ingest(store, _responses(store, args), _vendor(args))
 
 
 def update_markets(store: Store, args: argparse.Namespace) -> None:
@@ -62,12 +65,12 @@ def score(store: Store, args: argparse.Namespace) -> None:
 
 def run_cycle(store: Store, args: argparse.Namespace) -> None:
     """Ingest landed responses, then score and rank."""
-    cycle.run_cycle(store, args.landing, args.now, args.min_liq)
+    cycle.run_cycle(store, args.landing, args.now, args.min_liq, _vendor(args))
 
 
 def replay(store: Store, args: argparse.Namespace) -> None:
     """Rebuild the store from archived responses, going on after the last finished day."""
-    cycle.replay_cycles(store, read_files(store.spark, args.landing, API_RESPONSE), args.max_cycles)
+    cycle.replay_cycles(store, _responses(store, args), args.max_cycles, _vendor(args))
 
 
 def backfill(store: Store, args: argparse.Namespace) -> None:
@@ -101,7 +104,9 @@ def obsolete(store: Store, _: argparse.Namespace) -> None:
 def stream(store: Store, args: argparse.Namespace) -> None:
     """Run a streaming job: through all that has landed, or for good if an interval is given."""
     job, spec = STREAMS[args.job]
-    writer = job(read_stream(store.spark, args.landing, spec, args.max_files), store)
+    settings = {"vendor": _vendor(args), "profile": ScoreProfile(min_liq=args.min_liq)}
+    relevant = {name: value for name, value in settings.items() if name in signature(job).parameters}
+    writer = job(read_stream(store.spark, args.landing, spec, args.max_files), store, **relevant)
     if args.every_seconds is None:
         drain(writer)
     else:
@@ -135,7 +140,7 @@ def export(store: Store, _: argparse.Namespace) -> None:
 
 def candle_requests(store: Store, args: argparse.Namespace) -> None:
     """Publish the candle URLs of all listed markets, and print their folder."""
-    print(*exports.export_candle_requests(store, read_files(store.spark, args.landing, API_RESPONSE)).locations())
+    print(*exports.export_candle_requests(store, _responses(store, args), _vendor(args)).locations())
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -151,6 +156,9 @@ def build_parser() -> argparse.ArgumentParser:
     landing = shared("landing", help="folder of landed Parquet files")
     now = shared("--now", type=_moment, default=datetime.now(UTC), help="ISO time, UTC unless it says otherwise")
     gate = shared("--min-liq", type=float, default=0.0, help="least current liquidity; 0 turns the gate off")
+    responses = argparse.ArgumentParser(add_help=False, parents=[landing])
+    for field, default in asdict(DEFAULT_VENDOR).items():
+        responses.add_argument(f"--vendor-{field.replace('_', '-')}", default=default, help=f"default: {default}")
 
     def command(name: str, run: Callable, *arguments: argparse.ArgumentParser) -> argparse.ArgumentParser:
         sub = commands.add_parser(name, help=run.__doc__, description=run.__doc__, parents=[store, *arguments])
@@ -158,18 +166,18 @@ def build_parser() -> argparse.ArgumentParser:
         return sub
 
     command("init", init).add_argument("--load", metavar="TABLES")
-    command("ingest", run_ingest, landing)
+    command("ingest", run_ingest, responses)
     command("update-markets", update_markets, landing)
     command("update-ticks", update_ticks, landing)
     command("score", score, now, gate)
-    command("cycle", run_cycle, landing, now, gate)
-    command("replay", replay, landing).add_argument("--max-cycles", type=int)
+    command("cycle", run_cycle, responses, now, gate)
+    command("replay", replay, responses).add_argument("--max-cycles", type=int)
     command("backfill", backfill, now)
     command("maintain", maintain, now)
     command("delete", delete, landing)
     command("obsolete", obsolete)
     command("export", export)
-    command("candle-requests", candle_requests, landing)
+    command("candle-requests", candle_requests, responses)
     command("momentum", momentum, now).add_argument("--days", type=int, default=serving.DEFAULT_DAYS)
     command("timeline", timeline).add_argument("market_uid")
     command("search", search).add_argument("text")
@@ -184,7 +192,7 @@ def build_parser() -> argparse.ArgumentParser:
     period.add_argument("--end", type=_moment, required=True)
     period.add_argument("--step-minutes", type=int, default=30)
 
-    streaming = command("stream", stream, landing)
+    streaming = command("stream", stream, responses, gate)
     streaming.add_argument("--job", choices=STREAMS, default="scores")
     streaming.add_argument("--every-seconds", type=int)
     streaming.add_argument("--max-files", type=int, help="most files in one batch")
@@ -204,6 +212,14 @@ def _moment(text: str) -> datetime:
     return as_utc(datetime.fromisoformat(text))
 
 
+def _responses(store: Store, args: argparse.Namespace) -> DataFrame:
+    return read_files(store.spark, args.landing, API_RESPONSE)
+
+
+def _vendor(args: argparse.Namespace) -> Vendor:
+    return Vendor(**{field: getattr(args, f"vendor_{field}") for field in asdict(DEFAULT_VENDOR)})
+
+
 def _print(result: DataFrame) -> None:
     for row in exports.as_records(result).toLocalIterator():
         print(row.record)

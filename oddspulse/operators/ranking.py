@@ -35,3 +35,9 @@ def with_rank(scores: DataFrame, within: str = "run_at") -> DataFrame:
     order = best_first(F.col("trend_score"), F.col("market_uid"))
     ranked = over_groups(scores.drop("rank"), [within], order, {"rank": row_number()})
     return ranked.withColumn("rank", F.col("rank").cast("int"))
+
+
+def ensure_rank(run: DataFrame) -> DataFrame:
+    """A run with the ranks that were stored for it, or with fresh ones if any is missing."""
+    stored = "rank" in run.columns and run.where(F.col("rank").isNull()).isEmpty()
+    return run if stored else with_rank(run)

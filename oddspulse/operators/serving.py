@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from oddspulse.functions.text import pattern_regex, search_pattern
 from oddspulse.functions.time import DAY
-from oddspulse.operators.ranking import best_first, newest_run, with_rank
+from oddspulse.operators.ranking import best_first, ensure_rank, newest_run
 from oddspulse.schemas import DELTAS
 
 DEFAULT_TOP, MAX_TOP = 10, 100
@@ -26,7 +26,7 @@ TREND_TYPES = {
 
 def current_ranking(scores: DataFrame, markets: DataFrame) -> DataFrame:
     """The whole newest run with the markets' current details. Unknown markets leave gaps in the ranks."""
-    return _with_details(with_rank(newest_run(scores)), markets)
+    return _with_details(ensure_rank(newest_run(scores)), markets)
 
 
 def top_trends(
@@ -35,7 +35,7 @@ def top_trends(
     """The best `n` markets of the newest run, optionally of one current category, in rank order.
 
     Ranks stay overall, so those of a category show gaps. The run is not sorted as a whole: a top-n
-    finds the leaders, and only the rows that are not behind the last of them get ranked.
+    finds the leaders, and where no ranks are stored, only the rows up to the last leader get ranked.
     """
     _require_range("n", n, MAX_TOP)
     run = newest_run(scores)
@@ -48,7 +48,7 @@ def top_trends(
     else:
         head = run.limit(0)
     details = markets.where(F.col("market_uid").isin([leader.market_uid for leader in leaders])).limit(n)
-    return _with_details(with_rank(head), F.broadcast(details)).orderBy("rank").limit(n)
+    return _with_details(ensure_rank(head), F.broadcast(details)).orderBy("rank").limit(n)
 
 
 def category_momentum(index: DataFrame, today: date, days: int = DEFAULT_DAYS) -> DataFrame:

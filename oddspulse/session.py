@@ -23,6 +23,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     # The JVM never compiles longer methods, and normalising a listing would generate one.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # The JVM lower-cases Unicode text too, without the seconds that ICU takes to start in every executor.
+    "spark.sql.icu.caseMappings.enabled": "false",
     # Streaming state never expires, so it has to live on disk instead of the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

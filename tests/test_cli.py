@@ -71,3 +71,17 @@ def test_a_stream_runs_through_what_has_landed(run, store, sample_tables, tmp_pa
     shutil.copyfile(f"{sample_tables}/tick_update.parquet", landing / "updates.parquet")
     run("stream", str(landing), "--job", "quotes", "--max-files", "1")
     assert not store.table(CURRENT_QUOTE).read().isEmpty()
+
+
+def test_another_vendor_is_streamed_under_its_own_name(run, store, sample_tables, tmp_path_factory):
+    landing = tmp_path_factory.mktemp("landing")
+    shutil.copyfile(f"{sample_tables}/api_response.parquet", landing / "responses.parquet")
+    run("stream", str(landing), "--job", "markets", "--vendor-name", "ostrel", "--vendor-id-prefix", "ost_")
+    named = rows(store.markets.read(), "vendor", "market_uid")
+    assert named and all(vendor == "ostrel" and uid.startswith("ost_") for vendor, uid in named)
+
+
+def test_a_parameter_out_of_range_is_a_usage_error(run, capsys):
+    with pytest.raises(SystemExit):
+        run("top", "-n", "101")
+    assert "between 1 and 100" in capsys.readouterr().err

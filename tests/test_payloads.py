@@ -47,6 +47,7 @@ def test_listing_entries(spark):
         ({"id": 1, "category": ""}, {"category": None}),
         ({"id": "", "question": 12, "url": " "}, {"market_uid": "poly_", "question": "12", "url": " ", "reason": None}),
         ({"id": 1, "category": "SOCIÉTÉ ", "status": "OPEN "}, {"category": "société ", "status": "open "}),
+        ({"id": 1, "category": "İ ΟΔΟΣ ẞ 𐐀"}, {"category": "İ ΟΔΟΣ ẞ 𐐀".lower()}),
         ({"id": 1, "createdAt": str(millis(0)), "created_at": "junk"}, {"created_at": NOW, "reason": None}),
         ({"id": 1, "created_at": millis(1), "endTime": millis(2)}, {"created_at": at(1), "close_time": at(2)}),
         ({"id": 1, "endDate": "0", "endTime": ""}, {"close_time": None, "reason": None}),

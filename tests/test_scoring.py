@@ -81,6 +81,12 @@ def test_top_trends_keep_their_overall_ranks(markets, ticks, category, expected)
     assert rows(top, "rank") == [(rank,) for rank in expected]
 
 
+def test_stored_ranks_are_served_as_they_are(spark, markets):
+    after_a_deletion = frame(spark, TREND_SCORE, [score("up", 0, 80.0, rank=2), score("down", 0, 20.0, rank=5)])
+    for answer in (serving.top_trends, serving.current_ranking):
+        assert_same(rows(answer(after_a_deletion, markets), "market_uid", "rank"), [("up", 2), ("down", 5)])
+
+
 def test_momentum_skips_missing_days_and_lists_the_newest_first(spark):
     by_days_ago = {30: 40.0, 24: 60.0, 23: 80.0}
     scores = frame(spark, TREND_SCORE, [score("a", -24 * days, value) for days, value in by_days_ago.items()])
