@@ -18,6 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from oddspulse.functions.evaluation import computed_once
 from oddspulse.sources.scratch import materialize
 
 SLICE_ROWS_SETTING = "spark.oddspulse.sliceRows"
@@ -25,6 +26,7 @@ DEFAULT_SLICE_ROWS = 100_000
 SAMPLES_PER_SLICE = 32
 # Slices grow rather than exceed this number, which bounds the sample and both broadcasts.
 MAX_CUTS = 200_000
+DIGIT_BITS = 6
 
 _UP_TO_HERE = (Window.unboundedPreceding, Window.currentRow)
 _BEFORE_HERE = (Window.unboundedPreceding, -1)
@@ -144,46 +146,68 @@ def as_of(
     return matched.where("_probe").select(*probes.columns, "match")
 
 
-def with_count_up_to(rows: DataFrame, name: str, ascending: str, value: Column, max_size: int) -> DataFrame:
-    """Add how many elements of the sorted array column `ascending` are at most `value`.
+def with_count_up_to(rows: DataFrame, name: str, ascending: str, value: str, max_size: int) -> DataFrame:
+    """Add how many elements of the short, sorted array column `ascending` are at most the column `value`.
 
-    This is a binary search, unrolled into one projection per bit of `max_size` so that it stays in
-    generated code and the array is never copied.
+    This is a binary search, unrolled into one projection per bit of `max_size` so that it is compiled.
     """
     rows = rows.withColumn(name, F.lit(0))
     for bit in reversed(range(max_size.bit_length())):
         further = F.col(name) + (1 << bit)
-        reached = F.try_element_at(ascending, further) <= value
+        reached = F.try_element_at(ascending, further) <= F.col(value)
         rows = rows.withColumn(name, F.when(reached, further).otherwise(F.col(name)))
-    return rows
+    return rows.withColumn(name, computed_once(F.col(name)))
 
 
 def _slice_large_groups(rows: DataFrame, keys: Sequence[str], position: Column) -> DataFrame | None:
-    """`rows` with `_split` and `_slice` columns, or None if no group needs splitting."""
+    """`rows` with their `_slice` and whether their group is `_split`, or None if no group needs it."""
     slice_rows = int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
     stride = min(SAMPLES_PER_SLICE, slice_rows)
     rate = stride / slice_rows
     # Groups whose hashes collide share their cut points, which is harmless.
-    group = F.xxhash64(F.lit(0), *keys).alias("_group")
+    placed = rows.withColumns({"_group": F.xxhash64(F.lit(0), *keys), "_position": position})
 
-    sizes = rows.select(group).sample(rate, seed=1).groupBy("_group").count()
+    sizes = placed.select("_group").sample(rate, seed=1).groupBy("_group").count()
     largest, total = sizes.where(F.col("count") > stride).agg(F.max("count"), F.sum("count")).first()
     if largest is None:
         return None
 
     thinning = min(1.0, MAX_CUTS * stride / (2 * total))
-    most_cuts = 2 * int(largest * thinning / stride) + 1
-    sample = rows.select(group, position.alias("_cut")).sample(rate * thinning, seed=1)
-    numbered = sample.withColumn("_n", F.row_number().over(Window.partitionBy("_group").orderBy("_cut")))
-    chosen = numbered.where((F.col("_n") % stride == 0) & (F.col("_n") <= most_cuts * stride)).limit(MAX_CUTS)
-    cuts = materialize(chosen.groupBy("_group").agg(F.sort_array(F.collect_list("_cut")).alias("_cuts")))
-
-    if keys:
-        with_cuts = rows.select("*", group).join(F.broadcast(cuts), "_group", "left").drop("_group")
-    else:
-        with_cuts = rows.withColumn("_cuts", cuts.select("_cuts").scalar())
-    sliced = with_count_up_to(with_cuts, "_slice", "_cuts", position, most_cuts)
-    return sliced.withColumn("_split", F.col("_cuts").isNotNull()).drop("_cuts")
+    most_cuts = int(1.25 * largest * thinning / stride) + 1
+    cuts = (
+        placed.select("_group", "_position")
+        .sample(rate * thinning, seed=1)
+        .withColumn("_number", F.row_number().over(Window.partitionBy("_group").orderBy("_position")))
+        .where((F.col("_number") % stride == 0) & (F.col("_number") <= most_cuts * stride))
+        .withColumn("_number", F.floor(F.col("_number") / stride))
+        .limit(MAX_CUTS)
+    )
+    return _assign_slices(placed, materialize(cuts), most_cuts).drop("_group", "_position")
+
+
+def _assign_slices(rows: DataFrame, cuts: DataFrame, most_cuts: int) -> DataFrame:
+    """Count the cut points of its group that each row has passed.
+
+    The count is found like the digits of a number, with one join per digit, from every 4096th cut point
+    down to every single one. So a row never carries more than 63 of them.
+    """
+    rows = rows.withColumns({"_slice": computed_once(F.lit(0)), "_split": F.lit(False)})
+    for shift in reversed(range(0, most_cuts.bit_length(), DIGIT_BITS)):
+        spacing, number = 1 << shift, F.col("_number")
+        digits = (
+            cuts.where((number % spacing == 0) & (number % (spacing << DIGIT_BITS) != 0))
+            .groupBy("_group", F.shiftright(number, shift + DIGIT_BITS).alias("_slice"))
+            .agg(F.sort_array(F.collect_list("_position")).alias("_cuts"))
+        )
+        with_cuts = rows.join(F.broadcast(digits), ["_group", "_slice"], "left")
+        highest_digit = min(most_cuts >> shift, (1 << DIGIT_BITS) - 1)
+        rows = (
+            with_count_up_to(with_cuts, "_digit", "_cuts", "_position", highest_digit)
+            .withColumn("_slice", F.shiftleft("_slice", DIGIT_BITS) + F.col("_digit"))
+            .withColumn("_split", F.col("_split") | F.col("_cuts").isNotNull())
+            .drop("_cuts", "_digit")
+        )
+    return rows
 
 
 def _add_across_slices(

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from oddspulse.functions.evaluation import computed_once
 from oddspulse.functions.parsing import epoch_millis, json_document, non_blank, number
 from oddspulse.schemas import MARKET, PRICE_TICK
 from oddspulse.session import configure
@@ -149,6 +150,5 @@ def _unpack(responses: DataFrame, value_type: str = "string") -> DataFrame:
 def _with_reason(rows: DataFrame, fault: Column, columns: list[str]) -> DataFrame:
     """Add the first reason to refuse a row: its response's failure, its shape, its id, then `fault`."""
     shape = F.when(F.col("entry").isNull(), "not_object").when(F.col("vendor_id").isNull(), "missing_id")
-    # A filter on a plain column would be pushed down and repeat all the parsing. A generator stops that.
-    reason = F.explode(F.array(F.coalesce("failure", shape, fault))).alias("reason")
+    reason = computed_once(F.coalesce("failure", shape, fault)).alias("reason")
     return rows.select(*ORIGIN, "kind", "vendor_id", reason, *columns)

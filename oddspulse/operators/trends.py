@@ -145,7 +145,7 @@ def score_percentiles(scores: DataFrame) -> DataFrame:
     shares = [step / PERCENTILE_STEPS for step in range(1, PERCENTILE_STEPS + 1)]
     marks = rows.groupBy("run_at").agg(F.percentile_approx("trend_score", shares, PERCENTILE_ACCURACY).alias("marks"))
     with_marks = rows.join(materialize(marks), "run_at")
-    placed = with_count_up_to(with_marks, "passed", "marks", F.col("trend_score"), PERCENTILE_STEPS)
+    placed = with_count_up_to(with_marks, "passed", "marks", "trend_score", PERCENTILE_STEPS)
     return placed.select(*SCORE_COLUMNS, (F.col("passed") / PERCENTILE_STEPS).alias("share_at_or_below"))
 
 

@@ -78,9 +78,13 @@ def test_rank_puts_nan_first_and_breaks_ties_by_code_point(spark, either_plan):
     assert_same(rows(ranked, "market_uid", "rank"), expected)
 
 
-@pytest.mark.parametrize("max_cuts", [ordered.MAX_CUTS, 100])
-def test_one_run_of_tied_scores_is_ranked_by_all_tasks(spark, settings, monkeypatch, max_cuts):
-    settings({ordered.SLICE_ROWS_SETTING: "1000", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+@pytest.mark.parametrize(
+    ("slice_rows", "max_cuts"),
+    [("1000", ordered.MAX_CUTS), ("1000", 100), ("2", ordered.MAX_CUTS)],
+    ids=["a hundred slices", "slices that have to grow", "fifty thousand slices"],
+)
+def test_one_run_of_tied_scores_is_ranked_by_all_tasks(spark, settings, monkeypatch, slice_rows, max_cuts):
+    settings({ordered.SLICE_ROWS_SETTING: slice_rows, "spark.sql.adaptive.coalescePartitions.enabled": "false"})
     monkeypatch.setattr(ordered, "MAX_CUTS", max_cuts)
     size = 100_000
     run = spark.range(size).selectExpr("id", "lpad(id, 6, '0') AS market_uid", "1 AS run_at", "100d AS trend_score")

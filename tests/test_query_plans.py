@@ -67,11 +67,12 @@ def test_top_lists_of_large_groups_are_cut_before_their_shuffle(spark, sample_ta
     [
         serving.answer_search_requests,
         serving.answer_momentum_requests,
+        serving.answer_top_requests,
         tuning.score_profile_sweep,
         ticks.tick_changes_24h,
     ],
 )
-def test_no_product_of_tables_and_no_python(spark, sample_tables, plan_of, query):
+def test_no_product_of_tables_and_no_python(spark, sample_tables, either_plan, plan_of, query):
     plan = plan_of(query(spark, sample_tables))
     assert not any(node in plan for node in ("Cartesian", "NestedLoop", "Python"))
 

@@ -35,6 +35,13 @@ def test_a_range_is_half_open_and_touches_only_its_dates(spark, store):
     assert {path.split("event_date=")[1][:10] for path in in_range.inputFiles()} == {"2024-01-29", "2024-01-30"}
 
 
+def test_a_large_date_is_written_by_several_tasks(spark, store, settings):
+    settings({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k"})
+    one_market = spark.range(200_000, numPartitions=8).selectExpr("'a' AS market_uid", "timestamp_millis(id) AS ts")
+    store.ticks.append(one_market)
+    assert len(store.ticks.dates()) == 1 and len(data_files(store.path)) >= 4
+
+
 def test_the_first_and_last_possible_dates(spark, store):
     times = [datetime.min.replace(tzinfo=UTC), datetime.max.replace(tzinfo=UTC)]
     store.ticks.append(frame(spark, PRICE_TICK, [{"market_uid": "a", "ts": time} for time in times]))
