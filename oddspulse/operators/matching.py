@@ -78,14 +78,16 @@ def _word_sets(markets: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def _market_pairs(set_pairs: DataFrame, members: DataFrame) -> DataFrame:
-    """Expand pairs of word sets to pairs of markets. One side is joined in parts, with a reshuffle between."""
+    """Expand pairs of word sets to pairs of markets. The copies on one side are split into parts."""
+    # A fixed number, because adaptive execution would size the tasks by their tiny input.
+    tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     part = F.pmod(F.xxhash64("market_uid"), F.ceil(F.col("copies") / COPIES_PER_PART))
     members = materialize(members.select("id", part.alias("part"), "market_uid"))
     ones, others = members.drop("part").toDF("a", "one"), members.toDF("b", "part", "other")
     return (
         set_pairs.join(others.select("b", "part").distinct(), "b")
         .join(ones, "a")
-        .hint("rebalance")
+        .repartition(tasks, "b", "part")
         .join(others, ["b", "part"])
         .where("a != b OR one < other")
         .select(F.least("one", "other").alias("market_a"), F.greatest("one", "other").alias("market_b"), "similarity")

@@ -6,6 +6,7 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from oddspulse.operators import comovement, matching
 from oddspulse.operators.components import connected_components
@@ -62,6 +63,13 @@ def test_every_similar_pair_is_found(spark, monkeypatch, threshold):
     assert_same(rows(found), all_pairs(questions, threshold))
 
 
+def test_the_pairs_of_one_much_copied_question_come_from_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(matching, "COPIES_PER_PART", 5)
+    pairs = matching.similar_questions(markets_asking(spark, {f"m{number}": {"same"} for number in range(400)}))
+    per_task = [count for _, count in rows(pairs.groupBy(F.spark_partition_id()).count())]
+    assert sum(per_task) == 400 * 399 / 2 and max(per_task) < sum(per_task) / 3
+
+
 def test_a_large_family_is_grouped_without_comparing_all_its_pairs(spark, monkeypatch):
     template = {f"t{number}" for number in range(9)}
     family = {f"family-{number}": template | {f"own{number}"} for number in range(600)}
