@@ -93,6 +93,12 @@ def test_a_key_given_twice_has_its_last_value(spark):
     assert_same(rows(monitoring.field_profile(responses), "field", "json_type"), [("id", "string"), ("ID", "null")])
 
 
+def test_a_body_of_several_megabytes_is_read_to_its_end(spark):
+    body = [{"id": number, "question": "Will it happen? " * 5, f"extra{number}": None} for number in range(30_000)]
+    listed = payloads.listed_markets(frame(spark, API_RESPONSE, [listing(1, 0, {"markets": body})]))
+    assert rows(listed.agg(F.count("*"), F.max_by("market_uid", "pos"))) == [(30_000, "poly_29999")]
+
+
 def test_another_vendor(spark):
     vendor = payloads.Vendor("ostrel", "ost_", "https://ostrel.example/", "https://ostrel.example/{market_id}/candles")
     responses = frame(spark, API_RESPONSE, [listing(1, -1, [{"id": 7}, {"id": "$1 ?"}]), listing(2, 0, [{"id": "7"}])])
