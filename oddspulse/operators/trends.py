@@ -179,7 +179,7 @@ def smoothed_scores(scores: DataFrame, decay_hours: float = 24.0) -> DataFrame:
 
 
 def alert_trail(states: DataFrame, scores: DataFrame) -> DataFrame:
-    """Follow each market from its saved state through newer scores.
+    """Follow each market from its saved state through newer scores. Older ones are ignored.
 
     A trending score raises an alert unless the market is `hot` already, and only a score below
     `COOLED_SCORE` cools it. Scores in between change nothing and are dropped first. The trail has the
@@ -187,8 +187,11 @@ def alert_trail(states: DataFrame, scores: DataFrame) -> DataFrame:
     """
     score, hot = F.col("trend_score"), F.col("hot")
     decisive = scores.where(is_finite(score) & (is_trending(score) | (score < COOLED_SCORE)))
+    followed = states.select(F.col("market_uid").alias("followed_uid"), F.col("run_at").alias("followed_to"))
+    seen = (F.col("market_uid") == F.col("followed_uid")) & (F.col("run_at") <= F.col("followed_to"))
+    newer = decisive.join(followed, seen, "anti")
     rows = states.withColumnRenamed("alert_number", "saved_alerts").unionByName(
-        decisive.select(*SCORE_COLUMNS, is_trending(score).alias("hot")), allowMissingColumns=True
+        newer.select(*SCORE_COLUMNS, is_trending(score).alias("hot")), allowMissingColumns=True
     )
     raised = F.col("saved_alerts").isNull() & hot & ~F.col("was_hot").eqNullSafe(True)
     counted = {"alert_number": running_sum(F.coalesce("saved_alerts", raised.cast("int")))}

@@ -50,7 +50,8 @@ def stream_category_daily(scores: DataFrame, store: Store) -> DataStreamWriter:
 def stream_alerts(scores: DataFrame, store: Store) -> DataStreamWriter:
     """Append an alert when a market starts trending, and no other until it has cooled down.
 
-    Batches must come in the order of their runs. The order within a batch does not matter.
+    Batches must come in the order of their runs, and a run that is delivered again is ignored. The order
+    within a batch does not matter.
     """
     states, alerts = store.table(ALERT_STATE), store.table(SCORE_ALERT)
 

@@ -11,7 +11,7 @@ from oddspulse.sources.files import read_stream, read_table
 from oddspulse.sources.store import Store, scratch_copy
 from oddspulse.streaming import ingest, polling, scores, ticks
 from oddspulse.streaming.runner import drain, replay
-from tests.support import assert_same, at, candles, frame, listing, millis, rows, run_sql
+from tests.support import assert_same, at, candles, frame, listing, millis, rows, run_sql, score
 
 
 def assert_holds(result, sql: str, folder: str) -> None:
@@ -74,6 +74,13 @@ def test_a_failed_batch_counts_once(spark, awkward_tables, tmp_path, fail_once,
     assert_holds(store.table(result).read(), sql, awkward_tables)
 
 
+def test_a_run_that_is_delivered_again_raises_no_second_alert(spark, store):
+    runs = [score("a", hour, value) for hour, value in enumerate([70.0, 55.0, 90.0, 54.9, 80.0])]
+    deliveries = [frame(spark, TREND_SCORE, records) for records in (runs[:3], runs)]
+    replay(scores.stream_alerts, store, TREND_SCORE, deliveries)
+    assert_same(rows(store.table(scores.SCORE_ALERT).read(), "trend_score", "alert_number"), [(70.0, 1), (80.0, 2)])
+
+
 def test_candles_wait_for_their_listing_and_a_late_listing_replaces_the_run(spark, store):
     deliveries = [
         [listing(1, -3, [{"id": "a"}]), candles(2, 0, "a", [{"t": millis(0)}]), candles(3, 0, "b", [{"t": millis(0)}])],
