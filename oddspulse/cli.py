@@ -14,6 +14,7 @@ from oddspulse.operators import history, serving
 from oddspulse.operators.payloads import DEFAULT_VENDOR, Vendor
 from oddspulse.operators.scoring import ranked_scores
 from oddspulse.plans import cycle, exports, ingest, loading, maintenance, rollups, scoring
+from oddspulse.queries import ready_made_queries
 from oddspulse.schemas import API_RESPONSE, CORE_TABLES, MARKET_REMOVAL, MARKET_UPDATE, TICK_UPDATE, TREND_SCORE
 from oddspulse.session import build_session
 from oddspulse.sources.files import read_files, read_stream, read_table
@@ -143,7 +144,17 @@ def candle_requests(store: Store, args: argparse.Namespace) -> None:
     print(*exports.export_candle_requests(store, _responses(store, args), _vendor(args)).locations())
 
 
+def report(store: Store, args: argparse.Namespace) -> None:
+    """Run a ready-made query on a folder of tables, publish it as JSON records, and print their folder."""
+    query = ready_made_queries()[args.query]
+    if args.now and "now" not in signature(query).parameters:
+        raise ValueError(f"{args.query} does not take --now")
+    result = query(store.spark, args.tables, **({"now": args.now} if args.now else {}))
+    print(*exports.export_records(store, args.query, result).locations())
+
+
 def build_parser() -> argparse.ArgumentParser:
+    """One subcommand per function above, with its docstring as the help text."""
     parser = argparse.ArgumentParser(prog="oddspulse", description="Trend analytics for prediction markets.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
@@ -192,6 +203,11 @@ def build_parser() -> argparse.ArgumentParser:
     period.add_argument("--end", type=_moment, required=True)
     period.add_argument("--step-minutes", type=int, default=30)
 
+    ready_made = command("report", report)
+    ready_made.add_argument("tables", help="folder with one <table>.parquet per input table")
+    ready_made.add_argument("query", choices=ready_made_queries(), metavar="query", help="one of %(choices)s")
+    ready_made.add_argument("--now", type=_moment, help="ISO time to use instead of the query's own default")
+
     streaming = command("stream", stream, responses, gate)
     streaming.add_argument("--job", choices=STREAMS, default="scores")
     streaming.add_argument("--every-seconds", type=int)
@@ -200,6 +216,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command. A refused parameter ends the process with a usage error."""
     parser = build_parser()
     args = parser.parse_args(argv)
     try:

@@ -24,7 +24,7 @@ from oddspulse.sources.scratch import materialize
 SLICE_ROWS_SETTING = "spark.oddspulse.sliceRows"
 DEFAULT_SLICE_ROWS = 100_000
 SAMPLES_PER_SLICE = 32
-# Slices grow rather than exceed this number, which bounds the sample and both broadcasts.
+# Slices grow rather than exceed this number, which bounds the sample and the broadcasts.
 MAX_CUTS = 200_000
 DIGIT_BITS = 6
 
@@ -173,6 +173,7 @@ def _slice_large_groups(rows: DataFrame, keys: Sequence[str], position: Column)
         return None
 
     thinning = min(1.0, MAX_CUTS * stride / (2 * total))
+    # The second sample may be a little larger than the first. Cuts beyond a limit only lengthen a slice.
     most_cuts = int(1.25 * largest * thinning / stride) + 1
     cuts = (
         placed.select("_group", "_position")
@@ -191,6 +192,7 @@ def _assign_slices(rows: DataFrame, cuts: DataFrame, most_cuts: int) -> DataFram
     The count is found like the digits of a number, with one join per digit, from every 4096th cut point
     down to every single one. So a row never carries more than 63 of them.
     """
+    # With a literal here and no keys, the first join would be folded into a nested loop.
     rows = rows.withColumns({"_slice": computed_once(F.lit(0)), "_split": F.lit(False)})
     for shift in reversed(range(0, most_cuts.bit_length(), DIGIT_BITS)):
         spacing, number = 1 << shift, F.col("_number")

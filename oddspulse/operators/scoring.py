@@ -105,6 +105,7 @@ def profile_sweep(
     markets: DataFrame, ticks: DataFrame, now: datetime, profiles: Mapping[str, ScoreProfile]
 ) -> DataFrame:
     """Score and rank the open markets under each named profile, from a single pass over the ticks."""
+    # Without profiles, the standard one only lends the plan its types, and no market is scored.
     named = [
         F.struct(F.lit(name).alias("profile_name"), profile.column().alias("profile"))
         for name, profile in (profiles or {"": STANDARD}).items()

@@ -5,7 +5,25 @@ a scratch store of their own and never touch the input folder. The `*_sql` modul
 results in DuckDB's SQL, and the tests compare the two.
 """
 
+from collections.abc import Callable
 from datetime import UTC, datetime
+from importlib import import_module
+from inspect import isfunction
 
+from pyspark.sql import DataFrame
+
+# The moment that the queries take as now unless they are given another.
 AS_OF = datetime(2024, 1, 31, tzinfo=UTC)
-"""The moment that the queries take as now unless they are given another."""
+
+TOPICS = ("ingestion", "scoring", "serving", "storage", "ticks", "trends", "tuning", "markets", "learning", "streams")
+
+
+def ready_made_queries() -> dict[str, Callable[..., DataFrame]]:
+    """All queries by name."""
+    modules = [import_module(f"{__name__}.{topic}") for topic in TOPICS]
+    return {
+        name: member
+        for module in modules
+        for name, member in vars(module).items()
+        if isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -81,6 +81,14 @@ def test_another_vendor_is_streamed_under_its_own_name(run, store, sample_tables
     assert named and all(vendor == "ostrel" and uid.startswith("ost_") for vendor, uid in named)
 
 
+def test_a_report_is_published_for_the_given_time(spark, run, sample_tables):
+    folder = run("report", sample_tables, "trend_signals", "--now", "2024-01-30T12:00")
+    times = {json.loads(line)["run_at"] for (line,) in rows(spark.read.text(folder))}
+    assert times == {"2024-01-30T12:00:00.000000Z"}
+    with pytest.raises(SystemExit):
+        run("report", sample_tables, "daily_candles", *AT_NOW)
+
+
 def test_a_parameter_out_of_range_is_a_usage_error(run, capsys):
     with pytest.raises(SystemExit):
         run("top", "-n", "101")
