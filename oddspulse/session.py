@@ -1,7 +1,10 @@
 """The Spark session: the settings that the library depends on, and running jobs side by side."""
 
-from collections.abc import Callable
+from collections import Counter
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from threading import Lock
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -34,6 +37,10 @@ DEFAULT_SETTINGS = {
 # Spark's defaults for these suit a cluster. On one machine they follow the number of cores instead.
 TASK_COUNT_SETTINGS = ("spark.sql.shuffle.partitions", "spark.sql.sources.parallelPartitionDiscovery.parallelism")
 
+_borrowing = Lock()
+_borrowers: Counter[tuple[SparkSession, str]] = Counter()
+_own_values: dict[tuple[SparkSession, str], str | None] = {}
+
 
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run inside this one process."""
@@ -53,6 +60,28 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
+@contextmanager
+def using_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Apply settings for one block. The session gets its own back when the last thread that uses them leaves."""
+    with _borrowing:
+        for name, value in settings.items():
+            _own_values.setdefault((spark, name), spark.conf.get(name, None))
+            _borrowers[spark, name] += 1
+            spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        with _borrowing:
+            for name in settings:
+                _borrowers[spark, name] -= 1
+                if not _borrowers[spark, name]:
+                    del _borrowers[spark, name]
+                    if (own := _own_values.pop((spark, name))) is None:
+                        spark.conf.unset(name)
+                    else:
+                        spark.conf.set(name, own)
+
+
 def build_session(settings: dict[str, str] | None = None) -> SparkSession:
     """Start or join a session. The master and the resources come from `spark-submit` or `settings`."""
     builder = (

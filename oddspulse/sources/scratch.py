@@ -10,9 +10,12 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from oddspulse.session import is_local
+from oddspulse.session import is_local, using_settings
 from oddspulse.sources.folders import NewFolder
 
+# Nothing reads a step's shuffles once it is written. Spark would keep them until a garbage collection.
+RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local session may leave it unset."""
@@ -47,5 +50,6 @@ def staged(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.mode("append").parquet(path)
+    with using_settings(rows.sparkSession, RELEASE_SHUFFLES):
+        rows.write.mode("append").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
