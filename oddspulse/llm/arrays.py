@@ -54,10 +54,12 @@ def slices_by_weight(weights: np.ndarray, limit: int) -> Iterator[slice]:
     return map(slice, cuts, cuts[1:])
 
 
-def text_chunks(batches: Iterable[pa.RecordBatch], limit: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
-    """The rows in batches of about `limit` bytes of `text`, which bounds the arrays made from each."""
+def text_chunks(
+    batches: Iterable[pa.RecordBatch], limit: int = CHUNK_BYTES, column: str = "text"
+) -> Iterator[pa.RecordBatch]:
+    """The rows in batches of about `limit` bytes of `column`, which bounds the arrays made from each."""
     for batch in batches:
-        for part in slices_by_weight(pc.binary_length(batch["text"]).to_numpy(), limit):
+        for part in slices_by_weight(pc.binary_length(batch[column]).to_numpy(), limit):
             yield batch[part]
 
 
@@ -79,14 +81,6 @@ def list_array(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.ListArr
     return pa.ListArray.from_arrays(offsets.astype(np.int32), values)
 
 
-def find_sorted(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """The position of each wanted value in the sorted `keys`, or -1."""
-    if not len(keys):
-        return np.full(len(wanted), -1)
-    places = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    return np.where(keys[places] == wanted, places, -1)
-
-
 def join_sorted(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The positions in `wanted` and in the sorted `keys` of all pairs of equal values."""
     first = np.searchsorted(keys, wanted)

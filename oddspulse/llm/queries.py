@@ -1,14 +1,24 @@
 """Ready-made queries that apply each operator to a whole table of a folder and report on every row."""
 
+import hashlib
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from oddspulse.llm.corpus import read_corpus_table
+from oddspulse.llm.bpe import decode_ids, encode_texts
+from oddspulse.llm.corpus import read_corpus_table, text_or_empty, words_of
+from oddspulse.llm.decontamination import contamination_report
 from oddspulse.llm.quality import judge_quality
 from oddspulse.llm.sharding import assign_shards, numbered_shards
 from oddspulse.llm.simhash import near_duplicate_groups
+from oddspulse.llm.substrings import cut_repeats
+from oddspulse.llm.token_counts import count_tokens
+from oddspulse.llm.vocabularies import tokenizer_path
 
 SHARD_COUNT = 256
+PIECE_TOKENIZER = "piece_bpe_32k.model"
+BYTE_TOKENIZER = "byte_bpe_50k.json"
 
 
 def simhash_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -26,3 +36,40 @@ def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     judged = judge_quality(read_corpus_table(spark, sf_dir, "documents"))
     return judged.select("doc_id", *counts, "base_failed", "kept", F.concat_ws(",", "failed_rules").alias("failed_rules"))
+
+
+def repeated_substrings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many words each document has and loses to earlier passages, and a digest of those that it keeps."""
+    cut = cut_repeats(read_corpus_table(spark, sf_dir, "documents")).withColumn("kept", words_of(text_or_empty()))
+    return cut.select(
+        "doc_id",
+        (F.size("kept") + F.col("n_removed")).alias("n_words"),
+        "n_removed",
+        F.sha2(F.concat_ws(" ", "kept"), 256).alias("kept_sha256"),
+    )
+
+
+def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Whether each document contains a benchmark item."""
+    return contamination_report(*(read_corpus_table(spark, sf_dir, name) for name in ("documents", "benchmark")))
+
+
+def token_counts(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document's length in bytes and in SentencePiece tokens."""
+    return count_tokens(read_corpus_table(spark, sf_dir, "documents"), tokenizer_path(PIECE_TOKENIZER, tokenizer_dir))
+
+
+def bpe_round_trip(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document's number of byte-level tokens, and digests of its ids and of the text that they decode to."""
+    path = tokenizer_path(BYTE_TOKENIZER, tokenizer_dir)
+    encoded = encode_texts(read_corpus_table(spark, sf_dir, "documents"), path).withColumns(
+        {"n_tokens": F.size("ids").cast("bigint"), "ids_sha256": F.arrow_udf(_ids_digest, "string")("ids")}
+    )
+    decoded = decode_ids(encoded, path)
+    return decoded.select("doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def _ids_digest(lists: pa.Array) -> pa.Array:
+    """The SHA-256 of each list of ids as little-endian 32-bit numbers."""
+    ids, offsets = lists.values.to_numpy().astype("<i4", copy=False), lists.offsets.to_pylist()
+    return pa.array([hashlib.sha256(ids[start:end]).hexdigest() for start, end in zip(offsets, offsets[1:])], pa.string())
