@@ -7,8 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oddspulse.llm.bpe import decode_ids, encode_texts
+from oddspulse.llm.chat import ChatTemplate
 from oddspulse.llm.corpus import read_corpus_table, text_or_empty, words_of
 from oddspulse.llm.decontamination import contamination_report
+from oddspulse.llm.html_extraction import extract_main_text
+from oddspulse.llm.licenses import scan_licenses
 from oddspulse.llm.quality import judge_quality
 from oddspulse.llm.sharding import assign_shards, numbered_shards
 from oddspulse.llm.simhash import near_duplicate_groups
@@ -38,6 +41,34 @@ def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     return judged.select("doc_id", *counts, "base_failed", "kept", F.concat_ws(",", "failed_rules").alias("failed_rules"))
 
 
+def conversation_digests(parts: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
+    """Read the parts of `format_chats` back, and digest each conversation's turns and the text under its loss mask.
+
+    A digest needs its whole conversation in one row, which the formatting itself never does.
+    """
+    turns = template.turns(F.col("formatted"))
+    listed = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
+    loss = template.text_under(F.col("loss_spans"), F.col("formatted"))
+    read = F.struct("part", F.concat_ws("", listed).alias("listed"), loss.alias("loss"))
+    conversations = (
+        parts.withColumn("turns", turns)
+        .groupBy("conv_id")
+        .agg(
+            F.sum(F.size("turns")).alias("n_turns"),
+            F.sort_array(F.collect_list(read)).alias("read"),
+            F.sum(F.length("formatted")).alias("formatted_chars"),
+        )
+    )
+    return conversations.withColumn("loss", F.concat_ws("", "read.loss")).select(
+        "conv_id",
+        "n_turns",
+        F.sha2(F.concat_ws("", "read.listed"), 256).alias("turns_sha256"),
+        F.length("loss").cast("bigint").alias("loss_chars"),
+        F.sha2("loss", 256).alias("loss_sha256"),
+        "formatted_chars",
+    )
+
+
 def repeated_substrings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many words each document has and loses to earlier passages, and a digest of those that it keeps."""
     cut = cut_repeats(read_corpus_table(spark, sf_dir, "documents")).withColumn("kept", words_of(text_or_empty()))
@@ -49,11 +80,21 @@ def repeated_substrings(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The main text of each web page."""
+    return extract_main_text(read_corpus_table(spark, sf_dir, "pages"))
+
+
 def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Whether each document contains a benchmark item."""
     return contamination_report(*(read_corpus_table(spark, sf_dir, name) for name in ("documents", "benchmark")))
 
 
+def license_labels(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The licences that each document mentions or carries."""
+    return scan_licenses(read_corpus_table(spark, sf_dir, "documents")).drop("notices")
+
+
 def token_counts(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's length in bytes and in SentencePiece tokens."""
     return count_tokens(read_corpus_table(spark, sf_dir, "documents"), tokenizer_path(PIECE_TOKENIZER, tokenizer_dir))
