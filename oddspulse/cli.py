@@ -1,12 +1,13 @@
 """The command line: `python -m oddspulse COMMAND STORE ...`. Results are printed as JSON lines."""
 
 import argparse
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict
 from datetime import UTC, datetime, timedelta
 from inspect import signature
 
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import DataStreamWriter
 
 from oddspulse.functions.score import ScoreProfile
 from oddspulse.functions.time import as_utc
@@ -17,7 +18,7 @@ from oddspulse.plans import cycle, exports, ingest, loading, maintenance, rollup
 from oddspulse.queries import ready_made_queries
 from oddspulse.schemas import API_RESPONSE, CORE_TABLES, MARKET_REMOVAL, MARKET_UPDATE, TICK_UPDATE, TREND_SCORE
 from oddspulse.session import build_session
-from oddspulse.sources.files import read_files, read_stream, read_table
+from oddspulse.sources.files import read_files, read_stream, table_path
 from oddspulse.sources.store import Store
 from oddspulse.streaming import ingest as response_streams
 from oddspulse.streaming import polling as polling_streams
@@ -40,10 +41,15 @@ STREAMS = {
 
 def init(store: Store, args: argparse.Namespace) -> None:
     """Create the core tables, and load them from a folder of tables if one is given."""
-    sources = {spec.name: read_table(store.spark, args.load, spec) for spec in CORE_TABLES if args.load}
+    sources = {spec.name: store.spark.read.parquet(table_path(args.load, spec)) for spec in CORE_TABLES if args.load}
     loading.create_store(store, sources)
 
 
+def load_markets(store: Store, args: argparse.Namespace) -> None:
+    """Load one delivery of markets, with defaults for the optional columns that it lacks."""
+    loading.load_markets(store, store.spark.read.parquet(args.landing))
+
+
 def run_ingest(store: Store, args: argparse.Namespace) -> None:
     """Ingest landed vendor responses."""
     ingest.ingest(store, _responses(store, args), _vendor(args))
@@ -87,19 +93,18 @@ def write_history(store: Store, args: argparse.Namespace) -> None:
 
 
 def maintain(store: Store, args: argparse.Namespace) -> None:
-    """Refresh the rollups, expire old rows and compact aged ones."""
-    maintenance.run_maintenance(store, args.now)
+    """Refresh the rollups, expire old rows, compact aged ones, and print what can now be deleted."""
+    _print_lines(maintenance.run_maintenance(store, args.now))
 
 
 def delete(store: Store, args: argparse.Namespace) -> None:
-    """Delete the requested markets with their ticks, signals and scores."""
-    maintenance.delete_markets(store, read_files(store.spark, args.landing, MARKET_REMOVAL))
+    """Delete the requested markets with their ticks, signals and scores, and print what can now be deleted."""
+    _print_lines(maintenance.delete_markets(store, read_files(store.spark, args.landing, MARKET_REMOVAL)))
 
 
 def obsolete(store: Store, _: argparse.Namespace) -> None:
-    """Print the folders that no table needs any more, one per line."""
-    for location in store.obsolete_locations():
-        print(location)
+    """Print the folders and files that no table needs any more, one per line."""
+    _print_lines(store.obsolete_locations())
 
 
 def stream(store: Store, args: argparse.Namespace) -> None:
@@ -107,11 +112,12 @@ def stream(store: Store, args: argparse.Namespace) -> None:
     job, spec = STREAMS[args.job]
     settings = {"vendor": _vendor(args), "profile": ScoreProfile(min_liq=args.min_liq)}
     relevant = {name: value for name, value in settings.items() if name in signature(job).parameters}
-    writer = job(read_stream(store.spark, args.landing, spec, args.max_files), store, **relevant)
-    if args.every_seconds is None:
-        drain(writer)
-    else:
-        writer.trigger(processingTime=f"{args.every_seconds} seconds").start().awaitTermination()
+    _run_stream(job(read_stream(store.spark, args.landing, spec, args.max_files), store, **relevant), args)
+
+
+def follow(store: Store, args: argparse.Namespace) -> None:
+    """Bring the alerts and the live rollup up to date with the store's runs, for good if an interval is given."""
+    _run_stream(score_streams.follow_runs(store), args)
 
 
 def top(store: Store, args: argparse.Namespace) -> None:
@@ -120,8 +126,8 @@ def top(store: Store, args: argparse.Namespace) -> None:
 
 
 def momentum(store: Store, args: argparse.Namespace) -> None:
-    """Print each category's momentum over the last days, as of the last maintenance."""
-    _print(serving.category_momentum(store.table(rollups.CATEGORY_INDEX).read(), args.now.date(), args.days))
+    """Print each category's momentum over the last days, up to the newest run."""
+    _print(rollups.stored_momentum(store, args.now.date(), args.days))
 
 
 def timeline(store: Store, args: argparse.Namespace) -> None:
@@ -167,6 +173,7 @@ def build_parser() -> argparse.ArgumentParser:
     landing = shared("landing", help="folder of landed Parquet files")
     now = shared("--now", type=_moment, default=datetime.now(UTC), help="ISO time, UTC unless it says otherwise")
     gate = shared("--min-liq", type=float, default=0.0, help="least current liquidity; 0 turns the gate off")
+    interval = shared("--every-seconds", type=int, help="keep running, with a batch every so many seconds")
     responses = argparse.ArgumentParser(add_help=False, parents=[landing])
     for field, default in asdict(DEFAULT_VENDOR).items():
         responses.add_argument(f"--vendor-{field.replace('_', '-')}", default=default, help=f"default: {default}")
@@ -177,6 +184,7 @@ def build_parser() -> argparse.ArgumentParser:
         return sub
 
     command("init", init).add_argument("--load", metavar="TABLES")
+    command("load-markets", load_markets, landing)
     command("ingest", run_ingest, responses)
     command("update-markets", update_markets, landing)
     command("update-ticks", update_ticks, landing)
@@ -187,6 +195,7 @@ def build_parser() -> argparse.ArgumentParser:
     command("maintain", maintain, now)
     command("delete", delete, landing)
     command("obsolete", obsolete)
+    command("follow", follow, interval)
     command("export", export)
     command("candle-requests", candle_requests, responses)
     command("momentum", momentum, now).add_argument("--days", type=int, default=serving.DEFAULT_DAYS)
@@ -208,9 +217,8 @@ def build_parser() -> argparse.ArgumentParser:
     ready_made.add_argument("query", choices=ready_made_queries(), metavar="query", help="one of %(choices)s")
     ready_made.add_argument("--now", type=_moment, help="ISO time to use instead of the query's own default")
 
-    streaming = command("stream", stream, responses, gate)
+    streaming = command("stream", stream, responses, gate, interval)
     streaming.add_argument("--job", choices=STREAMS, default="scores")
-    streaming.add_argument("--every-seconds", type=int)
     streaming.add_argument("--max-files", type=int, help="most files in one batch")
     return parser
 
@@ -237,6 +245,17 @@ def _vendor(args: argparse.Namespace) -> Vendor:
     return Vendor(**{field: getattr(args, f"vendor_{field}") for field in asdict(DEFAULT_VENDOR)})
 
 
+def _run_stream(writer: DataStreamWriter, args: argparse.Namespace) -> None:
+    if args.every_seconds is None:
+        drain(writer)
+    else:
+        writer.trigger(processingTime=f"{args.every_seconds} seconds").start().awaitTermination()
+
+
 def _print(result: DataFrame) -> None:
-    for row in exports.as_records(result).toLocalIterator():
-        print(row.record)
+    _print_lines(row.record for row in exports.as_records(result).toLocalIterator())
+
+
+def _print_lines(lines: Iterable[str]) -> None:
+    for line in lines:
+        print(line)

@@ -1,7 +1,6 @@
 """The trend score formula."""
 
-import math
-from dataclasses import asdict, astuple, dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -31,12 +30,6 @@ class ScoreProfile:
     price_cap: float = 0.25
     min_liq: float = 0.0
 
-    @property
-    def usable(self) -> bool:
-        """Whether all numbers are finite, and the decay and the caps are positive."""
-        positive = min(self.decay_hours, self.ratio_cap, self.price_cap) > 0
-        return positive and all(map(math.isfinite, astuple(self)))
-
     def column(self) -> Column:
         """The constants as a struct literal, which is how the functions below take them."""
         return F.struct(*(F.lit(float(value)).alias(name) for name, value in asdict(self).items()))
@@ -45,6 +38,12 @@ class ScoreProfile:
 STANDARD = ScoreProfile()
 
 
+def is_usable(profile: Column) -> Column:
+    """Whether all of a profile's numbers are finite, and its decay and its caps are positive."""
+    positive = F.least(profile["decay_hours"], profile["ratio_cap"], profile["price_cap"]) > 0
+    return positive & F.forall(F.array(*(profile[name] for name in asdict(STANDARD))), is_finite)
+
+
 def relative_change(current: Column, baseline: Column) -> Column:
     """current / baseline - 1. Null if either side is null or zero, so a fall to zero is unknown."""
     return F.when((current != 0) & (baseline != 0), current / baseline - 1.0)

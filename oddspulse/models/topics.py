@@ -1,15 +1,17 @@
 """Themes in market questions, found by k-means on their words, and each theme's momentum."""
 
-from pyspark.ml.feature import CountVectorizer, Normalizer, StopWordsRemover
-from pyspark.sql import DataFrame
+from pyspark.ml.feature import HashingTF, Normalizer, StopWordsRemover
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from oddspulse.functions.text import word_set
 from oddspulse.models.clustering import cluster
+from oddspulse.operators.joins import lookup
 from oddspulse.operators.rollups import daily_totals, means, with_momentum
 from oddspulse.sources.scratch import materialize
 
-VOCABULARY_SIZE = 2_048
+# All terms are hashed into so many dimensions, so the model has a fixed size and no term is left out.
+DIMENSIONS = 8_192
 MIN_QUESTIONS_PER_TERM = 3
 LABEL_TERMS = 4
 NO_TOPIC = -1
@@ -26,7 +28,7 @@ def assign_topics(markets: DataFrame, topics: int = 24) -> DataFrame:
     filler = F.split(F.lit(" ".join([*StopWordsRemover.loadDefaultStopWords("english"), *MONTHS])), " ")
     terms = F.filter(F.array_except(word_set("question"), filler), lambda word: word.rlike(r"\p{L}"))
     questions = markets.select("market_uid", terms.alias("words"))
-    distinct = materialize(questions.select("words").where(F.size("words") > 0).distinct())
+    distinct = questions.select("words").where(F.size("words") > 0).distinct()
     return (
         questions.join(_cluster(distinct, topics), "words", "left")
         .fillna({"topic_id": NO_TOPIC, "terms": ""})
@@ -47,19 +49,26 @@ def topic_momentum(markets: DataFrame, scores: DataFrame, topics: int = 24) -> D
 
 
 def _cluster(questions: DataFrame, topics: int) -> DataFrame:
-    counter = CountVectorizer(
-        inputCol="words", outputCol="counts", vocabSize=VOCABULARY_SIZE, minDF=MIN_QUESTIONS_PER_TERM
-    )
-    counted = None if questions.count() < MIN_QUESTIONS_PER_TERM else counter.fit(questions)
-    vocabulary = counted.vocabulary if counted else []
-    if not vocabulary:
-        return questions.withColumns({"topic_id": F.lit(NO_TOPIC), "terms": F.lit("")})
+    numbered = materialize(questions.withColumn("id", F.monotonically_increasing_id()))
+    uses = numbered.select("id", F.explode("words").alias("term"))
+    common = uses.groupBy("term").count().where(F.col("count") >= MIN_QUESTIONS_PER_TERM)
+    shared = lookup(uses, common, "term").groupBy("id").agg(F.collect_list("term").alias("shared"))
     # Rare words are mostly names, so unlike in TF-IDF they get no more weight than the others.
-    counts = counted.transform(questions.where(F.exists("words", lambda word: word.isin(vocabulary))))
-    vectors = Normalizer(inputCol="counts", outputCol="features").transform(counts).drop("counts")
-    assigned, centres = cluster(materialize(vectors), topics, small_clusters=4 * topics)
-    labels = [
-        " ".join(vocabulary[term] for term in (-centre).argsort()[:LABEL_TERMS] if centre[term] > centre.max() / 3)
-        for centre in centres
-    ]
-    return assigned.select("words", "cluster_id", F.lit(labels)[F.col("cluster_id")]).toDF("words", "topic_id", "terms")
+    counts = HashingTF(inputCol="shared", outputCol="counts", numFeatures=DIMENSIONS).transform(shared)
+    vectors = materialize(Normalizer(inputCol="counts", outputCol="features").transform(counts).drop("counts"))
+    if vectors.isEmpty():
+        return questions.withColumns({"topic_id": F.lit(NO_TOPIC), "terms": F.lit("")})
+    assigned, _ = cluster(vectors, topics, small_clusters=4 * topics)
+    assigned = materialize(assigned.select("id", "shared", F.col("cluster_id").alias("topic_id")))
+    labelled = assigned.join(F.broadcast(_labels(assigned)), "topic_id")
+    return numbered.join(labelled, "id").select("words", "topic_id", "terms")
+
+
+def _labels(assigned: DataFrame) -> DataFrame:
+    """One row per topic with its commonest terms, leaving out those under a third as common as the first."""
+    commonest_first = Window.partitionBy("topic_id").orderBy(F.desc("count"), "term")
+    counts = assigned.select("topic_id", F.explode("shared").alias("term")).groupBy("topic_id", "term").count()
+    leading = counts.withColumn("place", F.row_number().over(commonest_first)).where(F.col("place") <= LABEL_TERMS)
+    ranked = leading.groupBy("topic_id").agg(F.sort_array(F.collect_list(F.struct("place", "count", "term"))).alias("top"))
+    strong = F.filter("top", lambda entry: 3 * entry["count"] > F.col("top")[0]["count"])
+    return ranked.select("topic_id", F.concat_ws(" ", strong["term"]).alias("terms"))

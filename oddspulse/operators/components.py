@@ -1,10 +1,12 @@
 """Connected components by alternating large-star and small-star steps (Kiveris et al., 2014)."""
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from oddspulse.operators.joins import lookup
-from oddspulse.sources.scratch import materialize
+from oddspulse.sources.scratch import materialize, staged
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -14,11 +16,13 @@ def connected_components(links: DataFrame) -> DataFrame:
     chain, the links never multiply, and no node's neighbours are gathered in one row.
     """
     edges = links.select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low")).where("high > low")
-    edges = materialize(edges)
-    while not _only_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
-    centres = edges.select("low", "low").distinct()
-    return edges.union(centres).toDF("node", "component")
+    with ExitStack() as copy:
+        edges = copy.enter_context(staged(edges))
+        while not _only_stars(edges):
+            # The previous pass's copy ends as soon as the next is written.
+            with copy.pop_all():
+                edges = copy.enter_context(staged(_small_star(_large_star(edges))))
+        return materialize(edges.union(edges.select("low", "low").distinct()).toDF("node", "component"))
 
 
 def _least_neighbours(edges: DataFrame, node: str) -> DataFrame:

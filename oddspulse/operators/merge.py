@@ -6,17 +6,36 @@ inside each task before the shuffle.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from oddspulse.schemas import MARKET, MEASURES, PRICE_TICK, TREND_SCORE
 
-FIXED_MARKET_COLUMNS = ("vendor", "created_at")
 CHANGING_MARKET_COLUMNS = ("question", "category", "close_time", "url", "status")
 FIXED_SCORE_COLUMNS = ("category", "vendor")
 
 
+@dataclass(frozen=True)
+class Winner:
+    """Some columns that are taken together, nulls included, from the version in which they sort last or first."""
+
+    columns: tuple[str, ...]
+    first: bool = False
+
+    def aggregate(self) -> Column:
+        return (F.min if self.first else F.max)(F.struct(*self.columns))
+
+
+# A market keeps its first vendor and creation time, and takes the last of all else.
+MARKET_WINNERS = (
+    Winner(("first_arrival", "vendor", "created_at"), first=True),
+    Winner(("arrival", *CHANGING_MARKET_COLUMNS)),
+)
+TICK_WINNER = Winner(("arrival", *MEASURES))
+
+
 def arrived_in_response(rows: DataFrame) -> DataFrame:
     """Add the `arrival` of rows that were unpacked from vendor responses."""
     arrival = F.struct(F.col("fetched_at").alias("time"), F.col("response_id").alias("id"), "pos")
@@ -29,23 +48,9 @@ def arrived_as_update(rows: DataFrame) -> DataFrame:
     return rows.withColumn("arrival", arrival)
 
 
-def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str], values: Sequence[str]) -> DataFrame:
-    """Each key's last row in `order`, taken whole, with the key, order and value columns."""
-    return rows.groupBy(*key).agg(F.max(F.struct(*order, *values)).alias("last")).select(*key, "last.*")
-
-
-def merge_markets(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """One row per market: the first vendor and creation time, and the last of all else, even null."""
-    incoming = incoming.select(*MARKET.columns, F.col("arrival").alias("first_arrival"), "arrival")
-    return (
-        stored.unionByName(incoming, allowMissingColumns=True)
-        .groupBy(*MARKET.key)
-        .agg(
-            F.min(F.struct("first_arrival", *FIXED_MARKET_COLUMNS)).alias("first"),
-            F.max(F.struct("arrival", *CHANGING_MARKET_COLUMNS)).alias("last"),
-        )
-        .select(*MARKET.key, "first.*", "last.*")
-    )
+def as_market_versions(incoming: DataFrame) -> DataFrame:
+    """Market rows with an `arrival` in the shape of stored ones."""
+    return incoming.select(*MARKET.columns, F.col("arrival").alias("first_arrival"), "arrival")
 
 
 def merge_ticks(stored: DataFrame, incoming: DataFrame) -> DataFrame:
@@ -53,7 +58,7 @@ def merge_ticks(stored: DataFrame, incoming: DataFrame) -> DataFrame:
 
     Only the incoming side can repeat a key, so the far larger stored side skips the aggregate.
     """
-    key, version = list(PRICE_TICK.key), F.struct("arrival", *MEASURES)
+    key, version = list(PRICE_TICK.key), F.struct(*TICK_WINNER.columns)
     newest = incoming.groupBy(*key).agg(F.max(version).alias("incoming"))
     both = stored.select(*key, version.alias("stored")).join(newest, key, "full")
     return both.select(*key, F.greatest("stored", "incoming").alias("last")).select(*key, "last.*")

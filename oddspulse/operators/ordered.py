@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from oddspulse.functions.evaluation import computed_once
-from oddspulse.sources.scratch import materialize
+from oddspulse.sources.scratch import materialize, shared_folder
 
 SLICE_ROWS_SETTING = "spark.oddspulse.sliceRows"
 DEFAULT_SLICE_ROWS = 100_000
@@ -103,6 +103,8 @@ def over_groups(
     `order` should tell the rows of a group apart, because tied rows cannot be split. Each step maps
     new column names to their definitions and may use the columns of the steps before it.
     """
+    # Only large groups need the shared folder, but a job must not begin to fail once its data has grown.
+    shared_folder(rows.sparkSession)
     order = [F.col(column) if isinstance(column, str) else column for column in order]
     position = F.struct(*(column.alias(f"by{index}") for index, column in enumerate(order)))
     sliced = _slice_large_groups(rows, keys, position)

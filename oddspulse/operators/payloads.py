@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from oddspulse.functions.evaluation import computed_once
 from oddspulse.functions.parsing import epoch_millis, json_document, non_blank, number
 from oddspulse.schemas import MARKET, PRICE_TICK
-from oddspulse.session import configure
 
 LISTING = "markets"
 CANDLES = "candles"
@@ -21,6 +20,10 @@ FETCH_ORDER = ("fetched_at", "response_id", "pos")
 # The candle field behind each measure of a tick.
 CANDLE_FIELDS = {"price": "close", "volume_24h": "volume", "liquidity": "liquidity"}
 
+DUPLICATE_KEYS_SETTING = "spark.sql.variant.allowDuplicateKeys"
+# Spark rounds a JSON number of more than 38 digits to a double, which would merge different ids.
+LONG_NUMERIC_ID = r'("id"\s*+:\s*+)(-?[1-9][0-9]{38,}+)(?=\s*+[,}])'
+
 
 @dataclass(frozen=True)
 class Vendor:
@@ -58,7 +61,8 @@ def checked_listings(responses: DataFrame, vendor: Vendor = DEFAULT_VENDOR) -> D
         return non_blank(entry[key]).isNotNull() & ~number(entry[key]).eqNullSafe(0.0)
 
     closes = is_set("endDate") | is_set("endTime")
-    markets = _unpack(responses.where(F.col("kind") == LISTING)).withColumns(
+    quoted_ids = F.regexp_replace("body", LONG_NUMERIC_ID, '$1"$2"')
+    markets = _unpack(responses.where(F.col("kind") == LISTING).withColumn("body", quoted_ids)).withColumns(
         {
             "vendor_id": entry["id"],
             "market_uid": vendor.market_uid(entry["id"]),
@@ -128,7 +132,9 @@ def _unpack(responses: DataFrame, value_type: str = "string") -> DataFrame:
     Copies of a response are dropped before it is parsed, and each body is parsed once. An entry is a
     map because a struct could not tell an absent key from a null one.
     """
-    configure(responses.sparkSession)
+    # A key that is sent twice has its last value instead of spoiling the whole body. Spark offers this only
+    # for a whole session, and reads it when the query runs, so it is the one setting that stays changed.
+    responses.sparkSession.conf.set(DUPLICATE_KEYS_SETTING, "true")
     is_listing, status, document = F.col("kind") == LISTING, F.col("status_code"), F.col("document")
     usable = F.when(is_listing, status < 400).when(F.col("kind") == CANDLES, status == 200).eqNullSafe(True)
     failure = F.when(is_listing & ~usable, "http_error").when(usable & document.isNull(), "bad_json")

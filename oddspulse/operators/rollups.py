@@ -1,5 +1,7 @@
 """Daily means per category, and the seven-day momentum that is built on them."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,14 +22,16 @@ def daily_totals(scores: DataFrame, markets: DataFrame, by: str = "category") ->
 
     Scores are reduced to one row per market and day before the join, so no market is hot in it.
     """
-    per_market = scores.groupBy("market_uid", floor_time("run_at", DAY).alias("day")).agg(
-        F.count("*").alias("score_count"),
-        *(F.sum(column).alias(f"sum_{column}") for column in AVERAGED),
-        *(F.count(column).alias(f"count_{column}") for column in AVERAGED),
-    )
+    per_market = scores.groupBy("market_uid", floor_time("run_at", DAY).alias("day")).agg(*_totals())
     return add_up(per_market.join(markets.select("market_uid", by), "market_uid"), by)
 
 
+def run_totals(scores: DataFrame, markets: DataFrame) -> DataFrame:
+    """Sums and counts per run and current category. Unknown markets are dropped."""
+    known = scores.drop("category").join(markets.select("market_uid", "category"), "market_uid")
+    return known.groupBy("run_at", "category").agg(*_totals())
+
+
 def add_up(totals: DataFrame, by: str = "category") -> DataFrame:
     """Combine totals that share a day and a group."""
     return totals.groupBy("day", by).agg(*(F.sum(column).alias(column) for column in TOTAL_TYPES))
@@ -56,3 +60,16 @@ def category_index(daily: DataFrame) -> DataFrame:
     """The momentum of every named category on every day of the daily rollup."""
     named = daily.where(F.col("category").isNotNull())
     return with_momentum(named).select("category", "date", "momentum_7d", "avg_dvol_24h", "avg_dprice_24h")
+
+
+def first_day_needed(today: date, days: int) -> date:
+    """The first day that feeds the momentum of the `days` days before `today`."""
+    return today - (days + MOMENTUM_DAYS - 1) * DAY
+
+
+def _totals() -> list[Column]:
+    return [
+        F.count("*").alias("score_count"),
+        *(F.sum(column).alias(f"sum_{column}") for column in AVERAGED),
+        *(F.count(column).alias(f"count_{column}") for column in AVERAGED),
+    ]

@@ -1,16 +1,24 @@
 """One scoring run: from ticks to a snapshot, from the snapshot to signals and scores."""
 
-from collections.abc import Mapping
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from oddspulse.functions.numeric import finite
-from oddspulse.functions.score import STANDARD, ScoreProfile, freshness, is_liquid, relative_change, trend_score
+from oddspulse.functions.score import (
+    STANDARD,
+    ScoreProfile,
+    freshness,
+    is_liquid,
+    is_usable,
+    relative_change,
+    trend_score,
+)
 from oddspulse.functions.time import DAY, as_utc, hours_between, instant, shifted
 from oddspulse.operators.ranking import with_rank
 from oddspulse.schemas import PRICE_TICK, TREND_SCORE
+from oddspulse.session import task_count
 from oddspulse.sources.scratch import materialize
 
 LOOKBACK = DAY
@@ -101,17 +109,16 @@ def ranked_scores(runs: DataFrame) -> DataFrame:
     return with_rank(runs).select(*TREND_SCORE.columns)
 
 
-def profile_sweep(
-    markets: DataFrame, ticks: DataFrame, now: datetime, profiles: Mapping[str, ScoreProfile]
-) -> DataFrame:
-    """Score and rank the open markets under each named profile, from a single pass over the ticks."""
-    # Without profiles, the standard one only lends the plan its types, and no market is scored.
-    named = [
-        F.struct(F.lit(name).alias("profile_name"), profile.column().alias("profile"))
-        for name, profile in (profiles or {"": STANDARD}).items()
-    ]
-    quotes = snapshot(markets, ticks, now).where(F.lit(bool(profiles)))
-    combinations = quotes.select("*", instant(now).alias("run_at"), F.inline(F.array(*named)))
+def profile_sweep(markets: DataFrame, ticks: DataFrame, now: datetime, profiles: DataFrame) -> DataFrame:
+    """Score and rank the open markets under each usable row of `profiles`, from a single pass over the ticks.
+
+    The markets are dealt into one block per task, and each block is joined with its own copy of the profiles.
+    """
+    blocks = task_count(markets.sparkSession)
+    usable = profiles.select("profile_name", F.struct("*").alias("profile")).where(is_usable(F.col("profile")))
+    copies = usable.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    quotes = snapshot(markets, ticks, now).withColumn("block", F.pmod(F.hash("market_uid"), F.lit(blocks)))
+    combinations = quotes.repartition(blocks, "block").join(copies, "block").withColumn("run_at", instant(now))
     scores = with_scores(combinations, F.col("profile")).select("profile_name", "market_uid", "trend_score")
     return with_rank(materialize(scores), within="profile_name")
 

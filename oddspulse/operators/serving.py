@@ -37,7 +37,7 @@ def top_trends(
     Ranks stay overall, so those of a category show gaps. The run is not sorted as a whole: a top-n
     finds the leaders, and where no ranks are stored, only the rows up to the last leader get ranked.
     """
-    _require_range("n", n, MAX_TOP)
+    require_range("n", n, MAX_TOP)
     run = newest_run(scores)
     eligible = markets if category is None else markets.where(F.col("category") == category)
     order = best_first(F.col("trend_score"), F.col("market_uid"))
@@ -53,7 +53,7 @@ def top_trends(
 
 def category_momentum(index: DataFrame, today: date, days: int = DEFAULT_DAYS) -> DataFrame:
     """The index rows from `days` days before `today` on, newest day first, then by category."""
-    _require_range("days", days, MAX_DAYS)
+    require_range("days", days, MAX_DAYS)
     return index.where(F.col("date") >= today - days * DAY).orderBy(F.desc("date"), "category")
 
 
@@ -86,6 +86,7 @@ def _with_details(ranked: DataFrame, markets: DataFrame) -> DataFrame:
     return ranked.drop("category", "vendor").join(current, "market_uid").select(*TREND_TYPES)
 
 
-def _require_range(name: str, value: int, highest: int) -> None:
+def require_range(name: str, value: int, highest: int) -> None:
+    """Refuse a parameter that is not between 1 and `highest`."""
     if not 1 <= value <= highest:
         raise ValueError(f"{name} must be between 1 and {highest}, not {value}")

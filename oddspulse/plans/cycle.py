@@ -6,28 +6,52 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from oddspulse.functions.score import ScoreProfile
-from oddspulse.functions.time import from_micros, instant, midnight, utc_date
+from oddspulse.functions.time import EPOCH, as_utc, from_micros, instant, micros, midnight, utc_date
 from oddspulse.operators.payloads import DEFAULT_VENDOR, Vendor
+from oddspulse.operators.scoring import ranked_scores
 from oddspulse.plans.ingest import ingest
-from oddspulse.plans.scoring import compute_run, record_run, score_store
+from oddspulse.plans.loading import apply_market_updates, apply_tick_updates
+from oddspulse.plans.scoring import compute_run, read_run, record_run, score_store
 from oddspulse.schemas import API_RESPONSE
 from oddspulse.sources.files import read_files
-from oddspulse.sources.scratch import materialize
+from oddspulse.sources.scratch import materialize, scratch_scope
 from oddspulse.sources.store import Store
 
+BEFORE_ALL_TIME = -(2**62)
+
 
 def run_cycle(
     store: Store, landing: str, now: datetime, min_liq: float = 0.0, vendor: Vendor = DEFAULT_VENDOR
 ) -> DataFrame:
     """Ingest the responses in `landing`, then score and rank all open markets at `now`.
 
-    Every write can be repeated, so a pass that stopped is simply started again. Returns the signals and
+    Every write can be repeated, so a pass that stopped is simply started again. Returns the ranked
     scores that this pass computed.
     """
     ingest(store, read_files(store.spark, landing, API_RESPONSE), vendor)
     run = materialize(compute_run(store, now, ScoreProfile(min_liq=min_liq)))
+    repeated = not read_run(store.scores, now).isEmpty()
     record_run(store, run, now)
-    return run
+    # A repeated run is stored merged with what was there, so only then is the stored ranking not this pass's.
+    return ranked_scores(run) if repeated else read_run(store.scores, now)
+
+
+def score_after_updates(
+    store: Store, market_updates: DataFrame, tick_updates: DataFrame, now: datetime, take_all: bool = False
+) -> None:
+    """Apply the updates received since the previous call and up to `now`, or with `take_all` also later, then score.
+
+    Markets come first. An update is handled once, so a tick that is refused for its unknown market stays
+    refused. A call that stopped is simply repeated.
+    """
+    bookmark, received = store.bookmark("updates"), F.col("received_at")
+    due = F.lit(True) if take_all else received <= instant(now)
+    handled = bookmark.get(BEFORE_ALL_TIME)
+    due &= F.unix_micros(received) > handled
+    apply_market_updates(store, market_updates.where(due))
+    apply_tick_updates(store, tick_updates.where(due))
+    bookmark.set(max(handled, micros(as_utc(now) - EPOCH)))
+    score_store(store, now)
 
 
 def replay_cycles(
@@ -45,8 +69,9 @@ def replay_cycles(
     for end in due:
         run_at = from_micros(end)
         day_start = midnight(run_at.date())
-        ingest(store, archive.where(F.col("fetched_at").between(instant(day_start), instant(run_at))), vendor)
-        score_store(store, run_at)
+        with scratch_scope():
+            ingest(store, archive.where(F.col("fetched_at").between(instant(day_start), instant(run_at))), vendor)
+            score_store(store, run_at)
         bookmark.set(end)
         store.reclaim()
     return [from_micros(end) for end in due]

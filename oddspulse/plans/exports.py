@@ -1,4 +1,8 @@
-"""Files for systems outside Spark. A new export replaces the earlier one in a single step."""
+"""Files for systems outside Spark.
+
+An export's fixed address is its table's `_current.json`, which names the folder with the records. A new
+export moves that pointer in a single step, and the table's `obsolete_locations` are what earlier jobs left.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

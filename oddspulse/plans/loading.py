@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame
 from oddspulse.operators.integrity import flag_unknown_markets, missing_required, violations
 from oddspulse.operators.merge import arrived_as_update
 from oddspulse.operators.payloads import accepted, refused
+from oddspulse.plans.feed import announce_runs, run_times
 from oddspulse.plans.writes import insert_absent, upsert_markets, upsert_ticks
-from oddspulse.schemas import CORE_TABLES, MARKET_UPDATE, TICK_UPDATE, TableSpec
+from oddspulse.schemas import CORE_TABLES, MARKET, MARKET_UPDATE, TICK_UPDATE, TREND_SCORE, ConstraintError, TableSpec
 from oddspulse.session import run_together
 from oddspulse.sources.scratch import staged
 from oddspulse.sources.store import Store
@@ -31,16 +32,15 @@ MARKET_UPDATE_REJECT = _quarantine_for(MARKET_UPDATE)
 TICK_UPDATE_REJECT = _quarantine_for(TICK_UPDATE)
 
 
-class ConstraintError(ValueError):
-    """Rows that were to be loaded break a required column or a primary key."""
-
-
 def create_store(store: Store, sources: Mapping[str, DataFrame] | None = None) -> None:
     """Create the four core tables where they are absent, and load `sources`, given by table name.
 
     All sources are checked before any is loaded. Rows whose key is already stored are skipped.
     """
-    loads = [(spec, sources[spec.name]) for spec in CORE_TABLES if spec.name in (sources or {})]
+    sources = sources or {}
+    loads = [(spec, sources[spec.name]) for spec in CORE_TABLES if spec.name in sources]
+    for spec, rows in loads:
+        spec.require_columns(rows.columns)
     if loads:
         checks = (violations(rows, spec).select("table_name", "rule", "market_uid") for spec, rows in loads)
         broken = reduce(DataFrame.union, checks).first()
@@ -49,6 +49,13 @@ def create_store(store: Store, sources: Mapping[str, DataFrame] | None = None) -
     for spec in CORE_TABLES:
         store.table(spec).create()
     run_together(store.spark, *(partial(insert_absent, store.table(spec), rows) for spec, rows in loads))
+    if TREND_SCORE.name in sources:
+        announce_runs(store, run_times(sources[TREND_SCORE.name]))
+
+
+def load_markets(store: Store, delivery: DataFrame) -> None:
+    """Load a delivery of markets by column name. An absent `status` is 'open', but a null one stays null."""
+    create_store(store, {MARKET.name: delivery})
 
 
 def apply_market_updates(store: Store, updates: DataFrame) -> None:

@@ -1,8 +1,8 @@
 """Sparing each scoring run the scan of all retained ticks.
 
 A baseline may be of any age, so a run cannot simply ignore old dates. But of all dates before the one on
-which the baseline's cutoff falls, only each market's last tick matters. Those ticks are kept in a table of
-their own, and only dates that changed since the previous run are read to keep it current.
+which the baseline's cutoff falls, only each market's last tick matters, and likewise of all dates after it.
+Those ticks are kept in a table of their own, and only dates that changed are read to keep it current.
 """
 
 from dataclasses import replace
@@ -10,34 +10,48 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 
-from oddspulse.functions.time import as_utc
-from oddspulse.operators.scoring import LOOKBACK, latest_ticks
+from oddspulse.functions.time import as_utc, utc_date
+from oddspulse.operators.scoring import LOOKBACK, newest_quote
 from oddspulse.schemas import PRICE_TICK
 from oddspulse.sources.store import Store
 
-LAST_OLD_TICK = replace(PRICE_TICK, name="last_old_tick", key=("market_uid",), partitioned=False)
+LAST_TICK = replace(PRICE_TICK, name="last_tick", partitioned=False)
+
+# The paths of the tick table by date.
+Side = dict[date, list[str]]
 
 
 def ticks_for_run(store: Store, now: datetime) -> DataFrame:
     """Far fewer ticks than the store has, which give exactly the same run at `now`."""
     cutoff_date = (as_utc(now) - LOOKBACK).date()
-    folders = store.ticks.folders_by_date()
-    _refresh(store, {day: names for day, names in folders.items() if day < cutoff_date})
-    recent = store.ticks.read([day for day in folders if day >= cutoff_date])
-    return store.table(LAST_OLD_TICK).read().union(recent.select(*PRICE_TICK.columns))
-
-
-def _refresh(store: Store, old: dict[date, list[str]]) -> None:
-    """Make the table reflect these folders. Its note says which ones it reflects so far."""
-    table = store.table(LAST_OLD_TICK)
-    covered = {date.fromisoformat(day): names for day, names in (table.note() or {}).items()}
-    if covered == old:
+    _refresh(store, cutoff_date)
+    return store.table(LAST_TICK).read().union(store.ticks.read([cutoff_date]).select(*PRICE_TICK.columns))
+
+
+def _refresh(store: Store, cutoff_date: date) -> None:
+    """Make the table reflect the ticks on both sides of the date. A bookmark says what it reflects so far."""
+    table, bookmark, paths = store.table(LAST_TICK), store.bookmark(LAST_TICK.name), store.ticks.paths_by_date()
+    sides = [{d: paths[d] for d in paths if d < cutoff_date}, {d: paths[d] for d in paths if d > cutoff_date}]
+    written_as, listed = bookmark.get([None, None])
+    # A job that stopped between the table and its bookmark leaves a table that reflects nothing known.
+    listed = listed if written_as == table.paths() else [{}, {}]
+    covered = [{date.fromisoformat(day): names for day, names in side.items()} for side in listed]
+    if covered == sides and written_as == table.paths():
         return
-    # A rewritten date still has a tick of every market that exists, so nothing older can resurface. A date
-    # that is gone can uncover older ticks, unless they expired with it.
-    unchanged = {day for day in old if covered.get(day) == old[day]}
-    if max(covered.keys() - old.keys(), default=date.min) > min(unchanged, default=date.max):
-        unchanged = set()
-    changed = store.ticks.read(old.keys() - unchanged).select(*PRICE_TICK.columns)
-    note = {day.isoformat(): names for day, names in old.items()}
-    table.overwrite(latest_ticks(table.read(unchanged).union(changed)), note)
+    reusable = set().union(*map(_reusable_dates, covered, sides))
+    changed = store.ticks.read(paths.keys() - reusable - {cutoff_date}).select(*PRICE_TICK.columns)
+    side = (utc_date("ts") < cutoff_date).alias("side")
+    last = table.read(reusable).union(changed).groupBy("market_uid", side).agg(*newest_quote("last"))
+    table.overwrite(last.drop("side").toDF(*PRICE_TICK.columns))
+    bookmark.set([table.paths(), [{day.isoformat(): names for day, names in side.items()} for side in sides]])
+
+
+def _reusable_dates(covered: Side, wanted: Side) -> set[date]:
+    """The dates of one side that need not be read again.
+
+    A rewritten date still has a tick of every market that exists, so nothing older can resurface. A date
+    that is gone can uncover older ticks, unless they went with it.
+    """
+    unchanged = {day for day in wanted if covered.get(day) == wanted[day]}
+    uncovers = max(covered.keys() - wanted.keys(), default=date.min) > min(unchanged, default=date.max)
+    return set() if uncovers else unchanged

@@ -1,8 +1,8 @@
 """Ageing data out of a store, and deleting markets from it.
 
-Rows leave a table the moment its new list of folders is published. Their files are removed as well if
-the same `Store` object wrote them. Files of earlier jobs are never removed by this library:
-`Store.obsolete_locations` lists them for the store's owner.
+Rows leave a table the moment its pointer moves. Their files are removed as well if the same `Store` object
+wrote them. Files of earlier jobs are never removed by this library, so each job here returns the folders
+and files that the store's owner can now delete to free the space.
 """
 
 from dataclasses import dataclass
@@ -13,10 +13,12 @@ from pyspark.sql import DataFrame
 
 from oddspulse.functions.time import DAY, as_utc
 from oddspulse.plans.rollups import refresh_rollups
+from oddspulse.plans.writes import delete_matching
+from oddspulse.schemas import WAITING_TICK
 from oddspulse.session import run_together
 from oddspulse.sources.scratch import staged
 from oddspulse.sources.store import Store
-from oddspulse.sources.table import Table, distinct_dates
+from oddspulse.sources.table import Table
 
 
 @dataclass(frozen=True)
@@ -33,48 +35,59 @@ SCORE_POLICY = AgePolicy(compact_after=14 * DAY, keep=180 * DAY)
 
 def apply_retention(
     store: Store, now: datetime, ticks: AgePolicy = TICK_POLICY, scores: AgePolicy = SCORE_POLICY
-) -> None:
+) -> list[str]:
     """Drop the expired dates of ticks and scores. No row is read, and kept dates are not touched."""
-    for table, policy in ((store.ticks, ticks), (store.scores, scores)):
-        table.drop_dates(_older_than(table, now, policy.keep))
-        table.reclaim()
+    _expire(store, now, ticks, scores)
+    return _left_for_owner(store)
 
 
-def compact_aged(store: Store, now: datetime, ticks: AgePolicy = TICK_POLICY, scores: AgePolicy = SCORE_POLICY) -> None:
+def compact_aged(
+    store: Store, now: datetime, ticks: AgePolicy = TICK_POLICY, scores: AgePolicy = SCORE_POLICY
+) -> list[str]:
     """Rewrite aged dates compactly, by market and time. A date is redone only if it changed since.
 
     Signals never expire, but they age like their scores, or each run's small folder would stay for ever.
     """
-    policies = {store.ticks: ticks, store.scores: scores, store.signals: scores}
-    jobs = (partial(table.compact, _older_than(table, now, policy.compact_after)) for table, policy in policies.items())
-    run_together(store.spark, *jobs)
-    store.reclaim()
+    _compact(store, now, ticks, scores)
+    return _left_for_owner(store)
 
 
 def run_maintenance(
     store: Store, now: datetime, ticks: AgePolicy = TICK_POLICY, scores: AgePolicy = SCORE_POLICY
-) -> None:
+) -> list[str]:
     """Roll up, expire and compact, in that order, so that the rollups outlive their scores."""
     refresh_rollups(store, now)
-    apply_retention(store, now, ticks, scores)
-    compact_aged(store, now, ticks, scores)
+    _expire(store, now, ticks, scores)
+    _compact(store, now, ticks, scores)
+    return _left_for_owner(store)
 
 
-def delete_markets(store: Store, removals: DataFrame) -> None:
+def delete_markets(store: Store, removals: DataFrame) -> list[str]:
     """Delete the markets in `removals.market_uid` with all their ticks, signals and scores.
 
-    Only dates that hold such rows are rewritten. The markets go last, so a stop leaves no orphans.
+    Only files that hold such rows are rewritten. The markets go last, so a stop leaves no orphans.
     """
-
-    def delete_from(table: Table, doomed: DataFrame) -> None:
-        dates = distinct_dates(table.read().join(doomed, "market_uid", "semi"), table.spec.time)
-        table.replace_dates(dates, table.read(dates).join(doomed, "market_uid", "anti"))
-
     with staged(removals.select("market_uid").distinct()) as doomed:
         children = (store.scores, store.signals, store.ticks)
-        run_together(store.spark, *(partial(delete_from, table, doomed) for table in children))
-        store.markets.overwrite(store.markets.read().join(doomed, "market_uid", "anti"))
+        run_together(store.spark, *(partial(delete_matching, table, doomed) for table in children))
+        delete_matching(store.markets, doomed)
+    return _left_for_owner(store)
+
+
+def _expire(store: Store, now: datetime, ticks: AgePolicy, scores: AgePolicy) -> None:
+    for table, policy in ((store.ticks, ticks), (store.table(WAITING_TICK), ticks), (store.scores, scores)):
+        table.drop_dates(_older_than(table, now, policy.keep))
+
+
+def _compact(store: Store, now: datetime, ticks: AgePolicy, scores: AgePolicy) -> None:
+    policies = {store.ticks: ticks, store.scores: scores, store.signals: scores}
+    jobs = (partial(table.compact, _older_than(table, now, policy.compact_after)) for table, policy in policies.items())
+    run_together(store.spark, *jobs)
+
+
+def _left_for_owner(store: Store) -> list[str]:
     store.reclaim()
+    return store.obsolete_locations()
 
 
 def _older_than(table: Table, now: datetime, age: timedelta) -> set[date]:

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from oddspulse.functions.time import DAY, HOUR, MICROSECOND, as_utc, dates_between, instant, midnight, on_dates
-from oddspulse.operators.rollups import AVERAGED, category_daily, category_index
+from oddspulse.operators.rollups import AVERAGED, category_daily, category_index, first_day_needed
+from oddspulse.operators.serving import DEFAULT_DAYS, MAX_DAYS, category_momentum, require_range
 from oddspulse.schemas import TableSpec
 from oddspulse.sources.store import Store
 
@@ -50,6 +51,7 @@ def refresh_days(store: Store, scores: DataFrame, markets: DataFrame, days: Coll
     span = (F.col("run_at") >= instant(midnight(min(days)))) & (F.col("run_at") < instant(midnight(max(days)) + DAY))
     due = scores.where(span & on_dates("run_at", days))
     store.table(CATEGORY_DAILY).replace_dates(days, category_daily(due, markets))
+    store.bookmark(CATEGORY_DAILY.name).set(max(_rolled_up_through(store), *days).isoformat())
 
 
 def refresh_rollups(store: Store, now: datetime) -> None:
@@ -59,3 +61,16 @@ def refresh_rollups(store: Store, now: datetime) -> None:
     days = {*window, *(day for day in store.scores.dates() if day <= window[-1] and day not in rolled_up)}
     refresh_days(store, store.scores.read(days), store.markets.read(), days)
     store.table(CATEGORY_INDEX).overwrite(category_index(store.table(CATEGORY_DAILY).read()))
+
+
+def stored_momentum(store: Store, today: date, days: int = DEFAULT_DAYS) -> DataFrame:
+    """Category momentum from the rollup, completed by the scores of the days after it. Nothing is written."""
+    require_range("days", days, MAX_DAYS)
+    first, through = first_day_needed(today, days), _rolled_up_through(store)
+    settled = store.table(CATEGORY_DAILY).read(dates_between(first, through))
+    recent = store.scores.read([day for day in store.scores.dates() if day > through and day >= first])
+    return category_momentum(category_index(settled.union(category_daily(recent, store.markets.read()))), today, days)
+
+
+def _rolled_up_through(store: Store) -> date:
+    return date.fromisoformat(store.bookmark(CATEGORY_DAILY.name).get(date.min.isoformat()))

@@ -5,11 +5,12 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 
 from oddspulse.functions.score import STANDARD, ScoreProfile
-from oddspulse.functions.time import DAY, as_utc, dates_between
+from oddspulse.functions.time import DAY, as_utc, dates_between, midnight
 from oddspulse.operators.history import score_days
 from oddspulse.operators.merge import absent_from, merge_scores
 from oddspulse.operators.ranking import in_run, newest_time, with_rank
 from oddspulse.operators.scoring import score_run
+from oddspulse.plans.feed import announce_runs
 from oddspulse.plans.lookback import ticks_for_run
 from oddspulse.plans.maintenance import TICK_POLICY
 from oddspulse.plans.writes import insert_absent
@@ -48,9 +49,10 @@ def upsert_scores(store: Store, run: DataFrame, now: datetime) -> None:
     stored = read_run(store.scores, now)
     if stored.isEmpty():
         store.scores.append(with_rank(run))
-        return
-    with staged(merge_scores(stored, run)) as merged:
-        _rewrite_run(store.scores, with_rank(merged), now)
+    else:
+        with staged(merge_scores(stored, run)) as merged:
+            _rewrite_run(store.scores, with_rank(merged), now)
+    announce_runs(store, [now])
 
 
 def replace_run(store: Store, run: DataFrame, now: datetime) -> None:
@@ -63,6 +65,7 @@ def replace_run(store: Store, run: DataFrame, now: datetime) -> None:
             _rewrite_run(table, rows, now)
 
     run_together(store.spark, lambda: replace(store.signals, run), lambda: replace(store.scores, with_rank(run)))
+    announce_runs(store, [now])
 
 
 def read_run(table: Table, run_at: datetime) -> DataFrame:
@@ -78,12 +81,19 @@ def newest_run_time(table: Table) -> datetime | None:
 def backfill(store: Store, markets: DataFrame, ticks: DataFrame, now: datetime) -> list[date]:
     """Add a midnight run for each past day that has retained ticks but no score, and return those days."""
     today = as_utc(now).date()
-    missed = sorted(set(dates_between(today - TICK_POLICY.keep, today - DAY)) - set(store.scores.dates()))
+    retained = dates_between(today - TICK_POLICY.keep, today - DAY)
+    missed = sorted(set(retained) - set(store.scores.dates()))
+    # The days wait in a bookmark until they are announced, since a stop after their scores would hide them.
+    bookmark = store.bookmark("backfill")
+    unannounced = sorted({*map(date.fromisoformat, bookmark.get([])), *missed})
+    bookmark.set([day.isoformat() for day in unannounced])
     if missed:
         with staged(score_days(markets, ticks, missed)) as runs:
             # Scores come last because they mark a day as done.
             insert_absent(store.signals, runs)
             store.scores.append(with_rank(runs))
+    announce_runs(store, map(midnight, unannounced))
+    bookmark.set([])
     return missed
 
 

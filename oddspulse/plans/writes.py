@@ -1,16 +1,19 @@
-"""The three ways in which jobs change a keyed table. Repeating any of them changes nothing."""
+"""The ways in which jobs change a keyed table. Each costs what it changes, and repeating it writes nothing."""
 
+from collections.abc import Collection
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from oddspulse.operators.merge import absent_from, merge_markets, merge_ticks
-from oddspulse.sources.table import Table, distinct_dates
+from oddspulse.operators.merge import MARKET_WINNERS, TICK_WINNER, Winner, absent_from, as_market_versions
+from oddspulse.sources.scratch import staged
+from oddspulse.sources.table import FILE_COLUMN, Table, distinct_dates
 
 
 def insert_absent(table: Table, rows: DataFrame) -> None:
     """Append the rows whose key the table lacks. Stored rows always win."""
-    if not table.locations():
+    if not table.paths():
         table.append(rows)
         return
     dated_key = table.spec.partitioned and table.spec.time in table.spec.key
@@ -20,12 +23,47 @@ def insert_absent(table: Table, rows: DataFrame) -> None:
 
 def upsert_markets(table: Table, incoming: DataFrame) -> None:
     """Merge market rows that have an `arrival` into the table."""
-    if not incoming.isEmpty():
-        table.overwrite(merge_markets(table.read(), incoming))
+    upsert(table, as_market_versions(incoming), *MARKET_WINNERS)
 
 
 def upsert_ticks(table: Table, incoming: DataFrame) -> list[date]:
-    """Merge tick rows that have an `arrival` into the table. Returns their dates; no other is touched."""
+    """Merge tick rows that have an `arrival` into the table. Returns their dates; no other is read."""
     dates = distinct_dates(incoming, table.spec.time)
-    table.replace_dates(dates, merge_ticks(table.read(dates), incoming))
+    if dates:
+        upsert(table, incoming, TICK_WINNER, dates=dates)
     return dates
+
+
+def upsert(table: Table, incoming: DataFrame, *winners: Winner, dates: Collection[date] | None = None) -> None:
+    """Merge versions of rows into the table, each column from the version that its winner picks.
+
+    Only stored rows with an incoming key take part. New keys are appended, and of the stored files only
+    those that hold a row which changes are rewritten.
+    """
+    key, columns = list(table.spec.key), table.spec.columns
+    touched = table.read(dates, with_files=True).join(incoming.select(*key), key, "semi")
+    versions = touched.withColumn("before", _whole_row(table)).unionByName(incoming.select(*columns), True)
+    merged = versions.groupBy(*key).agg(
+        *(winner.aggregate().alias(f"winner_{number}") for number, winner in enumerate(winners)),
+        *(F.first(name, ignorenulls=True).alias(name) for name in ("before", FILE_COLUMN)),
+    )
+    merged = merged.select(*key, *(f"winner_{number}.*" for number in range(len(winners))), "before", FILE_COLUMN)
+    with staged(merged.where(~_whole_row(table).eqNullSafe(F.col("before"))).drop("before")) as changes:
+        if holders := _files_of(changes):
+            files = holders - {None}
+            staying = table.read_paths(files).join(changes.select(*key), key, "anti")
+            table.replace_files(files, staying.unionByName(changes.select(*columns)))
+
+
+def delete_matching(table: Table, doomed: DataFrame) -> None:
+    """Delete the rows that equal a row of `doomed` in its columns. Only the files that hold any are rewritten."""
+    if files := _files_of(table.read(with_files=True).join(doomed, doomed.columns, "semi")):
+        table.replace_files(files, table.read_paths(files).join(doomed, doomed.columns, "anti"))
+
+
+def _whole_row(table: Table) -> Column:
+    return F.struct(*table.spec.columns)
+
+
+def _files_of(rows: DataFrame) -> set[str | None]:
+    return {row[0] for row in rows.select(FILE_COLUMN).distinct().collect()}

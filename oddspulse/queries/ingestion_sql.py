@@ -12,7 +12,7 @@ def _time(text: str) -> str:
         THEN make_timestamp((TRY_CAST({text} AS DECIMAL(30, 3)) * 1000)::BIGINT) AT TIME ZONE 'UTC' END"""
 
 
-def _merged_markets(incoming: str, order: str) -> str:
+def merged_markets(incoming: str, order: str) -> str:
     return f"""
     SELECT market_uid, first_value(vendor) OVER oldest AS vendor, question, category,
            first_value(created_at) OVER oldest AS created_at, close_time, url, status
@@ -22,7 +22,7 @@ def _merged_markets(incoming: str, order: str) -> str:
     QUALIFY place = max(place) OVER (PARTITION BY market_uid)"""
 
 
-def _merged_ticks(incoming: str, order: str) -> str:
+def merged_ticks(incoming: str, order: str) -> str:
     return f"""
     SELECT DISTINCT ON (market_uid, ts) market_uid, ts, price, volume_24h, liquidity
     FROM (SELECT *, 0 AS place FROM price_tick
@@ -107,9 +107,9 @@ SELECT id AS vendor_id, 'https://api.poly.example/markets/' || id || '/candlesti
        max(fetched_at) AS last_listed_at
 FROM ({_LISTINGS}) WHERE reason IS NULL GROUP BY id"""
 
-INGESTED_MARKETS = _merged_markets(LISTED_MARKETS, "fetched_at, response_id, pos")
+INGESTED_MARKETS = merged_markets(LISTED_MARKETS, "fetched_at, response_id, pos")
 
-INGESTED_TICKS = _merged_ticks(
+INGESTED_TICKS = merged_ticks(
     f"SELECT * FROM ({CANDLE_TICKS}) WHERE market_uid IN ({_KNOWN_MARKETS})", "fetched_at, response_id, pos"
 )
 
@@ -118,9 +118,9 @@ SELECT DISTINCT * FROM market_update
 WHERE market_uid IS NOT NULL AND vendor IS NOT NULL AND question IS NOT NULL
   AND created_at IS NOT NULL AND url IS NOT NULL"""
 
-UPDATED_MARKETS = _merged_markets(COMPLETE_MARKET_UPDATES, "received_at, update_id")
+UPDATED_MARKETS = merged_markets(COMPLETE_MARKET_UPDATES, "received_at, update_id")
 
-UPDATED_TICKS = _merged_ticks(
+UPDATED_TICKS = merged_ticks(
     "SELECT * FROM tick_update WHERE ts IS NOT NULL AND market_uid IN (SELECT market_uid FROM market)",
     "received_at, update_id",
 )

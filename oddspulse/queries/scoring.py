@@ -5,15 +5,24 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from oddspulse.functions.score import ScoreProfile
-from oddspulse.functions.time import DAY
+from oddspulse.functions.time import DAY, HOUR
 from oddspulse.operators import history, ranking, scoring
 from oddspulse.plans import cycle
 from oddspulse.plans import scoring as runs
 from oddspulse.queries import AS_OF
-from oddspulse.schemas import API_RESPONSE, CORE_TABLES, MARKET, PRICE_TICK, TREND_SCORE, TREND_SIGNAL
+from oddspulse.schemas import (
+    API_RESPONSE,
+    CORE_TABLES,
+    MARKET,
+    MARKET_UPDATE,
+    PRICE_TICK,
+    TICK_UPDATE,
+    TREND_SCORE,
+    TREND_SIGNAL,
+)
 from oddspulse.sources.files import read_table, read_tables, table_path
 from oddspulse.sources.scratch import staged
-from oddspulse.sources.store import scratch_copy, scratch_store
+from oddspulse.sources.store import Store, scratch_copy, scratch_store
 
 
 def latest_tick(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -96,7 +105,23 @@ def backfill_missed_runs(spark: SparkSession, sf_dir: str, now: datetime = AS_OF
 def run_cycle(spark: SparkSession, sf_dir: str, now: datetime = AS_OF, min_liq: float = 0.0) -> DataFrame:
     """The ranked scores of one full pass: ingest listings, ingest candles, score."""
     store = scratch_copy(spark, sf_dir, *CORE_TABLES)
-    return scoring.ranked_scores(cycle.run_cycle(store, table_path(sf_dir, API_RESPONSE), now, min_liq))
+    return cycle.run_cycle(store, table_path(sf_dir, API_RESPONSE), now, min_liq)
+
+
+def score_incrementally(
+    spark: SparkSession,
+    sf_dir: str,
+    start: datetime = AS_OF - HOUR,
+    end: datetime = AS_OF + HOUR,
+    step: timedelta = history.RUN_INTERVAL,
+) -> DataFrame:
+    """The runs from start to end of a store that takes in updates between them, each run as a new job."""
+    store = scratch_copy(spark, sf_dir, MARKET, PRICE_TICK)
+    updates = read_tables(spark, sf_dir, MARKET_UPDATE, TICK_UPDATE)
+    times = [start + number * step for number in range((end - start) // step + 1)]
+    for now in times:
+        cycle.score_after_updates(Store(spark, store.path), *updates, now, take_all=now == times[-1])
+    return store.scores.read()
 
 
 def replay_cycles(spark: SparkSession, sf_dir: str) -> DataFrame:

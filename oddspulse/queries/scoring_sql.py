@@ -1,7 +1,15 @@
 """The results of the scoring queries in DuckDB SQL."""
 
 from oddspulse.queries.common_sql import NOW, RANK, capped, ratio_change, utc_date
-from oddspulse.queries.ingestion_sql import CANDLE_TICKS, INGESTED_MARKETS, INGESTED_TICKS, LISTED_MARKETS
+from oddspulse.queries.ingestion_sql import (
+    CANDLE_TICKS,
+    COMPLETE_MARKET_UPDATES,
+    INGESTED_MARKETS,
+    INGESTED_TICKS,
+    LISTED_MARKETS,
+    merged_markets,
+    merged_ticks,
+)
 
 AT_NOW = f"SELECT {NOW} AS run_at"
 AGE_HOURS = "(epoch_us(run_at) - epoch_us(created_at)) / 1e6 / 3600"
@@ -95,6 +103,23 @@ BACKFILLED_RUNS = ranked(scored(snapshots(_MISSED_DAYS, sees_future=False)))
 
 RUN_AFTER_INGEST = ranked(scored(snapshots(AT_NOW, INGESTED_MARKETS, INGESTED_TICKS)))
 
+# Before which of the five half-hourly runs around now an update is applied, from -2 to 2.
+_DUE_AT = f"least(greatest(ceil((epoch_us(received_at) - epoch_us({NOW})) / 1.8e9), -2), 2)"
+
+
+def _run_after_updates(step: int) -> str:
+    order = "received_at, update_id"
+    markets = f"SELECT * FROM ({COMPLETE_MARKET_UPDATES}) WHERE {_DUE_AT} <= {step}"
+    known = f"SELECT market_uid AS uid, -2 AS since FROM market UNION SELECT market_uid, {_DUE_AT} FROM ({markets})"
+    ticks = f"""
+    SELECT * FROM tick_update SEMI JOIN ({known}) ON uid = market_uid AND since <= {_DUE_AT}
+    WHERE ts IS NOT NULL AND {_DUE_AT} <= {step}"""
+    run = f"SELECT {NOW} + to_minutes(30 * {step}) AS run_at"
+    return f"SELECT * FROM ({snapshots(run, merged_markets(markets, order), merged_ticks(ticks, order))})"
+
+
+RUNS_BETWEEN_UPDATES = ranked(scored(" UNION ALL ".join(map(_run_after_updates, range(-2, 3)))))
+
 _REPLAYED_SNAPSHOTS = f"""
 WITH cycles AS (SELECT max(fetched_at) AS run_at FROM api_response GROUP BY {utc_date("fetched_at")}),
      listed AS MATERIALIZED ({LISTED_MARKETS}),

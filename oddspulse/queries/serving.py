@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from oddspulse.functions.time import DAY, instant, midnight
+from oddspulse.functions.time import instant, midnight
 from oddspulse.operators import requests, rollups, serving
 from oddspulse.plans import exports
 from oddspulse.plans.rollups import CATEGORY_DAILY, CATEGORY_INDEX
@@ -50,7 +50,7 @@ def category_momentum(
 ) -> DataFrame:
     """Each category's momentum over the last days, newest first, from only the scores that feed it."""
     scores, markets = read_tables(spark, sf_dir, TREND_SCORE, MARKET)
-    first_needed = midnight(today) - (days + rollups.MOMENTUM_DAYS - 1) * DAY
+    first_needed = midnight(rollups.first_day_needed(today, days))
     index = _index(scores.where(F.col("run_at") >= instant(first_needed)), markets)
     return serving.category_momentum(index, today, days)
 

@@ -13,6 +13,19 @@ def per_day_and_category(measures: str) -> str:
     FROM trend_score JOIN market m USING (market_uid) GROUP BY 1, 2"""
 
 
+def index_of(rollup: str) -> str:
+    """The seven-day momentum of each row of a daily rollup."""
+    return f"""
+    WITH daily AS (SELECT *, {utc_date("day")} AS date FROM ({rollup}))
+    SELECT category, d.date, avg(week.avg_trend_score) AS momentum_7d, d.avg_dvol_24h, d.avg_dprice_24h
+    FROM daily d JOIN daily week USING (category) WHERE week.date BETWEEN d.date - 6 AND d.date
+    GROUP BY ALL"""
+
+
+def last_week_of(index: str) -> str:
+    return f"SELECT * FROM ({index}) WHERE date >= DATE '2024-01-24' ORDER BY date DESC, category"
+
+
 _CURRENT_RANKING = f"""
 SELECT rank, question AS market, trend_score, dvol_24h, dprice_24h, dliq_24h, price_now, volume_24h_now,
        liquidity_now, m.category, m.vendor, url, created_at, market_uid
@@ -26,13 +39,9 @@ RANKING_RECORDS = f"SELECT *, 14 AS key_count FROM ({_CURRENT_RANKING})"
 
 CATEGORY_DAILY = per_day_and_category(DAILY_MEANS)
 
-CATEGORY_INDEX = f"""
-WITH daily AS (SELECT *, {utc_date("day")} AS date FROM ({CATEGORY_DAILY}))
-SELECT category, d.date, avg(week.avg_trend_score) AS momentum_7d, d.avg_dvol_24h, d.avg_dprice_24h
-FROM daily d JOIN daily week USING (category) WHERE week.date BETWEEN d.date - 6 AND d.date
-GROUP BY ALL"""
+CATEGORY_INDEX = index_of(CATEGORY_DAILY)
 
-CATEGORY_MOMENTUM = f"SELECT * FROM ({CATEGORY_INDEX}) WHERE date >= DATE '2024-01-24' ORDER BY date DESC, category"
+CATEGORY_MOMENTUM = last_week_of(CATEGORY_INDEX)
 
 MARKET_TIMELINE = """
 SELECT run_at AS timestamp, trend_score, dvol_24h, dprice_24h, dliq_24h

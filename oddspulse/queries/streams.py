@@ -3,16 +3,26 @@
 The table lands in several deliveries, and the stream is stopped and resumed between them.
 """
 
+from datetime import datetime
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from oddspulse.functions.time import DAY, floor_time, instant
+from oddspulse.operators.history import RUN_INTERVAL
 from oddspulse.operators.ranking import in_run, newest_time
 from oddspulse.operators.rollups import AVERAGED
-from oddspulse.schemas import API_RESPONSE, MARKET, PRICE_TICK, TICK_UPDATE, TREND_SCORE, TableSpec
-from oddspulse.sources.files import read_table
+from oddspulse.plans.cycle import run_cycle
+from oddspulse.plans.loading import create_store
+from oddspulse.plans.maintenance import run_maintenance
+from oddspulse.plans.scoring import score_store
+from oddspulse.queries import AS_OF
+from oddspulse.schemas import API_RESPONSE, CORE_TABLES, MARKET, PRICE_TICK, TICK_UPDATE, TREND_SCORE, TableSpec
+from oddspulse.sources.files import read_table, table_path
 from oddspulse.sources.store import Store, scratch_copy, scratch_store
 from oddspulse.streaming import ingest, polling, scores, ticks
-from oddspulse.streaming.runner import StreamJob, replay
+from oddspulse.streaming.runner import StreamJob, drain, replay
 
 DELIVERIES = 3
 
@@ -42,8 +52,7 @@ def stream_category_daily(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The daily category rollup, maintained as score rows arrive."""
     store = scratch_copy(spark, sf_dir, MARKET)
     _replay(scores.stream_category_daily, store, sf_dir, TREND_SCORE, "run_at")
-    rollup = store.table(scores.LIVE_CATEGORY_DAILY).read()
-    return rollup.select("day", "category", "score_count", *(f"avg_{column}" for column in AVERAGED))
+    return _live_rollup(store)
 
 
 def stream_score_alerts(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -53,6 +62,26 @@ def stream_score_alerts(spark: SparkSession, sf_dir: str) -> DataFrame:
     return store.table(scores.SCORE_ALERT).read()
 
 
+def follow_store_runs(spark: SparkSession, sf_dir: str, now: datetime = AS_OF) -> DataFrame:
+    """The live rollup with its alert counts, after following a store through a cycle, a run, maintenance and a run."""
+    store = scratch_store(spark)
+    sources = {spec.name: read_table(spark, sf_dir, spec) for spec in CORE_TABLES}
+    past = F.col("run_at") < instant(now)
+    create_store(store, {name: rows.where(past) if "run_at" in rows.columns else rows for name, rows in sources.items()})
+    for job in (
+        partial(run_cycle, landing=table_path(sf_dir, API_RESPONSE), now=now),
+        partial(score_store, now=now + RUN_INTERVAL),
+        partial(run_maintenance, now=now),
+        partial(score_store, now=now + 2 * RUN_INTERVAL),
+    ):
+        job(Store(spark, store.path))
+        drain(scores.follow_runs(Store(spark, store.path)))
+    alerts = store.table(scores.SCORE_ALERT).read().join(store.markets.read(), "market_uid")
+    group = F.struct("day", "category").alias("group")
+    counts = alerts.withColumn("day", floor_time("run_at", DAY)).groupBy(group).agg(F.count("*").alias("alert_count"))
+    return _live_rollup(store).select("*", group).join(counts, "group", "left").drop("group").fillna(0, "alert_count")
+
+
 def stream_latest_tick(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each market's current quote, kept from a stream of late and corrected ticks."""
     store = scratch_store(spark)
@@ -81,6 +110,11 @@ def stream_fetch_coverage(spark: SparkSession, sf_dir: str) -> DataFrame:
     return store.table(polling.FETCH_COVERAGE).read()
 
 
+def _live_rollup(store: Store) -> DataFrame:
+    rollup = store.table(scores.LIVE_CATEGORY_DAILY).read()
+    return rollup.select("day", "category", "score_count", *(f"avg_{column}" for column in AVERAGED))
+
+
 def _replay(job: StreamJob, store: Store, sf_dir: str, spec: TableSpec, time: str) -> None:
     """Deliver all rows of a table, in consecutive periods of `time` that hold about as many rows each."""
     rows = read_table(store.spark, sf_dir, spec)

@@ -1,8 +1,8 @@
 """What the streaming queries hold once their streams are exhausted, in DuckDB SQL."""
 
-from oddspulse.queries.common_sql import finite
+from oddspulse.queries.common_sql import NOW, finite
 from oddspulse.queries.ingestion_sql import INGESTED_MARKETS, INGESTED_TICKS, LISTED_MARKETS
-from oddspulse.queries.scoring_sql import ranked, scored, snapshots
+from oddspulse.queries.scoring_sql import AT_NOW, ranked, scored, snapshots
 from oddspulse.queries.serving_sql import DAILY_MEANS, per_day_and_category
 
 _LAST_FETCH = "SELECT max(fetched_at) AS run_at FROM api_response"
@@ -18,6 +18,22 @@ FROM (SELECT DISTINCT ON (market_uid, coolings) *
             FROM trend_score WHERE isfinite(trend_score))
       WHERE trend_score >= 70 ORDER BY run_at)"""
 
+_FOLLOWED_RUNS = " UNION ALL ".join(
+    f"SELECT * FROM ({snapshots(runs, INGESTED_MARKETS, ticks)})"
+    for runs, ticks in (
+        (f"{AT_NOW} UNION ALL SELECT {NOW} + INTERVAL 30 MINUTE", INGESTED_TICKS),
+        (f"SELECT {NOW} + INTERVAL 1 HOUR AS run_at", f"FROM ({INGESTED_TICKS}) WHERE ts >= {NOW} - to_hours(90 * 24)"),
+    )
+)
+
+FOLLOWED_ROLLUP = f"""
+WITH all_scores AS MATERIALIZED (FROM trend_score WHERE run_at < {NOW} UNION ALL BY NAME {scored(_FOLLOWED_RUNS)}),
+     alerts AS (WITH trend_score AS (FROM all_scores) SELECT market_uid, run_at, alert_number FROM ({SCORE_ALERTS})),
+     current_markets AS MATERIALIZED ({INGESTED_MARKETS})
+FROM (
+    WITH trend_score AS (FROM all_scores LEFT JOIN alerts USING (market_uid, run_at)), market AS (FROM current_markets)
+    {per_day_and_category(f"count(*) AS score_count, {DAILY_MEANS}, count(alert_number) AS alert_count")})"""
+
 CURRENT_QUOTES = """
 SELECT DISTINCT ON (market_uid) market_uid, ts, price, volume_24h, liquidity, received_at
 FROM tick_update WHERE market_uid IS NOT NULL AND ts IS NOT NULL

@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from oddspulse.operators import scoring, tuning
 from oddspulse.queries import AS_OF
-from oddspulse.schemas import MARKET, PRICE_TICK, TICK_UPDATE, TREND_SCORE, TREND_SIGNAL
-from oddspulse.sources.files import read_profiles, read_table, read_tables
+from oddspulse.schemas import MARKET, PRICE_TICK, SCORE_PROFILE, TICK_UPDATE, TREND_SCORE, TREND_SIGNAL
+from oddspulse.sources.files import read_table, read_tables
 
 
 def score_profile_sweep(spark: SparkSession, sf_dir: str, now: datetime = AS_OF) -> DataFrame:
     """All open markets scored and ranked under each stored set of weights, caps, decay and gate."""
-    return scoring.profile_sweep(*read_tables(spark, sf_dir, MARKET, PRICE_TICK), now, read_profiles(spark, sf_dir))
+    markets, ticks, profiles = read_tables(spark, sf_dir, MARKET, PRICE_TICK, SCORE_PROFILE)
+    return scoring.profile_sweep(markets, ticks, now, profiles)
 
 
 def score_with_rolling_volume(spark: SparkSession, sf_dir: str, now: datetime = AS_OF) -> DataFrame:

@@ -1,6 +1,11 @@
 """The declared shape of every input table and of the four core tables. No schema is ever inferred."""
 
-from dataclasses import dataclass, replace
+from collections.abc import Iterable
+from dataclasses import dataclass, field, replace
+
+
+class ConstraintError(ValueError):
+    """Rows that were to be stored break a required column or a primary key."""
 
 
 @dataclass(frozen=True)
@@ -8,7 +13,7 @@ class TableSpec:
     """A table's columns with their SQL types, its constraints, and its layout on disk.
 
     `time` names the column that dates a row. A `partitioned` table keeps each UTC date of that column
-    in folders of its own.
+    in folders of its own. `defaults` are the SQL values of columns that written rows lack altogether.
     """
 
     name: str
@@ -18,6 +23,7 @@ class TableSpec:
     time: str | None = None
     partitioned: bool = False
     file_format: str = "parquet"
+    defaults: dict[str, str] = field(default_factory=dict)
 
     @property
     def columns(self) -> list[str]:
@@ -27,6 +33,10 @@ class TableSpec:
     def ddl(self) -> str:
         return ", ".join(f"`{column}` {sql_type}" for column, sql_type in self.types.items())
 
+    def require_columns(self, columns: Iterable[str]) -> None:
+        if missing := set(self.required) - set(columns):
+            raise ConstraintError(f"{self.name} requires the columns {sorted(missing)}")
+
     def plus(self, **types: str) -> "TableSpec":
         """The same table with further columns."""
         return replace(self, types={**self.types, **types})
@@ -50,6 +60,7 @@ MARKET = TableSpec(
     key=("market_uid",),
     required=("market_uid", "vendor", "question", "created_at", "url"),
     time="created_at",
+    defaults={"status": "'open'"},
 )
 
 # Despite its name, volume_24h holds the volume of a single candle.
@@ -100,6 +111,9 @@ ARRIVAL = "struct<time: timestamp, id: bigint, pos: int>"
 STORED_MARKET = MARKET.plus(first_arrival=ARRIVAL, arrival=ARRIVAL)
 STORED_TICK = PRICE_TICK.plus(arrival=ARRIVAL)
 
+# Streamed candles wait here until their market is listed, because the listing may be delivered after them.
+WAITING_TICK = replace(STORED_TICK, name="waiting_tick")
+
 API_RESPONSE = TableSpec(
     "api_response",
     {

@@ -1,24 +1,26 @@
-"""The Spark session: the settings that the library depends on, and running jobs side by side."""
+"""The Spark session: the settings that suit the library, and running jobs side by side."""
 
 from collections import Counter
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from threading import Lock
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-REQUIRED_SETTINGS = {
-    # Adaptive execution is what spreads a hot join key, or a large date being written, over many tasks.
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    # A JSON key that is sent twice has its last value instead of spoiling the whole body.
-    "spark.sql.variant.allowDuplicateKeys": "true",
+# These hold only while the library writes files.
+WRITE_SETTINGS = {
     # Unlike the default INT96, this type has Parquet statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Nothing reads a write's shuffles afterwards. Spark would keep them until a garbage collection.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch of long texts is held several times over, in the JVM and in Python.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
 }
 
+# `build_session` applies these. A session that the caller brings is used as it is.
 DEFAULT_SETTINGS = {
     # Split the partition of a hot join key even where that costs a further shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -47,19 +49,6 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
-def configure(spark: SparkSession) -> SparkSession:
-    """Apply the required settings, and the default ones where the session has no value of its own."""
-    for name, value in REQUIRED_SETTINGS.items():
-        spark.conf.set(name, value)
-    defaults = dict(DEFAULT_SETTINGS)
-    if is_local(spark):
-        defaults |= dict.fromkeys(TASK_COUNT_SETTINGS, str(2 * spark.sparkContext.defaultParallelism))
-    for name, value in defaults.items():
-        if spark.conf.get(name, None) is None:
-            spark.conf.set(name, value)
-    return spark
-
-
 @contextmanager
 def using_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """Apply settings for one block. The session gets its own back when the last thread that uses them leaves."""
@@ -92,7 +81,18 @@ def build_session(settings: dict[str, str] | None = None) -> SparkSession:
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config(map=settings or {})
     )
-    return configure(builder.getOrCreate())
+    spark, defaults = builder.getOrCreate(), dict(DEFAULT_SETTINGS)
+    if is_local(spark):
+        defaults |= dict.fromkeys(TASK_COUNT_SETTINGS, str(2 * spark.sparkContext.defaultParallelism))
+    for name, value in defaults.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark
+
+
+def task_count(spark: SparkSession) -> int:
+    """How many tasks to ask for where few shuffled bytes cause much work, which adaptive execution cannot see."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def run_together(spark: SparkSession, *jobs: Callable[[], object]) -> None:
@@ -101,5 +101,5 @@ def run_together(spark: SparkSession, *jobs: Callable[[], object]) -> None:
     If any fails, the others still end before the error is raised.
     """
     with ThreadPoolExecutor(max_workers=len(jobs) or 1) as pool:
-        for started in [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]:
+        for started in [pool.submit(copy_context().run, inheritable_thread_target(spark)(job)) for job in jobs]:
             started.result()

@@ -2,11 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from oddspulse.functions.score import ScoreProfile
-from oddspulse.schemas import SCORE_PROFILE, TableSpec
-from oddspulse.session import configure
-
-MAX_PROFILES = 1_000
+from oddspulse.schemas import TableSpec
 
 
 def table_path(folder: str, spec: TableSpec) -> str:
@@ -16,7 +12,7 @@ def table_path(folder: str, spec: TableSpec) -> str:
 
 def read_files(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
     """The Parquet data at `path`, with the declared schema."""
-    return configure(spark).read.schema(spec.ddl).parquet(path)
+    return spark.read.schema(spec.ddl).parquet(path)
 
 
 def read_table(spark: SparkSession, folder: str, spec: TableSpec) -> DataFrame:
@@ -31,16 +27,7 @@ def read_tables(spark: SparkSession, folder: str, *specs: TableSpec) -> list[Dat
 
 def read_stream(spark: SparkSession, landing: str, spec: TableSpec, max_files: int | None = None) -> DataFrame:
     """The Parquet files that land in a folder as a stream, with at most `max_files` in one batch."""
-    reader = configure(spark).readStream.schema(spec.ddl)
+    reader = spark.readStream.schema(spec.ddl)
     if max_files is not None:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return reader.parquet(landing)
-
-
-def read_profiles(spark: SparkSession, folder: str) -> dict[str, ScoreProfile]:
-    """The usable score profiles by name. They are hand-kept settings, so a huge table is an error."""
-    rows = [row.asDict() for row in read_table(spark, folder, SCORE_PROFILE).take(MAX_PROFILES + 1)]
-    if len(rows) > MAX_PROFILES:
-        raise ValueError(f"compare at most {MAX_PROFILES} score profiles in one job")
-    profiles = {row.pop("profile_name"): ScoreProfile(**row) for row in rows}
-    return {name: profile for name, profile in profiles.items() if profile.usable}

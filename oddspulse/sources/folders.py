@@ -8,16 +8,17 @@ from pyspark.sql import SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def list_names(spark: SparkSession, path: str) -> list[str]:
-    """The sorted names inside a folder, or none if it does not exist."""
+    """The sorted names inside a folder that Spark's readers would see, or none if it does not exist."""
     file_system, location = _locate(spark, path)
     if not file_system.exists(location):
         return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+    names = (status.getPath().getName() for status in file_system.listStatus(location))
+    return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
 class NewFolder:
@@ -32,58 +33,49 @@ class NewFolder:
         self.path = f"{parent.rstrip('/')}/{self.name}"
         self._file_system, self._location = _locate(spark, self.path)
 
-    def remove(self) -> None:
-        self._file_system.delete(self._location, True)
+    def remove(self, inside: str = "") -> None:
+        """Remove the folder, or only a relative path inside it."""
+        if ".." in inside.split("/"):
+            raise ValueError(f"{inside} is not inside {self.path}")
+        self._file_system.delete(self._location.suffix(f"/{inside}"), True)
 
     def remove_at_exit(self) -> None:
         self._file_system.mkdirs(self._location)
         self._file_system.deleteOnExit(self._location)
 
-    def keep_only(self, names: set[str]) -> None:
-        """Remove the subfolders that are not named."""
-        for status in self._file_system.listStatus(self._location):
-            if status.getPath().getName() not in names and status.isDirectory():
-                self._file_system.delete(status.getPath(), True)
 
-
-class Bookmark:
-    """A small durable JSON value that changes in one step or not at all.
-
-    Every value goes to a new numbered file and the highest number counts. There is one writer.
-    """
+class JsonFile:
+    """A small JSON value in one file, whose content changes in one step or not at all. There is one writer."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._file_system, self._folder = _locate(spark, path)
+        self._spark = spark
+        self._file_system, self._location = _locate(spark, path)
+        if self._file_system.getUri().getScheme() == "file":
+            # A separate checksum file could not change in the same step.
+            self._file_system = self._file_system.getRawFileSystem()
 
     def get(self, default: Any = None) -> Any:
-        newest = self._newest_file()
-        if newest is None:
+        if not self._file_system.exists(self._location):
             return default
-        stream = self._file_system.open(newest)
+        stream = self._file_system.open(self._location)
         try:
             return json.loads(bytes(stream.readAllBytes()))
         finally:
             stream.close()
 
     def set(self, value: Any) -> None:
-        newest = self._newest_file()
-        number = 0 if newest is None else int(newest.getName().removesuffix(".json")) + 1
-        draft = self._folder.suffix(f"/draft-{uuid.uuid4().hex}")
+        draft = self._location.getParent().suffix(f"/_draft-{uuid.uuid4().hex}")
         stream = self._file_system.create(draft, False)
         try:
             stream.write(json.dumps(value).encode())
         finally:
             stream.close()
-        if not self._file_system.rename(draft, self._folder.suffix(f"/{number:012d}.json")):
-            raise OSError(f"another writer has changed {self._folder.toString()}")
-
-    def outdated_names(self) -> list[str]:
-        """The files that hold earlier values."""
-        return [status.getPath().getName() for status in self._files_in_order()][:-1]
-
-    def _files_in_order(self):
-        return self._file_system.globStatus(self._folder.suffix("/*.json")) or []
-
-    def _newest_file(self):
-        files = self._files_in_order()
-        return files[-1].getPath() if files else None
+        if self._file_system.getUri().getScheme() == "file":
+            if not self._file_system.rename(draft, self._location):
+                raise OSError(f"cannot write {self._location.toString()}")
+            return
+        hadoop = self._spark._jvm.org.apache.hadoop.fs
+        options = self._spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+        options[0] = hadoop.Options.Rename.OVERWRITE
+        context = hadoop.FileContext.getFileContext(self._file_system.getUri(), self._file_system.getConf())
+        context.rename(draft, self._location, options)

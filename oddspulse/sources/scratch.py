@@ -6,15 +6,15 @@ size when it decides whether to broadcast them.
 
 import tempfile
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from oddspulse.session import is_local, using_settings
+from oddspulse.session import WRITE_SETTINGS, is_local, using_settings
 from oddspulse.sources.folders import NewFolder
 
-# Nothing reads a step's shuffles once it is written. Spark would keep them until a garbage collection.
-RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -35,13 +35,16 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once and cut their lineage. The copy lasts until the application ends."""
+    """Compute `rows` once and cut their lineage. The copy lasts as long as the `scratch_scope` or the application."""
+    scope = _scope.get()
+    if scope is not None:
+        return scope.enter_context(staged(rows))
     return _write_and_read(rows, scratch_path(rows.sparkSession, "step"))
 
 
 @contextmanager
 def staged(rows: DataFrame) -> Iterator[DataFrame]:
-    """Like `materialize`, but the copy ends with the block, so that long-lived jobs leave nothing."""
+    """Like `materialize`, but the copy ends with the block."""
     folder = NewFolder(rows.sparkSession, shared_folder(rows.sparkSession), "step")
     try:
         yield _write_and_read(rows, folder.path)
@@ -49,7 +52,18 @@ def staged(rows: DataFrame) -> Iterator[DataFrame]:
         folder.remove()
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Whatever is materialised within the block ends with it, so that long-lived jobs leave nothing."""
+    with ExitStack() as copies:
+        outer = _scope.set(copies)
+        try:
+            yield
+        finally:
+            _scope.reset(outer)
+
+
 def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
-    with using_settings(rows.sparkSession, RELEASE_SHUFFLES):
+    with using_settings(rows.sparkSession, WRITE_SETTINGS):
         rows.write.mode("append").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

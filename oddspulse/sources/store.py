@@ -5,9 +5,9 @@ from functools import partial
 from pyspark.sql import SparkSession
 
 from oddspulse.schemas import STORED_MARKET, STORED_TICK, TREND_SCORE, TREND_SIGNAL, TableSpec
-from oddspulse.session import configure, run_together
+from oddspulse.session import run_together
 from oddspulse.sources.files import read_table
-from oddspulse.sources.folders import Bookmark, list_names
+from oddspulse.sources.folders import JsonFile, list_names
 from oddspulse.sources.scratch import scratch_path
 from oddspulse.sources.table import Table
 
@@ -16,7 +16,7 @@ class Store:
     """The tables under one folder. A table that was never written reads as empty."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.spark = configure(spark)
+        self.spark = spark
         self.path = path.rstrip("/")
         self._tables: dict[str, Table] = {}
         self.markets = self.table(STORED_MARKET)
@@ -34,9 +34,9 @@ class Store:
         """Where a job keeps how far it has come."""
         return f"{self.path}/_progress/{job}"
 
-    def bookmark(self, job: str) -> Bookmark:
-        """A durable value in a job's progress folder."""
-        return Bookmark(self.spark, self.progress_path(job))
+    def bookmark(self, job: str) -> JsonFile:
+        """A durable value that says how far a job has come."""
+        return JsonFile(self.spark, f"{self.progress_path(job)}.json")
 
     def reclaim(self) -> None:
         """Remove the files that were written through this object and are no longer part of a table."""
@@ -44,7 +44,7 @@ class Store:
             table.reclaim()
 
     def obsolete_locations(self) -> list[str]:
-        """Folders that no table needs any more. Those of earlier jobs are the store owner's to delete."""
+        """Folders and files that no table needs any more. Those of earlier jobs are the store owner's to delete."""
         names = [name for name in list_names(self.spark, self.path) if not name.startswith("_")]
         tables = [Table(self.spark, f"{self.path}/{name}", TableSpec(name, {})) for name in names]
         return [location for table in tables if table.exists() for location in table.obsolete_locations()]

@@ -11,22 +11,17 @@ from pyspark.sql.streaming import DataStreamWriter
 from oddspulse.functions.score import STANDARD, ScoreProfile
 from oddspulse.functions.time import from_micros
 from oddspulse.operators.integrity import flag_unknown_markets
-from oddspulse.operators.merge import last_per_key
-from oddspulse.operators.payloads import DEFAULT_VENDOR, FETCH_ORDER, Vendor, checked_candles
+from oddspulse.operators.merge import arrived_in_response
+from oddspulse.operators.payloads import DEFAULT_VENDOR, Vendor, checked_candles
 from oddspulse.plans.ingest import ingest_listings, store_candles
 from oddspulse.plans.scoring import compute_run, replace_run
-from oddspulse.schemas import MEASURES, PRICE_TICK, TableSpec
+from oddspulse.plans.writes import delete_matching, upsert_ticks
+from oddspulse.schemas import WAITING_TICK
+from oddspulse.session import run_together
 from oddspulse.sources.scratch import staged
 from oddspulse.sources.store import Store
 from oddspulse.streaming.runner import into_store
 
-# Candles wait here until their market is listed, because the listing may be delivered after them.
-WAITING_TICK = TableSpec(
-    "waiting_tick",
-    {**PRICE_TICK.types, "fetched_at": "timestamp", "response_id": "bigint", "pos": "int"},
-    key=PRICE_TICK.key,
-)
-
 
 def stream_markets(responses: DataFrame, store: Store, vendor: Vendor = DEFAULT_VENDOR) -> DataStreamWriter:
     """Keep the market table current from the listings in a stream of responses."""
@@ -63,10 +58,24 @@ def stream_scores(
 
 def _ingest_batch(store: Store, responses: DataFrame, vendor: Vendor) -> None:
     ingest_listings(store, responses, vendor)
-    waiting = store.table(WAITING_TICK)
-    candles = checked_candles(responses, vendor).unionByName(waiting.read(), allowMissingColumns=True)
+    _admit_waiting(store)
     unlisted = F.col("reason").eqNullSafe("unknown_market")
-    with staged(flag_unknown_markets(candles, store.markets.read())) as checked:
-        # Candles stop waiting only once they are stored, so a failure in between loses none.
-        store_candles(store, checked.where(~unlisted))
-        waiting.overwrite(last_per_key(checked.where(unlisted), PRICE_TICK.key, FETCH_ORDER, MEASURES))
+    with staged(flag_unknown_markets(checked_candles(responses, vendor), store.markets.read())) as checked:
+        run_together(
+            store.spark,
+            lambda: store_candles(store, checked.where(~unlisted)),
+            lambda: store.table(WAITING_TICK).append(arrived_in_response(checked.where(unlisted))),
+        )
+
+
+def _admit_waiting(store: Store) -> None:
+    """Store the waiting candles whose market is listed by now. They are read only if the set of markets has changed."""
+    waiting, bookmark = store.table(WAITING_TICK), store.bookmark(WAITING_TICK.name)
+    known = store.markets.read().select("market_uid")
+    summary = list(known.agg(F.count("*"), F.bit_xor(F.xxhash64("market_uid"))).first())
+    if summary != bookmark.get() and waiting.paths():
+        with staged(waiting.read().join(known, "market_uid", "semi")) as admitted:
+            # Candles stop waiting only once they are stored, so a failure in between loses none.
+            if upsert_ticks(store.ticks, admitted):
+                delete_matching(waiting, admitted.select("market_uid").distinct())
+    bookmark.set(summary)

@@ -41,7 +41,8 @@ FETCH_COVERAGE = TableSpec(
 def stream_poll_health(responses: DataFrame, store: Store) -> DataStreamWriter:
     """Keep the half-hourly response counts. Spark's state store holds the counts and the ids seen."""
     health = store.table(POLL_HEALTH)
-    return into_store(poll_health(responses), store, "poll_health", health.overwrite).outputMode("complete")
+    writer = into_store(poll_health(responses), store, "poll_health", lambda counts, _: health.overwrite(counts))
+    return writer.outputMode("complete")
 
 
 def stream_fetch_coverage(responses: DataFrame, store: Store, vendor: Vendor = DEFAULT_VENDOR) -> DataStreamWriter:

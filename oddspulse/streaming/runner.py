@@ -7,7 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from oddspulse.schemas import TableSpec
 from oddspulse.sources.files import read_stream
-from oddspulse.sources.scratch import scratch_path
+from oddspulse.sources.scratch import scratch_path, scratch_scope
 from oddspulse.sources.store import Store
 
 StreamJob = Callable[[DataFrame, Store], DataStreamWriter]
@@ -18,11 +18,13 @@ def into_store(stream: DataFrame, store: Store, job: str, apply: Callable[[DataF
 
     After a failure Spark delivers the last batch again, so `apply` must be safe to repeat. Replaced files
     are removed one batch later, which gives readers of the earlier version time to finish.
+    Intermediate results end with their batch.
     """
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         store.reclaim()
-        apply(batch, batch_id)
+        with scratch_scope():
+            apply(batch, batch_id)
 
     return stream.writeStream.foreachBatch(apply_batch).option("checkpointLocation", store.progress_path(job))
 

@@ -1,24 +1,39 @@
-"""Streams over score rows.
-
-Both jobs add each batch to a running state. The state table is published together with the batch's id,
-so a batch that Spark delivers again after a failure is not counted twice.
-"""
+"""The live daily rollup and the alerts, from the runs that a store announces or from any stream of score rows."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from oddspulse.operators.rollups import AVERAGED, TOTAL_TYPES, add_up, daily_totals, means
+from oddspulse.functions.time import DAY, floor_time
+from oddspulse.operators.merge import Winner
+from oddspulse.operators.rollups import AVERAGED, TOTAL_TYPES, add_up, daily_totals, means, run_totals
 from oddspulse.operators.trends import alert_states, alert_trail
-from oddspulse.plans.writes import insert_absent
+from oddspulse.plans.feed import announced_runs
+from oddspulse.plans.writes import insert_absent, upsert
 from oddspulse.schemas import TableSpec
+from oddspulse.session import run_together
 from oddspulse.sources.scratch import staged
 from oddspulse.sources.store import Store
+from oddspulse.sources.table import distinct_dates
 from oddspulse.streaming.runner import into_store
 
 LIVE_CATEGORY_DAILY = TableSpec(
     "live_category_daily",
-    {"day": "timestamp", "category": "string", **TOTAL_TYPES, **{f"avg_{column}": "double" for column in AVERAGED}},
+    {
+        "day": "timestamp",
+        "category": "string",
+        **TOTAL_TYPES,
+        **{f"avg_{column}": "double" for column in AVERAGED},
+        "last_batch": "bigint",
+    },
     key=("day", "category"),
+    time="day",
+)
+RUN_TOTALS = TableSpec(
+    "run_totals",
+    {"run_at": "timestamp", "category": "string", **TOTAL_TYPES},
+    key=("run_at", "category"),
+    time="run_at",
 )
 ALERT_STATE = TableSpec(
     "alert_state",
@@ -34,15 +49,40 @@ SCORE_ALERT = TableSpec(
 )
 
 
+def follow_runs(store: Store) -> DataStreamWriter:
+    """Keep the live rollup and the alerts current from the runs that the store's own jobs write.
+
+    The rollup is added up from one row of totals per run and category. A run that is announced again
+    replaces its own totals, and scores that expire later take nothing back.
+    """
+    totals, rollup = store.table(RUN_TOTALS), store.table(LIVE_CATEGORY_DAILY)
+
+    def roll_up(scores: DataFrame) -> None:
+        with staged(run_totals(scores, store.markets.read())) as fresh:
+            totals.overwrite(totals.read().join(fresh.select("run_at"), "run_at", "anti").unionByName(fresh))
+        rollup.overwrite(add_up(totals.read().withColumn("day", floor_time("run_at", DAY))).select("*", *means()))
+
+    def apply(batch: DataFrame, _: int) -> None:
+        with staged(batch) as runs:
+            scores = store.scores.read(distinct_dates(runs, "run_at")).join(runs, "run_at", "semi")
+            with staged(scores.select("market_uid", "run_at", *AVERAGED)) as scores:
+                run_together(store.spark, lambda: roll_up(scores), lambda: _raise_alerts(store, scores))
+
+    return into_store(announced_runs(store), store, "follow_runs", apply)
+
+
 def stream_category_daily(scores: DataFrame, store: Store) -> DataStreamWriter:
-    """Keep the daily category means current, the running day included, using the store's markets."""
+    """Keep the daily category means current, the running day included, using the store's markets.
+
+    The rows say which batch they last took in, so one that is delivered again after a failure counts once.
+    """
     rollup = store.table(LIVE_CATEGORY_DAILY)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        if rollup.note() != batch_id:
+        if rollup.read().where(F.col("last_batch") == batch_id).isEmpty():
             added = daily_totals(batch, store.markets.read())
             totals = add_up(rollup.read().select(*added.columns).union(added))
-            rollup.overwrite(totals.select("*", *means()), batch_id)
+            rollup.overwrite(totals.select("*", *means(), F.lit(batch_id).alias("last_batch")))
 
     return into_store(scores, store, "category_daily", apply)
 
@@ -53,12 +93,13 @@ def stream_alerts(scores: DataFrame, store: Store) -> DataStreamWriter:
     Batches must come in the order of their runs, and a run that is delivered again is ignored. The order
     within a batch does not matter.
     """
-    states, alerts = store.table(ALERT_STATE), store.table(SCORE_ALERT)
+    return into_store(scores, store, "alerts", lambda batch, _: _raise_alerts(store, batch))
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        if states.note() != batch_id:
-            with staged(alert_trail(states.read(), batch)) as trail:
-                insert_absent(alerts, trail.where("raised"))
-                states.overwrite(alert_states(trail), batch_id)
 
-    return into_store(scores, store, "alerts", apply)
+def _raise_alerts(store: Store, scores: DataFrame) -> None:
+    """Follow the markets in `scores` from their states. Alerts are written first, so a failure loses none."""
+    states = store.table(ALERT_STATE)
+    touched = states.read().join(scores.select("market_uid"), "market_uid", "semi")
+    with staged(alert_trail(touched, scores)) as trail:
+        insert_absent(store.table(SCORE_ALERT), trail.where("raised"))
+        upsert(states, alert_states(trail), Winner(("run_at", "hot", "alert_number")))

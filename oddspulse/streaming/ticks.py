@@ -7,8 +7,8 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from oddspulse.functions.time import nearby_dates, on_dates
 from oddspulse.operators.catalog import sliding_category_volume
-from oddspulse.operators.merge import arrived_as_update, last_per_key
-from oddspulse.plans.writes import upsert_ticks
+from oddspulse.operators.merge import Winner, arrived_as_update
+from oddspulse.plans.writes import upsert, upsert_ticks
 from oddspulse.schemas import MEASURES, PRICE_TICK, STORED_TICK, TICK_UPDATE, TableSpec
 from oddspulse.sources.store import Store
 from oddspulse.streaming.runner import into_store
@@ -28,8 +28,7 @@ def stream_quotes(updates: DataFrame, store: Store) -> DataStreamWriter:
     quotes = store.table(CURRENT_QUOTE)
 
     def apply(batch: DataFrame, _: int) -> None:
-        candidates = quotes.read().unionByName(batch)
-        quotes.overwrite(last_per_key(candidates, CURRENT_QUOTE.key, ("ts", "received_at", "update_id"), MEASURES))
+        upsert(quotes, batch, Winner(("ts", "received_at", "update_id", *MEASURES)))
 
     return into_store(updates.dropna(subset=list(PRICE_TICK.key)), store, "quotes", apply)
 

@@ -1,11 +1,13 @@
 """A store is filled, changed and asked through the command line."""
 
 import json
+import os
 import shutil
 
 import pytest
 
 from oddspulse.cli import main
+from oddspulse.streaming.scores import LIVE_CATEGORY_DAILY
 from oddspulse.streaming.ticks import CURRENT_QUOTE
 from tests.support import at, data_files, rows
 
@@ -21,10 +23,12 @@ def run(store, capsys):
     return command
 
 
-def test_from_responses_to_answers(spark, run, sample_tables):
+def test_from_responses_to_answers(spark, run, store, sample_tables):
     run("init")
     run("cycle", f"{sample_tables}/api_response.parquet", *AT_NOW)
     run("maintain", "--now", "2024-02-01T01:00")
+    run("follow")
+    assert rows(store.table(LIVE_CATEGORY_DAILY).read().groupBy().sum("score_count")) == [(store.scores.read().count(),)]
 
     leaders = [json.loads(line) for line in run("top", "-n", "3")]
     assert [leader["rank"] for leader in leaders] == [1, 2, 3]
@@ -37,6 +41,7 @@ def test_from_responses_to_answers(spark, run, sample_tables):
 
 
 def test_a_store_still_reads_after_its_obsolete_folders_are_deleted(spark, run, store, sample_tables):
+    run("load-markets", f"{sample_tables}/market.parquet")
     run("init", "--load", sample_tables)
     loaded = store.ticks.read().count()
     run("update-markets", f"{sample_tables}/market_update.parquet")
@@ -47,8 +52,7 @@ def test_a_store_still_reads_after_its_obsolete_folders_are_deleted(spark, run,
     assert loaded < updated > remaining
 
     for location in run("obsolete"):
-        if not location.endswith(".json"):
-            shutil.rmtree(location)
+        (shutil.rmtree if os.path.isdir(location) else os.remove)(location)
     assert store.ticks.read().count() == remaining
     assert len(data_files(store.ticks.path)) == len(store.ticks.read().inputFiles())
 

@@ -223,3 +223,67 @@ def test_an_export_keeps_awkward_values_and_replaces_the_one_before(spark, store
     assert_same(read_back, [(question, at(1e-9), NAN, INF, -INF)])
     (line,) = (line for file in data_files(table.path) for line in Path(file).read_bytes().splitlines())
     assert list(json.loads(line)) == exports.RANKING.columns
+
+
+LATER_JOBS = {
+    "retention": lambda store: maintenance.apply_retention(store, NOW),
+    "compaction": lambda store: maintenance.compact_aged(store, NOW),
+    "maintenance": lambda store: maintenance.run_maintenance(store, NOW),
+    "deletion": lambda store: maintenance.delete_markets(store, frame(store.spark, MARKET_REMOVAL, [market("a")])),
+    "export": lambda store: exports.export_ranking(store, store.scores.read(), store.markets.read()).obsolete_locations(),
+}
+
+
+@pytest.mark.parametrize("job", LATER_JOBS)
+def test_a_later_job_names_exactly_what_the_owner_can_delete(spark, store, job):
+    ticks = [tick("a", -91 * 24), tick("a", -8 * 24), tick("b", -8 * 24), tick("b", 0)]
+    load(store, market=[market("a"), market("b")], price_tick=ticks, trend_score=[score("b", 0, 1.0)])
+    exports.export_ranking(store, store.scores.read(), store.markets.read())
+    earlier_files = data_files(store.path)
+    left = LATER_JOBS[job](Store(spark, store.path))
+
+    def below(locations) -> set[str]:
+        return {file for file in data_files(store.path) if file.startswith(tuple(locations))}
+
+    pointers = Path(store.path).glob("*/_current.json")
+    current = [f"{file.parent}/{path}" for file in pointers for path in json.loads(file.read_text())["paths"]]
+    assert left and earlier_files <= data_files(store.path)
+    assert below(left) == data_files(store.path) - below(current)
+
+
+def test_an_absent_status_is_open_and_a_null_one_stays_null(spark, store):
+    deliveries = [
+        frame(spark, MARKET, [market("null", status=None)]),
+        frame(spark, MARKET, [market("absent")]).select("url", "created_at", "question", "vendor", "market_uid"),
+    ]
+    for delivery in [*deliveries, deliveries[1]]:
+        loading.load_markets(store, delivery)
+    loaded = rows(store.markets.read(), "market_uid", "status", "category")
+    assert_same(loaded, [("null", None, "sports"), ("absent", "open", None)])
+    with pytest.raises(loading.ConstraintError, match="url"):
+        loading.load_markets(store, deliveries[0].drop("url"))
+
+
+def test_stored_momentum_reaches_the_newest_run_without_rereading_settled_days(store):
+    load(store, market=[market("a")], trend_score=[score("a", -30, 10.0), score("a", -1, 20.0)])
+    rollups.refresh_rollups(store, NOW)
+    store.scores.drop_dates([at(-30).date()])
+    load(store, trend_score=[score("a", 0, 60.0)])
+    on_disk = data_files(store.path)
+    served = rows(rollups.stored_momentum(store, NOW.date()), "date", "momentum_7d")
+    assert served == [(NOW.date(), 30.0), (at(-1).date(), 15.0), (at(-30).date(), 10.0)]
+    assert data_files(store.path) == on_disk
+    with pytest.raises(ValueError, match="between 1 and 90"):
+        rollups.stored_momentum(store, NOW.date(), days=91)
+
+
+def test_a_refused_tick_is_not_retried_and_a_stopped_run_is_repeated(spark, store, fail_once):
+    markets = frame(spark, MARKET_UPDATE, [update(1, 0, market("early")), update(2, 1, market("late"))])
+    ticks = frame(spark, TICK_UPDATE, [update(1, 0, tick("early", 0)), update(2, 0, tick("late", 0))])
+    fail_once(PRICE_TICK.name)
+    with pytest.raises(InterruptedError):
+        cycle.score_after_updates(store, markets, ticks, NOW)
+    for hours in (0, 1):
+        cycle.score_after_updates(Store(spark, store.path), markets, ticks, at(hours))
+    assert store.markets.read().count() == 2
+    assert_same(rows(store.scores.read(), "market_uid", "run_at"), [("early", NOW), ("early", at(1))])

@@ -9,7 +9,7 @@ from oddspulse.schemas import MARKET, MARKET_REMOVAL, PRICE_TICK, TICK_UPDATE
 from oddspulse.sources.store import Store
 from tests.support import NOW, assert_same, at, frame, market, rows, tick, update
 
-HOURS = {"busy": [-2200, -500, -100, -30, -20, -1], "woken": [-500, -300, -2], "quiet": [-400], "ancient": [-2200]}
+HOURS = {"busy": [-2200, -500, -100, -30, -20, -1, 30], "woken": [-500, -300, -2], "quiet": [-400], "ancient": [-2200]}
 
 
 @pytest.fixture

@@ -140,6 +140,12 @@ def test_topics_separate_themes_and_every_score_counts(spark):
     }
 
 
+def test_a_large_vocabulary_leaves_no_question_without_a_topic(spark):
+    asked = [market(f"m{number}", question=f"term{number // 3} own{number}") for number in range(3 * 5_100)]
+    assigned = topics.assign_topics(frame(spark, MARKET, asked), topics=3)
+    assert rows(assigned.groupBy(assigned["topic_id"] == topics.NO_TOPIC).count()) == [(False, len(asked))]
+
+
 def test_topics_predict_the_categories_that_they_never_saw(spark, large_tables):
     markets = read_table(spark, large_tables, MARKET)
     counts = topics.assign_topics(markets).join(markets, "market_uid").groupBy("topic_id", "category").count().dropna()

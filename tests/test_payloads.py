@@ -44,6 +44,8 @@ def test_listing_entries(spark):
     cases = [
         ({"id": "b"}, {**bare, "url": "https://poly.example/market/b", "vendor": "poly"}),
         ({"id": 7, "question": "", "title": "T"}, {"market_uid": "poly_7", "question": "T"}),
+        ({"id": 10**42 + 1, "question": f'"id": {10**42}}}'}, {"question": f'"id": {10**42}}}'}),
+        *(({"id": id_}, {"market_uid": f"poly_{id_}"}) for id_ in (10**37 + 1, 10**38 + 1, 10**42 + 1, 10**42 + 2)),
         ({"id": 1, "category": ""}, {"category": None}),
         ({"id": "", "question": 12, "url": " "}, {"market_uid": "poly_", "question": "12", "url": " ", "reason": None}),
         ({"id": 1, "category": "SOCIÉTÉ ", "status": "OPEN "}, {"category": "société ", "status": "open "}),

@@ -53,6 +53,7 @@ QUERIES_WITH_SQL = [
     (scoring.backfill_missed_runs, scoring_sql.BACKFILLED_RUNS),
     (scoring.run_cycle, scoring_sql.RUN_AFTER_INGEST),
     (scoring.replay_cycles, scoring_sql.REPLAYED_RUNS),
+    (scoring.score_incrementally, scoring_sql.RUNS_BETWEEN_UPDATES),
     (serving.top_trends, serving_sql.TOP_TRENDS),
     (serving.top_trends_in_category, serving_sql.TOP_POLITICS_TRENDS),
     (serving.category_daily, serving_sql.CATEGORY_DAILY),
@@ -110,6 +111,7 @@ QUERIES_WITH_SQL = [
     (streams.stream_category_volume, streams_sql.SLIDING_CATEGORY_VOLUME),
     (streams.stream_poll_health, streams_sql.POLL_HEALTH),
     (streams.stream_fetch_coverage, streams_sql.FETCH_COVERAGE),
+    (streams.follow_store_runs, streams_sql.FOLLOWED_ROLLUP),
 ]
 
 # These force the plans that large data would get, in a time zone that is far from UTC.

@@ -1,22 +1,34 @@
 """Written tables: what they read, what they leave alone, and what they remove."""
 
+import json
 from datetime import UTC, datetime
+from pathlib import Path
 from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
 
-from oddspulse.schemas import PRICE_TICK
+from oddspulse.operators import ordered
+from oddspulse.operators.merge import arrived_as_update
+from oddspulse.operators.ranking import with_rank
+from oddspulse.plans.writes import upsert_markets, upsert_ticks
+from oddspulse.schemas import MARKET_UPDATE, PRICE_TICK, TICK_UPDATE, TREND_SCORE
+from oddspulse.sources.files import read_table
 from oddspulse.sources.scratch import materialize, shared_folder, staged
 from oddspulse.sources.store import Store
-from oddspulse.sources.table import ConcurrentWriteError
-from tests.support import NOW, at, data_files, frame, rows, tick
+from tests.support import NOW, at, data_files, frame, market, rows, score, tick, update
+
+BARE_CLUSTER = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
 
 
 def ticks_at(spark, *hours: float, uid: str = "a"):
     return frame(spark, PRICE_TICK, [tick(uid, hour) for hour in hours])
 
 
+def deliver(table, number: int, *ticks: dict) -> None:
+    upsert_ticks(table, arrived_as_update(frame(table.spark, TICK_UPDATE, [update(number, 0, row) for row in ticks])))
+
+
 def test_a_table_that_was_never_written_is_empty(store):
     assert not store.ticks.exists()
     assert store.ticks.read().select(*PRICE_TICK.columns).dtypes == list(PRICE_TICK.types.items())
@@ -58,17 +70,51 @@ def test_a_write_that_stops_changes_nothing(spark, store, fail_once):
     assert len(store.obsolete_locations()) == 1
 
 
-def test_a_write_does_not_undo_one_that_overtook_it(spark, store, monkeypatch):
-    write = store.ticks._write
+def test_an_upsert_writes_only_what_changes(spark, store, settings):
+    settings({"spark.sql.files.maxRecordsPerFile": "2"})
+    store.ticks.append(ticks_at(spark, 0, 1, 2, 3, 4, 5))
+    loaded = set(store.ticks.read().inputFiles())
+    assert len(loaded) == 3
+
+    deliver(store.ticks, 1, tick("a", 6))
+    appended = set(store.ticks.read().inputFiles())
+    assert loaded < appended and spark.read.parquet(*appended - loaded).count() == 1
+
+    deliver(store.ticks, 3, tick("a", 2, price=0.9))
+    corrected = set(store.ticks.read().inputFiles())
+    assert len(appended - corrected) == 1 and spark.read.parquet(*corrected - appended).count() == 2
+
+    on_disk = data_files(store.path)
+    deliver(store.ticks, 3, tick("a", 2, price=0.9))
+    deliver(store.ticks, 2, tick("a", 2, price=0.1))
+    assert data_files(store.path) == on_disk
+    assert rows(store.ticks.read().orderBy("ts"), "price") == [(0.5,), (0.5,), (0.9,), *[(0.5,)] * 4]
+
 
-    def overtaken(*args):
-        Store(spark, store.path).ticks.append(ticks_at(spark, 0))
-        return write(*args)
+def test_repeated_markets_write_nothing(spark, store):
+    incoming = arrived_as_update(frame(spark, MARKET_UPDATE, [update(1, 0, market("a", category=None))]))
+    upsert_markets(store.markets, incoming)
+    on_disk = data_files(store.path)
+    upsert_markets(store.markets, incoming)
+    assert data_files(store.path) == on_disk and store.markets.read().count() == 1
 
-    monkeypatch.setattr(store.ticks, "_write", overtaken)
-    with pytest.raises(ConcurrentWriteError):
-        store.ticks.append(ticks_at(spark, 1))
-    assert rows(store.ticks.read(), "ts") == [(NOW,)]
+
+def test_a_plain_reader_needs_only_the_pointer(spark, store):
+    store.ticks.append(ticks_at(spark, -30, 0))
+    deliver(Store(spark, store.path).ticks, 1, tick("a", 0, price=0.1), tick("a", 1, price=0.2))
+    deliver(Store(spark, store.path).ticks, 2, tick("a", 0, price=0.3))
+    folder = Path(store.path, "price_tick")
+    (pointer,) = folder.rglob("*.json")
+    plain = spark.read.parquet(*(str(folder / path) for path in json.loads(pointer.read_text())["paths"]))
+    assert rows(plain.orderBy("ts"), "price") == [(0.5,), (0.3,), (0.2,)]
+
+
+def test_reading_and_writing_leave_the_callers_session_as_it_is(spark, sample_tables, tmp_path):
+    own = spark.newSession()
+    own.conf.set("spark.sql.parquet.outputTimestampType", "INT96")
+    before = dict(own.conf.getAll)
+    Store(own, str(tmp_path)).ticks.append(materialize(read_table(own, sample_tables, PRICE_TICK).limit(5)))
+    assert dict(own.conf.getAll) == before
 
 
 def test_compaction_sorts_and_compresses_a_date_once(spark, store):
@@ -96,7 +142,7 @@ def test_only_the_files_of_the_same_job_are_removed(spark, store):
     assert data_files(store.path) == earlier_files
     assert rows(later_job.ticks.read(), "ts") == [(NOW,)]
     obsolete = [location.rpartition("/")[2] for location in later_job.obsolete_locations()]
-    assert obsolete == ["000000000000.json", "000000000001.json", "event_date=2024-01-29"]
+    assert obsolete == ["event_date=2024-01-29"]
 
 
 def test_intermediate_results_go_to_the_shared_folder(spark):
@@ -108,6 +154,11 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
 
 
 def test_a_cluster_has_to_name_its_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+        shared_folder(BARE_CLUSTER)
+
+
+def test_ranking_asks_for_the_shared_folder_whatever_the_size(spark, monkeypatch, either_plan):
+    monkeypatch.setattr(ordered, "shared_folder", lambda _: shared_folder(BARE_CLUSTER))
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        with_rank(frame(spark, TREND_SCORE, [score(f"m{number}", 0, 50.0) for number in range(20)]))

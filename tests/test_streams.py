@@ -5,13 +5,18 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from oddspulse.functions.time import instant
+from oddspulse.operators.ordered import SLICE_ROWS_SETTING
+from oddspulse.operators.ranking import with_rank
+from oddspulse.plans import loading, maintenance, scoring
 from oddspulse.queries import ingestion_sql, streams_sql
 from oddspulse.schemas import API_RESPONSE, MARKET, PRICE_TICK, TICK_UPDATE, TREND_SCORE
+from oddspulse.session import run_together
+from oddspulse.sources import scratch
 from oddspulse.sources.files import read_stream, read_table
 from oddspulse.sources.store import Store, scratch_copy
 from oddspulse.streaming import ingest, polling, scores, ticks
-from oddspulse.streaming.runner import drain, replay
-from tests.support import assert_same, at, candles, frame, listing, millis, rows, run_sql, score
+from oddspulse.streaming.runner import drain, into_store, replay
+from tests.support import assert_same, at, candles, frame, listing, market, millis, rows, run_sql, score, tick
 
 
 def assert_holds(result, sql: str, folder: str) -> None:
@@ -89,3 +94,52 @@ def test_candles_wait_for_their_listing_and_a_late_listing_replaces_the_run(spar
     replay(ingest.stream_scores, store, API_RESPONSE, [frame(spark, API_RESPONSE, records) for records in deliveries])
     assert rows(store.signals.read(), "market_uid") == rows(store.scores.read(), "market_uid") == [("poly_b",)]
     assert store.table(ingest.WAITING_TICK).read().isEmpty()
+
+
+def test_waiting_candles_are_left_alone_until_a_market_is_new(spark, store, monkeypatch):
+    waiting, reads = store.table(ingest.WAITING_TICK), []
+    monkeypatch.setattr(waiting, "read_paths", lambda *args: reads.append(args))
+    polls = [[listing(n, n, [{"id": "a"}]), candles(10 + n, n, "never", [{"t": millis(n)}])] for n in range(2)]
+    replay(ingest.stream_ticks, store, API_RESPONSE, [frame(spark, API_RESPONSE, poll) for poll in polls])
+    assert not reads and len(waiting.paths()) == 2
+    maintenance.apply_retention(store, at(91 * 24))
+    assert not waiting.paths()
+
+
+def test_a_followed_run_counts_once_however_often_it_is_written_or_delivered(spark, store, fail_once):
+    tables = {
+        MARKET.name: frame(spark, MARKET, [market("a"), market("b")]),
+        PRICE_TICK.name: frame(spark, PRICE_TICK, [tick("a", -30, volume=1.0), tick("a", 0)]),
+        TREND_SCORE.name: frame(spark, TREND_SCORE, [score("a", -200 * 24, 80.0), score("a", -1, 50.0)]),
+    }
+    drain(scores.follow_runs(store))
+    loading.create_store(store, tables)
+    scoring.score_store(store, at(0))
+    fail_once(scores.ALERT_STATE.name)
+    with pytest.raises(StreamingQueryException):
+        drain(scores.follow_runs(store))
+    drain(scores.follow_runs(store))
+
+    maintenance.run_maintenance(store, at(0))
+    store.ticks.append(frame(spark, PRICE_TICK, [tick("b", -30, volume=1.0), tick("b", 0)]))
+    scoring.score_store(store, at(0))
+    drain(scores.follow_runs(Store(spark, store.path)))
+    live = rows(store.table(scores.LIVE_CATEGORY_DAILY).read(), "day", "score_count", "avg_trend_score")
+    assert_same(live, [(at(-200 * 24), 1, 80.0), (at(-24), 1, 50.0), (at(0), 2, 100.0)])
+    alerts = rows(store.table(scores.SCORE_ALERT).read(), "market_uid", "alert_number")
+    assert_same(alerts, [("a", 1), ("a", 2), ("b", 1)])
+
+
+def test_twenty_batches_with_sliced_groups_leave_no_intermediate_results(spark, store, tmp_path, settings, monkeypatch):
+    settings({SLICE_ROWS_SETTING: "3"})
+    shared, landing, during = tmp_path / "shared", str(tmp_path / "landing"), []
+    monkeypatch.setattr(scratch, "shared_folder", lambda _: str(shared))
+    runs = frame(spark, TREND_SCORE, [score(f"m{number}", 0, 50.0) for number in range(200)])
+    runs.coalesce(1).write.option("maxRecordsPerFile", 10).parquet(landing)
+
+    def rank(batch, _) -> None:
+        run_together(spark, lambda: with_rank(batch))
+        during.append(len(list(shared.glob("step-*"))))
+
+    drain(into_store(read_stream(spark, landing, TREND_SCORE, max_files=1), store, "ranks", rank))
+    assert during == [1] * 20 and not list(shared.glob("step-*"))
