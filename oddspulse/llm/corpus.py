@@ -52,11 +52,6 @@ def without_keys(docs: DataFrame, unwanted: DataFrame, *content: Column) -> Data
     return keyed_rows(docs, *content).join(unwanted.select(KEY), KEY, "left_anti").select("row.*")
 
 
-def task_count(spark: SparkSession) -> int:
-    """How many tasks to ask for where few shuffled bytes cause much work, which adaptive execution cannot see."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 class _WithCode:
     def __init__(self, value: Any):
         self.value = value

@@ -19,10 +19,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from oddspulse.llm.arrays import Words, text_chunks
-from oddspulse.llm.corpus import KEY, document_key, keyed_rows, share, task_count, text_or_empty
+from oddspulse.llm.corpus import KEY, document_key, keyed_rows, share, text_or_empty
 from oddspulse.llm.passages import PLACE, SOURCE, links_to_sources, recurring_passages
 from oddspulse.llm.suffix_automaton import SuffixAutomaton
 from oddspulse.operators.joins import lookup
+from oddspulse.session import task_count
 from oddspulse.sources.scratch import materialize, staged
 
 MIN_WORDS = 20
