@@ -1,13 +1,15 @@
 """Markets whose hourly price changes point the same way, by cosine similarity.
 
 Random hyperplanes (Charikar, 2002) hash each market into one bucket per band, and only markets that share
-a bucket are compared. The buckets multiply with the number of markets, and the bands are chosen so that a
-pair right at the threshold is still found with the requested probability. Similarities are exact.
+a bucket are compared, by a 32-byte signature of further hyperplanes. The vectors are joined only to the pairs
+that survive, so similarities are exact. The buckets multiply with the number of markets, and the bands are
+chosen so that a pair right at the threshold is still found with the requested probability.
 """
 
 import math
 from collections.abc import Iterator
 from datetime import datetime
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -21,8 +23,13 @@ from oddspulse.sources.scratch import materialize
 WEEK_HOURS = 168
 MIN_MOVES = 24
 MIN_BITS = 3
+# With few markets there are few pairs, so that one missed pair would weigh heavily, and bands cost little.
+MIN_BANDS = 16
 TYPICAL_BUCKET = 1_024
 MAX_BLOCK = 2_048
+SIGNATURE_BITS = 256
+# The signatures may lose this share of the pairs that the recall allows to be lost.
+SIGNATURE_LOSS = 0.1
 
 
 def hourly_moves(ticks: DataFrame, start: datetime, hours: int) -> DataFrame:
@@ -49,7 +56,7 @@ def comoving_markets(
     end: datetime,
     hours: int = WEEK_HOURS,
     threshold: float = 0.7,
-    recall: float = 0.99,
+    recall: float = 0.95,
     max_block: int = MAX_BLOCK,
 ) -> DataFrame:
     """Pairs of markets whose price changes over the `hours` before `end` have at least this cosine."""
@@ -57,27 +64,43 @@ def comoving_markets(
         raise ValueError("threshold and recall must lie between 0 and 1")
     moves = materialize(hourly_moves(ticks, as_utc(end) - hours * HOUR, hours))
     bits = max(MIN_BITS, (moves.count() // TYPICAL_BUCKET).bit_length())
-    same_bucket = (1 - math.acos(threshold) / math.pi) ** bits
-    bands = math.ceil(math.log1p(-recall) / math.log1p(-same_bucket))
-    hashed = materialize(_hashed_directions(moves, hours, bands, bits))
-    members = hashed.select("market_uid", "direction", F.posexplode("buckets").alias("band", "bucket"))
-    return _compare_blocks(_block_pairs(members, max_block), threshold)
+    split, signature_recall = math.acos(threshold) / math.pi, 1 - SIGNATURE_LOSS * (1 - recall)
+    bands = math.ceil(math.log1p(-recall / signature_recall) / math.log1p(-((1 - split) ** bits)))
+    hashed = materialize(_hashed_directions(moves, hours, max(bands, MIN_BANDS), bits))
+    members = hashed.select("market_uid", "signature", F.posexplode("buckets").alias("band", "bucket"))
+    candidates = _compare_blocks(_block_pairs(members, max_block), _most_differing_bits(split, signature_recall))
+    for side in "ab":
+        directions = hashed.select("market_uid", "direction").toDF(f"market_{side}", side)
+        candidates = candidates.join(directions, f"market_{side}")
+    cosine = F.aggregate(F.zip_with("a", "b", lambda a, b: a * b), F.lit(0.0), lambda so_far, term: so_far + term)
+    pairs = candidates.select("market_a", "market_b", F.least(cosine, F.lit(1.0)).alias("similarity"))
+    return pairs.where(F.col("similarity") >= threshold)
+
+
+def _most_differing_bits(split: float, probability: float) -> int:
+    """In at most so many bits two signatures differ with this probability, if each does with probability `split`."""
+    bits = SIGNATURE_BITS
+    chances = (math.comb(bits, count) * split**count * (1 - split) ** (bits - count) for count in range(bits))
+    return sum(so_far < probability for so_far in accumulate(chances))
 
 
 def _hashed_directions(moves: DataFrame, hours: int, bands: int, bits: int) -> DataFrame:
-    """Each market's unit vector of changes as packed doubles, and its bucket in every band."""
+    """Each market's unit vector of changes, its signature, and its bucket in every band."""
 
     def hash_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         planes = np.random.default_rng(seed=0).standard_normal((bands, hours, bits))
+        signing = np.random.default_rng(seed=1).standard_normal((hours, SIGNATURE_BITS))
         for batch in filter(len, batches):
             vectors = np.zeros((len(batch), hours))
             owners = np.repeat(np.arange(len(batch)), batch["hours"].map(len))
             vectors[owners, np.concatenate(batch["hours"].tolist())] = np.concatenate(batch["changes"].tolist())
             vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
             buckets = np.column_stack([(vectors @ band > 0) @ (1 << np.arange(bits)) for band in planes])
-            yield batch[["market_uid"]].assign(direction=[v.tobytes() for v in vectors], buckets=list(buckets))
+            signatures = [packed.tobytes() for packed in np.packbits(vectors @ signing > 0, axis=1)]
+            yield batch[["market_uid"]].assign(direction=list(vectors), signature=signatures, buckets=list(buckets))
 
-    return moves.mapInPandas(hash_batches, "market_uid string, direction binary, buckets array<bigint>")
+    columns = "market_uid string, direction array<double>, signature binary, buckets array<bigint>"
+    return moves.mapInPandas(hash_batches, columns)
 
 
 def _block_pairs(members: DataFrame, max_block: int) -> DataFrame:
@@ -93,22 +116,22 @@ def _block_pairs(members: DataFrame, max_block: int) -> DataFrame:
     )
 
 
-def _compare_blocks(members: DataFrame, threshold: float) -> DataFrame:
-    """One matrix product per pair of blocks. Only pairs that reach the threshold become rows, once each."""
+def _compare_blocks(members: DataFrame, most_differing: int) -> DataFrame:
+    """One matrix product per pair of blocks. Only pairs with close signatures become rows, once each."""
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
-        vectors = np.frombuffer(b"".join(group["direction"])).reshape(len(group), -1)
+        bits = np.unpackbits(np.frombuffer(b"".join(group["signature"]), np.uint8)).reshape(len(group), -1)
+        signs = 2 * bits.astype(np.float32) - 1
         left, right = (np.flatnonzero(group["block"] == group[side]) for side in ("low_block", "high_block"))
-        cosines = vectors[left] @ vectors[right].T
-        rows, columns = np.nonzero(cosines >= threshold)
+        rows, columns = np.nonzero(signs[left] @ signs[right].T >= SIGNATURE_BITS - 2 * most_differing)
         uids = group["market_uid"].to_numpy()
-        pairs = {"one": uids[left[rows]], "other": uids[right[columns]], "similarity": cosines[rows, columns]}
+        pairs = pd.DataFrame({"one": uids[left[rows]], "other": uids[right[columns]]})
         # Within a single block, each pair is in the product twice and each market meets itself.
-        return pd.DataFrame(pairs)[(rows < columns) | (not np.array_equal(left, right))]
+        return pairs[(rows < columns) | (not np.array_equal(left, right))]
 
     return (
         members.groupBy("band", "bucket", "low_block", "high_block")
-        .applyInPandas(compare, "one string, other string, similarity double")
-        .groupBy(F.least("one", "other").alias("market_a"), F.greatest("one", "other").alias("market_b"))
-        .agg(F.least(F.max("similarity"), F.lit(1.0)).alias("similarity"))
+        .applyInPandas(compare, "one string, other string")
+        .select(F.least("one", "other").alias("market_a"), F.greatest("one", "other").alias("market_b"))
+        .distinct()
     )

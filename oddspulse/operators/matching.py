@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from oddspulse.functions.text import word_set
 from oddspulse.operators.components import connected_components
 from oddspulse.operators.joins import lookup
+from oddspulse.session import task_count
 from oddspulse.sources.scratch import materialize
 
 NEARLY_EQUAL = Fraction(4, 5)
@@ -35,7 +36,7 @@ def similar_questions(markets: DataFrame, threshold: Fraction = NEARLY_EQUAL) ->
     questions, sets = _word_sets(markets)
     different = _verified(_candidates(_signatures(sets, threshold), threshold), sets, threshold)
     equal = sets.where("copies > 1").select("id", "id", F.lit(1.0))
-    return _market_pairs(different.union(equal), questions.join(sets, "words"))
+    return _market_pairs(different.union(equal), questions.join(sets, "words"), sets)
 
 
 def related_groups(markets: DataFrame, threshold: Fraction = NEARLY_EQUAL) -> DataFrame:
@@ -77,18 +78,25 @@ def _word_sets(markets: DataFrame) -> tuple[DataFrame, DataFrame]:
     return questions, materialize(sets.withColumn("id", F.monotonically_increasing_id()).where(F.size("words") > 0))
 
 
-def _market_pairs(set_pairs: DataFrame, members: DataFrame) -> DataFrame:
-    """Expand pairs of word sets to pairs of markets. The copies on one side are split into parts."""
-    # A fixed number, because adaptive execution would size the tasks by their tiny input.
-    tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    part = F.pmod(F.xxhash64("market_uid"), F.ceil(F.col("copies") / COPIES_PER_PART))
-    members = materialize(members.select("id", part.alias("part"), "market_uid"))
-    ones, others = members.drop("part").toDF("a", "one"), members.toDF("b", "part", "other")
+def _market_pairs(set_pairs: DataFrame, members: DataFrame, sets: DataFrame) -> DataFrame:
+    """Expand pairs of word sets to pairs of markets.
+
+    The copies on both sides are split into parts, and rows are dealt out anew before each step that multiplies them.
+    """
+    tasks, parts = task_count(members.sparkSession), F.ceil(F.col("copies") / COPIES_PER_PART)
+    by_part = members.groupBy("id", F.pmod(F.xxhash64("market_uid"), parts).alias("part"))
+    uids = materialize(by_part.agg(F.collect_list("market_uid").alias("uids")))
+    pairs = set_pairs
+    for side in "ab":
+        pairs = pairs.join(sets.select("id", parts).toDF(side, f"parts_{side}"), side)
+    for side in "ab":
+        pairs = pairs.withColumn(f"part_{side}", F.explode(F.sequence(F.lit(0), F.col(f"parts_{side}") - 1)))
+        keys = [side, f"part_{side}"]
+        pairs = pairs.repartition(tasks, *keys).join(uids.toDF(*keys, f"uids_{side}"), keys)
     return (
-        set_pairs.join(others.select("b", "part").distinct(), "b")
-        .join(ones, "a")
-        .repartition(tasks, "b", "part")
-        .join(others, ["b", "part"])
+        pairs.repartition(tasks, "a", "part_a", "b", "part_b")
+        .withColumn("one", F.explode("uids_a"))
+        .withColumn("other", F.explode("uids_b"))
         .where("a != b OR one < other")
         .select(F.least("one", "other").alias("market_a"), F.greatest("one", "other").alias("market_b"), "similarity")
     )

@@ -10,10 +10,11 @@ from oddspulse.operators.ordered import as_of
 from oddspulse.operators.ranking import with_rank
 from oddspulse.operators.serving import DEFAULT_DAYS, DEFAULT_TOP, MAX_DAYS, MAX_TOP, SEARCH_LIMIT
 from oddspulse.schemas import DELTAS
+from oddspulse.session import task_count
 from oddspulse.sources.scratch import materialize
 
 ROUTES = ("top", "momentum", "timeline", "search", "health")
-TIMELINE_SALTS = 16
+REQUESTS_PER_PART = 20
 ANCHOR_LENGTH = 3
 MAX_BROADCAST_BYTES = 16 << 20
 
@@ -75,13 +76,16 @@ def answer_momentum(requests: DataFrame, index: DataFrame) -> DataFrame:
 def answer_timeline(requests: DataFrame, scores: DataFrame) -> DataFrame:
     """The score history that existed at the time of each valid timeline request.
 
-    A popular market is hot on both sides, so its history is spread over several join keys.
+    The requests for a popular market are split into parts, and each part gets its own copy of that market's
+    history, which retention bounds. A market with few requests is not copied.
     """
-    salts = F.explode(F.sequence(F.lit(0), F.lit(TIMELINE_SALTS - 1))).alias("salt")
-    asked = _valid(requests, "timeline").select("request_id", "market_uid", "requested_at", salts)
+    asked = materialize(_valid(requests, "timeline").select("request_id", "market_uid", "requested_at"))
+    parts = materialize(asked.groupBy("market_uid").agg(F.ceil(F.count("*") / REQUESTS_PER_PART).alias("parts")))
+    dealt = asked.join(parts, "market_uid").withColumn("part", F.pmod(F.xxhash64("request_id"), "parts"))
+    copies = scores.join(parts, "market_uid").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
     return (
-        scores.withColumn("salt", F.pmod(F.hash("run_at"), TIMELINE_SALTS))
-        .join(asked, ["market_uid", "salt"])
+        dealt.repartition(task_count(requests.sparkSession), "market_uid", "part")
+        .join(copies.hint("merge"), ["market_uid", "part"])
         .where(F.col("run_at") <= F.col("requested_at"))
         .select("request_id", "market_uid", F.col("run_at").alias("timestamp"), "trend_score", *DELTAS)
     )

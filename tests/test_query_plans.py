@@ -1,17 +1,20 @@
 """The shapes of plan that the jobs depend on at scale."""
 
+from dataclasses import asdict
+
 import pytest
 from pyspark.sql import functions as F
 
-from oddspulse.operators import integrity, scoring
+from oddspulse.functions.score import STANDARD
+from oddspulse.operators import integrity, requests, scoring
 from oddspulse.operators.joins import lookup
 from oddspulse.operators.ordered import SLICE_ROWS_SETTING
 from oddspulse.queries import ingestion, serving, ticks, trends, tuning
 from oddspulse.queries import scoring as scoring_queries
-from oddspulse.schemas import MARKET, PRICE_TICK
+from oddspulse.schemas import MARKET, PRICE_TICK, READ_REQUEST, SCORE_PROFILE, TREND_SCORE
 from oddspulse.sources.files import read_table
 from oddspulse.sources.scratch import materialize
-from tests.support import NOW
+from tests.support import NOW, frame, market, rows, score, tick
 
 # With these, a few thousand rows count as too large to broadcast and a few hundred as a hot key.
 EVERYTHING_IS_LARGE = {
@@ -80,9 +83,9 @@ def test_no_product_of_tables_and_no_python(spark, sample_tables, either_plan, p
 @pytest.mark.parametrize(
     "join",
     [
-        lambda rows, _: lookup(rows, rows.groupBy("market_uid").count(), "market_uid"),
+        lambda facts, _: lookup(facts, facts.groupBy("market_uid").count(), "market_uid"),
         integrity.orphans,
-        lambda rows, markets: integrity.flag_unknown_markets(rows.withColumn("reason", F.lit(None)), markets),
+        lambda facts, markets: integrity.flag_unknown_markets(facts.withColumn("reason", F.lit(None)), markets),
         lambda rows, markets: scoring.rolling_volume_scores(markets, rows, NOW),
     ],
     ids=["lookup", "orphans", "unknown markets", "rolling volume scores"],
@@ -92,3 +95,17 @@ def test_the_join_of_a_hot_market_is_split(spark, sample_tables, settings, plan_
     hot = F.when(F.pmod(F.hash("ts"), 3) > 0, "poly_100000").otherwise(F.col("market_uid"))
     skewed = materialize(read_table(spark, sample_tables, PRICE_TICK).withColumn("market_uid", hot).repartition(8))
     assert "skew=true" in plan_of(join(skewed, read_table(spark, sample_tables, MARKET)))
+
+
+def test_the_timelines_of_a_popular_market_come_from_many_tasks(spark):
+    log = [{"request_id": n, "requested_at": NOW, "route": "timeline", "market_uid": "hot"} for n in range(2_000)]
+    history = frame(spark, TREND_SCORE, [score("hot", -hours, 50.0) for hours in range(10)])
+    answers = requests.answer_timeline(frame(spark, READ_REQUEST, log), history)
+    per_task = [count for _, count in rows(answers.groupBy(F.spark_partition_id()).count())]
+    assert sum(per_task) == 20_000 and max(per_task) < sum(per_task) / 3
+
+
+def test_any_number_of_profiles_can_be_compared(spark):
+    profiles = frame(spark, SCORE_PROFILE, [{"profile_name": f"p{n}", **asdict(STANDARD)} for n in range(1_001)])
+    swept = scoring.profile_sweep(frame(spark, MARKET, [market("a")]), frame(spark, PRICE_TICK, [tick("a", 0)]), NOW, profiles)
+    assert rows(swept.groupBy("rank").count()) == [(1, 1_001)]
