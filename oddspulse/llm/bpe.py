@@ -3,9 +3,12 @@
 A corpus has far fewer distinct words than words, so each is encoded once and its ids are joined back
 to its positions. That join is as skewed as language is. The frequent words, a bounded number, are
 therefore broadcast, and only the occurrences of the others are shuffled.
+
+Decoding is a broadcast hash join of the ids with the table of pieces. It runs on the flattened id lists of
+each Arrow batch, because a Spark row for every token would cost several times as much as all the rest.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -13,30 +16,38 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
 
-from oddspulse.llm.arrays import hash_spans, list_array, offsets_of, string_bytes, text_chunks
+from oddspulse.llm.arrays import binary_array, hash_spans, list_array, offsets_of, string_bytes, text_chunks
 from oddspulse.llm.corpus import KEY, document_key, share, text_or_empty
-from oddspulse.llm.vocabularies import ByteLevelVocabulary, load_vocabulary
+from oddspulse.llm.vocabularies import load_vocabulary
 from oddspulse.operators.joins import lookup
 from oddspulse.sources.scratch import materialize, staged
 
 BROADCAST_WORDS = 1_000_000
 BROADCAST_WORD_BYTES = 24
-BATCH_BYTES = 2 << 20
+COUNTED_AT_ONCE = 2 << 20
+UNPACKED_AT_ONCE = 1 << 19
+FORMS = {"ids": "array<int>", "packed_ids": "binary", "decoded": "string"}
+
 
+def encode_texts(
+    docs: DataFrame, tokenizer_file: str, forms: Sequence[str] = ("ids",), broadcast_words: int = BROADCAST_WORDS
+) -> DataFrame:
+    """For each row of `docs`: doc_id and the tokens that the file's own library gives its whole text.
 
-def encode_texts(docs: DataFrame, tokenizer_file: str, broadcast_words: int = BROADCAST_WORDS) -> DataFrame:
-    """For each row of `docs`: doc_id and the token `ids` that the file's own library gives its whole text.
+    `forms` chooses the columns: the list of `ids`, `packed_ids` as little-endian 32-bit numbers, and the
+    text that the ids are `decoded` to, as by `decode_ids` but without another pass.
 
     No begin or end token is added. Null and empty texts have no ids, and bytes that are not UTF-8 count
     as U+FFFD. Every row gets its own text's ids, whatever its id and however often it is repeated. Other
     columns are ignored. `broadcast_words` changes only the plan.
     """
     spark = docs.sparkSession
+    schema = ", ".join(["doc_id bigint", *(f"{form} {FORMS[form]}" for form in forms)])
     vocabulary = share(spark, load_vocabulary(tokenizer_file))
+    pieces = _piece_table(spark, tokenizer_file) if "decoded" in forms else None
     text = F.make_valid_utf8(text_or_empty()).alias("text")
     texts = docs.select(F.col("doc_id").cast("bigint"), *document_key(), text)
     with staged(word_table(texts, vocabulary)) as table:
@@ -47,7 +58,8 @@ def encode_texts(docs: DataFrame, tokenizer_file: str, broadcast_words: int = BR
     per_document = rare.groupBy(*KEY).agg(in_order.alias("rare"))
 
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in text_chunks(_unpacked(batches), BATCH_BYTES):
+        convert = {"ids": lambda ids: ids, "packed_ids": _as_bytes, "decoded": lambda ids: _decoded(ids, pieces.value)}
+        for chunk in text_chunks(_decompressed(batches)):
             words, occurrences, offsets = vocabulary.value.distinct_words(chunk["text"])
             placed = chunk["rare"].flatten()
             positions = np.repeat(offsets[:-1], chunk["rare"].value_lengths().fill_null(0).to_numpy())
@@ -56,35 +68,30 @@ def encode_texts(docs: DataFrame, tokenizer_file: str, broadcast_words: int = BR
             known = frequent.value.ids_of(words)
             by_word = pa.concat_arrays([known, placed.field("ids").cast(known.type)]).take(sources)
             ids = list_array(by_word.flatten(), offsets_of(by_word.value_lengths().to_numpy())[offsets])
-            yield pa.record_batch([chunk["doc_id"], ids], ["doc_id", "ids"])
+            yield pa.record_batch([chunk["doc_id"], *(convert[form](ids) for form in forms)], ["doc_id", *forms])
 
-    return lookup(_packed(texts), per_document, KEY, "left").mapInArrow(assemble, "doc_id bigint, ids array<int>")
+    return lookup(_compressed(texts), per_document, KEY, "left").mapInArrow(assemble, schema)
 
 
 def decode_ids(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
-    """The rows with their `ids` replaced by the `decoded` text, special tokens included. Nothing is shuffled.
+    """The rows with the text that their `ids` are `decoded` to, special tokens included. Nothing is shuffled.
 
     As in the tokenizers library, unknown ids are skipped and bytes that are not UTF-8 become U+FFFD.
     Null and empty lists give an empty text. An existing column `decoded` is replaced.
     """
-    vocabulary = load_vocabulary(tokenizer_file)
-    if not isinstance(vocabulary, ByteLevelVocabulary):
-        raise ValueError("only byte-level vocabularies can be decoded")
-    others = encoded.withColumn("decoded", F.lit("")).select(F.struct("*").dropFields("ids").alias("row"), "ids")
-    tokens = others.select("row", F.posexplode_outer("ids").alias("position", "id"))
-    # A broadcast join keeps the order of its other side, so a text's pieces still follow one another.
-    pieces = tokens.join(F.broadcast(encoded.sparkSession.createDataFrame(vocabulary.pieces)), "id", "left")
-    opening = F.when(F.coalesce("position", F.lit(0)) == 0, F.col("row"))
-    stream = pieces.select(opening.alias("row"), F.coalesce("piece", F.lit(b"")).alias("piece"))
-    joined = stream.mapInArrow(_concatenate, StructType([stream.schema["row"]]).add("text", StringType()))
-    return joined.select(F.col("row").withField("decoded", F.col("text")).alias("row")).select("row.*")
+    pieces = _piece_table(encoded.sparkSession, tokenizer_file)
+
+    def decode(ids: pa.Array) -> pa.Array:
+        return _decoded(ids, pieces.value)
+
+    return encoded.withColumn("decoded", F.arrow_udf(decode, "string")(F.col("ids").try_cast("array<int>")))
 
 
 def word_table(texts: DataFrame, vocabulary: Broadcast) -> DataFrame:
     """Each distinct `word` of the texts with its number of `occurrences` and its token `ids`."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in text_chunks(batches, 2 * BATCH_BYTES):
+        for chunk in text_chunks(batches, COUNTED_AT_ONCE):
             counted = vocabulary.value.split(chunk["text"])[0].value_counts()
             yield pa.record_batch(counted.flatten(), ["word", "occurrences"])
 
@@ -135,7 +142,7 @@ def _rare_words(texts: DataFrame, vocabulary: Broadcast, frequent: Broadcast) ->
     """Each occurrence of a word that is not broadcast: its document's key, its `position` and the `word`."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in text_chunks(batches, BATCH_BYTES):
+        for chunk in text_chunks(batches):
             words, occurrences, offsets = vocabulary.value.distinct_words(chunk["text"])
             rare = np.flatnonzero(frequent.value.rows_of(words).is_null().to_numpy(zero_copy_only=False)[occurrences])
             owners = np.searchsorted(offsets, rare, "right") - 1
@@ -146,7 +153,7 @@ def _rare_words(texts: DataFrame, vocabulary: Broadcast, frequent: Broadcast) ->
     return texts.drop("doc_id").mapInArrow(find, "rank bigint, digest bigint, position int, word binary")
 
 
-def _packed(texts: DataFrame) -> DataFrame:
+def _compressed(texts: DataFrame) -> DataFrame:
     """The rows with each text compressed, which halves what the shuffle's own fast codec would move."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -158,32 +165,28 @@ def _packed(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(pack, "doc_id bigint, rank bigint, digest bigint, packed binary")
 
 
-def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _decompressed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     decompress = zstandard.ZstdDecompressor().decompress
-    for chunk in text_chunks(batches, BATCH_BYTES, "packed"):
+    for chunk in text_chunks(batches, UNPACKED_AT_ONCE, "packed"):
         texts = pa.array(map(decompress, chunk["packed"].to_pylist()), pa.large_binary())
         yield chunk.drop_columns("packed").append_column("text", texts)
 
 
-def _concatenate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Join the pieces from each `row` that is not null up to the next."""
-    rows, texts = [], []
-
-    def finished(count: int) -> pa.RecordBatch:
-        opened = pa.concat_arrays(rows)
-        decoded = pa.array([text.decode(errors="replace") for text in texts[:count]], pa.string())
-        rows[:], texts[:] = [opened[count:]], texts[count:]
-        return pa.record_batch([opened[:count], decoded], ["row", "text"])
-
-    for batch in batches:
-        data, offsets = string_bytes(batch["piece"])
-        openings = pc.indices_nonzero(batch["row"].is_valid()).to_numpy()
-        cuts = [*offsets[openings].tolist(), len(data)]
-        if texts:
-            texts[-1] += data[: cuts[0]].data
-        texts += [bytearray(data[start:end].data) for start, end in zip(cuts, cuts[1:])]
-        rows.append(batch["row"].take(openings))
-        if len(texts) > 1:
-            yield finished(len(texts) - 1)
-    if texts:
-        yield finished(1)
+def _as_bytes(ids: pa.ListArray) -> pa.Array:
+    return binary_array(ids.flatten().to_numpy().astype("<u4"), 4 * offsets_of(ids.value_lengths().to_numpy()))
+
+
+def _piece_table(spark: SparkSession, tokenizer_file: str) -> Broadcast:
+    """The rows (id, piece), which the vocabulary bounds."""
+    pieces = load_vocabulary(tokenizer_file).pieces
+    if pieces is None:
+        raise ValueError("only byte-level vocabularies can be decoded")
+    return share(spark, pieces)
+
+
+def _decoded(ids: pa.ListArray, pieces: pa.Table) -> pa.Array:
+    """Join every id with its piece, and cut the pieces' bytes where the lists end."""
+    joined = pieces["piece"].combine_chunks().take(pc.index_in(ids.flatten(), pieces["id"])).fill_null(b"")
+    data, offsets = string_bytes(joined)
+    texts = binary_array(data, offsets[offsets_of(ids.value_lengths().fill_null(0).to_numpy())])
+    return pa.array([text.decode(errors="replace") for text in texts.to_pylist()], pa.string())

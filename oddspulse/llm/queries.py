@@ -1,12 +1,9 @@
 """Ready-made queries that apply each operator to a whole table of a folder and report on every row."""
 
-import hashlib
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from oddspulse.llm.bpe import decode_ids, encode_texts
+from oddspulse.llm.bpe import encode_texts
 from oddspulse.llm.chat import ChatTemplate
 from oddspulse.llm.corpus import read_corpus_table, text_or_empty, words_of
 from oddspulse.llm.decontamination import contamination_report
@@ -103,14 +100,9 @@ def token_counts(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = N
 def bpe_round_trip(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's number of byte-level tokens, and digests of its ids and of the text that they decode to."""
     path = tokenizer_path(BYTE_TOKENIZER, tokenizer_dir)
-    encoded = encode_texts(read_corpus_table(spark, sf_dir, "documents"), path).withColumns(
-        {"n_tokens": F.size("ids").cast("bigint"), "ids_sha256": F.arrow_udf(_ids_digest, "string")("ids")}
+    return encode_texts(read_corpus_table(spark, sf_dir, "documents"), path, ("packed_ids", "decoded")).select(
+        "doc_id",
+        F.expr("octet_length(packed_ids) div 4").alias("n_tokens"),
+        F.sha2("packed_ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
-    decoded = decode_ids(encoded, path)
-    return decoded.select("doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
-
-
-def _ids_digest(lists: pa.Array) -> pa.Array:
-    """The SHA-256 of each list of ids as little-endian 32-bit numbers."""
-    ids, offsets = lists.values.to_numpy().astype("<i4", copy=False), lists.offsets.to_pylist()
-    return pa.array([hashlib.sha256(ids[start:end]).hexdigest() for start, end in zip(offsets, offsets[1:])], pa.string())

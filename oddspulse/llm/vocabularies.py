@@ -37,6 +37,7 @@ class Vocabulary(ABC):
     """Cuts texts into words across which nothing merges, and encodes such words."""
 
     merges: MergeTable
+    pieces: pa.Table | None = None
 
     @abstractmethod
     def split(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
