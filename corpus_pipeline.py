@@ -8,7 +8,7 @@ rows; an empty corpus gives an empty result.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from oddspulse.llm.bpe import decode_ids, encode_texts
+from oddspulse.llm.bpe import encode_texts
 from oddspulse.llm.corpus import read_corpus_table
 from oddspulse.llm.decontamination import drop_contaminated
 from oddspulse.llm.quality import drop_low_quality
@@ -41,10 +41,8 @@ def remove_benchmark_items(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's doc_id, token_ids and n_tokens, and as `text` what those ids decode to."""
-    path = tokenizer_path(BYTE_TOKENIZER)
-    decoded = decode_ids(encode_texts(docs, path).withColumn("token_ids", F.col("ids")), path)
-    n_tokens = F.size("token_ids").cast("bigint")
-    return decoded.select("doc_id", "token_ids", n_tokens.alias("n_tokens"), F.col("decoded").alias("text"))
+    encoded = encode_texts(docs, tokenizer_path(BYTE_TOKENIZER), ("ids", "decoded")).toDF("doc_id", "token_ids", "text")
+    return encoded.select("doc_id", "token_ids", F.size("token_ids").cast("bigint").alias("n_tokens"), "text")
 
 
 STAGES = [
