@@ -6,7 +6,7 @@ if its tokens keep one order and it nests in valid classes. Whatever text no val
 slot, and the slot that gets the most prose holds the article.
 """
 
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from itertools import takewhile
@@ -88,14 +88,18 @@ def deduce_template(frequent: Iterable[Token]) -> SiteTemplate:
     slots = _best_slots(elements, varying)
 
     def is_insert(text: Token) -> bool:
-        owner, is_slot = elements[text.parent], text.container in slots
-        if 2 * text.pages <= tokens[ROOT_ROLE].pages or is_slot and 2 * varying[text.container] < whole[text.container]:
+        owner = around = elements[text.parent]
+        while around.token != ROOT_ROLE and not varying.get(around.token):
+            around = elements[around.parent]
+        if owner.tag == "h1" or 2 * text.pages <= around.pages or 2 * varying[around.token] < whole[around.token]:
             return False
-        if owner.tag in HEADINGS and varying[text.container]:
+        if text.container != around.token:
+            return text.pages >= OWN_ELEMENT_PAGES
+        if owner.tag in HEADINGS:
             return False
-        if text.vector == owner.vector or not varying[text.container]:
+        if text.vector == owner.vector:
             return text.pages >= OWN_ELEMENT_PAGES
-        return text.vector == elements[text.container].vector and text.pages >= PARAGRAPH_PAGES
+        return text.vector == around.vector and text.pages >= PARAGRAPH_PAGES
 
     return SiteTemplate(slots, frozenset(t.token for t in texts), frozenset(t.token for t in texts if is_insert(t)))
 
@@ -116,20 +120,17 @@ def main_text(page: Page, template: SiteTemplate) -> str:
 
 
 def _nested_classes(tokens: Mapping[int, Token]) -> Iterator[Token]:
-    """The tokens of the valid classes, from the outermost class inwards."""
-    classes = defaultdict(list)
+    """The tokens that keep the order of their class and nest in others that do, from the outermost inwards."""
+    placed, last_of_class = {ROOT_ROLE}, {}
     for token in sorted(tokens.values(), key=lambda token: (-token.pages, token.earliest, token.token)):
-        classes[token.pages, token.vector].append(token)
-    placed = {ROOT_ROLE}
-    for members in classes.values():
-        last = None
-        for token in members:
-            in_order = last is None or last.earliest < token.earliest and last.latest < token.latest
-            # A role is bound to its parent wherever it stands, but a text out of order is data.
-            if token.parent in placed and (in_order or token.tag):
-                placed.add(token.token)
-                last = token if in_order else last
-                yield token
+        last = last_of_class.get(own_class := (token.pages, token.vector))
+        in_order = last is None or last.earliest < token.earliest and last.latest < token.latest
+        if in_order:
+            last_of_class[own_class] = token
+        # A role is bound to its parent wherever it stands, but a text out of order is data.
+        if token.parent in placed and (in_order or token.tag):
+            placed.add(token.token)
+            yield token
 
 
 def _slot_weights(elements: Mapping[int, Token], explained: Iterable[Token]) -> dict[int, int]:
