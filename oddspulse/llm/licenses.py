@@ -1,14 +1,15 @@
 """Licence scanning with a positional index of rare words.
 
-A first pass counts in how many documents each licence word occurs. The index posts the two highest-IDF
-words of every key phrase with their positions in their template. Each indexed word in a document votes
-for the position at which that template would start. Where both words of a phrase agree, all of the
-template's key phrases are verified. The index is part of the plan, so the scan shuffles nothing.
+A first pass counts in how many documents each licence word occurs. For every template, the index posts the
+two highest-IDF words of its rarest key phrase with their positions. Each indexed word in a document votes for
+the position at which its template would start, and where both agree, all key phrases are verified. As those
+are mandatory, the index misses nothing. It is part of the plan, so the scan shuffles nothing.
 """
 
 import json
 from collections import defaultdict
 from collections.abc import Sequence
+from itertools import starmap
 from math import log1p
 from string import ascii_lowercase, ascii_uppercase
 
@@ -20,7 +21,7 @@ from oddspulse.llm.corpus import text_or_empty, words_of
 from oddspulse.llm.expressions import let, positions, total
 from oddspulse.llm.license_templates import LICENSE_WORD, MENTIONS, NOTICES, Template
 
-POSTINGS = "map<string, array<struct<template: int, phrase: int, position: int>>>"
+POSTINGS = "map<string, array<struct<template: int, position: int>>>"
 TEMPLATES = """array<struct<
     label: string, slack: int, length: int,
     phrases: array<struct<position: int, length: int, words: string>>,
@@ -76,13 +77,16 @@ def _inverse_frequencies(docs: DataFrame, templates: Sequence[Template]) -> dict
 
 
 def _postings(templates: Sequence[Template], idf: dict[str, float]) -> dict[str, list[dict]]:
-    """Two postings for each key phrase: its two rarest words, or its only word twice."""
+    """Two postings for each template. A key phrase of one word gives that word twice."""
+
+    def rarest_two(start: int, phrase: list[str]) -> list[tuple[int, str]]:
+        return (sorted(enumerate(phrase, start), key=lambda placed: -idf[placed[1]]) * 2)[:2]
+
     postings = defaultdict(list)
     for number, template in enumerate(templates):
-        for start, phrase in template.key_phrases:
-            by_rarity = sorted(enumerate(phrase, start), key=lambda placed: -idf[placed[1]])
-            for position, word in (by_rarity * 2)[:2]:
-                postings[word].append({"template": number, "phrase": start, "position": position})
+        pairs = starmap(rarest_two, template.key_phrases)
+        for position, word in max(pairs, key=lambda pair: sum(idf[word] for _, word in set(pair))):
+            postings[word].append({"template": number, "position": position})
     return postings
 
 
@@ -105,13 +109,12 @@ def _described(templates: Sequence[Template], idf: dict[str, float]) -> Column:
 
 
 def _candidates(words: Column, postings: dict[str, list[dict]]) -> Column:
-    """The distinct (origin, template) on which both postings of some key phrase agree."""
+    """The distinct (origin, template) on which both postings of the template agree."""
     index = F.from_json(F.lit(json.dumps(postings)), POSTINGS)
 
     def votes_of(at: Column) -> Column:
         def vote(posting: Column) -> Column:
-            start = F.struct((at - posting["position"]).alias("origin"), posting["template"].alias("template"))
-            return F.struct(start.alias("start"), posting["phrase"].alias("phrase"))
+            return F.struct((at - posting["position"]).alias("origin"), posting["template"].alias("template"))
 
         return F.transform(index[words[at]], vote)
 
@@ -119,7 +122,7 @@ def _candidates(words: Column, postings: dict[str, list[dict]]) -> Column:
         return F.filter(votes, lambda vote, index: vote == F.get(votes, index - 1))
 
     indexed = F.filter(positions(words), lambda at: words[at].isin(*postings))
-    return F.array_distinct(let(F.sort_array(F.flatten(F.transform(indexed, votes_of))), seconded)["start"])
+    return F.array_distinct(let(F.sort_array(F.flatten(F.transform(indexed, votes_of))), seconded))
 
 
 def _verified(words: Column, candidates: Column, templates: Column) -> Column:
@@ -136,7 +139,8 @@ def _verified(words: Column, candidates: Column, templates: Column) -> Column:
             return F.contains(nearby, phrase["words"])
 
         def share_in(region: Column) -> Column:
-            return total(F.filter(template["shares"], lambda own: F.array_contains(region, own["word"]))["share"], "double")
+            present = F.filter(template["shares"], lambda own: F.array_contains(region, own["word"]))
+            return total(present["share"], "double")
 
         found = F.struct(
             candidate["template"].alias("template"),
