@@ -16,7 +16,7 @@ from oddspulse.llm.queries import BYTE_TOKENIZER
 from oddspulse.llm.simhash import drop_near_duplicates
 from oddspulse.llm.substrings import drop_repeated_passages
 from oddspulse.llm.vocabularies import tokenizer_path
-from oddspulse.sources.scratch import materialize
+from oddspulse.sources.scratch import scratch_path, scratch_scope
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,6 +57,9 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents of a folder of tables."""
     docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        path = scratch_path(spark, name)
+        with scratch_scope():
+            stage(spark, docs, sf_dir).write.mode("append").parquet(path)
+        docs = spark.read.parquet(path)
     return docs
