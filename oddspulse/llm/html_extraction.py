@@ -5,6 +5,7 @@ hash, which tasks aggregate before the shuffle. No task sees all pages of a host
 """
 
 from collections.abc import Iterator
+from itertools import starmap
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -39,11 +40,8 @@ def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> D
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches, column="html"):
-            rows = zip(*(chunk[name].to_pylist() for name in ("html", "slots", "texts", "inserts")))
-            texts = [
-                main_text(parse_page(html), SiteTemplate(tuple(slots or ()), frozenset(texts or ()), frozenset(inserts or ())))
-                for html, slots, texts, inserts in rows
-            ]
+            fields = zip(*(chunk[name].to_pylist() for name in ("slots", "texts", "inserts")))
+            texts = list(map(main_text, map(parse_page, chunk["html"].to_pylist()), starmap(_template, fields)))
             yield chunk.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
 
     fitted = _hosted(pages).join(site_templates(pages) if templates is None else templates, "host", "left")
@@ -86,7 +84,12 @@ def site_templates(pages: DataFrame) -> DataFrame:
         return materialize(frequent.groupBy("host").applyInArrow(deduce, TEMPLATE))
 
 
+def _template(slots: list[int] | None, texts: list[int] | None, inserts: list[int] | None) -> SiteTemplate:
+    return SiteTemplate() if slots is None else SiteTemplate(tuple(slots), frozenset(texts), frozenset(inserts))
+
+
 def _hosted(pages: DataFrame) -> DataFrame:
     name = F.lower(F.regexp_extract("url", HOST, 1))
     host = F.when(name != "", F.xxhash64(name)).alias("host")
-    return pages.select(F.col("page_id").cast("bigint"), "url", host, F.make_valid_utf8(text_or_empty("html")).alias("html"))
+    html = F.make_valid_utf8(text_or_empty("html")).alias("html")
+    return pages.select(F.col("page_id").cast("bigint"), "url", host, html)

@@ -14,9 +14,8 @@ from xxhash import xxh64_intdigest
 # Tags of the HTML standard, by what they mean for the flow of text.
 CONTAINERS = set("article aside center dialog div fieldset footer form header main menu nav section td".split())
 HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
-TEXT_BLOCKS = HEADINGS | set(
-    "address blockquote caption dd details dl dt figcaption figure hgroup legend li ol p pre summary table th tr ul".split()
-)
+LISTS = set("caption dd dl dt li ol table th tr ul".split())
+TEXT_BLOCKS = HEADINGS | LISTS | set("address blockquote details figcaption figure hgroup legend p pre summary".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr html head body".split())
 INVISIBLE = set("audio button canvas datalist label object select svg template video".split())
 FURNITURE_TAGS = set("aside dialog footer form menu nav".split())
@@ -27,10 +26,14 @@ IMPLIED_ENDS["tr"] = ["td", "th", "tr"]
 # Words in class names, ids and ARIA roles by which sites mark what is not the article.
 HEADER_WORDS = set("header masthead topbar".split())
 FURNITURE_WORDS = set(
-    """ad ads adsbygoogle advert adverts advertisement advertising banner breadcrumb breadcrumbs comment commentlist
-    comments complementary consent contentinfo cookie cookies dialog disqus footer gdpr menu modal nav navbar navigation
-    newsletter notice pager pagination popup promo related replies reply share sharing sidebar signup social sponsor
-    sponsored subscribe widget""".split()
+    """ad ads adsbygoogle advert adverts advertisement advertising aside banner breadcrumb breadcrumbs comment
+    commentlist comments complementary consent contentinfo cookie cookies copyright dialog disqus foot footer gdpr menu
+    modal nav navbar navigation newsletter notice pager pagination popup promo recommended related replies reply share
+    sharing sidebar signup social sponsor sponsored subscribe widget""".split()
+)
+# Headings that open a box of furniture, whatever its markup.
+FURNITURE_HEADING = re.compile(
+    r"[\d\W]*((readers?'? )?comments?|replies|leave a (reply|comment)|related( \w+)?|advertisement)[\d\W]*", re.I
 )
 # Classes that name what a post is about, and so may hold any word.
 TOPIC_CLASS = re.compile(r"(?<![\w-])(?:tag|category|has|with|no)-\S+")
@@ -93,7 +96,7 @@ class Page:
 
 
 def parse_page(html: str) -> Page:
-    """The page's visible text. An element is `marked` "header" or "furniture" if the markup says that it lies in one."""
+    """The page's visible text. An element is `marked` "header" or "furniture" if it lies in either."""
     reader = _Reader()
     parts = MARKUP.split(html.removeprefix("\ufeff"))
     reader.add_text(parts[0])
@@ -147,6 +150,9 @@ class _Reader:
             return
         if text := " ".join("".join(self.pieces).split()):
             block = Block(self.stack[-1][1], text, max(len(text) - self.linked, 0))
+            opens_box = block.owner.tag in HEADINGS and self.page.sequence[-2] is block.owner.container
+            if opens_box and block.owner.container.parent and FURNITURE_HEADING.fullmatch(text):
+                block.owner.container.marked = "furniture"
             block.owner.prose += block.prose
             block.owner.linked += self.linked
             self.page.blocks.append(block)
@@ -168,7 +174,8 @@ class _Reader:
         if is_block:
             element = self._add_element(tag, element, name, mark)
         element.links += tag == "a"
-        visible = visible and tag not in INVISIBLE and mark != "hidden" and (is_block or mark != "furniture" or self._in_code())
+        if tag in INVISIBLE or mark == "hidden" or mark == "furniture" and not is_block and not self._in_code():
+            visible = False
         self.depths[tag].append(len(self.stack))
         self.stack.append((tag, element, visible, in_link or tag == "a" and "href" in attributes.lower()))
 
@@ -192,7 +199,8 @@ class _Reader:
     def _add_element(self, tag: str, parent: Element, name: str, mark: str) -> Element:
         kind = _token(f"{tag}.{name}", parent.role)
         mark = "furniture" if tag in FURNITURE_TAGS else mark or ("header" if tag == "header" else "")
-        element = Element(tag, parent, kind, kind, mark, parent.container, has_title=tag == "h1", has_main=tag == "main")
+        element = Element(tag, parent, kind, kind, mark, parent.container)
+        element.has_title, element.has_main = tag == "h1", tag == "main"
         if tag in CONTAINERS:
             self.siblings[parent, kind] += 1
             element.role = _token(str(min(self.siblings[parent, kind], DISTINCT_SIBLINGS)), kind)

@@ -153,13 +153,15 @@ def _best_slots(elements: Mapping[int, Token], weights: Mapping[int, int]) -> tu
     by_kind = Counter()
     for role, weight in weights.items():
         by_kind[elements[role].kind] += weight
+    has_blocks = {element.parent for element in elements.values()}
 
     def widened(role: int) -> int:
         weight = weights[role]
         while role != ROOT_ROLE and elements[role].tag != "article" and not elements[role].titles:
             outer = elements[elements[role].parent].container
             beside = weights[outer] + by_kind[elements[role].kind] - weights[role]
-            if beside < RIVAL_SHARE * weight:
+            is_paragraph = role not in has_blocks and outer != ROOT_ROLE
+            if beside < (1 if is_paragraph else RIVAL_SHARE * weight):
                 break
             role, weight = outer, weight + beside
         return role

@@ -25,14 +25,17 @@ LAYOUTS = {
         <div class="k3">{{body}}</div></div><div class="k4">{{comments}}</div><div class="k5">{LEGAL}</div>""",
     "classless": f"<div>{LINKS}</div><div><h1>{{title}}</h1>{{body}}</div><div>{{advert}}</div><div>{LEGAL}</div>",
     "table": f"<table><tr><td>{LINKS}<td><h2>{{title}}</h2>{{body}}<td>{LEGAL}<tr><td>Imprint</table>",
-    "wrapped": '<form><div class="layout-sidebar"><div><h1>{title}</h1>{body}</div><div id="sidebar">{advert}</div></div></form>',
+    "wrapped": """<form><div class="layout-sidebar"><div><h1>{title}</h1>{body}</div>
+        <div id="sidebar">{advert}</div></div></form>""",
+    "inner-comments": "<main><h1>{title}</h1>{body}<section><h2>Comments (3)</h2>{comments}</section></main>",
 }
 
 
 def page_of(layout: str, seed: int, paragraphs: list[str]) -> tuple[str, str]:
     """A page and its main text."""
     title = prose(seed + 100, 5)
-    comments = "".join(f'<div class="z"><b>reader</b><p>{prose(seed * 9 + n + 300, 45)}</p></div>' for n in range(seed % 5))
+    remarks = (prose(seed * 9 + number + 300, 45) for number in range(seed % 5))
+    comments = "".join(f'<div class="z"><b>reader</b><p>{remark}</p></div>' for remark in remarks)
     body = "".join(f"<p>{paragraph}</p>" for paragraph in paragraphs)
     filled = layout.format(title=title, body=body, advert=prose(seed + 200, 12), comments=comments)
     return f"<html><head><title>{title}</title></head><body>{filled}</body></html>", "\n".join([title, *paragraphs])
@@ -52,7 +55,7 @@ def sites() -> dict[str, list[tuple[str, str]]]:
         "common-line": [page_of(semantic, seed, [*article(seed), *["Said often."] * (seed % 3)]) for seed in range(12)],
         "pair": [page_of(semantic, seed, [*article(seed), "Said twice."]) for seed in range(2)],
         "alone": [page_of(semantic, 4, article(4))],
-        "two-layouts": [page_of(LAYOUTS["opaque" if seed % 2 else "semantic"], seed, article(seed)) for seed in range(21)],
+        "two-layouts": [page_of(LAYOUTS["opaque"] if n % 2 else semantic, n, article(n)) for n in range(21)],
     }
 
 
@@ -77,7 +80,8 @@ def test_every_page_of_a_site(sites, extracted, host):
         ("<P>a&amp;b&nbsp;&#x1F4C8; &lt;i&gt;\n c<b>d</b><p><b>e<br>f", "a&b 📈 <i> cd\ne\nf"),
         ('<script>if (a<b) x="</p>"</script><!-- <p>no</p> --><p title="a>b">yes</p><style>p{}', "yes"),
         ('<p>a <span hidden>b</span><button>c</button>d</p><p style="display: none">e</p>', "a d"),
-        ("<article><p>a</p><ul><li>b<li>c<ul><li>d</ul></ul><table><tr><td>e<td>f</table></article>", "a\nb\nc\nd\ne\nf"),
+        ("<article><p>a<ul><li>b<li>c<ul><li>d</ul></ul><table><tr><td>e<td>f</table></article>", "a\nb\nc\nd\ne\nf"),
+        ("<div><div>a paragraph in a div</div><div>b</div></div>", "a paragraph in a div\nb"),
         ('<pre><span class="comment"># kept</span></pre></div></b>', "# kept"),
         ("<article><section><p>one two three</p></section><section><p>4</p></section></article>", "one two three\n4"),
         ("<div>" * 20_000 + "deep" + "<a " * 20_000, "deep"),
