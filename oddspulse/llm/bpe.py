@@ -9,6 +9,7 @@ each Arrow batch, because a Spark row for every token would cost several times a
 """
 
 from collections.abc import Iterator, Sequence
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -22,7 +23,6 @@ from pyspark.sql import functions as F
 from oddspulse.llm.arrays import binary_array, hash_spans, list_array, offsets_of, string_bytes, text_chunks
 from oddspulse.llm.corpus import KEY, document_key, share, text_or_empty
 from oddspulse.llm.vocabularies import load_vocabulary
-from oddspulse.operators.joins import lookup
 from oddspulse.sources.scratch import materialize, staged
 
 BROADCAST_WORDS = 1_000_000
@@ -53,24 +53,23 @@ def encode_texts(
     with staged(word_table(texts, vocabulary)) as table:
         frequent = share(spark, _FrequentWords(_most_frequent(table, broadcast_words).toArrow()))
         placed = _rare_words(texts, vocabulary, frequent).join(table, "word")
-        rare = materialize(placed.select(*KEY, "position", "ids"))
-    in_order = F.sort_array(F.collect_set(F.struct("position", "ids")))
-    per_document = rare.groupBy(*KEY).agg(in_order.alias("rare"))
+        in_order = F.sort_array(F.collect_set(F.struct("position", "ids")))
+        per_document = placed.groupBy(*KEY).agg(in_order.alias("rare"))
+        rare = materialize(per_document.select(*KEY, F.col("rare.position").alias("positions"), "rare.ids"))
 
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         convert = {"ids": lambda ids: ids, "packed_ids": _as_bytes, "decoded": lambda ids: _decoded(ids, pieces.value)}
         for chunk in text_chunks(_decompressed(batches)):
             words, occurrences, offsets = vocabulary.value.distinct_words(chunk["text"])
-            placed = chunk["rare"].flatten()
-            positions = np.repeat(offsets[:-1], chunk["rare"].value_lengths().fill_null(0).to_numpy())
+            known, placed = frequent.value.ids_of(words), chunk["ids"].flatten()
+            starts = np.repeat(offsets[:-1], chunk["positions"].value_lengths().fill_null(0).to_numpy())
             sources = occurrences.copy()
-            sources[positions + placed.field("position").to_numpy()] = len(words) + np.arange(len(placed))
-            known = frequent.value.ids_of(words)
-            by_word = pa.concat_arrays([known, placed.field("ids").cast(known.type)]).take(sources)
+            sources[starts + chunk["positions"].flatten().to_numpy()] = len(words) + np.arange(len(placed))
+            by_word = pa.concat_arrays([known, placed.cast(known.type)]).take(sources)
             ids = list_array(by_word.flatten(), offsets_of(by_word.value_lengths().to_numpy())[offsets])
             yield pa.record_batch([chunk["doc_id"], *(convert[form](ids) for form in forms)], ["doc_id", *forms])
 
-    return lookup(_compressed(texts), per_document, KEY, "left").mapInArrow(assemble, schema)
+    return _compressed(texts).join(rare, KEY, "left").mapInArrow(assemble, schema)
 
 
 def decode_ids(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
@@ -108,9 +107,13 @@ class _FrequentWords:
     """The broadcast part of the word table."""
 
     def __init__(self, table: pa.Table):
-        hashes, distinct = np.unique(self._hashes(table["word"].combine_chunks()), return_index=True)
-        self.index = pd.Index(hashes)
-        self.words, self.ids = (table[name].combine_chunks().take(distinct) for name in ("word", "ids"))
+        # A word that shares its hash with another is left to the join.
+        _, distinct = np.unique(self._hashes(table["word"].combine_chunks()), return_index=True)
+        self.words, self.ids = (column.combine_chunks() for column in table.take(distinct).sort_by("word").columns)
+
+    @cached_property
+    def index(self) -> pd.Index:
+        return pd.Index(self._hashes(self.words))
 
     @staticmethod
     def _hashes(words: pa.Array) -> np.ndarray:

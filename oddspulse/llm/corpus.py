@@ -1,8 +1,10 @@
 """The corpus tables, and what all operators agree on: words, and what makes two rows the same document."""
 
 import pickle
+from collections.abc import Callable
 from typing import Any
 
+import zstandard
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,14 +54,17 @@ def without_keys(docs: DataFrame, unwanted: DataFrame, *content: Column) -> Data
     return keyed_rows(docs, *content).join(unwanted.select(KEY), KEY, "left_anti").select("row.*")
 
 
-class _WithCode:
-    def __init__(self, value: Any):
-        self.value = value
+class _Call:
+    """Unpickles as the result of a call."""
+
+    def __init__(self, function: Callable, *arguments: Any):
+        self.call = function, arguments
 
     def __reduce__(self):
-        return pickle.loads, (cloudpickle.dumps(self.value),)
+        return self.call
 
 
 def share(spark: SparkSession, value: Any) -> Broadcast:
-    """Broadcast a value of bounded size, together with the code of its classes."""
-    return spark.sparkContext.broadcast(_WithCode(value))
+    """Broadcast a value of bounded size with the code of its classes. Every executor stores it, so it is compressed."""
+    compressed = zstandard.compress(cloudpickle.dumps(value))
+    return spark.sparkContext.broadcast(_Call(pickle.loads, _Call(zstandard.decompress, compressed)))
