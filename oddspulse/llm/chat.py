@@ -20,12 +20,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from oddspulse.llm.corpus import text_or_empty
-from oddspulse.llm.expressions import let
-from oddspulse.operators.ordered import over_groups, running_sum
+from oddspulse.operators.ordered import over_groups, row_number
 
 # Events with equal sequence numbers apply in this order.
 KINDS = ("message", "regenerate", "edit", "delta", "delete")
 MESSAGES_PER_PART = 1_024
+OPENING_LENGTH = 64
 
 
 @dataclass(frozen=True)
@@ -62,11 +62,13 @@ class ChatTemplate:
     def turns(self, formatted: Column) -> Column:
         """The (role, text) of each turn of a rendered text."""
 
-        def parsed(turn: Column) -> Column:
-            halves = F.split(F.substr(turn, F.lit(len(self.start) + 1)), re.escape(self.separator))
-            return let(halves, lambda both: F.struct(self.unescape(both[0]).alias("role"), self.unescape(both[1]).alias("text")))
+        def halves(turn: Column) -> Column:
+            return F.split(F.substr(turn, F.lit(len(self.start) + 1)), re.escape(self.separator))
 
-        return F.transform(F.array_remove(F.split(formatted, re.escape(self.end)), ""), parsed)
+        def parsed(both: Column) -> Column:
+            return F.struct(self.unescape(both[0]).alias("role"), self.unescape(both[1]).alias("text"))
+
+        return F.transform(F.transform(F.array_remove(F.split(formatted, re.escape(self.end)), ""), halves), parsed)
 
     def text_under(self, spans: Column, formatted: Column) -> Column:
         """The unescaped text under the spans of a rendered text, with nothing between them."""
@@ -140,11 +142,11 @@ def final_messages(events: DataFrame, messages_per_part: int = MESSAGES_PER_PART
 def events_of_turns(turns: DataFrame) -> DataFrame:
     """Finished turns (conv_id, turn, role, text) as a log with one `message` event for each row.
 
-    Rows are ordered by turn, with null last, and then by role and text. Repeated rows each stay a message.
+    Rows are ordered by turn, with null last, and then by role and by the opening and a hash of their text.
+    Repeated rows each stay a message.
     """
-    counted = turns.groupBy("conv_id", "turn", "role", text_or_empty().alias("text")).agg(F.count("*").alias("copies"))
-    order = [F.col("turn").isNull(), "turn", "role", "text"]
-    numbered = over_groups(counted, ["conv_id"], order, {"so_far": running_sum(F.col("copies"))})
-    places = F.explode(F.sequence(F.col("so_far") - F.col("copies"), F.col("so_far") - 1)).alias("message")
-    messages = numbered.select("conv_id", places, F.lit("message").alias("kind"), "role", "text")
-    return messages.withColumn("seq", F.col("message"))
+    order = [F.col("turn").isNull(), "turn", "role", F.left("text", F.lit(OPENING_LENGTH)), F.xxhash64("text")]
+    turns = turns.select("conv_id", "turn", "role", text_or_empty().alias("text"))
+    numbered = over_groups(turns, ["conv_id"], order, {"seq": row_number()})
+    message = (F.col("seq") - 1).alias("message")
+    return numbered.select("conv_id", "seq", message, F.lit("message").alias("kind"), "role", "text")
