@@ -139,7 +139,8 @@ class BenchmarkIndex:
         for head, count in zip(heads[dense].tolist(), counts[dense].tolist()):
             text, length, places = int(texts[head]), int(lengths[head]), at[head : head + count]
             low = max(words.offsets[text], places[0] - length + 1)
-            weights = np.zeros(min(words.offsets[text + 1] - self.shingle_words + 1, places[-1] + length) - low, np.int64)
+            high = min(words.offsets[text + 1] - self.shingle_words + 1, places[-1] + length)
+            weights = np.zeros(high - low, np.int64)
             weights[places - low] = self.known_weights[known[head : head + count]]
             for start in range(0, len(weights) - length + 1, WINDOWS_AT_ONCE):
                 yield text, int(sizes[head]), length, low + start, weights[start : start + WINDOWS_AT_ONCE + length - 1]

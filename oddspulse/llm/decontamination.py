@@ -4,13 +4,14 @@ The benchmark is indexed (see `benchmark_index`) and broadcast, and the document
 lie. A benchmark beyond the broadcast bound is split into blocks of items, with one scan for each.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import reduce
 from math import log1p
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,10 +22,9 @@ from oddspulse.operators.joins import lookup
 from oddspulse.sources.scratch import materialize, staged
 
 BLOCK_SHINGLES = 2_000_000
-MATCH = pa.schema(
-    [(name, pa.int64()) for name in ("text", "item_id", "first_word", "n_words")] + [("similarity", pa.float64())]
-)
-MATCHES = "doc_id bigint, rank bigint, digest bigint, item_id bigint, first_word bigint, n_words bigint, similarity double"
+MATCH = pa.schema(dict.fromkeys(("row", "item_id", "first_word", "n_words"), pa.int64()) | {"similarity": pa.float64()})
+MATCHES = """doc_id bigint, rank bigint, digest bigint,
+    item_id bigint, first_word bigint, n_words bigint, similarity double"""
 
 
 def benchmark_matches(
@@ -44,9 +44,7 @@ def benchmark_matches(
     items, found = benchmark.select(F.col("item_id").cast("bigint"), text), []
     with staged(_weighted_shingles(items, rule.shingle_words)) as shingles:
         for block in _blocks(shingles, block_shingles):
-            rows = block.toArrow().sort_by("item")
-            lengths = rows["shingle_words"].unique().to_pylist()
-            indexes = share(spark, [BenchmarkIndex(rows.filter(pc.field("shingle_words") == n), n, rule) for n in lengths])
+            indexes = share(spark, _indexes(block.toArrow().sort_by("item"), rule))
             found.append(materialize(texts.mapInArrow(_scanner(indexes), MATCHES)))
             indexes.unpersist()
     return reduce(DataFrame.unionByName, found)
@@ -60,8 +58,8 @@ def contamination_report(docs: DataFrame, benchmark: DataFrame, rule: MatchRule
     items = F.concat_ws(",", F.sort_array(F.collect_set("item_id")).cast("array<string>")).alias("matched_items")
     found = benchmark_matches(docs, benchmark, rule).groupBy(*KEY).agg(F.max("similarity").alias("similarity"), items)
     report = lookup(docs.select("doc_id", *document_key()), found, KEY, "left")
-    report = report.select("doc_id", F.col("similarity").isNotNull().alias("contaminated"), "similarity", "matched_items")
-    return report.fillna({"similarity": 0.0, "matched_items": ""})
+    report = report.fillna({"similarity": 0.0, "matched_items": ""})
+    return report.select("doc_id", (F.col("similarity") > 0).alias("contaminated"), "similarity", "matched_items")
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rule: MatchRule = MatchRule()) -> DataFrame:
@@ -81,11 +79,13 @@ def _weighted_shingles(items: DataFrame, shingle_words: int) -> DataFrame:
             yield pa.record_batch([chunk["item_id"], lengths, shingles], ["item_id", "shingle_words", "shingles"])
 
     shingled = items.mapInArrow(shingle, "item_id bigint, shingle_words bigint, shingles array<bigint>")
-    shingled = materialize(shingled.where(F.size("shingles") > 0).distinct()).withColumn("content", F.xxhash64("shingles"))
+    shingled = materialize(shingled.where(F.size("shingles") > 0).distinct())
+    shingled = shingled.withColumn("content", F.xxhash64("shingles"))
     rows = shingled.select("item_id", "shingle_words", "content", F.explode("shingles").alias("shingle"))
     contents = shingled.select("content").distinct().count()
     rarity = F.log1p(contents / F.count_distinct("content")) / log1p(max(contents, 1))
-    weights = rows.groupBy("shingle").agg(F.greatest(F.round(FULL_WEIGHT * rarity), F.lit(1)).cast("int").alias("weight"))
+    weight = F.greatest(F.round(FULL_WEIGHT * rarity), F.lit(1)).cast("int")
+    weights = rows.groupBy("shingle").agg(weight.alias("weight"))
     return lookup(rows, weights, "shingle").withColumn("item", F.xxhash64("item_id", "content")).drop("content")
 
 
@@ -100,7 +100,13 @@ def _blocks(shingles: DataFrame, most: int, modulus: int = 1, remainder: int = 0
         yield block
 
 
-def _scanner(indexes):
+def _indexes(rows: pa.Table, rule: MatchRule) -> list[BenchmarkIndex]:
+    """One index for each shingle length. Only very short items have another than the rule's."""
+    lengths = rows["shingle_words"].unique().to_pylist()
+    return [BenchmarkIndex(rows.filter(pc.field("shingle_words") == length), length, rule) for length in lengths]
+
+
+def _scanner(indexes: Broadcast) -> Callable:
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches):
             words = plain_words(chunk["text"])

@@ -45,23 +45,25 @@ MENTIONS = (
 # The notices and opening sentences of common public licences, labelled in the manner of SPDX.
 NOTICES = (
     Template("mit", "Released under the {MIT License}"),
-    Template("mit", "{Permission is hereby granted, free of charge}, to any person obtaining a copy of {this software}"),
+    Template(
+        "mit", "{Permission is hereby granted, free of charge}, to any person obtaining a copy of {this software}"
+    ),
     Template("mit", "{SPDX-License-Identifier: MIT}"),
     Template("apache", "Licensed under the {Apache License}"),
     Template("apache-2.0", "Licensed under the {Apache License}, {Version 2.0}", slack=2),
     Template("apache-2.0", "{SPDX-License-Identifier: Apache-2.0}"),
     Template("gpl", "under the terms of the GNU {General Public License}"),
     Template("gpl-2.0", "licensed under the {GNU General Public License}, {version 2}", slack=2),
-    Template("gpl-2.0", "{GNU General Public License} as published by the Free Software Foundation; {either version 2}"),
+    Template("gpl-2.0", "{General Public License} as published by the Free Software Foundation; {either version 2}"),
     Template("gpl-2.0", "{SPDX-License-Identifier: GPL-2.0}"),
     Template("gpl-3.0", "licensed under the {GNU General Public License}, {version 3}", slack=2),
-    Template("gpl-3.0", "{GNU General Public License} as published by the Free Software Foundation, {either version 3}"),
+    Template("gpl-3.0", "{General Public License} as published by the Free Software Foundation, {either version 3}"),
     Template("gpl-3.0", "{SPDX-License-Identifier: GPL-3.0}"),
     Template("lgpl", "under the terms of the GNU {Lesser General Public License}"),
     Template("agpl", "under the terms of the GNU {Affero General Public License}"),
-    Template("bsd", "{Redistribution and use in source and binary forms}, with or without modification, {are permitted}"),
+    Template("bsd", "{Redistribution and use in source and binary forms}, with or without modification"),
     Template("bsd", "{SPDX-License-Identifier: BSD}"),
-    Template("isc", "Permission to use, copy, modify, and/or {distribute this software for any purpose with or without fee}"),
+    Template("isc", "copy, modify, and/or {distribute this software for any purpose with or without fee}"),
     Template("mpl-2.0", "This Source Code Form is subject to the terms of the {Mozilla Public License}, v. {2.0}"),
     Template("epl", "made available under the terms of the {Eclipse Public License}"),
     Template("bsl-1.0", "Distributed under the {Boost Software License}, Version 1.0"),

@@ -36,7 +36,8 @@ class MergeTable:
             survivors = self._merge_one(symbols[offsets[sequence] : offsets[sequence + 1]].tolist())
             symbols[offsets[sequence] :][: len(survivors)] = survivors
             lengths[sequence] = len(survivors)
-        for retired, counts, survivors in self._rounds(short, lengths[short], symbols[ranges(offsets[short], lengths[short])]):
+        rounds = self._rounds(short, lengths[short], symbols[ranges(offsets[short], lengths[short])])
+        for retired, counts, survivors in rounds:
             symbols[ranges(offsets[retired], counts)] = survivors
             lengths[retired] = counts
         return symbols[ranges(offsets[:-1], lengths)].astype(np.int32), offsets_of(lengths)

@@ -15,7 +15,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from oddspulse.llm.arrays import Words, text_chunks
@@ -81,7 +81,7 @@ def repeated_spans(
     ):
         count = (reference.agg(F.sum("weight")).first()[0] or 0) // shard_words + 1
 
-        def shard_of(rank: str, digest: str, start: str):
+        def shard_of(rank: str, digest: str, start: str) -> Column:
             return F.pmod(F.xxhash64(rank, digest, F.floor(F.col(start) / BLOCK_WORDS)), F.lit(count)).alias("shard")
 
         reference = reference.select("*", shard_of(*PLACE))
@@ -136,8 +136,10 @@ def _match_at_shards(streamed: DataFrame, reference: DataFrame, copies: DataFram
     def match(passages: pa.Table, shard: pa.Table) -> pa.Table:
         return _spans(passages, {shard["shard"][0].as_py(): SuffixAutomaton(dict(_by_place(shard)))}, min_words)
 
-    def grouped(rows: DataFrame, copy):
-        dealt = rows.join(copies, "shard").select(*(F.col(name).alias(name) for name in ["shard", *PLACE, "text"]), copy)
+    def grouped(rows: DataFrame, copy: Column) -> GroupedData:
+        # The two sides share their origin, so each needs columns of its own.
+        columns = (F.col(name).alias(name) for name in ["shard", *PLACE, "text"])
+        dealt = rows.join(copies, "shard").select(*columns, copy)
         return dealt.repartition(task_count(rows.sparkSession), "shard", "copy").groupBy("shard", "copy")
 
     one_copy = F.pmod(F.xxhash64(*PLACE), "copies").alias("copy")

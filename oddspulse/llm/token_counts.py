@@ -31,7 +31,7 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, limit: int = CONTEXT_TOKE
             counts = sums_between(survivors[occurrences], offsets)
             yield chunk.drop_columns("text").append_column("n_tokens", pa.array(counts))
 
-    size = F.octet_length(text_or_empty()).cast("bigint")
-    texts = docs.select(F.col("doc_id").cast("bigint"), size.alias("n_bytes"), F.make_valid_utf8(text_or_empty()).alias("text"))
+    size = F.octet_length(text_or_empty()).cast("bigint").alias("n_bytes")
+    texts = docs.select(F.col("doc_id").cast("bigint"), size, F.make_valid_utf8(text_or_empty()).alias("text"))
     counted = texts.mapInArrow(count, "doc_id bigint, n_bytes bigint, n_tokens bigint")
     return counted.withColumn("over_limit", F.col("n_tokens") > limit)

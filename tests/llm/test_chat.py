@@ -70,7 +70,7 @@ def test_any_text_survives_the_round_trip_in_any_number_of_parts(spark):
 
 
 def test_repeated_and_tied_turns_all_stay(spark, either_plan):
-    turns = [(1, None, "user", "z"), (1, 7, "user", "b"), (1, 7, "user", "b"), (1, 7, "user", "a"), (1, 2, "user", None)]
+    turns = [(1, None, "user", "z"), *[(1, 7, "user", "b")] * 2, (1, 7, "user", "a"), (1, 2, "user", None)]
     events = events_of_turns(table(spark, TABLES["conversations"], turns))
     assert_same(rows(events, "message", "text"), list(enumerate(["", "a", "b", "b", "z"])))
 

@@ -57,8 +57,8 @@ def test_edited_items_are_found_with_their_exact_similarity(spark, block_shingle
 def test_case_and_punctuation_hide_nothing_and_a_shared_instruction_proves_nothing(spark):
     instruction = prose(1, 60)
     items = [(n, f"{instruction} {prose(10 + n, 4)}") for n in range(30)]
-    items += [(40, "What is the capital of Île-de-France, please?"), (41, "Tiny item"), (41, "Tiny item"), (42, None), (43, "?!")]
-    items += [(None, "an item that has no id")]
+    items += [(40, "What is the capital of Île-de-France, please?"), (41, "Tiny item"), (41, "Tiny item")]
+    items += [(42, None), (43, "?!"), (None, "an item that has no id")]
     texts = {
         1: "Quiz: “WHAT is the\ncapital of île de France — please”",
         2: f"{instruction} {prose(99, 4)}",

@@ -17,7 +17,7 @@ def plain_mentions(text: str | None) -> tuple:
 
 def test_mentions_equal_a_plain_search(spark):
     chance = random.Random(1)
-    pieces = ["MIT", "mit", "License", "license", "licensé", "Apache", "general", "general_PUBLIC", "public", "MİT", "x1"]
+    pieces = "MIT mit License license licensé Apache general general_PUBLIC public MİT x1".split()
     texts = [None, "", "...", "mit license", "license mit", "public license", "mit\xa0license"]
     texts += ["".join(chance.choice(pieces) + chance.choice(" -\n") for _ in range(n)) for n in range(80)]
     found = rows(scan_licenses(documents(spark, enumerate(texts))))
@@ -39,6 +39,7 @@ def test_key_phrases_are_mandatory_and_must_stand_near_their_place(spark):
         4: "GNU Lesser General Public License. All rights reserved.",
         5: "reserved rights all",
     }
-    found = {doc: rest for doc, *rest in rows(scan_licenses(documents(spark, texts.items())), "doc_id", "labels", "score")}
+    scanned = scan_licenses(documents(spark, texts.items()))
+    found = {doc: rest for doc, *rest in rows(scanned, "doc_id", "labels", "score")}
     assert [found[doc][0] for doc in texts] == ["mit", "", "", "all-rights-reserved,gpl,lgpl", ""]
     assert 0.8 < found[1][1] < 1 and found[2][1] == 0

@@ -34,7 +34,8 @@ def distance(a: int, b: int) -> int:
 def test_groups_equal_the_chains_of_all_close_pairs(spark):
     base = split(prose(1, 900))
     texts = [" ".join([*base[:at], "changed", *base[at + 1 :]]) for at in range(0, 900, 60)]
-    texts += [None, "", " \t\n", "One", "one", "É a", "é a", "a\x0bb  c\rd e", "A B C D E", "a\xa0b", "x " * 9, prose(2, 50)]
+    texts += [None, "", " \t\n", "One", "one", "É a", "é a"]
+    texts += ["a\x0bb  c\rd e", "A B C D E", "a\xa0b", "x " * 9, prose(2, 50)]
     prints = dict(enumerate(map(plain_fingerprint, texts)))
     groups = components(prints, [(a, b) for a, b in combinations(prints, 2) if distance(prints[a], prints[b]) <= 4])
     assert len(set(groups.values())) < len(set(prints.values()))

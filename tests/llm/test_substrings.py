@@ -53,7 +53,8 @@ def test_overlapping_periodic_and_much_copied_passages(spark, sizes):
 
     def patchwork(seed: int) -> str:
         starts = [chance.randrange(400) for _ in range(3)]
-        return f" {prose(seed, 2)}\n".join(" ".join(source[at : at + chance.choice([19, 20, 21, 300])]) for at in starts)
+        pieces = (" ".join(source[at : at + chance.choice([19, 20, 21, 300])]) for at in starts)
+        return f" {prose(seed, 2)}\n".join(pieces)
 
     texts = [None, "", "la " * 20, "la " * 700, "a b c " * 30, *[" ".join(source)] * 2, *[prose(1, 25)] * 30]
     texts += map(patchwork, range(10, 60))
@@ -69,6 +70,7 @@ def test_texts_of_only_two_words(spark, window):
 
 def test_kept_text_keeps_its_layout_and_emptied_documents_go(spark):
     shared = prose(1, 20)
-    docs = [(1, shared), (1, shared), (2, f" a\tb {shared}\n\nc  d\n"), (3, f"\n{shared} "), (None, f"{shared} e"), (4, None)]
+    docs = [(1, shared), (1, shared), (2, f" a\tb {shared}\n\nc  d\n"), (3, f"\n{shared} ")]
+    docs += [(None, f"{shared} e"), (4, None)]
     kept = rows(drop_repeated_passages(documents(spark, docs)), "doc_id", "text", "n_chars")
-    assert_same(kept, [(1, shared, None), (1, shared, None), (2, " a\tb\n\nc  d\n", 11), (None, "e", 1), (4, None, None)])
+    assert_same(kept, [*[(1, shared, None)] * 2, (2, " a\tb\n\nc  d\n", 11), (None, "e", 1), (4, None, None)])

@@ -16,8 +16,10 @@ from oddspulse.llm.vocabularies import load_vocabulary, tokenizer_path
 from tests.llm.support import documents, prose
 from tests.support import assert_same, rows
 
-TRICKY = [*" \n\t\r\x00\x1c\x85\xa0　▁'sdtmea1²é漢📈.<", "  ", "'ll", "'re", "'S", " the", "<|endoftext|>", "</s>", "<0x41>"]
-TEXTS = [None, "", " ", "It's  <|endoftext|>\n\n we'LL 12345 📈𐀀 ", "a" * 5_000, " " * 700 + "x", "漢字" * 400, prose(1, 3_000)]
+TRICKY = [*" \n\t\r\x00\x1c\x85\xa0　▁'sdtmea1²é漢📈.<", "  ", "'ll", "'re", "'S", " the"]
+TRICKY += ["<|endoftext|>", "</s>", "<0x41>"]
+TEXTS = [None, "", " ", "It's  <|endoftext|>\n\n we'LL 12345 📈𐀀 "]
+TEXTS += ["a" * 5_000, " " * 700 + "x", "漢字" * 400, prose(1, 3_000)]
 
 
 @cache
@@ -62,7 +64,7 @@ def test_a_tokenizer_of_another_kind_is_refused():
 def test_counts_and_the_limit(spark, name):
     counts = [len(library(name)(text or "")) for text in TEXTS]
     counted = count_tokens(documents(spark, enumerate(TEXTS)), tokenizer_path(name), limit=counts[3])
-    expected = [(doc, len((text or "").encode()), counts[doc], counts[doc] > counts[3]) for doc, text in enumerate(TEXTS)]
+    expected = [(n, len((text or "").encode()), counts[n], counts[n] > counts[3]) for n, text in enumerate(TEXTS)]
     assert_same(rows(counted), expected)
 
 
@@ -78,6 +80,7 @@ def test_encoding_gives_the_librarys_ids_and_decodes_to_the_text(spark, broadcas
 
 def test_any_ids_decode_as_in_the_library(spark):
     lists = [None, [], [50256, 13], [8582, 32], [32, 60_000, 33], list(range(0, 50_257, 7))]
-    encoded = spark.createDataFrame([(n, ids, "old") for n, ids in enumerate(lists)], "n int, ids array<int>, decoded string")
+    records = [(n, ids, "old") for n, ids in enumerate(lists)]
+    encoded = spark.createDataFrame(records, "n int, ids array<int>, decoded string")
     expected = [(n, byte_library().decode(ids or [], skip_special_tokens=False)) for n, ids in enumerate(lists)]
     assert_same(rows(decode_ids(encoded, tokenizer_path(BYTE_TOKENIZER)), "n", "decoded"), expected)

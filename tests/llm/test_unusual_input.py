@@ -1,6 +1,7 @@
 """Every operator and stage takes nulls, repeats, very long texts, clashing columns and empty tables."""
 
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 import pytest
 from pyspark.sql import DataFrame
@@ -23,8 +24,8 @@ from oddspulse.llm.vocabularies import tokenizer_path
 from tests.llm.support import documents, prose, table
 from tests.support import assert_same, rows
 
-CLASHING = """rank digest row cut spans runs words lines first group fences fingerprint slot shard kept n_words scan host
-    slots texts ids rare packed part event similarity labels page count weird.name""".split()
+CLASHING = """rank digest row cut spans runs words lines first group fences fingerprint slot shard kept n_words
+    scan host slots texts ids rare packed part event similarity labels page count weird.name""".split()
 UNUSUAL = [
     (None, None, None, None, None),
     (1, "", "en", "a", 0),
@@ -68,7 +69,7 @@ def with_clashes(docs: DataFrame) -> DataFrame:
 def results(spark, sample_tables):
     """All results under way at once, because each alone leaves most cores idle."""
     jobs = {name: operator for name, (operator, _) in OPERATORS.items()}
-    jobs |= {name: lambda docs, stage=stage: stage(spark, docs, sample_tables) for name, stage in corpus_pipeline.STAGES}
+    jobs |= {name: partial(stage, spark, sf_dir=sample_tables) for name, stage in corpus_pipeline.STAGES}
 
     def result(name: str, records: list[tuple]):
         return jobs[name](with_clashes(documents(spark, records))).toArrow()
