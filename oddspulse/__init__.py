@@ -1,3 +1,3 @@
 """Trend analytics for prediction markets on Apache Spark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -69,6 +69,7 @@ def _labels(assigned: DataFrame) -> DataFrame:
     commonest_first = Window.partitionBy("topic_id").orderBy(F.desc("count"), "term")
     counts = assigned.select("topic_id", F.explode("shared").alias("term")).groupBy("topic_id", "term").count()
     leading = counts.withColumn("place", F.row_number().over(commonest_first)).where(F.col("place") <= LABEL_TERMS)
-    ranked = leading.groupBy("topic_id").agg(F.sort_array(F.collect_list(F.struct("place", "count", "term"))).alias("top"))
+    top = F.sort_array(F.collect_list(F.struct("place", "count", "term")))
+    ranked = leading.groupBy("topic_id").agg(top.alias("top"))
     strong = F.filter("top", lambda entry: 3 * entry["count"] > F.col("top")[0]["count"])
     return ranked.select("topic_id", F.concat_ws(" ", strong["term"]).alias("terms"))

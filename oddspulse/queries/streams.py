@@ -18,7 +18,16 @@ from oddspulse.plans.loading import create_store
 from oddspulse.plans.maintenance import run_maintenance
 from oddspulse.plans.scoring import score_store
 from oddspulse.queries import AS_OF
-from oddspulse.schemas import API_RESPONSE, CORE_TABLES, MARKET, PRICE_TICK, TICK_UPDATE, TREND_SCORE, TableSpec
+from oddspulse.schemas import (
+    API_RESPONSE,
+    CORE_TABLES,
+    MARKET,
+    PRICE_TICK,
+    TICK_UPDATE,
+    TREND_SCORE,
+    TREND_SIGNAL,
+    TableSpec,
+)
 from oddspulse.sources.files import read_table, table_path
 from oddspulse.sources.store import Store, scratch_copy, scratch_store
 from oddspulse.streaming import ingest, polling, scores, ticks
@@ -66,8 +75,9 @@ def follow_store_runs(spark: SparkSession, sf_dir: str, now: datetime = AS_OF) -
     """The live rollup with its alert counts, after following a store through a cycle, a run, maintenance and a run."""
     store = scratch_store(spark)
     sources = {spec.name: read_table(spark, sf_dir, spec) for spec in CORE_TABLES}
-    past = F.col("run_at") < instant(now)
-    create_store(store, {name: rows.where(past) if "run_at" in rows.columns else rows for name, rows in sources.items()})
+    for spec in (TREND_SIGNAL, TREND_SCORE):
+        sources[spec.name] = sources[spec.name].where(F.col("run_at") < instant(now))
+    create_store(store, sources)
     for job in (
         partial(run_cycle, landing=table_path(sf_dir, API_RESPONSE), now=now),
         partial(score_store, now=now + RUN_INTERVAL),

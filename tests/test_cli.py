@@ -28,7 +28,8 @@ def test_from_responses_to_answers(spark, run, store, sample_tables):
     run("cycle", f"{sample_tables}/api_response.parquet", *AT_NOW)
     run("maintain", "--now", "2024-02-01T01:00")
     run("follow")
-    assert rows(store.table(LIVE_CATEGORY_DAILY).read().groupBy().sum("score_count")) == [(store.scores.read().count(),)]
+    followed = rows(store.table(LIVE_CATEGORY_DAILY).read().groupBy().sum("score_count"))
+    assert followed == [(store.scores.read().count(),)]
 
     leaders = [json.loads(line) for line in run("top", "-n", "3")]
     assert [leader["rank"] for leader in leaders] == [1, 2, 3]

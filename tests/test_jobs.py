@@ -225,12 +225,16 @@ def test_an_export_keeps_awkward_values_and_replaces_the_one_before(spark, store
     assert list(json.loads(line)) == exports.RANKING.columns
 
 
+def export_again(store: Store) -> list[str]:
+    return exports.export_ranking(store, store.scores.read(), store.markets.read()).obsolete_locations()
+
+
 LATER_JOBS = {
     "retention": lambda store: maintenance.apply_retention(store, NOW),
     "compaction": lambda store: maintenance.compact_aged(store, NOW),
     "maintenance": lambda store: maintenance.run_maintenance(store, NOW),
     "deletion": lambda store: maintenance.delete_markets(store, frame(store.spark, MARKET_REMOVAL, [market("a")])),
-    "export": lambda store: exports.export_ranking(store, store.scores.read(), store.markets.read()).obsolete_locations(),
+    "export": export_again,
 }
 
 

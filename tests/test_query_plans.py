@@ -107,5 +107,6 @@ def test_the_timelines_of_a_popular_market_come_from_many_tasks(spark):
 
 def test_any_number_of_profiles_can_be_compared(spark):
     profiles = frame(spark, SCORE_PROFILE, [{"profile_name": f"p{n}", **asdict(STANDARD)} for n in range(1_001)])
-    swept = scoring.profile_sweep(frame(spark, MARKET, [market("a")]), frame(spark, PRICE_TICK, [tick("a", 0)]), NOW, profiles)
+    quoted = frame(spark, MARKET, [market("a")]), frame(spark, PRICE_TICK, [tick("a", 0)])
+    swept = scoring.profile_sweep(*quoted, NOW, profiles)
     assert rows(swept.groupBy("rank").count()) == [(1, 1_001)]
