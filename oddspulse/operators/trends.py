@@ -197,9 +197,3 @@ def alert_trail(states: DataFrame, scores: DataFrame) -> DataFrame:
     counted = {"alert_number": running_sum(F.coalesce("saved_alerts", raised.cast("int")))}
     trail = over_groups(rows, ["market_uid"], ["run_at"], {"was_hot": previous(hot)}, counted)
     return trail.select(*SCORE_COLUMNS, "hot", raised.alias("raised"), F.col("alert_number").cast("int"))
-
-
-def alert_states(trail: DataFrame) -> DataFrame:
-    """Each market's state at the end of its trail."""
-    last = (F.max_by(column, "run_at").alias(column) for column in ("run_at", "hot", "alert_number"))
-    return trail.groupBy("market_uid").agg(*last)

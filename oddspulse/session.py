@@ -18,6 +18,9 @@ WRITE_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     # A batch of long texts is held several times over, in the JVM and in Python.
     "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+    # Spark 4.1 skips the shuffle after a union of inputs that are partitioned alike, but once adaptive execution
+    # has merged their partitions, the rows of one key can end up in two tasks.
+    "spark.sql.unionOutputPartitioning": "false",
 }
 
 # `build_session` applies these. A session that the caller brings is used as it is.

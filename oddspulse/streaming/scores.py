@@ -7,7 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from oddspulse.functions.time import DAY, floor_time
 from oddspulse.operators.merge import Winner
 from oddspulse.operators.rollups import AVERAGED, TOTAL_TYPES, add_up, daily_totals, means, run_totals
-from oddspulse.operators.trends import alert_states, alert_trail
+from oddspulse.operators.trends import alert_trail
 from oddspulse.plans.feed import announced_runs
 from oddspulse.plans.writes import insert_absent, upsert
 from oddspulse.schemas import TableSpec
@@ -102,4 +102,4 @@ def _raise_alerts(store: Store, scores: DataFrame) -> None:
     touched = states.read().join(scores.select("market_uid"), "market_uid", "semi")
     with staged(alert_trail(touched, scores)) as trail:
         insert_absent(store.table(SCORE_ALERT), trail.where("raised"))
-        upsert(states, alert_states(trail), Winner(("run_at", "hot", "alert_number")))
+        upsert(states, trail, Winner(("run_at", "hot", "alert_number")))
