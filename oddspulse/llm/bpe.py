@@ -21,7 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oddspulse.llm.arrays import binary_array, hash_spans, list_array, offsets_of, string_bytes, text_chunks
-from oddspulse.llm.corpus import KEY, document_key, share, text_or_empty
+from oddspulse.llm.broadcasts import share
+from oddspulse.llm.corpus import KEY, keyed_texts
 from oddspulse.llm.vocabularies import load_vocabulary
 from oddspulse.sources.scratch import materialize, staged
 
@@ -48,8 +49,7 @@ def encode_texts(
     schema = ", ".join(["doc_id bigint", *(f"{form} {FORMS[form]}" for form in forms)])
     vocabulary = share(spark, load_vocabulary(tokenizer_file))
     pieces = _piece_table(spark, tokenizer_file) if "decoded" in forms else None
-    text = F.make_valid_utf8(text_or_empty()).alias("text")
-    texts = docs.select(F.col("doc_id").cast("bigint"), *document_key(), text)
+    texts = keyed_texts(docs)
     with staged(word_table(texts, vocabulary)) as table:
         frequent = share(spark, _FrequentWords(_most_frequent(table, broadcast_words).toArrow()))
         placed = _rare_words(texts, vocabulary, frequent).join(table, "word")

@@ -1,11 +1,5 @@
 """The corpus tables, and what all operators agree on: words, and what makes two rows the same document."""
 
-import pickle
-from collections.abc import Callable
-from typing import Any
-
-import zstandard
-from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,6 +23,11 @@ def text_or_empty(column: str = "text") -> Column:
     return F.coalesce(column, F.lit(""))
 
 
+def valid_text(column: str = "text") -> Column:
+    """The column under its own name, with null as empty and bytes that are not UTF-8 as U+FFFD."""
+    return F.make_valid_utf8(text_or_empty(column)).alias(column)
+
+
 def words_of(text: Column, pattern: str = WORD) -> Column:
     """The words of a text: by default, whatever stands between ASCII white space."""
     return F.regexp_extract_all(text, F.lit(pattern), 0)
@@ -44,6 +43,11 @@ def document_key(*content: Column) -> list[Column]:
     return [rank.alias("rank"), F.xxhash64(text_or_empty(), *content).alias("digest")]
 
 
+def keyed_texts(docs: DataFrame) -> DataFrame:
+    """Each document's id, key and `valid_text`, and nothing else."""
+    return docs.select(F.col("doc_id").cast("bigint"), *document_key(), valid_text())
+
+
 def keyed_rows(docs: DataFrame, *content: Column) -> DataFrame:
     """Each document's key, and all its columns packed into `row`, where their names cannot clash."""
     return docs.select(*document_key(*content), F.struct("*").alias("row"))
@@ -52,19 +56,3 @@ def keyed_rows(docs: DataFrame, *content: Column) -> DataFrame:
 def without_keys(docs: DataFrame, unwanted: DataFrame, *content: Column) -> DataFrame:
     """The documents, with all their columns, whose key is not in `unwanted`."""
     return keyed_rows(docs, *content).join(unwanted.select(KEY), KEY, "left_anti").select("row.*")
-
-
-class _Call:
-    """Unpickles as the result of a call."""
-
-    def __init__(self, function: Callable, *arguments: Any):
-        self.call = function, arguments
-
-    def __reduce__(self):
-        return self.call
-
-
-def share(spark: SparkSession, value: Any) -> Broadcast:
-    """Broadcast a value of bounded size with the code of its classes. Every executor stores it, so it is compressed."""
-    compressed = zstandard.compress(cloudpickle.dumps(value))
-    return spark.sparkContext.broadcast(_Call(pickle.loads, _Call(zstandard.decompress, compressed)))

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from oddspulse.llm.arrays import gram_hashes, text_chunks
 from oddspulse.llm.benchmark_index import FULL_WEIGHT, BenchmarkIndex, MatchRule, plain_words
-from oddspulse.llm.corpus import KEY, document_key, share, text_or_empty, without_keys
+from oddspulse.llm.broadcasts import share
+from oddspulse.llm.corpus import KEY, document_key, keyed_texts, valid_text, without_keys
 from oddspulse.operators.joins import lookup
 from oddspulse.sources.scratch import materialize, staged
 
@@ -38,14 +39,11 @@ def benchmark_matches(
     whole. Null and wordless texts and items match nothing. Repeated items count once, and repeated
     documents each get their rows. Other columns are ignored.
     """
-    spark = docs.sparkSession
-    text = F.make_valid_utf8(text_or_empty()).alias("text")
-    texts = docs.select(F.col("doc_id").cast("bigint"), *document_key(), text)
-    items, found = benchmark.select(F.col("item_id").cast("bigint"), text), []
+    items, found = benchmark.select(F.col("item_id").cast("bigint"), valid_text()), []
     with staged(_weighted_shingles(items, rule.shingle_words)) as shingles:
         for block in _blocks(shingles, block_shingles):
-            indexes = share(spark, _indexes(block.toArrow().sort_by("item"), rule))
-            found.append(materialize(texts.mapInArrow(_scanner(indexes), MATCHES)))
+            indexes = share(docs.sparkSession, _indexes(block.toArrow().sort_by("item"), rule))
+            found.append(materialize(keyed_texts(docs).mapInArrow(_scanner(indexes), MATCHES)))
             indexes.unpersist()
     return reduce(DataFrame.unionByName, found)
 

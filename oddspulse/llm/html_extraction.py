@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from oddspulse.llm.arrays import text_chunks
-from oddspulse.llm.corpus import text_or_empty
+from oddspulse.llm.corpus import valid_text
 from oddspulse.llm.html_pages import ROOT_ROLE, parse_page
 from oddspulse.llm.html_templates import SiteTemplate, Token, deduce_template, main_text, page_tokens
 from oddspulse.sources.scratch import materialize, staged
@@ -91,5 +91,4 @@ def _template(slots: list[int] | None, texts: list[int] | None, inserts: list[in
 def _hosted(pages: DataFrame) -> DataFrame:
     name = F.lower(F.regexp_extract("url", HOST, 1))
     host = F.when(name != "", F.xxhash64(name)).alias("host")
-    html = F.make_valid_utf8(text_or_empty("html")).alias("html")
-    return pages.select(F.col("page_id").cast("bigint"), "url", host, html)
+    return pages.select(F.col("page_id").cast("bigint"), "url", host, valid_text("html"))

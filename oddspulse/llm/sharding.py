@@ -11,7 +11,7 @@ import heapq
 from collections.abc import Iterable, Mapping, Sequence
 from math import inf, isqrt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SLOTS = 65_537
@@ -84,7 +84,7 @@ def _preference(name: str, slots: int) -> tuple[int, int]:
     return int.from_bytes(digest[:16]) % slots, int.from_bytes(digest[16:]) % (slots - 1) + 1
 
 
-def _slot(key: Sequence[str], slots: int):
+def _slot(key: Sequence[str], slots: int) -> Column:
     has_key = F.array_contains(F.array(*(F.col(column).isNotNull() for column in key)), True)
     hashed = F.when(has_key, F.xxhash64(*key)).otherwise(F.xxhash64(F.struct("*").cast("string")))
     return F.pmod(hashed, F.lit(slots)).cast("int")

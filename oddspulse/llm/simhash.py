@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from oddspulse.llm.arrays import bits_of, from_bits, text_chunks
-from oddspulse.llm.corpus import KEY, LAST_ID, document_key, text_or_empty, without_keys
+from oddspulse.llm.corpus import KEY, LAST_ID, keyed_texts, without_keys
 from oddspulse.llm.hamming_balls import links_within
 from oddspulse.operators.components import connected_components
 from oddspulse.operators.joins import lookup
@@ -81,8 +81,8 @@ def _fingerprinted(docs: DataFrame, shingle_words: int) -> DataFrame:
             prints = np.array([fingerprint(text, shingle_words) for text in texts], np.uint64)
             yield chunk.drop_columns("text").append_column("fingerprint", pa.array(prints.view(np.int64)))
 
-    texts = docs.select(F.col("doc_id").cast("bigint"), *document_key(), text_or_empty().alias("text"))
-    return texts.mapInArrow(add_fingerprints, "doc_id bigint, rank bigint, digest bigint, fingerprint bigint")
+    columns = "doc_id bigint, rank bigint, digest bigint, fingerprint bigint"
+    return keyed_texts(docs).mapInArrow(add_fingerprints, columns)
 
 
 def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:

@@ -18,8 +18,9 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from oddspulse.llm.arrays import Words, text_chunks
-from oddspulse.llm.corpus import KEY, document_key, keyed_rows, share, text_or_empty
+from oddspulse.llm.arrays import Words, string_bytes, text_chunks
+from oddspulse.llm.broadcasts import share
+from oddspulse.llm.corpus import KEY, document_key, keyed_rows, text_or_empty
 from oddspulse.llm.passages import PLACE, SOURCE, links_to_sources, recurring_passages
 from oddspulse.llm.suffix_automaton import SuffixAutomaton
 from oddspulse.operators.joins import lookup
@@ -153,7 +154,7 @@ def _with_cuts(docs: DataFrame, min_words: int, sizes: dict[str, int]) -> DataFr
     per_document = spans.groupBy(*KEY).agg(F.sort_array(F.collect_set(F.array("first", "end"))).alias("spans"))
     rows = lookup(keyed_rows(docs), per_document, KEY, "left")
     touched = F.col("spans").isNotNull()
-    # Texts without spans do not travel to Python.
+    # Texts without spans do not travel to Python, and the optimiser must not copy the call into a filter.
     cut = F.arrow_udf(_cut_texts, CUT).asNondeterministic()(F.when(touched, F.col("row.text")).otherwise(""), "spans")
     whole = F.col("cut").withField("text", F.col("row.text"))
     return rows.withColumn("cut", cut).select("row", F.when(touched, F.col("cut")).otherwise(whole).alias("cut"))
@@ -164,7 +165,7 @@ def _cut_texts(texts: pa.Array, spans: pa.Array) -> pa.Array:
     for chunk in text_chunks([pa.record_batch([texts, spans], ["text", "spans"])]):
         words = Words.split(chunk["text"])
         data = words.data.tobytes()
-        bounds = np.cumsum([0, *map(len, chunk["text"].cast(pa.binary()).to_pylist())]).tolist()
+        bounds = string_bytes(chunk["text"])[1].tolist()
         for row, listed in enumerate(chunk["spans"].to_pylist()):
             own = slice(words.offsets[row], words.offsets[row + 1])
             removed.append(_merged(listed or []))

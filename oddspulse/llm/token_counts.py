@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from oddspulse.llm.arrays import sums_between, text_chunks
-from oddspulse.llm.corpus import share, text_or_empty
+from oddspulse.llm.broadcasts import share
+from oddspulse.llm.corpus import text_or_empty, valid_text
 from oddspulse.llm.vocabularies import load_vocabulary
 
 CONTEXT_TOKENS = 4_096
@@ -32,6 +33,6 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, limit: int = CONTEXT_TOKE
             yield chunk.drop_columns("text").append_column("n_tokens", pa.array(counts))
 
     size = F.octet_length(text_or_empty()).cast("bigint").alias("n_bytes")
-    texts = docs.select(F.col("doc_id").cast("bigint"), size, F.make_valid_utf8(text_or_empty()).alias("text"))
+    texts = docs.select(F.col("doc_id").cast("bigint"), size, valid_text())
     counted = texts.mapInArrow(count, "doc_id bigint, n_bytes bigint, n_tokens bigint")
     return counted.withColumn("over_limit", F.col("n_tokens") > limit)
