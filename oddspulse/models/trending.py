@@ -8,13 +8,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from oddspulse.functions.numeric import clamp, finite, is_finite
-from oddspulse.functions.score import POINTS_PER_UNIT, is_trending
-from oddspulse.functions.time import hours_between, instant
+from oddspulse.functions.score import POINTS_PER_UNIT, STANDARD, capped_deltas, is_trending
+from oddspulse.functions.time import DAY, hours_between, instant
 from oddspulse.models.regression import LinearModel
 from oddspulse.operators.trends import numbered_runs
 from oddspulse.sources.scratch import materialize
 
-FEATURES = ("level", "trending", "compared")
+# The score alone, then ever more of what lies behind it. The end of the training period decides between them.
+FEATURES = ("level", "trending", "compared", "dvol_24h", "dprice_24h", "dliq_24h")
+FEATURE_SETS = (FEATURES[:1], FEATURES[:3], FEATURES)
+VALIDATION_PERIOD = 3 * DAY
 # Older outcomes count less, because they follow a different run interval whenever the schedule has changed.
 MEMORY_HOURS = 168.0
 
@@ -25,11 +28,20 @@ def predict_trending(scores: DataFrame, trained_before: datetime) -> DataFrame:
     rows = materialize(_labelled(scores))
     weight = F.greatest(F.exp(-hours_between("run_at", cutoff) / MEMORY_HOURS), F.lit(1e-6))
     examples = rows.where(F.col("trending_next").isNotNull() & (F.col("next_run") < cutoff))
-    probability = _fit(examples.withColumn("weight", weight))
+    examples = examples.withColumn("weight", weight)
+    probability = _fit(examples, _best_features(examples, instant(trained_before - VALIDATION_PERIOD)))
     later = rows.where(F.col("run_at") >= cutoff)
     return later.select("market_uid", "run_at", "trending_next", probability.alias("probability"))
 
 
+def _best_features(examples: DataFrame, split: Column) -> tuple[str, ...]:
+    """The feature set with the least squared error after `split` when fitted before it; the smallest among equals."""
+    earlier, outcome = F.col("next_run") < split, F.col("trending_next").cast("double")
+    errors = (F.sum(F.pow(_fit(examples.where(earlier), features) - outcome, 2)) for features in FEATURE_SETS)
+    totals = [total or 0.0 for total in examples.where(~earlier).agg(*errors).first()]
+    return FEATURE_SETS[totals.index(min(totals))]
+
+
 def _labelled(scores: DataFrame) -> DataFrame:
     """Each row's features, all from its own run, and whether its market trends in the very next run."""
     outcomes = scores.where(is_finite("trend_score")).select(
@@ -39,6 +51,7 @@ def _labelled(scores: DataFrame) -> DataFrame:
         "level": clamp(F.coalesce(finite("trend_score") / POINTS_PER_UNIT - 1, F.lit(0.0)), -1.0, 1.0),
         "trending": is_trending(F.col("trend_score")).cast("double"),
         "compared": (finite("dvol_24h") != 0).eqNullSafe(True).cast("double"),
+        **capped_deltas(STANDARD.column()),
     }
     return (
         scores.withColumns(features)
@@ -48,13 +61,13 @@ def _labelled(scores: DataFrame) -> DataFrame:
     )
 
 
-def _fit(examples: DataFrame) -> Column:
+def _fit(examples: DataFrame, features: tuple[str, ...]) -> Column:
     """The fitted probability as a column. With a single outcome or none, it is the smoothed base rate."""
     total, positives = examples.agg(F.count("*"), F.count_if("trending_next")).first()
     if positives in (0, total):
         return F.lit((positives + 1) / (total + 2))
     label = F.col("trending_next").cast("double").alias("label")
-    training = examples.select(label, "weight", array_to_vector(F.array(*FEATURES)).alias("features"))
+    training = examples.select(label, "weight", array_to_vector(F.array(*features)).alias("features"))
     fitted = LogisticRegression(weightCol="weight", regParam=1e-3, maxIter=25, tol=1e-4).fit(training)
-    log_odds = LinearModel(fitted.intercept, dict(zip(FEATURES, fitted.coefficients.toArray().tolist()))).predict()
+    log_odds = LinearModel(fitted.intercept, dict(zip(features, fitted.coefficients.toArray().tolist()))).predict()
     return 1 / (1 + F.exp(-log_odds))

@@ -1,6 +1,7 @@
 """The scheduled pass from responses to ranked scores, and its replay over an archive."""
 
 from datetime import datetime
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,12 +24,12 @@ BEFORE_ALL_TIME = -(2**62)
 def run_cycle(
     store: Store, landing: str, now: datetime, min_liq: float = 0.0, vendor: Vendor = DEFAULT_VENDOR
 ) -> DataFrame:
-    """Ingest the responses in `landing`, then score and rank all open markets at `now`.
+    """Ingest the files that are new in `landing`, then score and rank all open markets at `now`.
 
     Every write can be repeated, so a pass that stopped is simply started again. Returns the ranked
     scores that this pass computed.
     """
-    ingest(store, read_files(store.spark, landing, API_RESPONSE), vendor)
+    _ingest_new_files(store, landing, vendor)
     run = materialize(compute_run(store, now, ScoreProfile(min_liq=min_liq)))
     repeated = not read_run(store.scores, now).isEmpty()
     record_run(store, run, now)
@@ -75,3 +76,14 @@ def replay_cycles(
         bookmark.set(end)
         store.reclaim()
     return [from_micros(end) for end in due]
+
+
+def _ingest_new_files(store: Store, landing: str, vendor: Vendor) -> None:
+    """Ingest the files that the previous pass did not see. A landed file must never change."""
+    bookmark, responses = store.bookmark(f"cycle_{vendor.name}"), read_files(store.spark, landing, API_RESPONSE)
+    landed = responses.inputFiles()
+    if new := set(landed) - set(bookmark.get([])):
+        if len(new) < len(landed):
+            responses = store.spark.read.schema(API_RESPONSE.ddl).parquet(*map(unquote, new))
+        ingest(store, responses, vendor)
+        bookmark.set(landed)

@@ -129,6 +129,17 @@ def test_a_cycle_that_stops_before_each_of_its_writes_ends_the_same(spark, store
         assert content(store) == after_one_cycle
 
 
+def test_a_later_cycle_parses_only_the_new_files(store, tmp_path, monkeypatch):
+    folder, parsed = tmp_path / "landed polls", []
+    folder.mkdir()
+    monkeypatch.setattr(cycle, "ingest", lambda _, responses, vendor: parsed.append(rows(responses, "response_id")))
+    for number in range(2):
+        pq.write_table(arrow_table(API_RESPONSE, [RESPONSES[number]]), folder / f"{number}.parquet")
+        cycle.run_cycle(store, str(folder), at(number))
+    cycle.run_cycle(store, str(folder), at(2))
+    assert parsed == [[(1,)], [(2,)]]
+
+
 def test_a_replay_resumes_and_never_admits_a_candle_that_came_too_early(spark, store, fail_once):
     archive = frame(spark, API_RESPONSE, RESPONSES)
     assert cycle.replay_cycles(store, archive, max_cycles=1) == [at(-30)]
