@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from oddspulse.llm.arrays import bits_of, from_bits, text_chunks
-from oddspulse.llm.corpus import KEY, LAST_ID, keyed_texts, without_keys
+from oddspulse.llm.corpus import KEY, LAST_ID, keyed_rows, keyed_texts, without_keys
 from oddspulse.llm.hamming_balls import links_within
 from oddspulse.operators.components import connected_components
 from oddspulse.operators.joins import lookup
@@ -52,9 +52,16 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The first document of each group of `near_duplicate_groups`, with all its columns.
 
-    Rows that repeat both its id and its text are that same document, and all of them stay.
+    Of several rows with that same id and text one stays, chosen by a hash of its other columns.
     """
-    return without_keys(docs, _grouped(docs, shingle_words, max_distance).where(~F.col("is_first")))
+    copies = _grouped(docs, shingle_words, max_distance).where(~F.col("is_first") | (F.col("copies") > 1))
+    keys = copies.groupBy(*KEY, "is_first").count()
+    surplus = materialize(keys.where(~F.col("is_first") | (F.col("count") > 1)))
+    single, repeated = without_keys(docs, surplus), surplus.where("is_first")
+    if repeated.isEmpty():
+        return single
+    one_row = F.min_by("row", F.xxhash64(F.col("row").cast("string"))).alias("row")
+    return single.union(keyed_rows(docs).join(repeated, KEY, "semi").groupBy(*KEY).agg(one_row).select("row.*"))
 
 
 def fingerprint(text: bytes, shingle_words: int) -> int:
@@ -86,12 +93,13 @@ def _fingerprinted(docs: DataFrame, shingle_words: int) -> DataFrame:
 
 
 def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
-    """Each document's key and fingerprint, and the key of the `first` document of its group."""
+    """Each document's key, its fingerprint with its `copies`, and the key of the `first` of its group."""
     if shingle_words < 1:
         raise ValueError("a shingle needs at least one word")
     prints = materialize(_fingerprinted(docs, shingle_words))
     # Copies collapse here, so the search costs the same however often a text occurs.
-    distinct = materialize(prints.groupBy("fingerprint").agg(F.min(F.struct(*KEY)).alias("first")))
+    first, copies = F.min(F.struct(*KEY)).alias("first"), F.count("*").alias("copies")
+    distinct = materialize(prints.groupBy("fingerprint").agg(first, copies))
     linked = connected_components(links_within(distinct.select("fingerprint"), max_distance))
     labelled = distinct.join(linked.toDF("fingerprint", "group"), "fingerprint", "left")
     labelled = labelled.withColumn("group", F.coalesce("group", "fingerprint"))

@@ -61,7 +61,7 @@ def test_links_connect_exactly_what_lies_within_the_radius(spark, radius, cell_v
     assert components(prints, links) == components(prints, close)
 
 
-def test_the_least_id_of_each_group_stays(spark):
+def test_one_row_with_the_least_id_of_each_group_stays(spark):
     one, two, three = (prose(seed, 30) for seed in range(3))
     docs = documents(spark, [(5, one), (2, one.upper().replace("É", "é")), (None, one), (2, two), (None, three)])
-    assert_same(rows(drop_near_duplicates(docs), "doc_id"), [(2,), (2,), (None,)])
+    assert_same(rows(drop_near_duplicates(docs.union(docs)), "doc_id"), [(2,), (2,), (None,)])

@@ -58,7 +58,7 @@ OPERATORS = {
     "token counts": (lambda docs: count_tokens(docs, tokenizer_path(PIECE_TOKENIZER)), 8),
     "bpe": (lambda docs: encode_texts(docs, tokenizer_path(BYTE_TOKENIZER)), 8),
 }
-ROWS_AFTER_STAGE = dict(zip(dict(corpus_pipeline.STAGES), [5, 6, 8, 8, 8], strict=True))
+ROWS_AFTER_STAGE = dict(zip(dict(corpus_pipeline.STAGES), [5, 5, 8, 8, 8], strict=True))
 
 
 def with_clashes(docs: DataFrame) -> DataFrame:
