@@ -48,6 +48,8 @@ MARKUP = re.compile(
 )
 ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+\d*(?![a-z\d])|[A-Z]+(?![a-z])|[a-zA-Z\d]+")
+# Python refuses to read such numbers, and no character has one.
+ENDLESS_REFERENCE = re.compile(r"&#[0-9]{1000,};?")
 HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 ROOT_ROLE = 0
@@ -98,7 +100,7 @@ class Page:
 def parse_page(html: str) -> Page:
     """The page's visible text. An element is `marked` "header" or "furniture" if it lies in either."""
     reader = _Reader()
-    parts = MARKUP.split(html.removeprefix("\ufeff"))
+    parts = MARKUP.split(ENDLESS_REFERENCE.sub("\ufffd", html.removeprefix("\ufeff")))
     reader.add_text(parts[0])
     for closing, tag, attributes, text in zip(parts[2::5], parts[3::5], parts[4::5], parts[5::5]):
         if closing:

@@ -112,7 +112,7 @@ def main_text(page: Page, template: SiteTemplate) -> str:
         return ""
     body = roles[slots[0]]
     inside = _article_elements(page, body)
-    chosen = [block for block in page.blocks if block.owner in inside and _is_content(block)]
+    chosen = [block for block in page.blocks if block.owner in inside and _is_content(block, body, template)]
     if chosen and not any(block.owner.tag == "h1" for block in chosen):
         before = takewhile(lambda block: block is not chosen[0], page.blocks)
         chosen[:0] = [block for block in before if _is_title(block, body, template)][-1:]
@@ -179,26 +179,38 @@ def _own_slots(page: Page, template: SiteTemplate) -> tuple[int, ...]:
 
 def _article_elements(page: Page, body: Element) -> set[Element]:
     """The elements in `body` and in any `article` around it, without the lists of records that follow the body."""
-    lineage = [body]
-    while lineage[-1].parent and lineage[-1].tag != "article":
-        lineage.append(lineage[-1].parent)
+    lineage = _up_to_article(body)
     inside = set(lineage) if lineage[-1].tag == "article" else {body}
     kinds, in_body = {element.kind for element in inside}, {body}
     for element in page.elements:
         if element.parent in in_body:
             in_body.add(element)
-        elif element.parent in inside and (element.kind in kinds or page.kinds.get(element.kind, 1) == 1):
-            inside.add(element)
+        elif element.parent in inside:
+            if element.kind in kinds or element.tag == "td" or page.kinds.get(element.kind, 1) == 1:
+                inside.add(element)
     return inside | in_body
 
 
-def _is_content(block: Block) -> bool:
-    return not block.owner.marked or block.owner.marked == "header" and block.owner.tag in HEADINGS
+def _up_to_article(element: Element) -> list[Element]:
+    """An element and its ancestors up to the nearest `article`, or else up to the root."""
+    lineage = [element]
+    while lineage[-1].parent and lineage[-1].tag != "article":
+        lineage.append(lineage[-1].parent)
+    return lineage
+
+
+def _is_content(block: Block, body: Element, template: SiteTemplate) -> bool:
+    """Of a header only the headings count, and outside an `article` not those that may be the site's name."""
+    owner = block.owner
+    if owner.marked != "header" or owner.tag not in HEADINGS:
+        return not owner.marked
+    if _up_to_article(owner)[-1].tag == "article":
+        return True
+    if template.texts:
+        return block.token not in template.texts
+    around = owner.container.parent or owner.container
+    return around in (body, body.parent) and around.role != ROOT_ROLE
 
 
 def _is_title(block: Block, body: Element, template: SiteTemplate) -> bool:
-    """Whether a block outside the article is its title. One in a header may be the site's name instead."""
-    if block.owner.tag != "h1" or not _is_content(block) or block.token in template.texts:
-        return False
-    beside_body = block.owner.container.parent is body.parent and body.parent.role != ROOT_ROLE
-    return not block.owner.marked or beside_body or bool(template.texts)
+    return block.owner.tag == "h1" and block.token not in template.texts and _is_content(block, body, template)

@@ -1,6 +1,8 @@
 """Articles come out of made-up sites whole, and nothing else does."""
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from oddspulse.llm.corpus import TABLES
 from oddspulse.llm.html_extraction import extract_main_text
@@ -84,9 +86,22 @@ def test_every_page_of_a_site(sites, extracted, host):
         ("<div><div>a paragraph in a div</div><div>b</div></div>", "a paragraph in a div\nb"),
         ('<pre><span class="comment"># kept</span></pre></div></b>', "# kept"),
         ("<article><section><p>one two three</p></section><section><p>4</p></section></article>", "one two three\n4"),
+        ("<header><h1>The Site</h1></header><h2>Title</h2><p>a</p>", "Title\na"),
+        ("a&#" + "9" * 5_000 + ";b", "a\ufffdb"),
         ("<div>" * 20_000 + "deep" + "<a " * 20_000, "deep"),
     ],
     ids=lambda value: value[:20],
 )
 def test_markup_on_a_single_page(html, text):
     assert main_text(parse_page(html), SiteTemplate()) == text
+
+
+TAGS = "p div h1 h2 li td tr a b header article main nav svg script".split()
+SOUP = [f"<{slash}{tag}{name}>" for tag in TAGS for slash in ("", "/") for name in ("", " class=header", " id='ad'")]
+
+
+@settings(database=None, deadline=None, max_examples=500)
+@given(st.lists(st.sampled_from(SOUP) | st.sampled_from(["word ", "<", "<!--", "&", "Comments"]), max_size=40))
+def test_any_tag_soup_gives_trimmed_lines(pieces):
+    text = main_text(parse_page("".join(pieces)), SiteTemplate())
+    assert all(line and line == " ".join(line.split()) for line in text.splitlines())
