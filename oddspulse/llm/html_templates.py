@@ -9,21 +9,21 @@ slot, and the slot that gets the most prose holds the article.
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
-from itertools import takewhile
+from itertools import pairwise, takewhile
 from typing import NamedTuple
 
 from oddspulse.llm.html_pages import HEADINGS, ROOT_ROLE, Block, Element, Page
 
 # How much more a character counts in a slot whose tag declares it the content.
 TAG_WEIGHTS = {"article": 10, "main": 3}
-# Prose counts this much more in a slot with the page's title, which reader comments and teasers lack.
+# Prose counts this much more in a slot with or right under the page's title, unlike comments and teasers.
 TITLE_WEIGHT = 5
 # A slot with at least this share of the best one's prose is part of it, or holds the article in another layout.
 RIVAL_SHARE = 0.25
 # Pages are copies, not fillings of one template, if less than this share of their main text varies.
 LEAST_VARIATION = 0.1
 # On so many pages a text must recur before it is removed from within the article: in an element of its own, or not.
-OWN_ELEMENT_PAGES = 3
+OWN_ELEMENT_PAGES = 2
 PARAGRAPH_PAGES = 8
 
 
@@ -105,12 +105,10 @@ def deduce_template(frequent: Iterable[Token]) -> SiteTemplate:
 
 
 def main_text(page: Page, template: SiteTemplate) -> str:
-    """The blocks in the page's article slot, and its title. A page that fits no slot is its own sample."""
-    roles = {element.role: element for element in reversed(page.elements) if not element.marked}
-    slots = [role for role in template.slots if role in roles] or _own_slots(page, template)
-    if not slots:
+    """The blocks in the page's article slot, and its title."""
+    body = _article_slot(page, template)
+    if body is None:
         return ""
-    body = roles[slots[0]]
     inside = _article_elements(page, body)
     chosen = [block for block in page.blocks if block.owner in inside and _is_content(block, body, template)]
     if chosen and not any(block.owner.tag == "h1" for block in chosen):
@@ -171,10 +169,21 @@ def _best_slots(elements: Mapping[int, Token], weights: Mapping[int, int]) -> tu
     return tuple(dict.fromkeys(map(widened, heaviest)))
 
 
-def _own_slots(page: Page, template: SiteTemplate) -> tuple[int, ...]:
+def _article_slot(page: Page, template: SiteTemplate) -> Element | None:
+    """The template's best slot on this page. A page that has none, or its title elsewhere, is its own sample."""
+    by_role = {element.role: element for element in reversed(page.elements) if not element.marked}
+    expected = [by_role[role] for role in template.slots if role in by_role]
+    if titled := [slot for slot in expected if slot.has_title]:
+        return titled[0]
     tokens = [token for token, _ in page_tokens(page)]
     elements = {token.token: token for token in tokens if token.tag}
-    return _best_slots(elements, _slot_weights(elements, [token for token in tokens if token.token in template.texts]))
+    weights = _slot_weights(elements, [token for token in tokens if token.token in template.texts])
+    for title, following in pairwise(block.owner for block in page.blocks if not block.owner.marked):
+        if title.tag == "h1" and following.container.parent is title.container:
+            weights[following.container.role] *= TITLE_WEIGHT
+    own = [by_role[role] for role in _best_slots(elements, weights)]
+    elsewhere = [slot for slot in own if expected and slot.has_title and slot not in _up_to_article(expected[0])]
+    return next(iter(elsewhere + expected + own), None)
 
 
 def _article_elements(page: Page, body: Element) -> set[Element]:

@@ -49,7 +49,7 @@ def article(seed: int) -> list[str]:
 
 @pytest.fixture(scope="module")
 def sites() -> dict[str, list[tuple[str, str]]]:
-    semantic = LAYOUTS["semantic"]
+    semantic, classless = LAYOUTS["semantic"], LAYOUTS["classless"]
     return {
         **{name: [page_of(layout, seed, article(seed)) for seed in range(10)] for name, layout in LAYOUTS.items()},
         "copies": [page_of(semantic, 1, article(1))] * 10,
@@ -57,6 +57,7 @@ def sites() -> dict[str, list[tuple[str, str]]]:
         "common-line": [page_of(semantic, seed, [*article(seed), *["Said often."] * (seed % 3)]) for seed in range(12)],
         "pair": [page_of(semantic, seed, [*article(seed), "Said twice."]) for seed in range(2)],
         "alone": [page_of(semantic, 4, article(4))],
+        "shifting": [page_of("<div>Today only</div>" * (n % 4 == 1) + classless, n, article(n)) for n in range(10)],
         "two-layouts": [page_of(LAYOUTS["opaque"] if n % 2 else semantic, n, article(n)) for n in range(21)],
     }
 
@@ -67,7 +68,9 @@ def extracted(spark, sites) -> dict[str, str]:
     return dict(rows(extract_main_text(table(spark, TABLES["pages"], pages)), "url", "text"))
 
 
-@pytest.mark.parametrize("host", [*LAYOUTS, "copies", "near-copies", "common-line", "pair", "alone", "two-layouts"])
+@pytest.mark.parametrize(
+    "host", [*LAYOUTS, "copies", "near-copies", "common-line", "pair", "alone", "shifting", "two-layouts"]
+)
 def test_every_page_of_a_site(sites, extracted, host):
     for number, (_, text) in enumerate(sites[host]):
         assert extracted[f"https://{host}.example/{number}"] == text
