@@ -1,8 +1,8 @@
 """Quality rules whose thresholds come from the corpus instead of fixed cutoffs.
 
-Each rule measures one ratio per document. Mergeable quantile sketches (Greenwald and Khanna, 2001),
-built in every task and merged per language and source, give that group's quartiles, and the thresholds
-are Tukey fences around them. Unlike a fixed percentile, a fence rejects nothing from a clean group.
+Each rule measures one ratio per document. Mergeable quantile sketches per language and source give each
+group's quartiles, and the thresholds are Tukey fences around them. Unlike a fixed percentile, a fence
+rejects nothing from a clean group.
 """
 
 from collections.abc import Sequence
@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from oddspulse.functions.evaluation import computed_once
 from oddspulse.llm.corpus import KEY, WORD, document_key, text_or_empty, without_keys, words_of
 from oddspulse.llm.expressions import let, positions, total
+from oddspulse.llm.quantiles import merge, quantiles, sketch
+from oddspulse.operators.joins import lookup
 from oddspulse.sources.scratch import materialize
 
 SYMBOL = r"[#*$%&|<>]"
@@ -21,10 +23,9 @@ REPEAT_WINDOW = 8
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
 MIN_GROUP_DOCUMENTS = 50
-SKETCH_ACCURACY = 10_000
 GROUP = ["lang", "source"]
-# The groups that can lend their thresholds to a document, most specific first, by their id in a rollup.
-LEVELS = {0: ["lang", "source"], 1: ["lang"], 3: []}
+# The groups that can lend a document their thresholds, most specific first.
+LENDERS = (["lang", "source"], ["lang"], [])
 
 
 @dataclass(frozen=True)
@@ -110,25 +111,24 @@ def measure(docs: DataFrame) -> DataFrame:
 def thresholds(
     measured: DataFrame, rules: Sequence[Rule] = RULES, min_group_documents: int = MIN_GROUP_DOCUMENTS
 ) -> DataFrame:
-    """The `fences` of every rule for the corpus and each large enough group, with the group's `level`."""
-    sketched = [F.percentile_approx(rule.ratio, [0.25, 0.5, 0.75], SKETCH_ACCURACY) for rule in rules]
-    fences = F.struct(*(rule.fences(quartiles).alias(rule.name) for rule, quartiles in zip(rules, sketched)))
-    groups = measured.where(~F.col("base_failed")).rollup(*GROUP)
-    fenced = groups.agg(F.grouping_id().alias("level"), F.count("*").alias("n_documents"), fences.alias("fences"))
-    return fenced.where((F.col("n_documents") >= min_group_documents) | (F.col("level") == max(LEVELS)))
+    """For each language and source, the `fences` (low, high) of every rule."""
+    ratios = F.posexplode(F.array(*(rule.ratio for rule in rules))).alias("rule", "ratio")
+    own = sketch(measured.where(~F.col("base_failed")).select(*GROUP, ratios), [*GROUP, "rule"], F.col("ratio"))
+    lenders = F.posexplode(F.array(*map(_group_text, LENDERS))).alias("level", "lender")
+    quartiles = quantiles(merge(own.select("*", lenders), ["lender", "rule"]), ["lender", "rule"], [0.25, 0.5, 0.75])
+    large_enough = (F.col("count") >= min_group_documents) | (F.col("level") == len(LENDERS) - 1)
+    offered = lookup(measured.select(*GROUP).distinct().select("*", lenders), quartiles, "lender").where(large_enough)
+    fences = (
+        rule.fences(F.min_by("quantiles", F.when(F.col("rule") == number, F.col("level")))).alias(rule.name)
+        for number, rule in enumerate(rules)
+    )
+    return offered.groupBy(*GROUP).agg(F.struct(*fences).alias("fences"))
 
 
 def _judged(docs: DataFrame, rules: Sequence[Rule], min_group_documents: int) -> DataFrame:
     measured = materialize(measure(docs))
-    known = materialize(thresholds(measured, rules, min_group_documents))
-    groups = measured.select(*GROUP).distinct()
-    for level, columns in LEVELS.items():
-        lent = known.where(F.col("level") == level).select(_group_text().alias("lender"), F.col("fences"))
-        groups = groups.withColumn("lender", _group_text(columns))
-        groups = groups.join(lent.withColumnRenamed("fences", f"level_{level}"), "lender", "left")
-    fences = F.coalesce(*(f"level_{level}" for level in LEVELS))
-    per_group = materialize(groups.select(_group_text().alias("group"), fences.alias("fences")))
-    fenced = measured.withColumn("group", _group_text()).join(per_group, "group", "left")
+    per_group = thresholds(measured, rules, min_group_documents).select(_group_text().alias("group"), "fences")
+    fenced = measured.withColumn("group", _group_text()).join(materialize(per_group), "group", "left")
     broken = [
         F.when(~rule.ratio.between(F.col("fences")[rule.name]["low"], F.col("fences")[rule.name]["high"]), rule.name)
         for rule in rules
@@ -138,9 +138,8 @@ def _judged(docs: DataFrame, rules: Sequence[Rule], min_group_documents: int) ->
 
 
 def _group_text(columns: Sequence[str] = GROUP) -> Column:
-    """A row's group as text that is never null, with only `columns` filled in."""
-    values = [(F.col(name) if name in columns else F.lit(None)).cast("string").alias(name) for name in GROUP]
-    return F.to_json(F.struct(*values))
+    """A row's values of `columns` as one text that is never null."""
+    return F.to_json(F.array(*(F.col(name).cast("string") for name in columns)).cast("array<string>"))
 
 
 def _line_counts(lines: Column) -> Column:
