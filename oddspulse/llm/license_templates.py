@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from string import ascii_lowercase, ascii_uppercase
 
 # After A-Z are lower-cased, a word is a run of ASCII letters, digits and anything beyond ASCII.
-LICENSE_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+LICENSE_WORD = "[a-z0-9\x80-\U0010ffff]+"
 
 
 def license_words(text: str) -> list[str]:

@@ -1,15 +1,16 @@
 """Licence mentions against a plain search, and notices by their key phrases."""
 
 import random
+import re
 
-from oddspulse.llm.license_templates import MENTIONS, NOTICES, license_words
+from oddspulse.llm.license_templates import MENTIONS, NOTICES
 from oddspulse.llm.licenses import scan_licenses
 from tests.llm.support import documents, prose
 from tests.support import assert_same, rows
 
 
 def plain_mentions(text: str | None) -> tuple:
-    words = license_words(text or "")
+    words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").encode().lower().decode())
     found = [(at, m.label) for m in MENTIONS for at in range(len(words)) if words[at : at + len(m.words)] == m.words]
     starts, labels = [at for at, _ in found], sorted({label for _, label in found})
     return len(words), len(found), min(starts, default=None), max(starts, default=None), ",".join(labels)
@@ -19,6 +20,7 @@ def test_mentions_equal_a_plain_search(spark):
     chance = random.Random(1)
     pieces = "MIT mit License license licensé Apache general general_PUBLIC public MİT x1".split()
     texts = [None, "", "...", "mit license", "license mit", "public license", "mit\xa0license"]
+    texts += ["x".join(map(chr, range(300))), "📈 \U0010ffff mit📈 license"]
     texts += ["".join(chance.choice(pieces) + chance.choice(" -\n") for _ in range(n)) for n in range(80)]
     found = rows(scan_licenses(documents(spark, enumerate(texts))))
     assert_same([row[:6] for row in found], [(doc, *plain_mentions(text)) for doc, text in enumerate(texts)])
