@@ -42,9 +42,9 @@ DEFAULT_SETTINGS = {
 # Spark's defaults for these suit a cluster. On one machine they follow the number of cores instead.
 TASK_COUNT_SETTINGS = ("spark.sql.shuffle.partitions", "spark.sql.sources.parallelPartitionDiscovery.parallelism")
 
-_borrowing = Lock()
-_borrowers: Counter[tuple[SparkSession, str]] = Counter()
-_own_values: dict[tuple[SparkSession, str], str | None] = {}
+_lock = Lock()
+_writers: Counter[SparkSession] = Counter()
+_own_values: dict[SparkSession, dict[str, str | None]] = {}
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -53,25 +53,29 @@ def is_local(spark: SparkSession) -> bool:
 
 
 @contextmanager
-def using_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply settings for one block. The session gets its own back when the last thread that uses them leaves."""
-    with _borrowing:
-        for name, value in settings.items():
-            _own_values.setdefault((spark, name), spark.conf.get(name, None))
-            _borrowers[spark, name] += 1
-            spark.conf.set(name, value)
+def write_settings(spark: SparkSession) -> Iterator[None]:
+    """Apply `WRITE_SETTINGS` for one block. The session gets its own values back when its last writer leaves."""
+    with _lock:
+        if not _writers[spark]:
+            _own_values[spark] = {name: spark.conf.get(name, None) for name in WRITE_SETTINGS}
+            _apply(spark, WRITE_SETTINGS)
+        _writers[spark] += 1
     try:
         yield
     finally:
-        with _borrowing:
-            for name in settings:
-                _borrowers[spark, name] -= 1
-                if not _borrowers[spark, name]:
-                    del _borrowers[spark, name]
-                    if (own := _own_values.pop((spark, name))) is None:
-                        spark.conf.unset(name)
-                    else:
-                        spark.conf.set(name, own)
+        with _lock:
+            _writers[spark] -= 1
+            if not _writers[spark]:
+                del _writers[spark]
+                _apply(spark, _own_values.pop(spark))
+
+
+def _apply(spark: SparkSession, settings: dict[str, str | None]) -> None:
+    for name, value in settings.items():
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
 
 
 def build_session(settings: dict[str, str] | None = None) -> SparkSession:

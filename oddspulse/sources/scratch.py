@@ -11,7 +11,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from oddspulse.session import WRITE_SETTINGS, is_local, using_settings
+from oddspulse.session import is_local, write_settings
 from oddspulse.sources.folders import NewFolder
 
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch scope", default=None)
@@ -64,6 +64,6 @@ def scratch_scope() -> Iterator[None]:
 
 
 def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
-    with using_settings(rows.sparkSession, WRITE_SETTINGS):
+    with write_settings(rows.sparkSession):
         rows.write.mode("append").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
