@@ -20,7 +20,16 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from oddspulse.llm.arrays import binary_array, hash_spans, list_array, offsets_of, string_bytes, text_chunks
+from oddspulse.llm.arrays import (
+    CHUNK_BYTES,
+    binary_array,
+    hash_spans,
+    list_array,
+    offsets_of,
+    slices_by_weight,
+    string_bytes,
+    text_chunks,
+)
 from oddspulse.llm.broadcasts import share
 from oddspulse.llm.corpus import KEY, keyed_texts
 from oddspulse.llm.vocabularies import load_vocabulary
@@ -29,7 +38,6 @@ from oddspulse.sources.scratch import materialize, staged
 BROADCAST_WORDS = 1_000_000
 BROADCAST_WORD_BYTES = 24
 COUNTED_AT_ONCE = 2 << 20
-UNPACKED_AT_ONCE = 1 << 19
 FORMS = {"ids": "array<int>", "packed_ids": "binary", "decoded": "string"}
 
 
@@ -52,6 +60,7 @@ def encode_texts(
     texts = keyed_texts(docs)
     with staged(word_table(texts, vocabulary)) as table:
         frequent = share(spark, _FrequentWords(_most_frequent(table, broadcast_words).toArrow()))
+        pa.default_memory_pool().release_unused()
         placed = _rare_words(texts, vocabulary, frequent).join(table, "word")
         in_order = F.sort_array(F.collect_set(F.struct("position", "ids")))
         per_document = placed.groupBy(*KEY).agg(in_order.alias("rare"))
@@ -59,7 +68,7 @@ def encode_texts(
 
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         convert = {"ids": lambda ids: ids, "packed_ids": _as_bytes, "decoded": lambda ids: _decoded(ids, pieces.value)}
-        for chunk in text_chunks(_decompressed(batches)):
+        for chunk in _decompressed(batches):
             words, occurrences, offsets = vocabulary.value.distinct_words(chunk["text"])
             known, placed = frequent.value.ids_of(words), chunk["ids"].flatten()
             starts = np.repeat(offsets[:-1], chunk["positions"].value_lengths().fill_null(0).to_numpy())
@@ -107,13 +116,13 @@ class _FrequentWords:
     """The broadcast part of the word table."""
 
     def __init__(self, table: pa.Table):
-        # A word that shares its hash with another is left to the join.
-        _, distinct = np.unique(self._hashes(table["word"].combine_chunks()), return_index=True)
-        self.words, self.ids = (column.combine_chunks() for column in table.take(distinct).sort_by("word").columns)
+        self.words, self.ids = (column.combine_chunks() for column in table.columns)
 
     @cached_property
-    def index(self) -> pd.Index:
-        return pd.Index(self._hashes(self.words))
+    def _index(self) -> tuple[pd.Index, pa.Array]:
+        """The words' hashes and their rows, made in each worker. A word whose hash is taken is left to the join."""
+        hashes, rows = np.unique(self._hashes(self.words), return_index=True)
+        return pd.Index(hashes), pa.array(rows)
 
     @staticmethod
     def _hashes(words: pa.Array) -> np.ndarray:
@@ -122,8 +131,9 @@ class _FrequentWords:
 
     def rows_of(self, words: pa.Array) -> pa.Array:
         """Each word's row here, or null."""
-        rows = self.index.get_indexer(self._hashes(words))
-        rows = pa.array(rows, mask=rows < 0)
+        hashes, rows = self._index
+        found = hashes.get_indexer(self._hashes(words))
+        rows = rows.take(pa.array(found, mask=found < 0))
         return pc.if_else(pc.equal(self.words.take(rows), words), rows, None)
 
     def ids_of(self, words: pa.Array) -> pa.ListArray:
@@ -165,14 +175,17 @@ def _compressed(texts: DataFrame) -> DataFrame:
             packed = pa.array(map(compress, chunk["text"].cast(pa.binary()).to_pylist()), pa.binary())
             yield chunk.drop_columns("text").append_column("packed", packed)
 
-    return texts.mapInArrow(pack, "doc_id bigint, rank bigint, digest bigint, packed binary")
+    sized = texts.withColumn("size", F.octet_length("text"))
+    return sized.mapInArrow(pack, "doc_id bigint, rank bigint, digest bigint, size int, packed binary")
 
 
 def _decompressed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows with their texts again, in chunks of a bounded size after decompression."""
     decompress = zstandard.ZstdDecompressor().decompress
-    for chunk in text_chunks(batches, UNPACKED_AT_ONCE, "packed"):
-        texts = pa.array(map(decompress, chunk["packed"].to_pylist()), pa.large_binary())
-        yield chunk.drop_columns("packed").append_column("text", texts)
+    for batch in batches:
+        for part in slices_by_weight(batch["size"].to_numpy(), CHUNK_BYTES):
+            texts = pa.array(map(decompress, batch["packed"][part].to_pylist()), pa.binary())
+            yield batch[part].append_column("text", texts)
 
 
 def _as_bytes(ids: pa.ListArray) -> pa.Array:
