@@ -120,8 +120,8 @@ def final_messages(events: DataFrame, messages_per_part: int = MESSAGES_PER_PART
         "role",
         text_or_empty().alias("text"),
     )
-    log = log.where(F.col("kind").isin(*KINDS)).repartition("conv_id", "part").distinct()
-    log = log.withColumn("event", F.struct("seq", F.array_position(F.lit(list(KINDS)), F.col("kind")), "text", "role"))
+    event = F.struct("seq", F.array_position(F.lit(list(KINDS)), F.col("kind")), "text", "role")
+    log = _without_repeats(log.where(F.col("kind").isin(*KINDS)).withColumn("event", event))
     # Whatever precedes the last event that is not a delta is superseded, and is never gathered.
     newest_first = Window.partitionBy("conv_id", "part", "message").orderBy(F.desc("event"))
     resets = F.count_if(F.col("kind") != "delta").over(newest_first.rowsBetween(Window.unboundedPreceding, -1))
@@ -150,3 +150,14 @@ def events_of_turns(turns: DataFrame) -> DataFrame:
     numbered = over_groups(turns, ["conv_id"], order, {"seq": row_number()})
     message = (F.col("seq") - 1).alias("message")
     return numbered.select("conv_id", "seq", message, F.lit("message").alias("kind"), "role", "text")
+
+
+def _without_repeats(log: DataFrame) -> DataFrame:
+    """Each event once, partitioned and sorted as the fold needs it.
+
+    A window asks only that a part's events lie together, so a log that is partitioned by conversation already
+    is not shuffled again.
+    """
+    in_order = Window.partitionBy("conv_id", "part").orderBy("message", F.desc("event"))
+    same_message, same_event = (F.col(name).eqNullSafe(F.lag(name).over(in_order)) for name in ("message", "event"))
+    return log.withColumn("repeated", same_message & same_event).where(~F.col("repeated"))

@@ -75,6 +75,16 @@ def test_repeated_and_tied_turns_all_stay(spark, either_plan):
     assert_same(rows(events, "message", "text"), list(enumerate(["", "a", "b", "b", "z"])))
 
 
+def test_texts_are_shuffled_once_from_a_log_and_from_finished_turns(spark):
+    def shuffles(result) -> int:
+        return result._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+
+    log = table(spark, LOG, [(n % 3, n, n, "message", "user", "hello") for n in range(9)])
+    turns = table(spark, TABLES["conversations"], [(n % 3, n, "user", "hello") for n in range(9)])
+    assert shuffles(format_chats(log)) == 1
+    assert shuffles(conversation_digests(format_chats(events_of_turns(turns)))) == 1
+
+
 @pytest.mark.parametrize("markers", [("<a>", "<a>", "<b>"), ("##", "<a>", "<b>"), ("<a>", "<b>", "\\n")])
 def test_markers_that_a_text_could_forge_are_refused(markers):
     with pytest.raises(ValueError):
