@@ -21,8 +21,11 @@ from oddspulse.sources.scratch import materialize, staged
 # as its average page has tokens.
 FREQUENT_SHARE = 0.05
 HOST = r"^\s*(?:[a-zA-Z][\w+.-]*://|//)?(?:[^/?#@]*@)?([^/?#:]*)"
+# The fields of a `Token` that identify it, and those that a single page decides.
+TOKEN_KEY = Token._fields[: Token._fields.index("prose")]
+PAGE_FIELDS = Token._fields[: Token._fields.index("latest")]
 OCCURRENCE = pa.schema(
-    (name, pa.string() if name == "tag" else pa.int64()) for name in ("host", "page", "count", *Token._fields[:8])
+    (name, pa.string() if name == "tag" else pa.int64()) for name in ("host", "page", "count", *PAGE_FIELDS)
 )
 TEMPLATE = "host bigint, slots array<bigint>, texts array<bigint>, inserts array<bigint>"
 
@@ -55,7 +58,7 @@ def site_templates(pages: DataFrame) -> DataFrame:
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches, column="html"):
             rows = [
-                (host, page, count, *token[:8])
+                (host, page, count, *token[: len(PAGE_FIELDS)])
                 for host, page, html in zip(*chunk.to_pydict().values())
                 for token, count in page_tokens(parse_page(html))
             ]
@@ -70,9 +73,10 @@ def site_templates(pages: DataFrame) -> DataFrame:
     occurrences = hosted.select("host", F.xxhash64("page_id", "url", "html").alias("page"), "html").mapInArrow(
         tokenize, ", ".join(f"{name} {'string' if name == 'tag' else 'bigint'}" for name in OCCURRENCE.names)
     )
-    totals = occurrences.groupBy("host", *Token._fields[:5]).agg(
+    totals = occurrences.groupBy("host", *TOKEN_KEY).agg(
         F.sum("prose").alias("prose"),
         F.sum("titles").alias("titles"),
+        F.sum("leads").alias("leads"),
         F.min("earliest").alias("earliest"),
         F.max("earliest").alias("latest"),
         F.count("*").alias("pages"),

@@ -6,6 +6,7 @@ the same part of a site's layout has the same role on every page. Broken markup
 
 import re
 from collections import defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html import unescape
 
@@ -33,7 +34,9 @@ FURNITURE_WORDS = set(
 )
 # Headings that open a box of furniture, whatever its markup.
 FURNITURE_HEADING = re.compile(
-    r"[\d\W]*((readers?'? )?comments?|replies|leave a (reply|comment)|related( \w+)?|advertisement)[\d\W]*", re.I
+    r"""[\d\W]*+ ( (readers?'?\s)?comments? | comentarios | commentaires | kommentare | replies | (?<=\d\s)responses?
+                 | leave\sa\s(reply|comment) | related(\s\w+)? | advertisement ) [\d\W]*""",
+    re.IGNORECASE | re.VERBOSE,
 )
 # Classes that name what a post is about, and so may hold any word.
 TOPIC_CLASS = re.compile(r"(?<![\w-])(?:tag|category|has|with|no)-\S+")
@@ -46,6 +49,7 @@ MARKUP = re.compile(
             | [!?/][^>]*+>? )""",
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
+DECLARED_TITLE = re.compile(r"<title[^<>]*+>([^<]*)", re.IGNORECASE)
 ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+\d*(?![a-z\d])|[A-Z]+(?![a-z])|[a-zA-Z\d]+")
 # Python refuses to read such numbers, and no character has one.
@@ -55,6 +59,8 @@ HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNO
 ROOT_ROLE = 0
 # Like siblings beyond this number share one role.
 DISTINCT_SIBLINGS = 8
+# An article's title makes up at least this share of the page's declared title, which often names the site too.
+LEAST_TITLE_SHARE = 1 / 3
 
 
 @dataclass(slots=True, eq=False)
@@ -70,9 +76,17 @@ class Element:
     prose: int = 0
     linked: int = 0
     links: int = 0
+    is_title: bool = False
     has_title: bool = False
     has_main: bool = False
 
+    def outwards(self) -> Iterator["Element"]:
+        """This element and its ancestors."""
+        element = self
+        while element:
+            yield element
+            element = element.parent
+
 
 @dataclass(slots=True)
 class Block:
@@ -81,6 +95,7 @@ class Block:
     owner: Element
     text: str
     prose: int
+    ends_in_link: bool
 
     @property
     def token(self) -> int:
@@ -99,8 +114,8 @@ class Page:
 
 def parse_page(html: str) -> Page:
     """The page's visible text. An element is `marked` "header" or "furniture" if it lies in either."""
-    reader = _Reader()
-    parts = MARKUP.split(ENDLESS_REFERENCE.sub("\ufffd", html.removeprefix("\ufeff")))
+    reader, html = _Reader(), ENDLESS_REFERENCE.sub("\ufffd", html.removeprefix("\ufeff"))
+    parts = MARKUP.split(html)
     reader.add_text(parts[0])
     for closing, tag, attributes, text in zip(parts[2::5], parts[3::5], parts[4::5], parts[5::5]):
         if closing:
@@ -111,6 +126,8 @@ def parse_page(html: str) -> Page:
             reader.add_text(text)
     reader.end_block()
     _settle_marks(reader.page.elements)
+    if declared := DECLARED_TITLE.search(html):
+        _mark_declared_title(reader.page.blocks, " ".join(unescape(declared[1]).split()))
     return reader.page
 
 
@@ -139,19 +156,21 @@ class _Reader:
         self.stack = [("body", root, True, False)]
         self.depths = defaultdict(list)
         self.siblings = defaultdict(int)
-        self.pieces, self.linked = [], 0
+        self.pieces, self.linked, self.ends_in_link = [], 0, False
 
     def add_text(self, text: str) -> None:
         _, _, visible, in_link = self.stack[-1]
         if visible:
             self.pieces.append(text := unescape(text))
-            self.linked += in_link and len(text.strip())
+            if length := len(text.strip()):
+                self.linked += in_link and length
+                self.ends_in_link = in_link
 
     def end_block(self) -> None:
         if not self.pieces:
             return
         if text := " ".join("".join(self.pieces).split()):
-            block = Block(self.stack[-1][1], text, max(len(text) - self.linked, 0))
+            block = Block(self.stack[-1][1], text, max(len(text) - self.linked, 0), self.ends_in_link)
             opens_box = block.owner.tag in HEADINGS and self.page.sequence[-2] is block.owner.container
             if opens_box and block.owner.container.parent and FURNITURE_HEADING.fullmatch(text):
                 block.owner.container.marked = "furniture"
@@ -201,8 +220,8 @@ class _Reader:
     def _add_element(self, tag: str, parent: Element, name: str, mark: str) -> Element:
         kind = _token(f"{tag}.{name}", parent.role)
         mark = "furniture" if tag in FURNITURE_TAGS else mark or ("header" if tag == "header" else "")
-        element = Element(tag, parent, kind, kind, mark, parent.container)
-        element.has_title, element.has_main = tag == "h1", tag == "main"
+        element = Element(tag, parent, kind, kind, mark, parent.container, has_main=tag == "main")
+        element.is_title = element.has_title = tag == "h1"
         if tag in CONTAINERS:
             self.siblings[parent, kind] += 1
             element.role = _token(str(min(self.siblings[parent, kind], DISTINCT_SIBLINGS)), kind)
@@ -213,6 +232,21 @@ class _Reader:
         return element
 
 
+def _mark_declared_title(blocks: list[Block], declared: str) -> None:
+    """Besides any `h1`, the block that repeats most of the declared title is a title. Headings go first."""
+    repeats = [
+        block
+        for block in blocks
+        if len(block.text) >= LEAST_TITLE_SHARE * len(declared) and block.text in declared
+        if block.owner.marked != "furniture"
+    ]
+    if repeats:
+        title = max(repeats, key=lambda block: (block.owner.tag in HEADINGS, len(block.text))).owner
+        title.is_title = True
+        for element in title.outwards():
+            element.has_title = True
+
+
 def _settle_marks(elements: list[Element]) -> None:
     """Sum up each element's contents, clear the marks of wrappers around the article, and hand the others down."""
     for element in elements[:0:-1]:

@@ -9,7 +9,7 @@ slot, and the slot that gets the most prose holds the article.
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
-from itertools import pairwise, takewhile
+from itertools import islice, pairwise
 from typing import NamedTuple
 
 from oddspulse.llm.html_pages import HEADINGS, ROOT_ROLE, Block, Element, Page
@@ -18,6 +18,8 @@ from oddspulse.llm.html_pages import HEADINGS, ROOT_ROLE, Block, Element, Page
 TAG_WEIGHTS = {"article": 10, "main": 3}
 # Prose counts this much more in a slot with or right under the page's title, unlike comments and teasers.
 TITLE_WEIGHT = 5
+# A title and the text under it lie within so many levels of the element that holds them both.
+LEAD_DEPTH = 4
 # A slot with at least this share of the best one's prose is part of it, or holds the article in another layout.
 RIVAL_SHARE = 0.25
 # Pages are copies, not fillings of one template, if less than this share of their main text varies.
@@ -31,7 +33,8 @@ class Token(NamedTuple):
     """A token with its totals over some pages. A text has no `tag`, and its element as `parent`.
 
     `prose` and `titles` count unmarked characters and titles: those of a text, or those directly in a container.
-    `earliest` and `latest` bound the position at which it first stands on a page.
+    `leads` counts how often a container has the text right under a title. `earliest` and `latest` bound the
+    position at which the token first stands on a page.
     """
 
     token: int
@@ -41,6 +44,7 @@ class Token(NamedTuple):
     tag: str
     prose: int
     titles: int
+    leads: int
     earliest: int
     latest: int = 0
     pages: int = 1
@@ -66,13 +70,14 @@ def page_tokens(page: Page) -> list[tuple[Token, int]]:
             if not owner.marked:
                 for counted in (token, owner.container.role):
                     prose[counted] += item.prose
-                    titles[counted] += owner.tag == "h1"
+                    titles[counted] += owner.is_title
         else:
             token = item.role
             first.setdefault(token, ((item.parent or item).role, item.container.role, item.kind, item.tag, position))
         counts[token] += 1
+    leads = Counter(container.role for container, *_ in _under_titles(page))
     return [
-        (Token(token, *about, prose[token], titles[token], position), counts[token])
+        (Token(token, *about, prose[token], titles[token], leads[token], position), counts[token])
         for token, (*about, position) in first.items()
     ]
 
@@ -91,7 +96,7 @@ def deduce_template(frequent: Iterable[Token]) -> SiteTemplate:
         owner = around = elements[text.parent]
         while around.token != ROOT_ROLE and not varying.get(around.token):
             around = elements[around.parent]
-        if owner.tag == "h1" or 2 * text.pages <= around.pages or 2 * varying[around.token] < whole[around.token]:
+        if text.titles or 2 * text.pages <= around.pages or 2 * varying[around.token] < whole[around.token]:
             return False
         if text.container != around.token:
             return text.pages >= OWN_ELEMENT_PAGES
@@ -111,12 +116,22 @@ def main_text(page: Page, template: SiteTemplate) -> str:
         return ""
     inside = _article_elements(page, body)
     chosen = [block for block in page.blocks if block.owner in inside and _is_content(block, body, template)]
-    if chosen and not any(block.owner.tag == "h1" for block in chosen):
-        before = takewhile(lambda block: block is not chosen[0], page.blocks)
-        chosen[:0] = [block for block in before if _is_title(block, body, template)][-1:]
+    chosen = _without_teasers(chosen, body)
+    if chosen and not any(block.owner.is_title for block in chosen):
+        chosen[:0] = _headlines(page.blocks[: page.blocks.index(chosen[0])], body, template)
     return "\n".join(block.text for block in chosen if not template.inserts or block.token not in template.inserts)
 
 
+def _under_titles(page: Page) -> Iterator[list[Element]]:
+    """For each title, the container of the text that follows it, and the elements up to one that holds them both."""
+    for title, following in pairwise(block.owner for block in page.blocks if not block.owner.marked):
+        if title.is_title:
+            frames = [frame for frame in islice(title.outwards(), LEAD_DEPTH) if frame.parent]
+            around = list(islice(following.container.outwards(), LEAD_DEPTH))
+            if shared := [depth for depth, element in enumerate(around) if element in frames]:
+                yield around[: shared[0] + 1]
+
+
 def _nested_classes(tokens: Mapping[int, Token]) -> Iterator[Token]:
     """The tokens that keep the order of their class and nest in others that do, from the outermost inwards."""
     placed, last_of_class = {ROOT_ROLE}, {}
@@ -139,8 +154,9 @@ def _slot_weights(elements: Mapping[int, Token], explained: Iterable[Token]) ->
         titles[text.container] -= text.titles
     for element in sorted(elements.values(), key=lambda token: token.earliest):
         declared[element.token] = max(TAG_WEIGHTS.get(element.tag, 1), declared.get(element.parent, 1))
+    titled = {role for role, element in elements.items() if element.leads or element.titles + titles[role]}
     return {
-        role: (element.prose + prose[role]) * declared[role] * (TITLE_WEIGHT if element.titles + titles[role] else 1)
+        role: (element.prose + prose[role]) * declared[role] * (TITLE_WEIGHT if role in titled else 1)
         for role, element in elements.items()
         if role == element.container
     }
@@ -152,14 +168,16 @@ def _best_slots(elements: Mapping[int, Token], weights: Mapping[int, int]) -> tu
     for role, weight in weights.items():
         by_kind[elements[role].kind] += weight
     has_blocks = {element.parent for element in elements.values()}
+    titled = _titled_containers(elements)
 
     def widened(role: int) -> int:
         weight = weights[role]
-        while role != ROOT_ROLE and elements[role].tag != "article" and not elements[role].titles:
+        while role != ROOT_ROLE and elements[role].tag != "article" and role not in titled:
             outer = elements[elements[role].parent].container
-            beside = weights[outer] + by_kind[elements[role].kind] - weights[role]
-            is_paragraph = role not in has_blocks and outer != ROOT_ROLE
-            if beside < (1 if is_paragraph else RIVAL_SHARE * weight):
+            alike = by_kind[elements[role].kind] - weights[role]
+            beside = weights[outer] + alike
+            is_piece = outer != ROOT_ROLE and (role not in has_blocks or alike and outer in titled)
+            if beside < (1 if is_piece else RIVAL_SHARE * weight):
                 break
             role, weight = outer, weight + beside
         return role
@@ -169,20 +187,32 @@ def _best_slots(elements: Mapping[int, Token], weights: Mapping[int, int]) -> tu
     return tuple(dict.fromkeys(map(widened, heaviest)))
 
 
+def _titled_containers(elements: Mapping[int, Token]) -> set[int]:
+    """For each title, the innermost container that also holds the text under it, or else the title's own."""
+
+    def outwards(role: int) -> Iterator[int]:
+        for _ in range(LEAD_DEPTH):
+            yield role
+            role = elements[elements[role].parent].container
+
+    leading = {outer for role, element in elements.items() if element.leads for outer in outwards(role)}
+    titles = [role for role, element in elements.items() if element.titles]
+    return {next((outer for outer in outwards(role) if outer in leading), role) for role in titles}
+
+
 def _article_slot(page: Page, template: SiteTemplate) -> Element | None:
     """The template's best slot on this page. A page that has none, or its title elsewhere, is its own sample."""
     by_role = {element.role: element for element in reversed(page.elements) if not element.marked}
     expected = [by_role[role] for role in template.slots if role in by_role]
-    if titled := [slot for slot in expected if slot.has_title]:
+    leading = {element for elements in _under_titles(page) for element in elements}
+    if titled := [slot for slot in expected if slot in leading] or [slot for slot in expected if slot.has_title]:
         return titled[0]
     tokens = [token for token, _ in page_tokens(page)]
     elements = {token.token: token for token in tokens if token.tag}
     weights = _slot_weights(elements, [token for token in tokens if token.token in template.texts])
-    for title, following in pairwise(block.owner for block in page.blocks if not block.owner.marked):
-        if title.tag == "h1" and following.container.parent is title.container:
-            weights[following.container.role] *= TITLE_WEIGHT
     own = [by_role[role] for role in _best_slots(elements, weights)]
-    elsewhere = [slot for slot in own if expected and slot.has_title and slot not in _up_to_article(expected[0])]
+    titled = [slot for slot in own if slot.has_title or slot in leading]
+    elsewhere = [slot for slot in titled if expected and slot not in _up_to_article(expected[0])]
     return next(iter(elsewhere + expected + own), None)
 
 
@@ -200,6 +230,14 @@ def _article_elements(page: Page, body: Element) -> set[Element]:
     return inside | in_body
 
 
+def _without_teasers(blocks: list[Block], body: Element) -> list[Block]:
+    """Leave out the kinds of box within an article in which every text ends in a link, as in adverts and teasers."""
+    kinds = {block.owner.container.kind for block in blocks if not block.ends_in_link or block.owner.is_title}
+    if not kinds:
+        return blocks
+    return [b for b in blocks if b.owner.container.kind in kinds or b.owner.container is body or b.owner.tag != "div"]
+
+
 def _up_to_article(element: Element) -> list[Element]:
     """An element and its ancestors up to the nearest `article`, or else up to the root."""
     lineage = [element]
@@ -221,5 +259,8 @@ def _is_content(block: Block, body: Element, template: SiteTemplate) -> bool:
     return around in (body, body.parent) and around.role != ROOT_ROLE
 
 
-def _is_title(block: Block, body: Element, template: SiteTemplate) -> bool:
-    return block.owner.tag == "h1" and block.token not in template.texts and _is_content(block, body, template)
+def _headlines(before: list[Block], body: Element, template: SiteTemplate) -> list[Block]:
+    """Of the blocks before an article's body: the last title, and any other heading that stands right above it."""
+    own = [block for block in before if block.token not in template.texts and _is_content(block, body, template)]
+    above = [block for block in own[-1:] if block is before[-1] and block.owner.tag in HEADINGS]
+    return [block for block in own if block.owner.is_title][-1:] + [b for b in above if not b.owner.is_title]

@@ -1,5 +1,7 @@
 """Articles come out of made-up sites whole, and nothing else does."""
 
+from collections import Counter
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -8,6 +10,7 @@ from oddspulse.llm.corpus import TABLES
 from oddspulse.llm.html_extraction import extract_main_text
 from oddspulse.llm.html_pages import parse_page
 from oddspulse.llm.html_templates import SiteTemplate, main_text
+from tests.llm.random_sites import Site
 from tests.llm.support import prose, table
 from tests.support import rows
 
@@ -76,6 +79,17 @@ def test_every_page_of_a_site(sites, extracted, host):
         assert extracted[f"https://{host}.example/{number}"] == text
 
 
+def test_accuracy_on_sites_with_random_layouts(spark):
+    pages = [page for seed in range(1_000, 1_300) for page in Site.drawn(seed).pages()]
+    crawl = table(spark, TABLES["pages"], [(number, url, html) for number, (url, html, _) in enumerate(pages)])
+    found = dict(rows(extract_main_text(crawl), "url", "text"))
+    wanted_words = Counter((url, word) for url, _, text in pages for word in text.split())
+    found_words = Counter((url, word) for url, text in found.items() for word in text.split())
+    right = (wanted_words & found_words).total()
+    assert right >= 0.97 * wanted_words.total() and right >= 0.97 * found_words.total()
+    assert sum(found[url] == text for url, _, text in pages) >= 0.9 * len(pages)
+
+
 @pytest.mark.parametrize(
     ("html", "text"),
     [
@@ -90,6 +104,11 @@ def test_every_page_of_a_site(sites, extracted, host):
         ('<pre><span class="comment"># kept</span></pre></div></b>', "# kept"),
         ("<article><section><p>one two three</p></section><section><p>4</p></section></article>", "one two three\n4"),
         ("<header><h1>The Site</h1></header><h2>Title</h2><p>a</p>", "Title\na"),
+        ("<title>Hi | X</title><div><div><h2>Hi</h2></div><div id=b><p>a long text</div></div>", "Hi\na long text"),
+        ("<div><h1>T</h1><section><p>one two three</section><section><p>4</section></div>", "T\none two three\n4"),
+        ('<article><p>a <a href="/">b</a></p><div id=x>Cheap <a href="/">Buy</a></div><p>c</p></article>', "a b\nc"),
+        ('<article><div>a <a href="/">b</a></div><div>c</div></article>', "a b\nc"),
+        ("<main><h1>T</h1><p>a</p><div><h2>2 Responses</h2><p>b</div><div><h2>Responses</h2></div>", "T\na\nResponses"),
         ("a&#" + "9" * 5_000 + ";b", "a\ufffdb"),
         ("<div>" * 20_000 + "deep" + "<a " * 20_000, "deep"),
     ],
