@@ -1,5 +1,7 @@
 """Ingesting landed vendor responses into the market and tick tables."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from oddspulse.operators.integrity import flag_unknown_markets
@@ -8,7 +10,7 @@ from oddspulse.operators.payloads import DEFAULT_VENDOR, Vendor, accepted, check
 from oddspulse.plans.writes import insert_absent, upsert_markets, upsert_ticks
 from oddspulse.schemas import TableSpec
 from oddspulse.session import run_together
-from oddspulse.sources.scratch import staged
+from oddspulse.sources.scratch import materialize, scratch_scope, staged
 from oddspulse.sources.store import Store
 
 # A reject points at its response, and at its entry unless the whole response was refused.
@@ -29,14 +31,13 @@ def quarantine(store: Store, checked: DataFrame) -> None:
 def ingest_listings(store: Store, responses: DataFrame, vendor: Vendor = DEFAULT_VENDOR) -> None:
     """Upsert the markets in the listing responses."""
     with staged(checked_listings(responses, vendor)) as checked:
-        markets = arrived_in_response(accepted(checked))
-        run_together(store.spark, lambda: quarantine(store, checked), lambda: upsert_markets(store.markets, markets))
+        store_listings(store, checked)
 
 
-def ingest_candles(store: Store, responses: DataFrame, vendor: Vendor = DEFAULT_VENDOR) -> None:
-    """Upsert the ticks in the candle responses. Candles of a market that is not stored are refused."""
-    with staged(flag_unknown_markets(checked_candles(responses, vendor), store.markets.read())) as checked:
-        store_candles(store, checked)
+def store_listings(store: Store, checked: DataFrame) -> None:
+    """Upsert the accepted listing entries and quarantine the others."""
+    markets = arrived_in_response(accepted(checked))
+    run_together(store.spark, lambda: quarantine(store, checked), lambda: upsert_markets(store.markets, markets))
 
 
 def store_candles(store: Store, checked: DataFrame) -> None:
@@ -46,9 +47,17 @@ def store_candles(store: Store, checked: DataFrame) -> None:
 
 
 def ingest(store: Store, responses: DataFrame, vendor: Vendor = DEFAULT_VENDOR) -> None:
-    """Listings first and candles second, so that a newly listed market can have ticks at once."""
-    ingest_listings(store, responses, vendor)
-    ingest_candles(store, responses, vendor)
+    """Store listings first and candles second. Candles of a market that is neither stored nor listed are refused.
+
+    The candles are parsed while the markets are written, since that small write would leave the cluster idle.
+    """
+    with scratch_scope():
+        listings = materialize(checked_listings(responses, vendor))
+        # As in `lookup`, rebalancing the grouped side lets adaptive execution split the busiest market's candles.
+        known = _known_markets(store.markets.read(), listings).hint("rebalance")
+        parse = partial(materialize, flag_unknown_markets(checked_candles(responses, vendor), known))
+        _, candles = run_together(store.spark, partial(store_listings, store, listings), parse)
+        store_candles(store, candles)
 
 
 def screen(store: Store, responses: DataFrame, markets: DataFrame, vendor: Vendor = DEFAULT_VENDOR) -> None:
@@ -56,7 +65,11 @@ def screen(store: Store, responses: DataFrame, markets: DataFrame, vendor: Vendo
     columns = [*RESPONSE_REJECT.columns, "market_uid"]
     with (
         staged(checked_listings(responses, vendor).select(columns)) as listings,
-        staged(markets.select("market_uid").union(accepted(listings).select("market_uid")).distinct()) as known,
+        staged(_known_markets(markets, listings)) as known,
         staged(refused(flag_unknown_markets(checked_candles(responses, vendor), known)).select(columns)) as candles,
     ):
         quarantine(store, listings.union(candles))
+
+
+def _known_markets(markets: DataFrame, listings: DataFrame) -> DataFrame:
+    return markets.select("market_uid").union(accepted(listings).select("market_uid")).distinct()

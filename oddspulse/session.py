@@ -41,6 +41,8 @@ DEFAULT_SETTINGS = {
 
 # Spark's defaults for these suit a cluster. On one machine they follow the number of cores instead.
 TASK_COUNT_SETTINGS = ("spark.sql.shuffle.partitions", "spark.sql.sources.parallelPartitionDiscovery.parallelism")
+# On one machine, listing a table's date folders directly is faster than starting a job for it.
+LOCAL_SETTINGS = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "512"}
 
 _lock = Lock()
 _writers: Counter[SparkSession] = Counter()
@@ -90,7 +92,7 @@ def build_session(settings: dict[str, str] | None = None) -> SparkSession:
     )
     spark, defaults = builder.getOrCreate(), dict(DEFAULT_SETTINGS)
     if is_local(spark):
-        defaults |= dict.fromkeys(TASK_COUNT_SETTINGS, str(2 * spark.sparkContext.defaultParallelism))
+        defaults |= LOCAL_SETTINGS | dict.fromkeys(TASK_COUNT_SETTINGS, str(2 * spark.sparkContext.defaultParallelism))
     for name, value in defaults.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
@@ -102,11 +104,11 @@ def task_count(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def run_together(spark: SparkSession, *jobs: Callable[[], object]) -> None:
+def run_together(spark: SparkSession, *jobs: Callable[[], object]) -> list:
     """Run independent Spark jobs at once, so that the last tasks of one do not leave the cluster idle.
 
-    If any fails, the others still end before the error is raised.
+    Returns their results in order. If any fails, the others still end before the error is raised.
     """
     with ThreadPoolExecutor(max_workers=len(jobs) or 1) as pool:
-        for started in [pool.submit(copy_context().run, inheritable_thread_target(spark)(job)) for job in jobs]:
-            started.result()
+        started = [pool.submit(copy_context().run, inheritable_thread_target(spark)(job)) for job in jobs]
+        return [job.result() for job in started]

@@ -17,7 +17,10 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     file_system, location = _locate(spark, path)
     if not file_system.exists(location):
         return []
-    names = (status.getPath().getName() for status in file_system.listStatus(location))
+    # The listing leaves the JVM as one text, instead of with several calls for each file.
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(file_system.listStatus(location))
+    listing = getattr(spark._jvm, "scala.collection.mutable.ArraySeq").make(paths).mkString("\0")
+    names = (child.rpartition("/")[2] for child in listing.split("\0") if child)
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
