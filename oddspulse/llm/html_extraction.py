@@ -1,7 +1,8 @@
 """The main text of web pages, by the templates of their hosts (see `html_templates`).
 
 An occurrence vector has an entry for every page of a host, so it is never stored. It is summed into a
-hash, which tasks aggregate before the shuffle. No task sees all pages of a host, only its frequent tokens.
+hash, which tasks aggregate before the shuffle. A page's layout is the set of its tokens that recur on its
+host. Each layout gets its own template from the host's totals, so no group is larger than one page.
 """
 
 from collections.abc import Iterator
@@ -13,28 +14,26 @@ from pyspark.sql import functions as F
 
 from oddspulse.llm.arrays import text_chunks
 from oddspulse.llm.corpus import valid_text
-from oddspulse.llm.html_pages import ROOT_ROLE, parse_page
+from oddspulse.llm.html_pages import parse_page
 from oddspulse.llm.html_templates import SiteTemplate, Token, deduce_template, main_text, page_tokens
 from oddspulse.sources.scratch import materialize, staged
 
-# A frequent token is on at least this share of a host's pages. So a host has at most twenty times as many
-# as its average page has tokens.
-FREQUENT_SHARE = 0.05
 HOST = r"^\s*(?:[a-zA-Z][\w+.-]*://|//)?(?:[^/?#@]*@)?([^/?#:]*)"
 # The fields of a `Token` that identify it, and those that a single page decides.
 TOKEN_KEY = Token._fields[: Token._fields.index("prose")]
 PAGE_FIELDS = Token._fields[: Token._fields.index("latest")]
 OCCURRENCE = pa.schema(
-    (name, pa.string() if name == "tag" else pa.int64()) for name in ("host", "page", "count", *PAGE_FIELDS)
+    (name, pa.string() if name == "tag" else pa.int64()) for name in ("host", "page", "title", "count", *PAGE_FIELDS)
 )
-TEMPLATE = "host bigint, slots array<bigint>, texts array<bigint>, inserts array<bigint>"
+TEMPLATE_FIELDS = ("slots", "texts", "inserts")
+TEMPLATE = "layout bigint, slots array<bigint>, texts array<bigint>, inserts array<bigint>"
 
 
 def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> DataFrame:
     """For each row of `pages`: page_id, url, the article's `text` and its n_chars.
 
     The text has the title and the article's blocks in page order, one on each line, with character
-    references decoded and white space collapsed. `templates` defaults to `site_templates(pages)`.
+    references decoded and white space collapsed. `templates` is `site_templates(pages)`, if already at hand.
 
     Null or empty HTML and pages without an article give an empty text. A page without a URL, alone on its
     host or unlike its host's template is judged by its own markup. Repeated rows get equal results, and
@@ -43,36 +42,60 @@ def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> D
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches, column="html"):
-            fields = zip(*(chunk[name].to_pylist() for name in ("slots", "texts", "inserts")))
+            fields = zip(*(chunk[name].to_pylist() for name in TEMPLATE_FIELDS))
             texts = list(map(main_text, map(parse_page, chunk["html"].to_pylist()), starmap(_template, fields)))
             yield chunk.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
 
-    fitted = _hosted(pages).join(site_templates(pages) if templates is None else templates, "host", "left")
+    templates = site_templates(pages) if templates is None else templates
+    # With a row for each page, the templates are nothing to broadcast. A hash join spares sorting the HTML.
+    fitted = _hosted(pages).join(templates.hint("shuffle_hash"), "page", "left")
     extracted = fitted.mapInArrow(extract, "page_id bigint, url string, text string")
     return extracted.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def site_templates(pages: DataFrame) -> DataFrame:
-    """One row for each host with two or more pages: a hash of its name, and the fields of its `SiteTemplate`."""
+    """One row for each page that is not alone on its host: its hash, and the fields of its layout's `SiteTemplate`."""
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches, column="html"):
             rows = [
-                (host, page, count, *token[: len(PAGE_FIELDS)])
+                (host, page, title, count, *token[: len(PAGE_FIELDS)])
                 for host, page, html in zip(*chunk.to_pydict().values())
-                for token, count in page_tokens(parse_page(html))
+                for title, tokens in [_title_and_tokens(html)]
+                for token, count in tokens
             ]
             yield pa.record_batch(list(zip(*rows)), OCCURRENCE)
 
-    def deduce(host: pa.Table) -> pa.Table:
-        template = deduce_template(map(Token, *(host[name].to_pylist() for name in Token._fields)))
-        fields = {name: pa.array([list(tokens)], pa.list_(pa.int64())) for name, tokens in vars(template).items()}
-        return pa.table({"host": host["host"][:1], **fields})
+    def deduce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            templates = [deduce_template(Token(**token) for token in tokens.as_py()) for tokens in batch["tokens"]]
+            fields = ([list(getattr(template, name)) for template in templates] for name in TEMPLATE_FIELDS)
+            columns = [pa.array(values, pa.list_(pa.int64())) for values in fields]
+            yield pa.record_batch([batch["layout"], *columns], ["layout", *TEMPLATE_FIELDS])
 
     hosted = _hosted(pages).where(F.col("host").isNotNull())
-    occurrences = hosted.select("host", F.xxhash64("page_id", "url", "html").alias("page"), "html").mapInArrow(
+    tokenized = hosted.select("host", "page", "html").mapInArrow(
         tokenize, ", ".join(f"{name} {'string' if name == 'tag' else 'bigint'}" for name in OCCURRENCE.names)
     )
+    with (
+        staged(tokenized) as occurrences,
+        staged(_recurring(occurrences)) as recurring,
+        staged(_layouts(occurrences, recurring)) as layouts,
+    ):
+        members = layouts.drop("page").distinct().select("host", "layout", F.explode("tokens").alias("token"))
+        totals = members.join(_with_repeats(recurring), ["host", "token"])
+        samples = totals.groupBy("layout").agg(F.collect_list(F.struct(*Token._fields)).alias("tokens"))
+        with staged(samples.mapInArrow(deduce, TEMPLATE)) as templates:
+            return materialize(layouts.join(templates, "layout").select("page", *TEMPLATE_FIELDS))
+
+
+def _title_and_tokens(html: str) -> tuple[int, list[tuple[Token, int]]]:
+    page = parse_page(html)
+    return page.title_token, page_tokens(page)
+
+
+def _recurring(occurrences: DataFrame) -> DataFrame:
+    """The totals of every token that is on more than one page of its host."""
     totals = occurrences.groupBy("host", *TOKEN_KEY).agg(
         F.sum("prose").alias("prose"),
         F.sum("titles").alias("titles"),
@@ -81,11 +104,26 @@ def site_templates(pages: DataFrame) -> DataFrame:
         F.max("earliest").alias("latest"),
         F.count("*").alias("pages"),
         F.sum(F.hash("page", "count")).alias("vector"),
+        (F.min("title") < F.max("title")).alias("several_titles"),
+    )
+    return totals.where(F.col("pages") > 1)
+
+
+def _layouts(occurrences: DataFrame, recurring: DataFrame) -> DataFrame:
+    """Each page's recurring `tokens`, and as its `layout` a hash of them."""
+    shared = occurrences.join(recurring, ["host", "token"], "semi")
+    listed = shared.groupBy("host", "page").agg(F.sort_array(F.collect_set("token")).alias("tokens"))
+    return listed.withColumn("layout", F.xxhash64("host", "tokens"))
+
+
+def _with_repeats(recurring: DataFrame) -> DataFrame:
+    """Add to each container how much of its prose and titles only repeats another page's."""
+    texts = recurring.where(F.col("tag") == "").groupBy("host", F.col("container").alias("token"))
+    repeats = texts.agg(
+        F.expr("sum(prose - prose div pages)").alias("repeated_prose"),
+        F.expr("sum(titles - titles div pages)").alias("repeated_titles"),
     )
-    with staged(totals.where(F.col("pages") > 1)) as repeated:
-        sizes = repeated.where(F.col("token") == ROOT_ROLE).select("host", F.col("pages").alias("host_pages"))
-        frequent = repeated.join(sizes, "host").where(F.col("pages") >= FREQUENT_SHARE * F.col("host_pages"))
-        return materialize(frequent.groupBy("host").applyInArrow(deduce, TEMPLATE))
+    return recurring.join(repeats, ["host", "token"], "left").fillna(0, ["repeated_prose", "repeated_titles"])
 
 
 def _template(slots: list[int] | None, texts: list[int] | None, inserts: list[int] | None) -> SiteTemplate:
@@ -95,4 +133,5 @@ def _template(slots: list[int] | None, texts: list[int] | None, inserts: list[in
 def _hosted(pages: DataFrame) -> DataFrame:
     name = F.lower(F.regexp_extract("url", HOST, 1))
     host = F.when(name != "", F.xxhash64(name)).alias("host")
-    return pages.select(F.col("page_id").cast("bigint"), "url", host, valid_text("html"))
+    hosted = pages.select(F.col("page_id").cast("bigint"), "url", host, valid_text("html"))
+    return hosted.withColumn("page", F.xxhash64("page_id", "url", "html"))

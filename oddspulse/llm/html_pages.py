@@ -111,6 +111,12 @@ class Page:
     sequence: list[Element | Block] = field(default_factory=list)
     kinds: dict[int, int] = field(default_factory=dict)
 
+    @property
+    def title_token(self) -> int:
+        """A hash of the page's titles, which copies of an article share."""
+        titles = (block.text for block in self.blocks if block.owner.is_title and block.owner.marked != "furniture")
+        return _token("\n".join(titles), ROOT_ROLE)
+
 
 def parse_page(html: str) -> Page:
     """The page's visible text. An element is `marked` "header" or "furniture" if it lies in either."""

@@ -34,7 +34,8 @@ class Token(NamedTuple):
 
     `prose` and `titles` count unmarked characters and titles: those of a text, or those directly in a container.
     `leads` counts how often a container has the text right under a title. `earliest` and `latest` bound the
-    position at which the token first stands on a page.
+    position at which the token first stands on a page, and `several_titles` says that those pages differ in title.
+    `repeated_prose` and `repeated_titles` are what a container's totals lose if each text counts on one page only.
     """
 
     token: int
@@ -49,6 +50,9 @@ class Token(NamedTuple):
     latest: int = 0
     pages: int = 1
     vector: int = 0
+    several_titles: bool = False
+    repeated_prose: int = 0
+    repeated_titles: int = 0
 
 
 @dataclass(frozen=True)
@@ -82,10 +86,11 @@ def page_tokens(page: Page) -> list[tuple[Token, int]]:
     ]
 
 
-def deduce_template(frequent: Iterable[Token]) -> SiteTemplate:
-    """The template that explains the frequent tokens of one host."""
-    tokens = {token.token: token for token in frequent}
-    elements = {role: token for role, token in tokens.items() if token.tag}
+def deduce_template(layout: Iterable[Token]) -> SiteTemplate:
+    """The template that explains one layout: the tokens of a page that recur on its host, with the host's totals."""
+    tokens = {token.token: token for token in layout}
+    tokens = {key: token for key, token in tokens.items() if token.tag or not _is_copied(token, tokens[token.parent])}
+    elements = _without_foreign_repeats(tokens)
     texts = [token for token in _nested_classes(tokens) if not token.tag]
     whole, varying = _slot_weights(elements, []), _slot_weights(elements, texts)
     if max(varying.values()) < LEAST_VARIATION * max(whole.values()):
@@ -132,6 +137,24 @@ def _under_titles(page: Page) -> Iterator[list[Element]]:
                 yield around[: shared[0] + 1]
 
 
+def _is_copied(text: Token, owner: Token) -> bool:
+    """Whether a text recurs only because its article does: under one title, where other pages have other texts."""
+    return not text.several_titles and 2 * text.pages <= owner.pages
+
+
+def _without_foreign_repeats(tokens: Mapping[int, Token]) -> dict[int, Token]:
+    """A layout's elements, in which the fixed texts of the host's other layouts count just once."""
+    prose, titles = Counter(), Counter()
+    for token in tokens.values():
+        if token.tag:
+            prose[token.token] += token.prose - token.repeated_prose
+            titles[token.token] += token.titles - token.repeated_titles
+        else:
+            prose[token.container] += token.prose - token.prose // token.pages
+            titles[token.container] += token.titles - token.titles // token.pages
+    return {role: token._replace(prose=prose[role], titles=titles[role]) for role, token in tokens.items() if token.tag}
+
+
 def _nested_classes(tokens: Mapping[int, Token]) -> Iterator[Token]:
     """The tokens that keep the order of their class and nest in others that do, from the outermost inwards."""
     placed, last_of_class = {ROOT_ROLE}, {}
@@ -147,7 +170,10 @@ def _nested_classes(tokens: Mapping[int, Token]) -> Iterator[Token]:
 
 
 def _slot_weights(elements: Mapping[int, Token], explained: Iterable[Token]) -> dict[int, int]:
-    """Each container's prose without the explained texts, weighted by what the markup says about it."""
+    """Each container's prose without the explained texts, weighted by what the markup says about it.
+
+    It is scaled up to all pages of the host, so that the containers of a rare layout weigh as much as common ones.
+    """
     prose, titles, declared = Counter(), Counter(), {}
     for text in explained:
         prose[text.container] -= text.prose
@@ -155,8 +181,10 @@ def _slot_weights(elements: Mapping[int, Token], explained: Iterable[Token]) ->
     for element in sorted(elements.values(), key=lambda token: token.earliest):
         declared[element.token] = max(TAG_WEIGHTS.get(element.tag, 1), declared.get(element.parent, 1))
     titled = {role for role, element in elements.items() if element.leads or element.titles + titles[role]}
+    factors = {role: declared[role] * (TITLE_WEIGHT if role in titled else 1) for role in elements}
+    pages = elements[ROOT_ROLE].pages
     return {
-        role: (element.prose + prose[role]) * declared[role] * (TITLE_WEIGHT if role in titled else 1)
+        role: (element.prose + prose[role]) * pages // element.pages * factors[role]
         for role, element in elements.items()
         if role == element.container
     }

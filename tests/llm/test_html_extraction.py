@@ -79,6 +79,27 @@ def test_every_page_of_a_site(sites, extracted, host):
         assert extracted[f"https://{host}.example/{number}"] == text
 
 
+def wrong_texts(spark, pages: list[tuple[str, str]]) -> int:
+    """How many of one host's pages come out with another text than their own."""
+    crawl = [(number, f"https://large.example/{number}", html) for number, (html, _) in enumerate(pages)]
+    found = dict(rows(extract_main_text(table(spark, TABLES["pages"], crawl)), "page_id", "text"))
+    return sum(found[number] != text for number, (_, text) in enumerate(pages))
+
+
+@pytest.mark.parametrize(
+    ("frame", "rare"),
+    [("{}", 40), ("{}", 3), ('<div id="top">{{advert}}</div><div id="app">{}</div>', 40)],
+    ids=["forty pages", "three pages", "within a common frame"],
+)
+def test_a_rare_layout_on_a_large_host_has_its_template(spark, frame, rare):
+    layouts = [frame.format(LAYOUTS[name]) for name in ["opaque"] * rare + ["semantic"] * 1_000]
+    assert wrong_texts(spark, [page_of(layout, n, article(n)) for n, layout in enumerate(layouts)]) == 0
+
+
+def test_articles_that_a_host_has_twice_are_no_part_of_its_template(spark):
+    assert wrong_texts(spark, [page_of(LAYOUTS["title-apart"], n, article(n)) for n in range(60)] * 2) == 0
+
+
 def test_accuracy_on_sites_with_random_layouts(spark):
     pages = [page for seed in range(1_000, 1_300) for page in Site.drawn(seed).pages()]
     crawl = table(spark, TABLES["pages"], [(number, url, html) for number, (url, html, _) in enumerate(pages)])
