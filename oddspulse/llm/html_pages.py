@@ -57,8 +57,6 @@ ENDLESS_REFERENCE = re.compile(r"&#[0-9]{1000,};?")
 HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 ROOT_ROLE = 0
-# Like siblings beyond this number share one role.
-DISTINCT_SIBLINGS = 8
 # An article's title makes up at least this share of the page's declared title, which often names the site too.
 LEAST_TITLE_SHARE = 1 / 3
 
@@ -230,7 +228,7 @@ class _Reader:
         element.is_title = element.has_title = tag == "h1"
         if tag in CONTAINERS:
             self.siblings[parent, kind] += 1
-            element.role = _token(str(min(self.siblings[parent, kind], DISTINCT_SIBLINGS)), kind)
+            element.role = _token(str(self.siblings[parent, kind]), kind)
             element.container = element
             self.page.kinds[kind] = self.page.kinds.get(kind, 0) + 1
         self.page.elements.append(element)

@@ -191,27 +191,37 @@ def _slot_weights(elements: Mapping[int, Token], explained: Iterable[Token]) ->
 
 
 def _best_slots(elements: Mapping[int, Token], weights: Mapping[int, int]) -> tuple[int, ...]:
-    """The heaviest slots, each widened to the container in which its text goes on."""
+    """The heaviest slots, each widened to the container in which its text goes on. Like pieces weigh as one."""
     by_kind = Counter()
     for role, weight in weights.items():
         by_kind[elements[role].kind] += weight
     has_blocks = {element.parent for element in elements.values()}
     titled = _titled_containers(elements)
 
+    def is_open(role: int) -> bool:
+        return role != ROOT_ROLE and elements[role].tag != "article" and role not in titled
+
+    def is_piece(role: int) -> bool:
+        outer = elements[elements[role].parent].container
+        has_alike = by_kind[elements[role].kind] > weights[role]
+        return outer != ROOT_ROLE and (role not in has_blocks or has_alike and outer in titled)
+
     def widened(role: int) -> int:
         weight = weights[role]
-        while role != ROOT_ROLE and elements[role].tag != "article" and role not in titled:
+        while is_open(role):
             outer = elements[elements[role].parent].container
-            alike = by_kind[elements[role].kind] - weights[role]
-            beside = weights[outer] + alike
-            is_piece = outer != ROOT_ROLE and (role not in has_blocks or alike and outer in titled)
-            if beside < (1 if is_piece else RIVAL_SHARE * weight):
+            beside = weights[outer] + by_kind[elements[role].kind] - weights[role]
+            if beside < (1 if is_piece(role) else RIVAL_SHARE * weight):
                 break
             role, weight = outer, weight + beside
         return role
 
+    pieces, joined = [role for role in weights if weights[role] and is_open(role) and is_piece(role)], Counter()
+    for role in pieces:
+        joined[elements[role].kind] += weights[role]
+    totals = {**weights, **{role: joined[elements[role].kind] for role in pieces}}
     least = max(1, RIVAL_SHARE * max(weights.values()))
-    heaviest = sorted((role for role in weights if weights[role] >= least), key=lambda role: (-weights[role], role))
+    heaviest = sorted((role for role in totals if totals[role] >= least), key=lambda role: (-totals[role], role))
     return tuple(dict.fromkeys(map(widened, heaviest)))
 
 
@@ -230,9 +240,9 @@ def _titled_containers(elements: Mapping[int, Token]) -> set[int]:
 
 def _article_slot(page: Page, template: SiteTemplate) -> Element | None:
     """The template's best slot on this page. A page that has none, or its title elsewhere, is its own sample."""
-    by_role = {element.role: element for element in reversed(page.elements) if not element.marked}
-    expected = [by_role[role] for role in template.slots if role in by_role]
     leading = {element for elements in _under_titles(page) for element in elements}
+    by_role = _best_in_roles(page, template, leading)
+    expected = [by_role[role] for role in template.slots if role in by_role]
     if titled := [slot for slot in expected if slot in leading] or [slot for slot in expected if slot.has_title]:
         return titled[0]
     tokens = [token for token, _ in page_tokens(page)]
@@ -244,6 +254,19 @@ def _article_slot(page: Page, template: SiteTemplate) -> Element | None:
     return next(iter(elsewhere + expected + own), None)
 
 
+def _best_in_roles(page: Page, template: SiteTemplate, leading: set[Element]) -> dict[int, Element]:
+    """Each role's unmarked element. Among several, such as the cells of a column, title and varying prose decide."""
+    prose = Counter()
+    for block in page.blocks:
+        if not block.owner.marked and block.token not in template.texts:
+            prose[block.owner] += block.prose
+    unmarked = [element for element in reversed(page.elements) if not element.marked]
+    for element in unmarked:
+        prose[element.parent] += prose[element]
+    unmarked.sort(key=lambda element: (prose[element] > 0, element in leading, element.has_title, prose[element]))
+    return {element.role: element for element in unmarked}
+
+
 def _article_elements(page: Page, body: Element) -> set[Element]:
     """The elements in `body` and in any `article` around it, without the lists of records that follow the body."""
     lineage = _up_to_article(body)

@@ -100,6 +100,28 @@ def test_articles_that_a_host_has_twice_are_no_part_of_its_template(spark):
     assert wrong_texts(spark, [page_of(LAYOUTS["title-apart"], n, article(n)) for n in range(60)] * 2) == 0
 
 
+STORY = "<h1>{title}</h1>{body}"
+LATE_ARTICLES = {
+    "ninth": "<div>teaser</div>" * 8 + f"<div>{STORY}</div>",
+    "amid-fifty": "".join(f'<div class="row-{n}">{STORY if n == 30 else "{advert}"}</div>' for n in range(50)),
+    "table-row": "<table>" + "<tr><td>teaser" * 8 + f"<tr><td>{STORY}<tr><td>{LEGAL}</table>",
+}
+
+
+@pytest.mark.parametrize("layout", LATE_ARTICLES)
+def test_an_article_after_many_like_siblings(spark, layout):
+    pages = [page_of(LATE_ARTICLES[layout], seed, article(seed)) for seed in range(10)]
+    assert [main_text(parse_page(html), SiteTemplate()) for html, _ in pages] == [text for _, text in pages]
+    assert wrong_texts(spark, pages) == 0
+
+
+def test_many_short_paragraphs_in_boxes_outweigh_one_long_box():
+    paragraphs = [prose(number, 20) for number in range(60)]
+    boxes = "".join(f"<div>{paragraph}</div>" for paragraph in paragraphs)
+    html = f'<div class="a">{boxes}</div><div class="b"><p>{LEGAL}</p></div>'
+    assert main_text(parse_page(html), SiteTemplate()) == "\n".join(paragraphs)
+
+
 def test_accuracy_on_sites_with_random_layouts(spark):
     pages = [page for seed in range(1_000, 1_300) for page in Site.drawn(seed).pages()]
     crawl = table(spark, TABLES["pages"], [(number, url, html) for number, (url, html, _) in enumerate(pages)])
