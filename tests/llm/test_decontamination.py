@@ -51,7 +51,20 @@ def test_edited_items_are_found_with_their_exact_similarity(spark, block_shingle
     found = {(doc, item): similarity for doc, item, similarity in rows(matches, "doc_id", "item_id", "similarity")}
     edited = {pair for pair, similarity in expected.items() if similarity < 1}
     assert found == pytest.approx({pair: expected[pair] for pair in found})
-    assert expected.keys() - edited <= found.keys() and len(edited & found.keys()) >= 0.95 * len(edited) > 15
+    assert found.keys() == expected.keys() and len(edited) > 15
+
+
+def test_every_item_right_at_the_least_similarity_is_found(spark):
+    items, texts = {n: prose(n, 49) for n in range(100)}, {}
+    # Made up for the test: each text is an item with one word replaced, which leaves 40 of 50 shingles shared.
+    for doc in range(4_000):
+        words = split(items[doc % 100])
+        words[4 + doc // 100] = "replaced"
+        texts[doc] = " ".join(words)
+    expected = {(doc, doc % 100) for doc in texts if best_similarity(texts[doc], items[doc % 100]) >= 0.8}
+    matches = benchmark_matches(documents(spark, texts.items()), table(spark, TABLES["benchmark"], items.items()))
+    found = set(rows(matches, "doc_id", "item_id"))
+    assert len(found) == len(texts) and found == expected
 
 
 def test_case_and_punctuation_hide_nothing_and_a_shared_instruction_proves_nothing(spark):
