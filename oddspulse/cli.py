@@ -1,6 +1,7 @@
 """The command line: `python -m oddspulse COMMAND STORE ...`. Results are printed as JSON lines."""
 
 import argparse
+import json
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict
 from datetime import UTC, datetime, timedelta
@@ -9,12 +10,13 @@ from inspect import signature
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from oddspulse.derived import NEWEST_TICK
 from oddspulse.functions.score import ScoreProfile
-from oddspulse.functions.time import as_utc
+from oddspulse.functions.time import EPOCH, as_utc, to_micros
 from oddspulse.operators import history, serving
 from oddspulse.operators.payloads import DEFAULT_VENDOR, Vendor
 from oddspulse.operators.scoring import ranked_scores
-from oddspulse.plans import cycle, exports, ingest, loading, maintenance, rollups, scoring
+from oddspulse.plans import changes, cycle, exports, ingest, loading, lookback, maintenance, rollups, scoring
 from oddspulse.queries import ready_made_queries
 from oddspulse.schemas import API_RESPONSE, CORE_TABLES, MARKET_REMOVAL, MARKET_UPDATE, TICK_UPDATE, TREND_SCORE
 from oddspulse.session import build_session
@@ -51,18 +53,33 @@ def load_markets(store: Store, args: argparse.Namespace) -> None:
 
 
 def run_ingest(store: Store, args: argparse.Namespace) -> None:
-    """Ingest landed vendor responses."""
-    ingest.ingest(store, _responses(store, args), _vendor(args))
+    """Ingest the vendor responses that are new in a folder, and print how many rows were accepted and refused."""
+    job = ingest.ingest_raw if args.raw else ingest.ingest_landed
+    print(json.dumps(job(store, args.landing, _vendor(args), args.rescan)))
 
 
 def update_markets(store: Store, args: argparse.Namespace) -> None:
-    """Merge market rows from other loaders."""
-    loading.apply_market_updates(store, read_files(store.spark, args.landing, MARKET_UPDATE))
+    """Merge new market rows from other loaders, and print how many were accepted and refused."""
+    print(json.dumps(loading.apply_landed_markets(store, args.landing, args.rescan)))
 
 
 def update_ticks(store: Store, args: argparse.Namespace) -> None:
-    """Merge late and corrected ticks from other loaders."""
-    loading.apply_tick_updates(store, read_files(store.spark, args.landing, TICK_UPDATE))
+    """Merge new late and corrected ticks from other loaders, and print how many were accepted and refused."""
+    print(json.dumps(loading.apply_landed_ticks(store, args.landing, args.rescan)))
+
+
+def quotes(store: Store, _: argparse.Namespace) -> None:
+    """Bring the table of each market's newest tick up to date, and print its folder."""
+    lookback.refresh_quotes(store)
+    print(*store.table(NEWEST_TICK).locations())
+
+
+def export_changes(store: Store, args: argparse.Namespace) -> None:
+    """Publish the tick changes that were merged after a time as JSON records, and print their folder."""
+    found = changes.changes_since(store.ticks.snapshot(), to_micros(args.after))
+    if found is None:
+        raise ValueError(f"some changes after {args.after} have expired")
+    print(*exports.export_records(store, "tick_change", found).locations())
 
 
 def score(store: Store, args: argparse.Namespace) -> None:
@@ -72,7 +89,7 @@ def score(store: Store, args: argparse.Namespace) -> None:
 
 def run_cycle(store: Store, args: argparse.Namespace) -> None:
     """Ingest landed responses, then score and rank."""
-    cycle.run_cycle(store, args.landing, args.now, args.min_liq, _vendor(args))
+    cycle.run_cycle(store, args.landing, args.now, args.min_liq, _vendor(args), args.raw)
 
 
 def replay(store: Store, args: argparse.Namespace) -> None:
@@ -98,13 +115,13 @@ def maintain(store: Store, args: argparse.Namespace) -> None:
 
 
 def delete(store: Store, args: argparse.Namespace) -> None:
-    """Delete the requested markets with their ticks, signals and scores, and print what can now be deleted."""
+    """Delete the requested markets with all that is kept about them, and print what can now be deleted."""
     _print_lines(maintenance.delete_markets(store, read_files(store.spark, args.landing, MARKET_REMOVAL)))
 
 
 def obsolete(store: Store, _: argparse.Namespace) -> None:
     """Print the folders and files that no table needs any more, one per line."""
-    _print_lines(store.obsolete_locations())
+    _print_lines(maintenance.obsolete_locations(store))
 
 
 def stream(store: Store, args: argparse.Namespace) -> None:
@@ -132,7 +149,7 @@ def momentum(store: Store, args: argparse.Namespace) -> None:
 
 def timeline(store: Store, args: argparse.Namespace) -> None:
     """Print one market's score history."""
-    _print(serving.timeline(store.scores.read(), args.market_uid))
+    _print(serving.timeline(store.scores.read_market(args.market_uid), args.market_uid))
 
 
 def search(store: Store, args: argparse.Namespace) -> None:
@@ -170,7 +187,9 @@ def build_parser() -> argparse.ArgumentParser:
         return group
 
     store = shared("store", help="folder of the store")
-    landing = shared("landing", help="folder of landed Parquet files")
+    landing = shared("landing", help="folder of landed files")
+    raw = shared("--raw", action="store_true", help="the folder holds raw bodies with fetch logs, not Parquet files")
+    rescan = shared("--rescan", action="store_true", help="also look for new files in the folders of past days")
     now = shared("--now", type=_moment, default=datetime.now(UTC), help="ISO time, UTC unless it says otherwise")
     gate = shared("--min-liq", type=float, default=0.0, help="least current liquidity; 0 turns the gate off")
     interval = shared("--every-seconds", type=int, help="keep running, with a batch every so many seconds")
@@ -185,11 +204,13 @@ def build_parser() -> argparse.ArgumentParser:
 
     command("init", init).add_argument("--load", metavar="TABLES")
     command("load-markets", load_markets, landing)
-    command("ingest", run_ingest, responses)
-    command("update-markets", update_markets, landing)
-    command("update-ticks", update_ticks, landing)
+    command("ingest", run_ingest, responses, raw, rescan)
+    command("update-markets", update_markets, landing, rescan)
+    command("update-ticks", update_ticks, landing, rescan)
+    command("quotes", quotes)
+    command("changes", export_changes).add_argument("--after", type=_moment, default=EPOCH, help="last merged_at seen")
     command("score", score, now, gate)
-    command("cycle", run_cycle, responses, now, gate)
+    command("cycle", run_cycle, responses, raw, now, gate)
     command("replay", replay, responses).add_argument("--max-cycles", type=int)
     command("backfill", backfill, now)
     command("maintain", maintain, now)

@@ -38,6 +38,11 @@ def micros(span: timedelta) -> int:
     return span // MICROSECOND
 
 
+def to_micros(moment: datetime) -> int:
+    """The epoch time of a moment in microseconds."""
+    return micros(as_utc(moment) - EPOCH)
+
+
 def from_micros(epoch_micros: int) -> datetime:
     """The UTC moment of an epoch time in microseconds."""
     return EPOCH + epoch_micros * MICROSECOND
@@ -45,7 +50,7 @@ def from_micros(epoch_micros: int) -> datetime:
 
 def instant(moment: datetime) -> Column:
     """A timestamp literal that is the same whatever the time zone of this process."""
-    return F.timestamp_micros(F.lit(micros(as_utc(moment) - EPOCH)))
+    return F.timestamp_micros(F.lit(to_micros(moment)))
 
 
 def shifted(time: Column | str, span: timedelta) -> Column:
@@ -82,4 +87,4 @@ def steps_to_reach(start: Column | str, end: Column | str, step: timedelta) -> C
 
 def grid_time(start: datetime, step: timedelta, index: Column) -> Column:
     """The timestamp that lies `index` steps after `start`."""
-    return F.timestamp_micros(index.cast("long") * micros(step) + micros(as_utc(start) - EPOCH))
+    return F.timestamp_micros(index.cast("long") * micros(step) + to_micros(start))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from oddspulse.functions.numeric import finite, is_probability
 from oddspulse.functions.text import words
-from oddspulse.functions.time import DAY, HOUR, as_utc, floor_time, instant, utc_date
+from oddspulse.functions.time import DAY, as_utc, instant, utc_date
 from oddspulse.operators.merge import CHANGING_MARKET_COLUMNS
 from oddspulse.operators.ordered import following, over_groups, previous, running_sum
 from oddspulse.operators.scoring import latest_ticks
@@ -17,7 +17,6 @@ from oddspulse.schemas import MARKET
 # 2^14 registers give distinct counts a standard error below 1%.
 SKETCH_BITS = 14
 ACTIVITY_DAYS = 7
-WINDOW_HOURS, SLIDE_HOURS = 24, 6
 
 
 def market_versions(updates: DataFrame) -> DataFrame:
@@ -105,16 +104,3 @@ def active_markets(ticks: DataFrame, markets: DataFrame) -> DataFrame:
         )
         .where(F.col("active_ticks").isNotNull())
     )
-
-
-def sliding_category_volume(ticks: DataFrame, markets: DataFrame) -> DataFrame:
-    """Ticks and finite volume per category in 24-hour windows that start every six hours."""
-    per_slide = ticks.groupBy("market_uid", floor_time("ts", SLIDE_HOURS * HOUR).alias("slide")).agg(
-        F.count("*").alias("tick_count"), F.sum(finite("volume_24h")).alias("volume")
-    )
-    return (
-        per_slide.join(markets.select("market_uid", "category"), "market_uid")
-        .groupBy(F.window("slide", f"{WINDOW_HOURS} hours", f"{SLIDE_HOURS} hours"), "category")
-        .agg(F.sum("tick_count").alias("tick_count"), F.coalesce(F.sum("volume"), F.lit(0.0)).alias("volume"))
-        .select(F.col("window.start").alias("window_start"), "category", "tick_count", "volume")
-    )

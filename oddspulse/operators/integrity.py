@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from oddspulse.functions.time import utc_date
 from oddspulse.schemas import DELTAS, TREND_SCORE, TableSpec
 
+UNKNOWN_MARKET = "unknown_market"
+
 
 def missing_required(spec: TableSpec) -> Column:
     """'null_<column>' for a row's first required column that is null; null for a complete row."""
@@ -40,7 +42,7 @@ def flag_unknown_markets(checked: DataFrame, markets: DataFrame) -> DataFrame:
     `markets` has one row per `market_uid`.
     """
     known = markets.select("market_uid", F.lit(True).alias("known"))
-    reason = F.coalesce("reason", F.when(F.col("known").isNull(), "unknown_market"))
+    reason = F.coalesce("reason", F.when(F.col("known").isNull(), UNKNOWN_MARKET))
     return checked.join(known, "market_uid", "left").withColumn("reason", reason).drop("known")
 
 
@@ -76,3 +78,10 @@ def market_balance(before: DataFrame, after: DataFrame, spec: TableSpec) -> Data
         F.count(spec.time).alias("rows_after"),
         F.min(spec.time).alias("oldest_after"),
     )
+
+
+def rows_per_market(**tables: DataFrame) -> DataFrame:
+    """For each market that any of the tables has, its number of rows in each, under that table's name. One shuffle."""
+    tagged = (rows.select("market_uid", F.lit(name).alias("table_name")) for name, rows in tables.items())
+    counts = (F.count_if(F.col("table_name") == name).alias(name) for name in tables)
+    return reduce(DataFrame.union, tagged).groupBy("market_uid").agg(*counts)

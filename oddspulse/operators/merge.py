@@ -16,6 +16,9 @@ from oddspulse.schemas import MARKET, MEASURES, PRICE_TICK, TREND_SCORE
 CHANGING_MARKET_COLUMNS = ("question", "category", "close_time", "url", "status")
 FIXED_SCORE_COLUMNS = ("category", "vendor")
 
+# What a newer version does to its key: it is the first, it has other values, or it has the stored ones.
+INSERT, UPDATE, CONFIRM = "insert", "update", "confirm"
+
 
 @dataclass(frozen=True)
 class Winner:
@@ -64,6 +67,31 @@ def merge_ticks(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     return both.select(*key, F.greatest("stored", "incoming").alias("last")).select(*key, "last.*")
 
 
+def newer_versions(stored: DataFrame, incoming: DataFrame, key: Sequence[str], values: Sequence[str]) -> DataFrame:
+    """Each key's last incoming version, unless the stored row arrived later, with its `change_type`.
+
+    The stored row's other columns follow with the prefix `old_`. Null equals null, NaN equals NaN, and 0 equals -0.
+    """
+    version = ["arrival", *values]
+    newest = incoming.groupBy(*key).agg(F.max(F.struct(*version)).alias("last")).select(*key, "last.*")
+    others = (F.col(name).alias(f"old_{name}") for name in stored.columns if name not in key)
+    paired = newest.join(stored.select(*key, *others, F.lit(True).alias("is_stored")), list(key), "left")
+
+    def old(columns: Sequence[str]) -> Column:
+        return F.struct(*(F.col(f"old_{name}").alias(name) for name in columns))
+
+    change_type = F.when(F.col("is_stored").isNull(), INSERT).when(F.struct(*values) == old(values), CONFIRM)
+    newer = paired.where(F.struct(*version) > old(version))
+    return newer.withColumn("change_type", change_type.otherwise(UPDATE)).drop("is_stored", "old_arrival")
+
+
+def without_overruled(versions: DataFrame, confirmations: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The versions that arrived after every confirmation of their key."""
+    theirs = confirmations.select(*(F.col(name).alias(f"confirmed_{name}") for name in (*key, "arrival")))
+    same_key = [F.col(name) == F.col(f"confirmed_{name}") for name in key]
+    return versions.join(theirs, [*same_key, F.col("arrival") <= F.col("confirmed_arrival")], "anti")
+
+
 def merge_scores(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """Unranked scores in which incoming values replace stored ones, but category and vendor stay."""
     kept = (*TREND_SCORE.key, *FIXED_SCORE_COLUMNS, "rank")

@@ -13,11 +13,12 @@ from oddspulse.operators.payloads import (
     DEFAULT_VENDOR,
     FETCH_ORDER,
     Vendor,
+    accepted,
     candle_ticks,
     entries,
     listed_markets,
 )
-from oddspulse.schemas import MEASURES, PRICE_TICK
+from oddspulse.schemas import FETCH_DETAILS, MEASURES, PRICE_TICK
 from oddspulse.sources.scratch import materialize
 
 POLL_INTERVAL = timedelta(minutes=30)
@@ -25,6 +26,8 @@ POLL_INTERVAL = timedelta(minutes=30)
 # The JSON type behind the start of a variant's type name. All other variants are numbers.
 JSON_TYPES = {"VOID": "null", "BOOLEAN": "boolean", "STRING": "string", "ARRAY": "array", "OBJECT": "object"}
 
+RECEIPT_TYPES = FETCH_DETAILS | dict.fromkeys(("body_bytes", "entries", "rejects", "final_rows"), "bigint")
+
 
 def candle_revisions(responses: DataFrame, vendor: Vendor = DEFAULT_VENDOR) -> DataFrame:
     """Per market, how often and how late a poll changed a candle that had been sent before."""
@@ -157,3 +160,27 @@ def fetch_coverage(events: DataFrame) -> DataFrame:
         .groupBy("market_uid", fetched_at.alias("listed_at"))
         .agg(fetches.alias("fetches"), F.when(fetches > 0, F.min("next_fetch")).alias("first_fetched_at"))
     )
+
+
+def receipts(responses: DataFrame, listings: DataFrame, candles: DataFrame) -> DataFrame:
+    """One row for each response, failed ones too, with what became of it. The other two are its checked rows.
+
+    `final_rows` counts the accepted entries that no later one replaces, for their market or for their tick.
+    """
+    columns = ("response_id", "pos", "reason")
+    tallies = listings.select(*columns).union(candles.select(*columns)).groupBy("response_id")
+    tallies = tallies.agg(F.count("pos").alias("entries"), F.count("reason").alias("rejects"))
+
+    def last_senders(checked: DataFrame, *key: str) -> DataFrame:
+        last = accepted(checked).groupBy(*key).agg(F.max(F.struct(*FETCH_ORDER)).alias("last"))
+        return last.select("last.response_id")
+
+    senders = last_senders(listings, "market_uid").union(last_senders(candles, "market_uid", "ts"))
+    return (
+        responses.drop("body")
+        .dropDuplicates(["response_id"])
+        .join(tallies, "response_id", "left")
+        .join(senders.groupBy("response_id").agg(F.count("*").alias("final_rows")), "response_id", "left")
+        .fillna(0, ["entries", "rejects", "final_rows"])
+        .select(*RECEIPT_TYPES)
+    )

@@ -16,6 +16,7 @@ LISTING = "markets"
 CANDLES = "candles"
 ORIGIN = ("response_id", "pos", "fetched_at")
 FETCH_ORDER = ("fetched_at", "response_id", "pos")
+REASONS = ("http_error", "bad_json", "not_object", "missing_id", "bad_time", "bad_number")
 
 # The candle field behind each measure of a tick.
 CANDLE_FIELDS = {"price": "close", "volume_24h": "volume", "liquidity": "liquidity"}

@@ -1,35 +1,30 @@
 """The scheduled pass from responses to ranked scores, and its replay over an archive."""
 
 from datetime import datetime
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from oddspulse.functions.score import ScoreProfile
-from oddspulse.functions.time import EPOCH, as_utc, from_micros, instant, micros, midnight, utc_date
+from oddspulse.functions.time import from_micros, instant, midnight, utc_date
 from oddspulse.operators.payloads import DEFAULT_VENDOR, Vendor
 from oddspulse.operators.scoring import ranked_scores
-from oddspulse.plans.ingest import ingest
+from oddspulse.plans.ingest import ingest, ingest_landed, ingest_raw
 from oddspulse.plans.loading import apply_market_updates, apply_tick_updates
 from oddspulse.plans.scoring import compute_run, read_run, record_run, score_store
-from oddspulse.schemas import API_RESPONSE
-from oddspulse.sources.files import read_files
 from oddspulse.sources.scratch import materialize, scratch_scope
 from oddspulse.sources.store import Store
 
-BEFORE_ALL_TIME = -(2**62)
-
 
 def run_cycle(
-    store: Store, landing: str, now: datetime, min_liq: float = 0.0, vendor: Vendor = DEFAULT_VENDOR
+    store: Store, landing: str, now: datetime, min_liq: float = 0.0, vendor: Vendor = DEFAULT_VENDOR, raw: bool = False
 ) -> DataFrame:
-    """Ingest the files that are new in `landing`, then score and rank all open markets at `now`.
+    """Ingest what is new in `landing`, then score and rank all open markets at `now`.
 
-    Every write can be repeated, so a pass that stopped is simply started again. Returns the ranked
-    scores that this pass computed.
+    The landing holds Parquet files of responses, or with `raw` their bodies as they came. Every write can be
+    repeated, so a pass that stopped is simply started again. Returns the ranked scores that this pass computed.
     """
-    _ingest_new_files(store, landing, vendor)
+    (ingest_raw if raw else ingest_landed)(store, landing, vendor)
     run = materialize(compute_run(store, now, ScoreProfile(min_liq=min_liq)))
     repeated = not read_run(store.scores, now).isEmpty()
     record_run(store, run, now)
@@ -40,18 +35,14 @@ def run_cycle(
 def score_after_updates(
     store: Store, market_updates: DataFrame, tick_updates: DataFrame, now: datetime, take_all: bool = False
 ) -> None:
-    """Apply the updates received since the previous call and up to `now`, or with `take_all` also later, then score.
+    """Apply the unhandled updates that were received up to `now`, or with `take_all` also later, then score.
 
-    Markets come first. An update is handled once, so a tick that is refused for its unknown market stays
-    refused. A call that stopped is simply repeated.
+    Markets come first. An update is handled once, however late it lands, so a tick that is refused for its
+    unknown market stays refused. A call that stopped is simply repeated.
     """
-    bookmark, received = store.bookmark("updates"), F.col("received_at")
-    due = F.lit(True) if take_all else received <= instant(now)
-    handled = bookmark.get(BEFORE_ALL_TIME)
-    due &= F.unix_micros(received) > handled
+    due = F.lit(True) if take_all else F.col("received_at") <= instant(now)
     apply_market_updates(store, market_updates.where(due))
     apply_tick_updates(store, tick_updates.where(due))
-    bookmark.set(max(handled, micros(as_utc(now) - EPOCH)))
     score_store(store, now)
 
 
@@ -76,14 +67,3 @@ def replay_cycles(
         bookmark.set(end)
         store.reclaim()
     return [from_micros(end) for end in due]
-
-
-def _ingest_new_files(store: Store, landing: str, vendor: Vendor) -> None:
-    """Ingest the files that the previous pass did not see. A landed file must never change."""
-    bookmark, responses = store.bookmark(f"cycle_{vendor.name}"), read_files(store.spark, landing, API_RESPONSE)
-    landed = responses.inputFiles()
-    if new := set(landed) - set(bookmark.get([])):
-        if len(new) < len(landed):
-            responses = store.spark.read.schema(API_RESPONSE.ddl).parquet(*map(unquote, new))
-        ingest(store, responses, vendor)
-        bookmark.set(landed)

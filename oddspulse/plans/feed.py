@@ -7,22 +7,30 @@ repeated is announced again, so followers must be able to take a run twice.
 
 import uuid
 from collections.abc import Iterable
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from oddspulse.functions.time import EPOCH, as_utc, from_micros, micros
-from oddspulse.sources.folders import JsonFile
+from oddspulse.functions.time import from_micros, to_micros
+from oddspulse.sources.folders import JsonFile, list_names
 from oddspulse.sources.store import Store
 
 FEED_FOLDER = "run_feed"
 
 
 def announce_runs(store: Store, times: Iterable[datetime]) -> None:
-    """Tell the followers that the scores of these runs are stored."""
-    notice = {"run_micros": sorted(micros(as_utc(time) - EPOCH) for time in times)}
-    JsonFile(store.spark, f"{store.path}/{FEED_FOLDER}/{uuid.uuid4().hex}.json").set(notice)
+    """Tell the followers that the scores of these runs are stored. The notice is named for the newest one's date."""
+    if runs := sorted(map(to_micros, times)):
+        name = f"{from_micros(runs[-1]).date().isoformat()}_{uuid.uuid4().hex}.json"
+        JsonFile(store.spark, f"{store.path}/{FEED_FOLDER}/{name}").set({"run_micros": runs})
+
+
+def expired_notices(store: Store) -> list[str]:
+    """The notices whose runs have all left the score table. Without them, retention bounds what a follower lists."""
+    folder, oldest = f"{store.path}/{FEED_FOLDER}", min(store.scores.dates(), default=date.min).isoformat()
+    dated = (name for name in list_names(store.spark, folder) if "_" in name)
+    return [f"{folder}/{name}" for name in dated if name.partition("_")[0] < oldest]
 
 
 def announced_runs(store: Store) -> DataFrame:

@@ -1,17 +1,36 @@
-"""Ingesting landed vendor responses into the market and tick tables."""
+"""Ingesting landed vendor responses into the market and tick tables.
 
+The jobs return how many `markets` and `ticks` they accepted, and how many rows they refused for each reason.
+"""
+
+from collections import Counter
 from functools import partial
 
 from pyspark.sql import DataFrame
 
-from oddspulse.operators.integrity import flag_unknown_markets
+from oddspulse.operators.integrity import UNKNOWN_MARKET, flag_unknown_markets
 from oddspulse.operators.merge import arrived_in_response
-from oddspulse.operators.payloads import DEFAULT_VENDOR, Vendor, accepted, checked_candles, checked_listings, refused
-from oddspulse.plans.writes import insert_absent, upsert_markets, upsert_ticks
-from oddspulse.schemas import TableSpec
+from oddspulse.operators.monitoring import RECEIPT_TYPES, receipts
+from oddspulse.operators.payloads import (
+    DEFAULT_VENDOR,
+    REASONS,
+    Vendor,
+    accepted,
+    checked_candles,
+    checked_listings,
+    refused,
+)
+from oddspulse.plans.changes import upsert_ticks
+from oddspulse.plans.deliveries import Delivery, stage_delivery
+from oddspulse.plans.progress import handle_new_files
+from oddspulse.plans.writes import insert_absent, upsert_markets
+from oddspulse.schemas import API_RESPONSE, TableSpec
 from oddspulse.session import run_together
-from oddspulse.sources.scratch import materialize, scratch_scope, staged
+from oddspulse.sources.files import read_files
+from oddspulse.sources.raw import FETCH_LOG_NAME, read_raw_responses
+from oddspulse.sources.scratch import materialize, scratch_scope
 from oddspulse.sources.store import Store
+from oddspulse.sources.table import distinct_dates
 
 # A reject points at its response, and at its entry unless the whole response was refused.
 RESPONSE_REJECT = TableSpec(
@@ -21,55 +40,102 @@ RESPONSE_REJECT = TableSpec(
     time="fetched_at",
     partitioned=True,
 )
+RESPONSE_RECEIPT = TableSpec(
+    "response_receipt", RECEIPT_TYPES, key=("fetched_at", "response_id"), time="fetched_at", partitioned=True
+)
 
 
-def quarantine(store: Store, checked: DataFrame) -> None:
-    """Record each refused response and entry once, with the reason."""
-    insert_absent(store.table(RESPONSE_REJECT), refused(checked))
+def ingest(store: Store, responses: DataFrame, vendor: Vendor = DEFAULT_VENDOR) -> Counter[str]:
+    """Store listings first and candles second. Candles of a market that is neither stored nor listed are refused."""
+    with scratch_scope():
+        return _counts(*_store_responses(store, responses, vendor))
 
 
-def ingest_listings(store: Store, responses: DataFrame, vendor: Vendor = DEFAULT_VENDOR) -> None:
-    """Upsert the markets in the listing responses."""
-    with staged(checked_listings(responses, vendor)) as checked:
-        store_listings(store, checked)
+def ingest_landed(store: Store, landing: str, vendor: Vendor = DEFAULT_VENDOR, rescan: bool = False) -> Counter[str]:
+    """Ingest the Parquet files of responses that are new in `landing`, as `handle_new_files` finds them."""
 
+    def handle(files: list[str]) -> Counter[str]:
+        return ingest(store, read_files(store.spark, files, API_RESPONSE), vendor)
 
-def store_listings(store: Store, checked: DataFrame) -> None:
-    """Upsert the accepted listing entries and quarantine the others."""
-    markets = arrived_in_response(accepted(checked))
-    run_together(store.spark, lambda: quarantine(store, checked), lambda: upsert_markets(store.markets, markets))
+    return handle_new_files(store, f"responses_{vendor.name}", landing, handle, rescan=rescan) or Counter()
 
 
-def store_candles(store: Store, checked: DataFrame) -> None:
-    """Upsert the accepted candles and quarantine the others."""
-    ticks = arrived_in_response(accepted(checked))
-    run_together(store.spark, lambda: quarantine(store, checked), lambda: upsert_ticks(store.ticks, ticks))
+def ingest_raw(store: Store, landing: str, vendor: Vendor = DEFAULT_VENDOR, rescan: bool = False) -> Counter[str]:
+    """Ingest the polls of raw bodies that are new in `landing` (see `sources.raw`), with a receipt for each response.
 
+    A receipt is written once, and its `final_rows` compare it with the responses of the same pass.
+    """
 
-def ingest(store: Store, responses: DataFrame, vendor: Vendor = DEFAULT_VENDOR) -> None:
-    """Store listings first and candles second. Candles of a market that is neither stored nor listed are refused.
+    def handle(logs: list[str]) -> Counter[str]:
+        with scratch_scope():
+            # The many small files are opened only once.
+            responses = materialize(read_raw_responses(store.spark, logs))
+            listings, candles = _store_responses(store, responses, vendor)
+            given = receipts(responses, listings.rows, candles.rows)
+            insert_absent(store.table(RESPONSE_RECEIPT), given, distinct_dates(responses, "fetched_at"))
+            return _counts(listings, candles)
 
-    The candles are parsed while the markets are written, since that small write would leave the cluster idle.
-    """
+    return handle_new_files(store, f"raw_{vendor.name}", landing, handle, FETCH_LOG_NAME, rescan) or Counter()
+
+
+def ingest_listings(store: Store, responses: DataFrame, vendor: Vendor = DEFAULT_VENDOR) -> Counter[str]:
+    """Upsert the markets in the listing responses."""
     with scratch_scope():
-        listings = materialize(checked_listings(responses, vendor))
-        # As in `lookup`, rebalancing the grouped side lets adaptive execution split the busiest market's candles.
-        known = _known_markets(store.markets.read(), listings).hint("rebalance")
-        parse = partial(materialize, flag_unknown_markets(checked_candles(responses, vendor), known))
-        _, candles = run_together(store.spark, partial(store_listings, store, listings), parse)
-        store_candles(store, candles)
+        listings = _stage_listings(responses, vendor)
+        _store_listings(store, listings)
+        return listings.counts("markets")
 
 
-def screen(store: Store, responses: DataFrame, markets: DataFrame, vendor: Vendor = DEFAULT_VENDOR) -> None:
+def stage_candles(responses: DataFrame, markets: DataFrame, vendor: Vendor = DEFAULT_VENDOR) -> Delivery:
+    """Parse and check the candle responses. `markets` has one row for each market whose candles are accepted."""
+    checked = flag_unknown_markets(checked_candles(responses, vendor), markets).drop("vendor_id")
+    return stage_delivery(checked, (*REASONS, UNKNOWN_MARKET), "ts", "fetched_at")
+
+
+def store_candles(store: Store, candles: Delivery) -> None:
+    """Upsert the accepted candles and quarantine the others."""
+    merge = partial(upsert_ticks, store.ticks, arrived_in_response(accepted(candles.rows)), candles.accepted)
+    run_together(store.spark, merge, partial(_quarantine, store, candles))
+
+
+def screen(store: Store, responses: DataFrame, markets: DataFrame, vendor: Vendor = DEFAULT_VENDOR) -> Counter[str]:
     """Quarantine all that `ingest` would refuse given these markets, and change nothing else."""
-    columns = [*RESPONSE_REJECT.columns, "market_uid"]
-    with (
-        staged(checked_listings(responses, vendor).select(columns)) as listings,
-        staged(_known_markets(markets, listings)) as known,
-        staged(refused(flag_unknown_markets(checked_candles(responses, vendor), known)).select(columns)) as candles,
-    ):
-        quarantine(store, listings.union(candles))
+    with scratch_scope():
+        listings = _stage_listings(responses, vendor)
+        parse = partial(stage_candles, responses, _known_markets(markets, listings), vendor)
+        candles, _ = run_together(store.spark, parse, partial(_quarantine, store, listings))
+        _quarantine(store, candles)
+        return _counts(listings, candles)
+
+
+def _store_responses(store: Store, responses: DataFrame, vendor: Vendor) -> tuple[Delivery, Delivery]:
+    """The candles are parsed while the markets are written, since that small write would leave the cluster idle."""
+    listings = _stage_listings(responses, vendor)
+    parse = partial(stage_candles, responses, _known_markets(store.markets.read(), listings), vendor)
+    candles, _ = run_together(store.spark, parse, partial(_store_listings, store, listings))
+    store_candles(store, candles)
+    return listings, candles
+
+
+def _stage_listings(responses: DataFrame, vendor: Vendor) -> Delivery:
+    return stage_delivery(checked_listings(responses, vendor), REASONS, "fetched_at", "fetched_at")
+
+
+def _store_listings(store: Store, listings: Delivery) -> None:
+    merge = partial(upsert_markets, store.markets, arrived_in_response(accepted(listings.rows)))
+    run_together(store.spark, merge, partial(_quarantine, store, listings))
+
+
+def _quarantine(store: Store, delivery: Delivery) -> None:
+    """Record each refused response and entry once, with the reason."""
+    insert_absent(store.table(RESPONSE_REJECT), refused(delivery.rows), delivery.reject_dates)
+
+
+def _known_markets(markets: DataFrame, listings: Delivery) -> DataFrame:
+    known = markets.select("market_uid").union(accepted(listings.rows).select("market_uid")).distinct()
+    # As in `lookup`, rebalancing the grouped side lets adaptive execution split the busiest market's candles.
+    return known.hint("rebalance")
 
 
-def _known_markets(markets: DataFrame, listings: DataFrame) -> DataFrame:
-    return markets.select("market_uid").union(accepted(listings).select("market_uid")).distinct()
+def _counts(listings: Delivery, candles: Delivery) -> Counter[str]:
+    return listings.counts("markets") + candles.counts("ticks")

@@ -1,20 +1,27 @@
 """Setting up a store, and applying rows that other loaders deliver."""
 
+from collections import Counter
 from collections.abc import Mapping
 from dataclasses import replace
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 
-from oddspulse.operators.integrity import flag_unknown_markets, missing_required, violations
+from oddspulse.operators.integrity import UNKNOWN_MARKET, flag_unknown_markets, missing_required, violations
 from oddspulse.operators.merge import arrived_as_update
 from oddspulse.operators.payloads import accepted, refused
+from oddspulse.plans.changes import upsert_ticks
+from oddspulse.plans.deliveries import Delivery, stage_delivery
 from oddspulse.plans.feed import announce_runs, run_times
-from oddspulse.plans.writes import insert_absent, upsert_markets, upsert_ticks
+from oddspulse.plans.lookback import refresh_quotes
+from oddspulse.plans.progress import handle_new_files, handle_new_updates
+from oddspulse.plans.writes import insert_absent, upsert_markets
 from oddspulse.schemas import CORE_TABLES, MARKET, MARKET_UPDATE, TICK_UPDATE, TREND_SCORE, ConstraintError, TableSpec
 from oddspulse.session import run_together
-from oddspulse.sources.scratch import staged
+from oddspulse.sources.files import read_files
+from oddspulse.sources.scratch import scratch_scope
 from oddspulse.sources.store import Store
+from oddspulse.sources.table import Table, distinct_dates
 
 
 def _quarantine_for(updates: TableSpec) -> TableSpec:
@@ -48,7 +55,7 @@ def create_store(store: Store, sources: Mapping[str, DataFrame] | None = None) -
             raise ConstraintError(f"{broken.table_name} breaks {broken.rule} for market {broken.market_uid!r}")
     for spec in CORE_TABLES:
         store.table(spec).create()
-    run_together(store.spark, *(partial(insert_absent, store.table(spec), rows) for spec, rows in loads))
+    run_together(store.spark, *(partial(_load, store.table(spec), rows) for spec, rows in loads))
     if TREND_SCORE.name in sources:
         announce_runs(store, run_times(sources[TREND_SCORE.name]))
 
@@ -58,22 +65,68 @@ def load_markets(store: Store, delivery: DataFrame) -> None:
     create_store(store, {MARKET.name: delivery})
 
 
-def apply_market_updates(store: Store, updates: DataFrame) -> None:
-    """Merge delivered market rows. Those that lack a required column go to quarantine."""
-    checked = updates.withColumn("reason", missing_required(MARKET_UPDATE))
-    run_together(
-        store.spark,
-        lambda: insert_absent(store.table(MARKET_UPDATE_REJECT), refused(checked).distinct()),
-        lambda: upsert_markets(store.markets, arrived_as_update(accepted(checked))),
-    )
+def apply_market_updates(store: Store, updates: DataFrame) -> Counter[str]:
+    """Merge the delivered market rows that were not handled before. Those that lack a required column go to quarantine.
+
+    Returns how many `markets` were accepted, and how many rows were refused for each reason.
+    """
+
+    def handle(new: DataFrame) -> Counter[str]:
+        delivery = _stage(new.withColumn("reason", missing_required(MARKET_UPDATE)), MARKET_UPDATE, "received_at")
+        merge = partial(upsert_markets, store.markets, arrived_as_update(accepted(delivery.rows)))
+        run_together(store.spark, merge, partial(_quarantine, store.table(MARKET_UPDATE_REJECT), delivery))
+        return delivery.counts("markets")
+
+    with scratch_scope():
+        return handle_new_updates(store, MARKET_UPDATE, updates, handle)
+
+
+def apply_tick_updates(store: Store, updates: DataFrame) -> Counter[str]:
+    """Merge the late and corrected ticks that were not handled before, whenever they were received.
+
+    Those with a null key or an unknown market go to quarantine and are not tried again. Returns how many
+    `ticks` were accepted, and how many rows were refused for each reason.
+    """
+
+    def handle(new: DataFrame) -> Counter[str]:
+        keyed = new.withColumn("reason", missing_required(TICK_UPDATE))
+        delivery = _stage(flag_unknown_markets(keyed, store.markets.read()), TICK_UPDATE, "ts")
+        merge = partial(upsert_ticks, store.ticks, arrived_as_update(accepted(delivery.rows)), delivery.accepted)
+        run_together(store.spark, merge, partial(_quarantine, store.table(TICK_UPDATE_REJECT), delivery))
+        return delivery.counts("ticks")
+
+    with scratch_scope():
+        return handle_new_updates(store, TICK_UPDATE, updates, handle)
+
+
+def apply_landed_markets(store: Store, landing: str, rescan: bool = False) -> Counter[str]:
+    """Apply the files of market rows that are new in `landing`, as `handle_new_files` finds them."""
+
+    def handle(files: list[str]) -> Counter[str]:
+        return apply_market_updates(store, read_files(store.spark, files, MARKET_UPDATE))
+
+    return handle_new_files(store, MARKET_UPDATE.name, landing, handle, rescan=rescan) or Counter()
+
+
+def apply_landed_ticks(store: Store, landing: str, rescan: bool = False) -> Counter[str]:
+    """Apply the files of tick rows that are new in `landing`, and bring the table of newest ticks up to date."""
+
+    def handle(files: list[str]) -> Counter[str]:
+        return apply_tick_updates(store, read_files(store.spark, files, TICK_UPDATE))
+
+    counts = handle_new_files(store, TICK_UPDATE.name, landing, handle, rescan=rescan)
+    refresh_quotes(store)
+    return counts or Counter()
+
+
+def _load(table: Table, rows: DataFrame) -> None:
+    adds_to_history = table.spec.partitioned and table.paths()
+    insert_absent(table, rows, distinct_dates(rows, table.spec.time) if adds_to_history else None)
+
+
+def _stage(checked: DataFrame, spec: TableSpec, time: str) -> Delivery:
+    return stage_delivery(checked, [*(f"null_{name}" for name in spec.required), UNKNOWN_MARKET], time, "received_at")
 
 
-def apply_tick_updates(store: Store, updates: DataFrame) -> None:
-    """Merge late and corrected ticks. Those with a null key or an unknown market go to quarantine."""
-    keyed = updates.withColumn("reason", missing_required(TICK_UPDATE))
-    with staged(flag_unknown_markets(keyed, store.markets.read())) as checked:
-        run_together(
-            store.spark,
-            lambda: insert_absent(store.table(TICK_UPDATE_REJECT), refused(checked).distinct()),
-            lambda: upsert_ticks(store.ticks, arrived_as_update(accepted(checked))),
-        )
+def _quarantine(table: Table, delivery: Delivery) -> None:
+    insert_absent(table, refused(delivery.rows).distinct(), delivery.reject_dates)

@@ -1,57 +1,113 @@
-"""Sparing each scoring run the scan of all retained ticks.
+"""Each market's last ticks, kept current from the change feed instead of from the tick history.
 
 A baseline may be of any age, so a run cannot simply ignore old dates. But of all dates before the one on
 which the baseline's cutoff falls, only each market's last tick matters, and likewise of all dates after it.
-Those ticks are kept in a table of their own, and only dates that changed are read to keep it current.
+Those ticks are kept in a table of their own. Merges reach it through the feed, however old the ticks they
+correct. Stored ticks are read only for dates that the cutoff has moved through or that a bulk load has changed.
 """
 
-from dataclasses import replace
+from dataclasses import asdict, dataclass
 from datetime import date, datetime
+from functools import partial
+from operator import gt, lt
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from oddspulse.functions.time import as_utc, utc_date
+from oddspulse.derived import LAST_TICK, NEWEST_TICK
+from oddspulse.functions.time import as_utc, on_dates, utc_date
 from oddspulse.operators.scoring import LOOKBACK, newest_quote
-from oddspulse.schemas import PRICE_TICK
+from oddspulse.plans.changes import Purge, changes_since, feed_position, purge_count
+from oddspulse.plans.writes import remove_markets
+from oddspulse.schemas import MEASURES, PRICE_TICK
 from oddspulse.sources.store import Store
+from oddspulse.sources.table import Revision, Table
 
-LAST_TICK = replace(PRICE_TICK, name="last_tick", partitioned=False)
+# As a split, this comes after every ISO date.
+NO_SPLIT = "none"
 
-# The paths of the tick table by date.
-Side = dict[date, list[str]]
+
+@dataclass(frozen=True)
+class Coverage:
+    """Which state of the tick table some last ticks reflect. They cover the dates on either side of `split`."""
+
+    position: int
+    purges: int
+    stamps: dict[str, str | int]
+    split: str
+
+    def born_since(self, earlier: "Coverage") -> dict[str, int]:
+        """The dates that merges have started since then, each with that merge's place in the feed."""
+        return {day: stamp for day, stamp in self.stamps.items() if isinstance(stamp, int) and stamp > earlier.position}
+
+    def reusable_dates(self, earlier: "Coverage") -> set[date]:
+        """The dates for which the earlier last ticks and the feed say all.
+
+        A date that was reloaded, is gone or has left its side may have hidden the ticks of any older one.
+        """
+        reusable = set()
+        for is_on_side in (lt, gt):
+            covered = {day for day in earlier.stamps if is_on_side(day, earlier.split)}
+            wanted = {day for day in self.stamps if is_on_side(day, self.split)}
+            intact = {day for day in covered & wanted if earlier.stamps[day] == self.stamps[day]}
+            newest_lost = max(covered - intact, default="")
+            reusable |= {day for day in intact | wanted & set(self.born_since(earlier)) if day > newest_lost}
+        return set(map(date.fromisoformat, reusable))
 
 
 def ticks_for_run(store: Store, now: datetime) -> DataFrame:
     """Far fewer ticks than the store has, which give exactly the same run at `now`."""
     cutoff_date = (as_utc(now) - LOOKBACK).date()
-    _refresh(store, cutoff_date)
-    return store.table(LAST_TICK).read().union(store.ticks.read([cutoff_date]).select(*PRICE_TICK.columns))
-
-
-def _refresh(store: Store, cutoff_date: date) -> None:
-    """Make the table reflect the ticks on both sides of the date. A bookmark says what it reflects so far."""
-    table, bookmark, paths = store.table(LAST_TICK), store.bookmark(LAST_TICK.name), store.ticks.paths_by_date()
-    sides = [{d: paths[d] for d in paths if d < cutoff_date}, {d: paths[d] for d in paths if d > cutoff_date}]
-    written_as, listed = bookmark.get([None, None])
-    # A job that stopped between the table and its bookmark leaves a table that reflects nothing known.
-    listed = listed if written_as == table.paths() else [{}, {}]
-    covered = [{date.fromisoformat(day): names for day, names in side.items()} for side in listed]
-    if covered == sides and written_as == table.paths():
-        return
-    reusable = set().union(*map(_reusable_dates, covered, sides))
-    changed = store.ticks.read(paths.keys() - reusable - {cutoff_date}).select(*PRICE_TICK.columns)
-    side = (utc_date("ts") < cutoff_date).alias("side")
-    last = table.read(reusable).union(changed).groupBy("market_uid", side).agg(*newest_quote("last"))
-    table.overwrite(last.drop("side").toDF(*PRICE_TICK.columns))
-    bookmark.set([table.paths(), [{day.isoformat(): names for day, names in side.items()} for side in sides]])
-
-
-def _reusable_dates(covered: Side, wanted: Side) -> set[date]:
-    """The dates of one side that need not be read again.
-
-    A rewritten date still has a tick of every market that exists, so nothing older can resurface. A date
-    that is gone can uncover older ticks, unless they went with it.
-    """
-    unchanged = {day for day in wanted if covered.get(day) == wanted[day]}
-    uncovers = max(covered.keys() - wanted.keys(), default=date.min) > min(unchanged, default=date.max)
-    return set() if uncovers else unchanged
+    last, ticks = store.table(LAST_TICK).revise(partial(_catch_up, source=store.ticks, split=cutoff_date.isoformat()))
+    return last.union(ticks.read([cutoff_date]).select(*PRICE_TICK.columns))
+
+
+def refresh_quotes(store: Store) -> DataFrame:
+    """Bring the table of each market's newest tick up to date, and return it."""
+    return store.table(NEWEST_TICK).revise(partial(_catch_up, source=store.ticks, split=NO_SPLIT))[0]
+
+
+def forget_markets(store: Store, markets: DataFrame, purge: Purge) -> None:
+    """Follow a deletion of markets from the ticks. A table that misses one is rebuilt when it is next used."""
+
+    def forget(kept: Revision) -> None:
+        remove_markets(kept, markets)
+        if kept.note().get("purges") == purge.number - 1:
+            stamps = {day: stamp for day, stamp in kept.note()["stamps"].items() if day not in purge.emptied}
+            kept.set_note(purges=purge.number, stamps=stamps)
+
+    for spec in (LAST_TICK, NEWEST_TICK):
+        store.table(spec).revise(forget)
+
+
+def _catch_up(kept: Revision, source: Table, split: str) -> tuple[DataFrame, Revision]:
+    """Returns the last ticks and the snapshot that they reflect. Their `Coverage` is published with them."""
+    earlier, ticks = Coverage(**kept.note()) if kept.note() else None, source.snapshot()
+    coverage = Coverage(feed_position(ticks), purge_count(ticks), ticks.stamps(), split)
+    if coverage != earlier:
+        kept.overwrite(_last_ticks(kept, ticks, earlier, coverage))
+        kept.set_note(**asdict(coverage))
+    return kept.read_paths(kept.revised_paths()), ticks
+
+
+def _last_ticks(kept: Revision, ticks: Revision, earlier: Coverage | None, coverage: Coverage) -> DataFrame:
+    changes = changes_since(ticks, earlier.position) if earlier and earlier.purges == coverage.purges else None
+    reusable = set() if changes is None else coverage.reusable_dates(earlier)
+    unread = [day for day in ticks.dates() if day not in reusable and day.isoformat() != coverage.split]
+    before = F.lit(True) if coverage.split == NO_SPLIT else utc_date("ts") < F.lit(coverage.split).cast("date")
+    side = ["market_uid", before.alias("side")]
+    candidates = ticks.read(unread).select(*PRICE_TICK.columns)
+    if reusable:
+        versions = kept.read().unionByName(_not_expired(changes, coverage.born_since(earlier)), True)
+        newest = F.max(F.struct("ts", "merged_at", *MEASURES)).alias("tick")
+        followed = versions.where(on_dates("ts", reusable)).groupBy(*side).agg(newest)
+        candidates = candidates.union(followed.select("market_uid", "tick.*").drop("merged_at"))
+    return candidates.groupBy(*side).agg(*newest_quote("last")).drop("side").toDF(*PRICE_TICK.columns)
+
+
+def _not_expired(changes: DataFrame, births: dict[str, int]) -> DataFrame:
+    """Changes from before a date's birth were made to an earlier content of that date, which retention has dropped."""
+    if not births:
+        return changes
+    birth = F.map_from_arrays(F.lit(list(births)).cast("array<date>"), F.lit(list(births.values())))[utc_date("ts")]
+    return changes.where(birth.isNull() | (F.unix_micros("merged_at") >= birth))

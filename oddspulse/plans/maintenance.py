@@ -1,4 +1,4 @@
-"""Ageing data out of a store, and deleting markets from it.
+"""Ageing data out of a store, and deleting markets from it. Ageing may run beside ingestion and scoring.
 
 Rows leave a table the moment its pointer moves. Their files are removed as well if the same `Store` object
 wrote them. Files of earlier jobs are never removed by this library, so each job here returns the folders
@@ -10,13 +10,22 @@ from datetime import date, datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from oddspulse import derived
 from oddspulse.functions.time import DAY, as_utc
+from oddspulse.plans.changes import expire_feed, expire_ticks, fold_confirmations, purge_ticks
+from oddspulse.plans.feed import expired_notices
+from oddspulse.plans.ingest import RESPONSE_RECEIPT, RESPONSE_REJECT
+from oddspulse.plans.loading import MARKET_UPDATE_REJECT, TICK_UPDATE_REJECT
+from oddspulse.plans.lookback import forget_markets
+from oddspulse.plans.progress import HANDLED_FILE, handled_updates
 from oddspulse.plans.rollups import refresh_rollups
-from oddspulse.plans.writes import delete_matching
-from oddspulse.schemas import WAITING_TICK
+from oddspulse.plans.writes import delete_rows_of
+from oddspulse.schemas import MARKET_UPDATE, TICK_UPDATE, TREND_SCORE, TREND_SIGNAL
 from oddspulse.session import run_together
-from oddspulse.sources.scratch import staged
+from oddspulse.sources.layout import market_slot
+from oddspulse.sources.scratch import materialize_observed, scratch_scope
 from oddspulse.sources.store import Store
 from oddspulse.sources.table import Table
 
@@ -31,12 +40,36 @@ class AgePolicy:
 
 TICK_POLICY = AgePolicy(compact_after=7 * DAY, keep=90 * DAY)
 SCORE_POLICY = AgePolicy(compact_after=14 * DAY, keep=180 * DAY)
+KEEP_CHANGES = 7 * DAY
+
+# What became of the input. These never expire, but each pass adds a small folder to them.
+INPUT_RECORDS = (
+    RESPONSE_REJECT,
+    RESPONSE_RECEIPT,
+    MARKET_UPDATE_REJECT,
+    TICK_UPDATE_REJECT,
+    HANDLED_FILE,
+    handled_updates(MARKET_UPDATE),
+    handled_updates(TICK_UPDATE),
+)
+
+# The tables from which a market's rows can simply be taken out.
+PER_MARKET = (
+    TREND_SCORE,
+    TREND_SIGNAL,
+    derived.WAITING_TICK,
+    derived.CURRENT_QUOTE,
+    derived.SCORE_ALERT,
+    derived.ALERT_STATE,
+    derived.POLL_EVENT,
+    derived.FETCH_COVERAGE,
+)
 
 
 def apply_retention(
     store: Store, now: datetime, ticks: AgePolicy = TICK_POLICY, scores: AgePolicy = SCORE_POLICY
 ) -> list[str]:
-    """Drop the expired dates of ticks and scores. No row is read, and kept dates are not touched."""
+    """Drop the expired dates of ticks, their changes and scores. No row is read, and kept dates are not touched."""
     _expire(store, now, ticks, scores)
     return _left_for_owner(store)
 
@@ -47,6 +80,7 @@ def compact_aged(
     """Rewrite aged dates compactly, by market and time. A date is redone only if it changed since.
 
     Signals never expire, but they age like their scores, or each run's small folder would stay for ever.
+    Confirmations and `INPUT_RECORDS` age like ticks.
     """
     _compact(store, now, ticks, scores)
     return _left_for_owner(store)
@@ -63,32 +97,57 @@ def run_maintenance(
 
 
 def delete_markets(store: Store, removals: DataFrame) -> list[str]:
-    """Delete the markets in `removals.market_uid` with all their ticks, signals and scores.
+    """Delete the markets in `removals.market_uid` with everything that is kept about each of them.
 
-    Only files that hold such rows are rewritten. The markets go last, so a stop leaves no orphans.
+    That is ticks and their changes, signals, scores, quotes, alerts and alert states, so a market that is listed
+    again starts without a past. Totals per category and the quarantine stay as they are. Only the markets' buckets
+    are searched, and only files with their rows are rewritten. The markets go last, so a stop leaves no orphans.
     """
-    with staged(removals.select("market_uid").distinct()) as doomed:
-        children = (store.scores, store.signals, store.ticks)
-        run_together(store.spark, *(partial(delete_matching, table, doomed) for table in children))
-        delete_matching(store.markets, doomed)
+    with scratch_scope():
+        named = removals.select("market_uid").dropna().distinct()
+        doomed, seen = materialize_observed(named, slots=F.collect_set(market_slot()))
+
+        def delete_ticks() -> None:
+            forget_markets(store, doomed, purge_ticks(store.ticks, doomed, seen.slots))
+            if store.table(derived.TICK_VERSION).exists():
+                purge_ticks(store.table(derived.TICK_VERSION), doomed, seen.slots)
+
+        others = (partial(delete_rows_of, store.table(spec), doomed, seen.slots) for spec in PER_MARKET)
+        run_together(store.spark, delete_ticks, *others)
+        delete_rows_of(store.markets, doomed)
     return _left_for_owner(store)
 
 
+def obsolete_locations(store: Store) -> list[str]:
+    """All that the store's owner can delete: replaced files, and the notices of runs that have expired."""
+    return store.obsolete_locations() + expired_notices(store)
+
+
 def _expire(store: Store, now: datetime, ticks: AgePolicy, scores: AgePolicy) -> None:
-    for table, policy in ((store.ticks, ticks), (store.table(WAITING_TICK), ticks), (store.scores, scores)):
+    expire_ticks(store.ticks, _first_date(now, ticks.keep))
+    for table, policy in ((store.table(derived.WAITING_TICK), ticks), (store.scores, scores)):
         table.drop_dates(_older_than(table, now, policy.keep))
+    for table in (store.ticks, store.table(derived.TICK_VERSION)):
+        expire_feed(table, _first_date(now, KEEP_CHANGES))
 
 
 def _compact(store: Store, now: datetime, ticks: AgePolicy, scores: AgePolicy) -> None:
-    policies = {store.ticks: ticks, store.scores: scores, store.signals: scores}
-    jobs = (partial(table.compact, _older_than(table, now, policy.compact_after)) for table, policy in policies.items())
-    run_together(store.spark, *jobs)
+    merged = [store.ticks, store.table(derived.TICK_VERSION)]
+    policies = dict.fromkeys([*merged, *map(store.table, INPUT_RECORDS)], ticks)
+    policies |= {store.scores: scores, store.signals: scores}
+    aged = {table: _older_than(table, now, policy.compact_after) for table, policy in policies.items()}
+    folds = (partial(fold_confirmations, table, aged[table]) for table in merged)
+    run_together(store.spark, *(partial(table.compact, dates) for table, dates in aged.items() if dates), *folds)
 
 
 def _left_for_owner(store: Store) -> list[str]:
     store.reclaim()
-    return store.obsolete_locations()
+    return obsolete_locations(store)
+
+
+def _first_date(now: datetime, age: timedelta) -> date:
+    return (as_utc(now) - age).date()
 
 
 def _older_than(table: Table, now: datetime, age: timedelta) -> set[date]:
-    return {day for day in table.dates() if day < (as_utc(now) - age).date()}
+    return {day for day in table.dates() if day < _first_date(now, age)}

@@ -1,6 +1,7 @@
 """Writing scoring runs to the signal and score tables."""
 
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -17,7 +18,7 @@ from oddspulse.plans.writes import insert_absent
 from oddspulse.session import run_together
 from oddspulse.sources.scratch import staged
 from oddspulse.sources.store import Store
-from oddspulse.sources.table import Table
+from oddspulse.sources.table import Revision, Table, TableView
 
 
 def compute_run(store: Store, now: datetime, profile: ScoreProfile = STANDARD) -> DataFrame:
@@ -38,7 +39,7 @@ def record_run(store: Store, run: DataFrame, now: datetime) -> None:
 
 def append_signals(store: Store, run: DataFrame, now: datetime) -> None:
     """Append the run's signals that are not stored yet. The first write of a signal wins."""
-    store.signals.append(absent_from(read_run(store.signals, now), run, store.signals.spec.key))
+    store.signals.revise(lambda signals: signals.add(absent_from(read_run(signals, now), run, signals.spec.key)))
 
 
 def upsert_scores(store: Store, run: DataFrame, now: datetime) -> None:
@@ -46,29 +47,37 @@ def upsert_scores(store: Store, run: DataFrame, now: datetime) -> None:
 
     A new run is only appended. A repeated one rewrites its own date, and other runs keep their ranks.
     """
-    stored = read_run(store.scores, now)
-    if stored.isEmpty():
-        store.scores.append(with_rank(run))
-    else:
-        with staged(merge_scores(stored, run)) as merged:
-            _rewrite_run(store.scores, with_rank(merged), now)
+
+    def merge(scores: Revision) -> None:
+        stored = read_run(scores, now)
+        if stored.isEmpty():
+            scores.add(with_rank(run))
+        else:
+            with staged(merge_scores(stored, run)) as merged:
+                _rewrite_run(scores, with_rank(merged), now)
+
+    store.scores.revise(merge)
     announce_runs(store, [now])
 
 
 def replace_run(store: Store, run: DataFrame, now: datetime) -> None:
     """Make `run` the whole run at `now` in both tables, dropping whatever was stored for that time."""
 
-    def replace(table: Table, rows: DataFrame) -> None:
+    def replace(table: Revision, rows: DataFrame) -> None:
         if read_run(table, now).isEmpty():
-            table.append(rows)
+            table.add(rows)
         else:
             _rewrite_run(table, rows, now)
 
-    run_together(store.spark, lambda: replace(store.signals, run), lambda: replace(store.scores, with_rank(run)))
+    run_together(
+        store.spark,
+        lambda: store.signals.revise(partial(replace, rows=run)),
+        lambda: store.scores.revise(partial(replace, rows=with_rank(run))),
+    )
     announce_runs(store, [now])
 
 
-def read_run(table: Table, run_at: datetime) -> DataFrame:
+def read_run(table: TableView, run_at: datetime) -> DataFrame:
     """One stored run, read from its own date only."""
     return table.read([as_utc(run_at).date()]).where(in_run(run_at))
 
@@ -90,13 +99,13 @@ def backfill(store: Store, markets: DataFrame, ticks: DataFrame, now: datetime)
     if missed:
         with staged(score_days(markets, ticks, missed)) as runs:
             # Scores come last because they mark a day as done.
-            insert_absent(store.signals, runs)
+            insert_absent(store.signals, runs, missed)
             store.scores.append(with_rank(runs))
     announce_runs(store, map(midnight, unannounced))
     bookmark.set([])
     return missed
 
 
-def _rewrite_run(table: Table, rows: DataFrame, run_at: datetime) -> None:
+def _rewrite_run(table: Revision, rows: DataFrame, run_at: datetime) -> None:
     day = [as_utc(run_at).date()]
     table.replace_dates(day, table.read(day).where(~in_run(run_at)).unionByName(rows, allowMissingColumns=True))

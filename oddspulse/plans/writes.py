@@ -2,23 +2,25 @@
 
 from collections.abc import Collection
 from datetime import date
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from oddspulse.operators.merge import MARKET_WINNERS, TICK_WINNER, Winner, absent_from, as_market_versions
-from oddspulse.sources.scratch import staged
-from oddspulse.sources.table import FILE_COLUMN, Table, distinct_dates
+from oddspulse.operators.merge import MARKET_WINNERS, Winner, absent_from, as_market_versions
+from oddspulse.sources.scratch import materialize_observed, scratch_scope
+from oddspulse.sources.table import FILE_COLUMN, Revision, Table
 
 
-def insert_absent(table: Table, rows: DataFrame) -> None:
-    """Append the rows whose key the table lacks. Stored rows always win."""
-    if not table.paths():
-        table.append(rows)
-        return
-    dated_key = table.spec.partitioned and table.spec.time in table.spec.key
-    stored = table.read(distinct_dates(rows, table.spec.time) if dated_key else None)
-    table.append(absent_from(stored, rows, table.spec.key))
+def insert_absent(table: Table, rows: DataFrame, dates: Collection[date] | None = None) -> None:
+    """Append the rows whose key the table lacks. Stored rows always win. Only the rows' `dates` are read, if given."""
+
+    def insert(revision: Revision) -> None:
+        stored = revision.read(dates)
+        revision.add(absent_from(stored, rows, table.spec.key) if revision.paths() else rows)
+
+    if dates is None or dates:
+        table.revise(insert)
 
 
 def upsert_markets(table: Table, incoming: DataFrame) -> None:
@@ -26,44 +28,41 @@ def upsert_markets(table: Table, incoming: DataFrame) -> None:
     upsert(table, as_market_versions(incoming), *MARKET_WINNERS)
 
 
-def upsert_ticks(table: Table, incoming: DataFrame) -> list[date]:
-    """Merge tick rows that have an `arrival` into the table. Returns their dates; no other is read."""
-    dates = distinct_dates(incoming, table.spec.time)
-    if dates:
-        upsert(table, incoming, TICK_WINNER, dates=dates)
-    return dates
-
-
-def upsert(table: Table, incoming: DataFrame, *winners: Winner, dates: Collection[date] | None = None) -> None:
+def upsert(table: Table, incoming: DataFrame, *winners: Winner) -> None:
     """Merge versions of rows into the table, each column from the version that its winner picks.
 
     Only stored rows with an incoming key take part. New keys are appended, and of the stored files only
     those that hold a row which changes are rewritten.
     """
     key, columns = list(table.spec.key), table.spec.columns
-    touched = table.read(dates, with_files=True).join(incoming.select(*key), key, "semi")
-    versions = touched.withColumn("before", _whole_row(table)).unionByName(incoming.select(*columns), True)
-    merged = versions.groupBy(*key).agg(
-        *(winner.aggregate().alias(f"winner_{number}") for number, winner in enumerate(winners)),
-        *(F.first(name, ignorenulls=True).alias(name) for name in ("before", FILE_COLUMN)),
-    )
-    merged = merged.select(*key, *(f"winner_{number}.*" for number in range(len(winners))), "before", FILE_COLUMN)
-    with staged(merged.where(~_whole_row(table).eqNullSafe(F.col("before"))).drop("before")) as changes:
-        if holders := _files_of(changes):
-            files = holders - {None}
-            staying = table.read_paths(files).join(changes.select(*key), key, "anti")
-            table.replace_files(files, staying.unionByName(changes.select(*columns)))
-
-
-def delete_matching(table: Table, doomed: DataFrame) -> None:
-    """Delete the rows that equal a row of `doomed` in its columns. Only the files that hold any are rewritten."""
-    if files := _files_of(table.read(with_files=True).join(doomed, doomed.columns, "semi")):
-        table.replace_files(files, table.read_paths(files).join(doomed, doomed.columns, "anti"))
-
-
-def _whole_row(table: Table) -> Column:
-    return F.struct(*table.spec.columns)
-
-
-def _files_of(rows: DataFrame) -> set[str | None]:
-    return {row[0] for row in rows.select(FILE_COLUMN).distinct().collect()}
+    whole_row = F.struct(*columns)
+
+    def merge(revision: Revision) -> None:
+        touched = revision.read(with_files=True).join(incoming.select(*key), key, "semi")
+        versions = touched.withColumn("before", whole_row).unionByName(incoming.select(*columns), True)
+        merged = versions.groupBy(*key).agg(
+            *(winner.aggregate().alias(f"winner_{number}") for number, winner in enumerate(winners)),
+            *(F.first(name, ignorenulls=True).alias(name) for name in ("before", FILE_COLUMN)),
+        )
+        merged = merged.select(*key, *(f"winner_{number}.*" for number in range(len(winners))), "before", FILE_COLUMN)
+        changed = merged.where(~whole_row.eqNullSafe(F.col("before"))).drop("before")
+        changes, seen = materialize_observed(changed, changes=F.count("*"), files=F.collect_set(FILE_COLUMN))
+        if seen.changes:
+            staying = revision.read_paths(seen.files).join(changes.select(*key), key, "anti")
+            revision.replace_files(seen.files, staying.unionByName(changes.select(*columns)))
+
+    with scratch_scope():
+        table.revise(merge)
+
+
+def delete_rows_of(table: Table, markets: DataFrame, slots: Collection[int] | None = None) -> None:
+    """Delete all rows of some markets, as `remove_markets` does."""
+    table.revise(partial(remove_markets, markets=markets, slots=slots))
+
+
+def remove_markets(revision: Revision, markets: DataFrame, slots: Collection[int] | None = None) -> None:
+    """Take out the rows of some markets. Only their `slots` are searched, and only files with such rows rewritten."""
+    if revision.paths():
+        doomed = revision.read(slots=slots, with_files=True).join(markets, "market_uid", "semi")
+        if files := [row[0] for row in doomed.select(FILE_COLUMN).distinct().collect()]:
+            revision.replace_files(files, revision.read_paths(files).join(markets, "market_uid", "anti"))

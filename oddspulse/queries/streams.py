@@ -3,25 +3,29 @@
 The table lands in several deliveries, and the stream is stopped and resumed between them.
 """
 
+from collections.abc import Callable
 from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from oddspulse.derived import CURRENT_QUOTE, FETCH_COVERAGE, SCORE_ALERT
 from oddspulse.functions.time import DAY, floor_time, instant
 from oddspulse.operators.history import RUN_INTERVAL
+from oddspulse.operators.integrity import rows_per_market
 from oddspulse.operators.ranking import in_run, newest_time
 from oddspulse.operators.rollups import AVERAGED
 from oddspulse.plans.cycle import run_cycle
 from oddspulse.plans.loading import create_store
-from oddspulse.plans.maintenance import run_maintenance
-from oddspulse.plans.scoring import score_store
+from oddspulse.plans.maintenance import delete_markets, run_maintenance
+from oddspulse.plans.scoring import read_run, score_store
 from oddspulse.queries import AS_OF
 from oddspulse.schemas import (
     API_RESPONSE,
     CORE_TABLES,
     MARKET,
+    MARKET_REMOVAL,
     PRICE_TICK,
     TICK_UPDATE,
     TREND_SCORE,
@@ -68,42 +72,69 @@ def stream_score_alerts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """One alert for each time that a market started trending after having cooled down."""
     store = scratch_store(spark)
     _replay(scores.stream_alerts, store, sf_dir, TREND_SCORE, "run_at")
-    return store.table(scores.SCORE_ALERT).read()
+    return store.table(SCORE_ALERT).read()
 
 
 def follow_store_runs(spark: SparkSession, sf_dir: str, now: datetime = AS_OF) -> DataFrame:
     """The live rollup with its alert counts, after following a store through a cycle, a run, maintenance and a run."""
-    store = scratch_store(spark)
-    sources = {spec.name: read_table(spark, sf_dir, spec) for spec in CORE_TABLES}
-    for spec in (TREND_SIGNAL, TREND_SCORE):
-        sources[spec.name] = sources[spec.name].where(F.col("run_at") < instant(now))
-    create_store(store, sources)
-    for job in (
+    store = _followed(
+        spark,
+        sf_dir,
+        now,
         partial(run_cycle, landing=table_path(sf_dir, API_RESPONSE), now=now),
         partial(score_store, now=now + RUN_INTERVAL),
         partial(run_maintenance, now=now),
         partial(score_store, now=now + 2 * RUN_INTERVAL),
-    ):
-        job(Store(spark, store.path))
-        drain(scores.follow_runs(Store(spark, store.path)))
-    alerts = store.table(scores.SCORE_ALERT).read().join(store.markets.read(), "market_uid")
+    )
+    alerts = store.table(SCORE_ALERT).read().join(store.markets.read(), "market_uid")
     group = F.struct("day", "category").alias("group")
     counts = alerts.withColumn("day", floor_time("run_at", DAY)).groupBy(group).agg(F.count("*").alias("alert_count"))
     return _live_rollup(store).select("*", group).join(counts, "group", "left").drop("group").fillna(0, "alert_count")
 
 
+def purge_and_relist(spark: SparkSession, sf_dir: str, now: datetime = AS_OF) -> DataFrame:
+    """What a followed store holds about each market after a run, the requested deletions and a cycle.
+
+    A deleted market that the vendor still lists is `relisted`, and has only what that cycle gave it.
+    """
+    removals, later = read_table(spark, sf_dir, MARKET_REMOVAL), now + RUN_INTERVAL
+    store = _followed(
+        spark,
+        sf_dir,
+        now,
+        partial(score_store, now=now),
+        partial(delete_markets, removals=removals),
+        partial(run_cycle, landing=table_path(sf_dir, API_RESPONSE), now=later),
+    )
+    counts = rows_per_market(
+        tick_count=store.ticks.read(),
+        signal_count=store.signals.read(),
+        score_count=store.scores.read(),
+        alert_count=store.table(SCORE_ALERT).read(),
+    )
+    counted = counts.columns[1:]
+    return (
+        store.markets.read()
+        .join(removals.select("market_uid", F.lit(True).alias("relisted")).distinct(), "market_uid", "left")
+        .join(counts, "market_uid", "left")
+        .join(read_run(store.scores, later).select("market_uid", "trend_score", "rank"), "market_uid", "left")
+        .fillna({"relisted": False, **dict.fromkeys(counted, 0)})
+        .select("market_uid", "relisted", "created_at", *counted, "trend_score", "rank")
+    )
+
+
 def stream_latest_tick(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each market's current quote, kept from a stream of late and corrected ticks."""
     store = scratch_store(spark)
     _replay(ticks.stream_quotes, store, sf_dir, TICK_UPDATE, "received_at")
-    return store.table(ticks.CURRENT_QUOTE).read().select(*PRICE_TICK.columns, "received_at")
+    return store.table(CURRENT_QUOTE).read().select(*PRICE_TICK.columns, "received_at")
 
 
 def stream_category_volume(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each category's volume over sliding 24-hour windows, with corrections replacing earlier values."""
     store = scratch_copy(spark, sf_dir, MARKET)
     _replay(ticks.stream_category_volume, store, sf_dir, TICK_UPDATE, "received_at")
-    return store.table(ticks.CATEGORY_VOLUME).read()
+    return store.table(ticks.CATEGORY_VOLUME).read().drop("bands")
 
 
 def stream_poll_health(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -117,7 +148,20 @@ def stream_fetch_coverage(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each listing of a market with the candle fetches that followed, to find markets a cycle missed."""
     store = scratch_store(spark)
     _replay(polling.stream_fetch_coverage, store, sf_dir, API_RESPONSE, "fetched_at")
-    return store.table(polling.FETCH_COVERAGE).read()
+    return store.table(FETCH_COVERAGE).read()
+
+
+def _followed(spark: SparkSession, sf_dir: str, now: datetime, *jobs: Callable[[Store], object]) -> Store:
+    """A store with the runs before `now`, after these jobs. Each starts anew, and the streams catch up after each."""
+    store = scratch_store(spark)
+    sources = {spec.name: read_table(spark, sf_dir, spec) for spec in CORE_TABLES}
+    for spec in (TREND_SIGNAL, TREND_SCORE):
+        sources[spec.name] = sources[spec.name].where(F.col("run_at") < instant(now))
+    create_store(store, sources)
+    for job in jobs:
+        job(Store(spark, store.path))
+        drain(scores.follow_runs(Store(spark, store.path)))
+    return store
 
 
 def _live_rollup(store: Store) -> DataFrame:

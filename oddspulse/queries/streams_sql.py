@@ -34,6 +34,33 @@ FROM (
     WITH trend_score AS (FROM all_scores LEFT JOIN alerts USING (market_uid, run_at)), market AS (FROM current_markets)
     {per_day_and_category(f"count(*) AS score_count, {DAILY_MEANS}, count(alert_number) AS alert_count")})"""
 
+_SURVIVES = "market_uid NOT IN (SELECT market_uid FROM market_removal WHERE market_uid IS NOT NULL)"
+_HALF_PAST = f"SELECT {NOW} + INTERVAL 30 MINUTE AS run_at"
+
+
+def _after_deletion(query: str) -> str:
+    return f"WITH market AS (FROM surviving_markets), price_tick AS (FROM surviving_ticks) FROM ({query})"
+
+
+def _row_count(rows: str) -> str:
+    return f"(SELECT count(*) FROM {rows} counted WHERE counted.market_uid = m.market_uid)"
+
+
+MARKETS_AFTER_RELISTING = f"""
+WITH surviving_markets AS (FROM market WHERE {_SURVIVES}),
+     surviving_ticks AS (FROM price_tick WHERE {_SURVIVES}),
+     final_markets AS MATERIALIZED ({_after_deletion(INGESTED_MARKETS)}),
+     final_ticks AS MATERIALIZED ({_after_deletion(INGESTED_TICKS)}),
+     last_run AS MATERIALIZED ({ranked(scored(snapshots(_HALF_PAST, "FROM final_markets", "FROM final_ticks")))}),
+     new_runs AS MATERIALIZED (FROM ({ranked(scored(snapshots()))}) WHERE {_SURVIVES} UNION ALL FROM last_run),
+     all_signals AS (FROM trend_signal WHERE run_at < {NOW} AND {_SURVIVES} UNION ALL BY NAME FROM new_runs),
+     all_scores AS (FROM trend_score WHERE run_at < {NOW} AND {_SURVIVES} UNION ALL BY NAME FROM new_runs),
+     alerts AS MATERIALIZED (WITH trend_score AS (FROM all_scores) FROM ({SCORE_ALERTS}))
+SELECT market_uid, NOT ({_SURVIVES}) AS relisted, created_at, {_row_count("final_ticks")} AS tick_count,
+       {_row_count("all_signals")} AS signal_count, {_row_count("all_scores")} AS score_count,
+       {_row_count("alerts")} AS alert_count, trend_score, rank
+FROM final_markets m LEFT JOIN last_run USING (market_uid)"""
+
 CURRENT_QUOTES = """
 SELECT DISTINCT ON (market_uid) market_uid, ts, price, volume_24h, liquidity, received_at
 FROM tick_update WHERE market_uid IS NOT NULL AND ts IS NOT NULL

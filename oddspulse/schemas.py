@@ -13,7 +13,8 @@ class TableSpec:
     """A table's columns with their SQL types, its constraints, and its layout on disk.
 
     `time` names the column that dates a row. A `partitioned` table keeps each UTC date of that column
-    in folders of its own. `defaults` are the SQL values of columns that written rows lack altogether.
+    in folders of its own, and a `bucketed` one divides those by market. With `bloom_filter`, its files say which
+    markets they lack. `defaults` are the SQL values of columns that written rows lack altogether.
     """
 
     name: str
@@ -22,6 +23,8 @@ class TableSpec:
     required: tuple[str, ...] = ()
     time: str | None = None
     partitioned: bool = False
+    bucketed: bool = False
+    bloom_filter: bool = False
     file_format: str = "parquet"
     defaults: dict[str, str] = field(default_factory=dict)
 
@@ -71,6 +74,7 @@ PRICE_TICK = TableSpec(
     required=("market_uid", "ts"),
     time="ts",
     partitioned=True,
+    bucketed=True,
 )
 
 TREND_SIGNAL = TableSpec(
@@ -80,6 +84,7 @@ TREND_SIGNAL = TableSpec(
     required=("market_uid", "run_at"),
     time="run_at",
     partitioned=True,
+    bucketed=True,
 )
 
 # Files without a rank column read as unranked runs.
@@ -101,6 +106,8 @@ TREND_SCORE = TableSpec(
     required=("market_uid", "run_at", "trend_score"),
     time="run_at",
     partitioned=True,
+    bucketed=True,
+    bloom_filter=True,
 )
 
 CORE_TABLES = (MARKET, PRICE_TICK, TREND_SIGNAL, TREND_SCORE)
@@ -111,20 +118,15 @@ ARRIVAL = "struct<time: timestamp, id: bigint, pos: int>"
 STORED_MARKET = MARKET.plus(first_arrival=ARRIVAL, arrival=ARRIVAL)
 STORED_TICK = PRICE_TICK.plus(arrival=ARRIVAL)
 
-# Streamed candles wait here until their market is listed, because the listing may be delivered after them.
-WAITING_TICK = replace(STORED_TICK, name="waiting_tick")
+FETCH_DETAILS = {
+    "response_id": "bigint",
+    "kind": "string",
+    "vendor_id": "string",
+    "fetched_at": "timestamp",
+    "status_code": "int",
+}
 
-API_RESPONSE = TableSpec(
-    "api_response",
-    {
-        "response_id": "bigint",
-        "kind": "string",
-        "vendor_id": "string",
-        "fetched_at": "timestamp",
-        "status_code": "int",
-        "body": "string",
-    },
-)
+API_RESPONSE = TableSpec("api_response", {**FETCH_DETAILS, "body": "string"})
 
 _DELIVERY = {"update_id": "bigint", "received_at": "timestamp"}
 

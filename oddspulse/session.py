@@ -10,21 +10,24 @@ from threading import Lock
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+# Spark 4.1 skips the shuffle after a union of inputs that are partitioned alike, but once adaptive execution
+# has merged their partitions, the rows of one key can end up in two tasks.
+SAFE_UNIONS = {"spark.sql.unionOutputPartitioning": "false"}
+
 # These hold only while the library writes files.
 WRITE_SETTINGS = {
+    **SAFE_UNIONS,
     # Unlike the default INT96, this type has Parquet statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Nothing reads a write's shuffles afterwards. Spark would keep them until a garbage collection.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     # A batch of long texts is held several times over, in the JVM and in Python.
     "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
-    # Spark 4.1 skips the shuffle after a union of inputs that are partitioned alike, but once adaptive execution
-    # has merged their partitions, the rows of one key can end up in two tasks.
-    "spark.sql.unionOutputPartitioning": "false",
 }
 
 # `build_session` applies these. A session that the caller brings is used as it is.
 DEFAULT_SETTINGS = {
+    **SAFE_UNIONS,
     # Split the partition of a hot join key even where that costs a further shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Shuffled rows often grow a hundredfold afterwards, as JSON is unpacked or a grid is filled.

@@ -10,9 +10,9 @@ def table_path(folder: str, spec: TableSpec) -> str:
     return f"{folder}/{spec.name}.parquet"
 
 
-def read_files(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
-    """The Parquet data at `path`, with the declared schema."""
-    return spark.read.schema(spec.ddl).parquet(path)
+def read_files(spark: SparkSession, path: str | list[str], spec: TableSpec) -> DataFrame:
+    """The Parquet data at one or more paths, with the declared schema."""
+    return spark.read.load(path, "parquet", spec.ddl)
 
 
 def read_table(spark: SparkSession, folder: str, spec: TableSpec) -> DataFrame:

@@ -1,17 +1,46 @@
-"""Folder operations on any file system that Spark can reach."""
+"""Folder operations on any file system that Spark can reach.
 
+This module holds the library's only deletions, and each removes something that this process has just made.
+"""
+
+import fcntl
 import json
+import time
 import uuid
+from collections.abc import Iterator
+from contextlib import AbstractContextManager, contextmanager
+from pathlib import Path
 from typing import Any
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+IN_USE = "_in_use"
+# A job that is killed leaves its folders marked as in use. After so many seconds the marks no longer count.
+ABANDONED_AFTER = 3 * 24 * 3600
+# A lock is held only while one small file is read and replaced.
+LOCK_PATIENCE = 60
+
 
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def _is_local(file_system) -> bool:
+    return file_system.getUri().getScheme() == "file"
+
+
+def _without_checksums(file_system):
+    return file_system.getRawFileSystem() if _is_local(file_system) else file_system
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path with its scheme and from the root, as Spark's readers report it."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def list_names(spark: SparkSession, path: str) -> list[str]:
     """The sorted names inside a folder that Spark's readers would see, or none if it does not exist."""
     file_system, location = _locate(spark, path)
@@ -24,11 +53,16 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def folders_in_use(spark: SparkSession, parent: str) -> set[str]:
+    """The names of the folders in `parent` that some job has marked with `NewFolder.in_use`."""
+    marks = (name.partition("-") for name in list_names(spark, f"{parent}/{IN_USE}"))
+    return {folder for since, _, folder in marks if time.time() - int(since) < ABANDONED_AFTER}
+
+
 class NewFolder:
     """A folder with a fresh random name, made by this process.
 
-    This class holds the library's only deletions. It cannot be pointed at an existing path, so
-    nothing can be removed that was there before the job started.
+    It cannot be pointed at an existing path, so nothing can be removed that was there before the job started.
     """
 
     def __init__(self, spark: SparkSession, parent: str, label: str):
@@ -46,16 +80,27 @@ class NewFolder:
         self._file_system.mkdirs(self._location)
         self._file_system.deleteOnExit(self._location)
 
+    @contextmanager
+    def in_use(self) -> Iterator[None]:
+        """Tell other jobs during the block that the folder is needed, although nothing points at it yet."""
+        file_system = _without_checksums(self._file_system)
+        mark = self._location.getParent().suffix(f"/{IN_USE}/{int(time.time())}-{self.name}")
+        file_system.create(mark, False).close()
+        try:
+            yield
+        finally:
+            file_system.delete(mark, False)
+
 
 class JsonFile:
-    """A small JSON value in one file, whose content changes in one step or not at all. There is one writer."""
+    """A small JSON value in one file, whose content changes in one step or not at all."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
-        self._file_system, self._location = _locate(spark, path)
-        if self._file_system.getUri().getScheme() == "file":
-            # A separate checksum file could not change in the same step.
-            self._file_system = self._file_system.getRawFileSystem()
+        file_system, self._location = _locate(spark, path)
+        self._is_local = _is_local(file_system)
+        # A separate checksum file could not change in the same step.
+        self._file_system = _without_checksums(file_system)
 
     def get(self, default: Any = None) -> Any:
         if not self._file_system.exists(self._location):
@@ -73,7 +118,7 @@ class JsonFile:
             stream.write(json.dumps(value).encode())
         finally:
             stream.close()
-        if self._file_system.getUri().getScheme() == "file":
+        if self._is_local:
             if not self._file_system.rename(draft, self._location):
                 raise OSError(f"cannot write {self._location.toString()}")
             return
@@ -82,3 +127,32 @@ class JsonFile:
         options[0] = hadoop.Options.Rename.OVERWRITE
         context = hadoop.FileContext.getFileContext(self._file_system.getUri(), self._file_system.getConf())
         context.rename(draft, self._location, options)
+
+    def locked(self) -> AbstractContextManager[None]:
+        """A block in which no other thread or job that asks for this lock runs, to `get` and `set` as one."""
+        return self._system_lock() if self._is_local else self._lock_file()
+
+    @contextmanager
+    def _system_lock(self) -> Iterator[None]:
+        lock = Path(f"{self._location.toUri().getPath()}.lock")
+        lock.parent.mkdir(parents=True, exist_ok=True)
+        with lock.open("a") as handle:
+            fcntl.flock(handle, fcntl.LOCK_EX)
+            yield
+
+    @contextmanager
+    def _lock_file(self) -> Iterator[None]:
+        """The lock is a file that only one job can create."""
+        lock, deadline = self._location.suffix(".held"), time.monotonic() + LOCK_PATIENCE
+        while True:
+            try:
+                self._file_system.create(lock, False).close()
+                break
+            except Py4JJavaError as refusal:
+                if time.monotonic() > deadline:
+                    raise TimeoutError(f"cannot create {lock.toString()}; delete it if no job is running") from refusal
+                time.sleep(0.1)
+        try:
+            yield
+        finally:
+            self._file_system.delete(lock, False)

@@ -9,7 +9,7 @@ from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 
 from oddspulse.session import is_local, write_settings
 from oddspulse.sources.folders import NewFolder
@@ -42,6 +42,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _write_and_read(rows, scratch_path(rows.sparkSession, "step"))
 
 
+def materialize_observed(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, Row]:
+    """Like `materialize`, together with aggregates of bounded size that the same tasks compute on the way."""
+    observation = Observation()
+    copy = materialize(rows.observe(observation, *(value.alias(name) for name, value in aggregates.items())))
+    return copy, Row(**observation.get)
+
+
 @contextmanager
 def staged(rows: DataFrame) -> Iterator[DataFrame]:
     """Like `materialize`, but the copy ends with the block."""

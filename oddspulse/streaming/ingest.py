@@ -8,15 +8,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from oddspulse.derived import WAITING_TICK
 from oddspulse.functions.score import STANDARD, ScoreProfile
 from oddspulse.functions.time import from_micros
-from oddspulse.operators.integrity import flag_unknown_markets
+from oddspulse.operators.integrity import UNKNOWN_MARKET
 from oddspulse.operators.merge import arrived_in_response
-from oddspulse.operators.payloads import DEFAULT_VENDOR, Vendor, checked_candles
-from oddspulse.plans.ingest import ingest_listings, store_candles
+from oddspulse.operators.payloads import DEFAULT_VENDOR, Vendor
+from oddspulse.plans.changes import upsert_ticks
+from oddspulse.plans.ingest import ingest_listings, stage_candles, store_candles
 from oddspulse.plans.scoring import compute_run, replace_run
-from oddspulse.plans.writes import delete_matching, upsert_ticks
-from oddspulse.schemas import WAITING_TICK
+from oddspulse.plans.writes import delete_rows_of
 from oddspulse.session import run_together
 from oddspulse.sources.scratch import staged
 from oddspulse.sources.store import Store
@@ -59,13 +60,13 @@ def stream_scores(
 def _ingest_batch(store: Store, responses: DataFrame, vendor: Vendor) -> None:
     ingest_listings(store, responses, vendor)
     _admit_waiting(store)
-    unlisted = F.col("reason").eqNullSafe("unknown_market")
-    with staged(flag_unknown_markets(checked_candles(responses, vendor), store.markets.read())) as checked:
-        run_together(
-            store.spark,
-            lambda: store_candles(store, checked.where(~unlisted)),
-            lambda: store.table(WAITING_TICK).append(arrived_in_response(checked.where(unlisted))),
-        )
+    candles = stage_candles(responses, store.markets.read(), vendor)
+
+    def put_aside() -> None:
+        if candles.rejects[UNKNOWN_MARKET]:
+            store.table(WAITING_TICK).append(arrived_in_response(candles.rows.where(F.col("reason") == UNKNOWN_MARKET)))
+
+    run_together(store.spark, lambda: store_candles(store, candles.without(UNKNOWN_MARKET)), put_aside)
 
 
 def _admit_waiting(store: Store) -> None:
@@ -77,5 +78,5 @@ def _admit_waiting(store: Store) -> None:
         with staged(waiting.read().join(known, "market_uid", "semi")) as admitted:
             # Candles stop waiting only once they are stored, so a failure in between loses none.
             if upsert_ticks(store.ticks, admitted):
-                delete_matching(waiting, admitted.select("market_uid").distinct())
+                delete_rows_of(waiting, admitted.select("market_uid").distinct())
     bookmark.set(summary)

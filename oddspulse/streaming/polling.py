@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from oddspulse.derived import FETCH_COVERAGE, POLL_EVENT
 from oddspulse.functions.time import nearby_dates, on_dates
 from oddspulse.operators.monitoring import fetch_coverage, poll_events, poll_health
 from oddspulse.operators.payloads import DEFAULT_VENDOR, Vendor
@@ -22,20 +23,6 @@ POLL_HEALTH = TableSpec(
     },
     key=("window_start", "kind"),
 )
-POLL_EVENT = TableSpec(
-    "poll_event",
-    {"market_uid": "string", "fetched_at": "timestamp", "response_id": "bigint"},
-    key=("market_uid", "fetched_at", "response_id"),
-    time="fetched_at",
-    partitioned=True,
-)
-FETCH_COVERAGE = TableSpec(
-    "fetch_coverage",
-    {"market_uid": "string", "listed_at": "timestamp", "fetches": "bigint", "first_fetched_at": "timestamp"},
-    key=("market_uid", "listed_at"),
-    time="listed_at",
-    partitioned=True,
-)
 
 
 def stream_poll_health(responses: DataFrame, store: Store) -> DataStreamWriter:
@@ -55,8 +42,9 @@ def stream_fetch_coverage(responses: DataFrame, store: Store, vendor: Vendor = D
 
     def apply(batch: DataFrame, _: int) -> None:
         with staged(poll_events(batch, vendor)) as arrived:
-            insert_absent(events, arrived)
-            affected = nearby_dates(distinct_dates(arrived, "fetched_at"), before=1)
+            dates = distinct_dates(arrived, "fetched_at")
+            insert_absent(events, arrived, dates)
+        affected = nearby_dates(dates, before=1)
         listings = fetch_coverage(events.read(nearby_dates(affected, after=1)))
         coverage.replace_dates(affected, listings.where(on_dates("listed_at", affected)))
 

@@ -4,15 +4,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from oddspulse.derived import ALERT_STATE, SCORE_ALERT
 from oddspulse.functions.time import DAY, floor_time
 from oddspulse.operators.merge import Winner
 from oddspulse.operators.rollups import AVERAGED, TOTAL_TYPES, add_up, daily_totals, means, run_totals
 from oddspulse.operators.trends import alert_trail
+from oddspulse.plans.deliveries import Footprint
 from oddspulse.plans.feed import announced_runs
 from oddspulse.plans.writes import insert_absent, upsert
 from oddspulse.schemas import TableSpec
 from oddspulse.session import run_together
-from oddspulse.sources.scratch import staged
+from oddspulse.sources.scratch import materialize_observed, staged
 from oddspulse.sources.store import Store
 from oddspulse.sources.table import distinct_dates
 from oddspulse.streaming.runner import into_store
@@ -35,18 +37,6 @@ RUN_TOTALS = TableSpec(
     key=("run_at", "category"),
     time="run_at",
 )
-ALERT_STATE = TableSpec(
-    "alert_state",
-    {"market_uid": "string", "run_at": "timestamp", "hot": "boolean", "alert_number": "int"},
-    key=("market_uid",),
-)
-SCORE_ALERT = TableSpec(
-    "score_alert",
-    {"market_uid": "string", "run_at": "timestamp", "trend_score": "double", "alert_number": "int"},
-    key=("market_uid", "run_at"),
-    time="run_at",
-    partitioned=True,
-)
 
 
 def follow_runs(store: Store) -> DataStreamWriter:
@@ -100,6 +90,7 @@ def _raise_alerts(store: Store, scores: DataFrame) -> None:
     """Follow the markets in `scores` from their states. Alerts are written first, so a failure loses none."""
     states = store.table(ALERT_STATE)
     touched = states.read().join(scores.select("market_uid"), "market_uid", "semi")
-    with staged(alert_trail(touched, scores)) as trail:
-        insert_absent(store.table(SCORE_ALERT), trail.where("raised"))
-        upsert(states, trail, Winner(("run_at", "hot", "alert_number")))
+    raised = F.col("raised")
+    trail, seen = materialize_observed(alert_trail(touched, scores), alerts=Footprint.aggregate("run_at", raised))
+    insert_absent(store.table(SCORE_ALERT), trail.where(raised), Footprint.of(seen.alerts).dates)
+    upsert(states, trail, Winner(("run_at", "hot", "alert_number")))

@@ -1,23 +1,21 @@
 """Streams over late and corrected tick updates."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from oddspulse.functions.time import nearby_dates, on_dates
-from oddspulse.operators.catalog import sliding_category_volume
+from oddspulse.derived import CURRENT_QUOTE, TICK_VERSION
 from oddspulse.operators.merge import Winner, arrived_as_update
-from oddspulse.plans.writes import upsert, upsert_ticks
-from oddspulse.schemas import MEASURES, PRICE_TICK, STORED_TICK, TICK_UPDATE, TableSpec
+from oddspulse.operators.volume_windows import BANDS, additions, entries_of_changes, updated_windows
+from oddspulse.plans.changes import changes_since, feed_position, upsert_ticks
+from oddspulse.plans.writes import upsert
+from oddspulse.schemas import MEASURES, PRICE_TICK, TableSpec
 from oddspulse.sources.store import Store
+from oddspulse.sources.table import Revision
 from oddspulse.streaming.runner import into_store
 
-CURRENT_QUOTE = replace(TICK_UPDATE, name="current_quote", key=("market_uid",))
-TICK_VERSION = replace(STORED_TICK, name="tick_version")
 CATEGORY_VOLUME = TableSpec(
     "category_volume",
-    {"window_start": "timestamp", "category": "string", "tick_count": "bigint", "volume": "double"},
+    {"window_start": "timestamp", "category": "string", "tick_count": "bigint", "volume": "double", "bands": BANDS},
     key=("window_start", "category"),
     time="window_start",
 )
@@ -36,14 +34,27 @@ def stream_quotes(updates: DataFrame, store: Store) -> DataStreamWriter:
 def stream_category_volume(updates: DataFrame, store: Store) -> DataStreamWriter:
     """Keep each category's volume over sliding 24-hour windows, using the store's markets.
 
-    A correction has to take the earlier value out of its windows, which a streaming sum cannot do. So the
-    last version of every tick is kept by date, and the windows around the touched dates are recomputed.
+    A batch is merged into the last versions of all ticks, and the windows follow that table's change feed: a
+    correction retracts the old volume from its four windows and adds the new one. A tick counts in the category
+    that its market had when its last version came. The windows are published with their place in the feed,
+    so a change counts once, wherever the stream stops.
     """
-    versions, totals = store.table(TICK_VERSION), store.table(CATEGORY_VOLUME)
+    versions = store.table(TICK_VERSION)
+
+    def follow(windows: Revision) -> None:
+        position, ticks = windows.note().get("position"), versions.snapshot()
+        if position == feed_position(ticks):
+            return
+        changes = None if position is None else changes_since(ticks, position)
+        if changes is None:
+            windows.overwrite(updated_windows(windows.read_paths([]), additions(ticks.read())))
+        else:
+            windows.overwrite(updated_windows(windows.read(), entries_of_changes(changes)))
+        windows.set_note(position=feed_position(ticks))
 
     def apply(batch: DataFrame, _: int) -> None:
-        starts = nearby_dates(upsert_ticks(versions, arrived_as_update(batch)), before=1)
-        windows = sliding_category_volume(versions.read(nearby_dates(starts, after=1)), store.markets.read())
-        totals.replace_dates(starts, windows.where(on_dates("window_start", starts)))
+        categories = store.markets.read().select("market_uid", "category")
+        upsert_ticks(versions, arrived_as_update(batch).join(categories, "market_uid"))
+        store.table(CATEGORY_VOLUME).revise(follow)
 
     return into_store(updates.dropna(subset=list(PRICE_TICK.key)), store, "category_volume", apply)

@@ -1,11 +1,12 @@
 import os
+from collections import defaultdict
 
 import pytest
 
 from oddspulse.operators.ordered import SLICE_ROWS_SETTING
 from oddspulse.session import build_session
 from oddspulse.sources.store import Store
-from oddspulse.sources.table import Table
+from oddspulse.sources.table import Table, TableView
 from tests.awkward import write_awkward_tables
 
 
@@ -82,15 +83,28 @@ def fail_once(monkeypatch):
     """Make one publication of a table fail, just before or just after it takes effect."""
 
     def arm(table_name: str, after: bool = False) -> None:
-        publish = Table._publish
+        publish = Table.publish
 
         def failing(table: Table, *args) -> None:
             if table.spec.name != table_name or after:
                 publish(table, *args)
             if table.spec.name == table_name:
-                monkeypatch.setattr(Table, "_publish", publish)
+                monkeypatch.setattr(Table, "publish", publish)
                 raise InterruptedError("stopped for the test")
 
-        monkeypatch.setattr(Table, "_publish", failing)
+        monkeypatch.setattr(Table, "publish", failing)
 
     return arm
+
+
+@pytest.fixture
+def reads(monkeypatch) -> dict[str, set[str]]:
+    """For each table's name, the folders and files that have been read."""
+    seen, read_paths = defaultdict(set), TableView.read_paths
+
+    def watched(table: TableView, paths, *args):
+        seen[table.spec.name].update(paths)
+        return read_paths(table, paths, *args)
+
+    monkeypatch.setattr(TableView, "read_paths", watched)
+    return seen

@@ -11,7 +11,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from oddspulse import schemas
+from oddspulse.operators.merge import arrived_as_update
+from oddspulse.plans.changes import upsert_ticks
 from oddspulse.schemas import TableSpec
+from oddspulse.sources.table import Table
 
 NOW = datetime(2024, 1, 31, tzinfo=UTC)
 NAN, INF = math.nan, math.inf
@@ -80,6 +83,12 @@ def frame(spark: SparkSession, spec: TableSpec, records: Iterable[dict]) -> Data
     return spark.createDataFrame(arrow_table(spec, records), spec.ddl)
 
 
+def deliver(table: Table, number: int, *ticks: dict) -> None:
+    """Merge ticks that arrive together. The higher their number, the later they were sent."""
+    updates = frame(table.spark, schemas.TICK_UPDATE, [update(number, number, row) for row in ticks])
+    upsert_ticks(table, arrived_as_update(updates))
+
+
 def rows(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """A result as tuples in its own order, with times in UTC."""
     table = result.toArrow() if isinstance(result, DataFrame) else result

@@ -46,8 +46,11 @@ def test_a_store_still_reads_after_its_obsolete_folders_are_deleted(spark, run,
     run("init", "--load", sample_tables)
     loaded = store.ticks.read().count()
     run("update-markets", f"{sample_tables}/market_update.parquet")
-    run("update-ticks", f"{sample_tables}/tick_update.parquet")
+    (counts,) = map(json.loads, run("update-ticks", f"{sample_tables}/tick_update.parquet"))
+    assert sum(counts.values()) == spark.read.parquet(f"{sample_tables}/tick_update.parquet").count()
     updated = store.ticks.read().count()
+    assert spark.read.json(run("changes")).where("change_type = 'insert'").count() == updated - loaded
+    assert spark.read.parquet(*run("quotes")).count() == store.ticks.read().select("market_uid").distinct().count()
     run("delete", f"{sample_tables}/market_removal.parquet")
     remaining = store.ticks.read().count()
     assert loaded < updated > remaining

@@ -6,8 +6,9 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from oddspulse import derived
 from oddspulse.functions.score import ScoreProfile
-from oddspulse.plans import cycle, exports, ingest, loading, maintenance, rollups, scoring
+from oddspulse.plans import cycle, exports, ingest, loading, lookback, maintenance, rollups, scoring
 from oddspulse.schemas import (
     API_RESPONSE,
     CORE_TABLES,
@@ -18,6 +19,7 @@ from oddspulse.schemas import (
     TICK_UPDATE,
     TREND_SCORE,
     TREND_SIGNAL,
+    TableSpec,
 )
 from oddspulse.sources.store import Store
 from tests.support import (
@@ -29,6 +31,7 @@ from tests.support import (
     at,
     candles,
     data_files,
+    deliver,
     frame,
     listing,
     market,
@@ -132,7 +135,7 @@ def test_a_cycle_that_stops_before_each_of_its_writes_ends_the_same(spark, store
 def test_a_later_cycle_parses_only_the_new_files(store, tmp_path, monkeypatch):
     folder, parsed = tmp_path / "landed polls", []
     folder.mkdir()
-    monkeypatch.setattr(cycle, "ingest", lambda _, responses, vendor: parsed.append(rows(responses, "response_id")))
+    monkeypatch.setattr(ingest, "ingest", lambda _, responses, vendor: parsed.append(rows(responses, "response_id")))
     for number in range(2):
         pq.write_table(arrow_table(API_RESPONSE, [RESPONSES[number]]), folder / f"{number}.parquet")
         cycle.run_cycle(store, str(folder), at(number))
@@ -223,6 +226,27 @@ def test_a_delete_that_stops_leaves_no_orphans_and_can_be_finished(spark, store,
     assert all(len(data_files(store.table(spec).path)) == 1 for spec in (PRICE_TICK, TREND_SIGNAL, TREND_SCORE))
 
 
+def test_a_delete_leaves_nothing_of_the_market_in_any_table(spark, store, fail_once):
+    specs = [spec for spec in vars(derived).values() if isinstance(spec, TableSpec) and spec is not TICK_UPDATE]
+    both = frame(spark, PRICE_TICK, [tick("a", 0), tick("b", 0)])
+    dated = both.withColumns(dict.fromkeys(("run_at", "fetched_at", "listed_at"), both["ts"]))
+    for spec in {spec.name: spec for spec in specs}.values():
+        store.table(spec).append(dated)
+    deliver(store.ticks, 1, *(tick(uid, hour) for uid in "ab" for hour in (0, 1)))
+    lookback.refresh_quotes(store)
+    removals = frame(spark, MARKET_REMOVAL, [{"market_uid": "a"}])
+    fail_once(derived.LAST_TICK.name)
+    with pytest.raises(InterruptedError):
+        maintenance.delete_markets(store, removals)
+    maintenance.delete_markets(store, removals)
+    left = {(Path(file).relative_to(store.path).parts[0], *row) for file in data_files(store.path) for row in uids(file)}
+    assert left == {(name, "b") for name in ("price_tick_change", "price_tick_confirmation", *(s.name for s in specs))}
+
+
+def uids(file: str) -> list[tuple]:
+    return rows(pq.ParquetFile(file).read(), "market_uid")
+
+
 def test_an_export_keeps_awkward_values_and_replaces_the_one_before(spark, store):
     question = 'He said "oui"\r\n \\ 📈'
     markets = frame(spark, MARKET, [market("a", question=question, category=None, created_at=at(1e-9))])

@@ -1,13 +1,17 @@
 """A run from the kept last ticks equals a run from all ticks, whatever has happened to the store."""
 
+from datetime import date
+
 import pytest
 
-from oddspulse.operators.scoring import deciding_ticks
+from oddspulse.operators.scoring import deciding_ticks, latest_ticks
 from oddspulse.plans import loading, maintenance
-from oddspulse.plans.lookback import ticks_for_run
+from oddspulse.plans.changes import expire_feed
+from oddspulse.plans.lookback import refresh_quotes, ticks_for_run
 from oddspulse.schemas import MARKET, MARKET_REMOVAL, PRICE_TICK, TICK_UPDATE
+from oddspulse.sources.layout import date_of
 from oddspulse.sources.store import Store
-from tests.support import NOW, assert_same, at, frame, market, rows, tick, update
+from tests.support import NOW, assert_same, at, deliver, frame, market, rows, tick, update
 
 HOURS = {"busy": [-2200, -500, -100, -30, -20, -1, 30], "woken": [-500, -300, -2], "quiet": [-400], "ancient": [-2200]}
 
@@ -42,10 +46,43 @@ def test_when_the_clock_moves_either_way(filled):
         assert_same_run(filled, at(hours))
 
 
-def test_a_later_run_reads_only_recent_and_changed_dates(filled, monkeypatch):
-    ticks_for_run(filled, NOW)
-    correct(filled, tick("quiet", -350))
-    asked, read = set(), filled.ticks.read
-    monkeypatch.setattr(filled.ticks, "read", lambda dates: asked.update(dates) or read(dates))
-    ticks_for_run(filled, NOW)
-    assert asked == {at(-350).date(), at(-1).date()}
+def test_after_a_correction_in_each_of_sixty_old_dates_a_run_reads_none_of_them(spark, store, reads):
+    days = range(2, 62)
+    history = [tick(f"m{day}", -24 * day - back) for day in days for back in (0, 24)]
+    store.ticks.overwrite(frame(spark, PRICE_TICK, [*history, tick("m2", -5), tick("m3", 1)]))
+    ticks_for_run(store, NOW)
+    deliver(store.ticks, 1, *(tick(f"m{day}", -24 * day + day % 2, price=day / 100) for day in days))
+    maintenance.compact_aged(store, NOW)
+    reads.clear()
+    ticks_for_run(Store(spark, store.path), NOW)
+    assert set(map(date_of, reads[PRICE_TICK.name])) == {at(-24).date()}
+    assert_same_run(store)
+
+
+def test_quotes_follow_new_dates_corrections_and_deletions_without_reading_a_stored_tick(spark, filled, reads):
+    refresh_quotes(filled)
+    deliver(filled.ticks, 1, tick("quiet", -350, price=0.1), tick("busy", 30, price=None), tick("busy", -600))
+    deliver(filled.ticks, 2, tick("quiet", -350, price=0.05), tick("woken", 90))
+    maintenance.delete_markets(filled, frame(spark, MARKET_REMOVAL, [{"market_uid": "woken"}]))
+    maintenance.apply_retention(filled, NOW)
+    reads.clear()
+    quotes = rows(refresh_quotes(filled))
+    assert not reads[PRICE_TICK.name]
+    assert_same(quotes, rows(latest_ticks(filled.ticks.read())))
+
+
+def test_a_date_that_expires_and_returns_between_two_runs_keeps_only_its_new_ticks(filled):
+    assert_same_run(filled)
+    deliver(filled.ticks, 1, tick("first", -3000))
+    maintenance.apply_retention(filled, at(-700))
+    deliver(filled.ticks, 2, tick("second", -3000))
+    assert_same_run(filled)
+
+
+def test_after_changes_that_the_feed_does_not_tell(spark, filled):
+    assert_same_run(filled)
+    filled.ticks.replace_dates([at(-300).date()], frame(spark, PRICE_TICK, [tick("quiet", -300)]))
+    assert_same_run(filled)
+    deliver(filled.ticks, 1, tick("quiet", -300, price=0.9))
+    expire_feed(filled.ticks, date.max)
+    assert_same_run(filled)

@@ -25,6 +25,7 @@ from oddspulse.queries import (
     tuning,
     tuning_sql,
 )
+from oddspulse.sources.layout import BUCKETS_SETTING
 from tests.support import assert_matches_sql
 
 QUERIES_WITH_SQL = [
@@ -112,11 +113,13 @@ QUERIES_WITH_SQL = [
     (streams.stream_poll_health, streams_sql.POLL_HEALTH),
     (streams.stream_fetch_coverage, streams_sql.FETCH_COVERAGE),
     (streams.follow_store_runs, streams_sql.FOLLOWED_ROLLUP),
+    (streams.purge_and_relist, streams_sql.MARKETS_AFTER_RELISTING),
 ]
 
 # These force the plans that large data would get, in a time zone that is far from UTC.
 LARGE_DATA_PLANS = {
     SLICE_ROWS_SETTING: "5",
+    BUCKETS_SETTING: "2",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.session.timeZone": "America/St_Johns",
 }

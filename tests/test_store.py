@@ -11,12 +11,12 @@ import pytest
 from oddspulse.operators import ordered
 from oddspulse.operators.merge import arrived_as_update
 from oddspulse.operators.ranking import with_rank
-from oddspulse.plans.writes import upsert_markets, upsert_ticks
-from oddspulse.schemas import MARKET_UPDATE, PRICE_TICK, TICK_UPDATE, TREND_SCORE
+from oddspulse.plans.writes import upsert_markets
+from oddspulse.schemas import MARKET_UPDATE, PRICE_TICK, TREND_SCORE
 from oddspulse.sources.files import read_table
 from oddspulse.sources.scratch import materialize, shared_folder, staged
 from oddspulse.sources.store import Store
-from tests.support import NOW, at, data_files, frame, market, rows, score, tick, update
+from tests.support import NOW, at, data_files, deliver, frame, market, rows, score, tick, update
 
 BARE_CLUSTER = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
 
@@ -25,10 +25,6 @@ def ticks_at(spark, *hours: float, uid: str = "a"):
     return frame(spark, PRICE_TICK, [tick(uid, hour) for hour in hours])
 
 
-def deliver(table, number: int, *ticks: dict) -> None:
-    upsert_ticks(table, arrived_as_update(frame(table.spark, TICK_UPDATE, [update(number, 0, row) for row in ticks])))
-
-
 def test_a_table_that_was_never_written_is_empty(store):
     assert not store.ticks.exists()
     assert store.ticks.read().select(*PRICE_TICK.columns).dtypes == list(PRICE_TICK.types.items())

@@ -13,10 +13,11 @@ from oddspulse.schemas import API_RESPONSE, MARKET, PRICE_TICK, TICK_UPDATE, TRE
 from oddspulse.session import run_together
 from oddspulse.sources import scratch
 from oddspulse.sources.files import read_stream, read_table
+from oddspulse.sources.layout import date_of
 from oddspulse.sources.store import Store, scratch_copy
 from oddspulse.streaming import ingest, polling, scores, ticks
 from oddspulse.streaming.runner import drain, into_store, replay
-from tests.support import assert_same, at, candles, frame, listing, market, millis, rows, run_sql, score, tick
+from tests.support import assert_same, at, candles, frame, listing, market, millis, rows, run_sql, score, tick, update
 
 
 def assert_holds(result, sql: str, folder: str) -> None:
@@ -96,12 +97,49 @@ def test_candles_wait_for_their_listing_and_a_late_listing_replaces_the_run(spar
     assert store.table(ingest.WAITING_TICK).read().isEmpty()
 
 
-def test_waiting_candles_are_left_alone_until_a_market_is_new(spark, store, monkeypatch):
-    waiting, reads = store.table(ingest.WAITING_TICK), []
-    monkeypatch.setattr(waiting, "read_paths", lambda *args: reads.append(args))
+def test_a_correction_changes_four_windows_and_reads_no_other_date(spark, store, tmp_path, reads, fail_once):
+    store.markets.overwrite(frame(spark, MARKET, [market("a")]))
+    landing, windows = str(tmp_path / "landing"), store.table(ticks.CATEGORY_VOLUME)
+
+    def resume_with(*updates: dict) -> set[tuple]:
+        frame(spark, TICK_UPDATE, updates).write.mode("append").parquet(landing)
+        drain(ticks.stream_category_volume(read_stream(spark, landing, TICK_UPDATE), Store(spark, store.path)))
+        return set(rows(windows.read(), "window_start", "category", "tick_count", "volume"))
+
+    before = resume_with(*(update(hour, 0, tick("a", hour, volume=0.25)) for hour in range(-60, 60)))
+    reads.clear()
+    fail_once(windows.spec.name)
+    with pytest.raises(StreamingQueryException):
+        resume_with(update(100, 1, tick("a", 1, volume=1e300)))
+    fail_once(windows.spec.name, after=True)
+    with pytest.raises(StreamingQueryException):
+        resume_with()
+    after = resume_with(update(101, 2, tick("a", 1, volume=1.25)))
+    assert after - before == {(at(start), "sports", 24, 7.0) for start in (-18, -12, -6, 0)} and len(after) == len(before)
+    assert set(map(date_of, reads[ticks.TICK_VERSION.name])) == {at(1).date()}
+
+
+def test_a_tick_is_retracted_from_the_category_in_which_it_was_counted(spark, store, tmp_path):
+    for number, category in enumerate([None, "politics"]):
+        store.markets.overwrite(frame(spark, MARKET, [market("a", category=category)]))
+        delivery = frame(spark, TICK_UPDATE, [update(number, 0, tick("a", 0, volume=number + 3.0))])
+        delivery.write.mode("append").parquet(str(tmp_path / "landing"))
+        drain(ticks.stream_category_volume(read_stream(spark, str(tmp_path / "landing"), TICK_UPDATE), store))
+    assert rows(store.table(ticks.CATEGORY_VOLUME).read(), "category", "volume") == [("politics", 4.0)] * 4
+
+
+def test_the_notices_of_expired_runs_are_offered_for_deletion(spark, store):
+    for hours in (-200 * 24, 0):
+        loading.create_store(store, {TREND_SCORE.name: frame(spark, TREND_SCORE, [score("a", hours, 50.0)])})
+    (offered,) = maintenance.apply_retention(store, at(0))
+    assert f"/run_feed/{at(-200 * 24).date()}" in offered
+
+
+def test_waiting_candles_are_left_alone_until_a_market_is_new(spark, store, reads):
+    waiting = store.table(ingest.WAITING_TICK)
     polls = [[listing(n, n, [{"id": "a"}]), candles(10 + n, n, "never", [{"t": millis(n)}])] for n in range(2)]
     replay(ingest.stream_ticks, store, API_RESPONSE, [frame(spark, API_RESPONSE, poll) for poll in polls])
-    assert not reads and len(waiting.paths()) == 2
+    assert not reads[waiting.spec.name] and len(waiting.paths()) == 2
     maintenance.apply_retention(store, at(91 * 24))
     assert not waiting.paths()
 

@@ -92,6 +92,19 @@ expect(
     "day score_count avg_trend_score alert_count",
     *[(at(-200 * 24), 1, 70.0, 1), (NOW, 3, 53.0, 0)],
 )
+# Markets a and gone are deleted, and only a is listed again. Its old baseline of 0.1 and its alert are forgotten.
+expect(
+    streams.purge_and_relist,
+    {
+        **POLLED,
+        "market": [market("poly_a"), old("gone"), old("kept")],
+        "price_tick": [tick("poly_a", -25, 0.1), tick("gone", -1), tick("kept", -1)],
+        "trend_score": [score("poly_a", -3, 90.0), score("kept", -3, 90.0)],
+        "market_removal": [{"market_uid": uid, "requested_at": NOW} for uid in ("poly_a", "poly_a", "gone", None)],
+    },
+    "market_uid relisted created_at tick_count signal_count score_count alert_count trend_score rank",
+    *[("poly_a", True, EPOCH, 2, 1, 1, 0, 53.0, 1), ("kept", False, EPOCH, 1, 2, 3, 1, 50.0, 2)],
+)
 expect(
     streams.stream_fetch_coverage,
     POLLED,
