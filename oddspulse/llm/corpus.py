@@ -1,5 +1,7 @@
 """The corpus tables, and what all operators agree on: words, and what makes two rows the same document."""
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,6 +10,7 @@ TABLES = {
     "pages": "page_id bigint, url string, html string",
     "benchmark": "item_id bigint, text string",
     "conversations": "conv_id bigint, turn bigint, role string, text string",
+    "embeddings": "vec_id bigint, embedding array<double>",
 }
 WORD = r"[^\x20\x09-\x0D]+"
 LAST_ID = 2**63 - 1
@@ -28,6 +31,11 @@ def valid_text(column: str = "text") -> Column:
     return F.make_valid_utf8(text_or_empty(column)).alias(column)
 
 
+def lower_ascii(text: Column) -> Column:
+    """The text with A-Z lower-cased, and nothing else."""
+    return F.translate(text, ascii_uppercase, ascii_lowercase)
+
+
 def words_of(text: Column, pattern: str = WORD) -> Column:
     """The words of a text: by default, whatever stands between ASCII white space."""
     return F.regexp_extract_all(text, F.lit(pattern), 0)
