@@ -9,14 +9,18 @@ from oddspulse.llm.corpus import read_corpus_table, text_or_empty, words_of
 from oddspulse.llm.decontamination import contamination_report
 from oddspulse.llm.html_extraction import extract_main_text
 from oddspulse.llm.licenses import scan_licenses
+from oddspulse.llm.pii import find_personal_data, span_list
 from oddspulse.llm.quality import judge_quality
 from oddspulse.llm.sharding import assign_shards, numbered_shards
 from oddspulse.llm.simhash import near_duplicate_groups
 from oddspulse.llm.substrings import cut_repeats
 from oddspulse.llm.token_counts import count_tokens
 from oddspulse.llm.vocabularies import tokenizer_path
+from oddspulse.llm.whitening import fit_whitening, whiten
 
 SHARD_COUNT = 256
+REPORTED_COMPONENTS = 4
+BASE_KINDS = ("email", "ip", "card", "phone")
 PIECE_TOKENIZER = "piece_bpe_32k.model"
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 
@@ -107,3 +111,32 @@ def bpe_round_trip(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None =
         F.sha2("packed_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def whitened_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each usable embedding in the leading whitened components, one row for each, with how good the fit is."""
+    embeddings = read_corpus_table(spark, sf_dir, "embeddings")
+    fitted = fit_whitening(embeddings, REPORTED_COMPONENTS)
+    values = whiten(embeddings, fitted).select("vec_id", "deviation", F.posexplode("whitened").alias("place", "value"))
+    return values.select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(fitted.n).cast("bigint").alias("n"),
+        "deviation",
+        F.col("value").alias("whitened"),
+        F.lit(fitted.explained.tolist()).cast("array<double>")[F.col("place")].alias("explained"),
+        F.lit(fitted.identity_error).alias("identity_error"),
+    )
+
+
+def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many base spans of each kind each document has, a digest of them, and all its spans of personal data."""
+    found = find_personal_data(read_corpus_table(spark, sf_dir, "documents"))
+    found = found.withColumn("base", F.filter("spans", lambda span: span["is_base"]))
+    others = {kind: F.size(F.array_remove(F.col("base.kind"), kind)) for kind in BASE_KINDS}
+    return found.select(
+        "doc_id",
+        *((F.size("base") - others[kind]).cast("bigint").alias(f"n_{kind}") for kind in BASE_KINDS),
+        F.sha2(span_list(F.col("base")), 256).alias("base_sha256"),
+        span_list(F.col("spans")).alias("spans"),
+    )
