@@ -18,7 +18,7 @@ from oddspulse.operators.payloads import DEFAULT_VENDOR, Vendor
 from oddspulse.operators.scoring import ranked_scores
 from oddspulse.plans import changes, cycle, exports, ingest, loading, lookback, maintenance, rollups, scoring
 from oddspulse.queries import ready_made_queries
-from oddspulse.schemas import API_RESPONSE, CORE_TABLES, MARKET_REMOVAL, MARKET_UPDATE, TICK_UPDATE, TREND_SCORE
+from oddspulse.schemas import API_RESPONSE, CORE_TABLES, MARKET_REMOVAL, TICK_UPDATE, TREND_SCORE
 from oddspulse.session import build_session
 from oddspulse.sources.files import read_files, read_stream, table_path
 from oddspulse.sources.store import Store

@@ -239,12 +239,12 @@ def test_a_delete_leaves_nothing_of_the_market_in_any_table(spark, store, fail_o
     with pytest.raises(InterruptedError):
         maintenance.delete_markets(store, removals)
     maintenance.delete_markets(store, removals)
-    left = {(Path(file).relative_to(store.path).parts[0], *row) for file in data_files(store.path) for row in uids(file)}
+    left = {(Path(file).relative_to(store.path).parts[0], uid) for file in data_files(store.path) for uid in uids(file)}
     assert left == {(name, "b") for name in ("price_tick_change", "price_tick_confirmation", *(s.name for s in specs))}
 
 
-def uids(file: str) -> list[tuple]:
-    return rows(pq.ParquetFile(file).read(), "market_uid")
+def uids(file: str) -> list[str]:
+    return pq.ParquetFile(file).read()["market_uid"].to_pylist()
 
 
 def test_an_export_keeps_awkward_values_and_replaces_the_one_before(spark, store):

@@ -115,7 +115,8 @@ def test_a_correction_changes_four_windows_and_reads_no_other_date(spark, store,
     with pytest.raises(StreamingQueryException):
         resume_with()
     after = resume_with(update(101, 2, tick("a", 1, volume=1.25)))
-    assert after - before == {(at(start), "sports", 24, 7.0) for start in (-18, -12, -6, 0)} and len(after) == len(before)
+    assert after - before == {(at(start), "sports", 24, 7.0) for start in (-18, -12, -6, 0)}
+    assert len(after) == len(before)
     assert set(map(date_of, reads[ticks.TICK_VERSION.name])) == {at(1).date()}
 
 
