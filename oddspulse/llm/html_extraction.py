@@ -25,8 +25,8 @@ PAGE_FIELDS = Token._fields[: Token._fields.index("latest")]
 OCCURRENCE = pa.schema(
     (name, pa.string() if name == "tag" else pa.int64()) for name in ("host", "page", "title", "count", *PAGE_FIELDS)
 )
-TEMPLATE_FIELDS = ("slots", "texts", "inserts")
-TEMPLATE = "layout bigint, slots array<bigint>, texts array<bigint>, inserts array<bigint>"
+TEMPLATE_FIELDS = dict.fromkeys(("slots", "texts", "inserts"), pa.list_(pa.int64())) | {"varies": pa.bool_()}
+TEMPLATE = "layout bigint, slots array<bigint>, texts array<bigint>, inserts array<bigint>, varies boolean"
 
 
 def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> DataFrame:
@@ -37,7 +37,8 @@ def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> D
 
     Null or empty HTML and pages without an article give an empty text. A page without a URL, alone on its
     host or unlike its host's template is judged by its own markup. Repeated rows get equal results, and
-    copies of one page keep their article. Other columns are ignored, and no rows give no rows.
+    copies of one page keep their article. A page of any length and depth is read whole, in one task. Other
+    columns are ignored, and no rows give no rows.
     """
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -56,30 +57,16 @@ def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> D
 def site_templates(pages: DataFrame) -> DataFrame:
     """One row for each page that is not alone on its host: its hash, and the fields of its layout's `SiteTemplate`."""
 
-    def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in text_chunks(batches, column="html"):
-            rows = [
-                (host, page, title, count, *token[: len(PAGE_FIELDS)])
-                for host, page, html in zip(*chunk.to_pydict().values())
-                for title, tokens in [_title_and_tokens(html)]
-                for token, count in tokens
-            ]
-            yield pa.record_batch(list(zip(*rows)), OCCURRENCE)
-
     def deduce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             templates = [deduce_template(Token(**token) for token in tokens.as_py()) for tokens in batch["tokens"]]
-            fields = ([list(getattr(template, name)) for template in templates] for name in TEMPLATE_FIELDS)
-            columns = [pa.array(values, pa.list_(pa.int64())) for values in fields]
+            fields = zip(*((list(t.slots), list(t.texts), list(t.inserts), t.varies) for t in templates))
+            columns = starmap(pa.array, zip(fields, TEMPLATE_FIELDS.values()))
             yield pa.record_batch([batch["layout"], *columns], ["layout", *TEMPLATE_FIELDS])
 
-    hosted = _hosted(pages).where(F.col("host").isNotNull())
-    tokenized = hosted.select("host", "page", "html").mapInArrow(
-        tokenize, ", ".join(f"{name} {'string' if name == 'tag' else 'bigint'}" for name in OCCURRENCE.names)
-    )
     with (
-        staged(tokenized) as occurrences,
-        staged(_recurring(occurrences)) as recurring,
+        staged(token_occurrences(pages)) as occurrences,
+        staged(recurring_tokens(occurrences)) as recurring,
         staged(_layouts(occurrences, recurring)) as layouts,
     ):
         members = layouts.drop("page").distinct().select("host", "layout", F.explode("tokens").alias("token"))
@@ -89,13 +76,32 @@ def site_templates(pages: DataFrame) -> DataFrame:
             return materialize(layouts.join(templates, "layout").select("page", *TEMPLATE_FIELDS))
 
 
+def token_occurrences(pages: DataFrame) -> DataFrame:
+    """A row for each token of each page that has a host: the entries of the occurrence vectors that are not zero."""
+
+    def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in text_chunks(batches, column="html"):
+            rows = [
+                (host, page, title, count, *token[: len(PAGE_FIELDS)])
+                for host, page, html in zip(*chunk.to_pydict().values())
+                for title, tokens in [_title_and_tokens(html)]
+                for token, count in tokens
+            ]
+            yield pa.record_batch(list(zip(*rows)), OCCURRENCE)
+
+    hosted = _hosted(pages).where(F.col("host").isNotNull())
+    return hosted.select("host", "page", "html").mapInArrow(
+        tokenize, ", ".join(f"{name} {'string' if name == 'tag' else 'bigint'}" for name in OCCURRENCE.names)
+    )
+
+
 def _title_and_tokens(html: str) -> tuple[int, list[tuple[Token, int]]]:
     page = parse_page(html)
     return page.title_token, page_tokens(page)
 
 
-def _recurring(occurrences: DataFrame) -> DataFrame:
-    """The totals of every token that is on more than one page of its host."""
+def recurring_tokens(occurrences: DataFrame) -> DataFrame:
+    """The totals of every token that is on more than one page of its host. Equal `pages` and `vector` make a class."""
     totals = occurrences.groupBy("host", *TOKEN_KEY).agg(
         F.sum("prose").alias("prose"),
         F.sum("titles").alias("titles"),
@@ -126,8 +132,8 @@ def _with_repeats(recurring: DataFrame) -> DataFrame:
     return recurring.join(repeats, ["host", "token"], "left").fillna(0, ["repeated_prose", "repeated_titles"])
 
 
-def _template(slots: list[int] | None, texts: list[int] | None, inserts: list[int] | None) -> SiteTemplate:
-    return SiteTemplate() if slots is None else SiteTemplate(tuple(slots), frozenset(texts), frozenset(inserts))
+def _template(slots: list[int] | None, texts: list[int], inserts: list[int], varies: bool) -> SiteTemplate:
+    return SiteTemplate() if slots is None else SiteTemplate(tuple(slots), frozenset(texts), frozenset(inserts), varies)
 
 
 def _hosted(pages: DataFrame) -> DataFrame:

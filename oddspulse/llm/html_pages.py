@@ -27,17 +27,28 @@ IMPLIED_ENDS["tr"] = ["td", "th", "tr"]
 # Words in class names, ids and ARIA roles by which sites mark what is not the article.
 HEADER_WORDS = set("header masthead topbar".split())
 FURNITURE_WORDS = set(
-    """ad ads adsbygoogle advert adverts advertisement advertising aside banner breadcrumb breadcrumbs comment
-    commentlist comments complementary consent contentinfo cookie cookies copyright dialog disqus foot footer gdpr menu
-    modal nav navbar navigation newsletter notice pager pagination popup promo recommended related replies reply share
-    sharing sidebar signup social sponsor sponsored subscribe widget""".split()
+    """ad ads adsbygoogle advert adverts advertisement breadcrumb breadcrumbs comment commentlist comments complementary
+    consent contentinfo cookie dialog disqus footer gdpr modal nav navbar navigation pager pagination popup replies
+    reply sidebar sponsor sponsored""".split()
 )
-# Headings that open a box of furniture, whatever its markup.
+# Words that name parts of articles just as well.
+SUSPECT_WORDS = set(
+    """advertising aside banner cookies copyright foot menu newsletter notice promo recommended related share sharing
+    signup social subscribe widget""".split()
+)
+# Words that say where a box is or what shape it has, but not what it is about.
+LAYOUT_WORDS = set(
+    """area article articles bar block body bottom box button buttons col column container content entry form global
+    icons inline inner item items js left link links list main mobile outer page panel post posts primary reader right
+    row secondary section site slot stories sub text thread top unit user wrap wrapper""".split()
+)
+# Headings that open a box of comments or adverts, whatever its markup, and those that may open one of teasers.
 FURNITURE_HEADING = re.compile(
     r"""[\d\W]*+ ( (readers?'?\s)?comments? | comentarios | commentaires | kommentare | replies | (?<=\d\s)responses?
-                 | leave\sa\s(reply|comment) | related(\s\w+)? | advertisement ) [\d\W]*""",
+                 | leave\sa\s(reply|comment) | advertisement ) [\d\W]*""",
     re.IGNORECASE | re.VERBOSE,
 )
+SUSPECT_HEADING = re.compile(r"(related|recommended)(\s(articles|content|links|news|posts|stories))?\W*", re.IGNORECASE)
 # Classes that name what a post is about, and so may hold any word.
 TOPIC_CLASS = re.compile(r"(?<![\w-])(?:tag|category|has|with|no)-\S+")
 
@@ -56,6 +67,12 @@ NAME_WORD = re.compile(r"[A-Z]?[a-z]+\d*(?![a-z\d])|[A-Z]+(?![a-z])|[a-zA-Z\d]+"
 ENDLESS_REFERENCE = re.compile(r"&#[0-9]{1000,};?")
 HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
+# The marks of an element: it is a header, consists of links, has a name that furniture often has, or is furniture.
+# Only the last decides anything alone. The others need the site's template to agree.
+HEADER, LINKS, SUSPECT, FURNITURE = 1, 2, 4, 8
+LINK_HOLDERS = CONTAINERS - {"td"} | {"dl", "ol", "table", "ul"}
+
+UNNAMED = ("", "", 0, False)
 ROOT_ROLE = 0
 # An article's title makes up at least this share of the page's declared title, which often names the site too.
 LEAST_TITLE_SHARE = 1 / 3
@@ -63,17 +80,24 @@ LEAST_TITLE_SHARE = 1 / 3
 
 @dataclass(slots=True, eq=False)
 class Element:
-    """A block element. `kind` is the role without its place among siblings; the counts include its descendants."""
+    """A block element. `kind` is the role without its place among siblings; the counts include its descendants.
+
+    `marks` include those of its ancestors, and `box` is the outermost of them that is marked `LINKS` or `SUSPECT`.
+    """
 
     tag: str
     parent: "Element | None"
     kind: int = ROOT_ROLE
     role: int = ROOT_ROLE
-    marked: str = ""
+    marks: int = 0
     container: "Element | None" = None
+    depth: int = 0
+    name: str = ""
+    anchor: str = ""
+    box: "Element | None" = None
     prose: int = 0
     linked: int = 0
-    links: int = 0
+    in_list: bool = False
     is_title: bool = False
     has_title: bool = False
     has_main: bool = False
@@ -112,12 +136,12 @@ class Page:
     @property
     def title_token(self) -> int:
         """A hash of the page's titles, which copies of an article share."""
-        titles = (block.text for block in self.blocks if block.owner.is_title and block.owner.marked != "furniture")
+        titles = (block.text for block in self.blocks if block.owner.is_title and block.owner.marks <= HEADER)
         return _token("\n".join(titles), ROOT_ROLE)
 
 
 def parse_page(html: str) -> Page:
-    """The page's visible text. An element is `marked` "header" or "furniture" if it lies in either."""
+    """The page's visible text, in elements that carry the marks which their markup suggests."""
     reader, html = _Reader(), ENDLESS_REFERENCE.sub("\ufffd", html.removeprefix("\ufeff"))
     parts = MARKUP.split(html)
     reader.add_text(parts[0])
@@ -139,15 +163,37 @@ def _token(name: str, context: int) -> int:
     return xxh64_intdigest(name.encode(errors="replace"), context) >> 1
 
 
-def _read_attributes(attributes: str) -> tuple[str, str]:
-    """The name under which a layout knows an element, and its mark."""
+def _read_attributes(tag: str, attributes: str) -> tuple[str, str, int, bool]:
+    """The name under which a layout knows an element, its id, the marks of its other names, and if it is hidden."""
     values = {name.lower(): "".join(value) for name, *value in ATTRIBUTE.findall(attributes)}
-    names = TOPIC_CLASS.sub("", " ".join(values.get(name, "") for name in ("class", "id", "role")))
-    words = {word.lower().rstrip("0123456789") for word in NAME_WORD.findall(names)}
+    classes, anchor, roles = (values.get(name, "") for name in ("class", "id", "role"))
+    # The id of a section or a heading is there to be linked to, and says what the text is about.
+    names = TOPIC_CLASS.sub("", f"{classes} {'' if tag == 'section' or tag in HEADINGS else anchor} {roles}")
     name = re.sub(r"\d{3,}|(?<=[-_])\d+", "", "".join(names.split()[:1]))
-    if "hidden" in values or HIDDEN_STYLE.search(values.get("style", "")):
-        return name, "hidden"
-    return name, "furniture" if words & FURNITURE_WORDS else "header" if words & HEADER_WORDS else ""
+    marks = max(map(_mark_of, f"{classes} {roles}".split()), default=0)
+    is_hidden = "hidden" in values or bool(HIDDEN_STYLE.search(values.get("style", "")))
+    return name, "" if tag in HEADINGS else anchor, marks, is_hidden
+
+
+def _name_words(name: str) -> set[str]:
+    return {word.lower().rstrip("0123456789") for word in NAME_WORD.findall(name)} - {""}
+
+
+def _mark_of(name: str) -> int:
+    """A name counts only as a whole: `cookie-bar` and `site-footer` do, `market-share` and `ad-revenue` do not."""
+    words = _name_words(name) - LAYOUT_WORDS
+    if not words or words - FURNITURE_WORDS - SUSPECT_WORDS - HEADER_WORDS:
+        return 0
+    return FURNITURE if words & FURNITURE_WORDS else SUSPECT if words & SUSPECT_WORDS else HEADER
+
+
+def _read_opening_heading(box: Element, heading: str) -> None:
+    if _name_words(heading) == _name_words(box.anchor):
+        box.anchor = ""
+    if FURNITURE_HEADING.fullmatch(heading):
+        box.marks |= FURNITURE
+    elif SUSPECT_HEADING.fullmatch(heading):
+        box.marks |= SUSPECT
 
 
 class _Reader:
@@ -176,8 +222,8 @@ class _Reader:
         if text := " ".join("".join(self.pieces).split()):
             block = Block(self.stack[-1][1], text, max(len(text) - self.linked, 0), self.ends_in_link)
             opens_box = block.owner.tag in HEADINGS and self.page.sequence[-2] is block.owner.container
-            if opens_box and block.owner.container.parent and FURNITURE_HEADING.fullmatch(text):
-                block.owner.container.marked = "furniture"
+            if opens_box and block.owner.container.parent:
+                _read_opening_heading(block.owner.container, text)
             block.owner.prose += block.prose
             block.owner.linked += self.linked
             self.page.blocks.append(block)
@@ -195,11 +241,10 @@ class _Reader:
                 if self.stack[-1][1].tag == ended:
                     self.end(ended)
         _, element, visible, in_link = self.stack[-1]
-        name, mark = _read_attributes(attributes) if attributes and tag != "a" else ("", "")
+        name, anchor, marks, is_hidden = _read_attributes(tag, attributes) if attributes and tag != "a" else UNNAMED
         if is_block:
-            element = self._add_element(tag, element, name, mark)
-        element.links += tag == "a"
-        if tag in INVISIBLE or mark == "hidden" or mark == "furniture" and not is_block and not self._in_code():
+            element = self._add_element(tag, element, name, anchor, marks)
+        if tag in INVISIBLE or is_hidden or marks == FURNITURE and not is_block and not self._in_code():
             visible = False
         self.depths[tag].append(len(self.stack))
         self.stack.append((tag, element, visible, in_link or tag == "a" and "href" in attributes.lower()))
@@ -221,10 +266,12 @@ class _Reader:
         """Highlighted source code has classes such as "comment"."""
         return bool(self.depths["pre"] or self.depths["code"])
 
-    def _add_element(self, tag: str, parent: Element, name: str, mark: str) -> Element:
+    def _add_element(self, tag: str, parent: Element, name: str, anchor: str, marks: int) -> Element:
         kind = _token(f"{tag}.{name}", parent.role)
-        mark = "furniture" if tag in FURNITURE_TAGS else mark or ("header" if tag == "header" else "")
-        element = Element(tag, parent, kind, kind, mark, parent.container, has_main=tag == "main")
+        marks |= FURNITURE if tag in FURNITURE_TAGS else HEADER if tag == "header" else 0
+        element = Element(tag, parent, kind, kind, marks, parent.container, parent.depth + 1, name, anchor)
+        element.in_list = tag in LISTS or tag == "td" or parent.in_list
+        element.has_main = tag == "main"
         element.is_title = element.has_title = tag == "h1"
         if tag in CONTAINERS:
             self.siblings[parent, kind] += 1
@@ -242,7 +289,7 @@ def _mark_declared_title(blocks: list[Block], declared: str) -> None:
         block
         for block in blocks
         if len(block.text) >= LEAST_TITLE_SHARE * len(declared) and block.text in declared
-        if block.owner.marked != "furniture"
+        if block.owner.marks <= HEADER
     ]
     if repeats:
         title = max(repeats, key=lambda block: (block.owner.tag in HEADINGS, len(block.text))).owner
@@ -256,16 +303,18 @@ def _settle_marks(elements: list[Element]) -> None:
     for element in elements[:0:-1]:
         parent = element.parent
         parent.prose += element.prose
-        parent.linked += element.linked
-        parent.links += element.links
+        if element.tag in LINK_HOLDERS and element.linked > 9 * element.prose:
+            element.marks |= LINKS
+        elif element.tag not in HEADINGS:
+            parent.linked += element.linked
         parent.has_title |= element.has_title
         element.has_main |= element.tag == "article" and element.has_title
         parent.has_main |= element.has_main
     for element in elements[1:]:
         holds_article = element.has_main or element.has_title and 2 * element.prose > elements[0].prose
         if holds_article and element.tag not in ("aside", "nav", "header"):
-            element.marked = ""
-        elif element.tag != "p" and element.links >= 3 and element.linked > 9 * element.prose:
-            element.marked = "furniture"
-        if element.marked != "furniture":
-            element.marked = element.parent.marked or element.marked
+            element.marks = 0
+        elif element.anchor:
+            element.marks |= _mark_of(element.anchor)
+        element.box = element.parent.box or (element if element.marks & (LINKS | SUSPECT) else None)
+        element.marks |= element.parent.marks

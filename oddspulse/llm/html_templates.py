@@ -4,29 +4,27 @@ A token is an element's role or a text in its role, and its occurrence vector is
 the host. Tokens that one piece of a template emits share a vector, and so form a class. A class is valid
 if its tokens keep one order and it nests in valid classes. Whatever text no valid class explains fills a
 slot, and the slot that gets the most prose holds the article.
+
+Within that slot it takes two kinds of evidence to remove a text. It has to recur on the site, and its markup has
+to set it apart: a box of its own, a list of nothing but links, or a name that furniture often has.
 """
 
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
-from itertools import islice, pairwise
+from itertools import dropwhile, pairwise, takewhile
 from typing import NamedTuple
 
-from oddspulse.llm.html_pages import HEADINGS, ROOT_ROLE, Block, Element, Page
+from oddspulse.llm.html_pages import FURNITURE, HEADER, HEADINGS, ROOT_ROLE, SUSPECT, Block, Element, Page
 
 # How much more a character counts in a slot whose tag declares it the content.
 TAG_WEIGHTS = {"article": 10, "main": 3}
 # Prose counts this much more in a slot with or right under the page's title, unlike comments and teasers.
 TITLE_WEIGHT = 5
-# A title and the text under it lie within so many levels of the element that holds them both.
-LEAD_DEPTH = 4
 # A slot with at least this share of the best one's prose is part of it, or holds the article in another layout.
 RIVAL_SHARE = 0.25
 # Pages are copies, not fillings of one template, if less than this share of their main text varies.
 LEAST_VARIATION = 0.1
-# On so many pages a text must recur before it is removed from within the article: in an element of its own, or not.
-OWN_ELEMENT_PAGES = 2
-PARAGRAPH_PAGES = 8
 
 
 class Token(NamedTuple):
@@ -57,11 +55,15 @@ class Token(NamedTuple):
 
 @dataclass(frozen=True)
 class SiteTemplate:
-    """The roles that hold articles, best first, the template's texts, and those of them to cut even from articles."""
+    """The roles that hold articles, best first, the template's texts, and those of them that most articles have.
+
+    `varies` says that the site has pages which differ, so that a text which is not in `texts` is the page's own.
+    """
 
     slots: tuple[int, ...] = ()
     texts: frozenset[int] = frozenset()
     inserts: frozenset[int] = frozenset()
+    varies: bool = False
 
 
 def page_tokens(page: Page) -> list[tuple[Token, int]]:
@@ -71,7 +73,7 @@ def page_tokens(page: Page) -> list[tuple[Token, int]]:
         if isinstance(item, Block):
             token, owner = item.token, item.owner
             first.setdefault(token, (owner.role, owner.container.role, 0, "", position))
-            if not owner.marked:
+            if not owner.marks:
                 for counted in (token, owner.container.role):
                     prose[counted] += item.prose
                     titles[counted] += owner.is_title
@@ -98,20 +100,13 @@ def deduce_template(layout: Iterable[Token]) -> SiteTemplate:
     slots = _best_slots(elements, varying)
 
     def is_insert(text: Token) -> bool:
-        owner = around = elements[text.parent]
+        around = elements[text.parent]
         while around.token != ROOT_ROLE and not varying.get(around.token):
             around = elements[around.parent]
-        if text.titles or 2 * text.pages <= around.pages or 2 * varying[around.token] < whole[around.token]:
-            return False
-        if text.container != around.token:
-            return text.pages >= OWN_ELEMENT_PAGES
-        if owner.tag in HEADINGS:
-            return False
-        if text.vector == owner.vector:
-            return text.pages >= OWN_ELEMENT_PAGES
-        return text.vector == around.vector and text.pages >= PARAGRAPH_PAGES
+        return not text.titles and 2 * text.pages > around.pages and 2 * varying[around.token] >= whole[around.token]
 
-    return SiteTemplate(slots, frozenset(t.token for t in texts), frozenset(t.token for t in texts if is_insert(t)))
+    inserts = frozenset(text.token for text in texts if is_insert(text))
+    return SiteTemplate(slots, frozenset(text.token for text in texts), inserts, varies=True)
 
 
 def main_text(page: Page, template: SiteTemplate) -> str:
@@ -121,20 +116,24 @@ def main_text(page: Page, template: SiteTemplate) -> str:
         return ""
     inside = _article_elements(page, body)
     chosen = [block for block in page.blocks if block.owner in inside and _is_content(block, body, template)]
-    chosen = _without_teasers(chosen, body)
+    chosen = _without_teasers(_without_site_boxes(chosen, template), body)
     if chosen and not any(block.owner.is_title for block in chosen):
         chosen[:0] = _headlines(page.blocks[: page.blocks.index(chosen[0])], body, template)
-    return "\n".join(block.text for block in chosen if not template.inserts or block.token not in template.inserts)
+    return "\n".join(block.text for block in _without_inserts(chosen, template))
 
 
 def _under_titles(page: Page) -> Iterator[list[Element]]:
-    """For each title, the container of the text that follows it, and the elements up to one that holds them both."""
-    for title, following in pairwise(block.owner for block in page.blocks if not block.owner.marked):
+    """For each title, the container of the text that follows it, and the elements up to the lowest that holds both."""
+    for title, following in pairwise(block.owner for block in page.blocks if not block.owner.marks):
         if title.is_title:
-            frames = [frame for frame in islice(title.outwards(), LEAD_DEPTH) if frame.parent]
-            around = list(islice(following.container.outwards(), LEAD_DEPTH))
-            if shared := [depth for depth, element in enumerate(around) if element in frames]:
-                yield around[: shared[0] + 1]
+            around = [following.container]
+            while around[-1] is not title:
+                if title.depth > around[-1].depth:
+                    title = title.parent
+                else:
+                    around.append(around[-1].parent)
+            if title.parent:
+                yield around
 
 
 def _is_copied(text: Token, owner: Token) -> bool:
@@ -197,6 +196,8 @@ def _best_slots(elements: Mapping[int, Token], weights: Mapping[int, int]) -> tu
         by_kind[elements[role].kind] += weight
     has_blocks = {element.parent for element in elements.values()}
     titled = _titled_containers(elements)
+    sections = (role for role, weight in weights.items() if weight and elements[role].tag == "section")
+    in_sections = titled & {elements[elements[role].parent].container for role in sections} - {ROOT_ROLE}
 
     def is_open(role: int) -> bool:
         return role != ROOT_ROLE and elements[role].tag != "article" and role not in titled
@@ -211,7 +212,7 @@ def _best_slots(elements: Mapping[int, Token], weights: Mapping[int, int]) -> tu
         while is_open(role):
             outer = elements[elements[role].parent].container
             beside = weights[outer] + by_kind[elements[role].kind] - weights[role]
-            if beside < (1 if is_piece(role) else RIVAL_SHARE * weight):
+            if outer not in in_sections and beside < (1 if is_piece(role) else RIVAL_SHARE * weight):
                 break
             role, weight = outer, weight + beside
         return role
@@ -227,15 +228,16 @@ def _best_slots(elements: Mapping[int, Token], weights: Mapping[int, int]) -> tu
 
 def _titled_containers(elements: Mapping[int, Token]) -> set[int]:
     """For each title, the innermost container that also holds the text under it, or else the title's own."""
-
-    def outwards(role: int) -> Iterator[int]:
-        for _ in range(LEAD_DEPTH):
-            yield role
-            role = elements[elements[role].parent].container
-
-    leading = {outer for role, element in elements.items() if element.leads for outer in outwards(role)}
-    titles = [role for role, element in elements.items() if element.titles]
-    return {next((outer for outer in outwards(role) if outer in leading), role) for role in titles}
+    containers = [token for token in elements.values() if token.token == token.container != ROOT_ROLE]
+    outermost_first = sorted(containers, key=lambda token: token.earliest)
+    leading = {token.token for token in containers if token.leads}
+    for token in reversed(outermost_first):
+        if token.token in leading:
+            leading.add(elements[token.parent].container)
+    frames = {}
+    for token in outermost_first:
+        frames[token.token] = token.token if token.token in leading else frames.get(elements[token.parent].container)
+    return {frames.get(role) or role for role, element in elements.items() if element.titles}
 
 
 def _article_slot(page: Page, template: SiteTemplate) -> Element | None:
@@ -258,9 +260,9 @@ def _best_in_roles(page: Page, template: SiteTemplate, leading: set[Element]) ->
     """Each role's unmarked element. Among several, such as the cells of a column, title and varying prose decide."""
     prose = Counter()
     for block in page.blocks:
-        if not block.owner.marked and block.token not in template.texts:
+        if not block.owner.marks and block.token not in template.texts:
             prose[block.owner] += block.prose
-    unmarked = [element for element in reversed(page.elements) if not element.marked]
+    unmarked = [element for element in reversed(page.elements) if not element.marks]
     for element in unmarked:
         prose[element.parent] += prose[element]
     unmarked.sort(key=lambda element: (prose[element] > 0, element in leading, element.has_title, prose[element]))
@@ -272,8 +274,9 @@ def _article_elements(page: Page, body: Element) -> set[Element]:
     lineage = _up_to_article(body)
     inside = set(lineage) if lineage[-1].tag == "article" else {body}
     kinds, in_body = {element.kind for element in inside}, {body}
+    sections = {element.parent for element in page.elements if element.tag == "p" and element.parent.tag == "section"}
     for element in page.elements:
-        if element.parent in in_body:
+        if element.parent in in_body or element.parent in inside and element in sections:
             in_body.add(element)
         elif element.parent in inside:
             if element.kind in kinds or element.tag == "td" or page.kinds.get(element.kind, 1) == 1:
@@ -281,6 +284,50 @@ def _article_elements(page: Page, body: Element) -> set[Element]:
     return inside | in_body
 
 
+def _without_site_boxes(blocks: list[Block], template: SiteTemplate) -> list[Block]:
+    """Let the template judge the boxes that may or may not belong to the article. Any that precede it do not.
+
+    A list of links stays unless most articles have the same one. A box with a suspect name stays if the site
+    shows that it mostly holds prose of the page's own.
+    """
+    size, own_prose, has_own_text = Counter(), Counter(), set()
+    for block in blocks:
+        if box := block.owner.box:
+            size[box] += len(block.text)
+            own_prose[box] += block.prose * (template.varies and block.token not in template.texts)
+            if block.token not in template.inserts:
+                has_own_text.add(box)
+
+    def stays(box: Element) -> bool:
+        if box.marks & SUSPECT:
+            return 2 * own_prose[box] > size[box]
+        return box in has_own_text and not box.marks & HEADER
+
+    kept = (block for block in blocks if not block.owner.box or stays(block.owner.box))
+    return list(dropwhile(lambda block: block.owner.box, kept))
+
+
+def _without_inserts(blocks: list[Block], template: SiteTemplate) -> list[Block]:
+    """Leave out a text that most articles have if its kind of `div`, or of named paragraph, holds nothing else.
+
+    Headings, lists, tables and plain paragraphs that stand among the article's own stay, however often they recur.
+    """
+    if not template.inserts:
+        return blocks
+    holders = set()
+    for block in blocks:
+        if block.token not in template.inserts or block.owner.in_list:
+            holders.update(takewhile(lambda element: element not in holders, block.owner.outwards()))
+    filled = {element.kind for element in holders}
+
+    def is_set_apart(owner: Element) -> bool:
+        if owner.container.tag == "div" and owner.container.kind not in filled:
+            return True
+        return bool(owner.name) and owner.tag not in HEADINGS and owner.kind not in filled
+
+    return [block for block in blocks if not is_set_apart(block.owner)]
+
+
 def _without_teasers(blocks: list[Block], body: Element) -> list[Block]:
     """Leave out the kinds of box within an article in which every text ends in a link, as in adverts and teasers."""
     kinds = {block.owner.container.kind for block in blocks if not block.ends_in_link or block.owner.is_title}
@@ -298,20 +345,23 @@ def _up_to_article(element: Element) -> list[Element]:
 
 
 def _is_content(block: Block, body: Element, template: SiteTemplate) -> bool:
-    """Of a header only the headings count, and outside an `article` not those that may be the site's name."""
+    """A header counts if it is the article's, with its headings and its lead, and not if it is the site's."""
     owner = block.owner
-    if owner.marked != "header" or owner.tag not in HEADINGS:
-        return not owner.marked
+    if owner.marks & FURNITURE or not owner.marks & HEADER:
+        return not owner.marks & FURNITURE
     if _up_to_article(owner)[-1].tag == "article":
-        return True
-    if template.texts:
-        return block.token not in template.texts
+        return owner.tag in HEADINGS or block.token not in template.inserts
     around = owner.container.parent or owner.container
+    if template.texts and (owner.tag in HEADINGS or block.token in template.texts):
+        return block.token not in template.texts
     return around in (body, body.parent) and around.role != ROOT_ROLE
 
 
 def _headlines(before: list[Block], body: Element, template: SiteTemplate) -> list[Block]:
-    """Of the blocks before an article's body: the last title, and any other heading that stands right above it."""
-    own = [block for block in before if block.token not in template.texts and _is_content(block, body, template)]
+    """Of the blocks before an article's body: the last title, the lead beside it, and a heading right above."""
+    unboxed = (block for block in before if not block.owner.box and block.token not in template.texts)
+    own = [block for block in unboxed if _is_content(block, body, template)]
+    start = max((place for place, block in enumerate(own) if block.owner.is_title), default=len(own))
+    opening = [block for block in own[start:] if block.owner.container is own[start].owner.container]
     above = [block for block in own[-1:] if block is before[-1] and block.owner.tag in HEADINGS]
-    return [block for block in own if block.owner.is_title][-1:] + [b for b in above if not b.owner.is_title]
+    return opening + [block for block in above if block not in opening]

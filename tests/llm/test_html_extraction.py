@@ -1,14 +1,14 @@
 """Articles come out of made-up sites whole, and nothing else does."""
 
-from collections import Counter
+from collections import Counter, defaultdict
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from oddspulse.llm.corpus import TABLES
-from oddspulse.llm.html_extraction import extract_main_text
-from oddspulse.llm.html_pages import parse_page
+from oddspulse.llm.html_extraction import extract_main_text, recurring_tokens, token_occurrences
+from oddspulse.llm.html_pages import Block, parse_page
 from oddspulse.llm.html_templates import SiteTemplate, main_text
 from tests.llm.random_sites import Site
 from tests.llm.support import prose, table
@@ -115,6 +115,89 @@ def test_an_article_after_many_like_siblings(spark, layout):
     assert wrong_texts(spark, pages) == 0
 
 
+def wrong_hosts(spark, hosts: dict[str, list[tuple[str, str]]]) -> set[str]:
+    """The hosts on which any page comes out with another text than its own."""
+    pages = [(host, html, text) for host in hosts for html, text in hosts[host]]
+    crawl = [(number, f"https://{host}.example/{number}", html) for number, (host, html, _) in enumerate(pages)]
+    found = dict(rows(extract_main_text(table(spark, TABLES["pages"], crawl)), "page_id", "text"))
+    return {host for number, (host, _, text) in enumerate(pages) if found[number] != text}
+
+
+def filled(markup: str, blocks: str, seed: int) -> tuple[str, str]:
+    """A page and its main text, with texts of its own for {t} (short), {a} to {d}, and {long}."""
+    sizes = {"t": 5, "a": 60, "b": 30, "c": 12, "d": 3, "long": 120}
+    texts = {name: prose(seed * 10 + number, words) for number, (name, words) in enumerate(sizes.items())}
+    return markup.format(**texts), blocks.replace("|", "\n").format(**texts)
+
+
+def test_an_article_is_found_at_any_depth_below_its_title(spark):
+    def layout(depth: int, inner: str, outer: str) -> str:
+        return f"<div><h1>{{t}}</h1>{'<div>' * depth}<p>{{a}}</p>{'</div>' * depth}{inner}</div>{outer}"
+
+    box = '<div class="x"><p>{long}</p></div>'
+    layouts = {f"in{depth}": layout(depth, box, "") for depth in range(1, 13)}
+    layouts |= {f"out{depth}": layout(depth, "", box) for depth in (*range(1, 13), 200)}
+    hosts = {host: [filled(markup, "{t}|{a}", seed) for seed in range(10)] for host, markup in layouts.items()}
+    assert not wrong_hosts(spark, hosts)
+
+
+# Parts of articles that look like furniture in one respect, each with its blocks.
+ARTICLE_PARTS = {
+    "table": ("<table><tr><th>Item<th>Sum<tr><th>Net<td>{d}<tr><td>Tax<td>{c}</table>", "Item|Sum|Net|{d}|Tax|{c}"),
+    "sentence": ("<p>The same words every time.</p><ul><li>Salt<li>{d}</ul>", "The same words every time.|Salt|{d}"),
+    "links": (
+        "<section><h2>Sources</h2><ul><li><a href=1>{b}</a><li><a href=2>{c}</a><li><a href=3>Atlas</a></ul></section>",
+        "Sources|{b}|{c}|Atlas",
+    ),
+    "section-id": ('<section id="market-share"><p>{b}</p></section>', "{b}"),
+    "anchor": ('<section id="navigation"><h2>Navigation</h2><p>{b}</p></section>', "Navigation|{b}"),
+    "heading-id": ('<h2 id="social-impact">{d}</h2><h2 id="comments">{c}</h2>', "{d}|{c}"),
+    "span": ('<p>{b} <span class="share-price">{d}</span> {c}</p>', "{b} {d} {c}"),
+    "related-work": ("<section><h2>Related work</h2><p>{b}</p></section>", "Related work|{b}"),
+}
+FRAME = f"<nav>{LINKS}</nav><article><header><h1>{{t}}</h1><p>{{a}}</p></header><p>{{long}}</p>%s</article>Imprint"
+
+
+def test_parts_of_articles_stay_on_hosts_of_any_size(spark):
+    whole = "".join(markup for markup, _ in ARTICLE_PARTS.values()), "|".join(b for _, b in ARTICLE_PARTS.values())
+    sites = [(f"{name}-{size}", *ARTICLE_PARTS[name], size) for name in ARTICLE_PARTS for size in (1, 2, 7, 8, 10)]
+    hosts = {
+        host: [filled(FRAME % markup, "{t}|{a}|{long}|" + blocks, seed) for seed in range(size)]
+        for host, markup, blocks, size in [*sites, ("all", *whole, 1_000)]
+    }
+    assert not wrong_hosts(spark, hosts)
+
+
+def test_the_template_decides_about_boxes_that_only_look_like_furniture(spark):
+    boxes = {
+        "own-notice": ('<div class="notice"><p>{b}</p></div>', "|{b}"),
+        "site-notice": ('<div class="notice"><p>We have moved.</p></div>', ""),
+        "site-box": ('<div class="k9"><p>Sign up today.</p></div>', ""),
+        "site-links": ("<ul><li><a href=1>Print</a><li><a href=2>Send</a></ul>", ""),
+        "teasers": ('<div class="related-posts"><h3>More</h3><ul><li><a href=1>{c}</a></ul></div>', ""),
+    }
+    hosts = {
+        host: [filled(FRAME % markup, "{t}|{a}|{long}" + blocks, seed) for seed in range(5)]
+        for host, (markup, blocks) in boxes.items()
+    }
+    assert not wrong_hosts(spark, hosts)
+
+
+def test_the_classes_equal_those_of_written_out_occurrence_vectors(spark):
+    sites = [Site.drawn(seed).pages() for seed in range(12)]
+    expected, found = defaultdict(set), defaultdict(set)
+    for host, pages in enumerate(sites):
+        parsed = [parse_page(html).sequence for _, html, _ in pages]
+        counts = [Counter(item.token if isinstance(item, Block) else item.role for item in items) for items in parsed]
+        for token in set().union(*counts):
+            if sum(token in page for page in counts) > 1:
+                expected[host, tuple(page[token] for page in counts)].add(token)
+    crawl = table(spark, TABLES["pages"], [(0, url, html) for pages in sites for url, html, _ in pages])
+    for *own_class, token in rows(recurring_tokens(token_occurrences(crawl)), "host", "pages", "vector", "token"):
+        found[tuple(own_class)].add(token)
+    assert sorted(map(sorted, found.values())) == sorted(map(sorted, expected.values())) and len(found) > 50
+
+
 def test_many_short_paragraphs_in_boxes_outweigh_one_long_box():
     paragraphs = [prose(number, 20) for number in range(60)]
     boxes = "".join(f"<div>{paragraph}</div>" for paragraph in paragraphs)
@@ -149,6 +232,10 @@ def test_accuracy_on_sites_with_random_layouts(spark):
         ("<header><h1>The Site</h1></header><h2>Title</h2><p>a</p>", "Title\na"),
         ("<title>Hi | X</title><div><div><h2>Hi</h2></div><div id=b><p>a long text</div></div>", "Hi\na long text"),
         ("<div><h1>T</h1><section><p>one two three</section><section><p>4</section></div>", "T\none two three\n4"),
+        *(
+            (f"<{tag}><h1>T</h1><div><p>{LEGAL}</div><section><p>a</section><section><p>b", f"T\n{LEGAL}\na\nb")
+            for tag in ("article", "div")
+        ),
         ('<article><p>a <a href="/">b</a></p><div id=x>Cheap <a href="/">Buy</a></div><p>c</p></article>', "a b\nc"),
         ('<article><div>a <a href="/">b</a></div><div>c</div></article>', "a b\nc"),
         ("<main><h1>T</h1><p>a</p><div><h2>2 Responses</h2><p>b</div><div><h2>Responses</h2></div>", "T\na\nResponses"),
