@@ -7,6 +7,7 @@ rejects nothing from a clean group.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import starmap
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,9 +23,10 @@ SYMBOL = r"[#*$%&|<>]"
 REPEAT_WINDOW = 8
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
-MIN_GROUP_DOCUMENTS = 50
+# A group's quartiles are blended with its parent's, whose share halves with every so many documents of the group.
+HALVING_DOCUMENTS = 8
 GROUP = ["lang", "source"]
-# The groups that can lend a document their thresholds, most specific first.
+# A document's group and its parents, which lend it their quartiles.
 LENDERS = (["lang", "source"], ["lang"], [])
 
 
@@ -64,24 +66,20 @@ RULES = (
 )
 
 
-def judge_quality(
-    docs: DataFrame, rules: Sequence[Rule] = RULES, min_group_documents: int = MIN_GROUP_DOCUMENTS
-) -> DataFrame:
+def judge_quality(docs: DataFrame, rules: Sequence[Rule] = RULES, halving: float = HALVING_DOCUMENTS) -> DataFrame:
     """For each row of `docs`: the columns of `measure`, the names of its `failed_rules`, and `kept`.
 
-    A document is kept unless it fails the base rule or lies beyond a threshold; one on a threshold stays.
-    A group with fewer than `min_group_documents` that pass the base rule takes the thresholds of its
-    language, and failing that those of the corpus. A null language or source is a value like any other.
-    Repeated rows each count and are judged alike. Other columns are ignored, and no rows give no rows.
+    A document is kept unless it fails the base rule or lies beyond one of its group's `thresholds`; one on a
+    threshold stays. A null language or source is a value like any other, and a text of any length is measured
+    whole, in one task. Repeated rows each count and are judged alike. Other columns are ignored, and no rows
+    give no rows.
     """
-    return _judged(docs, rules, min_group_documents).drop(*KEY)
+    return _judged(docs, rules, halving).drop(*KEY)
 
 
-def drop_low_quality(
-    docs: DataFrame, rules: Sequence[Rule] = RULES, min_group_documents: int = MIN_GROUP_DOCUMENTS
-) -> DataFrame:
+def drop_low_quality(docs: DataFrame, rules: Sequence[Rule] = RULES, halving: float = HALVING_DOCUMENTS) -> DataFrame:
     """The documents that `judge_quality` keeps, with all their columns."""
-    return without_keys(docs, _judged(docs, rules, min_group_documents).where(~F.col("kept")), _group_text())
+    return without_keys(docs, _judged(docs, rules, halving).where(~F.col("kept")), _group_text())
 
 
 def measure(docs: DataFrame) -> DataFrame:
@@ -108,26 +106,36 @@ def measure(docs: DataFrame) -> DataFrame:
     return counts.withColumn("base_failed", (F.col("n_words") < MIN_WORDS) | too_repetitive)
 
 
-def thresholds(
-    measured: DataFrame, rules: Sequence[Rule] = RULES, min_group_documents: int = MIN_GROUP_DOCUMENTS
-) -> DataFrame:
-    """For each language and source, the `fences` (low, high) of every rule."""
+def thresholds(measured: DataFrame, rules: Sequence[Rule] = RULES, halving: float = HALVING_DOCUMENTS) -> DataFrame:
+    """For each language and source, the `fences` (low, high) of every rule.
+
+    Quartiles come from the documents that pass the base rule. A few of those prove little, so a source's quartiles
+    are blended with its language's, and those with the corpus's. The parent's share is 2^(-documents / halving),
+    so no size of a group is a turning point.
+    """
     ratios = F.posexplode(F.array(*(rule.ratio for rule in rules))).alias("rule", "ratio")
     own = sketch(measured.where(~F.col("base_failed")).select(*GROUP, ratios), [*GROUP, "rule"], F.col("ratio"))
     lenders = F.posexplode(F.array(*map(_group_text, LENDERS))).alias("level", "lender")
     quartiles = quantiles(merge(own.select("*", lenders), ["lender", "rule"]), ["lender", "rule"], [0.25, 0.5, 0.75])
-    large_enough = (F.col("count") >= min_group_documents) | (F.col("level") == len(LENDERS) - 1)
-    offered = lookup(measured.select(*GROUP).distinct().select("*", lenders), quartiles, "lender").where(large_enough)
-    fences = (
-        rule.fences(F.min_by("quantiles", F.when(F.col("rule") == number, F.col("level")))).alias(rule.name)
-        for number, rule in enumerate(rules)
-    )
-    return offered.groupBy(*GROUP).agg(F.struct(*fences).alias("fences"))
+    offered = lookup(measured.select(*GROUP).distinct().select("*", lenders), quartiles, "lender")
+    widest_first = F.sort_array(F.collect_list(F.struct("level", "rule", "count", "quantiles")), asc=False)
+
+    def blend(parents: Column, group: Column) -> Column:
+        share = F.pow(2.0, -group["count"] / halving)
+        blended = F.zip_with(group["quantiles"], parents, lambda mine, theirs: mine + share * (theirs - mine))
+        return F.coalesce(blended, group["quantiles"])
+
+    def fences(number: int, rule: Rule) -> Column:
+        groups = F.filter("groups", lambda group: group["rule"] == number)
+        return F.aggregate(groups, F.lit(None).cast("array<double>"), blend, rule.fences).alias(rule.name)
+
+    per_group = offered.groupBy(*GROUP).agg(widest_first.alias("groups"))
+    return per_group.select(*GROUP, F.struct(*starmap(fences, enumerate(rules))).alias("fences"))
 
 
-def _judged(docs: DataFrame, rules: Sequence[Rule], min_group_documents: int) -> DataFrame:
+def _judged(docs: DataFrame, rules: Sequence[Rule], halving: float) -> DataFrame:
     measured = materialize(measure(docs))
-    per_group = thresholds(measured, rules, min_group_documents).select(_group_text().alias("group"), "fences")
+    per_group = thresholds(measured, rules, halving).select(_group_text().alias("group"), "fences")
     fenced = measured.withColumn("group", _group_text()).join(materialize(per_group), "group", "left")
     broken = [
         F.when(~rule.ratio.between(F.col("fences")[rule.name]["low"], F.col("fences")[rule.name]["high"]), rule.name)

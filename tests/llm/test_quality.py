@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from oddspulse.llm import quantiles
-from oddspulse.llm.quality import drop_low_quality, judge_quality
+from oddspulse.llm.quality import HALVING_DOCUMENTS, RULES, drop_low_quality, judge_quality, measure, thresholds
 from tests.llm.support import documents, prose, split
 from tests.support import assert_same, rows
 
@@ -49,6 +49,53 @@ def test_what_is_normal_in_one_group_is_rejected_in_another(spark):
     assert rows(drop_low_quality(docs).where("doc_id = 999"), "lang", "source") == [(None, "tiny")]
 
 
+def test_sources_of_nearly_one_size_get_nearly_the_same_fences(spark):
+    clean = [(n, prose(n, 60), "en", "news") for n in range(500)]
+    code = [(n, with_symbols(n), "en", f"{size} files") for size in (49, 50) for n in range(size)]
+    docs = documents(spark, [*clean, *code])
+    highs = dict(rows(thresholds(measure(docs)).select("source", "fences.symbols.high")))
+    assert highs["49 files"] == pytest.approx(highs["50 files"], rel=0.01)
+    assert judge_quality(docs).where("NOT kept").isEmpty()
+
+
+def test_verdicts_equal_those_from_exact_quartiles(spark):
+    chance = random.Random(4)
+    sizes = {("en", "a"): 150, ("en", "b"): 12, ("en", None): 2, ("de", "a"): 30, (None, "c"): 1}
+
+    def text(noise: float) -> str:
+        def spoilt(word: str) -> str:
+            return chance.choice([f"{word}#", word.upper(), word * 4]) if chance.random() < noise else word
+
+        lines = [" ".join(map(spoilt, split(prose(chance.getrandbits(32), 7)))) for _ in range(chance.randint(2, 9))]
+        return "\n".join(lines + ["ok"] * chance.choice([0] * 9 + [9]))
+
+    def ratios(text: str) -> np.ndarray:
+        words, letters, symbols, lines, repeated, _ = plain_counts(text)
+        capitals = sum(map(str.isupper, text)) / letters
+        return np.array([letters / words, symbols / words, capitals, lines / len(text.split("\n")), repeated / words])
+
+    groups = [group for group, size in sizes.items() for _ in range(size)]
+    texts = [text(chance.random() ** (1 if lang == "de" else 8)) for lang, _ in groups]
+    passing = {doc: ratios(texts[doc]) for doc in range(len(texts)) if not plain_counts(texts[doc])[-1]}
+
+    def excess(doc: int) -> float:
+        """How far the document's worst ratio lies beyond its fence, in margins."""
+        quartiles = None
+        for depth in range(3):
+            alike = [passing[other] for other in passing if groups[other][:depth] == groups[doc][:depth]]
+            own = np.quantile(alike, [0.25, 0.5, 0.75], axis=0, method="inverted_cdf")
+            quartiles = own + 2 ** (-len(alike) / HALVING_DOCUMENTS) * (quartiles - own) if depth else own
+        margin = 3.5 * np.maximum(2 * np.diff(quartiles, axis=0).min(axis=0), [rule.least_spread for rule in RULES])
+        distance = (passing[doc] - quartiles[1]) / margin
+        return np.where([rule.two_sided for rule in RULES], np.abs(distance), distance).max() - 1
+
+    judged = judge_quality(documents(spark, [(doc, texts[doc], *groups[doc]) for doc in range(len(texts))]))
+    kept = dict(rows(judged, "doc_id", "kept"))
+    clear = {doc: excess(doc) < 0 for doc in passing if abs(excess(doc)) > 0.05}
+    assert {doc: kept[doc] for doc in clear} == clear and not any(kept[doc] for doc in kept.keys() - passing.keys())
+    assert len(clear) > 0.9 * len(passing) and list(clear.values()).count(False) > 10
+
+
 def test_merged_sketches_give_the_quantiles_of_all_values(spark):
     values = spark.range(5_000).selectExpr("id % 7 AS part", "0 AS all", "pow(id, 2) AS v")
     merged = quantiles.merge(quantiles.sketch(values, ["all", "part"], F.col("v")), ["all"])
