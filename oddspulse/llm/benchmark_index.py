@@ -2,8 +2,7 @@
 
 Fingerprints are searched by multi-index hashing (Norouzi et al., 2012). Two fingerprints within `radius`
 bits differ in at most `radius // blocks` bits of some block, so probing each block with that many flips
-returns every item within the radius. A similar window may lie beyond any radius by chance, so items are also
-looked up by their anchors: so many of their rarest shingles that no window can match without one.
+returns every item within the radius. Only those are verified.
 """
 
 from collections import Counter
@@ -27,11 +26,14 @@ IS_WORD_BYTE = np.array([byte > 0x7F or chr(byte).isalnum() for byte in range(25
 
 @dataclass(frozen=True)
 class MatchRule:
-    """When a window counts as an item. At a similarity of 0.8, fingerprints differ in about 10 bits."""
+    """When a window counts as an item.
+
+    At a similarity of 0.8, fingerprints differ in about 10 bits, and in more than 23 about once in 100,000 times.
+    """
 
     shingle_words: int = 5
     min_similarity: float = 0.8
-    radius: int = 17
+    radius: int = 23
     blocks: int = 6
 
     def __post_init__(self):
@@ -97,11 +99,6 @@ class BenchmarkIndex:
         votes = [_running_votes(*self._item(item))[-1] for item in range(len(sizes))]
         self.fingerprints = HammingIndex(from_bits(np.array(votes) > 0), sizes, rule.radius, rule.blocks)
 
-        anchors = [self._anchors(item) for item in range(len(sizes))]
-        owners, anchors = np.repeat(np.arange(len(sizes)), list(map(len, anchors))), np.concatenate(anchors)
-        order = np.argsort(anchors)
-        self.anchors, self.anchored, self.sizes = anchors[order], owners[order], sizes
-
         size_of = np.repeat(sizes, sizes)
         order = np.lexsort((size_of, self.shingles))
         order = order[run_heads(self.shingles[order], size_of[order])]
@@ -114,12 +111,6 @@ class BenchmarkIndex:
         own = slice(self.offsets[item], self.offsets[item + 1])
         return self.shingles[own], self.weights[own]
 
-    def _anchors(self, item: int) -> np.ndarray:
-        """An item's heaviest shingles, up to where the others weigh too little for a match."""
-        shingles, weights = self._item(item)
-        order = np.argsort(weights, kind="stable")
-        return np.unique(shingles[order][np.cumsum(weights[order]) / weights.sum() >= self.min_similarity])
-
     def matches(self, words: Words, hashes: np.ndarray) -> Iterator[tuple]:
         """For each text and item that match, the first best window: (text, item_id, first word, words, similarity)."""
         shingles, best = gram_hashes(hashes, self.shingle_words), {}
@@ -158,26 +149,14 @@ class BenchmarkIndex:
                 yield text, int(sizes[head]), length, low + start, weights[start : start + WINDOWS_AT_ONCE + length - 1]
 
     def _candidates(self, shingles: np.ndarray, known: np.ndarray, size: int, length: int) -> list[tuple[int, int]]:
-        """The pairs of a stretch's window and an item to verify, in order: near in fingerprint, or found by anchor."""
+        """The pairs of a stretch's window and an item whose fingerprints lie within the radius, by window."""
         weights = np.where(known > 0, known, FULL_WEIGHT)
         shared, whole = offsets_of(known), offsets_of(weights)
         at_best = (shared[length:] - shared[:-length]) / (whole[length:] - whole[:-length])
         starts = np.flatnonzero(at_best >= self.min_similarity)
         votes = _running_votes(shingles, weights)
         windows, items = self.fingerprints.within_radius(from_bits(votes[starts + length] > votes[starts]), size)
-        near = zip(starts[windows].tolist(), items.tolist())
-        return sorted({*near, *self._by_anchors(shingles, known, starts, size, length)})
-
-    def _by_anchors(
-        self, shingles: np.ndarray, known: np.ndarray, starts: np.ndarray, size: int, length: int
-    ) -> Iterator[tuple[int, int]]:
-        """For each item with an anchor in a stretch, the windows that hold enough of its weight to match."""
-        items = np.unique(self.anchored[join_sorted(self.anchors, np.unique(shingles))[1]])
-        for item in items[self.sizes[items] == size].tolist():
-            own, weights = self._item(item)
-            shared = offsets_of(np.where(np.isin(shingles, own), known, 0))
-            at_best = (shared[starts + length] - shared[starts]) / weights.sum()
-            yield from ((start, item) for start in starts[at_best >= self.min_similarity].tolist())
+        return list(zip(starts[windows].tolist(), items.tolist()))
 
     def _similarity(self, window: np.ndarray, item: int) -> float:
         """The weighted Jaccard similarity of two bags of shingles. One that the item lacks has full weight."""

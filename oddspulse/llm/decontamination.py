@@ -12,13 +12,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from oddspulse.llm.arrays import gram_hashes, text_chunks
 from oddspulse.llm.benchmark_index import FULL_WEIGHT, BenchmarkIndex, MatchRule, plain_words
 from oddspulse.llm.broadcasts import share
-from oddspulse.llm.corpus import KEY, document_key, keyed_texts, valid_text, without_keys
+from oddspulse.llm.corpus import KEY, document_key, keyed_texts, valid_text, without_keys, words_of
+from oddspulse.llm.expressions import let
 from oddspulse.operators.joins import lookup
 from oddspulse.sources.scratch import materialize, staged
 
@@ -37,7 +38,8 @@ def benchmark_matches(
     whole of a shorter text; the first wins among equals. A shingle weighs less the more items have it, so
     an instruction that they all share matches none of them. An item shorter than a shingle has to occur
     whole. Null and wordless texts and items match nothing. Repeated items count once, and repeated
-    documents each get their rows. Other columns are ignored.
+    documents each get their rows. A text of any length is scanned whole, in one task. Other columns are ignored,
+    and no documents or no items give no rows.
     """
     items, found = benchmark.select(F.col("item_id").cast("bigint"), valid_text()), []
     with staged(_weighted_shingles(items, rule.shingle_words)) as shingles:
@@ -60,9 +62,34 @@ def contamination_report(docs: DataFrame, benchmark: DataFrame, rule: MatchRule
     return report.select("doc_id", (F.col("similarity") > 0).alias("contaminated"), "similarity", "matched_items")
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rule: MatchRule = MatchRule()) -> DataFrame:
-    """The documents that have no row in `benchmark_matches`, with all their columns."""
-    return without_keys(docs, benchmark_matches(docs, benchmark, rule))
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, rule: MatchRule = MatchRule(), uncut: DataFrame | None = None
+) -> DataFrame:
+    """The documents that have no row in `benchmark_matches`, with all their columns.
+
+    Cutting passages out of a text can leave too little of an item to match, and still enough to leak. So if the
+    `uncut` documents are given, a document also goes if its words are what remains of a matching one with its id.
+    A document without an id is judged on its own text alone.
+    """
+    unwanted = benchmark_matches(docs, benchmark, rule).select(KEY)
+    if uncut is not None:
+        leaking = keyed_texts(uncut).join(benchmark_matches(uncut, benchmark, rule).select(KEY), KEY, "semi")
+        unwanted = materialize(unwanted.union(_cut_from(docs, materialize(leaking.distinct()))))
+    return without_keys(docs, unwanted)
+
+
+def _cut_from(docs: DataFrame, originals: DataFrame) -> DataFrame:
+    """The keys of the documents whose words all stand, in their order, in an original with their id."""
+
+    def stand_in_original(words: Column) -> Column:
+        def advance(matched: Column, word: Column) -> Column:
+            return matched + F.get(words, matched).eqNullSafe(word).cast("int")
+
+        return F.aggregate(words_of(F.col("original")), F.lit(0), advance) == F.size(words)
+
+    suspects = keyed_texts(docs).join(originals.select("doc_id"), "doc_id", "semi")
+    pairs = suspects.join(originals.select("doc_id", F.col("text").alias("original")), "doc_id")
+    return pairs.where(let(words_of(F.col("text")), stand_in_original)).select(KEY)
 
 
 def _weighted_shingles(items: DataFrame, shingle_words: int) -> DataFrame:

@@ -2,11 +2,14 @@
 
 import random
 from collections import Counter
+from math import log1p
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from oddspulse.llm.benchmark_index import HammingIndex
+from oddspulse.llm.arrays import gram_hashes
+from oddspulse.llm.benchmark_index import FULL_WEIGHT, BenchmarkIndex, HammingIndex, MatchRule, plain_words
 from oddspulse.llm.corpus import TABLES
 from oddspulse.llm.decontamination import benchmark_matches, contamination_report, drop_contaminated
 from tests.llm.support import documents, prose, split, table
@@ -67,6 +70,54 @@ def test_every_item_right_at_the_least_similarity_is_found(spark):
     assert len(found) == len(texts) and found == expected
 
 
+def test_nothing_is_found_unless_the_hamming_index_returns_it(monkeypatch):
+    words = plain_words(pa.array([prose(1, 30)]))
+    hashed = gram_hashes(words.hashes(), 5).view(np.int64)
+    item = pa.table({"shingle": hashed, **dict.fromkeys(("item", "item_id", "weight"), [FULL_WEIGHT] * len(hashed))})
+    index = BenchmarkIndex(item, 5, MatchRule())
+    assert len(list(index.matches(words, words.hashes()))) == 1
+    monkeypatch.setattr(HammingIndex, "within_radius", lambda *_: (np.zeros(0, int), np.zeros(0, int)))
+    assert not list(index.matches(words, words.hashes()))
+
+
+def test_items_that_share_their_openings_are_found_with_their_weighted_similarity(spark):
+    chance = random.Random(2)
+    items = {n: f"{prose(-1 - n % 3, 10 + 8 * (n % 3))} {prose(50 + n, 35)}" for n in range(18)}
+    holders = Counter(shingle for item in items.values() for shingle in shingles(split(item)))
+    rarity = {shingle: log1p(len(items) / count) / log1p(len(items)) for shingle, count in holders.items()}
+
+    def similarity(text: str, item: str) -> float:
+        words, size, wanted = split(text), len(split(item)), shingles(split(item))
+
+        def weight(bag: Counter) -> int:
+            return sum(n * (round(FULL_WEIGHT * rarity[s]) if s in wanted else FULL_WEIGHT) for s, n in bag.items())
+
+        windows = (shingles(words[start : start + size]) for start in range(max(len(words) - size, 0) + 1))
+        return max(weight(window & wanted) / weight(window | wanted) for window in windows)
+
+    def leaking(doc: int) -> str:
+        words = split(items[doc % 18])
+        at = chance.randrange(len(words))
+        words[at : at + 1] = chance.choice([[], ["other"], ["two", "more"]])
+        return " ".join(["so", *words, "then"])
+
+    texts = {doc: leaking(doc) for doc in range(400)}
+    scored = {(doc, item): similarity(texts[doc], items[item]) for doc in texts for item in items}
+    expected = {pair: value for pair, value in scored.items() if value >= 0.8}
+    matches = benchmark_matches(documents(spark, texts.items()), table(spark, TABLES["benchmark"], items.items()))
+    found = {(doc, item): value for doc, item, value in rows(matches, "doc_id", "item_id", "similarity")}
+    assert found == pytest.approx(expected) and 100 < len(expected) < 350
+
+
+def test_a_text_that_was_cut_out_of_a_matching_one_goes_too(spark):
+    item, own = split(prose(1, 60)), prose(2, 30)
+    uncut = documents(spark, [(doc, " ".join([own, *item])) for doc in (1, 2, None)])
+    remains = " ".join([own, *item[25:]])
+    docs = documents(spark, [(1, remains), (2, prose(3, 30)), (3, remains), (None, remains), (4, " ".join(item))])
+    kept = drop_contaminated(docs, table(spark, TABLES["benchmark"], [(0, " ".join(item))]), uncut=uncut)
+    assert_same(rows(kept, "doc_id"), [(2,), (3,), (None,)])
+
+
 def test_case_and_punctuation_hide_nothing_and_a_shared_instruction_proves_nothing(spark):
     instruction = prose(1, 60)
     items = [(n, f"{instruction} {prose(10 + n, 4)}") for n in range(30)]
