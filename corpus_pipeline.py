@@ -35,8 +35,9 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def remove_benchmark_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that contain an item of the folder's benchmark."""
-    return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
+    """Drop the documents that contain an item of the folder's benchmark, or did before their passages were cut."""
+    benchmark, uncut = (read_corpus_table(spark, sf_dir, name) for name in ("benchmark", "documents"))
+    return drop_contaminated(docs, benchmark, uncut=uncut)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
