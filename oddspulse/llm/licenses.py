@@ -1,9 +1,9 @@
 """Licence scanning with a positional index of rare words.
 
 A first pass counts in how many documents each licence word occurs. For every template, the index posts the
-two highest-IDF words of its rarest key phrase with their positions. Each indexed word in a document votes for
-the position at which its template would start, and where both agree, all key phrases are verified. As those
-are mandatory, the index misses nothing. It is part of the plan, so the scan shuffles nothing.
+two highest-IDF words of its rarest key phrase with their positions. Wherever a document has the rarer one, the
+other has to stand at the same distance from it as in the template, and only then are all key phrases verified. As
+those are mandatory, the index misses nothing. It is part of the plan, so the scan shuffles nothing.
 """
 
 import json
@@ -11,20 +11,20 @@ from collections import defaultdict
 from collections.abc import Sequence
 from itertools import starmap
 from math import log1p
-from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from oddspulse.functions.evaluation import computed_once
-from oddspulse.llm.corpus import text_or_empty, words_of
+from oddspulse.llm.corpus import lower_ascii, text_or_empty, words_of
 from oddspulse.llm.expressions import let, positions, total
 from oddspulse.llm.license_templates import LICENSE_WORD, MENTIONS, NOTICES, Template
 
-POSTINGS = "map<string, array<struct<template: int, position: int>>>"
+# `reach` is how far from its place the posted phrase may stand.
+POSTINGS = "map<string, array<struct<template: int, position: int, reach: int, partner: string, distance: int>>>"
 TEMPLATES = """array<struct<
     label: string, slack: int, length: int,
-    phrases: array<struct<position: int, length: int, words: string>>,
+    phrases: array<struct<position: int, reach: int, words: array<string>, not_before: array<string>>>,
     shares: array<struct<word: string, share: double>>
 >>"""
 
@@ -37,11 +37,11 @@ def scan_licenses(docs: DataFrame, notices: Sequence[Template] = NOTICES) -> Dat
     and joined by commas. `notices` lists each as (label, first_word, score), where the score is the
     IDF-weighted share of its wording that is present. `score` is the best of these, or 0.
 
-    A null text is empty. Each row is scanned on its own, whatever its id and however often it is repeated.
-    Other columns are ignored, and no rows give no rows.
+    A null text is empty, and one of any length is scanned whole, in one task. Each row is scanned on its own,
+    whatever its id and however often it is repeated. Other columns are ignored, and no rows give no rows.
     """
     templates = [*MENTIONS, *notices]
-    words = words_of(F.translate(text_or_empty(), ascii_uppercase, ascii_lowercase), LICENSE_WORD)
+    words = words_of(lower_ascii(text_or_empty()), LICENSE_WORD)
     idf = _inverse_frequencies(docs.select(words.alias("words")), templates)
 
     def scan(words: Column) -> Column:
@@ -77,16 +77,18 @@ def _inverse_frequencies(docs: DataFrame, templates: Sequence[Template]) -> dict
 
 
 def _postings(templates: Sequence[Template], idf: dict[str, float]) -> dict[str, list[dict]]:
-    """Two postings for each template. A key phrase of one word gives that word twice."""
+    """Each template under its rarest word, with the second rarest as `partner`. A lone word is its own partner."""
 
     def rarest_two(start: int, phrase: list[str]) -> list[tuple[int, str]]:
         return (sorted(enumerate(phrase, start), key=lambda placed: -idf[placed[1]]) * 2)[:2]
 
     postings = defaultdict(list)
     for number, template in enumerate(templates):
-        pairs = starmap(rarest_two, template.key_phrases)
-        for position, word in max(pairs, key=lambda pair: sum(idf[word] for _, word in set(pair))):
-            postings[word].append({"template": number, "position": position})
+        pairs = list(starmap(rarest_two, template.key_phrases))
+        rarest = max(pairs, key=lambda pair: sum(idf[word] for _, word in set(pair)))
+        (position, word), (other_position, partner) = rarest
+        placed = {"template": number, "position": position, "reach": 0 if rarest is pairs[0] else template.slack}
+        postings[word].append(placed | {"partner": partner, "distance": other_position - position})
     return postings
 
 
@@ -94,63 +96,73 @@ def _described(templates: Sequence[Template], idf: dict[str, float]) -> Column:
     def describe(template: Template) -> dict:
         distinct = sorted(set(template.words))
         weight = sum(idf[word] for word in distinct)
-        return {
-            "label": template.label,
-            "slack": template.slack,
-            "length": len(template.words),
-            "phrases": [
-                {"position": start, "length": len(phrase), "words": f" {' '.join(phrase)} "}
-                for start, phrase in template.key_phrases
-            ],
-            "shares": [{"word": word, "share": idf[word] / weight} for word in distinct],
-        }
+        phrases = [
+            {"position": start, "reach": template.slack, "words": phrase, "not_before": []}
+            for start, phrase in template.key_phrases
+        ]
+        phrases[0]["reach"], phrases[-1]["not_before"] = 0, template.not_before
+        shares = [{"word": word, "share": idf[word] / weight} for word in distinct]
+        sizes = {"slack": template.slack, "length": template.length}
+        return {"label": template.label, **sizes, "phrases": phrases, "shares": shares}
 
     return F.from_json(F.lit(json.dumps([*map(describe, templates)])), TEMPLATES)
 
 
+def _around(centre: Column, reach: Column) -> Column:
+    return F.sequence(centre - reach, centre + reach)
+
+
 def _candidates(words: Column, postings: dict[str, list[dict]]) -> Column:
-    """The distinct (origin, template) on which both postings of the template agree."""
+    """The distinct (origin, template) at which a template can start, given where both its posted words stand."""
     index = F.from_json(F.lit(json.dumps(postings)), POSTINGS)
 
-    def votes_of(at: Column) -> Column:
-        def vote(posting: Column) -> Column:
-            return F.struct((at - posting["position"]).alias("origin"), posting["template"].alias("template"))
+    def intersected(at: Column) -> Column:
+        def origins(posting: Column) -> Column:
+            starts = _around(at - posting["position"], posting["reach"])
+            return F.transform(starts, lambda start: F.struct(start.alias("origin"), posting["template"].alias("id")))
 
-        return F.transform(index[words[at]], vote)
-
-    def seconded(votes: Column) -> Column:
-        return F.filter(votes, lambda vote, index: vote == F.get(votes, index - 1))
+        agreeing = F.filter(index[words[at]], lambda own: F.get(words, at + own["distance"]) == own["partner"])
+        return F.flatten(F.transform(agreeing, origins))
 
     indexed = F.filter(positions(words), lambda at: words[at].isin(*postings))
-    return F.array_distinct(let(F.sort_array(F.flatten(F.transform(indexed, votes_of))), seconded))
+    return let(F.sort_array(F.flatten(F.transform(indexed, intersected))), _without_repeats)
+
+
+def _without_repeats(ordered: Column) -> Column:
+    return F.filter(ordered, lambda item, index: ~item.eqNullSafe(F.get(ordered, index - 1)))
 
 
 def _verified(words: Column, candidates: Column, templates: Column) -> Column:
     """The candidates that have all their key phrases, as (template, label, first_word, score)."""
 
+    def word_at(position: Column) -> Column:
+        return F.coalesce(F.get(words, position), F.lit(""))
+
+    def starts_at(phrase: Column, at: Column) -> Column:
+        spelt = F.forall(positions(phrase["words"]), lambda step: word_at(at + step) == phrase["words"][step])
+        goes_on = F.array_contains(phrase["not_before"], word_at(at + F.size(phrase["words"])))
+        return (word_at(at) == phrase["words"][0]) & spelt & ~goes_on
+
     def match(candidate: Column, template: Column) -> Column:
-        def around(position: Column, length: Column) -> Column:
-            first = F.greatest(candidate["origin"] + position - template["slack"], F.lit(0))
-            end = candidate["origin"] + position + length + template["slack"]
-            return F.slice(words, first + 1, F.greatest(end - first, F.lit(0)))
+        origin = candidate["origin"]
 
         def stands(phrase: Column) -> Column:
-            nearby = F.concat_ws(" ", F.lit(""), around(phrase["position"], phrase["length"]), F.lit(""))
-            return F.contains(nearby, phrase["words"])
+            return F.exists(_around(origin + phrase["position"], phrase["reach"]), lambda at: starts_at(phrase, at))
 
         def share_in(region: Column) -> Column:
             present = F.filter(template["shares"], lambda own: F.array_contains(region, own["word"]))
             return total(present["share"], "double")
 
+        covered = F.sequence(origin - template["slack"], origin + template["length"] + template["slack"] - 1)
         found = F.struct(
-            candidate["template"].alias("template"),
+            candidate["id"].alias("template"),
             template["label"].alias("label"),
-            F.greatest(candidate["origin"], F.lit(0)).cast("bigint").alias("first_word"),
-            F.round(let(around(F.lit(0), template["length"]), share_in), 6).alias("score"),
+            F.greatest(origin, F.lit(0)).cast("bigint").alias("first_word"),
+            F.round(let(F.transform(covered, word_at), share_in), 6).alias("score"),
         )
         return F.when(F.forall(template["phrases"], stands), found)
 
     def checked(candidate: Column) -> Column:
-        return let(templates[candidate["template"]], lambda template: match(candidate, template))
+        return let(templates[candidate["id"]], lambda template: match(candidate, template))
 
     return F.array_compact(F.transform(candidates, checked))

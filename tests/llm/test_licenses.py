@@ -2,8 +2,10 @@
 
 import random
 import re
+from collections import Counter
+from math import log1p
 
-from oddspulse.llm.license_templates import MENTIONS, NOTICES
+from oddspulse.llm.license_templates import MENTIONS, NOTICES, Template, license_words
 from oddspulse.llm.licenses import scan_licenses
 from tests.llm.support import documents, prose
 from tests.support import assert_same, rows
@@ -45,3 +47,70 @@ def test_key_phrases_are_mandatory_and_must_stand_near_their_place(spark):
     found = {doc: rest for doc, *rest in rows(scanned, "doc_id", "labels", "score")}
     assert [found[doc][0] for doc in texts] == ["mit", "", "", "all-rights-reserved,gpl,lgpl", ""]
     assert 0.8 < found[1][1] < 1 and found[2][1] == 0
+
+
+LABELLED = {
+    "// SPDX-License-Identifier: AGPL-3.0-only": "agpl-3.0,agpl-3.0-only",
+    "# SPDX-License-Identifier: LGPL-2.1-or-later": "lgpl-2.1,lgpl-2.1-or-later",
+    "SPDX-License-Identifier: MPL-2.0": "mpl-2.0",
+    "SPDX-License-Identifier: MIT OR GPL-3.0": "gpl-3.0,mit",
+    "SPDX-License-Identifier: MIT-0": "mit-0",
+    "SPDX-License-Identifier: (Zlib AND ISC) OR Apache-2.0 WITH LLVM-exception": "apache-2.0,isc,llvm-exception,zlib",
+    "SPDX-License-Identifier: CC-BY-SA-4.0": "cc-by-sa,cc-by-sa-4.0",
+    "Harvard or MIT? SPDX-License-Identifier: Unlicense": "unlicense",
+    "Licensed under a Creative Commons Attribution 3.0 Unported License": "cc-by,cc-by-3.0",
+    "Creative Commons Attribution-NonCommercial-NoDerivs 2.5": "cc-by-nc-nd,cc-by-nc-nd-2.5",
+    "Photo: CC BY-NC-ND": "cc-by-nc-nd",
+    "I will cc by mail": "",
+    "GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of it": (
+        "gpl,lgpl,lgpl-2.1"
+    ),
+}
+
+
+def test_tags_expressions_and_variants_get_their_full_labels(spark):
+    scanned = scan_licenses(documents(spark, enumerate(LABELLED)))
+    assert_same(rows(scanned, "doc_id", "labels"), list(enumerate(LABELLED.values())))
+
+
+def plain_scan(texts: list[str]) -> list[tuple]:
+    """The labels and the score of each text, from trying every template at every position."""
+    documents_with = Counter(word for text in texts for word in set(license_words(text)))
+
+    def weight(words: set[str]) -> float:
+        return sum(log1p((len(texts) + 1) / (documents_with[word] + 1)) for word in words)
+
+    def scores(template: Template, words: list[str]) -> list[float]:
+        phrases, slack, length = template.key_phrases, template.slack, template.length
+
+        def stands(number: int, at: int) -> bool:
+            end, banned = at + len(phrases[number][1]), template.not_before if number == len(phrases) - 1 else ()
+            return at >= 0 and words[at:end] == phrases[number][1] and not set(words[end : end + 1]) & set(banned)
+
+        def fits(origin: int) -> bool:
+            steps = [[0], *[range(-slack, slack + 1)] * len(phrases)]
+            return all(any(stands(n, origin + phrases[n][0] + step) for step in steps[n]) for n in range(len(phrases)))
+
+        origins = filter(fits, range(-length, len(words)))
+        regions = (set(words[max(origin - slack, 0) : origin + length + slack]) for origin in origins)
+        return [weight(region & set(template.words)) / weight(set(template.words)) for region in regions]
+
+    results = []
+    for doc, words in enumerate(map(license_words, texts)):
+        found = {template: scores(template, words) for template in (*MENTIONS, *NOTICES)}
+        labels = ",".join(sorted({template.label for template in found if found[template]}))
+        results.append((doc, labels, max((score for notice in NOTICES for score in found[notice]), default=0.0)))
+    return results
+
+
+def test_labels_and_scores_equal_those_of_trying_every_template_everywhere(spark):
+    chance, wordings = random.Random(2), [*LABELLED, *(notice.wording for notice in (*NOTICES[:25], *NOTICES[::9]))]
+
+    def garbled(text: str) -> str:
+        return " ".join(chance.choices([word, "", f"{word} {prose(1, 3)}"], [18, 1, 1])[0] for word in text.split())
+
+    texts = [garbled(" ".join(chance.sample(wordings, 3))) for _ in range(80)]
+    texts += [garbled(notice.wording) for notice in NOTICES[:25] * 2] + ["SPDX-License-Identifier: none"] * 40
+    scanned, expected = scan_licenses(documents(spark, enumerate(texts))), plain_scan(texts)
+    assert_same(rows(scanned, "doc_id", "labels", "score"), expected, tolerance=1e-6)
+    assert sum(0 < score < 0.99 for _, _, score in expected) > 5
