@@ -31,6 +31,7 @@ MIN_WORDS = 20
 SHARD_WORDS = 25_000
 BROADCAST_SHARDS = 8
 PASSAGES_PER_TASK = 5_000
+COPIES_PER_TASK = 8
 # A document's passages stay in one shard over so many words, so that a copy of it needs few automata.
 BLOCK_WORDS = 4_096
 SPANS = "rank bigint, digest bigint, first bigint, end bigint"
@@ -45,7 +46,8 @@ def cut_repeats(docs: DataFrame, min_words: int = MIN_WORDS, **sizes: int) -> Da
     and the white space between kept words stays as it is.
 
     Null, empty and short texts stay unchanged. A null id comes last, and a hash orders different texts
-    with one id. Repeated rows are one document and get equal results. Other columns are ignored.
+    with one id. Repeated rows are one document and get equal results. A text of any length is handled whole, by
+    a task with some tens of times its size in memory. Other columns are ignored, and no rows give no rows.
     `sizes` are those of `repeated_spans`.
     """
     return _with_cuts(docs.select("doc_id", "text"), min_words, sizes).select("row.doc_id", "cut.*")
@@ -137,11 +139,14 @@ def _match_at_shards(streamed: DataFrame, reference: DataFrame, copies: DataFram
     def match(passages: pa.Table, shard: pa.Table) -> pa.Table:
         return _spans(passages, {shard["shard"][0].as_py(): SuffixAutomaton(dict(_by_place(shard)))}, min_words)
 
+    # Each copy is an automaton to build, which costs far more than its bytes suggest.
+    tasks = max(task_count(copies.sparkSession), (copies.agg(F.sum("copies")).first()[0] or 0) // COPIES_PER_TASK)
+
     def grouped(rows: DataFrame, copy: Column) -> GroupedData:
         # The two sides share their origin, so each needs columns of its own.
         columns = (F.col(name).alias(name) for name in ["shard", *PLACE, "text"])
         dealt = rows.join(copies, "shard").select(*columns, copy)
-        return dealt.repartition(task_count(rows.sparkSession), "shard", "copy").groupBy("shard", "copy")
+        return dealt.repartition(tasks, "shard", "copy").groupBy("shard", "copy")
 
     one_copy = F.pmod(F.xxhash64(*PLACE), "copies").alias("copy")
     every_copy = F.explode(F.sequence(F.lit(0), F.col("copies") - 1)).alias("copy")
