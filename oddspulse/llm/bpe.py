@@ -51,7 +51,8 @@ def encode_texts(
 
     No begin or end token is added. Null and empty texts have no ids, and bytes that are not UTF-8 count
     as U+FFFD. Every row gets its own text's ids, whatever its id and however often it is repeated. Other
-    columns are ignored. `broadcast_words` changes only the plan.
+    columns are ignored, and no rows give no rows. A text of any length is handled whole, by a task with
+    some tens of times its size in memory. `broadcast_words` changes only the plan.
     """
     spark = docs.sparkSession
     schema = ", ".join(["doc_id bigint", *(f"{form} {FORMS[form]}" for form in forms)])

@@ -37,7 +37,9 @@ def near_duplicate_groups(
     shingle. Null and blank texts have fingerprint zero and link like any other. component_id is the
     least doc_id that a chain of fingerprints at most `max_distance` bits apart reaches; it is null
     only if all of the group's ids are. is_first marks that document. Among different texts with that
-    same id a hash of the text decides, and repeated rows get equal results. Other columns are ignored.
+    same id a hash of the text decides, and repeated rows get equal results. Other columns are ignored,
+    and no rows give no rows. A text of any length is handled whole, by a task with some tens of times
+    its size in memory.
     """
     return _grouped(docs, shingle_words, max_distance).select(
         "doc_id",

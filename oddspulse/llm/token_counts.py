@@ -21,7 +21,8 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, limit: int = CONTEXT_TOKE
 
     The counts are those of the file's own library for the whole text, without begin or end tokens.
     Null and empty texts have none, and bytes that are not UTF-8 count as U+FFFD. Each row is counted on
-    its own, whatever its id and however often it is repeated. Other columns are ignored.
+    its own, whatever its id and however often it is repeated. Other columns are ignored, and no rows give
+    no rows. A text of any length is handled whole, by a task with some tens of times its size in memory.
     """
     shared = share(docs.sparkSession, load_vocabulary(tokenizer_file))
 

@@ -1,6 +1,8 @@
 """The lookup table is even and stable, and rows follow it."""
 
+import hashlib
 from collections import Counter
+from itertools import cycle
 
 import pytest
 import xxhash
@@ -10,6 +12,23 @@ from tests.llm.support import documents
 from tests.support import assert_same, rows
 
 
+def plain_table(shards: list[str], slots: int) -> list[str]:
+    """Write out each shard's whole order of preference, and let them claim the first free slot in turns."""
+    preferences, owners = {}, {}
+    for name in shards:
+        first, stride = divmod(int(hashlib.sha256(name.encode()).hexdigest(), 16), 2**128)
+        preferences[name] = [(first + step * (stride % (slots - 1) + 1)) % slots for step in range(slots)]
+        assert sorted(preferences[name]) == list(range(slots))
+    for _, name in zip(range(slots), cycle(sorted(shards))):
+        owners[next(slot for slot in preferences[name] if slot not in owners)] = name
+    return [owners[slot] for slot in range(slots)]
+
+
+@pytest.mark.parametrize(("count", "slots"), [(1, 2), (7, 7), (5, 101), (40, 1_009)])
+def test_the_table_equals_one_that_is_filled_from_written_out_preferences(count, slots):
+    assert fill_table(numbered_shards(count), slots) == plain_table(numbered_shards(count), slots)
+
+
 def test_shares_are_even_to_one_slot_whatever_the_order():
     shards = numbered_shards(100)
     owners = fill_table(shards)
@@ -38,7 +57,7 @@ def test_a_row_goes_to_the_owner_of_its_slot(spark):
         hashed = xxhash.xxh64_digest(doc_id.to_bytes(8, "little", signed=True), 42)
         return int.from_bytes(hashed, signed=True) % 101
 
-    ids, owners = [*range(-20, 20), 3, 3], fill_table("abc", 101)
+    ids, owners = [*range(-20, 20), 3, 3], plain_table(["a", "b", "c"], 101)
     placed = assign_shards(documents(spark, zip(ids)), "abc", slots=101)
     assert_same(rows(placed, "doc_id", "slot", "shard"), [(id_, slot(id_), owners[slot(id_)]) for id_ in ids])
 

@@ -21,7 +21,10 @@ from oddspulse.llm.simhash import near_duplicate_groups
 from oddspulse.llm.substrings import cut_repeats
 from oddspulse.llm.token_counts import count_tokens
 from oddspulse.llm.vocabularies import tokenizer_path
-from tests.llm.support import documents, prose, table
+from tests.llm.support import documents, prose, split, table
+from tests.llm.test_quality import plain_counts
+from tests.llm.test_simhash import plain_fingerprint
+from tests.llm.test_tokenizing import library
 from tests.support import assert_same, rows
 
 CLASHING = """rank digest row cut spans runs words lines first group fences fingerprint slot shard kept n_words
@@ -58,7 +61,19 @@ OPERATORS = {
     "token counts": (lambda docs: count_tokens(docs, tokenizer_path(PIECE_TOKENIZER)), 8),
     "bpe": (lambda docs: encode_texts(docs, tokenizer_path(BYTE_TOKENIZER)), 8),
 }
-ROWS_AFTER_STAGE = dict(zip(dict(corpus_pipeline.STAGES), [5, 5, 8, 8, 8], strict=True))
+# Some columns of an operator's result, and their values for a row with a given text. A null text is given as empty.
+VALUES = {
+    "simhash": (["fingerprint"], lambda text: [f"{plain_fingerprint(text):016x}"]),
+    "quality": (["n_words", "word_chars", "kept"], lambda text: [*plain_counts(text)[:2], bool(split(text))]),
+    "substrings": (["n_removed"], lambda text: [0]),
+    "html": (["text"], lambda text: [text.strip()]),
+    "decontamination": (["similarity"], lambda text: [float(bool(split(text)))]),
+    "licenses": (["n_words", "labels"], lambda text: [len(split(text)), ""]),
+    "token counts": (["n_bytes", "n_tokens"], lambda text: [len(text.encode()), len(library(PIECE_TOKENIZER)(text))]),
+    "bpe": (["ids"], lambda text: [library(BYTE_TOKENIZER)(text)]),
+}
+# The rows of `UNUSUAL` that each stage keeps.
+ROWS_AFTER_STAGE = dict(zip(dict(corpus_pipeline.STAGES), [[3, 4, 5, 6, 7], [1, 3, 5, 6, 7], *[range(8)] * 3]))
 
 
 def with_clashes(docs: DataFrame) -> DataFrame:
@@ -85,17 +100,38 @@ def test_operator(results, name):
     assert unusual.column_names == empty.column_names == list(dict.fromkeys(empty.column_names))
 
 
+@pytest.mark.parametrize("name", VALUES)
+def test_values(results, name):
+    columns, values = VALUES[name]
+    expected = [(doc, *values(text or "")) for doc, text, *_ in UNUSUAL]
+    result = results[name][0].result()
+    assert_same(rows(result, result.column_names[0], *columns), expected)
+
+
+def test_placed_rows_and_formatted_turns_keep_their_texts(results):
+    assert_same(rows(results["sharding"][0].result(), "doc_id", "text"), [row[:2] for row in UNUSUAL])
+    formatted = dict(rows(results["chat"][0].result(), "conv_id", "formatted"))
+    for doc, text, role, *_ in UNUSUAL:
+        turn = f"<|im_start|>{role or ''}<|im_sep|>{text or ''}<|im_end|>"
+        assert formatted[doc].count(turn) == [row[:2] for row in UNUSUAL].count((doc, text))
+
+
 @pytest.mark.parametrize("name", ROWS_AFTER_STAGE)
 def test_stage(results, name):
     unusual, empty = (started.result() for started in results[name])
-    assert (len(unusual), len(empty)) == (ROWS_AFTER_STAGE[name], 0)
-    if name != corpus_pipeline.STAGES[-1][0]:
+    kept = [UNUSUAL[place][:2] for place in ROWS_AFTER_STAGE[name]]
+    assert len(empty) == 0
+    if name == corpus_pipeline.STAGES[-1][0]:
+        expected = [(doc, text or "", library(BYTE_TOKENIZER)(text or "")) for doc, text in kept]
+        assert_same(rows(unusual, "doc_id", "text", "token_ids"), expected)
+    else:
+        assert_same(rows(unusual, "doc_id", "text"), kept)
         assert unusual.column_names == ["doc_id", "text", "lang", "source", "n_chars", *CLASHING]
         assert set(rows(unusual, *CLASHING)) == {("own",) * len(CLASHING)}
 
 
 def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
-    passage, item = prose(1, 60), prose(2, 15)
+    passage, item, long_item = prose(1, 60), prose(2, 15), prose(3, 60)
     texts = {
         1: f"{prose(11, 50)}\n{passage}",
         2: "too short",
@@ -104,9 +140,11 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
         5: f"{prose(15, 90)}\n{passage}",
         6: f"{prose(16, 50)} {item}",
         7: prose(17, 50),
+        8: f"{prose(18, 50)} {' '.join(long_item.split()[:25])}",
+        9: f"{prose(19, 50)} {long_item}",
     }
     documents(spark, texts.items()).write.parquet(str(tmp_path / "documents.parquet"))
-    table(spark, TABLES["benchmark"], [(0, item)]).write.parquet(str(tmp_path / "benchmark.parquet"))
+    table(spark, TABLES["benchmark"], [(0, item), (1, long_item)]).write.parquet(str(tmp_path / "benchmark.parquet"))
     result = corpus_pipeline.run(spark, str(tmp_path))
-    assert_same(rows(result, "doc_id", "text"), [(1, texts[1]), (5, prose(15, 90)), (7, texts[7])])
+    assert_same(rows(result, "doc_id", "text"), [(1, texts[1]), (5, prose(15, 90)), (7, texts[7]), (8, texts[8])])
     assert all(len(ids) == count > 50 for ids, count in rows(result, "token_ids", "n_tokens"))
