@@ -27,6 +27,8 @@ from oddspulse.sources.scratch import materialize, materialize_observed, staged
 LETTER = "[A-Za-zÀ-ÿ]"
 # A task indexes the words of one cell up to about so many letters, and asks a few times as many.
 CELL_LETTERS = 500_000
+# Cells are smaller, down to this size, where that is needed to give every task one.
+SMALLEST_CELL = 2_000
 QUERIES_PER_MEMBER = 3
 SAMPLE_WORDS_PER_CELL = 100
 # The most letters on which the upper levels are fitted, and so a bound on what is collected and broadcast.
@@ -77,7 +79,8 @@ def group_spellings(
     """
     counted = occurrences.groupBy(valid_text("word")).agg(F.count("*").alias("n"))
     admitted = counted.where((F.length("word") >= rule.min_length) & (F.col("n") >= rule.min_count))
-    words, seen = materialize_observed(admitted, most=F.max("n"))
+    words, seen = materialize_observed(admitted, most=F.max("n"), letters=F.sum(F.length("word")))
+    cell_letters = min(cell_letters, max((seen.letters or 0) // task_count(words.sparkSession), SMALLEST_CELL))
     strongest = F.min(F.struct((-F.col("best_n")).alias("rarity"), "best")).alias("strongest")
     near = _neighbours(words, cell_letters).groupBy("word").agg(F.sum("n_near").alias("n_near"), strongest)
     has_form = -F.col("strongest.rarity") >= rule.ratio * F.col("n")
