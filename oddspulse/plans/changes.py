@@ -9,7 +9,7 @@ Whatever is derived from ticks can follow that instead of reading them again. Ti
 one pointer and change in one step, so every change is in the feed exactly once, wherever a job stops.
 """
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from datetime import UTC, date, datetime
 from functools import partial
@@ -78,18 +78,22 @@ def changes_since(ticks: Revision, position: int) -> DataFrame | None:
     return feed.read_range(from_micros(position + 1), from_micros(feed_position(ticks) + 1))
 
 
-def upsert_ticks(table: Table, incoming: DataFrame, footprint: Footprint | None = None) -> int:
+def upsert_ticks(table: Table, incoming: DataFrame, footprint: Footprint | None = None, *first: Callable) -> int:
     """Merge tick rows that have an `arrival` into the table, and return their number. The last arrival wins.
 
     Only the dates and buckets of their `footprint` are read, and only the files that hold a tick whose values
-    change are rewritten. A merge that is repeated writes nothing.
+    change are rewritten. A merge that is repeated writes nothing. The `first` jobs run beside it and have to succeed
+    before it is published. They are repeated with it if it has to start again.
     """
+
+    def merge(ticks: Revision) -> None:
+        run_together(table.spark, partial(_merge, ticks, incoming, footprint), *first)
+
     with scratch_scope():
         if footprint is None:
             incoming, seen = materialize_observed(incoming, all=Footprint.aggregate(table.spec.time, F.lit(True)))
             footprint = Footprint.of(seen.all)
-        if footprint.row_count:
-            table.revise(partial(_merge, incoming=incoming, footprint=footprint))
+        table.revise(merge)
     return footprint.row_count
 
 
@@ -135,6 +139,8 @@ def purge_ticks(table: Table, markets: DataFrame, slots: Collection[int]) -> Pur
 
 
 def _merge(ticks: Revision, incoming: DataFrame, footprint: Footprint) -> None:
+    if not footprint.row_count:
+        return
     key, change_type = list(ticks.spec.key), F.col("change_type")
     feed, confirmations = ticks.companion(feed_spec(ticks.spec)), ticks.companion(confirmation_spec(ticks.spec))
     versions, seen = _winning_versions(ticks, confirmations, incoming, footprint)

@@ -50,6 +50,11 @@ class Delivery:
         rejects = Counter({other: count for other, count in self.rejects.items() if other != reason})
         return replace(self, rows=self.rows.where(~F.col("reason").eqNullSafe(reason)), rejects=rejects)
 
+    def with_rejects_of(self, other: "Delivery") -> "Delivery":
+        """The delivery together with the refused rows of another."""
+        rows = self.rows.unionByName(other.rows.where(F.col("reason").isNotNull()), allowMissingColumns=True)
+        return Delivery(rows, self.accepted, self.rejects + other.rejects, self.reject_dates | other.reject_dates)
+
     def counts(self, name: str) -> Counter[str]:
         """The number of accepted rows under `name`, and of refused ones under their reasons."""
         return Counter({name: self.accepted.row_count}) + self.rejects

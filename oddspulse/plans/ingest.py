@@ -4,6 +4,8 @@ The jobs return how many `markets` and `ticks` they accepted, and how many rows
 """
 
 from collections import Counter
+from collections.abc import Callable
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -82,53 +84,73 @@ def ingest_listings(store: Store, responses: DataFrame, vendor: Vendor = DEFAULT
     """Upsert the markets in the listing responses."""
     with scratch_scope():
         listings = _stage_listings(responses, vendor)
-        _store_listings(store, listings)
+        store_listings(store, listings)
         return listings.counts("markets")
 
 
-def stage_candles(responses: DataFrame, markets: DataFrame, vendor: Vendor = DEFAULT_VENDOR) -> Delivery:
-    """Parse and check the candle responses. `markets` has one row for each market whose candles are accepted."""
-    checked = flag_unknown_markets(checked_candles(responses, vendor), markets).drop("vendor_id")
-    return stage_delivery(checked, (*REASONS, UNKNOWN_MARKET), "ts", "fetched_at")
-
-
-def store_candles(store: Store, candles: Delivery) -> None:
-    """Upsert the accepted candles and quarantine the others."""
-    merge = partial(upsert_ticks, store.ticks, arrived_in_response(accepted(candles.rows)), candles.accepted)
-    run_together(store.spark, merge, partial(_quarantine, store, candles))
-
-
 def screen(store: Store, responses: DataFrame, markets: DataFrame, vendor: Vendor = DEFAULT_VENDOR) -> Counter[str]:
     """Quarantine all that `ingest` would refuse given these markets, and change nothing else."""
     with scratch_scope():
         listings = _stage_listings(responses, vendor)
-        parse = partial(stage_candles, responses, _known_markets(markets, listings), vendor)
-        candles, _ = run_together(store.spark, parse, partial(_quarantine, store, listings))
-        _quarantine(store, candles)
-        return _counts(listings, candles)
+        checked = flag_unknown_markets(checked_candles(responses, vendor), _known_markets(markets, listings))
+        candles, _ = run_together(store.spark, partial(_stage, refused(checked)), partial(quarantine, store, listings))
+        quarantine(store, candles)
+        return listings.rejects + candles.rejects
 
 
-def _store_responses(store: Store, responses: DataFrame, vendor: Vendor) -> tuple[Delivery, Delivery]:
-    """The candles are parsed while the markets are written, since that small write would leave the cluster idle."""
-    listings = _stage_listings(responses, vendor)
-    parse = partial(stage_candles, responses, _known_markets(store.markets.read(), listings), vendor)
-    candles, _ = run_together(store.spark, parse, partial(_store_listings, store, listings))
-    store_candles(store, candles)
-    return listings, candles
+def parse_responses(responses: DataFrame, vendor: Vendor) -> list[Delivery]:
+    """The checked listings and the checked candles, parsed side by side."""
+    return run_together(
+        responses.sparkSession,
+        lambda: _stage_listings(responses, vendor),
+        lambda: _stage(checked_candles(responses, vendor).drop("vendor_id")),
+    )
 
 
-def _stage_listings(responses: DataFrame, vendor: Vendor) -> Delivery:
-    return stage_delivery(checked_listings(responses, vendor), REASONS, "fetched_at", "fetched_at")
+def store_listings(store: Store, listings: Delivery) -> None:
+    """Upsert the accepted listing entries and quarantine the others."""
+    run_together(store.spark, partial(_upsert_listed, store, listings), partial(quarantine, store, listings))
 
 
-def _store_listings(store: Store, listings: Delivery) -> None:
-    merge = partial(upsert_markets, store.markets, arrived_in_response(accepted(listings.rows)))
-    run_together(store.spark, merge, partial(_quarantine, store, listings))
+def store_candles(
+    store: Store, candles: Delivery, markets: DataFrame, set_aside: Callable[[Delivery], None], *first: Callable
+) -> Delivery:
+    """Upsert the accepted candles of these markets, and `set_aside` all others. Returns them with their reasons.
 
+    The ticks are published only after the `first` jobs, which run meanwhile.
+    """
+    checked = flag_unknown_markets(candles.rows, markets)
+
+    def refuse() -> Delivery:
+        others = _stage(refused(checked))
+        set_aside(others)
+        return others
+
+    merge = partial(upsert_ticks, store.ticks, arrived_in_response(accepted(checked)), candles.accepted, *first)
+    others, _ = run_together(store.spark, refuse, merge)
+    stored = replace(candles.accepted, row_count=candles.accepted.row_count - others.rejects[UNKNOWN_MARKET])
+    return replace(others, rows=checked, accepted=stored)
 
-def _quarantine(store: Store, delivery: Delivery) -> None:
+
+def quarantine(store: Store, delivery: Delivery) -> None:
     """Record each refused response and entry once, with the reason."""
-    insert_absent(store.table(RESPONSE_REJECT), refused(delivery.rows), delivery.reject_dates)
+    if delivery.rejects:
+        insert_absent(store.table(RESPONSE_REJECT), refused(delivery.rows), delivery.reject_dates)
+
+
+def _store_responses(store: Store, responses: DataFrame, vendor: Vendor) -> tuple[Delivery, Delivery]:
+    """The candles are merged while the markets are written, since that small write would leave the cluster idle."""
+    listings, candles = parse_responses(responses, vendor)
+
+    def quarantine_both(others: Delivery) -> None:
+        quarantine(store, others.with_rejects_of(listings))
+
+    known = _known_markets(store.markets.read(), listings)
+    return listings, store_candles(store, candles, known, quarantine_both, partial(_upsert_listed, store, listings))
+
+
+def _upsert_listed(store: Store, listings: Delivery) -> None:
+    upsert_markets(store.markets, arrived_in_response(accepted(listings.rows)))
 
 
 def _known_markets(markets: DataFrame, listings: Delivery) -> DataFrame:
@@ -137,5 +159,13 @@ def _known_markets(markets: DataFrame, listings: Delivery) -> DataFrame:
     return known.hint("rebalance")
 
 
+def _stage_listings(responses: DataFrame, vendor: Vendor) -> Delivery:
+    return _stage(checked_listings(responses, vendor), "fetched_at")
+
+
+def _stage(checked: DataFrame, time: str = "ts") -> Delivery:
+    return stage_delivery(checked, (*REASONS, UNKNOWN_MARKET), time, "fetched_at")
+
+
 def _counts(listings: Delivery, candles: Delivery) -> Counter[str]:
     return listings.counts("markets") + candles.counts("ticks")

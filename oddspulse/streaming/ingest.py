@@ -4,6 +4,8 @@ The tables are the state. Their rows remember when they were fetched, so respons
 order, any number of times and however late.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -15,10 +17,10 @@ from oddspulse.operators.integrity import UNKNOWN_MARKET
 from oddspulse.operators.merge import arrived_in_response
 from oddspulse.operators.payloads import DEFAULT_VENDOR, Vendor
 from oddspulse.plans.changes import upsert_ticks
-from oddspulse.plans.ingest import ingest_listings, stage_candles, store_candles
+from oddspulse.plans.deliveries import Delivery
+from oddspulse.plans.ingest import ingest_listings, parse_responses, quarantine, store_candles, store_listings
 from oddspulse.plans.scoring import compute_run, replace_run
 from oddspulse.plans.writes import delete_rows_of
-from oddspulse.session import run_together
 from oddspulse.sources.scratch import staged
 from oddspulse.sources.store import Store
 from oddspulse.streaming.runner import into_store
@@ -58,15 +60,16 @@ def stream_scores(
 
 
 def _ingest_batch(store: Store, responses: DataFrame, vendor: Vendor) -> None:
-    ingest_listings(store, responses, vendor)
+    listings, candles = parse_responses(responses, vendor)
+    store_listings(store, listings)
     _admit_waiting(store)
-    candles = stage_candles(responses, store.markets.read(), vendor)
+    store_candles(store, candles, store.markets.read(), partial(_quarantine_or_let_wait, store))
 
-    def put_aside() -> None:
-        if candles.rejects[UNKNOWN_MARKET]:
-            store.table(WAITING_TICK).append(arrived_in_response(candles.rows.where(F.col("reason") == UNKNOWN_MARKET)))
 
-    run_together(store.spark, lambda: store_candles(store, candles.without(UNKNOWN_MARKET)), put_aside)
+def _quarantine_or_let_wait(store: Store, refused: Delivery) -> None:
+    quarantine(store, refused.without(UNKNOWN_MARKET))
+    if refused.rejects[UNKNOWN_MARKET]:
+        store.table(WAITING_TICK).append(arrived_in_response(refused.rows.where(F.col("reason") == UNKNOWN_MARKET)))
 
 
 def _admit_waiting(store: Store) -> None:
