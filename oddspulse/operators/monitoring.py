@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from oddspulse.functions.numeric import is_finite, is_probability
 from oddspulse.functions.time import DAY, as_utc, floor_time, hours_between, instant, shifted, utc_date
+from oddspulse.operators.merge import CONFIRM, INSERT, UPDATE
 from oddspulse.operators.ordered import following, over_groups, previous, running_sum
 from oddspulse.operators.payloads import (
     CANDLES,
@@ -184,3 +185,11 @@ def receipts(responses: DataFrame, listings: DataFrame, candles: DataFrame) -> D
         .fillna(0, ["entries", "rejects", "final_rows"])
         .select(*RECEIPT_TYPES)
     )
+
+
+def merge_effects(changes: DataFrame, confirmations: DataFrame) -> DataFrame:
+    """Per UTC date of the ticks, how many merges inserted, corrected and confirmed. Only corrections rewrite files."""
+    effects = changes.select("ts", "change_type").union(confirmations.select("ts", F.lit(CONFIRM)))
+    names = {INSERT: "inserted", UPDATE: "corrected", CONFIRM: "confirmed"}
+    counts = (F.count_if(F.col("change_type") == effect).alias(name) for effect, name in names.items())
+    return effects.groupBy(utc_date("ts").alias("event_date")).agg(*counts)

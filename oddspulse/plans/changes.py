@@ -58,6 +58,11 @@ def change_feed(ticks: Table) -> Table:
     return ticks.companion(feed_spec(ticks.spec))
 
 
+def confirmations_of(ticks: Table) -> Table:
+    """The table of the deliveries that found a tick of `ticks` as it was stored."""
+    return ticks.companion(confirmation_spec(ticks.spec))
+
+
 def feed_position(ticks: Table | Revision) -> int:
     """The `merged_at` of the newest merge in epoch microseconds, or 0 before the first."""
     return ticks.note().get("merged_at", 0)
@@ -120,8 +125,8 @@ def expire_feed(table: Table, before: date) -> None:
 
 def fold_confirmations(table: Table, dates: Collection[date]) -> None:
     """Keep only the newest confirmation of each tick on these dates. It overrules all that the others would."""
-    confirmations = table.companion(confirmation_spec(table.spec))
-    confirmations.compact(dates, lambda rows: rows.groupBy(*table.spec.key).agg(F.max("arrival").alias("arrival")))
+    newest = F.max("arrival").alias("arrival")
+    confirmations_of(table).compact(dates, lambda rows: rows.groupBy(*table.spec.key).agg(newest))
 
 
 def purge_ticks(table: Table, markets: DataFrame, slots: Collection[int]) -> Purge:

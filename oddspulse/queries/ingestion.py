@@ -1,11 +1,15 @@
 """Queries on landed vendor responses and on rows delivered by other loaders."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from oddspulse.functions.time import DAY, instant
 from oddspulse.operators import monitoring, payloads
 from oddspulse.operators.payloads import DEFAULT_VENDOR, Vendor
-from oddspulse.plans import exports, ingest, loading
+from oddspulse.plans import changes, exports, ingest, loading, lookback
+from oddspulse.queries import AS_OF
 from oddspulse.schemas import API_RESPONSE, MARKET, MARKET_UPDATE, PRICE_TICK, TICK_UPDATE
 from oddspulse.sources.files import read_table
 from oddspulse.sources.store import scratch_copy, scratch_store
@@ -69,6 +73,38 @@ def upsert_ticks(spark: SparkSession, sf_dir: str) -> DataFrame:
     return store.ticks.read().select(*PRICE_TICK.columns)
 
 
+def update_outcomes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many delivered market rows, and then tick rows, a store accepts and refuses, as counted while writing."""
+    store = scratch_copy(spark, sf_dir, MARKET, PRICE_TICK)
+    counted = [
+        (spec.name, outcome if outcome != accepted else "accepted", row_count)
+        for spec, apply, accepted in (
+            (MARKET_UPDATE, loading.apply_market_updates, "markets"),
+            (TICK_UPDATE, loading.apply_tick_updates, "ticks"),
+        )
+        for outcome, row_count in apply(store, read_table(spark, sf_dir, spec)).items()
+    ]
+    return spark.createDataFrame(counted, "table_name string, outcome string, row_count bigint")
+
+
+def quotes_after_updates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each market's newest tick after the late and corrected ticks, which reach it through the change feed alone."""
+    store = scratch_copy(spark, sf_dir, MARKET, PRICE_TICK)
+    lookback.refresh_quotes(store)
+    loading.apply_tick_updates(store, read_table(spark, sf_dir, TICK_UPDATE))
+    return lookback.refresh_quotes(store)
+
+
+def poll_effects(spark: SparkSession, sf_dir: str, now: datetime = AS_OF) -> DataFrame:
+    """Per tick date, the ticks that two passes insert, correct and only confirm. The second has the last day."""
+    store, responses = scratch_copy(spark, sf_dir, MARKET, PRICE_TICK), read_table(spark, sf_dir, API_RESPONSE)
+    in_first_pass = (F.col("kind") == payloads.LISTING) | (F.col("fetched_at") < instant(now - DAY))
+    for due in (in_first_pass, ~in_first_pass):
+        ingest.ingest(store, responses.where(due))
+    feed, confirmations = changes.change_feed(store.ticks), changes.confirmations_of(store.ticks)
+    return monitoring.merge_effects(feed.read(), confirmations.read())
+
+
 def candle_revisions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per market, how often and how late overlapping polls revised its candles."""
     return monitoring.candle_revisions(read_table(spark, sf_dir, API_RESPONSE))

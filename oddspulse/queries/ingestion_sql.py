@@ -1,5 +1,7 @@
 """The results of the ingestion queries in DuckDB SQL."""
 
+from oddspulse.queries.common_sql import NOW, utc_date
+
 _DECIMAL = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
 
 
@@ -125,6 +127,35 @@ UPDATED_TICKS = merged_ticks(
     "received_at, update_id",
 )
 
+UPDATE_OUTCOMES = f"""
+SELECT table_name, coalesce(reason, 'accepted') AS outcome, count(*) AS row_count
+FROM (SELECT 'market_update' AS table_name,
+             CASE WHEN market_uid IS NULL THEN 'null_market_uid' WHEN vendor IS NULL THEN 'null_vendor'
+                  WHEN question IS NULL THEN 'null_question' WHEN created_at IS NULL THEN 'null_created_at'
+                  WHEN url IS NULL THEN 'null_url' END AS reason
+      FROM market_update
+      UNION ALL
+      SELECT 'tick_update',
+             CASE WHEN market_uid IS NULL THEN 'null_market_uid' WHEN ts IS NULL THEN 'null_ts'
+                  WHEN market_uid NOT IN (SELECT market_uid FROM ({UPDATED_MARKETS})) THEN 'unknown_market' END
+      FROM tick_update)
+GROUP BY 1, 2"""
+
+UPDATED_QUOTES = f"SELECT DISTINCT ON (market_uid) * FROM ({UPDATED_TICKS}) ORDER BY ts DESC"
+
+POLL_EFFECTS = f"""
+WITH sent AS (SELECT DISTINCT ON (market_uid, ts, pass) *, if(fetched_at < {NOW} - INTERVAL 24 HOUR, 1, 2) AS pass
+              FROM ({CANDLE_TICKS}) WHERE market_uid IN ({_KNOWN_MARKETS})
+              ORDER BY fetched_at DESC, response_id DESC, pos DESC)
+SELECT {utc_date("ts")} AS event_date, count(*) FILTER (is_new) AS inserted,
+       count(*) FILTER (NOT is_new AND differs) AS corrected, count(*) FILTER (NOT is_new AND NOT differs) AS confirmed
+FROM (SELECT ts, pass, row_number() OVER held = 1 AS is_new,
+             price IS DISTINCT FROM lag(price) OVER held OR volume_24h IS DISTINCT FROM lag(volume_24h) OVER held
+                 OR liquidity IS DISTINCT FROM lag(liquidity) OVER held AS differs
+      FROM (SELECT *, 0 AS pass FROM price_tick UNION ALL BY NAME FROM sent)
+      WINDOW held AS (PARTITION BY market_uid, ts ORDER BY pass))
+WHERE pass > 0 GROUP BY 1"""
+
 CANDLE_REVISIONS = f"""
 SELECT market_uid, count(*) AS candles_sent, count(DISTINCT ts) AS tick_count,
        count(*) FILTER (revised) AS revisions, count(DISTINCT ts) FILTER (revised) AS revised_ticks,

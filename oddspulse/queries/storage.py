@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from oddspulse.functions.numeric import finite
 from oddspulse.operators import integrity
 from oddspulse.operators.rollups import daily_totals
+from oddspulse.operators.serving import timeline
 from oddspulse.plans import loading, maintenance
 from oddspulse.plans.rollups import CATEGORY_DAILY
 from oddspulse.queries import AS_OF
@@ -50,6 +51,11 @@ def read_time_range(
     return scratch_copy(spark, sf_dir, PRICE_TICK).ticks.read_range(start, end).select(*PRICE_TICK.columns)
 
 
+def stored_timeline(spark: SparkSession, sf_dir: str, market_uid: str = "poly_100000") -> DataFrame:
+    """One market's score history, read from only the buckets and row groups of a store that can hold it."""
+    return timeline(scratch_copy(spark, sf_dir, TREND_SCORE).scores.read_market(market_uid), market_uid)
+
+
 def apply_retention(spark: SparkSession, sf_dir: str, now: datetime = AS_OF) -> DataFrame:
     """Per table and market, how many ticks and scores retention expires and how many it keeps."""
     store = scratch_copy(spark, sf_dir, PRICE_TICK, TREND_SCORE)

@@ -7,7 +7,7 @@ import pytest
 
 from oddspulse.functions.time import DAY
 from oddspulse.plans import changes, ingest, loading, maintenance
-from oddspulse.plans.changes import change_feed, changes_since, confirmation_spec, feed_position
+from oddspulse.plans.changes import change_feed, changes_since, confirmations_of, feed_position
 from oddspulse.schemas import API_RESPONSE, MARKET, PRICE_TICK, TICK_UPDATE
 from oddspulse.sources.store import Store
 from tests.support import (
@@ -28,10 +28,6 @@ from tests.support import (
 )
 
 
-def confirmations(store: Store):
-    return store.ticks.companion(confirmation_spec(store.ticks.spec))
-
-
 def test_ten_polls_of_equal_candles_write_no_tick_file_and_still_beat_a_late_one(store):
     polled = [tick("a", -hour) for hour in range(48)]
     deliver(store.ticks, 0, *polled)
@@ -40,7 +36,7 @@ def test_ten_polls_of_equal_candles_write_no_tick_file_and_still_beat_a_late_one
         deliver(store.ticks, 2 * poll, *polled)
     deliver(store.ticks, 19, tick("a", 0, price=0.1))
     assert data_files(store.ticks.path) | data_files(change_feed(store.ticks).path) == files
-    assert confirmations(store).read().columns == ["market_uid", "ts", "arrival"]
+    assert confirmations_of(store.ticks).read().columns == ["market_uid", "ts", "arrival"]
 
     everything = data_files(store.path)
     deliver(store.ticks, 20, *polled)
@@ -52,7 +48,7 @@ def test_ten_polls_of_equal_candles_write_no_tick_file_and_still_beat_a_late_one
 def test_polls_that_come_in_order_never_read_the_confirmations(store, reads):
     for poll, price in enumerate([0.5, 0.5, 0.6]):
         deliver(store.ticks, poll, tick("a", 0, price), tick("a", -1))
-    assert confirmations(store).paths() and not reads[confirmations(store).spec.name]
+    assert confirmations_of(store.ticks).paths() and not reads[confirmations_of(store.ticks).spec.name]
 
 
 def test_null_equals_null_nan_equals_nan_and_zero_equals_minus_zero(spark, store):
@@ -92,7 +88,7 @@ def test_maintenance_folds_confirmations_and_expires_them_with_their_ticks(store
         deliver(store.ticks, poll, tick("a", -10 * 24), tick("a", -100 * 24))
     maintenance.apply_retention(store, NOW)
     maintenance.compact_aged(store, NOW)
-    assert rows(confirmations(store).read().select("ts", "arrival.id")) == [(at(-10 * 24), 4)]
+    assert rows(confirmations_of(store.ticks).read().select("ts", "arrival.id")) == [(at(-10 * 24), 4)]
     deliver(store.ticks, 3, tick("a", -10 * 24, price=0.1), tick("a", -100 * 24, price=0.2))
     assert_same(rows(store.ticks.read(), "price"), [(0.5,), (0.2,)])
 

@@ -38,6 +38,9 @@ QUERIES_WITH_SQL = [
     (ingestion.ingest_ticks, ingestion_sql.INGESTED_TICKS),
     (ingestion.upsert_markets, ingestion_sql.UPDATED_MARKETS),
     (ingestion.upsert_ticks, ingestion_sql.UPDATED_TICKS),
+    (ingestion.update_outcomes, ingestion_sql.UPDATE_OUTCOMES),
+    (ingestion.quotes_after_updates, ingestion_sql.UPDATED_QUOTES),
+    (ingestion.poll_effects, ingestion_sql.POLL_EFFECTS),
     (ingestion.candle_revisions, ingestion_sql.CANDLE_REVISIONS),
     (ingestion.payload_field_profile, ingestion_sql.FIELD_PROFILE),
     (scoring.latest_tick, scoring_sql.LATEST_TICKS),
@@ -70,6 +73,7 @@ QUERIES_WITH_SQL = [
     (serving.answer_search_requests, serving_sql.SEARCH_ANSWERS),
     (storage.create_store, storage_sql.STORE_INVENTORY),
     (storage.read_time_range, storage_sql.TICKS_IN_RANGE),
+    (storage.stored_timeline, serving_sql.MARKET_TIMELINE),
     (storage.apply_retention, storage_sql.RETENTION_BALANCE),
     (storage.compact_aged_partitions, storage_sql.COMPACTED_INVENTORY),
     (storage.run_maintenance, storage_sql.MAINTAINED_ROLLUP),

@@ -82,6 +82,19 @@ expect(
     *[("id", "string", 2, 2), ("category", "string", 1, 1), ("createdAt", "number", 2, 2)],
     *[("t", "number", 4, 3), ("close", "number", 3, 3), ("close", "string", 1, 1)],
 )
+# The first pass finds a's candle as it is stored, and the second corrects it and adds another.
+expect(
+    ingestion.poll_effects,
+    {**POLLED, "price_tick": [tick("poly_a", -31, 0.2, None, None)]},
+    "event_date inserted corrected confirmed",
+    *[(day(-31), 0, 1, 1), (day(-2), 1, 0, 0)],
+)
+expect(
+    storage.stored_timeline,
+    {"trend_score": [score("poly_100000", -30, 1.0), score("poly_1000000", 0, 2.0), score("poly_100000", 0, 3.0)]},
+    "timestamp trend_score",
+    *[(at(-30), 1.0), (NOW, 3.0)],
+)
 # A price change of 0.2 is worth 50 * 0.3 * 0.2 = 3 points.
 expect(scoring.run_cycle, POLLED, "run_at trend_score rank", (NOW, 53.0, 1))
 expect(streams.stream_scores, POLLED, "run_at trend_score", (at(-1.4), 53.0))
@@ -194,6 +207,14 @@ expect(
     *[("a", "open", EPOCH), ("b", "closed", EPOCH), ("shut", "closed", EPOCH)],
 )
 expect(ingestion.upsert_ticks, UPDATED, "price volume_24h", (0.1, 2.0), (0.4, 10.0), (0.5, None), *[(0.5, 10.0)] * 2)
+expect(
+    ingestion.update_outcomes,
+    UPDATED,
+    "table_name outcome row_count",
+    *[("market_update", "accepted", 1), ("market_update", "null_url", 1), ("tick_update", "accepted", 2)],
+    *[("tick_update", "unknown_market", 1), ("tick_update", "null_market_uid", 1)],
+)
+expect(ingestion.quotes_after_updates, UPDATED, "market_uid volume_24h", ("a", None), ("b", 10.0), ("shut", 10.0))
 expect(streams.stream_latest_tick, UPDATED, "market_uid volume_24h", ("a", None), ("unknown", 10.0))
 expect(
     streams.stream_category_volume,
