@@ -10,7 +10,7 @@ one pointer and change in one step, so every change is in the feed exactly once,
 """
 
 from collections.abc import Callable, Collection
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import UTC, date, datetime
 from functools import partial
 
@@ -48,9 +48,8 @@ def feed_spec(ticks: TableSpec) -> TableSpec:
 
 
 def confirmation_spec(ticks: TableSpec) -> TableSpec:
-    """The record of which deliveries found a tick as it was stored."""
-    types = {**_key_types(ticks), "arrival": ARRIVAL}
-    return TableSpec(f"{ticks.name}_confirmation", types, key=ticks.key, time=ticks.time, partitioned=True)
+    """The record of which deliveries found a tick as it was stored, in the dates and buckets of the ticks."""
+    return replace(ticks, name=f"{ticks.name}_confirmation", types={**_key_types(ticks), "arrival": ARRIVAL})
 
 
 def change_feed(ticks: Table) -> Table:
@@ -150,10 +149,13 @@ def _merge(ticks: Revision, incoming: DataFrame, footprint: Footprint) -> None:
     feed, confirmations = ticks.companion(feed_spec(ticks.spec)), ticks.companion(confirmation_spec(ticks.spec))
     versions, seen = _winning_versions(ticks, confirmations, incoming, footprint)
     merged_at, writes = max(feed_position(ticks) + 1, to_micros(datetime.now(UTC))), []
+    if seen.files:
+        staying = ticks.read_paths(seen.files).join(versions.where(change_type == UPDATE).select(*key), key, "anti")
+        writes.append(partial(ticks.replace_files, seen.files, staying))
     if seen.changes:
-        changes, corrected = versions.where(change_type != CONFIRM), versions.where(change_type == UPDATE)
-        staying = ticks.read_paths(seen.files).join(corrected.select(*key), key, "anti")
-        writes.append(partial(ticks.replace_files, seen.files, staying.unionByName(changes.select(ticks.spec.columns))))
+        # The next poll is likely to correct these very ticks, so they do not share files with the settled ones.
+        changes = versions.where(change_type != CONFIRM)
+        writes.append(partial(ticks.add, changes))
         writes.append(partial(feed.add, changes.withColumn("merged_at", instant(from_micros(merged_at)))))
     if seen.newest_confirmation is not None:
         writes.append(partial(confirmations.add, versions.where(change_type == CONFIRM)))
@@ -186,7 +188,8 @@ def _winning_versions(
     doubtful = Footprint.of(seen.late)
     if not doubtful.row_count:
         return versions, seen
-    later = confirmations.read(doubtful.dates).where(F.col("arrival.time") >= instant(from_micros(seen.late_since)))
+    is_later = F.col("arrival.time") >= instant(from_micros(seen.late_since))
+    later = confirmations.read(doubtful.dates, doubtful.slots).where(is_later)
     relevant = _with_keys(later, versions.where(late), key, doubtful)
     return materialize_observed(without_overruled(versions, relevant, key), **aggregates)
 

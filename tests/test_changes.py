@@ -45,6 +45,14 @@ def test_ten_polls_of_equal_candles_write_no_tick_file_and_still_beat_a_late_one
     assert rows(store.ticks.read([NOW.date()]), "price") == [(0.9,)]
 
 
+def test_correcting_the_running_hour_again_leaves_the_settled_hours_alone(spark, store):
+    settled = [tick("a", hour) for hour in range(20)]
+    for poll, price in enumerate([0.1, 0.2, 0.3]):
+        before = data_files(store.ticks.path)
+        deliver(store.ticks, poll, *settled, tick("a", 20, price))
+    assert rows(spark.read.parquet(*data_files(store.ticks.path) - before), "price") == [(0.3,)]
+
+
 def test_polls_that_come_in_order_never_read_the_confirmations(store, reads):
     for poll, price in enumerate([0.5, 0.5, 0.6]):
         deliver(store.ticks, poll, tick("a", 0, price), tick("a", -1))
