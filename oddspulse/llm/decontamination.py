@@ -87,7 +87,8 @@ def _cut_from(docs: DataFrame, originals: DataFrame) -> DataFrame:
 
         return F.aggregate(words_of(F.col("original")), F.lit(0), advance) == F.size(words)
 
-    suspects = keyed_texts(docs).join(originals.select("doc_id"), "doc_id", "semi")
+    # Stored on their own, the ids have a size that Spark knows, and few of them spare it shuffling all texts.
+    suspects = keyed_texts(docs).join(materialize(originals.select("doc_id")), "doc_id", "semi")
     pairs = suspects.join(originals.select("doc_id", F.col("text").alias("original")), "doc_id")
     return pairs.where(let(words_of(F.col("text")), stand_in_original)).select(KEY)
 
