@@ -21,7 +21,7 @@ from oddspulse.queries import ready_made_queries
 from oddspulse.schemas import API_RESPONSE, CORE_TABLES, MARKET_REMOVAL, TICK_UPDATE, TREND_SCORE
 from oddspulse.session import build_session
 from oddspulse.sources.files import read_files, read_stream, table_path
-from oddspulse.sources.store import Store
+from oddspulse.sources.store import Store, restarts_after_deletion
 from oddspulse.streaming import ingest as response_streams
 from oddspulse.streaming import polling as polling_streams
 from oddspulse.streaming import scores as score_streams
@@ -97,6 +97,7 @@ def replay(store: Store, args: argparse.Namespace) -> None:
     cycle.replay_cycles(store, _responses(store, args), args.max_cycles, _vendor(args))
 
 
+@restarts_after_deletion
 def backfill(store: Store, args: argparse.Namespace) -> None:
     """Add a run for each retained day on which scoring never ran."""
     scoring.backfill(store, store.markets.read(), store.ticks.read(), args.now)

@@ -13,9 +13,10 @@ from oddspulse.plans.ingest import ingest, ingest_landed, ingest_raw
 from oddspulse.plans.loading import apply_market_updates, apply_tick_updates
 from oddspulse.plans.scoring import compute_run, read_run, record_run, score_store
 from oddspulse.sources.scratch import materialize, scratch_scope
-from oddspulse.sources.store import Store
+from oddspulse.sources.store import Store, restarts_after_deletion
 
 
+@restarts_after_deletion
 def run_cycle(
     store: Store, landing: str, now: datetime, min_liq: float = 0.0, vendor: Vendor = DEFAULT_VENDOR, raw: bool = False
 ) -> DataFrame:

@@ -31,7 +31,7 @@ from oddspulse.session import run_together
 from oddspulse.sources.files import read_files
 from oddspulse.sources.raw import FETCH_LOG_NAME, read_raw_responses
 from oddspulse.sources.scratch import materialize, scratch_scope
-from oddspulse.sources.store import Store
+from oddspulse.sources.store import Store, restarts_after_deletion
 from oddspulse.sources.table import distinct_dates
 
 # A reject points at its response, and at its entry unless the whole response was refused.
@@ -50,7 +50,7 @@ RESPONSE_RECEIPT = TableSpec(
 def ingest(store: Store, responses: DataFrame, vendor: Vendor = DEFAULT_VENDOR) -> Counter[str]:
     """Store listings first and candles second. Candles of a market that is neither stored nor listed are refused."""
     with scratch_scope():
-        return _counts(*_store_responses(store, responses, vendor))
+        return _counts(*store_parsed(store, *parse_responses(responses, vendor)))
 
 
 def ingest_landed(store: Store, landing: str, vendor: Vendor = DEFAULT_VENDOR, rescan: bool = False) -> Counter[str]:
@@ -72,7 +72,7 @@ def ingest_raw(store: Store, landing: str, vendor: Vendor = DEFAULT_VENDOR, resc
         with scratch_scope():
             # The many small files are opened only once.
             responses = materialize(read_raw_responses(store.spark, logs))
-            listings, candles = _store_responses(store, responses, vendor)
+            listings, candles = store_parsed(store, *parse_responses(responses, vendor))
             given = receipts(responses, listings.rows, candles.rows)
             insert_absent(store.table(RESPONSE_RECEIPT), given, distinct_dates(responses, "fetched_at"))
             return _counts(listings, candles)
@@ -138,9 +138,12 @@ def quarantine(store: Store, delivery: Delivery) -> None:
         insert_absent(store.table(RESPONSE_REJECT), refused(delivery.rows), delivery.reject_dates)
 
 
-def _store_responses(store: Store, responses: DataFrame, vendor: Vendor) -> tuple[Delivery, Delivery]:
-    """The candles are merged while the markets are written, since that small write would leave the cluster idle."""
-    listings, candles = parse_responses(responses, vendor)
+@restarts_after_deletion
+def store_parsed(store: Store, listings: Delivery, candles: Delivery) -> tuple[Delivery, Delivery]:
+    """Store what `parse_responses` gave, and return it with the candles of unknown markets refused.
+
+    The candles are merged while the markets are written, since that small write would leave the cluster idle.
+    """
 
     def quarantine_both(others: Delivery) -> None:
         quarantine(store, others.with_rejects_of(listings))

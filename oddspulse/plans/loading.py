@@ -20,7 +20,7 @@ from oddspulse.schemas import CORE_TABLES, MARKET, MARKET_UPDATE, TICK_UPDATE, T
 from oddspulse.session import run_together
 from oddspulse.sources.files import read_files
 from oddspulse.sources.scratch import scratch_scope
-from oddspulse.sources.store import Store
+from oddspulse.sources.store import Store, restarts_after_deletion
 from oddspulse.sources.table import Table, distinct_dates
 
 
@@ -81,6 +81,7 @@ def apply_market_updates(store: Store, updates: DataFrame) -> Counter[str]:
         return handle_new_updates(store, MARKET_UPDATE, updates, handle)
 
 
+@restarts_after_deletion
 def apply_tick_updates(store: Store, updates: DataFrame) -> Counter[str]:
     """Merge the late and corrected ticks that were not handled before, whenever they were received.
 

@@ -20,7 +20,7 @@ from oddspulse.operators.scoring import LOOKBACK, newest_quote
 from oddspulse.plans.changes import Purge, changes_since, feed_position, purge_count
 from oddspulse.plans.writes import remove_markets
 from oddspulse.schemas import MEASURES, PRICE_TICK
-from oddspulse.sources.store import Store
+from oddspulse.sources.store import Store, restarts_after_deletion
 from oddspulse.sources.table import Revision, Table
 
 # As a split, this comes after every ISO date.
@@ -62,6 +62,7 @@ def ticks_for_run(store: Store, now: datetime) -> DataFrame:
     return last.union(ticks.read([cutoff_date]).select(*PRICE_TICK.columns))
 
 
+@restarts_after_deletion
 def refresh_quotes(store: Store) -> DataFrame:
     """Bring the table of each market's newest tick up to date, and return it."""
     return store.table(NEWEST_TICK).revise(partial(_catch_up, source=store.ticks, split=NO_SPLIT))[0]

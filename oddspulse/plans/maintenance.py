@@ -1,4 +1,4 @@
-"""Ageing data out of a store, and deleting markets from it. Ageing may run beside ingestion and scoring.
+"""Ageing data out of a store, and deleting markets from it. Both may run beside ingestion and scoring.
 
 Rows leave a table the moment its pointer moves. Their files are removed as well if the same `Store` object
 wrote them. Files of earlier jobs are never removed by this library, so each job here returns the folders
@@ -10,22 +10,18 @@ from datetime import date, datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from oddspulse import derived
 from oddspulse.functions.time import DAY, as_utc
-from oddspulse.plans.changes import expire_feed, expire_ticks, fold_confirmations, purge_ticks
+from oddspulse.plans.changes import expire_feed, expire_ticks, fold_confirmations
+from oddspulse.plans.deletion import cascade
 from oddspulse.plans.feed import expired_notices
 from oddspulse.plans.ingest import RESPONSE_RECEIPT, RESPONSE_REJECT
 from oddspulse.plans.loading import MARKET_UPDATE_REJECT, TICK_UPDATE_REJECT
-from oddspulse.plans.lookback import forget_markets
 from oddspulse.plans.progress import HANDLED_FILE, handled_updates
 from oddspulse.plans.rollups import refresh_rollups
-from oddspulse.plans.writes import delete_rows_of
-from oddspulse.schemas import MARKET_UPDATE, TICK_UPDATE, TREND_SCORE, TREND_SIGNAL
+from oddspulse.schemas import MARKET_UPDATE, TICK_UPDATE
 from oddspulse.session import run_together
-from oddspulse.sources.layout import market_slot
-from oddspulse.sources.scratch import materialize_observed, scratch_scope
 from oddspulse.sources.store import Store
 from oddspulse.sources.table import Table
 
@@ -53,18 +49,6 @@ INPUT_RECORDS = (
     handled_updates(TICK_UPDATE),
 )
 
-# The tables from which a market's rows can simply be taken out.
-PER_MARKET = (
-    TREND_SCORE,
-    TREND_SIGNAL,
-    derived.WAITING_TICK,
-    derived.CURRENT_QUOTE,
-    derived.SCORE_ALERT,
-    derived.ALERT_STATE,
-    derived.POLL_EVENT,
-    derived.FETCH_COVERAGE,
-)
-
 
 def apply_retention(
     store: Store, now: datetime, ticks: AgePolicy = TICK_POLICY, scores: AgePolicy = SCORE_POLICY
@@ -101,20 +85,9 @@ def delete_markets(store: Store, removals: DataFrame) -> list[str]:
 
     That is ticks and their changes, signals, scores, quotes, alerts and alert states, so a market that is listed
     again starts without a past. Totals per category and the quarantine stay as they are. Only the markets' buckets
-    are searched, and only files with their rows are rewritten. The markets go last, so a stop leaves no orphans.
+    are searched, and only files with their rows are rewritten. Neither a stop nor another job leaves orphans.
     """
-    with scratch_scope():
-        named = removals.select("market_uid").dropna().distinct()
-        doomed, seen = materialize_observed(named, slots=F.collect_set(market_slot()))
-
-        def delete_ticks() -> None:
-            forget_markets(store, doomed, purge_ticks(store.ticks, doomed, seen.slots))
-            if store.table(derived.TICK_VERSION).exists():
-                purge_ticks(store.table(derived.TICK_VERSION), doomed, seen.slots)
-
-        others = (partial(delete_rows_of, store.table(spec), doomed, seen.slots) for spec in PER_MARKET)
-        run_together(store.spark, delete_ticks, *others)
-        delete_rows_of(store.markets, doomed)
+    cascade(store, removals)
     return _left_for_owner(store)
 
 

@@ -17,7 +17,7 @@ from oddspulse.plans.maintenance import TICK_POLICY
 from oddspulse.plans.writes import insert_absent
 from oddspulse.session import run_together
 from oddspulse.sources.scratch import staged
-from oddspulse.sources.store import Store
+from oddspulse.sources.store import Store, restarts_after_deletion
 from oddspulse.sources.table import Revision, Table, TableView
 
 
@@ -26,6 +26,7 @@ def compute_run(store: Store, now: datetime, profile: ScoreProfile = STANDARD) -
     return score_run(store.markets.read(), ticks_for_run(store, now), now, profile)
 
 
+@restarts_after_deletion
 def score_store(store: Store, now: datetime, profile: ScoreProfile = STANDARD) -> None:
     """Score the stored markets at `now` and record the run. `profile.min_liq` sets the liquidity gate."""
     with staged(compute_run(store, now, profile)) as run:

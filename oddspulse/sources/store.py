@@ -1,6 +1,8 @@
 """The store: one folder that holds all written tables and the progress of the jobs that fill them."""
 
-from functools import partial
+import uuid
+from collections.abc import Callable
+from functools import partial, wraps
 
 from pyspark.sql import SparkSession
 
@@ -9,7 +11,7 @@ from oddspulse.session import run_together
 from oddspulse.sources.files import read_table
 from oddspulse.sources.folders import JsonFile, list_names
 from oddspulse.sources.scratch import scratch_path
-from oddspulse.sources.table import Table
+from oddspulse.sources.table import Result, Table, while_unchanged
 
 
 class Store:
@@ -38,6 +40,14 @@ class Store:
         """A durable value that says how far a job has come."""
         return JsonFile(self.spark, f"{self.progress_path(job)}.json")
 
+    def last_deletion(self) -> str | None:
+        """A value that changes with every `announce_deletion`."""
+        return self.bookmark("deletion").get()
+
+    def announce_deletion(self) -> None:
+        """Say that markets are gone, so that no job which `restarts_after_deletion` publishes what it read before."""
+        self.bookmark("deletion").set(uuid.uuid4().hex)
+
     def reclaim(self) -> None:
         """Remove the files that were written through this object and are no longer part of a table."""
         for table in self._tables.values():
@@ -50,6 +60,16 @@ class Store:
         return [location for table in tables if table.exists() for location in table.obsolete_locations()]
 
 
+def restarts_after_deletion(job: Callable[..., Result]) -> Callable[..., Result]:
+    """For a repeatable job that writes rows per market to its first argument: it cannot bring deleted ones back."""
+
+    @wraps(job)
+    def run(store: Store, *args, **kwargs) -> Result:
+        return while_unchanged(store.last_deletion, partial(job, store, *args, **kwargs))
+
+    return run
+
+
 def scratch_store(spark: SparkSession) -> Store:
     """A new, empty store in the shared folder. It is removed when the application ends."""
     return Store(spark, scratch_path(spark, "store"))

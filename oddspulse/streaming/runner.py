@@ -1,6 +1,7 @@
 """Connecting a stream to a store, and running it."""
 
 from collections.abc import Callable, Iterable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
@@ -9,6 +10,7 @@ from oddspulse.schemas import TableSpec
 from oddspulse.sources.files import read_stream
 from oddspulse.sources.scratch import scratch_path, scratch_scope
 from oddspulse.sources.store import Store
+from oddspulse.sources.table import while_unchanged
 
 StreamJob = Callable[[DataFrame, Store], DataStreamWriter]
 
@@ -18,13 +20,13 @@ def into_store(stream: DataFrame, store: Store, job: str, apply: Callable[[DataF
 
     After a failure Spark delivers the last batch again, so `apply` must be safe to repeat. Replaced files
     are removed one batch later, which gives readers of the earlier version time to finish.
-    Intermediate results end with their batch.
+    Intermediate results end with their batch. A batch starts again if markets are deleted meanwhile.
     """
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         store.reclaim()
         with scratch_scope():
-            apply(batch, batch_id)
+            while_unchanged(store.last_deletion, partial(apply, batch, batch_id))
 
     return stream.writeStream.foreachBatch(apply_batch).option("checkpointLocation", store.progress_path(job))
 
