@@ -20,28 +20,48 @@ CONTEXT_CHARS = 48
 CUE_WORDS = 4
 WORD = re.compile(r"[^\W\d_]+")
 NOT_A_DIGIT = re.compile("[^0-9]")
-# Only a line with one of these can hold anything but a name, and no span crosses a line.
-TRIGGER = re.compile(r"[0-9@\[(]")
+# Only a line with one of these can hold anything but a name or a private key, and only such a key crosses a line.
+TRIGGER = re.compile(r"[0-9@\[(=:]")
 
-_UPPER, _LOWER = "A-ZÀ-ÖØ-Þ", "a-zß-öø-ÿ"
+# The Latin letters with their accented forms.
+_UPPER, _LOWER = ("".join(filter(has_case, map(chr, range(0x250)))) for has_case in (str.isupper, str.islower))
 _CAPITALISED = f"[{_UPPER}][{_LOWER}]{{1,30}}+"
 _STREET = "|".join(sorted(lists.STREET_WORDS))
 _NAME_PART = rf"(?:[{_UPPER}]\.\ )?(?:[OD]'|Mc)?{_CAPITALISED}(?:-{_CAPITALISED})?"
+_PARTICLES = rf"(?:{_CAPITALISED} )?(?:(?:{'|'.join(sorted(lists.PARTICLES))}) ){{1,2}}"
+_IN_HOST = f"{_UPPER}{_LOWER}0-9-"
+_PASSWORD_WORD = "|".join(sorted(lists.PASSWORD_WORDS))
+# The lines of a private key may be joined by an escaped line break, as in JSON.
+_BREAK, _BASE64, _KEY_LABEL = r"(?:\s|\\[nr])++", "[A-Za-z0-9+/=]", "[A-Z ]{0,20}PRIVATE KEY(?: BLOCK)?-----"
 
 MAIL_USER = re.compile(r"[A-Za-z0-9._%+-]++")
 MAIL_HOST = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
 DISGUISED_MAIL = r"(?<![\w.+-])[\w.+-]++ ?[\[(](?i:at)[\])] ?[\w-]++(?:(?:\.| ?[\[(](?i:dot)[\])] ?)[\w-]++)++"
+ACCENTED_MAIL = re.compile(rf"(?<![._%+{_IN_HOST}])[._%+{_IN_HOST}]++@[{_IN_HOST}]++(?:\.[{_IN_HOST}]++)++")
 IP_V4 = r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}"
 IP_V6 = r"(?<![\w:])[0-9A-Fa-f]{1,4}(?:::?[0-9A-Fa-f]{1,4}){2,7}(?![\w:])"
 DIGIT_RUN = r"[0-9](?:[ -]?[0-9]){11,}+"
 INTERNATIONAL_PHONE = r"\+[0-9][ ().0-9-]+[0-9]"
 NATIONAL_PHONE = (
-    r"(?<![\w+.,/-])(?![0-9]++(?:\.[0-9]++){3}(?!\.[0-9]))"
+    r"(?<![\w+.,/-])(?![0-9]++(?:\.[0-9]++){3}(?!\.[0-9]))(?:1[ .-])?"
     r"(?:\([0-9]{2,5}\) ?|[0-9]{2,5}[ ./-])[0-9]{2,8}(?:[ .-][0-9]{2,4}){0,3}(?![\w-])"
 )
+USUAL_PHONE = r"\+.*|(?:1[ .-])?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}|0[1-9].{9,}"
+UNBROKEN_PHONE = r"(?<![\w+.,/-])[0-9]{10,11}(?![\w-]|[.,][0-9])"
 IBAN = r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[0-9][A-Z0-9]{0,2}|[A-Z0-9]{1,3})?\b"
 NATIONAL_ID = r"(?<![\w.-])[0-9]{3}([ -]?)[0-9]{2}\1[0-9]{4}(?![\w-])"
 TOKEN = r"(?<![\w+/-])(?=[A-Za-z_+/-]*+[0-9])(?=[0-9_+/-]*+[A-Za-z])[A-Za-z0-9_+/-]{20,}+={0,2}"
+STATED_PASSWORD = (
+    rf"""(?:(?<![a-z])|(?=[A-Z]))(?i:{_PASSWORD_WORD})["']?(?: ?(?:=>|:=|[=:]) ?| (?:es|est|is|ist):? )["']?"""
+    r"""((?<=")[^"\n]{4,128}+(?=")|(?<=')[^'\n]{4,128}+(?=')|[^\s"'&,;=][^\s"'&,;]{2,126}[^\s"'&,;.)])"""
+)
+PASSWORD_IN_URL = r"://[^\s:/@]*+:([^\s/@]++)@"
+# A variable, a template's gap, a call, a mask, or a token, which is a kind of its own.
+NO_PASSWORD = re.compile(rf"[$%][A-Z_]++%?|(?:[$%]?[{{(]|<|[A-Za-z_.]++[(\[]).*|(.)\1++|{TOKEN}")
+PRIVATE_KEY = (
+    rf"-----BEGIN {_KEY_LABEL}(?:{_BREAK}(?:{_BASE64}{{16,}}+|[A-Za-z-]++: [^\n\\]*+))++"
+    rf"(?:(?:{_BREAK}{_BASE64}++){{0,2}}{_BREAK}-----END {_KEY_LABEL})?"
+)
 DATE = (
     r"\b(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{1,2}[./][0-9]{1,2}[./][0-9]{4}"
     r"|[0-9]{1,2}\.? (?:de )?[^\W\d_]{3,10} (?:de )?[0-9]{4}|[A-Z][a-z]{2,8} [0-9]{1,2}, [0-9]{4})\b"
@@ -52,7 +72,8 @@ ADDRESS = (
     rf"|[{_UPPER}][{_LOWER}]{{2,30}}(?:allee|gasse|platz|strasse|straße|weg) [0-9]{{1,4}}[a-z]?)\b"
 )
 CAPITALISED_RUN = re.compile(rf"[{_UPPER}](?<!\w.)[{_LOWER}]{{1,30}}+(?:-{_CAPITALISED})?(?: {_NAME_PART}){{1,4}}\b")
-AFTER_SHORT_TITLE = re.compile(rf"(?:Dr|Mme|Mrs?|Ms|Prof|Sra?)\. ({_CAPITALISED})\b(?![ -][{_UPPER}])")
+AFTER_SHORT_TITLE = re.compile(rf"(?:Dr|Mme|Mrs?|Ms|Prof|Sra?)\. ((?:{_PARTICLES})?{_NAME_PART})\b(?![ -][{_UPPER}])")
+BEFORE_PARTICLES = re.compile(rf"[{_UPPER}](?<!\w.)[{_LOWER}]{{1,30}}+(?= ({_PARTICLES}{_NAME_PART})\b)")
 
 
 @dataclass
@@ -114,9 +135,9 @@ class Kind:
     needs_trigger: bool = True
 
 
-def _matches(pattern: str) -> Finder:
+def _matches(pattern: str, group: int = 0) -> Finder:
     compiled = re.compile(pattern)
-    return lambda text: (match.span() for match in compiled.finditer(text))
+    return lambda text: (match.span(group) for match in compiled.finditer(text))
 
 
 def _mail_addresses(text: str) -> Iterator[Span]:
@@ -129,6 +150,11 @@ def _mail_addresses(text: str) -> Iterator[Span]:
         free = host.end() if user else host.start()
 
 
+def _accented_mail_addresses(text: str) -> Iterator[Span]:
+    """Addresses of which `_mail_addresses` finds only the part after the last accent, or nothing."""
+    return (match.span() for match in ACCENTED_MAIL.finditer(text if "@" in text else "") if not match[0].isascii())
+
+
 def _names(text: str) -> Iterator[Span]:
     """Runs of capitalised words without their titles and greetings, and single ones after a title."""
     for run in CAPITALISED_RUN.finditer(text):
@@ -141,6 +167,15 @@ def _names(text: str) -> Iterator[Span]:
     yield from (match.span(1) for match in AFTER_SHORT_TITLE.finditer(text))
 
 
+def _names_with_particles(text: str) -> Iterator[Span]:
+    """Particles join capitalised words of any sort, so these have to start with a given name or follow a title."""
+    for match in BEFORE_PARTICLES.finditer(text):
+        if match[0].lower() in lists.GIVEN_NAMES:
+            yield match.start(), match.end(1)
+        elif match[0].lower() in lists.TITLES:
+            yield match.span(1)
+
+
 def _looks_like(pattern: str) -> Check:
     compiled = re.compile(pattern)
     return lambda candidate: compiled.fullmatch(candidate.value)
@@ -176,6 +211,11 @@ def _is_routable(candidate: Candidate) -> bool:
     return not (address.is_loopback or address.is_unspecified or address.is_multicast)
 
 
+def _may_be_dialled(candidate: Candidate) -> bool:
+    """Bare digits are mostly ids and clock readings, so they have to be announced."""
+    return 9 <= len(candidate.digits) <= 15 and (not candidate.value.isdigit() or _cue("phone").speaks(candidate))
+
+
 def _passes_mod_97(candidate: Candidate) -> bool:
     compact = candidate.value.replace(" ", "")
     return int("".join(str(int(character, 36)) for character in compact[4:] + compact[:4])) % 97 == 1
@@ -191,6 +231,14 @@ def _names_street(candidate: Candidate) -> bool:
     return not is_alone and any(word in lists.STREET_WORDS or word.endswith(endings) for word in candidate.words)
 
 
+def _is_placeholder(candidate: Candidate) -> bool:
+    return not candidate.digits and any(word in lists.PLACEHOLDERS for word in candidate.words)
+
+
+def _opens_like_a_private_key(candidate: Candidate) -> bool:
+    return any(line.startswith(lists.PRIVATE_KEY_OPENINGS) for line in re.split(_BREAK, candidate.value.lower()))
+
+
 def _touches(before: str = "", after: str = "") -> Check:
     """Whether the text right before and right after a span matches these patterns."""
     left, right = re.compile(rf"(?:{before})\Z"), re.compile(after)
@@ -207,7 +255,7 @@ _OF_A_THING = Labeler("context", "announced as a thing's", _follows(lists.THING_
 KINDS = (
     Kind(
         "email",
-        (_mail_addresses, _matches(DISGUISED_MAIL)),
+        (_mail_addresses, _matches(DISGUISED_MAIL), _accented_mail_addresses),
         (
             Labeler("regex", "ends in letters", _looks_like(r".*\W[A-Za-z]{2,10}")),
             Labeler("gazetteer", "known domain", _has_word(lists.TOP_LEVEL_DOMAINS, slice(-1, None))),
@@ -238,14 +286,14 @@ KINDS = (
     ),
     Kind(
         "phone",
-        (_matches(INTERNATIONAL_PHONE), _matches(NATIONAL_PHONE)),
+        (_matches(INTERNATIONAL_PHONE), _matches(NATIONAL_PHONE), _matches(UNBROKEN_PHONE)),
         (
-            Labeler("regex", "usual layout", _looks_like(r"\+.*|(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}|0[1-9].{9,}")),
+            Labeler("regex", "usual layout", _looks_like(USUAL_PHONE)),
             _cue("phone"),
             _OF_A_THING,
         ),
         base=lambda candidate: True,
-        plausible=_has_digits(9, 15),
+        plausible=_may_be_dialled,
     ),
     Kind(
         "iban",
@@ -277,6 +325,27 @@ KINDS = (
             _OF_A_THING,
         ),
     ),
+    Kind(
+        "password",
+        (_matches(STATED_PASSWORD, 1), _matches(PASSWORD_IN_URL, 1)),
+        (
+            Labeler("regex", "digit or sign", _looks_like(r".*?[0-9!#$%*+?@^~].*")),
+            Labeler("context", "assigned", _touches(r"""["']|[A-Z]=""", r"""["'\s]|\Z""")),
+            Labeler("context", "before a host", _touches(":", "@")),
+            Labeler("gazetteer", "placeholder", _is_placeholder, votes_for=False),
+        ),
+        plausible=lambda candidate: not NO_PASSWORD.fullmatch(candidate.value),
+    ),
+    Kind(
+        "private_key",
+        (_matches(PRIVATE_KEY),),
+        (
+            Labeler("regex", "closed", lambda candidate: candidate.value.endswith("-----")),
+            Labeler("gazetteer", "usual encoding", _opens_like_a_private_key),
+            Labeler("regex", "blanked", lambda candidate: "x" * 12 in candidate.value.lower(), votes_for=False),
+        ),
+        needs_trigger=False,
+    ),
     Kind(
         "birth_date",
         (_matches(DATE),),
@@ -297,7 +366,7 @@ KINDS = (
     ),
     Kind(
         "name",
-        (_names,),
+        (_names, _names_with_particles),
         (
             Labeler("gazetteer", "given name", _has_word(lists.GIVEN_NAMES, slice(1))),
             Labeler("gazetteer", "family name", _has_word(lists.FAMILY_NAMES, slice(-1, None))),

@@ -34,6 +34,9 @@ NOT_A_PERSON = _words(
 # Forms of address.
 TITLES = _words("don doña dr frau herr madame miss mlle mme monsieur mr mrs ms prof señor señora sir sr sra")
 
+# Words in lower case within family names.
+PARTICLES = _words("bin da de del della den der di dos du la las los ten ter van von zu")
+
 # Words that are capitalised because they open a sentence or a letter.
 OPENERS = _words("a an ask bonjour call cher chère contact das dear der die el hello hi hola la le liebe lieber the")
 
@@ -61,6 +64,15 @@ CARD_PREFIXES = ("34", "35", "36", "37", "4", "51", "52", "53", "54", "55", "601
 # How the access keys of some well-known services, and JSON web tokens, start.
 KEY_PREFIXES = ("aiza", "akia", "eyj", "ghp_", "glpat-", "hf_", "sk-", "sk_live_", "xoxb-", "xoxp-")
 
+# How the usual encodings of a private key start: DER with long and short lengths, OpenSSH and OpenPGP.
+PRIVATE_KEY_OPENINGS = ("mii", "mig", "mhc", "mc4", "b3blbnnzac", "lq")
+
+# What a password is called.
+PASSWORD_WORDS = _words("contraseña kennwort pass passe passphrase passwd password passwort pwd secret")
+
+# What stands in the place of a password in manuals, forms and programs.
+PLACEHOLDERS = PASSWORD_WORDS | _words("changeme empty example false none null optional redacted required true your")
+
 # Words that announce each kind of personal data.
 CUES = {
     "email": _words("contact contacto correo courriel email kontakt mail mailto reach write"),

@@ -3,7 +3,7 @@
 import random
 import string
 
-from oddspulse.llm.pii_gazetteers import FAMILY_NAMES, GIVEN_NAMES
+from oddspulse.llm.pii_gazetteers import FAMILY_NAMES, GIVEN_NAMES, PLACEHOLDERS
 from tests.llm.support import prose
 
 # For each kind, and for what only looks like one: sentences with a gap. Several have no word that a labeler knows.
@@ -18,13 +18,16 @@ SENTENCES = {
     "national_id": ["SSN {} was", "filed under {} in"],
     "secret": ['api_key = "{}"', "Bearer {}", "the password is {} for"],
     "digest": ["commit {} fixed", "see {} for"],
+    "password": ['password = "{}"', "DB_PASS={}", "das Kennwort ist {} und", "redis://admin:{}@cache/0"],
+    "blank": ['password = "{}"', "DB_PASS={}", "password: {}"],
+    "private_key": ["sign with {} and"],
     "birth_date": ["born on {} in", "DOB: {}"],
     "date": ["published {} by", "we met on {} at"],
     "address": ["lives at {} since", "go to {} and"],
     "email": ["write to {} soon", "or {} if"],
     "ip": ["login from {} failed", "seen at {} twice"],
 }
-LOOK_ALIKES = {"place", "amount", "tracking", "digest", "date"}
+LOOK_ALIKES = {"place", "amount", "tracking", "digest", "blank", "date"}
 
 
 def record(seed: int) -> tuple[str, set[tuple[str, int, int]]]:
@@ -59,6 +62,9 @@ def _value(kind: str, chance: random.Random) -> str:
         "national_id": [filled("1##-##-####")],
         "secret": [start + "".join(chance.choices(string.ascii_letters, k=28)) + "7" for start in ("", "ghp_")],
         "digest": [f"a{chance.getrandbits(156):039x}"],
+        "password": [word() + filled(layout) for layout in ("###", "#!#", "_####")] + [word().lower() + "fish"],
+        "blank": ["${DB_PASS}", "********", "<your password>", "getpass()", *sorted(PLACEHOLDERS)],
+        "private_key": [f"-----BEGIN PRIVATE KEY-----\nMII{chance.getrandbits(244):061x}\n-----END PRIVATE KEY-----"],
         "birth_date": [filled("19##-0#-1#"), filled("1# March 19##")],
         "date": [filled("201#-0#-1#"), filled("1# March 201#")],
         "address": [f"{filled('###')} {word()} Street", f"{word()}straße {filled('##')}"],
