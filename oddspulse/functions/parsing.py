@@ -1,6 +1,6 @@
 """Strict readers for the values in vendor JSON. Each gives null for text that it cannot read."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Spark's casts also accept padding, hexadecimal, "inf" and "1d", none of which is a vendor's number.
@@ -10,18 +10,21 @@ NUMBER = rf"\A(?:{DECIMAL_NUMBER}|NaN|-?Infinity)\z"
 # Epoch milliseconds at the start of the year 1 and of the year 10000.
 FIRST_MILLIS = -62_135_596_800_000
 END_MILLIS = 253_402_300_800_000
+# Nearly all times are such whole numbers, which lie within those years and need no decimal arithmetic.
+WHOLE_MILLIS = r"\A[0-9]{1,14}+\z"
 
 
-def json_document(text: Column) -> Column:
-    """A text that is exactly one JSON value, as a variant.
+def with_json_document(rows: DataFrame, name: str, text: Column) -> DataFrame:
+    """Add a text that is exactly one JSON value, as a variant.
 
     Spark stops reading after the first value and would accept `[1] oops`. So the text is parsed as the
     first element of an array whose second element, a hash of the text, has to be reached as well.
     """
     seal = F.xxhash64(text)
     sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
-    intact = F.try_variant_get(sealed, "$[1]", "bigint") == seal
-    return F.when(intact, F.try_variant_get(sealed, "$[0]", "variant"))
+    intact = F.try_variant_get(name, "$[1]", "bigint") == seal
+    # Within a single expression, the condition and its branch would each parse the text.
+    return rows.withColumn(name, sealed).withColumn(name, F.when(intact, F.try_variant_get(name, "$[0]", "variant")))
 
 
 def non_blank(text: Column) -> Column:
@@ -42,4 +45,5 @@ def epoch_millis(text: Column) -> Column:
     """
     size = F.abs(number(text))
     exact = F.when(size < 1e-4, 0).when(size < 1e15, (text.try_cast("decimal(18,3)") * 1000).cast("long"))
-    return F.when(exact.between(FIRST_MILLIS * 1000, END_MILLIS * 1000 - 1), F.timestamp_micros(exact))
+    whole = F.when(text.rlike(WHOLE_MILLIS), F.timestamp_millis(text.try_cast("long")))
+    return whole.when(exact.between(FIRST_MILLIS * 1000, END_MILLIS * 1000 - 1), F.timestamp_micros(exact))

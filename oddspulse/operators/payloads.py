@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from oddspulse.functions.evaluation import computed_once
-from oddspulse.functions.parsing import epoch_millis, json_document, non_blank, number
+from oddspulse.functions.parsing import epoch_millis, non_blank, number, with_json_document
 from oddspulse.schemas import MARKET, PRICE_TICK
 
 LISTING = "markets"
@@ -146,8 +146,7 @@ def _unpack(responses: DataFrame, value_type: str = "string") -> DataFrame:
     )
     envelope = ["response_id", "kind", "vendor_id", "fetched_at"]
     return (
-        responses.dropDuplicates(["response_id"])
-        .withColumn("document", json_document(F.when(usable, F.col("body"))))
+        with_json_document(responses.dropDuplicates(["response_id"]), "document", F.when(usable, F.col("body")))
         .select(*envelope, failure.alias("failure"), elements.alias("elements"))
         .select(*envelope, "failure", F.posexplode_outer("elements").alias("pos", "entry"))
         .where(F.col("pos").isNotNull() | F.col("failure").isNotNull())

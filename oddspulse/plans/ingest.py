@@ -9,8 +9,9 @@ from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from oddspulse.operators.integrity import UNKNOWN_MARKET, flag_unknown_markets
+from oddspulse.operators.integrity import UNKNOWN_MARKET, orphans
 from oddspulse.operators.merge import arrived_in_response
 from oddspulse.operators.monitoring import RECEIPT_TYPES, receipts
 from oddspulse.operators.payloads import (
@@ -91,11 +92,10 @@ def ingest_listings(store: Store, responses: DataFrame, vendor: Vendor = DEFAULT
 def screen(store: Store, responses: DataFrame, markets: DataFrame, vendor: Vendor = DEFAULT_VENDOR) -> Counter[str]:
     """Quarantine all that `ingest` would refuse given these markets, and change nothing else."""
     with scratch_scope():
-        listings = _stage_listings(responses, vendor)
-        checked = flag_unknown_markets(checked_candles(responses, vendor), _known_markets(markets, listings))
-        candles, _ = run_together(store.spark, partial(_stage, refused(checked)), partial(quarantine, store, listings))
-        quarantine(store, candles)
-        return listings.rejects + candles.rejects
+        listings, candles = parse_responses(responses, vendor)
+        both = _refused_candles(candles, _known_markets(markets, listings)).with_rejects_of(listings)
+        quarantine(store, both)
+        return both.rejects
 
 
 def parse_responses(responses: DataFrame, vendor: Vendor) -> list[Delivery]:
@@ -119,17 +119,17 @@ def store_candles(
 
     The ticks are published only after the `first` jobs, which run meanwhile.
     """
-    checked = flag_unknown_markets(candles.rows, markets)
+    admitted = accepted(candles.rows).join(markets.select("market_uid"), "market_uid", "semi")
 
     def refuse() -> Delivery:
-        others = _stage(refused(checked))
+        others = _refused_candles(candles, markets)
         set_aside(others)
         return others
 
-    merge = partial(upsert_ticks, store.ticks, arrived_in_response(accepted(checked)), candles.accepted, *first)
+    merge = partial(upsert_ticks, store.ticks, arrived_in_response(admitted), candles.accepted, *first)
     others, _ = run_together(store.spark, refuse, merge)
     stored = replace(candles.accepted, row_count=candles.accepted.row_count - others.rejects[UNKNOWN_MARKET])
-    return replace(others, rows=checked, accepted=stored)
+    return replace(others, rows=admitted.unionByName(others.rows), accepted=stored)
 
 
 def quarantine(store: Store, delivery: Delivery) -> None:
@@ -157,9 +157,13 @@ def _upsert_listed(store: Store, listings: Delivery) -> None:
 
 
 def _known_markets(markets: DataFrame, listings: Delivery) -> DataFrame:
-    known = markets.select("market_uid").union(accepted(listings.rows).select("market_uid")).distinct()
-    # As in `lookup`, rebalancing the grouped side lets adaptive execution split the busiest market's candles.
-    return known.hint("rebalance")
+    """Each stored or listed market, at most twice, which is all the same to a semi-join or an anti-join."""
+    return markets.select("market_uid").union(accepted(listings.rows).select("market_uid").distinct())
+
+
+def _refused_candles(candles: Delivery, markets: DataFrame) -> Delivery:
+    unknown = orphans(accepted(candles.rows), markets).withColumn("reason", F.lit(UNKNOWN_MARKET))
+    return _stage(refused(candles.rows).unionByName(unknown))
 
 
 def _stage_listings(responses: DataFrame, vendor: Vendor) -> Delivery:

@@ -1,6 +1,7 @@
 """Queries on landed vendor responses and on rows delivered by other loaders."""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +12,9 @@ from oddspulse.operators.payloads import DEFAULT_VENDOR, Vendor
 from oddspulse.plans import changes, exports, ingest, loading, lookback
 from oddspulse.queries import AS_OF
 from oddspulse.schemas import API_RESPONSE, MARKET, MARKET_UPDATE, PRICE_TICK, TICK_UPDATE
+from oddspulse.session import run_together
 from oddspulse.sources.files import read_table
+from oddspulse.sources.scratch import scratch_scope
 from oddspulse.sources.store import scratch_copy, scratch_store
 
 
@@ -54,8 +57,11 @@ def ingest_markets(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def ingest_ticks(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The tick table after all landed listings and candles have been applied."""
-    store = scratch_copy(spark, sf_dir, MARKET, PRICE_TICK)
-    ingest.ingest(store, read_table(spark, sf_dir, API_RESPONSE))
+    load = partial(scratch_copy, spark, sf_dir, MARKET, PRICE_TICK)
+    parse = partial(ingest.parse_responses, read_table(spark, sf_dir, API_RESPONSE), DEFAULT_VENDOR)
+    with scratch_scope():
+        store, parsed = run_together(spark, load, parse)
+        ingest.store_parsed(store, *parsed)
     return store.ticks.read().select(*PRICE_TICK.columns)
 
 
