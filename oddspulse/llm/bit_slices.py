@@ -10,6 +10,11 @@ import numpy as np
 WORD_BITS = 64
 
 
+def exact_type(bound: int) -> type:
+    """The fastest type that holds all integers up to this size: machine words, or else Python's integers."""
+    return np.int64 if bound < 2**63 else object
+
+
 def bit_planes(shifted: np.ndarray) -> np.ndarray:
     """Unsigned rows as an array (dimension, bit, word), in which a word holds that bit of 64 rows."""
     rows, dimensions = shifted.shape
@@ -20,14 +25,15 @@ def bit_planes(shifted: np.ndarray) -> np.ndarray:
 
 
 def cross_products(planes: np.ndarray) -> np.ndarray:
-    """The matrix of the sums of products of any two dimensions, as Python integers."""
-    dimensions, bits, _ = planes.shape
+    """The matrix of the sums of products of any two dimensions."""
+    dimensions, bits, words = planes.shape
     by_weight = np.zeros((dimensions, dimensions, 2 * bits - 1), np.int64)
     for dimension in range(dimensions):
         for bit in range(bits):
             shared = np.bitwise_count(planes[dimension, bit] & planes[dimension:])
             by_weight[dimension, dimension:, bit : bit + bits] += shared.sum(axis=2, dtype=np.uint32)
-    upper = sum(by_weight[:, :, weight].astype(object) << weight for weight in range(2 * bits - 1))
+    exact = exact_type(words * WORD_BITS * 4**bits)
+    upper = sum(by_weight[:, :, weight].astype(exact) << weight for weight in range(2 * bits - 1))
     return upper + np.triu(upper, 1).T
 
 
@@ -35,7 +41,9 @@ def moments(vectors: np.ndarray) -> np.ndarray:
     """The sum of the outer products of (1, x) over all rows x: their number, their sums and their cross-products."""
     least = vectors.min(axis=0)
     shifted = np.column_stack([np.ones(len(vectors), np.uint64), (vectors - least).view(np.uint64)])
-    products = cross_products(bit_planes(shifted))
-    shift = np.array([0, *least.tolist()], object)
+    # A shifted entry and its shift together are at most three times the largest entry.
+    reach = 3 * max(-int(least.min(initial=0)), int(vectors.max(initial=1)))
+    exact = exact_type(len(vectors) * reach**2)
+    products, shift = cross_products(bit_planes(shifted)).astype(exact), np.array([0, *least.tolist()], exact)
     mixed = np.outer(shift, products[0])
     return products + mixed + mixed.T + len(vectors) * np.outer(shift, shift)

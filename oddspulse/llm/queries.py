@@ -114,7 +114,10 @@ def bpe_round_trip(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None =
 
 
 def whitened_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each usable embedding in the leading whitened components, one row for each, with how good the fit is."""
+    """Each usable embedding in the leading whitened components, one row for each, with how good the fit is.
+
+    `deviation` grows with n² and is null beyond 64 bits, so `deviation_digits` has the same number as text.
+    """
     embeddings = read_corpus_table(spark, sf_dir, "embeddings")
     fitted = fit_whitening(embeddings, REPORTED_COMPONENTS)
     values = whiten(embeddings, fitted).select("vec_id", "deviation", F.posexplode("whitened").alias("place", "value"))
@@ -122,10 +125,11 @@ def whitened_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
         "vec_id",
         (F.col("place") + 1).alias("component"),
         F.lit(fitted.n).cast("bigint").alias("n"),
-        "deviation",
+        F.col("deviation").try_cast("bigint").alias("deviation"),
         F.col("value").alias("whitened"),
         F.lit(fitted.explained.tolist()).cast("array<double>")[F.col("place")].alias("explained"),
         F.lit(fitted.identity_error).alias("identity_error"),
+        values["deviation"].cast("string").alias("deviation_digits"),
     )
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from oddspulse.functions.numeric import is_finite
 from oddspulse.llm.arrays import list_array
-from oddspulse.llm.bit_slices import moments
+from oddspulse.llm.bit_slices import exact_type, moments
 from oddspulse.llm.broadcasts import share
 from oddspulse.llm.expressions import let
 from oddspulse.sources.scratch import materialize_observed, scratch_scope
@@ -25,6 +25,10 @@ from oddspulse.sources.scratch import materialize_observed, scratch_scope
 SCALE = 256
 # Sums of any size cross the shuffle as digits of so many bits, which two billion tasks can add without overflow.
 DIGIT_BITS = 32
+# Each block costs some work for every pair of dimensions, so batches of wide vectors are joined to so many entries.
+BLOCK_ENTRIES = 3_000_000
+DEVIATION_DIGITS = 38
+WHITENED = f"vec_id bigint, whitened array<double>, deviation decimal({DEVIATION_DIGITS}, 0)"
 
 
 @dataclass(frozen=True)
@@ -51,7 +55,7 @@ class Whitening:
 
     def centred(self, vectors: np.ndarray) -> np.ndarray:
         """The vectors less their mean. Its whole part is taken out in integers."""
-        whole, rest = np.array([divmod(total, max(self.n, 1)) for total in self.sums], np.int64).reshape(-1, 2).T
+        whole, rest = self._mean()
         distance = (np.maximum(vectors, whole) - np.minimum(vectors, whole)).view(np.uint64)
         return np.where(vectors < whole, -1.0, 1.0) * distance - rest / max(self.n, 1)
 
@@ -61,11 +65,19 @@ class Whitening:
         return self.centred(vectors) @ self.axes[:, varies] / np.sqrt(self.variances[varies])
 
     def deviations(self, vectors: np.ndarray) -> pa.Array:
-        """Each vector's sum of (n * x - sums)², exactly, or null if that does not fit into 64 bits."""
-        # Arithmetic that wraps around is exact whenever the result fits, and an estimate says if it does.
-        scaled = self.n * vectors - np.array([total % 2**64 for total in self.sums], np.uint64).view(np.int64)
-        exact, estimate = (scaled * scaled).sum(axis=1), np.square(self.n * self.centred(vectors)).sum(axis=1)
-        return pa.array(exact, mask=(exact < 0) | (estimate > 1.5 * 2.0**63))
+        """Each vector's sum of (n * x - sums)², exactly, or null if that has more than `DEVIATION_DIGITS` digits."""
+        # With the square multiplied out, only a few numbers of each row outgrow a machine word as n grows.
+        whole, rest = self._mean()
+        reach = int(np.abs(self.centred(vectors)).max(initial=0)) + 2
+        exact = exact_type(len(rest) * reach * max(reach, self.n))
+        offsets = vectors.astype(exact) - whole.astype(exact)
+        squares, mixed = ((offsets * other).sum(axis=1).astype(object) for other in (offsets, rest))
+        totals = self.n**2 * squares - 2 * self.n * mixed + sum(part**2 for part in rest.tolist())
+        return pa.array(np.where(totals < 10**DEVIATION_DIGITS, totals, None), pa.decimal128(DEVIATION_DIGITS))
+
+    def _mean(self) -> np.ndarray:
+        """The whole parts of the mean, and the remainders of the sums."""
+        return np.array([divmod(total, max(self.n, 1)) for total in self.sums], np.int64).reshape(-1, 2).T
 
 
 def fit_whitening(embeddings: DataFrame, components: int | None = None, scale: int = SCALE) -> Whitening:
@@ -92,7 +104,7 @@ def whiten(embeddings: DataFrame, whitening: Whitening) -> DataFrame:
     """For each row with a usable vector (see `fit_whitening`): vec_id, its `whitened` vector and its `deviation`.
 
     A component without variance is null. `deviation` is n² times the squared distance from the mean, as an exact
-    integer, or null beyond 64 bits. Dimensions that the fit did not have are ignored. Null and repeated ids stay,
+    integer, or null beyond 38 digits. Dimensions that the fit did not have are ignored. Null and repeated ids stay,
     and so do repeated rows. No rows give no rows. Nothing is shuffled.
     """
     shared = share(embeddings.sparkSession, whitening)
@@ -108,7 +120,7 @@ def whiten(embeddings: DataFrame, whitening: Whitening) -> DataFrame:
             yield pa.record_batch(columns, ["vec_id", "whitened", "deviation"])
 
     rows = _usable(embeddings).select(F.col("vec_id").cast("bigint"), _quantised(whitening.scale))
-    return rows.mapInArrow(transform, "vec_id bigint, whitened array<double>, deviation bigint")
+    return rows.mapInArrow(transform, WHITENED)
 
 
 def _usable(embeddings: DataFrame) -> DataFrame:
@@ -132,12 +144,23 @@ def _matrix(vectors: pa.ListArray, width: int) -> np.ndarray:
     return matrix[:, :width]
 
 
+def _blocks(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[np.ndarray]:
+    held = []
+    for batch in batches:
+        held.append(_matrix(batch["x"], width))
+        if sum(map(len, held)) * (width + 1) >= BLOCK_ENTRIES:
+            block, held = np.concatenate(held), []
+            yield block
+    if held:
+        yield np.concatenate(held)
+
+
 def _moments(vectors: DataFrame, width: int) -> np.ndarray:
     """The `moments` of all vectors."""
     upper = np.triu_indices(width + 1)
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = sum((moments(_matrix(batch["x"], width))[upper] for batch in batches), np.zeros(len(upper[0]), object))
+        sums = sum((moments(block)[upper] for block in _blocks(batches, width)), np.zeros(len(upper[0]), object))
         signs, rest, shift = np.where(sums < 0, -1, 1), np.abs(sums), 0
         while len(cells := np.flatnonzero(rest)):
             digits = signs[cells] * (rest[cells] % 2**DIGIT_BITS).astype(np.int64)
@@ -174,7 +197,9 @@ def _identity_error(vectors: DataFrame, whitening: Whitening) -> float:
 
 def _whitened_products(batches: Iterator[pa.RecordBatch], shared: Broadcast) -> Iterator[pa.RecordBatch]:
     """The sums of the outer products of (1, w). Whitened vectors are centred already, up to rounding."""
+    model = shared.value
+    products = np.zeros((np.count_nonzero(model.variances) + 1) ** 2)
     for batch in batches:
-        values = shared.value.whitened(_matrix(batch["x"], len(shared.value.sums)))
-        values = np.column_stack([np.ones(len(values)), values])
-        yield pa.record_batch([np.arange(values.shape[1] ** 2), (values.T @ values).ravel()], ["cell", "product"])
+        values = np.column_stack([np.ones(len(batch)), model.whitened(_matrix(batch["x"], len(model.sums)))])
+        products += (values.T @ values).ravel()
+    yield pa.record_batch([np.arange(len(products)), products], ["cell", "product"])

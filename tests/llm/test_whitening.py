@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from oddspulse.llm.bit_slices import moments
 from oddspulse.llm.corpus import TABLES
 from oddspulse.llm.queries import whitened_embeddings
-from oddspulse.llm.whitening import fit_whitening, whiten
+from oddspulse.llm.whitening import BLOCK_ENTRIES, Whitening, fit_whitening, whiten
 from tests.support import INF, NAN, assert_same, rows
 
 
@@ -25,6 +25,29 @@ def test_bit_planes_give_the_exact_sums_of_products(count, reach):
     assert (moments(vectors) == with_ones.T @ with_ones).all()
 
 
+@pytest.mark.parametrize("bits", range(24, 33))
+def test_sums_of_products_stay_exact_where_they_outgrow_machine_words(bits):
+    vectors = np.array([[2**bits - 1, -(2**bits)]] * 63 + [[-(2**bits), 2**bits - 1]])
+    with_ones = np.column_stack([np.ones(64, np.int64), vectors]).astype(object)
+    assert moments(vectors).tolist() == (with_ones.T @ with_ones).tolist()
+
+
+def test_a_task_with_several_blocks_counts_every_vector_once(spark):
+    count = BLOCK_ENTRIES // 40
+    vector = F.transform(F.sequence(F.lit(1), F.lit(64)), lambda place: F.col("id") * place / 256)
+    fitted = fit_whitening(spark.range(count, numPartitions=1).select(vector.alias("embedding")), components=1)
+    assert (fitted.n, fitted.sums) == (count, tuple(sum(range(count)) * place for place in range(1, 65)))
+    assert fitted.identity_error < 1e-9
+
+
+@pytest.mark.parametrize(("n", "reach"), [(3, 100), (10**8, 100), (10**12, 300), (10**12, 10**6), (7, 10**15)])
+def test_deviations_are_exact_for_any_number_of_vectors(n, reach):
+    vectors = np.random.default_rng(1).integers(-reach, reach, (20, 16))
+    sums = tuple(n * entry // 3 + 1 for entry in vectors[0].tolist())
+    expected = [sum((n * entry - total) ** 2 for entry, total in zip(row, sums)) for row in vectors.tolist()]
+    assert Whitening(256, n, sums, np.eye(16), np.ones(16), 16.0).deviations(vectors).to_pylist() == expected
+
+
 def test_the_query_equals_a_plain_eigendecomposition(spark, sample_tables):
     stored = dict(rows(pq.read_table(f"{sample_tables}/embeddings.parquet"), "vec_id", "embedding"))
     whole = np.array([[floor(256 * entry) for entry in stored[vec_id]] for vec_id in sorted(stored)])
@@ -60,13 +83,19 @@ def test_unusable_vectors_go_short_ones_are_filled_and_flat_components_are_null(
     assert_same(found, [(vec_id, side, None, 512**2) for vec_id, side in ((5, -1.0), (6, -1.0), (7, 1.0), (8, 1.0))])
 
 
-def test_a_deviation_beyond_64_bits_is_null(spark):
+def test_the_query_gives_a_deviation_beyond_64_bits_as_digits(spark, tmp_path):
+    embeddings(spark, [[-(2.0**30)], [2.0**30]]).write.parquet(str(tmp_path / "embeddings.parquet"))
+    assert rows(whitened_embeddings(spark, str(tmp_path)), "deviation", "deviation_digits") == [(None, str(2**78))] * 2
+
+
+def test_a_deviation_beyond_38_digits_is_null(spark):
     extremes = embeddings(spark, [[-1e300], [1e300]])
     assert_same(rows(whiten(extremes, fit_whitening(extremes))), [(0, [-1.0], None), (1, [1.0], None)])
 
 
 @pytest.mark.parametrize(
-    ("vectors", "expected"), [([], []), ([None], []), ([[0.5]] * 2, [(n, 1, 1, 0, None, 0.0, 0.0) for n in range(2)])]
+    ("vectors", "expected"),
+    [([], []), ([None], []), ([[0.5]] * 2, [(n, 1, 1, 0, None, 0.0, 0.0, "0") for n in range(2)])],
 )
 def test_a_table_with_nothing_that_varies(spark, tmp_path, vectors, expected):
     embeddings(spark, vectors).write.parquet(str(tmp_path / "embeddings.parquet"))
