@@ -26,6 +26,7 @@ TRIGGER = re.compile(r"[0-9@\[(=:]")
 # The Latin letters with their accented forms.
 _UPPER, _LOWER = ("".join(filter(has_case, map(chr, range(0x250)))) for has_case in (str.isupper, str.islower))
 _CAPITALISED = f"[{_UPPER}][{_LOWER}]{{1,30}}+"
+_CAPITALS = f"[{_UPPER}]{{2,30}}+(?:-[{_UPPER}]{{2,30}}+)?"
 _STREET = "|".join(sorted(lists.STREET_WORDS))
 _NAME_PART = rf"(?:[{_UPPER}]\.\ )?(?:[OD]'|Mc)?{_CAPITALISED}(?:-{_CAPITALISED})?"
 _PARTICLES = rf"(?:{_CAPITALISED} )?(?:(?:{'|'.join(sorted(lists.PARTICLES))}) ){{1,2}}"
@@ -74,6 +75,11 @@ ADDRESS = (
 CAPITALISED_RUN = re.compile(rf"[{_UPPER}](?<!\w.)[{_LOWER}]{{1,30}}+(?:-{_CAPITALISED})?(?: {_NAME_PART}){{1,4}}\b")
 AFTER_SHORT_TITLE = re.compile(rf"(?:Dr|Mme|Mrs?|Ms|Prof|Sra?)\. ((?:{_PARTICLES})?{_NAME_PART})\b(?![ -][{_UPPER}])")
 BEFORE_PARTICLES = re.compile(rf"[{_UPPER}](?<!\w.)[{_LOWER}]{{1,30}}+(?= ({_PARTICLES}{_NAME_PART})\b)")
+# Two words as a form or a register has them: one or both in capitals, or with a comma between them.
+NAME_IN_FORM = re.compile(
+    rf"[{_UPPER}](?<![\w-].)(?:[{_UPPER}-]{{1,40}}+(?=(,? (?:{_CAPITALS}|{_CAPITALISED}))\b)"
+    rf"|[{_LOWER}]{{1,30}}+(?=(, {_CAPITALISED}(?! {_CAPITALISED})| {_CAPITALS})\b))"
+)
 
 
 @dataclass
@@ -176,6 +182,10 @@ def _names_with_particles(text: str) -> Iterator[Span]:
             yield match.span(1)
 
 
+def _names_in_forms(text: str) -> Iterator[Span]:
+    return ((match.start(), match.end(match.lastindex)) for match in NAME_IN_FORM.finditer(text))
+
+
 def _looks_like(pattern: str) -> Check:
     compiled = re.compile(pattern)
     return lambda candidate: compiled.fullmatch(candidate.value)
@@ -231,6 +241,28 @@ def _names_street(candidate: Candidate) -> bool:
     return not is_alone and any(word in lists.STREET_WORDS or word.endswith(endings) for word in candidate.words)
 
 
+def _has_given_name(candidate: Candidate) -> bool:
+    return candidate.words[-1 if "," in candidate.value else 0] in lists.GIVEN_NAMES
+
+
+def _has_family_name(candidate: Candidate) -> bool:
+    return candidate.words[0 if "," in candidate.value else -1] in lists.FAMILY_NAMES
+
+
+def _may_be_a_name(candidate: Candidate) -> bool:
+    """A single word needs a title. Acronyms and lists look like the names in forms, so those need two signs."""
+    previous = "".join(candidate.before[:1])
+    if not NAME_IN_FORM.match(candidate.value):
+        return len(candidate.words) > 1 or previous in lists.TITLES
+    is_announced = previous in lists.TITLES or previous in lists.CUES["name"]
+    return _has_given_name(candidate) + _has_family_name(candidate) + is_announced >= 2
+
+
+def _is_any_number(candidate: Candidate) -> bool:
+    """One in five long numbers starts like a card's. A mistyped card is at least grouped or announced as one."""
+    return candidate.value.isdigit() and not _passes_luhn(candidate) and not _cue("card").speaks(candidate)
+
+
 def _is_placeholder(candidate: Candidate) -> bool:
     return not candidate.digits and any(word in lists.PLACEHOLDERS for word in candidate.words)
 
@@ -280,6 +312,7 @@ KINDS = (
             Labeler("gazetteer", "network", lambda c: len(c.digits) > 14 and c.digits.startswith(lists.CARD_PREFIXES)),
             _cue("card"),
             _OF_A_THING,
+            Labeler("regex", "bare digits that fail the check", _is_any_number, votes_for=False),
         ),
         base=_passes_luhn,
         plausible=_has_digits(12, 19),
@@ -366,15 +399,15 @@ KINDS = (
     ),
     Kind(
         "name",
-        (_names, _names_with_particles),
+        (_names, _names_with_particles, _names_in_forms),
         (
-            Labeler("gazetteer", "given name", _has_word(lists.GIVEN_NAMES, slice(1))),
-            Labeler("gazetteer", "family name", _has_word(lists.FAMILY_NAMES, slice(-1, None))),
+            Labeler("gazetteer", "given name", _has_given_name),
+            Labeler("gazetteer", "family name", _has_family_name),
             Labeler("gazetteer", "not a person", _has_word(lists.NOT_A_PERSON), votes_for=False),
             Labeler("context", "title", _follows(lists.TITLES, within=1)),
             _cue("name", within=2),
         ),
-        plausible=lambda candidate: len(candidate.words) > 1 or _follows(lists.TITLES, within=1)(candidate),
+        plausible=_may_be_a_name,
         needs_trigger=False,
     ),
 )
