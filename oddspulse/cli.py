@@ -16,7 +16,7 @@ from oddspulse.functions.time import EPOCH, as_utc, to_micros
 from oddspulse.operators import history, serving
 from oddspulse.operators.payloads import DEFAULT_VENDOR, Vendor
 from oddspulse.operators.scoring import ranked_scores
-from oddspulse.plans import changes, cycle, exports, ingest, loading, lookback, maintenance, rollups, scoring
+from oddspulse.plans import changes, cycle, exports, ingest, loading, lookback, maintenance, refetch, rollups, scoring
 from oddspulse.queries import ready_made_queries
 from oddspulse.schemas import API_RESPONSE, CORE_TABLES, MARKET_REMOVAL, TICK_UPDATE, TREND_SCORE
 from oddspulse.session import build_session
@@ -82,6 +82,18 @@ def export_changes(store: Store, args: argparse.Namespace) -> None:
     print(*exports.export_records(store, "tick_change", found).locations())
 
 
+def unlisted(store: Store, args: argparse.Namespace) -> None:
+    """Publish the open markets that the vendor no longer lists as JSON records, and print their folder."""
+    found = refetch.unlisted_markets(store, args.now, args.vendor_name, timedelta(hours=args.hours))
+    print(*exports.export_records(store, "unlisted_markets", found).locations())
+
+
+def provisional(store: Store, args: argparse.Namespace) -> None:
+    """Publish the ticks that were last fetched before their hour ended as JSON records, and print their folder."""
+    found = refetch.provisional_ticks(store, args.now, timedelta(days=args.days))
+    print(*exports.export_records(store, "provisional_ticks", found).locations())
+
+
 def score(store: Store, args: argparse.Namespace) -> None:
     """Score and rank all open markets."""
     scoring.score_store(store, args.now, ScoreProfile(min_liq=args.min_liq))
@@ -210,6 +222,7 @@ def build_parser() -> argparse.ArgumentParser:
     command("update-ticks", update_ticks, landing, rescan)
     command("quotes", quotes)
     command("changes", export_changes).add_argument("--after", type=_moment, default=EPOCH, help="last merged_at seen")
+    command("provisional", provisional, now).add_argument("--days", type=int, default=refetch.REACH.days)
     command("score", score, now, gate)
     command("cycle", run_cycle, responses, raw, now, gate)
     command("replay", replay, responses).add_argument("--max-cycles", type=int)
@@ -224,6 +237,10 @@ def build_parser() -> argparse.ArgumentParser:
     command("timeline", timeline).add_argument("market_uid")
     command("search", search).add_argument("text")
 
+    silent = command("unlisted", unlisted, now)
+    silent.add_argument("--vendor-name", default=DEFAULT_VENDOR.name)
+    silent.add_argument("--hours", type=float, default=24.0, help="how long a market may go unlisted")
+
     leaders = command("top", top)
     leaders.add_argument("-n", type=int, default=serving.DEFAULT_TOP)
     leaders.add_argument("--category")

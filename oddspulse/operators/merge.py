@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from oddspulse.schemas import MARKET, MEASURES, PRICE_TICK, TREND_SCORE
+from oddspulse.schemas import MEASURES, PRICE_TICK, TREND_SCORE
 
 CHANGING_MARKET_COLUMNS = ("question", "category", "close_time", "url", "status")
 FIXED_SCORE_COLUMNS = ("category", "vendor")
@@ -51,9 +51,28 @@ def arrived_as_update(rows: DataFrame) -> DataFrame:
     return rows.withColumn("arrival", arrival)
 
 
-def as_market_versions(incoming: DataFrame) -> DataFrame:
-    """Market rows with an `arrival` in the shape of stored ones."""
-    return incoming.select(*MARKET.columns, F.col("arrival").alias("first_arrival"), "arrival")
+def newer_markets(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    """The merged row of each market about which the incoming versions say anything new, with its `change_type`.
+
+    `supersedes` says whether a version arrived after the stored row. Further columns of that row are kept.
+    """
+    winners = dict(zip(("first", "last"), MARKET_WINNERS))
+    versions = incoming.withColumn("first_arrival", F.col("arrival")).groupBy("market_uid")
+    sent = versions.agg(*(winner.aggregate().alias(name) for name, winner in winners.items()))
+    held = stored.withColumns({f"old_{name}": F.struct(*winner.columns) for name, winner in winners.items()})
+    held = held.drop(*(column for winner in MARKET_WINNERS for column in winner.columns))
+    merged = sent.join(held, "market_uid", "left").withColumns(
+        {"first": F.least("first", "old_first"), "last": F.greatest("last", "old_last")}
+    )
+    supersedes = F.col("last") != F.col("old_last")
+    has_other_values = F.col("last").dropFields("arrival") != F.col("old_last").dropFields("arrival")
+    change_type = (
+        F.when(F.col("old_last").isNull(), INSERT)
+        .when(has_other_values | (F.col("first") != F.col("old_first")), UPDATE)
+        .when(supersedes, CONFIRM)
+    )
+    typed = merged.withColumns({"change_type": change_type, "supersedes": supersedes}).dropna(subset="change_type")
+    return typed.select("*", "first.*", "last.*").drop("first", "last", "old_first", "old_last")
 
 
 def merge_ticks(stored: DataFrame, incoming: DataFrame) -> DataFrame:

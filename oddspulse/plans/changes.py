@@ -2,7 +2,8 @@
 
 Each poll sends 48 hours of candles again, nearly all of them as they are stored. Those touch no tick file.
 But a late, older version has to lose against them, so their keys and arrivals are appended to a narrow table
-of *confirmations*. Only versions that are no newer than the newest confirmation are ever looked up there.
+of *confirmations*, with one row for a market's day. Only versions that are no newer than the newest confirmation
+are ever looked up there.
 
 New and corrected ticks are also appended to the *change feed*, with their old values and the time of the merge.
 Whatever is derived from ticks can follow that instead of reading them again. Ticks, feed and confirmations share
@@ -18,6 +19,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from oddspulse.functions.time import from_micros, instant, midnight, to_micros
+from oddspulse.operators.confirmations import pack_hours, unpack_hours
 from oddspulse.operators.merge import CONFIRM, INSERT, UPDATE, newer_versions, without_overruled
 from oddspulse.plans.deliveries import Footprint
 from oddspulse.plans.writes import remove_markets
@@ -48,8 +50,9 @@ def feed_spec(ticks: TableSpec) -> TableSpec:
 
 
 def confirmation_spec(ticks: TableSpec) -> TableSpec:
-    """The record of which deliveries found a tick as it was stored, in the dates and buckets of the ticks."""
-    return replace(ticks, name=f"{ticks.name}_confirmation", types={**_key_types(ticks), "arrival": ARRIVAL})
+    """Which deliveries found ticks as they were stored (see `pack_hours`), in the dates and buckets of the ticks."""
+    types = {**_key_types(ticks), "arrival": ARRIVAL, "hours": "int"}
+    return replace(ticks, name=f"{ticks.name}_confirmation", types=types)
 
 
 def change_feed(ticks: Table) -> Table:
@@ -124,8 +127,11 @@ def expire_feed(table: Table, before: date) -> None:
 
 def fold_confirmations(table: Table, dates: Collection[date]) -> None:
     """Keep only the newest confirmation of each tick on these dates. It overrules all that the others would."""
-    newest = F.max("arrival").alias("arrival")
-    confirmations_of(table).compact(dates, lambda rows: rows.groupBy(*table.spec.key).agg(newest))
+
+    def newest(packed: DataFrame) -> DataFrame:
+        return pack_hours(unpack_hours(packed).groupBy(*table.spec.key).agg(F.max("arrival").alias("arrival")))
+
+    confirmations_of(table).compact(dates, newest)
 
 
 def purge_ticks(table: Table, markets: DataFrame, slots: Collection[int]) -> Purge:
@@ -158,7 +164,7 @@ def _merge(ticks: Revision, incoming: DataFrame, footprint: Footprint) -> None:
         writes.append(partial(ticks.add, changes))
         writes.append(partial(feed.add, changes.withColumn("merged_at", instant(from_micros(merged_at)))))
     if seen.newest_confirmation is not None:
-        writes.append(partial(confirmations.add, versions.where(change_type == CONFIRM)))
+        writes.append(partial(confirmations.add, pack_hours(versions.where(change_type == CONFIRM))))
         earlier = ticks.note().get("confirmed_until", seen.newest_confirmation)
         ticks.set_note(confirmed_until=max(earlier, seen.newest_confirmation))
     if writes:
@@ -189,7 +195,7 @@ def _winning_versions(
     if not doubtful.row_count:
         return versions, seen
     is_later = F.col("arrival.time") >= instant(from_micros(seen.late_since))
-    later = confirmations.read(doubtful.dates, doubtful.slots).where(is_later)
+    later = unpack_hours(confirmations.read(doubtful.dates, doubtful.slots).where(is_later))
     relevant = _with_keys(later, versions.where(late), key, doubtful)
     return materialize_observed(without_overruled(versions, relevant, key), **aggregates)
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from oddspulse import derived
 from oddspulse.operators.integrity import orphans
 from oddspulse.plans.changes import purge_ticks
+from oddspulse.plans.listings import purge_markets
 from oddspulse.plans.lookback import forget_markets
 from oddspulse.plans.writes import delete_rows_of
 from oddspulse.schemas import STORED_TICK, TREND_SCORE, TREND_SIGNAL
@@ -47,7 +48,7 @@ def cascade(store: Store, removals: DataFrame) -> None:
         doomed, slots = _with_slots(removals.select("market_uid").dropna().distinct())
         searched = {table: set(table.paths()) for table in map(store.table, DEPENDENT)}
         _delete_dependent_rows(store, doomed, slots)
-        delete_rows_of(store.markets, doomed)
+        purge_markets(store.markets, doomed, slots)
         for _ in range(SEARCHES):
             store.announce_deletion()
             current = {table: set(table.settled_paths()) for table in searched}

@@ -25,8 +25,9 @@ from oddspulse.operators.payloads import (
 )
 from oddspulse.plans.changes import upsert_ticks
 from oddspulse.plans.deliveries import Delivery, stage_delivery
+from oddspulse.plans.listings import upsert_markets
 from oddspulse.plans.progress import handle_new_files
-from oddspulse.plans.writes import insert_absent, upsert_markets
+from oddspulse.plans.writes import insert_absent
 from oddspulse.schemas import API_RESPONSE, TableSpec
 from oddspulse.session import run_together
 from oddspulse.sources.files import read_files

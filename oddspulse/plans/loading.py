@@ -13,9 +13,10 @@ from oddspulse.operators.payloads import accepted, refused
 from oddspulse.plans.changes import upsert_ticks
 from oddspulse.plans.deliveries import Delivery, stage_delivery
 from oddspulse.plans.feed import announce_runs, run_times
+from oddspulse.plans.listings import upsert_markets
 from oddspulse.plans.lookback import refresh_quotes
 from oddspulse.plans.progress import handle_new_files, handle_new_updates
-from oddspulse.plans.writes import insert_absent, upsert_markets
+from oddspulse.plans.writes import insert_absent
 from oddspulse.schemas import CORE_TABLES, MARKET, MARKET_UPDATE, TICK_UPDATE, TREND_SCORE, ConstraintError, TableSpec
 from oddspulse.session import run_together
 from oddspulse.sources.files import read_files

@@ -17,6 +17,7 @@ from oddspulse.plans.changes import expire_feed, expire_ticks, fold_confirmation
 from oddspulse.plans.deletion import cascade
 from oddspulse.plans.feed import expired_notices
 from oddspulse.plans.ingest import RESPONSE_RECEIPT, RESPONSE_REJECT
+from oddspulse.plans.listings import fold_listings, gather_markets
 from oddspulse.plans.loading import MARKET_UPDATE_REJECT, TICK_UPDATE_REJECT
 from oddspulse.plans.progress import HANDLED_FILE, handled_updates
 from oddspulse.plans.rollups import refresh_rollups
@@ -64,7 +65,8 @@ def compact_aged(
     """Rewrite aged dates compactly, by market and time. A date is redone only if it changed since.
 
     Signals never expire, but they age like their scores, or each run's small folder would stay for ever.
-    Confirmations and `INPUT_RECORDS` age like ticks.
+    Confirmations of ticks and `INPUT_RECORDS` age like ticks. Those of markets are folded when their day has ended,
+    and the markets are gathered when they lie in too many folders.
     """
     _compact(store, now, ticks, scores)
     return _left_for_owner(store)
@@ -109,7 +111,8 @@ def _compact(store: Store, now: datetime, ticks: AgePolicy, scores: AgePolicy) -
     policies = dict.fromkeys([*merged, *map(store.table, INPUT_RECORDS)], ticks)
     policies |= {store.scores: scores, store.signals: scores}
     aged = {table: _older_than(table, now, policy.compact_after) for table, policy in policies.items()}
-    folds = (partial(fold_confirmations, table, aged[table]) for table in merged)
+    folds = [partial(fold_confirmations, table, aged[table]) for table in merged]
+    folds += [partial(fold_listings, store.markets, as_utc(now).date()), partial(gather_markets, store.markets)]
     run_together(store.spark, *(partial(table.compact, dates) for table, dates in aged.items() if dates), *folds)
 
 

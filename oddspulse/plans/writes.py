@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from oddspulse.operators.merge import MARKET_WINNERS, Winner, absent_from, as_market_versions
+from oddspulse.operators.merge import Winner, absent_from
 from oddspulse.sources.scratch import materialize_observed, scratch_scope
 from oddspulse.sources.table import FILE_COLUMN, Revision, Table
 
@@ -23,11 +23,6 @@ def insert_absent(table: Table, rows: DataFrame, dates: Collection[date] | None
         table.revise(insert)
 
 
-def upsert_markets(table: Table, incoming: DataFrame) -> None:
-    """Merge market rows that have an `arrival` into the table."""
-    upsert(table, as_market_versions(incoming), *MARKET_WINNERS)
-
-
 def upsert(table: Table, incoming: DataFrame, *winners: Winner) -> None:
     """Merge versions of rows into the table, each column from the version that its winner picks.
 

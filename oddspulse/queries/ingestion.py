@@ -8,14 +8,15 @@ from pyspark.sql import functions as F
 
 from oddspulse.functions.time import DAY, instant
 from oddspulse.operators import monitoring, payloads
+from oddspulse.operators.confirmations import unpack_hours
 from oddspulse.operators.payloads import DEFAULT_VENDOR, Vendor
-from oddspulse.plans import changes, exports, ingest, loading, lookback
+from oddspulse.plans import changes, exports, ingest, loading, lookback, refetch
 from oddspulse.queries import AS_OF
 from oddspulse.schemas import API_RESPONSE, MARKET, MARKET_UPDATE, PRICE_TICK, TICK_UPDATE
 from oddspulse.session import run_together
 from oddspulse.sources.files import read_table
 from oddspulse.sources.scratch import scratch_scope
-from oddspulse.sources.store import scratch_copy, scratch_store
+from oddspulse.sources.store import Store, scratch_copy, scratch_store
 
 
 def scan_payloads(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -103,12 +104,23 @@ def quotes_after_updates(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def poll_effects(spark: SparkSession, sf_dir: str, now: datetime = AS_OF) -> DataFrame:
     """Per tick date, the ticks that two passes insert, correct and only confirm. The second has the last day."""
-    store, responses = scratch_copy(spark, sf_dir, MARKET, PRICE_TICK), read_table(spark, sf_dir, API_RESPONSE)
-    in_first_pass = (F.col("kind") == payloads.LISTING) | (F.col("fetched_at") < instant(now - DAY))
-    for due in (in_first_pass, ~in_first_pass):
-        ingest.ingest(store, responses.where(due))
+    store = _polled_twice(spark, sf_dir, now)
     feed, confirmations = changes.change_feed(store.ticks), changes.confirmations_of(store.ticks)
-    return monitoring.merge_effects(feed.read(), confirmations.read())
+    return monitoring.merge_effects(feed.read(), unpack_hours(confirmations.read()))
+
+
+def provisional_ticks(spark: SparkSession, sf_dir: str, now: datetime = AS_OF) -> DataFrame:
+    """The last week's ticks that were fetched while their hour was running, and never corrected or confirmed."""
+    return refetch.provisional_ticks(_polled_twice(spark, sf_dir, now), now)
+
+
+def unlisted_markets(spark: SparkSession, sf_dir: str, now: datetime = AS_OF) -> DataFrame:
+    """The polled vendor's open markets that the listings of the last day have neither changed nor confirmed."""
+    store, responses = scratch_copy(spark, sf_dir, MARKET), read_table(spark, sf_dir, API_RESPONSE)
+    is_recent = F.col("fetched_at") >= instant(now - DAY)
+    for due in (~is_recent, is_recent):
+        ingest.ingest_listings(store, responses.where(due))
+    return refetch.unlisted_markets(store, now)
 
 
 def candle_revisions(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -119,3 +131,12 @@ def candle_revisions(spark: SparkSession, sf_dir: str) -> DataFrame:
 def payload_field_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The fields and JSON types that the vendor really sends, to catch changes of its schema."""
     return monitoring.field_profile(read_table(spark, sf_dir, API_RESPONSE))
+
+
+def _polled_twice(spark: SparkSession, sf_dir: str, now: datetime) -> Store:
+    """A copy of the tables that has ingested all responses, the candles of the last day in a pass of their own."""
+    store, responses = scratch_copy(spark, sf_dir, MARKET, PRICE_TICK), read_table(spark, sf_dir, API_RESPONSE)
+    in_first_pass = (F.col("kind") == payloads.LISTING) | (F.col("fetched_at") < instant(now - DAY))
+    for due in (in_first_pass, ~in_first_pass):
+        ingest.ingest(store, responses.where(due))
+    return store

@@ -156,6 +156,19 @@ FROM (SELECT ts, pass, row_number() OVER held = 1 AS is_new,
       WINDOW held AS (PARTITION BY market_uid, ts ORDER BY pass))
 WHERE pass > 0 GROUP BY 1"""
 
+PROVISIONAL_TICKS = f"""
+SELECT market_uid, ts, price, volume_24h, liquidity, fetched_at AS last_sent_at
+FROM (SELECT DISTINCT ON (market_uid, ts) * FROM ({CANDLE_TICKS}) WHERE market_uid IN ({_KNOWN_MARKETS})
+      ORDER BY fetched_at DESC, response_id DESC, pos DESC)
+WHERE fetched_at < ts + INTERVAL 1 HOUR AND ts BETWEEN {NOW} - INTERVAL 168 HOUR AND {NOW} - INTERVAL 1 HOUR"""
+
+UNLISTED_MARKETS = f"""
+SELECT market_uid, category, close_time, last_sent_at,
+       (epoch_us({NOW}) - epoch_us(last_sent_at)) / 3.6e9 AS silent_hours
+FROM ({INGESTED_MARKETS})
+LEFT JOIN (SELECT market_uid, max(fetched_at) AS last_sent_at FROM ({LISTED_MARKETS}) GROUP BY 1) USING (market_uid)
+WHERE vendor = 'poly' AND status = 'open' AND coalesce(last_sent_at < {NOW} - INTERVAL 24 HOUR, true)"""
+
 CANDLE_REVISIONS = f"""
 SELECT market_uid, count(*) AS candles_sent, count(DISTINCT ts) AS tick_count,
        count(*) FILTER (revised) AS revisions, count(DISTINCT ts) FILTER (revised) AS revised_ticks,

@@ -36,7 +36,8 @@ def test_ten_polls_of_equal_candles_write_no_tick_file_and_still_beat_a_late_one
         deliver(store.ticks, 2 * poll, *polled)
     deliver(store.ticks, 19, tick("a", 0, price=0.1))
     assert data_files(store.ticks.path) | data_files(change_feed(store.ticks).path) == files
-    assert confirmations_of(store.ticks).read().columns == ["market_uid", "ts", "arrival"]
+    assert confirmations_of(store.ticks).read().columns == ["market_uid", "ts", "arrival", "hours"]
+    assert confirmations_of(store.ticks).read().count() == 10 * len(store.ticks.dates())
 
     everything = data_files(store.path)
     deliver(store.ticks, 20, *polled)

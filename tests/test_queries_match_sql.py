@@ -41,6 +41,8 @@ QUERIES_WITH_SQL = [
     (ingestion.update_outcomes, ingestion_sql.UPDATE_OUTCOMES),
     (ingestion.quotes_after_updates, ingestion_sql.UPDATED_QUOTES),
     (ingestion.poll_effects, ingestion_sql.POLL_EFFECTS),
+    (ingestion.provisional_ticks, ingestion_sql.PROVISIONAL_TICKS),
+    (ingestion.unlisted_markets, ingestion_sql.UNLISTED_MARKETS),
     (ingestion.candle_revisions, ingestion_sql.CANDLE_REVISIONS),
     (ingestion.payload_field_profile, ingestion_sql.FIELD_PROFILE),
     (scoring.latest_tick, scoring_sql.LATEST_TICKS),

@@ -11,7 +11,7 @@ import pytest
 from oddspulse.operators import ordered
 from oddspulse.operators.merge import arrived_as_update
 from oddspulse.operators.ranking import with_rank
-from oddspulse.plans.writes import upsert_markets
+from oddspulse.plans.listings import upsert_markets
 from oddspulse.schemas import MARKET_UPDATE, PRICE_TICK, TREND_SCORE
 from oddspulse.sources.files import read_table
 from oddspulse.sources.scratch import materialize, shared_folder, staged

@@ -89,6 +89,30 @@ expect(
     "event_date inserted corrected confirmed",
     *[(day(-31), 0, 1, 1), (day(-2), 1, 0, 0)],
 )
+# Three candles are fetched in mid-hour. One is confirmed just as its hour ends, and one has not ended yet.
+expect(
+    ingestion.provisional_ticks,
+    {
+        "market": [market("poly_a")],
+        "price_tick": [tick("poly_a", -3)],
+        "api_response": [
+            candles(number, fetched, "a", [{"t": millis(hour), "close": 0.4}])
+            for number, (fetched, hour) in enumerate([(-24.5, -25), (-24, -25), (-0.5, -1), (-0.25, -0.5)])
+        ],
+    },
+    "ts price last_sent_at",
+    (at(-1), 0.4, at(-0.5)),
+)
+# Only a is confirmed in time. Of the others, c was never listed, d is closed and e is another vendor's.
+expect(
+    ingestion.unlisted_markets,
+    {
+        "market": [market("poly_c"), market("poly_d", status="closed"), market("ost_e", vendor="ostrel")],
+        "api_response": [listing(1, -30, [{"id": "a"}, {"id": "b"}]), listing(2, -24, [{"id": "a"}])],
+    },
+    "market_uid last_sent_at silent_hours",
+    *[("poly_b", at(-30), 30.0), ("poly_c", None, None)],
+)
 expect(
     storage.stored_timeline,
     {"trend_score": [score("poly_100000", -30, 1.0), score("poly_1000000", 0, 2.0), score("poly_100000", 0, 3.0)]},
