@@ -101,7 +101,7 @@ def backfill(store: Store, markets: DataFrame, ticks: DataFrame, now: datetime)
         with staged(score_days(markets, ticks, missed)) as runs:
             # Scores come last because they mark a day as done.
             insert_absent(store.signals, runs, missed)
-            store.scores.append(with_rank(runs))
+            insert_absent(store.scores, with_rank(runs), missed)
     announce_runs(store, map(midnight, unannounced))
     bookmark.set([])
     return missed

@@ -4,14 +4,14 @@ from functools import partial
 
 import pytest
 
-from oddspulse.plans import maintenance
+from oddspulse.plans import maintenance, scoring
 from oddspulse.plans.changes import change_feed
-from oddspulse.schemas import PRICE_TICK
+from oddspulse.schemas import MARKET, PRICE_TICK
 from oddspulse.session import run_together
 from oddspulse.sources import folders
 from oddspulse.sources.store import Store
 from oddspulse.sources.table import ConcurrentChange
-from tests.support import NOW, assert_same, at, deliver, frame, rows, tick
+from tests.support import NOW, assert_same, at, deliver, frame, market, rows, tick
 
 AGED, EXPIRED = -10 * 24, -100 * 24
 
@@ -113,3 +113,17 @@ def test_the_lock_of_other_file_systems_is_a_file_that_its_holder_removes(spark,
     with shared.locked(), pytest.raises(TimeoutError, match="shared.json.held"), shared.locked():
         pass
     assert not list(tmp_path.iterdir())
+
+
+def test_two_backfills_at_once_store_each_score_once(spark, store, monkeypatch):
+    markets, ticks = frame(spark, MARKET, [market("a")]), frame(spark, PRICE_TICK, [tick("a", -50)])
+    publish = store.scores.publish
+
+    def publish_second(revision) -> None:
+        monkeypatch.setattr(store.scores, "publish", publish)
+        scoring.backfill(Store(spark, store.path), markets, ticks, NOW)
+        publish(revision)
+
+    monkeypatch.setattr(store.scores, "publish", publish_second)
+    scoring.backfill(store, markets, ticks, NOW)
+    assert_same(rows(store.scores.read(), "run_at", "rank"), [(at(-48), 1), (at(-24), 1)])
