@@ -11,10 +11,10 @@ from collections.abc import Callable
 from datetime import UTC, date, datetime
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from oddspulse.functions.time import DAY, EPOCH, instant
+from oddspulse.functions.time import DAY, EPOCH, instant, utc_date
 from oddspulse.schemas import TableSpec
 from oddspulse.session import run_together
 from oddspulse.sources.folders import list_names, qualified
@@ -33,12 +33,19 @@ HANDLED_FILE = TableSpec(
 DATED_FOLDER = r"\d{4}-\d\d-\d\d"
 # A folder is still listed so long after a later one has appeared, for the files that were on their way at midnight.
 GRACE = DAY
+# Update ids that differ only in so many low bits form a block, which is recorded as the bits of one number.
+BLOCK_BITS = 6
 
 
 def handled_updates(updates: TableSpec) -> TableSpec:
-    """The table of the ids that were applied or refused."""
-    types = {"update_id": "bigint", "received_at": "timestamp"}
-    return TableSpec(f"handled_{updates.name}", types, key=tuple(types), time="received_at", partitioned=True)
+    """The table of the ids that were applied or refused.
+
+    Loaders count their ids up, so a pass writes one row for each block of ids and UTC date. `update_id` is its
+    least id, and `ids` has a bit for each. A row without `ids` stands for its own id alone.
+    """
+    key = {"update_id": "bigint", "received_at": "timestamp"}
+    types = {**key, "ids": "bigint"}
+    return TableSpec(f"handled_{updates.name}", types, key=tuple(key), time="received_at", partitioned=True)
 
 
 def handle_new_updates(
@@ -47,8 +54,10 @@ def handle_new_updates(
     """Give `handle` the updates whose id no earlier call has finished with."""
     handled = store.table(handled_updates(spec))
     if handled.paths():
-        updates = updates.join(handled.read(distinct_dates(updates, "received_at")), handled.spec.columns, "anti")
-    return _enter_after(handled, updates.select(handled.spec.columns).distinct(), partial(handle, updates))
+        updates = _not_among(updates, handled.read(distinct_dates(updates, "received_at")))
+    least = (F.min(name).alias(name) for name in handled.spec.key)
+    entries = updates.groupBy(*_block()).agg(*least, F.bit_or(_own_bit()).alias("ids"))
+    return _enter_after(handled, entries, partial(handle, updates))
 
 
 def handle_new_files(
@@ -78,6 +87,21 @@ def handle_new_files(
     return result
 
 
+def _block() -> list[Column]:
+    return [utc_date("received_at").alias("handled_on"), F.shiftright("update_id", BLOCK_BITS).alias("handled_block")]
+
+
+def _own_bit() -> Column:
+    return F.expr(f"shiftleft(1L, int(update_id & {2**BLOCK_BITS - 1}))")
+
+
+def _not_among(updates: DataFrame, handled: DataFrame) -> DataFrame:
+    """Each row of a block adds an id to it, so no update meets more rows than a block has ids."""
+    blocks = handled.select(*_block(), F.coalesce("ids", _own_bit()).alias("handled_ids"))
+    same_block = [own == F.col(name) for own, name in zip(_block(), blocks.columns)]
+    return updates.join(blocks, [*same_block, F.col("handled_ids").bitwiseAND(_own_bit()) != 0], "anti")
+
+
 def _enter_after(handled: Table, entries: DataFrame, job: Callable[[], Result]) -> Result:
     """The entries are written while the job runs, and published only if it succeeds."""
     return handled.revise(lambda revision: run_together(handled.spark, job, partial(revision.add, entries))[0])
