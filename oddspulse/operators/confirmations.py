@@ -61,10 +61,11 @@ def unlisted_markets(
 def provisional_ticks(ticks: DataFrame, confirmed: DataFrame, now: datetime) -> DataFrame:
     """The ticks whose hour has ended at `now`, but that were last sent while it was running.
 
-    Their volume covers only a part of the hour, so they are worth fetching again. Loaded ticks count as final.
+    Their volume covers only a part of the hour, so they are worth fetching again. A loaded tick that no delivery
+    has sent counts as final.
     """
-    end = shifted("ts", HOUR)
+    key, end = list(PRICE_TICK.key), shifted("ts", HOUR)
     sent_early = F.col("arrival.time") < end
-    doubtful, key = ticks.where(sent_early & (end <= instant(now))), list(PRICE_TICK.key)
+    doubtful = ticks.where((sent_early | F.col("arrival").isNull()) & (end <= instant(now)))
     sent = as_last_sent(doubtful, confirmed.join(doubtful, key, "semi"), key)
     return sent.where(sent_early).select(*PRICE_TICK.columns, F.col("arrival.time").alias("last_sent_at"))

@@ -89,19 +89,19 @@ expect(
     "event_date inserted corrected confirmed",
     *[(day(-31), 0, 1, 1), (day(-2), 1, 0, 0)],
 )
-# Three candles are fetched in mid-hour. One is confirmed just as its hour ends, and one has not ended yet.
+# Four candles are fetched in mid-hour. One is confirmed as its hour ends, one has not ended, and one was loaded so.
 expect(
     ingestion.provisional_ticks,
     {
         "market": [market("poly_a")],
-        "price_tick": [tick("poly_a", -3)],
+        "price_tick": [tick("poly_a", -3), tick("poly_a", -5, 0.4, None, None)],
         "api_response": [
             candles(number, fetched, "a", [{"t": millis(hour), "close": 0.4}])
-            for number, (fetched, hour) in enumerate([(-24.5, -25), (-24, -25), (-0.5, -1), (-0.25, -0.5)])
+            for number, (fetched, hour) in enumerate([(-24.5, -25), (-24, -25), (-4.5, -5), (-0.5, -1), (-0.2, -0.5)])
         ],
     },
     "ts price last_sent_at",
-    (at(-1), 0.4, at(-0.5)),
+    *[(at(-5), 0.4, at(-4.5)), (at(-1), 0.4, at(-0.5))],
 )
 # Only a is confirmed in time. Of the others, c was never listed, d is closed and e is another vendor's.
 expect(
