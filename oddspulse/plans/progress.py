@@ -18,6 +18,7 @@ from oddspulse.functions.time import DAY, EPOCH, instant, utc_date
 from oddspulse.schemas import TableSpec
 from oddspulse.session import run_together
 from oddspulse.sources.folders import list_names, qualified
+from oddspulse.sources.small_files import find_files, is_reachable
 from oddspulse.sources.store import Store
 from oddspulse.sources.table import Result, Table, distinct_dates
 
@@ -108,11 +109,17 @@ def _enter_after(handled: Table, entries: DataFrame, job: Callable[[], Result])
 
 
 def _files_in(store: Store, root: str, folders: list[str], names: str) -> DataFrame:
-    """The path and `landed_on` of each file. No file is opened."""
-    reader = store.spark.read.format("binaryFile").options(recursiveFileLookup="true", pathGlobFilter=names)
+    """The path and `landed_on` of each file. No file is opened.
+
+    Files of one name may be a few among millions, so tasks pick them out. Spark's reader would gather all first.
+    """
+    if _literally(names) == names and is_reachable(root):
+        files = find_files(store.spark, folders, names)
+    else:
+        reader = store.spark.read.format("binaryFile").options(recursiveFileLookup="true", pathGlobFilter=names)
+        files = reader.load([*map(_literally, folders)])
     day = F.regexp_extract(F.substr("path", F.lit(len(root) + 1)), f"^/({DATED_FOLDER})/", 1)
     landed_on = F.when(day != "", F.concat(day, F.lit("T00:00:00Z"))).try_cast("timestamp")
-    files = reader.load([*map(_literally, folders)])
     return files.select("path", F.coalesce(landed_on, instant(EPOCH)).alias("landed_on"))
 
 

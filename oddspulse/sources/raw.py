@@ -10,11 +10,13 @@ The log is written last, so a poll counts only when it is complete.
 """
 
 from collections.abc import Collection
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oddspulse.schemas import API_RESPONSE, FETCH_DETAILS, TableSpec
+from oddspulse.sources.small_files import is_reachable, with_content
 
 FETCH_LOG = TableSpec("fetches", FETCH_DETAILS, required=("response_id", "kind", "fetched_at")).plus(body_file="string")
 FETCH_LOG_NAME = f"{FETCH_LOG.name}.jsonl"
@@ -24,20 +26,25 @@ def read_raw_responses(spark: SparkSession, logs: Collection[str]) -> DataFrame:
     """The responses that some fetch logs describe, with the columns of `API_RESPONSE` and `body_bytes`.
 
     A file is one body, whatever its size and its line breaks. A response without a `body_file` has a null body.
-    Spark's readers pass over empty files, so a body that the log names and the scan does not find is empty.
+    Tasks open the bodies by their names in the logs. Only where Spark alone reaches the file system are the folders
+    scanned. That scan passes over empty files, so either way a body that the log names and that is missing is empty.
     A broken log is the fetcher's fault and not the vendor's, and it stops the job.
     """
     fetches = spark.read.schema(FETCH_LOG.ddl).options(mode="FAILFAST", timeZone="UTC").json(list(logs))
+    named = fetches.select(*map(_checked, FETCH_LOG.columns), _folder())
+    if all(is_reachable(unquote(log)) for log in fetches.inputFiles()):
+        filled = with_content(named, "folder", "body_file")
+    else:
+        filled = named.join(_scan_bodies(spark, logs), ["folder", "body_file"], "left")
+    content = F.when(F.col("body_file").isNotNull(), F.coalesce("content", F.lit(b"")))
+    bodies = {"body": content.cast("string"), "body_bytes": F.octet_length(content).cast("bigint")}
+    return filled.withColumns(bodies).select(*API_RESPONSE.columns, "body_bytes")
+
+
+def _scan_bodies(spark: SparkSession, logs: Collection[str]) -> DataFrame:
     folders = sorted({log.rpartition("/")[0] for log in logs})
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folders)
-    bodies = files.select(_folder(), F.substring_index("path", "/", -1).alias("body_file"), "content")
-    content = F.when(F.col("body_file").isNotNull(), F.coalesce("content", F.lit(b"")))
-    return (
-        fetches.select(*map(_checked, FETCH_LOG.columns), _folder())
-        .join(bodies, ["folder", "body_file"], "left")
-        .withColumns({"body": content.cast("string"), "body_bytes": F.octet_length(content).cast("bigint")})
-        .select(*API_RESPONSE.columns, "body_bytes")
-    )
+    return files.select(_folder(), F.substring_index("path", "/", -1).alias("body_file"), "content")
 
 
 def _folder() -> Column:

@@ -10,9 +10,10 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from oddspulse.operators.payloads import entries
-from oddspulse.plans import cycle, ingest
+from oddspulse.plans import cycle, ingest, progress
 from oddspulse.queries import ingestion_sql
 from oddspulse.schemas import MARKET, PRICE_TICK
+from oddspulse.sources import raw, small_files
 from oddspulse.sources.raw import FETCH_LOG_NAME, read_raw_responses
 from oddspulse.sources.store import Store, scratch_copy
 from tests.support import NOW, assert_matches_sql, assert_same, candles, data_files, listing, millis, rows
@@ -71,3 +72,40 @@ def test_a_log_line_without_its_time_stops_the_job(store, tmp_path):
     land_poll(tmp_path / "landing" / "poll", [{**listing(1, 0, "[]"), "fetched_at": None}])
     with pytest.raises(PySparkException, match="lacks its fetched_at"):
         ingest.ingest_raw(store, str(tmp_path / "landing"))
+
+
+def test_the_bodies_of_a_poll_are_never_gathered_in_one_listing(spark, store, tmp_path):
+    land_poll(tmp_path / "landing" / "poll", [listing(number, 0, [{"id": number}]) for number in range(500)])
+    listed = spark._jvm.org.apache.spark.metrics.source.HiveCatalogMetrics.METRIC_FILES_DISCOVERED()
+    before = listed.getCount()
+    assert ingest.ingest_raw(store, str(tmp_path / "landing")) == {"markets": 500}
+    assert listed.getCount() - before < 500
+
+
+@pytest.mark.parametrize("by_name", [True, False])
+def test_a_body_is_the_untouched_file_in_the_folder_of_its_log(spark, tmp_path, monkeypatch, by_name):
+    monkeypatch.setattr(raw, "is_reachable", lambda path: by_name and small_files.is_reachable(path))
+    monkeypatch.setattr(small_files, "BATCH_BYTES", 4)
+    poll = tmp_path / "poll 100%+#1"
+    (poll / "inner").mkdir(parents=True)
+    for file in (poll / "plain.gz", poll / "inner" / "deep", tmp_path / "outside"):
+        file.write_text("[1]")
+    names = ["missing", "inner", "inner/deep", "../outside", None, *["plain.gz"] * 200]
+    lines = [{**listing(number, 0, None), "body_file": name} for number, name in enumerate(names)]
+    (poll / FETCH_LOG_NAME).write_text("\n".join(json.dumps(line, default=datetime.isoformat) for line in lines))
+    bodies = rows(read_raw_responses(spark, [str(poll / FETCH_LOG_NAME)]), "response_id", "body")
+    assert_same(bodies, list(enumerate(["", "", "", "", None, *["[1]"] * 200])))
+
+
+def test_tasks_find_the_same_logs_as_a_scan(spark, tmp_path, monkeypatch):
+    landing = tmp_path / "landing 100%"
+    for folder in ("", "2024-01-31/poll 1", "2024-01-31/poll 1/retry", "_unfinished", ".hidden"):
+        land_poll(landing / folder, [listing(1, 0, "[]")])
+    land_poll(landing / "empty", [])
+
+    def found(store: str) -> list[str]:
+        return progress.handle_new_files(Store(spark, str(tmp_path / store)), "raw", str(landing), list, FETCH_LOG_NAME)
+
+    by_tasks = found("first")
+    monkeypatch.setattr(progress, "is_reachable", lambda path: False)
+    assert len(by_tasks) == 3 and by_tasks == found("second")
