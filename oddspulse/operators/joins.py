@@ -2,6 +2,9 @@
 
 from pyspark.sql import DataFrame
 
+# Up to so many keys are broadcast, so that the rows which they are joined to are not shuffled.
+BROADCAST_KEYS = 100_000
+
 
 def lookup(rows: DataFrame, per_key: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
     """Join rows with a hot key to a result that was grouped by that same key.
@@ -11,3 +14,8 @@ def lookup(rows: DataFrame, per_key: DataFrame, on: str | list[str], how: str =
     single task. Rebalancing that smaller side brings the split back.
     """
     return rows.join(per_key.hint("rebalance"), on, how)
+
+
+def hashed(keys: DataFrame, count: int) -> DataFrame:
+    """So many keys as the side of a join that is held in memory. The other side is never sorted, however hot a key."""
+    return keys.hint("broadcast" if count <= BROADCAST_KEYS else "shuffle_hash")

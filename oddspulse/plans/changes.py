@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from oddspulse.functions.time import from_micros, instant, midnight, to_micros
 from oddspulse.operators.confirmations import pack_hours, unpack_hours
+from oddspulse.operators.joins import BROADCAST_KEYS
 from oddspulse.operators.merge import CONFIRM, INSERT, UPDATE, newer_versions, without_overruled
 from oddspulse.plans.deliveries import Footprint
 from oddspulse.plans.writes import remove_markets
@@ -29,9 +30,6 @@ from oddspulse.sources.layout import date_of
 from oddspulse.sources.scratch import materialize_observed, scratch_scope
 from oddspulse.sources.table import FILE_COLUMN, Revision, Table
 
-# Up to so many incoming keys are broadcast, so that the other ticks of their dates are not shuffled.
-BROADCAST_KEYS = 100_000
-
 
 @dataclass(frozen=True)
 class Purge:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from oddspulse.operators.integrity import UNKNOWN_MARKET, orphans
+from oddspulse.operators.joins import hashed
 from oddspulse.operators.merge import arrived_in_response
 from oddspulse.operators.monitoring import RECEIPT_TYPES, receipts
 from oddspulse.operators.payloads import (
@@ -32,7 +33,7 @@ from oddspulse.schemas import API_RESPONSE, TableSpec
 from oddspulse.session import run_together
 from oddspulse.sources.files import read_files
 from oddspulse.sources.raw import FETCH_LOG_NAME, read_raw_responses
-from oddspulse.sources.scratch import materialize, scratch_scope
+from oddspulse.sources.scratch import materialize, materialize_observed, scratch_scope
 from oddspulse.sources.store import Store, restarts_after_deletion
 from oddspulse.sources.table import distinct_dates
 
@@ -94,7 +95,8 @@ def screen(store: Store, responses: DataFrame, markets: DataFrame, vendor: Vendo
     """Quarantine all that `ingest` would refuse given these markets, and change nothing else."""
     with scratch_scope():
         listings, candles = parse_responses(responses, vendor)
-        both = _refused_candles(candles, _known_markets(markets, listings)).with_rejects_of(listings)
+        unknown = _unknown_markets(candles, _known_markets(markets, listings))
+        both = _refused_candles(candles, unknown).with_rejects_of(listings)
         quarantine(store, both)
         return both.rejects
 
@@ -120,10 +122,11 @@ def store_candles(
 
     The ticks are published only after the `first` jobs, which run meanwhile.
     """
-    admitted = accepted(candles.rows).join(markets.select("market_uid"), "market_uid", "semi")
+    unknown = _unknown_markets(candles, markets)
+    admitted = accepted(candles.rows).join(unknown, "market_uid", "anti")
 
     def refuse() -> Delivery:
-        others = _refused_candles(candles, markets)
+        others = _refused_candles(candles, unknown)
         set_aside(others)
         return others
 
@@ -162,9 +165,19 @@ def _known_markets(markets: DataFrame, listings: Delivery) -> DataFrame:
     return markets.select("market_uid").union(accepted(listings.rows).select("market_uid").distinct())
 
 
-def _refused_candles(candles: Delivery, markets: DataFrame) -> Delivery:
-    unknown = orphans(accepted(candles.rows), markets).withColumn("reason", F.lit(UNKNOWN_MARKET))
-    return _stage(refused(candles.rows).unionByName(unknown))
+def _unknown_markets(candles: Delivery, markets: DataFrame) -> DataFrame:
+    """The markets that accepted candles name and `markets` lacks.
+
+    They are usually few. Joining the candles to all markets instead would sort those of the busiest in one task.
+    """
+    named = accepted(candles.rows).select("market_uid").distinct()
+    unknown, seen = materialize_observed(orphans(named, markets), markets=F.count("*"))
+    return hashed(unknown, seen.markets)
+
+
+def _refused_candles(candles: Delivery, unknown: DataFrame) -> Delivery:
+    strays = accepted(candles.rows).join(unknown, "market_uid", "semi").withColumn("reason", F.lit(UNKNOWN_MARKET))
+    return _stage(refused(candles.rows).unionByName(strays))
 
 
 def _stage_listings(responses: DataFrame, vendor: Vendor) -> Delivery:
