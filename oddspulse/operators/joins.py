@@ -1,9 +1,16 @@
-"""Joins in which one key may hold a large share of the rows."""
+"""Joins in which one key may hold a large share of the rows, or in which most rows find no partner."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 # Up to so many keys are broadcast, so that the rows which they are joined to are not shuffled.
 BROADCAST_KEYS = 100_000
+# More keys are broadcast as a Bloom filter, in which each sets a few bits of one 64-bit word. Beyond the greatest
+# number of words it only lets more rows through.
+BITS_PER_KEY, KEYS_PER_WORD, MOST_WORDS = 4, 4, 1_000_000
 
 
 def lookup(rows: DataFrame, per_key: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
@@ -19,3 +26,21 @@ def lookup(rows: DataFrame, per_key: DataFrame, on: str | list[str], how: str =
 def hashed(keys: DataFrame, count: int) -> DataFrame:
     """So many keys as the side of a join that is held in memory. The other side is never sorted, however hot a key."""
     return keys.hint("broadcast" if count <= BROADCAST_KEYS else "shuffle_hash")
+
+
+def sift(rows: DataFrame, wanted: DataFrame, key: Sequence[str], count: int) -> tuple[DataFrame, DataFrame]:
+    """Divide `rows`, without shuffling them, into those that may share a key with `wanted` and those that cannot.
+
+    `wanted` has about `count` rows, and key columns of the same types.
+    """
+    digest = F.xxhash64(*key)
+    word = F.shiftrightunsigned(digest, 6 * BITS_PER_KEY) % min(count // KEYS_PER_WORD + 1, MOST_WORDS)
+    places = (F.shiftright(digest, 6 * number).bitwiseAND(63).cast("int") for number in range(BITS_PER_KEY))
+    bits = reduce(lambda a, b: a.bitwiseOR(b), map(_bit, places))
+    words = F.broadcast(wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
+    covered = (word == F.col("_word")) & (bits.bitwiseAND(F.bitwise_not("_bits")) == 0)
+    return rows.join(words, covered, "semi"), rows.join(words, covered, "anti")
+
+
+def _bit(place: Column) -> Column:
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), place)

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from oddspulse.functions.time import from_micros, instant, midnight, to_micros
 from oddspulse.operators.confirmations import pack_hours, unpack_hours
-from oddspulse.operators.joins import BROADCAST_KEYS
+from oddspulse.operators.joins import BROADCAST_KEYS, sift
 from oddspulse.operators.merge import CONFIRM, INSERT, UPDATE, newer_versions, without_overruled
 from oddspulse.plans.deliveries import Footprint
 from oddspulse.plans.writes import remove_markets
@@ -30,6 +30,9 @@ from oddspulse.sources.layout import date_of
 from oddspulse.sources.scratch import materialize_observed, scratch_scope
 from oddspulse.sources.table import FILE_COLUMN, Revision, Table
 
+# A task of a large merge sorts about so many incoming rows, and the stored ticks that they meet.
+ROWS_PER_TASK = 200_000
+
 
 @dataclass(frozen=True)
 class Purge:
@@ -182,9 +185,9 @@ def _winning_versions(
         "files": F.collect_set(F.when(change_type == UPDATE, F.col(f"old_{FILE_COLUMN}"))),
         "newest_confirmation": F.max(F.when(change_type == CONFIRM, arrived)),
     }
-    stored = ticks.read(footprint.dates, footprint.slots, with_files=True)
+    stored = _with_keys(ticks.read(footprint.dates, footprint.slots, with_files=True), incoming, key, footprint)
     versions, seen = materialize_observed(
-        newer_versions(_with_keys(stored, incoming, key, footprint), incoming, key, _values(ticks.spec)),
+        newer_versions(_dealt(stored, key, footprint), _dealt(incoming, key, footprint), key, _values(ticks.spec)),
         late=Footprint.aggregate(ticks.spec.time, late),
         late_since=F.min(F.when(late, arrived)),
         **aggregates,
@@ -194,17 +197,27 @@ def _winning_versions(
         return versions, seen
     is_later = F.col("arrival.time") >= instant(from_micros(seen.late_since))
     later = unpack_hours(confirmations.read(doubtful.dates, doubtful.slots).where(is_later))
-    relevant = _with_keys(later, versions.where(late), key, doubtful)
-    return materialize_observed(without_overruled(versions, relevant, key), **aggregates)
+    relevant = _dealt(_with_keys(later, versions.where(late), key, doubtful), key, footprint)
+    return materialize_observed(without_overruled(_dealt(versions, key, footprint), relevant, key), **aggregates)
 
 
 def _with_keys(stored: DataFrame, wanted: DataFrame, key: list[str], footprint: Footprint) -> DataFrame:
-    """Stored rows as one side of a join with `wanted`: thinned out first if those are few, and else merged in order."""
+    """Stored rows as one side of a join with `wanted`. Nearly all that find no partner go before the shuffle."""
     if footprint.row_count <= BROADCAST_KEYS:
         stored = stored.join(F.broadcast(wanted.select(*key)), key, "semi")
+    else:
+        stored, _ = sift(stored, wanted, key, footprint.row_count)
     return stored.hint("merge")
 
 
+def _dealt(rows: DataFrame, key: list[str], footprint: Footprint) -> DataFrame:
+    """Rows in as many tasks as a large delivery needs. Spark would go by shuffled bytes, which hide what is sorted."""
+    if footprint.row_count <= BROADCAST_KEYS:
+        return rows
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(max(cores, footprint.row_count // ROWS_PER_TASK + 1), *key)
+
+
 def _key_types(ticks: TableSpec) -> dict[str, str]:
     return {name: ticks.types[name] for name in ticks.key}
 

@@ -1,4 +1,5 @@
 import os
+import uuid
 from collections import defaultdict
 
 import pytest
@@ -97,6 +98,26 @@ def fail_once(monkeypatch):
     return arm
 
 
+@pytest.fixture
+def stages_of(spark):
+    """Run a job, and return the metrics of its stages."""
+    context = spark.sparkContext
+
+    def run(job) -> list:
+        group = uuid.uuid4().hex
+        context.setLocalProperty("spark.jobGroup.id", group)
+        try:
+            job()
+        finally:
+            context.setLocalProperty("spark.jobGroup.id", None)
+        context._jsc.sc().listenerBus().waitUntilEmpty()
+        tracker = context.statusTracker()
+        stages = {stage for each in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(each).stageIds}
+        return [context._jsc.sc().statusStore().lastStageAttempt(n) for n in stages if tracker.getStageInfo(n)]
+
+    return run
+
+
 @pytest.fixture
 def reads(monkeypatch) -> dict[str, set[str]]:
     """For each table's name, the folders and files that have been read."""

@@ -1,8 +1,11 @@
 """What a task sorts or shuffles in a merge follows neither the size of the store nor that of the delivery."""
 
+import pytest
+
 from oddspulse.operators import joins
+from oddspulse.operators.merge import arrived_as_update
 from oddspulse.operators.payloads import DEFAULT_VENDOR
-from oddspulse.plans import ingest
+from oddspulse.plans import changes, ingest
 from oddspulse.schemas import API_RESPONSE
 from tests.support import assert_same, candles, frame, listing, millis, rows
 
@@ -27,3 +30,41 @@ def test_candles_are_not_sorted_by_market_when_the_unknown_markets_are_many(spar
     ingest_hot_and_unknown(spark, store).explain()
     plan = capsys.readouterr().out
     assert "ShuffledHashJoin" in plan and "Sort" not in plan
+
+
+def ticks(spark, ids: range, price: float, sent: int = 0):
+    """A tick for each id, on two dates and with an arrival that follows `sent`."""
+    key = "concat('m', id % 101) AS market_uid", "timestamp_seconds(id % 2 * 86400 + id div 2) AS ts"
+    values = f"double({price}) AS price", "1e0 AS volume_24h", "1e0 AS liquidity"
+    delivery = "id AS update_id", f"timestamp_seconds({sent}) AS received_at"
+    return arrived_as_update(spark.range(ids.start, ids.stop, ids.step).selectExpr(*key, *values, *delivery))
+
+
+@pytest.fixture
+def large_merges(monkeypatch):
+    monkeypatch.setattr(changes, "BROADCAST_KEYS", 0)
+    monkeypatch.setattr(changes, "ROWS_PER_TASK", 100)
+
+
+@pytest.mark.parametrize("count, most_passing", [(1_000, 1_500), (1, 20_000)], ids=["roomy", "overfull"])
+def test_sifting_loses_no_row_and_no_partner(spark, count, most_passing):
+    possible, others = (set(rows(part)) for part in joins.sift(spark.range(20_000), spark.range(1_000), ["id"], count))
+    assert set(rows(spark.range(1_000))) <= possible and len(possible) <= most_passing
+    assert len(possible) + len(others) == len(possible | others) == 20_000
+
+
+def test_a_large_delivery_is_compared_in_small_tasks_and_only_with_its_own_ticks(spark, store, large_merges, stages_of):
+    store.ticks.append(ticks(spark, range(60_000), 0.5))
+    stages = stages_of(lambda: changes.upsert_ticks(store.ticks, ticks(spark, range(3_000), 0.5)))
+    join = max(stages, key=lambda stage: stage.shuffleReadRecords())
+    assert 6_000 <= join.shuffleReadRecords() < 7_000 and join.numTasks() >= 30
+
+
+def test_large_deliveries_keep_the_last_version_even_one_that_only_confirmed(spark, store, large_merges):
+    store.ticks.append(ticks(spark, range(1_000), 0.5))
+    changes.upsert_ticks(store.ticks, ticks(spark, range(800, 900), 0.5, sent=9))
+    versions = ticks(spark, range(700, 1_100), 0.7, sent=2).union(ticks(spark, range(600, 1_100), 0.6, sent=1))
+    changes.upsert_ticks(store.ticks, versions)
+    assert_same(rows(store.ticks.read().groupBy("price").count()), [(0.5, 700), (0.6, 100), (0.7, 300)])
+    feed = changes.change_feed(store.ticks).read()
+    assert_same(rows(feed.groupBy("change_type").count()), [("insert", 100), ("update", 300)])
