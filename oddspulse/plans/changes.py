@@ -32,6 +32,8 @@ from oddspulse.sources.table import FILE_COLUMN, Revision, Table
 
 # A task of a large merge sorts about so many incoming rows, and the stored ticks that they meet.
 ROWS_PER_TASK = 200_000
+# Up to so many corrected keys are broadcast, which spares the files that hold them a second scan.
+BROADCAST_CORRECTIONS = 500_000
 
 
 @dataclass(frozen=True)
@@ -156,13 +158,19 @@ def _merge(ticks: Revision, incoming: DataFrame, footprint: Footprint) -> None:
     feed, confirmations = ticks.companion(feed_spec(ticks.spec)), ticks.companion(confirmation_spec(ticks.spec))
     versions, seen = _winning_versions(ticks, confirmations, incoming, footprint)
     merged_at, writes = max(feed_position(ticks) + 1, to_micros(datetime.now(UTC))), []
+    added = changes = versions.where(change_type != CONFIRM)
     if seen.files:
-        staying = ticks.read_paths(seen.files).join(versions.where(change_type == UPDATE).select(*key), key, "anti")
-        writes.append(partial(ticks.replace_files, seen.files, staying))
+        stored, corrected = ticks.read_paths(seen.files), versions.where(change_type == UPDATE).select(*key)
+        if seen.corrections <= BROADCAST_CORRECTIONS:
+            staying = stored.join(F.broadcast(corrected), key, "anti")
+        else:
+            # The few ticks that the filter mistakes for corrected ones move, unchanged, to the files of the changes.
+            possible, staying = sift(stored, corrected, key, seen.corrections)
+            added = changes.unionByName(possible.join(corrected, key, "anti"), allowMissingColumns=True)
+        writes.append(partial(ticks.replace_files, seen.files, staying, laid_out=True))
     if seen.changes:
         # The next poll is likely to correct these very ticks, so they do not share files with the settled ones.
-        changes = versions.where(change_type != CONFIRM)
-        writes.append(partial(ticks.add, changes))
+        writes.append(partial(ticks.add, added))
         writes.append(partial(feed.add, changes.withColumn("merged_at", instant(from_micros(merged_at)))))
     if seen.newest_confirmation is not None:
         writes.append(partial(confirmations.add, pack_hours(versions.where(change_type == CONFIRM))))
@@ -182,6 +190,7 @@ def _winning_versions(
     late = (change_type != INSERT) & (arrived <= F.lit(ticks.note().get("confirmed_until")))
     aggregates = {
         "changes": F.count_if(change_type != CONFIRM),
+        "corrections": F.count_if(change_type == UPDATE),
         "files": F.collect_set(F.when(change_type == UPDATE, F.col(f"old_{FILE_COLUMN}"))),
         "newest_confirmation": F.max(F.when(change_type == CONFIRM, arrived)),
     }

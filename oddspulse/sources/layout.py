@@ -85,17 +85,23 @@ def conform(rows: DataFrame, spec: TableSpec) -> DataFrame:
     return rows.selectExpr(*casts)
 
 
-def write_files(rows: DataFrame, spec: TableSpec, folder: str, compact: bool = False) -> list[str]:
-    """Write rows to a new folder, and return the innermost folders. `compact` sorts whole buckets and packs tightly."""
+def write_files(
+    rows: DataFrame, spec: TableSpec, folder: str, compact: bool = False, laid_out: bool = False
+) -> list[str]:
+    """Write rows to a new folder, and return the innermost folders. `compact` sorts whole buckets and packs tightly.
+
+    Rows that are `laid_out` come straight from the table's own files, and are written by the tasks that read them.
+    """
     spark, rows, levels = rows.sparkSession, conform(rows, spec), {}
     if spec.partitioned:
         levels[DATE_COLUMN] = utc_date(spec.time)
         if spec.bucketed and (count := bucket_count(spark)) > 1:
             levels[BUCKET_COLUMN] = F.concat((market_slot() % count).cast("string"), F.lit(f"of{count}"))
         rows, order = rows.withColumns(levels), [*levels, *spec.key]
-        # Either way the bucket of a hot market is spread over many tasks and a small one becomes a single file.
-        spread = rows.repartitionByRange(*order) if compact else rows.hint("rebalance", *levels)
-        rows = spread.sortWithinPartitions(*order)
+        if not laid_out:
+            # Either way the bucket of a hot market is spread over many tasks and a small one becomes a single file.
+            rows = rows.repartitionByRange(*order) if compact else rows.hint("rebalance", *levels)
+        rows = rows.sortWithinPartitions(*order)
     options = (BLOOM_FILTER if spec.bloom_filter else {}) | ({"compression": "zstd"} if compact else {})
     with write_settings(spark):
         rows.write.save(folder, spec.file_format, partitionBy=list(levels) or None, **options)

@@ -7,6 +7,7 @@ from oddspulse.operators.merge import arrived_as_update
 from oddspulse.operators.payloads import DEFAULT_VENDOR
 from oddspulse.plans import changes, ingest
 from oddspulse.schemas import API_RESPONSE
+from oddspulse.sources.layout import BUCKETS_SETTING
 from tests.support import assert_same, candles, frame, listing, millis, rows
 
 
@@ -68,3 +69,17 @@ def test_large_deliveries_keep_the_last_version_even_one_that_only_confirmed(spa
     assert_same(rows(store.ticks.read().groupBy("price").count()), [(0.5, 700), (0.6, 100), (0.7, 300)])
     feed = changes.change_feed(store.ticks).read()
     assert_same(rows(feed.groupBy("change_type").count()), [("insert", 100), ("update", 300)])
+
+
+@pytest.mark.parametrize("most_broadcast", [1_000, 0], ids=["few", "many"])
+def test_corrections_do_not_shuffle_their_neighbours(spark, store, settings, monkeypatch, stages_of, most_broadcast):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1", BUCKETS_SETTING: "4"})
+    monkeypatch.setattr(changes, "BROADCAST_CORRECTIONS", most_broadcast)
+    # A crowded filter, so that it mistakes some hundreds of ticks for corrected ones.
+    monkeypatch.setattr(joins, "KEYS_PER_WORD", 8)
+    store.ticks.append(ticks(spark, range(20_000), 0.5))
+    stages = stages_of(lambda: changes.upsert_ticks(store.ticks, ticks(spark, range(200), 0.6, sent=1)))
+    assert sum(stage.shuffleWriteRecords() for stage in stages) < 5_000
+    assert_same(rows(store.ticks.read().groupBy("price").count()), [(0.5, 19_800), (0.6, 200)])
+    assert len(store.ticks.read().inputFiles()) == 2 * 2 * 4
+    assert store.ticks.read_market("m0").count() == 199
