@@ -3,7 +3,7 @@
 from collections import Counter
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from contextvars import copy_context
 from threading import Lock
 
@@ -14,9 +14,13 @@ from pyspark.sql import SparkSession
 # has merged their partitions, the rows of one key can end up in two tasks.
 SAFE_UNIONS = {"spark.sql.unionOutputPartitioning": "false"}
 
+# Few shuffled bytes often mean much work: JSON is unpacked, a grid is filled, or hundreds of folders get a file each.
+SMALL_TASKS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k"}
+
 # These hold only while the library writes files.
 WRITE_SETTINGS = {
     **SAFE_UNIONS,
+    **SMALL_TASKS,
     # Unlike the default INT96, this type has Parquet statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Nothing reads a write's shuffles afterwards. Spark would keep them until a garbage collection.
@@ -28,10 +32,9 @@ WRITE_SETTINGS = {
 # `build_session` applies these. A session that the caller brings is used as it is.
 DEFAULT_SETTINGS = {
     **SAFE_UNIONS,
+    **SMALL_TASKS,
     # Split the partition of a hot join key even where that costs a further shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Shuffled rows often grow a hundredfold afterwards, as JSON is unpacked or a grid is filled.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     # The JVM never compiles longer methods, and normalising a listing would generate one.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # The JVM lower-cases Unicode text too, without the seconds that ICU takes to start in every executor.
@@ -42,14 +45,15 @@ DEFAULT_SETTINGS = {
     ),
 }
 
+LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 # Spark's defaults for these suit a cluster. On one machine they follow the number of cores instead.
-TASK_COUNT_SETTINGS = ("spark.sql.shuffle.partitions", "spark.sql.sources.parallelPartitionDiscovery.parallelism")
+TASK_COUNT_SETTINGS = ("spark.sql.shuffle.partitions", LISTING_TASKS_SETTING)
 # On one machine, listing a table's date folders directly is faster than starting a job for it.
 LOCAL_SETTINGS = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "512"}
 
 _lock = Lock()
-_writers: Counter[SparkSession] = Counter()
-_own_values: dict[SparkSession, dict[str, str | None]] = {}
+_holders: Counter[tuple] = Counter()
+_own_values: dict[tuple, dict[str, str | None]] = {}
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -57,22 +61,37 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
-@contextmanager
-def write_settings(spark: SparkSession) -> Iterator[None]:
+def write_settings(spark: SparkSession) -> AbstractContextManager[None]:
     """Apply `WRITE_SETTINGS` for one block. The session gets its own values back when its last writer leaves."""
+    return _holding(spark, WRITE_SETTINGS)
+
+
+def rewrite_settings(spark: SparkSession) -> AbstractContextManager[None]:
+    """For one block, scan in pieces that a task can sort. Rows take about ten times their size in Parquet for that."""
+    return _holding(spark, {"spark.sql.files.maxPartitionBytes": "16m"})
+
+
+def listing_settings(spark: SparkSession) -> AbstractContextManager[None]:
+    """For one block, list folders with two tasks a core. Spark starts one a folder, which costs more than its work."""
+    return _holding(spark, {LISTING_TASKS_SETTING: str(2 * spark.sparkContext.defaultParallelism)})
+
+
+@contextmanager
+def _holding(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    held = (spark, *settings)
     with _lock:
-        if not _writers[spark]:
-            _own_values[spark] = {name: spark.conf.get(name, None) for name in WRITE_SETTINGS}
-            _apply(spark, WRITE_SETTINGS)
-        _writers[spark] += 1
+        if not _holders[held]:
+            _own_values[held] = {name: spark.conf.get(name, None) for name in settings}
+            _apply(spark, settings)
+        _holders[held] += 1
     try:
         yield
     finally:
         with _lock:
-            _writers[spark] -= 1
-            if not _writers[spark]:
-                del _writers[spark]
-                _apply(spark, _own_values.pop(spark))
+            _holders[held] -= 1
+            if not _holders[held]:
+                del _holders[held]
+                _apply(spark, _own_values.pop(held))
 
 
 def _apply(spark: SparkSession, settings: dict[str, str | None]) -> None:

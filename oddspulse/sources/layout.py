@@ -9,6 +9,7 @@ Each folder says how many buckets its write made, and that number can therefore
 import re
 import zlib
 from collections.abc import Collection, Iterable
+from contextlib import nullcontext
 from datetime import date
 from functools import cache
 
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from oddspulse.functions.time import utc_date
 from oddspulse.schemas import TableSpec
-from oddspulse.session import is_local, write_settings
+from oddspulse.session import is_local, rewrite_settings, write_settings
 from oddspulse.sources.folders import list_names
 
 DATE_COLUMN = "event_date"
@@ -103,7 +104,7 @@ def write_files(
             rows = rows.repartitionByRange(*order) if compact else rows.hint("rebalance", *levels)
         rows = rows.sortWithinPartitions(*order)
     options = (BLOOM_FILTER if spec.bloom_filter else {}) | ({"compression": "zstd"} if compact else {})
-    with write_settings(spark):
+    with write_settings(spark), rewrite_settings(spark) if laid_out else nullcontext():
         rows.write.save(folder, spec.file_format, partitionBy=list(levels) or None, **options)
     innermost = [folder]
     for _ in levels:

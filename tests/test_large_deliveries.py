@@ -7,6 +7,7 @@ from oddspulse.operators.merge import arrived_as_update
 from oddspulse.operators.payloads import DEFAULT_VENDOR
 from oddspulse.plans import changes, ingest
 from oddspulse.schemas import API_RESPONSE
+from oddspulse.session import LISTING_TASKS_SETTING, SMALL_TASKS
 from oddspulse.sources.layout import BUCKETS_SETTING
 from tests.support import assert_same, candles, frame, listing, millis, rows
 
@@ -83,3 +84,20 @@ def test_corrections_do_not_shuffle_their_neighbours(spark, store, settings, mon
     assert_same(rows(store.ticks.read().groupBy("price").count()), [(0.5, 19_800), (0.6, 200)])
     assert len(store.ticks.read().inputFiles()) == 2 * 2 * 4
     assert store.ticks.read_market("m0").count() == 199
+
+
+def test_many_small_folders_are_written_by_several_tasks_and_listed_by_few(spark, store, settings, stages_of):
+    spark_defaults = {LISTING_TASKS_SETTING: "10000", **dict.fromkeys(SMALL_TASKS, "1m")}
+    settings({**spark_defaults, BUCKETS_SETTING: "32", "spark.sql.sources.parallelPartitionDiscovery.threshold": "32"})
+    cores = spark.sparkContext.defaultParallelism
+    writing = stages_of(lambda: store.ticks.append(ticks(spark, range(20_000), 0.5)))
+    assert sum(stage.numTasks() for stage in writing if stage.outputRecords()) >= min(2, cores)
+    assert 0 < sum(stage.numTasks() for stage in stages_of(store.ticks.read)) <= 2 * cores
+    assert {name: spark.conf.get(name) for name in spark_defaults} == spark_defaults
+
+
+def test_a_task_rewrites_only_a_few_files(spark, store, settings, stages_of):
+    settings({BUCKETS_SETTING: "16", "spark.sql.files.minPartitionNum": "1"})
+    store.ticks.append(ticks(spark, range(2_000), 0.5))
+    stages = stages_of(lambda: changes.upsert_ticks(store.ticks, ticks(spark, range(202), 0.6, sent=1)))
+    assert max(stages, key=lambda stage: stage.outputRecords()).numTasks() >= 2 * 16 / 4
