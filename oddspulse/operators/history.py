@@ -3,19 +3,13 @@
 from collections.abc import Collection
 from datetime import date, datetime, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from oddspulse.functions.score import STANDARD, ScoreProfile
 from oddspulse.functions.time import DAY, EPOCH, as_utc, grid_time, instant, midnight, on_dates, steps_to_reach
-from oddspulse.operators.scoring import (
-    LOOKBACK,
-    QUOTE_FIELDS,
-    RUN_COLUMNS,
-    newest_quote,
-    open_markets,
-    with_scores,
-)
+from oddspulse.operators.scoring import LOOKBACK, QUOTE_FIELDS, RUN_COLUMNS, open_markets, with_scores
+from oddspulse.schemas import MEASURES
 from oddspulse.sources.scratch import materialize
 
 RUN_INTERVAL = timedelta(minutes=30)
@@ -55,28 +49,33 @@ def _quote_spans(ticks: DataFrame, start: datetime, step: timedelta, last_run: i
     """Per market, the stretches of runs over which its current and its baseline tick stay the same.
 
     A tick becomes current at the first run that sees it, and the baseline at the first run a day
-    later. Only the newest tick per market and run matters, and that is settled before the shuffle. So
-    the window sees at most one row per run, however densely a market ticks.
+    later. Of a market's ticks that agree in both runs only the newest matters, and that is settled before the
+    shuffle. So the window sees a few rows per run at most, however densely a market ticks. A tick gets a row
+    for each of its two roles only after the shuffles.
     """
 
-    def takeover(origin: datetime, current: bool):
-        run = F.greatest(steps_to_reach(instant(origin), "ts", step), F.lit(0))
-        return F.struct(run.alias("first_run"), F.lit(current).alias("current"))
+    def first_run(origin: datetime) -> Column:
+        return F.greatest(steps_to_reach(instant(origin), "ts", step), F.lit(0))
 
+    runs = {"now": first_run(start), "prev": first_run(start - LOOKBACK)}
+    roles = (F.struct(run.alias("first_run"), F.lit(side == "now").alias("current")) for side, run in runs.items())
     changes = (
         ticks.where(F.col("ts") <= instant(start + last_run * step))
-        .select("*", F.inline(F.array(takeover(start, True), takeover(start - LOOKBACK, False))))
+        .groupBy("market_uid", *(run.alias(side) for side, run in runs.items()))
+        .agg(F.max("ts").alias("ts"), *(F.max_by(measure, "ts").alias(measure) for measure in MEASURES))
+        .drop(*runs)
+        .repartition("market_uid")
+        .select("*", F.inline(F.array(*roles)))
         .where(F.col("first_run") <= last_run)
-        .groupBy("market_uid", "first_run")
-        .agg(*newest_quote("now", F.col("current")), *newest_quote("prev", ~F.col("current")))
     )
-    by_run = Window.partitionBy("market_uid").orderBy("first_run")
+    by_run = Window.partitionBy("market_uid").orderBy("first_run", "ts")
 
-    def standing(side: str):
-        quote = F.when(F.col(f"ts_{side}").isNotNull(), F.struct(*(f"{field}_{side}" for field in QUOTE_FIELDS)))
+    def standing(side: str, takes_over: Column) -> Column:
+        quote = F.struct(*(F.col(column).alias(f"{field}_{side}") for field, column in QUOTE_FIELDS.items()))
         so_far = by_run.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        return F.last(quote, ignorenulls=True).over(so_far).alias(side)
+        return F.last(F.when(takes_over, quote), ignorenulls=True).over(so_far).alias(side)
 
     span_end = (F.lead("first_run", 1, last_run + 1).over(by_run) - 1).alias("last_run")
-    spans = changes.select("market_uid", "first_run", span_end, standing("now"), standing("prev"))
+    quotes = standing("now", F.col("current")), standing("prev", ~F.col("current"))
+    spans = changes.select("market_uid", "first_run", span_end, *quotes).where(F.col("first_run") <= F.col("last_run"))
     return spans.select("market_uid", "first_run", "last_run", "now.*", "prev.*")

@@ -112,10 +112,12 @@ def over_groups(
         for step in steps:
             rows = rows.withColumns({name: running.over(keys, order) for name, running in step.items()})
         return rows
+    # Left to the window, the shuffle would also carry every sort key that is derived from the rows.
+    dealt = sliced.repartition(*keys, "_slice")
     # Ids share long prefixes, so sorting by a hash first settles most comparisons at once.
-    sliced = sliced.withColumn("_hash", F.xxhash64(*keys, "_slice"))
+    dealt = dealt.withColumn("_hash", F.xxhash64(*keys, "_slice"))
     for step in steps:
-        sliced = _add_across_slices(sliced, keys, order, position, step)
+        sliced = dealt = _add_across_slices(sliced, dealt, keys, order, position, step)
     return sliced.drop("_split", "_slice", "_hash")
 
 
@@ -215,8 +217,14 @@ def _assign_slices(rows: DataFrame, cuts: DataFrame, most_cuts: int) -> DataFram
 
 
 def _add_across_slices(
-    sliced: DataFrame, keys: Sequence[str], order: Sequence[Column], position: Column, step: dict[str, Running]
+    sliced: DataFrame,
+    dealt: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column],
+    position: Column,
+    step: dict[str, Running],
 ) -> DataFrame:
+    """The summaries come from `sliced`, and the windows run over the same rows as `dealt` by slice."""
     slice_keys = [*keys, "_split", "_slice"]
     slice_id = F.struct(*slice_keys).alias("_slice_id")
     summaries = (
@@ -232,7 +240,7 @@ def _add_across_slices(
     local = [running.over(["_hash", *slice_keys], order).alias(name) for name, running in step.items()]
     combined = {name: running.combine(F.col(name), F.col("_carried")[name]) for name, running in step.items()}
     return (
-        sliced.select("*", slice_id, *local)
+        dealt.select("*", slice_id, *local)
         .join(F.broadcast(carried), "_slice_id", "left")
         .withColumns(combined)
         .drop("_slice_id", "_carried")
