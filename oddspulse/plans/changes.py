@@ -25,8 +25,8 @@ from oddspulse.operators.merge import CONFIRM, INSERT, UPDATE, newer_versions, w
 from oddspulse.plans.deliveries import Footprint
 from oddspulse.plans.writes import remove_markets
 from oddspulse.schemas import ARRIVAL, TableSpec
-from oddspulse.session import run_together
-from oddspulse.sources.layout import date_of
+from oddspulse.session import rewrite_settings, run_together
+from oddspulse.sources.layout import date_of, fitting_buckets
 from oddspulse.sources.scratch import materialize_observed, scratch_scope
 from oddspulse.sources.table import FILE_COLUMN, Revision, Table
 
@@ -156,11 +156,16 @@ def _merge(ticks: Revision, incoming: DataFrame, footprint: Footprint) -> None:
         return
     key, change_type = list(ticks.spec.key), F.col("change_type")
     feed, confirmations = ticks.companion(feed_spec(ticks.spec)), ticks.companion(confirmation_spec(ticks.spec))
-    versions, seen = _winning_versions(ticks, confirmations, incoming, footprint)
+    # Spark would otherwise pack the files of all the busiest dates into the first task of the scan.
+    with rewrite_settings(ticks.spark):
+        versions, seen = _winning_versions(ticks, confirmations, incoming, footprint)
     merged_at, writes = max(feed_position(ticks) + 1, to_micros(datetime.now(UTC))), []
     added = changes = versions.where(change_type != CONFIRM)
-    if seen.files:
-        stored, corrected = ticks.read_paths(seen.files), versions.where(change_type == UPDATE).select(*key)
+    corrections = versions.where(change_type == UPDATE).withColumnRenamed(f"old_{FILE_COLUMN}", FILE_COLUMN)
+    if seen.files and ticks.can_drop_keys(seen.files):
+        writes.append(partial(ticks.drop_keys, seen.files, corrections))
+    elif seen.files:
+        stored, corrected = ticks.read_paths(seen.files), corrections.select(*key)
         if seen.corrections <= BROADCAST_CORRECTIONS:
             staying = stored.join(F.broadcast(corrected), key, "anti")
         else:
@@ -170,10 +175,11 @@ def _merge(ticks: Revision, incoming: DataFrame, footprint: Footprint) -> None:
         writes.append(partial(ticks.replace_files, seen.files, staying, laid_out=True))
     if seen.changes:
         # The next poll is likely to correct these very ticks, so they do not share files with the settled ones.
-        writes.append(partial(ticks.add, added))
+        writes.append(partial(_add, ticks, added, sized_like=changes))
         writes.append(partial(feed.add, changes.withColumn("merged_at", instant(from_micros(merged_at)))))
     if seen.newest_confirmation is not None:
-        writes.append(partial(confirmations.add, pack_hours(versions.where(change_type == CONFIRM))))
+        confirmed = versions.where(change_type == CONFIRM)
+        writes.append(partial(_add, confirmations, pack_hours(confirmed), sized_like=confirmed))
         earlier = ticks.note().get("confirmed_until", seen.newest_confirmation)
         ticks.set_note(confirmed_until=max(earlier, seen.newest_confirmation))
     if writes:
@@ -182,6 +188,11 @@ def _merge(ticks: Revision, incoming: DataFrame, footprint: Footprint) -> None:
         ticks.set_note(merged_at=merged_at)
 
 
+def _add(revision: Revision, rows: DataFrame, sized_like: DataFrame) -> None:
+    """Add rows in the buckets that suit some materialised ones, which are cheaper to count."""
+    revision.add(rows, buckets=fitting_buckets(sized_like, revision.spec))
+
+
 def _winning_versions(
     ticks: Revision, confirmations: Revision, incoming: DataFrame, footprint: Footprint
 ) -> tuple[DataFrame, Row]:

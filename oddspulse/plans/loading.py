@@ -20,6 +20,7 @@ from oddspulse.plans.writes import insert_absent
 from oddspulse.schemas import CORE_TABLES, MARKET, MARKET_UPDATE, TICK_UPDATE, TREND_SCORE, ConstraintError, TableSpec
 from oddspulse.session import run_together
 from oddspulse.sources.files import read_files
+from oddspulse.sources.layout import fitting_buckets
 from oddspulse.sources.scratch import scratch_scope
 from oddspulse.sources.store import Store, restarts_after_deletion
 from oddspulse.sources.table import Table, distinct_dates
@@ -123,7 +124,8 @@ def apply_landed_ticks(store: Store, landing: str, rescan: bool = False) -> Coun
 
 def _load(table: Table, rows: DataFrame) -> None:
     adds_to_history = table.spec.partitioned and table.paths()
-    insert_absent(table, rows, distinct_dates(rows, table.spec.time) if adds_to_history else None)
+    dates = distinct_dates(rows, table.spec.time) if adds_to_history else None
+    insert_absent(table, rows, dates, fitting_buckets(rows, table.spec))
 
 
 def _stage(checked: DataFrame, spec: TableSpec, time: str) -> Delivery:

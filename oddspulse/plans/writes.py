@@ -8,16 +8,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from oddspulse.operators.merge import Winner, absent_from
+from oddspulse.sources.layout import Buckets
 from oddspulse.sources.scratch import materialize_observed, scratch_scope
 from oddspulse.sources.table import FILE_COLUMN, Revision, Table
 
 
-def insert_absent(table: Table, rows: DataFrame, dates: Collection[date] | None = None) -> None:
+def insert_absent(
+    table: Table, rows: DataFrame, dates: Collection[date] | None = None, buckets: Buckets = None
+) -> None:
     """Append the rows whose key the table lacks. Stored rows always win. Only the rows' `dates` are read, if given."""
 
     def insert(revision: Revision) -> None:
         stored = revision.read(dates)
-        revision.add(absent_from(stored, rows, table.spec.key) if revision.paths() else rows)
+        revision.add(absent_from(stored, rows, table.spec.key) if revision.paths() else rows, buckets=buckets)
 
     if dates is None or dates:
         table.revise(insert)

@@ -3,12 +3,12 @@
     write-3f2a.../event_date=2024-01-30/bucket=5of16/part-....parquet
 
 A market's bucket follows from a hash of its id, so a job on a few markets reads and rewrites only their buckets.
-Each folder says how many buckets its write made, and that number can therefore be changed at any time.
+Each folder says into how many buckets its write divided the date, so that number may differ between dates and writes.
 """
 
 import re
 import zlib
-from collections.abc import Collection, Iterable
+from collections.abc import Collection, Iterable, Mapping
 from contextlib import nullcontext
 from datetime import date
 from functools import cache
@@ -16,7 +16,7 @@ from functools import cache
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from oddspulse.functions.time import utc_date
+from oddspulse.functions.time import on_dates, utc_date
 from oddspulse.schemas import TableSpec
 from oddspulse.session import is_local, rewrite_settings, write_settings
 from oddspulse.sources.folders import list_names
@@ -29,6 +29,8 @@ BUCKET_FOLDER = re.compile(rf"/{BUCKET_COLUMN}=(\d+)of(\d+)")
 BUCKETS_SETTING = "spark.oddspulse.marketBuckets"
 # The dates that one machine handles fit into a file each, and buckets would only cut them into crumbs.
 LOCAL_BUCKETS, CLUSTER_BUCKETS = 1, 16
+# Without the setting, loads and merges divide a date only as far as its buckets average so many rows, about 10 MB.
+ROWS_PER_BUCKET = 1_000_000
 # Markets hash to so many slots. Every number of buckets divides it, so a slot lies in one bucket of any layout.
 SLOTS = 4_096
 
@@ -40,6 +42,9 @@ BLOOM_FILTER = {
     "parquet.bloom.filter.candidates.number#market_uid": "11",
 }
 
+# Into how many buckets a write divides each date. Dates that are not listed stay whole. None leaves it to the session.
+Buckets = Mapping[date, int] | None
+
 
 def market_slot() -> Column:
     """The slot of each row's market."""
@@ -64,21 +69,39 @@ def in_slots(paths: Iterable[str], slots: Collection[int]) -> list[str]:
         return {slot % count for slot in slots}
 
     def can_hold(path: str) -> bool:
-        bucket = BUCKET_FOLDER.search(path)
-        index, count = map(int, bucket.groups()) if bucket else (0, 1)
+        index, count = _bucket_of(path)
         return index in wanted(count)
 
     return list(filter(can_hold, paths))
 
 
 def bucket_count(spark: SparkSession) -> int:
-    """Into how many buckets this session writes each date."""
+    """Into how many buckets this session writes a date of unknown size."""
     count = int(spark.conf.get(BUCKETS_SETTING, None) or (LOCAL_BUCKETS if is_local(spark) else CLUSTER_BUCKETS))
     if count < 1 or SLOTS % count:
         raise ValueError(f"{BUCKETS_SETTING} must be a power of two up to {SLOTS}, not {count}")
     return count
 
 
+def fitting_buckets(rows: DataFrame, spec: TableSpec) -> Buckets:
+    """As many buckets as the rows of each date fill, up to the session's number. Counting them takes one more pass.
+
+    Every bucket costs a file, so a few late rows on each of many dates would otherwise get a file each.
+    """
+    if not _follows_size(rows.sparkSession, spec):
+        return None
+    most, filled = bucket_count(rows.sparkSession), F.floor(F.count("*") / ROWS_PER_BUCKET).alias("filled")
+    large = conform(rows, spec).groupBy(utc_date(spec.time)).agg(filled).where(F.col("filled") > 1)
+    return {day: min(most, 2 ** (count.bit_length() - 1)) for day, count in large.collect()}
+
+
+def kept_buckets(spark: SparkSession, spec: TableSpec, files: Iterable[str]) -> Buckets:
+    """The buckets for a rewrite of these files: on each date, the finest division that any of them has."""
+    if not _follows_size(spark, spec):
+        return None
+    return dict(sorted((date_of(file), _bucket_of(file)[1]) for file in files))
+
+
 def conform(rows: DataFrame, spec: TableSpec) -> DataFrame:
     """The declared columns in their order and types. One that `rows` lacks has its default, or else null."""
     given = spec.defaults | {column: f"`{column}`" for column in rows.columns}
@@ -87,7 +110,12 @@ def conform(rows: DataFrame, spec: TableSpec) -> DataFrame:
 
 
 def write_files(
-    rows: DataFrame, spec: TableSpec, folder: str, compact: bool = False, laid_out: bool = False
+    rows: DataFrame,
+    spec: TableSpec,
+    folder: str,
+    compact: bool = False,
+    laid_out: bool = False,
+    buckets: Buckets = None,
 ) -> list[str]:
     """Write rows to a new folder, and return the innermost folders. `compact` sorts whole buckets and packs tightly.
 
@@ -96,8 +124,8 @@ def write_files(
     spark, rows, levels = rows.sparkSession, conform(rows, spec), {}
     if spec.partitioned:
         levels[DATE_COLUMN] = utc_date(spec.time)
-        if spec.bucketed and (count := bucket_count(spark)) > 1:
-            levels[BUCKET_COLUMN] = F.concat((market_slot() % count).cast("string"), F.lit(f"of{count}"))
+        if spec.bucketed and (bucket := _bucket_folder(spark, spec, buckets)) is not None:
+            levels[BUCKET_COLUMN] = bucket
         rows, order = rows.withColumns(levels), [*levels, *spec.key]
         if not laid_out:
             # Either way the bucket of a hot market is spread over many tasks and a small one becomes a single file.
@@ -110,3 +138,29 @@ def write_files(
     for _ in levels:
         innermost = [f"{outer}/{name}" for outer in innermost for name in list_names(spark, outer)]
     return innermost
+
+
+def _follows_size(spark: SparkSession, spec: TableSpec) -> bool:
+    """A number of buckets that the user has set holds for dates of every size."""
+    return spec.bucketed and not spark.conf.get(BUCKETS_SETTING, None) and bucket_count(spark) > 1
+
+
+def _bucket_of(path: str) -> tuple[int, int]:
+    """The bucket of a folder or file, and how many there are."""
+    bucket = BUCKET_FOLDER.search(path)
+    return (int(bucket[1]), int(bucket[2])) if bucket else (0, 1)
+
+
+def _bucket_folder(spark: SparkSession, spec: TableSpec, buckets: Buckets) -> Column | None:
+    """The name of each row's bucket, or None if no date is divided."""
+
+    def one_of(count: int) -> Column:
+        return F.concat((market_slot() % count).cast("string"), F.lit(f"of{count}"))
+
+    def where_divided_into(count: int) -> Column:
+        return F.when(on_dates(spec.time, [day for day in buckets if buckets[day] == count]), one_of(count))
+
+    if buckets is None:
+        return one_of(count) if (count := bucket_count(spark)) > 1 else None
+    counts = sorted(set(buckets.values()) - {1}, reverse=True)
+    return F.coalesce(*map(where_divided_into, counts), F.lit("0of1")) if counts else None

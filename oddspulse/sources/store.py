@@ -10,6 +10,7 @@ from oddspulse.schemas import STORED_MARKET, STORED_TICK, TREND_SCORE, TREND_SIG
 from oddspulse.session import run_together
 from oddspulse.sources.files import read_table
 from oddspulse.sources.folders import JsonFile, list_names
+from oddspulse.sources.layout import fitting_buckets
 from oddspulse.sources.scratch import scratch_path
 from oddspulse.sources.table import Result, Table, while_unchanged
 
@@ -78,5 +79,10 @@ def scratch_store(spark: SparkSession) -> Store:
 def scratch_copy(spark: SparkSession, folder: str, *specs: TableSpec) -> Store:
     """A scratch store with copies of some input tables, for running a job without changing them."""
     store = scratch_store(spark)
-    run_together(spark, *(partial(store.table(spec).overwrite, read_table(spark, folder, spec)) for spec in specs))
+
+    def copy(spec: TableSpec) -> None:
+        rows = read_table(spark, folder, spec)
+        store.table(spec).overwrite(rows, fitting_buckets(rows, spec))
+
+    run_together(spark, *(partial(copy, spec) for spec in specs))
     return store
