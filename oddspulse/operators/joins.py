@@ -33,13 +33,16 @@ def sift(rows: DataFrame, wanted: DataFrame, key: Sequence[str], count: int) ->
 
     `wanted` has about `count` rows, and key columns of the same types.
     """
-    digest = F.xxhash64(*key)
+    rows, wanted = (side.withColumn("_digest", F.xxhash64(*key)) for side in (rows, wanted))
+    digest, helpers = F.col("_digest"), ("_digest", "_word", "_bits")
     word = F.shiftrightunsigned(digest, 6 * BITS_PER_KEY) % min(count // KEYS_PER_WORD + 1, MOST_WORDS)
     places = (F.shiftright(digest, 6 * number).bitwiseAND(63).cast("int") for number in range(BITS_PER_KEY))
     bits = reduce(lambda a, b: a.bitwiseOR(b), map(_bit, places))
     words = F.broadcast(wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
-    covered = (word == F.col("_word")) & (bits.bitwiseAND(F.bitwise_not("_bits")) == 0)
-    return rows.join(words, covered, "semi"), rows.join(words, covered, "anti")
+    covered = bits.bitwiseAND(F.bitwise_not("_bits")) == 0
+    # Spark would move a semi-join below the digest, and then hash each key again for the word and for every bit.
+    probed = rows.join(words, word == F.col("_word"), "left")
+    return probed.where(covered).drop(*helpers), probed.where(~covered.eqNullSafe(True)).drop(*helpers)
 
 
 def _bit(place: Column) -> Column:

@@ -171,15 +171,18 @@ def _merge(ticks: Revision, incoming: DataFrame, footprint: Footprint) -> None:
         else:
             # The few ticks that the filter mistakes for corrected ones move, unchanged, to the files of the changes.
             possible, staying = sift(stored, corrected, key, seen.corrections)
-            added = changes.unionByName(possible.join(corrected, key, "anti"), allowMissingColumns=True)
+            # Spark would move an anti-join below the filter, and shuffle all stored ticks for it.
+            marked = possible.join(corrected.withColumn("is_corrected", F.lit(True)), key, "left")
+            mistaken = marked.where(F.col("is_corrected").isNull()).drop("is_corrected")
+            added = changes.unionByName(mistaken, allowMissingColumns=True)
         writes.append(partial(ticks.replace_files, seen.files, staying, laid_out=True))
     if seen.changes:
         # The next poll is likely to correct these very ticks, so they do not share files with the settled ones.
-        writes.append(partial(_add, ticks, added, sized_like=changes))
+        writes.append(partial(_add, ticks, added, sized_like=changes, row_count=seen.changes))
         writes.append(partial(feed.add, changes.withColumn("merged_at", instant(from_micros(merged_at)))))
     if seen.newest_confirmation is not None:
         confirmed = versions.where(change_type == CONFIRM)
-        writes.append(partial(_add, confirmations, pack_hours(confirmed), sized_like=confirmed))
+        writes.append(partial(_add, confirmations, pack_hours(confirmed), sized_like=confirmed, row_count=seen.equal))
         earlier = ticks.note().get("confirmed_until", seen.newest_confirmation)
         ticks.set_note(confirmed_until=max(earlier, seen.newest_confirmation))
     if writes:
@@ -188,9 +191,9 @@ def _merge(ticks: Revision, incoming: DataFrame, footprint: Footprint) -> None:
         ticks.set_note(merged_at=merged_at)
 
 
-def _add(revision: Revision, rows: DataFrame, sized_like: DataFrame) -> None:
-    """Add rows in the buckets that suit some materialised ones, which are cheaper to count."""
-    revision.add(rows, buckets=fitting_buckets(sized_like, revision.spec))
+def _add(revision: Revision, rows: DataFrame, sized_like: DataFrame, row_count: int) -> None:
+    """Add rows in the buckets that suit `row_count` materialised ones, which are cheaper to count by date."""
+    revision.add(rows, buckets=fitting_buckets(sized_like, revision.spec, row_count))
 
 
 def _winning_versions(
@@ -201,6 +204,7 @@ def _winning_versions(
     late = (change_type != INSERT) & (arrived <= F.lit(ticks.note().get("confirmed_until")))
     aggregates = {
         "changes": F.count_if(change_type != CONFIRM),
+        "equal": F.count_if(change_type == CONFIRM),
         "corrections": F.count_if(change_type == UPDATE),
         "files": F.collect_set(F.when(change_type == UPDATE, F.col(f"old_{FILE_COLUMN}"))),
         "newest_confirmation": F.max(F.when(change_type == CONFIRM, arrived)),

@@ -76,6 +76,14 @@ def listing_settings(spark: SparkSession) -> AbstractContextManager[None]:
     return _holding(spark, {LISTING_TASKS_SETTING: str(2 * spark.sparkContext.defaultParallelism)})
 
 
+@contextmanager
+def packing_settings(spark: SparkSession) -> Iterator[None]:
+    """For one write of narrow rows through Arrow. With any lower byte limit, Spark measures a batch after each row."""
+    unmeasured = {"spark.sql.execution.arrow.maxBytesPerBatch": str(2**31 - 1)}
+    with write_settings(spark), rewrite_settings(spark), _holding(spark, unmeasured):
+        yield
+
+
 @contextmanager
 def _holding(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     held = (spark, *settings)

@@ -5,17 +5,18 @@ all the others again, one by one. Here only the keys are shuffled, each to the t
 column through Arrow. As in `small_files`, the executors do not need this package.
 """
 
-import uuid
 from collections.abc import Iterable, Iterator
-from itertools import accumulate, chain
+from itertools import accumulate
 from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 
+from oddspulse.sources.column_writes import file_writer
 from oddspulse.sources.small_files import URI_DELIMITERS, is_reachable
 
 # Spark rewrites fewer bytes than these before Python workers have started.
@@ -42,34 +43,29 @@ def copy_without(keys: DataFrame, file_column: str, root: str, folder: str) -> l
     the outermost folder. Rows keep their order, and a file of which no row is left has no copy.
     """
     key, batch_rows = [name for name in keys.columns if name != file_column], BATCH_ROWS
+    texts = [name for name, sql_type in keys.dtypes if name in key and sql_type == "string"]
+    write_file = file_writer(root)
 
-    def staying(source: pq.ParquetFile, leaving: pa.Table) -> Iterator[pa.RecordBatch]:
-        leaving = leaving.select(key).cast(pa.schema([source.schema_arrow.field(name) for name in key]))
+    def staying(source: pq.ParquetFile, leaving: pa.Table) -> Iterator[pa.Table]:
         for batch in source.iter_batches(batch_rows, use_threads=False):
-            numbered = pa.table(batch.select(key)).append_column("_row", pa.array(np.arange(len(batch))))
-            stays = np.ones(len(batch), bool)
-            stays[numbered.join(leaving, key, join_type="left semi", use_threads=False)["_row"].to_numpy()] = False
+            # Texts stay in their dictionaries, which rule out most rows before whole keys are compared.
+            doubtful = pa.table(batch.select(key)).append_column("_row", pa.array(np.arange(len(batch))))
+            possible, stays = np.ones(len(batch), bool), np.ones(len(batch), bool)
+            for name in texts:
+                named = pc.is_in(batch[name].dictionary, leaving[name].cast(batch[name].type.value_type))
+                possible = pc.and_(possible, named.take(batch[name].indices))
+            doubtful = doubtful.filter(possible).cast(leaving.schema.append(doubtful.field("_row")))
+            stays[doubtful.join(leaving, key, join_type="left semi", use_threads=False)["_row"].to_numpy()] = False
             if stays.any():
-                yield batch.filter(stays)
+                yield pa.table(batch.filter(stays))
 
     def copy(leaving: pa.Table) -> pa.Table:
         system, inside = FileSystem.from_uri(quote(root, URI_DELIMITERS))
         file = leaving[file_column][0].as_py()
-        with pq.ParquetFile(f"{inside}/{file}", filesystem=system, page_checksum_verification=True) as source:
-            batches = staying(source, leaving)
-            if (first := next(batches, None)) is None:
-                return pa.table({"path": pa.array([], pa.string())})
-            # Each attempt of a task has a name of its own, so what a failed one has left is never returned.
-            parent = "/".join([folder, *file.split("/")[1:-1]])
-            path = f"{parent}/part-{uuid.uuid4().hex}.snappy.parquet"
-            # Arrow leaves NaN out of a column's maximum, and Spark would then skip rows that pass its filter.
-            ranged = [column.path for column in source.schema if column.physical_type not in ("FLOAT", "DOUBLE")]
-            options = {"filesystem": system, "write_statistics": ranged, "write_page_checksum": True}
-            system.create_dir(f"{inside}/{parent}")
-            with pq.ParquetWriter(f"{inside}/{path}", source.schema_arrow, **options) as writer:
-                for batch in chain([first], batches):
-                    writer.write_batch(batch)
-        return pa.table({"path": [path]})
+        options = {"filesystem": system, "read_dictionary": texts, "page_checksum_verification": True}
+        with pq.ParquetFile(f"{inside}/{file}", **options) as source:
+            paths = write_file("/".join([folder, *file.split("/")[1:-1]]), staying(source, leaving.select(key)))
+        return pa.table({"path": pa.array(paths, pa.string())})
 
     dealt = keys.repartition(TASKS_PER_CORE * keys.sparkSession.sparkContext.defaultParallelism, file_column)
     return sorted(row.path for row in dealt.groupBy(file_column).applyInArrow(copy, "path string").collect())

@@ -10,6 +10,7 @@ import re
 import zlib
 from collections.abc import Collection, Iterable, Mapping
 from contextlib import nullcontext
+from dataclasses import dataclass
 from datetime import date
 from functools import cache
 
@@ -19,7 +20,9 @@ from pyspark.sql import functions as F
 from oddspulse.functions.time import on_dates, utc_date
 from oddspulse.schemas import TableSpec
 from oddspulse.session import is_local, rewrite_settings, write_settings
-from oddspulse.sources.folders import list_names
+from oddspulse.sources.column_writes import worth_packing, write_sorted
+from oddspulse.sources.folders import list_names, qualified
+from oddspulse.sources.small_files import is_reachable
 
 DATE_COLUMN = "event_date"
 BUCKET_COLUMN = "bucket"
@@ -42,8 +45,17 @@ BLOOM_FILTER = {
     "parquet.bloom.filter.candidates.number#market_uid": "11",
 }
 
-# Into how many buckets a write divides each date. Dates that are not listed stay whole. None leaves it to the session.
-Buckets = Mapping[date, int] | None
+
+@dataclass(frozen=True)
+class Division:
+    """Into how many buckets a write divides each date, and its rows if they were counted. Other dates stay whole."""
+
+    per_date: Mapping[date, int]
+    row_count: int = 0
+
+
+# None leaves the division to the session.
+Buckets = Division | None
 
 
 def market_slot() -> Column:
@@ -83,23 +95,33 @@ def bucket_count(spark: SparkSession) -> int:
     return count
 
 
-def fitting_buckets(rows: DataFrame, spec: TableSpec) -> Buckets:
+def fitting_buckets(rows: DataFrame, spec: TableSpec, row_count: int | None = None) -> Buckets:
     """As many buckets as the rows of each date fill, up to the session's number. Counting them takes one more pass.
 
-    Every bucket costs a file, so a few late rows on each of many dates would otherwise get a file each.
+    Every bucket costs a file, so a few late rows on each of many dates would otherwise get a file each. A known
+    `row_count` spares the pass if it is too small to divide any date.
     """
     if not _follows_size(rows.sparkSession, spec):
         return None
-    most, filled = bucket_count(rows.sparkSession), F.floor(F.count("*") / ROWS_PER_BUCKET).alias("filled")
-    large = conform(rows, spec).groupBy(utc_date(spec.time)).agg(filled).where(F.col("filled") > 1)
-    return {day: min(most, 2 ** (count.bit_length() - 1)) for day, count in large.collect()}
+    if row_count is not None and row_count < 2 * ROWS_PER_BUCKET:
+        return Division({}, row_count)
+    most = bucket_count(rows.sparkSession)
+    counts = dict(conform(rows, spec).groupBy(utc_date(spec.time)).count().collect())
+    filled = {day: count // ROWS_PER_BUCKET for day, count in counts.items()}
+    per_date = {day: min(most, 2 ** (count.bit_length() - 1)) for day, count in filled.items() if count > 1}
+    return Division(per_date, sum(counts.values()))
 
 
 def kept_buckets(spark: SparkSession, spec: TableSpec, files: Iterable[str]) -> Buckets:
     """The buckets for a rewrite of these files: on each date, the finest division that any of them has."""
     if not _follows_size(spark, spec):
         return None
-    return dict(sorted((date_of(file), _bucket_of(file)[1]) for file in files))
+    return Division(dict(sorted((date_of(file), _bucket_of(file)[1]) for file in files)))
+
+
+def is_plain(spec: TableSpec) -> bool:
+    """Whether a table's files need nothing that only Spark's writer can give them."""
+    return spec.file_format == "parquet" and not spec.bloom_filter
 
 
 def conform(rows: DataFrame, spec: TableSpec) -> DataFrame:
@@ -120,6 +142,7 @@ def write_files(
     """Write rows to a new folder, and return the innermost folders. `compact` sorts whole buckets and packs tightly.
 
     Rows that are `laid_out` come straight from the table's own files, and are written by the tasks that read them.
+    Where `buckets` has counted many rows, they are written by column and their files are returned instead.
     """
     spark, rows, levels = rows.sparkSession, conform(rows, spec), {}
     if spec.partitioned:
@@ -127,6 +150,9 @@ def write_files(
         if spec.bucketed and (bucket := _bucket_folder(spark, spec, buckets)) is not None:
             levels[BUCKET_COLUMN] = bucket
         rows, order = rows.withColumns(levels), [*levels, *spec.key]
+        if not (compact or laid_out) and _suits_columns(spark, spec, folder, buckets):
+            files = write_sorted(rows, buckets.row_count, list(levels), spec.key, qualified(spark, folder))
+            return [f"{folder}/{file}" for file in files]
         if not laid_out:
             # Either way the bucket of a hot market is spread over many tasks and a small one becomes a single file.
             rows = rows.repartitionByRange(*order) if compact else rows.hint("rebalance", *levels)
@@ -140,6 +166,12 @@ def write_files(
     return innermost
 
 
+def _suits_columns(spark: SparkSession, spec: TableSpec, folder: str, buckets: Buckets) -> bool:
+    """The new folder does not exist yet, so Arrow has to find the table's."""
+    is_large = buckets is not None and worth_packing(buckets.row_count)
+    return is_large and is_plain(spec) and is_reachable(qualified(spark, folder).rpartition("/")[0])
+
+
 def _follows_size(spark: SparkSession, spec: TableSpec) -> bool:
     """A number of buckets that the user has set holds for dates of every size."""
     return spec.bucketed and not spark.conf.get(BUCKETS_SETTING, None) and bucket_count(spark) > 1
@@ -158,9 +190,10 @@ def _bucket_folder(spark: SparkSession, spec: TableSpec, buckets: Buckets) -> Co
         return F.concat((market_slot() % count).cast("string"), F.lit(f"of{count}"))
 
     def where_divided_into(count: int) -> Column:
-        return F.when(on_dates(spec.time, [day for day in buckets if buckets[day] == count]), one_of(count))
+        dates = [day for day, own in buckets.per_date.items() if own == count]
+        return F.when(on_dates(spec.time, dates), one_of(count))
 
     if buckets is None:
         return one_of(count) if (count := bucket_count(spark)) > 1 else None
-    counts = sorted(set(buckets.values()) - {1}, reverse=True)
+    counts = sorted(set(buckets.per_date.values()) - {1}, reverse=True)
     return F.coalesce(*map(where_divided_into, counts), F.lit("0of1")) if counts else None
